@@ -1,6 +1,7 @@
 """Joining one relation's ways into rings, and sorting rings into shells and holes. Rings are ``(n, 2)`` arrays."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,17 @@ from mapslice.kernels.edges import in_box, side
 
 
 def stitch(relations: pa.Array) -> pa.Array:
-    """From lists of ``(first_node, last_node, path)``: ``pieces`` and ``n_shells``, or null pieces if left open."""
-    ways, counts = unnest(relations)
-    ends = list(zip(*(column.tolist() for column in fields(ways, "first_node", "last_node"))))
-    closed = map(_join_ways, split(ends, counts), split(chains(ways.field("path")), counts))
+    """From lists of member ways: ``pieces`` and ``n_shells``, or null pieces if they do not close. Repeats count once."""
+    members, counts = unnest(relations)
+    refs, first, last = (column.tolist() for column in fields(members, "ref", "first_node", "last_node"))
+    ways = list(zip(refs, zip(zip(first, last), chains(members.field("path")))))
+    closed = (_join_ways(*zip(*dict(own).values())) if own else None for own in split(ways, counts))
     nested = [nest_rings(rings, rings) if rings else (None, 0) for rings in closed]
     n_shells = np.array([count for _, count in nested], np.int32)
     return struct_of(pieces=pieces_array([pieces for pieces, _ in nested]), n_shells=n_shells)
 
 
-def _join_ways(ends: list[tuple[int, int]], paths: list[np.ndarray]) -> list[np.ndarray] | None:
+def _join_ways(ends: Sequence[tuple[int, int]], paths: Sequence[np.ndarray]) -> list[np.ndarray] | None:
     meeting = defaultdict(list)
     for way, nodes in enumerate(ends):
         for node in nodes:

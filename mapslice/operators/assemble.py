@@ -140,29 +140,17 @@ def member_ways(relations: DataFrame, ways: DataFrame) -> DataFrame:
 
 def relation_parts(relations: DataFrame, paths: DataFrame) -> DataFrame:
     """Relations with the ``parts`` that their member ways give, in order, and whether every way ``is_complete``."""
-    usable = as_targets(paths.where("size(path) >= 2"), F.struct("first_node", "last_node", "path").alias("way"))
+    usable = as_targets(paths.where("size(path) >= 2"), "first_node", "last_node", "path")
     gathered = (
         relation_members(relations, "way")
         .join(shuffled(usable), ["dataset", "ref"], "left")
+        .withColumn("part", F.expr("if(path IS NULL, NULL, struct(position, ref, first_node, last_node, path))"))
         .groupBy(KEY)
-        .agg(
-            F.expr("sort_array(collect_list(struct(position, ref, way)) FILTER (WHERE way IS NOT NULL)) AS parts"),
-            F.expr("every(way IS NOT NULL) AS is_complete"),
-        )
+        .agg(F.sort_array(F.collect_list("part")).alias("parts"), F.expr("every(part IS NOT NULL) AS is_complete"))
     )
     return relations.select(*KEY, "tags").join(shuffled(gathered), KEY)
 
 
-def distinct_ways() -> Column:
-    """The ways of ``parts``, each once however often it is a member."""
-    return F.expr(
-        """transform(
-            array(sort_array(transform(parts, part -> struct(part.ref AS ref, part.way AS way)))),
-            sorted -> filter(sorted, (part, at) -> at = 0 OR part.ref != get(sorted, at - 1).ref).way
-        )[0]"""
-    )
-
-
 def relation_shapes(relations: DataFrame, paths: DataFrame) -> DataFrame:
     """A polygon for each area relation whose ways close into rings; a line for routes and for open boundaries.
 
@@ -173,10 +161,10 @@ def relation_shapes(relations: DataFrame, paths: DataFrame) -> DataFrame:
     may_close = F.col("is_complete") & tag("type").isin(*AREA_RELATIONS)
     is_closed = F.col("rings.pieces").isNotNull()
     layer = F.when(is_closed, "polygon").otherwise("line")
-    pieces = F.expr("coalesce(rings.pieces, transform(parts, part -> array(part.way.path)))")
+    pieces = F.expr("coalesce(rings.pieces, transform(parts, part -> array(part.path)))")
     return (
         relation_parts(drawn_relations(relations), paths)
-        .withColumn("rings", stitch(F.when(may_close, distinct_ways())))
+        .withColumn("rings", stitch(F.when(may_close, F.col("parts"))))
         .where(is_closed | (tag("type").isin(*LINE_RELATIONS) & (F.size("parts") > 0)))
         .select(
             "dataset",

@@ -58,7 +58,8 @@ def repaired_shapes(ways: DataFrame, relations: DataFrame, paths: DataFrame) ->
     junctions = (
         assemble.relation_parts(areas, paths)
         .where("is_complete")
-        .withColumn("ways", assemble.distinct_ways())
+        .selectExpr(*KEY, "tags", "sort_array(transform(parts, p -> struct(p.ref, p.first_node, p.last_node, p.path))) ways")
+        .withColumn("ways", F.explode(F.expr("array(filter(ways, (way, at) -> NOT way.ref <=> get(ways, at - 1).ref))")))
         .withColumn("ends", F.explode(F.expr("array(sort_array(concat(ways.first_node, ways.last_node)))")))
         .where("size(array_distinct(ends)) < size(ways)")
         .where("size(filter(ends, (node, at) -> at % 2 = 1 AND node != get(ends, at - 1))) = 0")

@@ -101,14 +101,14 @@ class Question:
     """Something to find out about a feature and an area.
 
     ``answers`` gives, per result column, its type, its value where the feature is clear of the outline and inside
-    (SQL, over the ``n_vertices`` concerned), and the aggregate that merges the answers of several cells.
+    (SQL, over the ``n_here`` vertices concerned), and the aggregate that merges the answers of several cells.
     """
 
     kernel: Callable
     answers: Mapping[str, tuple[str, str, str]]
 
 
-_N_INSIDE = ("bigint", "n_vertices", "sum")
+_N_INSIDE = ("bigint", "n_here", "sum")
 CONTACT = Question(
     tile_pairs.contact,
     {"meets": ("boolean", "true", "max"), "shares_area": ("boolean", "has_area", "max"), "n_inside": _N_INSIDE},
@@ -197,7 +197,7 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
     near = tiles.near_box_sql("e", f"xmin - {grow_x}", f"ymin - {grow_y}", f"xmax + {grow_x}", f"ymax + {grow_y}")
     in_place = (
         index.look_up(tiles.with_cell(centred, "mid_x", "mid_y"), on)
-        .select("*", F.expr(f"exists(tile.edges, e -> {near}) AS is_close"), geometry.n_vertices())
+        .select("*", F.expr(f"exists(tile.edges, e -> {near}) AS is_close"), geometry.n_vertices().alias("n_here"))
         .where(f"is_close OR {tiles.inside_sql('mid_x', 'mid_y')}")
         .withColumn("has_area", F.col("geom_layer") == "polygon")
     )
@@ -220,7 +220,7 @@ def _pair_tiles(own_tiles: DataFrame, area_tiles: DataFrame, on: list[str]) -> D
         "*",
         "size(own.edges) = 0 OR own.edges[0].mark != 0 AS has_area",
         "size(filter(own.edges, e -> e.x1 >= own.west AND e.x1 < own.east AND e.y1 >= own.south AND e.y1 < own.north))"
-        " AS n_vertices",
+        " AS n_here",
     )
     return (
         own.join(area_tiles, [*on, "grid_row", "block"])

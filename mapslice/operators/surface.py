@@ -1,12 +1,12 @@
 """Estimating whether a road is paved, since most roads have no ``surface`` tag."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
+from mapslice.functions.tags import string_array
 from mapslice.functions.text import folded
 from mapslice.runtime import stage_measured
 
@@ -18,6 +18,7 @@ _BY_VALUE = ("highway", "tracktype", "oneway", "access", "service")
 _BY_PRESENCE = ("name", "ref", "bridge", "tunnel", "toll", "junction", "width")
 # The ridge penalty weighs as much as this many roads, so it fades as the map grows.
 _PRIOR_ROADS = 25
+_MAX_TRAITS = 128
 
 
 def predict_surface(lines: DataFrame) -> DataFrame:
@@ -27,14 +28,17 @@ def predict_surface(lines: DataFrame) -> DataFrame:
     """
     surface = folded("surface")
     known = F.when(F.every(surface.isin(*PAVED)), True).when(F.every(surface.isin(*UNPAVED)), False)
+    traits = F.array(
+        F.concat(F.lit("class="), F.min(F.regexp_replace(folded("highway"), r"_link\z", ""))),
+        *(F.concat(F.lit(f"{name}="), F.min(folded(name))) for name in _BY_VALUE),
+        *(F.when(F.count(name) > 0, name) for name in _BY_PRESENCE),
+    )
     roads, measured = stage_measured(
         lines.where("highway IS NOT NULL AND osm_id IS NOT NULL")
         .groupBy("osm_id")
         .agg(
             known.alias("known_paved"),
-            F.min(F.regexp_replace(folded("highway"), r"_link\z", "")).alias("road_class"),
-            *(F.min(folded(name)).alias(name) for name in _BY_VALUE),
-            *((F.count(name) > 0).cast("double").alias(name) for name in _BY_PRESENCE),
+            F.array_compact(traits).alias("traits"),
             F.log1p(F.max(geometry.planar_length()) * 1000).alias("log_length"),
         )
         .withColumn("held_out", F.col("osm_id") % HOLD_OUT_EVERY == 0)
@@ -47,11 +51,16 @@ def predict_surface(lines: DataFrame) -> DataFrame:
     if share in (None, 0.0, 1.0):
         return roads.select(*output, F.lit(0.5 if share is None else share).alias("p_paved"))
 
-    inputs = ["road_class", *_BY_VALUE, *_BY_PRESENCE, "log_length"]
-    hashed = FeatureHasher(numFeatures=1 << 12, inputCols=inputs, outputCol="features").transform(roads)
+    training = roads.where("label IS NOT NULL")
+    commonest = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    vocabulary = [row.trait for row in commonest.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
+    flags = F.transform(string_array(vocabulary), lambda trait: F.array_contains("traits", trait).cast("double"))
+    inputs = F.array_append(flags, F.col("log_length"))
     learner = LogisticRegression(regParam=_PRIOR_ROADS / measured["n_labelled"], maxIter=30, tol=1e-4)
-    scored = learner.fit(hashed.where("label IS NOT NULL")).transform(hashed)
-    return scored.select(*output, vector_to_array("probability")[1].alias("p_paved"))
+    model = learner.fit(training.select("label", array_to_vector(inputs).alias("features")))
+    terms = F.zip_with(inputs, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
+    log_odds = geometry.total(terms, lambda term: term) + model.intercept
+    return roads.select(*output, (1 / (1 + F.exp(-log_odds))).alias("p_paved"))
 
 
 def held_out_error(predictions: DataFrame) -> tuple[float | None, int]:

@@ -80,7 +80,7 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
     staged, measured = stage_measured(features, "to-write", load=load)
     total_load = measured["load"] or 0.0
     # A row's place in the staged files spreads even identical rows over volumes, the same way on every retry.
-    rows = staged.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
+    rows = staged.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place")
     volumes = targets.selectExpr(*TARGET, "1 AS n_volumes")
     if total_load > 1:
         counts = staged.groupBy(TARGET).agg(F.ceil(load).cast("int").alias("n_volumes"))
@@ -88,7 +88,7 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
         rows, volumes = rows.join(counts, TARGET), counts
     else:
         rows = rows.withColumn("n_volumes", F.lit(1))
-    rows = rows.withColumn("volume", F.expr("CAST(pmod(place, n_volumes) + 1 AS int)"))
+    rows = rows.withColumn("volume", F.expr("CAST(pmod(_place, n_volumes) + 1 AS int)"))
     volumes = volumes.withColumn("volume", F.explode(F.sequence(F.lit(1), "n_volumes")))
 
     by, n_tasks = [*TARGET, "volume"], task_count(features.sparkSession, 4 * math.floor(total_load))
@@ -119,7 +119,7 @@ def _write_volume(
 ) -> pa.Table:
     (volume,) = volumes.to_pylist()
     suffix = "" if volume["volume"] == 1 else f".{volume['volume']}-of-{volume['n_volumes']}"
-    rows = rows.sort_by([("osm_id", "ascending"), ("place", "ascending")])
+    rows = rows.sort_by([("osm_id", "ascending"), ("_place", "ascending")])
     names = writer(file_format, files.join(root, volume["folder"]), volume, suffix, rows)
     listed = [{**volume, "path": posixpath.join(volume["folder"], name), "n_features": len(rows)} for name in names]
     return pa.Table.from_pylist(listed, layout)

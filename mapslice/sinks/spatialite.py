@@ -16,9 +16,7 @@ _DECLARED_AS = {"point": "POINT", "line": "MULTILINESTRING", "polygon": "MULTIPO
 _COLUMN_TYPES = {pa.bool_(): "BOOLEAN", pa.int32(): "INTEGER", pa.int64(): "BIGINT", pa.float64(): "FLOAT"}
 
 # A blob is: start, byte order, SRID, extent, marker, class; the coordinates; an end marker.
-BLOB_HEAD = struct.Struct("<2Bi4dBi")
-PIECE_HEAD = struct.Struct("<Bi")
-COUNT = struct.Struct("<i")
+BLOB_HEAD, PIECE_HEAD, COUNT = "<2Bi4dBi", "<Bi", "<i"
 
 _CATALOG = """
     CREATE TABLE spatial_ref_sys (
@@ -61,13 +59,13 @@ def _values(column: pa.ChunkedArray) -> list:
 def _blob(layer: str, box: list[float], pieces: list[list[bytes]]) -> bytes | None:
     if box[0] > box[2]:
         return None
-    parts = [BLOB_HEAD.pack(0x00, 0x01, SRID, *box, 0x7C, STORED_CLASSES[layer])]
+    parts = [struct.pack(BLOB_HEAD, 0x00, 0x01, SRID, *box, 0x7C, STORED_CLASSES[layer])]
     if layer == "point":
         return parts[0] + pieces[0][0][:VERTEX_BYTES] + b"\xfe"
     for piece in pieces if layer == "polygon" else ([ring] for piece in pieces for ring in piece):
-        parts.append(PIECE_HEAD.pack(0x69, SINGLE_CLASSES[layer]))
+        parts.append(struct.pack(PIECE_HEAD, 0x69, SINGLE_CLASSES[layer]))
         if layer == "polygon":
-            parts.append(COUNT.pack(len(piece)))
+            parts.append(struct.pack(COUNT, len(piece)))
         for ring in piece:
-            parts += (COUNT.pack(len(ring) // VERTEX_BYTES), ring)
+            parts += (struct.pack(COUNT, len(ring) // VERTEX_BYTES), ring)
     return b"".join([*parts, b"\xfe"])

@@ -13,7 +13,7 @@ _COMMENT = r"(?s)<!--.*?-->"
 
 
 def listed_diffs(pages: DataFrame) -> DataFrame:
-    """``area``, ``diff_url``, ``seq`` and ``fetched_at`` for each link to a diff on each page.
+    """``area``, ``diff_url``, ``dataset``, ``seq`` and ``fetched_at`` for each link to a diff on each page.
 
     The number is made of both folders and the file name, so the sequence runs on across folders.
     """
@@ -22,19 +22,20 @@ def listed_diffs(pages: DataFrame) -> DataFrame:
     return (
         pages.where(F.col("url").rlike(_FOLDER))
         .select("area", "url", "fetched_at", folder.alias("folder"), F.explode(F.array_distinct(links)).alias("file"))
-        .selectExpr(
-            "area", "concat(url, file, '.osc.gz') AS diff_url", "try_cast(folder || file AS bigint) AS seq", "fetched_at"
+        .select(
+            "area",
+            F.concat("url", "file", F.lit(".osc.gz")).alias("diff_url"),
+            dataset_of("area").alias("dataset"),
+            F.concat("folder", "file").try_cast("bigint").alias("seq"),
+            "fetched_at",
         )
     )
 
 
 def change_manifest(pages: DataFrame) -> DataFrame:
     """One row per published diff, with its ``dataset`` and the time at which it was ``first_seen``."""
-    return (
-        listed_diffs(pages)
-        .groupBy("area", "diff_url", dataset_of("area").alias("dataset"), "seq")
-        .agg(F.min("fetched_at").alias("first_seen"))
-    )
+    diffs = listed_diffs(pages).groupBy("area", "diff_url", "dataset", "seq")
+    return diffs.agg(F.min("fetched_at").alias("first_seen"))
 
 
 def latest_sequence(pages: DataFrame) -> DataFrame:

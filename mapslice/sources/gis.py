@@ -77,7 +77,7 @@ def _read_spatialite(path: str, layer: str, layout: pa.Schema) -> tuple[pa.Array
 
 
 def _blob_pieces(blob: bytes, layer: str) -> list[list[bytes]]:
-    at = spatialite.BLOB_HEAD.size
+    at = struct.calcsize(spatialite.BLOB_HEAD)
 
     def take(n_bytes: int) -> bytes:
         nonlocal at
@@ -85,13 +85,13 @@ def _blob_pieces(blob: bytes, layer: str) -> list[list[bytes]]:
         return blob[at - n_bytes : at]
 
     def count() -> int:
-        return spatialite.COUNT.unpack(take(spatialite.COUNT.size))[0]
+        return int.from_bytes(take(4), "little")
 
     if layer == "point":
         return [[take(VERTEX_BYTES)]]
     pieces = []
     for _ in range(count()):
-        take(spatialite.PIECE_HEAD.size)
+        take(struct.calcsize(spatialite.PIECE_HEAD))
         pieces.append([take(count() * VERTEX_BYTES) for _ in range(count() if layer == "polygon" else 1)])
     return pieces
 
