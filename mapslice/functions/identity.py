@@ -2,25 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
     """A 128-bit digest that is equal where the given columns are, nulls equalling nulls.
 
-    Spark's hash skips nulls and flattens arrays. Plain columns are therefore hashed as JSON, which names the
-    filled ones, and ``geom`` together with the lengths of its pieces and rings.
+    Spark's hash skips nulls and flattens arrays, so it is also given which columns are null, and the lengths of the
+    pieces and rings of ``geom``.
     """
-    columns = list(columns)
-    plain = ", ".join(f"`{name}`" for name in columns if name != "geom")
-    parts = [f"to_json(struct({plain}))"] if plain else []
-    if "geom" in columns:
-        parts += ["geom", "transform(geom.pieces, piece -> array_append(transform(piece, ring -> size(ring)), -1))"]
-    halves = "named_struct('high', xxhash64(1, content), 'low', xxhash64(2, content))"
-    return F.expr(f"transform(array(struct({', '.join(parts)})), content -> {halves})[0]")
-
-
-def feature_key(features: DataFrame) -> Column:
-    """Identifies a distinct feature: rows that are equal in every column but ``dataset`` share it."""
-    return fingerprint(name for name in features.columns if name != "dataset").alias("feature_key")
+    structure = "transform(geom.pieces, piece -> array_append(transform(piece, ring -> size(ring)), -1))"
+    parts = ", ".join(f"geom, {structure}" if name == "geom" else f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"named_struct('high', xxhash64(1, {parts}), 'low', xxhash64(2, {parts}))")

@@ -53,10 +53,21 @@ def n_tags(features: DataFrame) -> Column:
     return F.expr(f"size(array_compact(array({listed})))").alias("n_tags")
 
 
-def filled_tags(columns: Iterable[str]) -> Column:
-    """The non-null ones of the given tag columns, as an array of ``(tag_key, tag_value)``."""
-    columns = list(columns)
-    keys = ", ".join(sql_string(schema.tag_name(column)) for column in columns)
-    values = ", ".join(f"`{column}`" for column in columns)
-    pairs = f"CAST(arrays_zip(array({keys}), array({values})) AS array<struct<tag_key:string,tag_value:string>>)"
-    return F.expr(f"filter({pairs}, pair -> pair.tag_value IS NOT NULL)")
+def tag_columns(features: DataFrame) -> list[str]:
+    """The tag columns that a table really has, in order."""
+    return [name for name, kind in features.dtypes if kind == "string" and name not in schema.NON_TAG_COLUMNS]
+
+
+def packed_tags(columns: Iterable[str]) -> Column:
+    """The filled ones of the given tag columns as one JSON text. Few are filled, so this is far cheaper to carry."""
+    return F.expr(f"to_json(struct({', '.join(f'`{name}`' for name in columns)}), map('ignoreNullFields', 'true'))")
+
+
+def tag_entries(packed: Column | str) -> Column:
+    """:func:`packed_tags` as an array of ``(tag_key, tag_value)``."""
+    renamed = [(schema.tag_column(name), name) for name in schema.TAG_NAMES if ":" in name]
+    names = F.create_map(*(F.lit(text) for pair in renamed for text in pair))
+    return F.transform(
+        F.map_entries(F.from_json(packed, "map<string,string>")),
+        lambda entry: F.struct(F.coalesce(names[entry.key], entry.key).alias("tag_key"), entry.value.alias("tag_value")),
+    )

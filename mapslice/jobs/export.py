@@ -36,7 +36,7 @@ class ExportOptions:
     unit: str = "degrees"
     tagset: Tagset | str | None = None
     matching: tag_filter.Matching = tag_filter.DEFAULT
-    cell_size: float = spatial_join.CELL_SIZE
+    cell_size: float | None = None
 
     def __post_init__(self):
         gis.output_format(self.file_format)
@@ -49,14 +49,14 @@ class ExportOptions:
         return tag_filter.filter_by_tagset(rows, load_tagset(self.tagset), self.matching)
 
     def in_extracts(self, features: DataFrame, areas: DataFrame) -> DataFrame:
-        """The distinct features of each ``extract_id`` in ``areas``."""
+        """The distinct features of each ``extract_id`` in ``areas``, with their tags packed."""
         candidates = self.candidates(features)
         index = spatial_join.AreaIndex.build(
             areas, "extract_id", radius=self.radius, unit=self.unit, cell_size=self.cell_size
         )
         if index.is_empty:
             log.warning("no boundary with an area matches, so the export is empty")
-        return layers.union_datasets(spatial_join.join_areas(candidates, index))
+        return layers.union_datasets(spatial_join.join_areas(layers.pack_tags(candidates), index))
 
 
 def extract_area(
@@ -68,8 +68,12 @@ def extract_area(
     options: ExportOptions = ExportOptions(),
 ) -> DataFrame:
     """The distinct, whole features of the boundaries that fit ``name``. The level ``all`` needs no boundary."""
+    return layers.unpack_tags(_packed_extract(features, boundaries, level, name, country, options))
+
+
+def _packed_extract(features, boundaries, level: str, name: str | None, country: str | None, options: ExportOptions):
     if schema.one_of(level, (*schema.LEVELS, "all"), "level") == "all":
-        return layers.union_datasets(layers.with_ids(options.candidates(features)))
+        return layers.union_datasets(layers.pack_tags(layers.with_ids(options.candidates(features))))
     if name is None:
         raise ValueError(f"which {level}? A name is needed")
     areas = naming.select_boundaries(boundaries, level, name, country).withColumn("extract_id", F.lit(0))
@@ -94,7 +98,7 @@ def export_area(
     if not stem or re.search(r"[/\\]", stem + folder) or folder in (".", ".."):
         raise ValueError(f"{stem!r} in the folder {folder!r} is no usable name for an archive")
     target = {"folder": F.lit(folder), "stem": F.lit(stem)}
-    rows = extract_area(features, boundaries, level, name, country, options).withColumns(target)
+    rows = _packed_extract(features, boundaries, level, name, country, options).withColumns(target)
     targets = features.sparkSession.range(1, numPartitions=1).withColumns(target)
     return gis.write_archives(rows, targets, out_dir, options.file_format)
 

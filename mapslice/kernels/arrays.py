@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-MAX_PAIRS = 1 << 19
+_MAX_PAIRS = 1 << 15
 
 
 def unnest(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -45,11 +45,11 @@ def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def index_pairs(first: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every ``(i, j)`` with ``j`` in the i-th range, in portions that bound the memory in use."""
+    """Every ``(i, j)`` with ``j`` in the i-th range, in portions that fit the processor's cache."""
     ends = np.cumsum(counts)
     start = 0
     while start < len(counts):
-        stop = max(start + 1, np.searchsorted(ends, ends[start] - counts[start] + MAX_PAIRS, side="right"))
+        stop = max(start + 1, np.searchsorted(ends, ends[start] - counts[start] + _MAX_PAIRS, side="right"))
         yield start + owners(counts[start:stop]), ranges(first[start:stop], counts[start:stop])
         start = stop
 

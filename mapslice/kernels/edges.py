@@ -8,13 +8,18 @@ import numpy as np
 _ROUNDING = 3.4e-16
 
 
+def pick(edges: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``edges[:, positions]``, laid out so that arithmetic on its rows is fast."""
+    return edges.take(positions, axis=1)
+
+
 def side(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """1 where a point is left of its edge, -1 where it is right, and 0 where it is exactly in line."""
     x1, y1, x2, y2 = edges
     ahead, behind = (x1 - x) * (y2 - y), (x2 - x) * (y1 - y)
     signs = np.sign(ahead - behind)
     doubtful = np.abs(ahead - behind) < _ROUNDING * (np.abs(ahead) + np.abs(behind))
-    for at in np.flatnonzero(doubtful & has_length(edges)):
+    for at in np.flatnonzero(doubtful & has_length(edges)) if doubtful.any() else ():
         ax, ay, bx, by, px, py = map(Fraction, (*edges[:, at], x[at], y[at]))
         exact = (ax - px) * (by - py) - (bx - px) * (ay - py)
         signs[at] = (exact > 0) - (exact < 0)

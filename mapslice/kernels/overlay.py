@@ -3,13 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
-from mapslice.kernels.arrays import MAX_PAIRS, fields, owners, ranges, unnest
-from mapslice.kernels.tile_pairs import Tiles
+from mapslice.kernels.arrays import fields, owners, ranges, unnest
+from mapslice.kernels.outlines import Tiles
 
 _POLYGON, _AREA, _WINDOW = range(3)
 # A band in which outlines cross is cut into this many, at most this many times over.
 _CUTS, _MAX_DEPTH = 4, 6
-_FAR_EAST = 2.0
+_MAX_CROSSINGS = 1 << 18
 
 
 def covered_area(windows: pa.Array, polygons: pa.Array, areas: pa.Array) -> pa.Array:
@@ -23,7 +23,7 @@ def covered_area(windows: pa.Array, polygons: pa.Array, areas: pa.Array) -> pa.A
     listed, counts = unnest(polygons)
     rows = np.arange(len(windows))
     sides = [(np.array([x, south, x, north]), rows, rows, np.ones_like(rows)) for x in (west, east)]
-    groups = [_walls(Tiles.read(listed), owners(counts)), _walls(Tiles.read(areas), rows), *sides]
+    groups = [_walls(Tiles.read_structs(listed), owners(counts)), _walls(Tiles.read_structs(areas), rows), *sides]
     edges, row, tile, mark = (np.concatenate(column, axis=-1) for column in zip(*groups))
     role = np.repeat([_POLYGON, _AREA, _WINDOW, _WINDOW], [len(group[1]) for group in groups])
     x, y = (edges[::2] - west[row]) / (east - west)[row], (edges[1::2] - south[row]) / (north - south)[row]
@@ -38,7 +38,7 @@ def covered_area(windows: pa.Array, polygons: pa.Array, areas: pa.Array) -> pa.A
         middle = bottom + height / 2
         first = np.searchsorted(middle, low)
         counts = np.searchsorted(middle, high) - first
-        if counts.sum() > MAX_PAIRS and len(bottom) > 1:
+        if counts.sum() > _MAX_CROSSINGS and len(bottom) > 1:
             work += zip(np.array_split(bottom, 2), np.array_split(height, 2), (depth, depth))
             continue
         wall, band = owners(counts), ranges(first, counts)
@@ -54,18 +54,9 @@ def covered_area(windows: pa.Array, polygons: pa.Array, areas: pa.Array) -> pa.A
 
 
 def _walls(tiles: Tiles, tile_row: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A tile's edges pointing north, with uprights in place of what lies east of it, so that plain parity holds."""
-    x1, y1, x2, y2 = tiles.edges
-    far = tiles.east + _FAR_EAST * (tiles.east - tiles.west)
-    parts = [(np.where(y1 <= y2, tiles.edges, tiles.edges[[2, 3, 0, 1]]), tiles.row, tiles.mark)]
-    for x, y in ((x1, y1), (x2, y2)):
-        beyond = (x >= tiles.east[tiles.row]) & (y < tiles.north[tiles.row])
-        tile = tiles.row[beyond]
-        parts.append((np.array([far[tile], tiles.south[tile], far[tile], y[beyond]]), tile, tiles.mark[beyond]))
-    tile = np.flatnonzero(tiles.parity)
-    parts.append((np.array([far[tile], tiles.south[tile], far[tile], tiles.north[tile]]), tile, tiles.parity[tile]))
-    edges, tile, mark = (np.concatenate(column, axis=-1) for column in zip(*parts))
-    return edges, tile_row[tile], tile, mark
+    """The walls of some tiles, all pointing north, with their row, tile and mark."""
+    ends, tile = tiles.walls.ends, tiles.walls.row
+    return np.where(ends[1] <= ends[3], ends, ends[[2, 3, 0, 1]]), tile_row[tile], tile, tiles.walls.mark
 
 
 def _sweep(n_bands: int, band, position, drift, labels) -> tuple[np.ndarray, np.ndarray]:

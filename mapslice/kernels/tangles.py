@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from mapslice.kernels.arrays import Shapes, index_pairs, pieces_array, split
 from mapslice.kernels.edges import cross, has_length, holds
+from mapslice.kernels.outlines import Edges
 from mapslice.kernels.rings import nest_rings
-from mapslice.kernels.tile_pairs import Tiles
 
 # A crossing is rounded to the nearest representable point, which can cause a new one; a few passes settle that.
 _MAX_CUTTING_PASSES = 8
@@ -92,14 +92,13 @@ def _trace_rings(edges: np.ndarray) -> list[np.ndarray]:
     for x1, y1, x2, y2 in edges.T.tolist():
         neighbours[x1, y1].append((x2, y2))
         neighbours[x2, y2].append((x1, y1))
-    only_row, endless = np.zeros(1, np.int64), np.full(1, np.inf)
     row = np.zeros(edges.shape[1], np.int64)
-    outline = Tiles([-endless, -endless, endless, endless], only_row, edges, row, row + 1)
+    outline = Edges(edges, row, mark=row + 1, n_rows=1)
     onward = {}
     for point, around in neighbours.items():
         if len(around) > 2:
             around.sort(key=lambda other: math.atan2(other[1] - point[1], other[0] - point[0]))
-            if not outline.locate(only_row, np.array([point + around[0]]).T, turn=1)[0][0]:
+            if not outline.flanks(row[:1], np.array([point + around[0]]).T)[0, 0]:
                 around.append(around.pop(0))
         for a, b in zip(around[::2], around[1::2]):
             onward[a, point], onward[b, point] = b, a

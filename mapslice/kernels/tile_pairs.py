@@ -1,162 +1,105 @@
 """How a feature and an area relate within one grid cell, given the few edges that each has there.
 
-Every function takes two columns of tiles (see :mod:`mapslice.operators.tiles`) and gives one verdict per row.
-A small feature may come as its geometry instead. Spark settles most pairs itself and passes null for them.
+Every function takes the columns of the area's tile and then those of the feature's, and gives one verdict per row.
+A small feature comes as its pieces, and whether it is a polygon, instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from mapslice.functions.geometry import EARTH_RADIUS
-from mapslice.kernels.arrays import Shapes, fields, index_pairs, offsets, owners, struct_of, unnest
-from mapslice.kernels.edges import cross, has_length, in_box, side
-
-
-class Tiles:
-    """A column of tiles as flat arrays. ``edges``, ``row`` and ``mark`` are per edge; the rest is per tile."""
-
-    def __init__(self, window: list, parity: np.ndarray, edges: np.ndarray, row: np.ndarray, mark: np.ndarray):
-        self.window, self.parity, self.edges, self.row, self.mark = window, parity, edges, row, mark
-        self.west, self.south, self.east, self.north = window
-        self.count = np.bincount(row, minlength=len(parity))
-        self.first = offsets(self.count)[:-1]
-
-    @classmethod
-    def read(cls, tiles: pa.Array) -> "Tiles":
-        edges, count = unnest(tiles.field("edges"))
-        window, parity = fields(tiles, "west", "south", "east", "north"), tiles.field("parity").fill_null(0).to_numpy()
-        ends = np.array(fields(edges, "x1", "y1", "x2", "y2"))
-        return cls(window, parity, ends, owners(count), edges.field("mark").to_numpy())
-
-    @classmethod
-    def whole(cls, geometries: pa.Array, window: list) -> "Tiles":
-        """Geometries that lie within the given windows, as one tile each."""
-        shapes = Shapes(geometries.field("pieces"))
-        is_polygon = pc.equal(geometries.field("kind"), "polygon").fill_null(False).to_numpy(zero_copy_only=False)
-        mark = (shapes.vertex_piece + 1) * is_polygon[shapes.vertex_row]
-        return cls(window, np.zeros(len(geometries), np.int64), shapes.edges(), shapes.vertex_row, mark)
-
-    def paired_with(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each position in ``rows`` with each edge of that row's tile."""
-        return index_pairs(self.first[rows], self.count[rows])
-
-    def spans(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        return (self.west[rows] <= x) & (x < self.east[rows]) & (self.south[rows] <= y) & (y < self.north[rows])
-
-    def locate(self, rows: np.ndarray, rays: np.ndarray, turn: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Whether the start of each ray is inside its row's shape, and whether it is on the outline.
-
-        With a ``turn`` of 1 or -1, the point tested is infinitely close to the start, just left or right of the ray.
-        It is on no outline, so it tells shared area from mere contact without any tolerance.
-        """
-        parity, on_outline = self.parity[rows], np.zeros(len(rows), bool)
-        for at, edge in self.paired_with(rows):
-            edges, row = self.edges[:, edge], rows[at]
-            x1, y1, x2, y2 = edges
-            x, y, to_x, to_y = rays[:, at]
-            sides = side(edges, x, y)
-            on_outline[at[(sides == 0) & in_box(edges, x, y)]] = True
-            above1, above2 = y1 > y, y2 > y
-            if turn:
-                sinks = (to_y < y) | ((to_y == y) & (turn * (to_x - x) < 0))
-                above1, above2 = above1 | (sinks & (y1 == y)), above2 | (sinks & (y2 == y))
-                sides = np.where(sides != 0, sides, side(edges, to_x, to_y))
-                sides = np.where(sides != 0, sides, turn * ((x2 - x1) * (to_x - x) + (y2 - y1) * (to_y - y)))
-            flips = (above1 != above2) & ((sides > 0) == above2)
-            flips ^= above1 & (x1 >= self.east[row]) & (y1 < self.north[row])
-            flips ^= above2 & (x2 >= self.east[row]) & (y2 < self.north[row])
-            np.bitwise_xor.at(parity, at[flips], self.mark[edge[flips]])
-        return parity != 0, on_outline
+from mapslice.kernels.arrays import index_pairs, struct_of
+from mapslice.kernels.edges import cross, has_length, pick, side
+from mapslice.kernels.outlines import TILE_FIELDS, Tiles
 
 
 class _Pair:
     """What all verdicts start from: the feature's vertices located in the area, and the edges that cross."""
 
-    def __init__(self, features: pa.Array, areas: pa.Array):
-        self.size, self.area = len(areas), Tiles.read(areas)
-        is_whole = "pieces" in features.type.names
-        self.feature = Tiles.whole(features, self.area.window) if is_whole else Tiles.read(features)
-        self.vertex_rows, vertices = self.in_window(self.feature.row, self.feature.edges)
-        self.inside, self.on_outline = self.area.locate(self.vertex_rows, vertices)
+    def __init__(self, columns: Sequence[pa.Array]):
+        area, feature = columns[: len(TILE_FIELDS)], columns[len(TILE_FIELDS) :]
+        self.size, self.area = len(area[0]), Tiles.read(area)
+        self.feature = Tiles.read(feature) if len(feature) == len(area) else Tiles.whole(*feature, self.area.window)
+        self.own, self.other = own, other = self.feature.edges, self.area.edges
+        self.vertex_rows, vertices = self.in_window(own.row, own.ends[:2])
+        self.inside, self.on_outline = self.area.walls.locate(self.vertex_rows, *vertices)
         self.n_inside = np.bincount(self.vertex_rows[self.inside | self.on_outline], minlength=self.size)
         crossings = [np.empty((2, 0), np.int64)]
-        for own, other in self.area.paired_with(self.feature.row):
-            crossings.append(np.array([own, other])[:, cross(self.feature.edges[:, own], self.area.edges[:, other])])
+        for i, j in other.level_with(own.row, np.minimum(*own.ends[1::2]), np.maximum(*own.ends[1::2])):
+            crossings.append(np.array([i, j])[:, cross(pick(own.ends, i), pick(other.ends, j))])
         self.crossing, self.crossed = np.hstack(crossings)
 
     def any_in(self, *rows: np.ndarray) -> np.ndarray:
         return np.bincount(np.concatenate(rows), minlength=self.size) > 0
 
     def in_window(self, rows: np.ndarray, rays: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rays that start where both tiles can answer."""
-        kept = self.feature.spans(rows, *rays[:2]) & self.area.spans(rows, *rays[:2])
-        return rows[kept], rays[:, kept]
+        """The points or rays that start where both tiles can answer."""
+        kept = np.flatnonzero(self.feature.spans(rows, *rays[:2]) & self.area.spans(rows, *rays[:2]))
+        return rows[kept], pick(rays, kept)
 
     def meeting(self) -> tuple[np.ndarray, np.ndarray]:
         """Whether the two share a point, and whether one plainly enters the other."""
-        rows, corners = self.in_window(self.area.row, self.area.edges)
-        enclosed, touched = self.feature.locate(rows, corners)
+        rows, corners = self.in_window(self.other.row, self.other.ends[:2])
+        enclosed, touched = self.feature.walls.locate(rows, *corners)
         enters = self.any_in(
-            self.vertex_rows[self.inside & ~self.on_outline], rows[enclosed & ~touched], self.feature.row[self.crossing]
+            self.vertex_rows[self.inside & ~self.on_outline], rows[enclosed & ~touched], self.own.row[self.crossing]
         )
         return enters | (self.n_inside > 0) | self.any_in(rows[touched]), enters
 
     def has_corner(self, asked: np.ndarray, in_area: bool) -> np.ndarray:
-        """Whether some wedge at a vertex of either shape is inside the feature, and inside or outside the area."""
-        edges = np.hstack([self.feature.edges, self.area.edges])
-        rows = np.concatenate([self.feature.row, self.area.row])
-        kept = asked[rows] & has_length(edges)
-        rows, rays = self.in_window(np.tile(rows[kept], 2), np.hstack([edges[:, kept], edges[[2, 3, 0, 1]][:, kept]]))
-        return self.any_in(
-            *(
-                rows[self.feature.locate(rows, rays, turn)[0] & (self.area.locate(rows, rays, turn)[0] == in_area)]
-                for turn in (1, -1)
-            )
-        )
+        """Whether some wedge at a vertex of either shape is inside the feature, and inside or outside the area.
+
+        If no edges cross, any region that the two outlines bound has such a wedge as a corner.
+        """
+        ends, rows = np.hstack([self.own.ends, self.other.ends]), np.concatenate([self.own.row, self.other.row])
+        kept = np.flatnonzero(asked[rows] & has_length(ends))
+        forwards = pick(ends, kept)
+        rows, rays = self.in_window(np.tile(rows[kept], 2), np.hstack([forwards, forwards[[2, 3, 0, 1]]]))
+        found = self.feature.walls.flanks(rows, rays) & (self.area.walls.flanks(rows, rays) == in_area)
+        return self.any_in(rows[found.any(axis=0)])
 
 
-def contact(features: pa.Array, areas: pa.Array) -> pa.Array:
+def contact(*columns: pa.Array) -> pa.Array:
     """``meets``: a shared point. ``shares_area``: more than an outline. ``n_inside``: vertices in the area."""
-    pair = _Pair(features, areas)
+    pair = _Pair(columns)
     meets, enters = pair.meeting()
-    has_area = (pair.feature.parity != 0) | pair.any_in(pair.feature.row[pair.feature.mark != 0])
+    has_area = pair.any_in(pair.feature.walls.row[pair.feature.walls.mark != 0])
     shares_area = has_area & (enters | pair.has_corner(has_area & meets & ~enters, in_area=True))
     return struct_of(meets=meets, shares_area=shares_area, n_inside=pair.n_inside)
 
 
-def containment(features: pa.Array, areas: pa.Array) -> pa.Array:
+def containment(*columns: pa.Array) -> pa.Array:
     """``escapes``: some of the polygon lies outside the area. ``n_inside``: vertices in the area."""
-    pair = _Pair(features, areas)
+    pair = _Pair(columns)
     # Where two pieces of the area adjoin, an edge crosses both outlines at once and stays inside.
     on_seam = np.zeros(len(pair.crossing), bool)
     first = np.searchsorted(pair.crossing, pair.crossing)
-    for at, other in index_pairs(first, np.searchsorted(pair.crossing, pair.crossing, side="right") - first):
-        these, those = pair.area.edges[:, pair.crossed[at]], pair.area.edges[:, pair.crossed[other]]
-        on_seam[at[(at != other) & (side(these, *those[:2]) == 0) & (side(these, *those[2:]) == 0)]] = True
-    leaves = pair.any_in(pair.vertex_rows[~pair.inside & ~pair.on_outline], pair.feature.row[pair.crossing[~on_seam]])
+    for i, j in index_pairs(first, np.searchsorted(pair.crossing, pair.crossing, side="right") - first):
+        these, those = pick(pair.other.ends, pair.crossed[i]), pick(pair.other.ends, pair.crossed[j])
+        on_seam[i[(i != j) & (side(these, *those[:2]) == 0) & (side(these, *those[2:]) == 0)]] = True
+    leaves = pair.any_in(pair.vertex_rows[~pair.inside & ~pair.on_outline], pair.own.row[pair.crossing[~on_seam]])
     return struct_of(escapes=leaves | pair.has_corner(~leaves, in_area=False), n_inside=pair.n_inside)
 
 
-def degrees_apart(features: pa.Array, areas: pa.Array) -> pa.Array:
+def degrees_apart(*columns: pa.Array) -> pa.Array:
     """``distance``: the least planar distance, 0 if the two meet."""
-    return _apart(_Pair(features, areas), on_sphere=False)
+    return _apart(_Pair(columns), on_sphere=False)
 
 
-def metres_apart(features: pa.Array, areas: pa.Array) -> pa.Array:
+def metres_apart(*columns: pa.Array) -> pa.Array:
     """``distance``: the least great-circle distance, 0 if the two meet."""
-    return _apart(_Pair(features, areas), on_sphere=True)
+    return _apart(_Pair(columns), on_sphere=True)
 
 
 def _apart(pair: _Pair, on_sphere: bool) -> pa.Array:
     distance = np.where(pair.meeting()[0], 0.0, np.inf)
-    apart = np.flatnonzero(distance[pair.feature.row] > 0)
-    for at, other in pair.area.paired_with(pair.feature.row[apart]):
-        these, those = pair.feature.edges[:, apart[at]], pair.area.edges[:, other]
+    apart = np.flatnonzero(distance[pair.own.row] > 0)
+    for at, other in pair.other.paired_with(pair.own.row[apart]):
+        these, those = pick(pair.own.ends, apart[at]), pick(pair.other.ends, other)
         gaps = np.minimum(_gap(*these[:2], those, on_sphere), _gap(*those[:2], these, on_sphere))
-        np.minimum.at(distance, pair.feature.row[apart[at]], gaps)
+        np.minimum.at(distance, pair.own.row[apart[at]], gaps)
     return struct_of(distance=distance)
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
-from mapslice.functions.identity import feature_key
-from mapslice.functions.tags import filled_tags
+from mapslice.functions.tags import packed_tags, tag_entries
 from mapslice.operators import profile, spatial_join, themes
-from mapslice.operators.layers import with_ids
+from mapslice.operators.layers import keyed_features, with_ids
 from mapslice.operators.spatial_join import AreaIndex
 from mapslice.operators.tag_filter import passed_tagsets
 from mapslice.sources.tagsets import Tagset
@@ -17,7 +16,7 @@ from mapslice.sources.tagsets import Tagset
 
 def distinct_by_area(features: DataFrame, index: AreaIndex, *columns: Column | str) -> DataFrame:
     """``geom_layer`` and ``columns`` for each distinct feature and area that it belongs to."""
-    narrow = features.select(feature_key(features), "geom_layer", *columns, "geom")
+    narrow = keyed_features(features, "geom_layer", *columns)
     return spatial_join.join_areas(narrow, index).drop("geom").distinct().drop("feature_key")
 
 
@@ -29,12 +28,14 @@ def nearest_by_id(features: DataFrame, index: AreaIndex) -> DataFrame:
 
 def top_tags(features: DataFrame, index: AreaIndex, limit: int = 20) -> DataFrame:
     """The commonest tag values of each area and layer, by distinct features that have an id."""
-    tags = filled_tags(profile.profiled_columns(features)).alias("tags")
+    tags = packed_tags(profile.profiled_columns(features)).alias("tags")
     counts = (
         distinct_by_area(with_ids(features), index, tags)
-        .select(index.key, "geom_layer", F.inline("tags"))
+        .groupBy(index.key, "geom_layer", "tags")
+        .count()
+        .select(index.key, "geom_layer", "count", F.inline(tag_entries("tags")))
         .groupBy(index.key, *profile.VALUE)
-        .agg(F.count("*").alias("n_features"))
+        .agg(F.sum("count").alias("n_features"))
     )
     return profile.top_values(counts, [index.key, "geom_layer"], "n_features", limit)
 

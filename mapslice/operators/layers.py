@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.functions.identity import feature_key, fingerprint
-from mapslice.functions.tags import n_tags
+from mapslice.functions.identity import fingerprint
+from mapslice.functions.tags import n_tags, packed_tags, tag_columns
 from mapslice.functions.text import dataset_names, parse_metres, parse_population
 from mapslice.runtime import union_all
 
@@ -37,6 +37,29 @@ def with_ids(features: DataFrame) -> DataFrame:
     return features.where(F.col("osm_id").isNotNull())
 
 
+def pack_tags(features: DataFrame) -> DataFrame:
+    """Replace the standard tag columns by the one column ``packed_tags``, for the joins and shuffles ahead."""
+    if "packed_tags" in features.columns:
+        return features
+    standard = set(map(schema.tag_column, schema.TAG_NAMES))
+    columns = [name for name in tag_columns(features) if name in standard]
+    return features.withColumn("packed_tags", packed_tags(columns)).drop(*columns)
+
+
+def unpack_tags(packed: DataFrame) -> DataFrame:
+    """The inverse of :func:`pack_tags`. Only the tags that are then used get parsed."""
+    layout = schema.ddl({schema.tag_column(name): "string" for name in schema.TAG_NAMES})
+    parsed = packed.withColumn("packed_tags", F.from_json("packed_tags", layout))
+    return parsed.select("*", "packed_tags.*").drop("packed_tags")
+
+
+def keyed_features(features: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns``, ``geom`` and a ``feature_key``, which rows share if they differ only in ``dataset``."""
+    text = packed_tags(name for name in features.columns if name not in ("dataset", "geom")).alias("_text")
+    narrow = features.select(*columns, "geom", text)
+    return narrow.withColumn("feature_key", fingerprint(["_text", "geom"])).drop("_text")
+
+
 def union_datasets(features: DataFrame) -> DataFrame:
     """Merge overlapping datasets: rows equal in all but ``dataset`` become one, and differing versions all stay."""
     return features.drop("dataset").distinct()
@@ -44,14 +67,14 @@ def union_datasets(features: DataFrame) -> DataFrame:
 
 def distinct_features(features: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` for each row of :func:`union_datasets`, shuffling only them and a fingerprint."""
-    return features.select(feature_key(features), *columns).distinct().drop("feature_key")
+    return keyed_features(features, *columns).drop("geom").distinct().drop("feature_key")
 
 
 def feature_sources(features: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` for each distinct feature, with the ``n_rows`` it stands for and the ``datasets`` that hold it."""
-    narrow = features.select(feature_key(features), *columns, "dataset")
+    narrow = keyed_features(features, "dataset", *columns).drop("geom")
     return (
-        narrow.groupBy(narrow.columns[:-1])
+        narrow.groupBy(narrow.columns[1:])
         .agg(F.count("*").alias("n_rows"), F.array_join(F.sort_array(F.collect_set("dataset")), ",").alias("datasets"))
         .drop("feature_key")
     )
@@ -63,12 +86,12 @@ def dataset_conflicts(features: DataFrame) -> DataFrame:
     The sets are all equal exactly when every variant occurs in every dataset, so counts decide it and no set is
     ever gathered.
     """
-    tags = [name for name in features.columns if name not in schema.NON_TAG_COLUMNS]
-    variants = with_ids(features).select(
+    packed = with_ids(features).withColumn("tags", packed_tags(tag_columns(features)))
+    variants = packed.select(
         "geom_layer",
         "osm_id",
         "dataset",
-        fingerprint(tags).alias("tags"),
+        fingerprint(["tags"]).alias("tags"),
         fingerprint(["geom"]).alias("shape"),
         F.struct("z_order", "way_area").alias("measures"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapslice import schema
-from mapslice.functions.tags import filled_tags, string_array
+from mapslice.functions.tags import packed_tags, string_array, tag_columns, tag_entries
 from mapslice.functions.text import folded
 from mapslice.operators.layers import distinct_features, with_ids
 from mapslice.operators.ranking import number_rows
@@ -19,11 +19,6 @@ SCOPES = {"dataset": "n_best", "total": "n_total"}
 Headers = Mapping[str, Sequence[str]]
 
 
-def tag_columns(features: DataFrame) -> list[str]:
-    """The tag columns that a table really has, in order."""
-    return [name for name, kind in features.dtypes if kind == "string" and name not in schema.NON_TAG_COLUMNS]
-
-
 def profiled_columns(features: DataFrame) -> list[str]:
     return [name for name in tag_columns(features) if schema.tag_name(name) not in schema.UNPROFILED_TAGS]
 
@@ -122,11 +117,14 @@ def frequent_tag_pairs(features: DataFrame, min_count: int = 2, one_in: int = 10
 
     Features with the same tags are merged first, and pairs are formed within one feature's few tags only.
     """
-    items = F.sort_array(
-        F.transform(filled_tags(profiled_columns(features)), lambda tag: F.concat_ws("=", tag.tag_key, tag.tag_value))
+    items = F.sort_array(F.transform(tag_entries("tags"), lambda tag: F.concat_ws("=", tag.tag_key, tag.tag_value)))
+    baskets = stage(
+        distinct_features(with_ids(features), "geom_layer", packed_tags(profiled_columns(features)).alias("tags"))
+        .groupBy("geom_layer", "tags")
+        .agg(F.count("*").alias("n"))
+        .select("geom_layer", "n", items.alias("items")),
+        "baskets",
     )
-    baskets = distinct_features(with_ids(features), "geom_layer", items.alias("items"))
-    baskets = stage(baskets.groupBy("geom_layer", "items").agg(F.count("*").alias("n")), "baskets")
     totals = baskets.groupBy("geom_layer").agg(F.sum("n").alias("n_features"))
     firsts = baskets.selectExpr("*", "posexplode(items) AS (position, tag_a)")
     singles = firsts.groupBy("geom_layer", "tag_a").agg(F.sum("n").alias("n_a")).where(F.col("n_a") >= min_count)

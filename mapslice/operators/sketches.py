@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
+from mapslice.functions.tags import tag_columns
 from mapslice.operators.elements import Elements
-from mapslice.operators.profile import TAG, header_table, tag_columns, unpivot_tags
+from mapslice.operators.profile import TAG, header_table, unpivot_tags
 from mapslice.runtime import union_all
 
 # The tags that say what a polygon is, most telling first.

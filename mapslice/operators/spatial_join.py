@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.kernels import tile_pairs
+from mapslice.kernels.outlines import TILE_FIELDS
 from mapslice.operators import tiles
-from mapslice.runtime import broadcast_if_small, shuffled, stage, stage_measured
+from mapslice.runtime import broadcast_if_small, shuffled, stage, stage_measured, union_all
 from mapslice.schema import one_of
 
-CELL_SIZE = 0.125
+CELL_SIZE = 0.25
 UNITS = ("degrees", "metres")
 
 # Windows extend this share of a cell beyond it, so a feature under twice that size fits the window of its centre.
 _OVERHANG = 0.25
+# Outlines so detailed that their tiles average more edges than this get smaller cells, down to the finest.
+_EDGES_PER_TILE, _FINEST_CELL = 32, 2.0**-6
 _TILE_BYTES, _EDGE_BYTES = 200, 56
+# A tile goes to Python as flat columns, which Spark converts several times faster than nested structs.
+_TILE_COLUMNS = [f"tile.{name}" for name in TILE_FIELDS]
 
 
 def check_radius(radius: float, unit: str) -> None:
@@ -54,32 +59,36 @@ class AreaIndex:
         row_id: str = "boundary_id",
         radius: float = 0.0,
         unit: str = "degrees",
-        cell_size: float | Column = CELL_SIZE,
+        cell_size: float | Column | None = None,
     ) -> "AreaIndex":
         """Index the polygons ``geom``. Rows, told apart by ``row_id``, that share ``key`` form one area.
 
         ``radius`` grows each area, in planar degrees or in metres on the sphere. ``cell_size`` is in degrees and is
-        rounded up to a power of two; smaller cells suit very detailed outlines. It never changes a result.
+        rounded up to a power of two; by default it follows the detail of the outlines. It never changes a result.
         The tiles are broadcast only if their measured size allows.
         """
         check_radius(radius, unit)
         on_sphere = unit == "metres"
         degrees = math.degrees(radius / geometry.EARTH_RADIUS) if on_sphere else float(radius)
         margin = tiles.Margin(_OVERHANG, degrees, on_sphere)
-        if not isinstance(cell_size, Column):
-            cell_size = F.lit(_power_of_two(max(cell_size, degrees)))
-        shapes = areas.select(key, F.col(row_id).alias("row_id"), "geom", cell_size.alias("cell_size"))
+        size = cell_size if isinstance(cell_size, Column) else F.lit(_power_of_two(max(cell_size or CELL_SIZE, degrees)))
+        shapes = areas.select(key, F.col(row_id).alias("row_id"), "geom", size.alias("cell_size"))
         staged, measured = stage_measured(
             tiles.cut_into_tiles(shapes, [key], margin),
             "area-tiles",
             n_bytes=F.sum(F.size("tile.edges").cast("bigint") * _EDGE_BYTES + _TILE_BYTES),
+            edges_per_tile=F.avg(F.nullifzero(F.size("tile.edges"))),
             west=F.min("tile.west"),
             south=F.min("tile.south"),
             east=F.max("tile.east"),
             north=F.max("tile.north"),
         )
+        crowding = (measured["edges_per_tile"] or 0) / _EDGES_PER_TILE
+        if cell_size is None and crowding > 1 and degrees <= CELL_SIZE / 2:
+            finer = max(CELL_SIZE / crowding / 2, _FINEST_CELL)
+            return cls.build(areas, key, row_id=row_id, radius=radius, unit=unit, cell_size=finer)
         bounds = tuple(measured[side] for side in ("west", "south", "east", "north"))
-        return cls(broadcast_if_small(staged, measured["n_bytes"] or 0), key, cell_size, margin, radius, bounds)
+        return cls(broadcast_if_small(staged, measured["n_bytes"] or 0), key, size, margin, radius, bounds)
 
     @property
     def is_empty(self) -> bool:
@@ -90,10 +99,12 @@ class AreaIndex:
         west, south, east, north = map(F.lit, self.bounds)
         return (F.col(xmax) >= west) & (F.col(xmin) <= east) & (F.col(ymax) >= south) & (F.col(ymin) <= north)
 
-    def look_up(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def look_up(self, rows: DataFrame, on: Sequence[str] = (), where: str = "true", how: str = "inner") -> DataFrame:
         """Join rows that have a ``grid_row``, ``grid_col`` and ``block`` to the ``tile`` of each area in that cell."""
-        joined = rows.join(self.tiles, [*on, "grid_row", "block"])
-        return joined.where("grid_col >= first_col AND grid_col <= last_col")
+        renamed = {name: f"tile_{name}" for name in (*on, "grid_row", "block")}
+        same = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
+        condition = F.expr(f"{same} AND grid_col >= first_col AND grid_col <= last_col AND ({where})")
+        return rows.join(self.tiles.withColumnsRenamed(renamed), condition, how)
 
 
 @dataclass(frozen=True)
@@ -107,6 +118,11 @@ class Question:
     kernel: Callable
     answers: Mapping[str, tuple[str, str, str]]
 
+    def ask(self, *columns: str) -> Column:
+        kernel = F.arrow_udf(self.kernel, ", ".join(f"{name} {kind}" for name, (kind, _, _) in self.answers.items()))
+        # The kernel is deterministic. Saying otherwise keeps Catalyst from copying the call into later filters.
+        return kernel.asNondeterministic()(*map(F.expr, columns))
+
 
 _N_INSIDE = ("bigint", "n_here", "sum")
 CONTACT = Question(
@@ -162,14 +178,10 @@ def join_areas(features: DataFrame, index: AreaIndex, keep_touching: bool = Fals
 
 def outside_areas(features: DataFrame, index: AreaIndex) -> DataFrame:
     """The rows that :func:`join_areas` gives to no area. Most are ruled out by their first vertex, without a shuffle."""
-    probed = tiles.with_cell(features.withColumns({"at": geometry.first_vertex(), "cell_size": index.cell_size}), "at.x", "at.y")
-    cells = index.tiles.selectExpr("grid_row AS tile_row", "block AS tile_block", "first_col", "last_col", "tile")
-    well_inside = F.expr(
-        "grid_row = tile_row AND block = tile_block AND grid_col >= first_col AND grid_col <= last_col"
-        f" AND {tiles.inside_sql('at.x', 'at.y')} AND NOT {tiles.on_outline_sql('at.x', 'at.y')}"
-    )
-    doubtful = probed.join(cells, well_inside, "left_anti").select(*features.columns, fingerprint(["geom"]).alias("shape"))
-    doubtful = stage(doubtful, "doubtful")
+    probed = features.withColumns({"at": geometry.first_vertex(), "cell_size": index.cell_size})
+    well_inside = f"{tiles.inside_sql('at.x', 'at.y')} AND NOT {tiles.on_outline_sql('at.x', 'at.y')}"
+    doubtful = index.look_up(tiles.with_cell(probed, "at.x", "at.y"), where=well_inside, how="left_anti")
+    doubtful = stage(doubtful.select(*features.columns, fingerprint(["geom"]).alias("shape")), "doubtful")
     assigned = join_areas(doubtful.select("shape", "geom_layer", "geom"), index).select("shape")
     return doubtful.join(assigned.distinct(), "shape", "left_anti").drop("shape")
 
@@ -189,26 +201,51 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
     """
     on = [index.key] if index.key in features.columns else []
     output = [*features.columns, *([] if on else [index.key])]
-    boxed = features.withColumns({**geometry.extent(geometry.vertices()), "cell_size": index.cell_size})
-    fits = F.expr(f"geom_layer = 'point' OR greatest(xmax - xmin, ymax - ymin) < {1.99 * _OVERHANG}D * cell_size")
-
-    centred = boxed.where(fits).selectExpr("*", "(xmin + xmax) / 2 AS mid_x", "(ymin + ymax) / 2 AS mid_y")
+    # Generating the extent, rather than selecting it, keeps Catalyst from copying its formula into every filter.
+    extent = F.struct(*(limit.alias(name) for name, limit in geometry.extent(geometry.vertices()).items()))
+    placed = tiles.with_cell(
+        features.select("*", index.cell_size.alias("cell_size"), F.inline(F.array(extent)))
+        .where(index.may_reach("xmin", "ymin", "xmax", "ymax"))
+        .selectExpr(
+            "*",
+            f"greatest(xmax - xmin, ymax - ymin) < {1.99 * _OVERHANG}D * cell_size AS fits",
+            "(xmin + xmax) / 2 AS mid_x",
+            "(ymin + ymax) / 2 AS mid_y",
+        ),
+        "mid_x",
+        "mid_y",
+    )
     grow_x, grow_y = index.margin.longitude_degrees, f"{index.margin.degrees}D"
     near = tiles.near_box_sql("e", f"xmin - {grow_x}", f"ymin - {grow_y}", f"xmax + {grow_x}", f"ymax + {grow_y}")
-    in_place = (
-        index.look_up(tiles.with_cell(centred, "mid_x", "mid_y"), on)
-        .select("*", F.expr(f"exists(tile.edges, e -> {near}) AS is_close"), geometry.n_vertices().alias("n_here"))
-        .where(f"is_close OR {tiles.inside_sql('mid_x', 'mid_y')}")
-        .withColumn("has_area", F.col("geom_layer") == "polygon")
+    is_close = f"exists(tile.edges, e -> {near})"
+
+    settled = (
+        index.look_up(placed, on, where=f"fits AND {tiles.inside_sql('mid_x', 'mid_y')} AND NOT {is_close}")
+        .select("*", geometry.n_vertices().alias("n_here"), F.expr("geom_layer = 'polygon' AS has_area"))
+        .selectExpr(*map(_quoted, output), *(f"{clear} AS {name}" for name, (_, clear, _) in question.answers.items()))
+    )
+    unsettled = index.look_up(placed, on, where=f"fits AND {is_close}", how="left").where("tile IS NOT NULL OR NOT fits")
+    unsettled, counts = stage_measured(
+        unsettled.select(*output, "tile", F.when(~F.col("fits"), fingerprint(["geom"])).alias("row_id")),
+        "unsettled",
+        n_close=F.count("tile"),
+        n_large=F.count("row_id"),
     )
+    found = [settled]
+    if counts["n_close"]:
+        verdict = question.ask(*_TILE_COLUMNS, "geom.pieces", "geom_layer = 'polygon'")
+        found.append(unsettled.where("tile IS NOT NULL").withColumn("verdict", verdict).select(*output, "verdict.*"))
+    if counts["n_large"]:
+        large, shape = unsettled.where("row_id IS NOT NULL"), ["row_id", *on]
+        outlines = large.select(*shape, "geom", index.cell_size.alias("cell_size")).dropDuplicates(shape)
+        pairs = _pair_tiles(tiles.cut_into_tiles(outlines, shape), index.tiles, on)
+        verdicts = _merged_answer(pairs, question, ["row_id", index.key])
+        found.append(large.select(*features.columns, "row_id").join(shuffled(verdicts), shape).drop("row_id"))
+    return union_all(found)
+
 
-    large = boxed.where(~fits & index.may_reach("xmin", "ymin", "xmax", "ymax"))
-    large = large.withColumn("row_id", fingerprint(["geom"]))
-    shape = ["row_id", *on]
-    own_tiles = tiles.cut_into_tiles(large.select(*shape, "geom", "cell_size").dropDuplicates(shape), shape)
-    verdicts = _merged_answer(_pair_tiles(own_tiles, index.tiles, on), question, ["row_id", index.key])
-    by_tiles = large.join(shuffled(verdicts), shape).select(*output, *question.answers)
-    return _answer(in_place, F.col("geom"), question, output).unionByName(by_tiles)
+def _quoted(name: str) -> str:
+    return f"`{name}`"
 
 
 def _power_of_two(at_least: float) -> float:
@@ -231,15 +268,10 @@ def _pair_tiles(own_tiles: DataFrame, area_tiles: DataFrame, on: list[str]) -> D
 
 def _merged_answer(pairs: DataFrame, question: Question, keys: Sequence[str]) -> DataFrame:
     """One verdict per shape and area, from the cells that they have in common."""
-    merged = [F.expr(f"{merge}({name}) AS {name}") for name, (_, _, merge) in question.answers.items()]
-    return _answer(pairs, F.col("own"), question, keys).groupBy(*keys).agg(*merged)
-
-
-def _answer(pairs: DataFrame, own_tile: Column, question: Question, keep: Sequence[str]) -> DataFrame:
-    """Ask the kernel about the pairs that are ``is_close``; the others are known to lie inside the area."""
-    kernel = F.arrow_udf(question.kernel, ", ".join(f"{name} {kind}" for name, (kind, _, _) in question.answers.items()))
-    is_close = F.col("is_close")
-    # The kernel is deterministic. Saying otherwise keeps Catalyst from copying the call into later filters.
-    verdict = kernel.asNondeterministic()(F.when(is_close, own_tile), F.when(is_close, F.col("tile")))
-    answers = [f"if(is_close, verdict.{name}, {clear}) AS {name}" for name, (_, clear, _) in question.answers.items()]
-    return pairs.withColumn("verdict", verdict).selectExpr(*(f"`{name}`" for name in keep), *answers)
+    columns = [*_TILE_COLUMNS, *(column.replace("tile.", "own.") for column in _TILE_COLUMNS)]
+    merged = [
+        F.expr(f"{merge}(if(is_close, verdict.{name}, {clear})) AS {name}")
+        for name, (_, clear, merge) in question.answers.items()
+    ]
+    verdict = question.ask(*(f"if(is_close, {column}, NULL)" for column in columns))
+    return pairs.withColumn("verdict", verdict).groupBy(*keys).agg(*merged)

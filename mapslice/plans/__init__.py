@@ -3,3 +3,34 @@
 Queries that write files or tables put them in a new folder under ``spark.checkpoint.dir`` and answer from what
 they wrote. To choose the destination, area or options yourself, call the job or operator that the query wraps.
 """
+
+from collections.abc import Callable
+from functools import wraps
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mapslice.runtime import tune
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("areas", "building", "downloads", "exports", "mirroring", "profiling", "replays", "selecting")
+_queries: dict[str, Query] = {}
+
+
+def query(function: Query) -> Query:
+    """List a function in the :func:`catalog`, and run it with :func:`mapslice.runtime.tune`."""
+
+    @wraps(function)
+    def tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+        return function(tune(spark), data_dir)
+
+    _queries[function.__name__] = tuned
+    return tuned
+
+
+def catalog() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    for module in _MODULES:
+        import_module(f"{__name__}.{module}")
+    return dict(sorted(_queries.items()))

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.functions.identity import feature_key
 from mapslice.functions.text import folded
 from mapslice.operators import area_reports, boundaries, cover, lengths, nearest, nesting, spatial_join
-from mapslice.operators.layers import with_ids
+from mapslice.operators.layers import keyed_features, with_ids
 from mapslice.operators.tag_filter import rule_matches
-from mapslice.plans import inputs
+from mapslice.plans import inputs, query
 from mapslice.sources import boundaries as outlines
 from mapslice.sources.tables import read_features, read_layer, read_table
 from mapslice.sources.tagsets import preset
@@ -26,6 +25,7 @@ REQUESTS = (
 )
 
 
+@query
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boundary after its collection has been reduced to the pieces that have area."""
     table = read_table(spark, data_dir, "boundaries")
@@ -39,6 +39,7 @@ def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundaries.describe_boundaries(shapes)
 
 
+@query
 def select_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundaries that each of the ``REQUESTS`` resolves to."""
     numbers = F.array(*(F.when(boundaries.is_named(*request), number) for number, request in enumerate(REQUESTS, 1)))
@@ -47,11 +48,13 @@ def select_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def list_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that batch exports would write, and those that they would refuse."""
     return boundaries.list_extracts(read_table(spark, data_dir, "boundaries")).drop("extract_id")
 
 
+@query
 def boundary_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which boundaries of a level are neighbours, and which overlap and so would export the same features."""
     return area_reports.boundary_contacts(inputs.boundaries(spark, data_dir))
@@ -62,6 +65,7 @@ def _contacts(spark: SparkSession, data_dir: str, layer: str, level: str) -> Dat
     return spatial_join.join_contacts(rows, inputs.level_index(spark, data_dir, level))
 
 
+@query
 def join_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provinces of each point, and whether it is on their border."""
     points = read_layer(spark, data_dir, "point").withColumn("at", geometry.first_vertex())
@@ -70,63 +74,73 @@ def join_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select("boundary_id", "dataset", "osm_id", "on_edge")
 
 
+@query
 def join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that each line meets, and how many of its vertices each holds."""
     contacts = _contacts(spark, data_dir, "line", "country")
     return contacts.select("boundary_id", "dataset", "osm_id", geometry.n_vertices(), F.col("n_inside").cast("int"))
 
 
+@query
 def join_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provinces that each polygon meets, and whether it merely touches them."""
     contacts = _contacts(spark, data_dir, "polygon", "province")
     return contacts.selectExpr("boundary_id", "dataset", "osm_id", "NOT shares_area AS touches_only")
 
 
+@query
 def join_buffered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features within a tenth of a degree of each province."""
     index = inputs.level_index(spark, data_dir, "province", radius=0.1)
     return area_reports.nearest_by_id(read_features(spark, data_dir), index).withColumnRenamed("distance", "distance_deg")
 
 
+@query
 def join_buffered_metres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features within five kilometres of each province."""
     index = inputs.level_index(spark, data_dir, "province", radius=5000, unit="metres")
     return area_reports.nearest_by_id(read_features(spark, data_dir), index).withColumnRenamed("distance", "distance_m")
 
 
+@query
 def unassigned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that a batch export by country would leave out."""
     rows = read_features(spark, data_dir).select("dataset", "geom_layer", "osm_id", "name", "geom")
     return spatial_join.outside_areas(rows, inputs.country_name_index(spark, data_dir)).drop("geom")
 
 
+@query
 def top_tags_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's twenty commonest tag values per layer, which show how it is mapped."""
     top = area_reports.top_tags(read_features(spark, data_dir), inputs.country_name_index(spark, data_dir), limit=20)
     return top.select("country_name", "geom_layer", "tag_rank", "tag_key", "tag_value", "n_features")
 
 
+@query
 def tagset_counts_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large each tagset's extract of each province would be."""
     index = inputs.level_index(spark, data_dir, "province")
     return area_reports.tagset_counts(read_features(spark, data_dir), index, inputs.valid_tagsets(spark, data_dir))
 
 
+@query
 def waterway_kinds_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's waterways, natural or artificial and permanent or not."""
     lines = read_features(spark, data_dir, ["line"])
     return area_reports.waterway_counts(lines, inputs.country_name_index(spark, data_dir))
 
 
+@query
 def road_length_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilometres of each kind of road within each province, where that is a metre or more."""
     roads = read_layer(spark, data_dir, "line").where("highway IS NOT NULL")
-    roads = roads.select(feature_key(roads), "highway", "geom").dropDuplicates(["feature_key"])
+    roads = keyed_features(roads, "highway").dropDuplicates(["feature_key"])
     totals = lengths.length_by_area(roads, inputs.level_index(spark, data_dir, "province"), ["highway"])
     named = boundaries.with_boundary_names(totals.where("length_m >= 1"), read_table(spark, data_dir, "boundaries"))
     return named.selectExpr("boundary_id", "highway", "boundary_name", "boundary_country", "length_m / 1000 length_km")
 
 
+@query
 def approx_landuse_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Square degrees of each land use in each province, overlaps counted once."""
     polygons = read_layer(spark, data_dir, "polygon").where("landuse IS NOT NULL")
@@ -135,11 +149,13 @@ def approx_landuse_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return covers.withColumnRenamed("cover", "cover_deg2")
 
 
+@query
 def polygon_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest polygon around each polygon, and how many lie around it in all."""
     return nesting.polygon_nesting(read_layer(spark, data_dir, "polygon"))
 
 
+@query
 def places_near_main_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each settlement's nearest main road, if there is one within half a degree."""
     places = with_ids(read_layer(spark, data_dir, "point")).where("place IS NOT NULL")

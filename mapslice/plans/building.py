@@ -9,6 +9,7 @@ from mapslice.functions.tags import n_tags, string_array, tag, tag_text
 from mapslice.operators import assemble, hierarchy, networks, repair
 from mapslice.operators.elements import TYPED_KEY
 from mapslice.operators.features import build_shapes
+from mapslice.plans import query
 from mapslice.runtime import stage, union_all
 from mapslice.sources.tables import read_elements, read_features, read_layer
 
@@ -34,6 +35,7 @@ def _relation_shapes(spark: SparkSession, data_dir: str, layer: str, types: tupl
     return assemble.relation_shapes(relations, paths).where(F.col("geom_layer") == layer)
 
 
+@query
 def project_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each element keeps of its tags once they are spread over the fixed columns."""
 
@@ -55,6 +57,7 @@ def project_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def build_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point layer, made of the nodes that fill a tag column."""
     points = assemble.as_layer(assemble.point_shapes(read_elements(spark, data_dir).nodes), "point")
@@ -64,6 +67,7 @@ def build_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def build_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that ways give once their nodes are looked up."""
     return _way_shapes(spark, data_dir, "line").select(
@@ -77,6 +81,7 @@ def build_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def build_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons that closed, area-like ways give, with their Web Mercator area."""
     return _way_shapes(spark, data_dir, "polygon").select(
@@ -84,6 +89,7 @@ def build_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def build_relation_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons of multipolygon and boundary relations, stitched from their ways."""
     return _relation_shapes(spark, data_dir, "polygon", assemble.AREA_RELATIONS).select(
@@ -97,6 +103,7 @@ def build_relation_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def build_relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of routes, and of boundaries whose ways do not close."""
     return _relation_shapes(spark, data_dir, "line", assemble.LINE_RELATIONS).select(
@@ -110,6 +117,7 @@ def build_relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def build_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads table: major roads and railways, with their drawing order."""
     elements = read_elements(spark, data_dir)
@@ -126,12 +134,14 @@ def build_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def audit_way_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways that give no feature or a faulty one, with the reason."""
     nodes, ways, _ = read_elements(spark, data_dir)
     return repair.audit_way_geometry(ways, assemble.way_paths(ways, nodes))
 
 
+@query
 def repair_invalid_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas whose outlines cross or touch, redrawn as valid polygons and given as WKT."""
     nodes, ways, relations = read_elements(spark, data_dir)
@@ -149,6 +159,7 @@ def repair_invalid_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def reproject_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's extent in Web Mercator, and its first vertex brought back to degrees."""
     projected = geometry.reproject("geom", geometry.LON_LAT, geometry.WEB_MERCATOR)
@@ -164,18 +175,21 @@ def reproject_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def relation_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each relation holds through its member relations, to any depth."""
     _, ways, relations = read_elements(spark, data_dir)
     return hierarchy.relation_closure(relations, ways)
 
 
+@query
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected network of each road. Small networks are stretches cut off from the rest."""
     nodes, ways, _ = read_elements(spark, data_dir)
     return networks.road_networks(ways, nodes)
 
 
+@query
 def river_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The river system of each waterway, with its size and its usual name."""
     return networks.river_systems(read_layer(spark, data_dir, "line"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mapslice.functions.tags import ref_text, tag_text
+from mapslice.plans import query
 from mapslice.runtime import new_folder
 from mapslice.sources import downloads, feed
 from mapslice.sources.landing import Landing
@@ -16,34 +17,40 @@ def _landing(spark: SparkSession, data_dir: str, ending: str = "") -> Landing:
     return Landing.unpack(table.where(table["path"].endswith(ending)), new_folder(spark, "landing"))
 
 
+@query
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every readable snapshot."""
     rows = downloads.read_snapshots(_landing(spark, data_dir, ".osm.pbf")).rows
     return rows.select("area", *_ELEMENT, ref_text(), tag_text())
 
 
+@query
 def read_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in every readable diff."""
     rows = downloads.read_diffs(_landing(spark, data_dir, ".osc.gz")).rows
     return rows.select("area", "seq", "op", *_ELEMENT, ref_text(), tag_text())
 
 
+@query
 def check_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each download to its end, quarantine those that fail, and give the verdict on each."""
     checked = downloads.check_files(_landing(spark, data_dir), new_folder(spark, "quarantine"))
     return checked.select("path", "area", "file_kind", "seq", "n_bytes", "readable", "n_elements")
 
 
+@query
 def change_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diffs that the fetched index pages link to."""
     return feed.change_manifest(read_table(spark, data_dir, "feed_pages"))
 
 
+@query
 def pending_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diffs to download next, in order, and how far each mirror can get without a gap."""
     return feed.pending_diffs(read_table(spark, data_dir, "feed_pages"), read_table(spark, data_dir, "mirror_state"))
 
 
+@query
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each area's mirror trails the feed, and what to do about it."""
     return feed.replication_lag(read_table(spark, data_dir, "feed_pages"), read_table(spark, data_dir, "mirror_state"))

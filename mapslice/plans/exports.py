@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapslice import files
+from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags
 from mapslice.jobs.export import ExportOptions, export_all_areas, export_area
 from mapslice.operators import layers, spatial_join, tag_filter
 from mapslice.operators.boundaries import select_boundaries
-from mapslice.plans import inputs
+from mapslice.plans import inputs, query
 from mapslice.runtime import literal_table, new_folder, stage
 from mapslice.sinks import gis
 from mapslice.sinks.tables import write_table
@@ -48,27 +48,32 @@ def _tagset_file(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return path
 
 
+@query
 def export_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country as SpatiaLite files, and list their features."""
     return layers.describe_features(_export(spark, data_dir, "country", "country", inputs.COUNTRY))
 
 
+@query
 def export_buffered_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country with a quarter of a degree around it, and list the features."""
     return layers.describe_features(_export(spark, data_dir, "country-and-margin", "country", inputs.COUNTRY, radius=0.25))
 
 
+@query
 def export_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country's province as shapefiles, and list their features."""
     written = _export(spark, data_dir, "province", "province", inputs.PROVINCE, inputs.COUNTRY, file_format="shp")
     return layers.describe_features(written)
 
 
+@query
 def export_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one region, whose outline is a collection of overlapping shapes and strays, and list the features."""
     return layers.describe_features(_export(spark, data_dir, "region", "region", inputs.REGION))
 
 
+@query
 def export_whole_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip the rural water theme of two whole datasets, and list the features."""
     tagset = _tagset_file(spark, data_dir, "rural_water")
@@ -78,6 +83,7 @@ def export_whole_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.describe_features(_export(spark, data_dir, "rural-water", "all", **options))
 
 
+@query
 def export_main_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip the main roads of one country, and show which of them the stricter default matching would keep too."""
     main_roads = tagsets.preset("mainroads")
@@ -93,29 +99,34 @@ def export_main_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def batch_export_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip every country as SpatiaLite files, and size up each file."""
     return _export_all(spark, data_dir, "country")
 
 
+@query
 def batch_export_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip every province as shapefiles in its country's folder, and size up each file."""
     return _export_all(spark, data_dir, "province", file_format="shp")
 
 
+@query
 def batch_export_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip the farm land of every region, and size up each file."""
     tagset = _tagset_file(spark, data_dir, "farm_land")
     return _export_all(spark, data_dir, "region", tagset=tagset) if tagset else literal_table(spark, [], _SUMMARY)
 
 
+@query
 def export_combined_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all that meets one province, touching polygons too, as a single table, and list its features."""
     province = select_boundaries(inputs.boundaries(spark, data_dir), "province", inputs.PROVINCE, inputs.COUNTRY)
     index = spatial_join.AreaIndex.build(province)
-    meeting = spatial_join.join_areas(read_features(spark, data_dir), index, keep_touching=True).drop(index.key)
-    combined = stage(layers.combine_layers(meeting), "combined")
-    write_table(combined.drop("geom_layer"), new_folder(spark, "combined"))
+    meeting = spatial_join.join_areas(layers.pack_tags(read_features(spark, data_dir)), index, keep_touching=True)
+    combined = layers.unpack_tags(stage(layers.combine_layers(meeting.drop(index.key)), "combined"))
+    columns = [f"`{name}`" for name in schema.feature_fields() if name != "dataset"]
+    write_table(combined.selectExpr(*columns), new_folder(spark, "combined"))
     return combined.selectExpr(
         *("geom_layer", "osm_id", "name", "capital", "ele", "tracktype", "z_order", "way_area"),
         "size(geom) AS n_members",
@@ -138,6 +149,7 @@ def _by_id(records: DataFrame, counts: dict[str, Column], name: Column) -> DataF
     )
 
 
+@query
 def write_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dataset's layers as shapefiles, then read them and sum up what they hold for each id."""
     n_rings = F.size(geometry.rings())
@@ -149,6 +161,7 @@ def write_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_id(_written_and_read(spark, data_dir, "shp", ["osm_id", "name"]), counts, F.trim("name"))
 
 
+@query
 def write_spatialite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every dataset's layers as SpatiaLite files, then read them and sum up what they hold for each id."""
     records = _written_and_read(spark, data_dir, "sqlite")

@@ -13,7 +13,7 @@ from mapslice.operators.boundaries import select_boundaries, with_boundary_names
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.operators.layers import stack_layers
 from mapslice.operators.spatial_join import AreaIndex
-from mapslice.plans import inputs
+from mapslice.plans import inputs, query
 from mapslice.runtime import new_folder, union_all
 from mapslice.sinks.tables import write_tables
 from mapslice.sources.landing import Landing
@@ -38,21 +38,25 @@ def _written(elements: Elements) -> Elements:
     return Elements(*write_tables(tables, new_folder(elements.nodes.sparkSession, "elements")).values())
 
 
+@query
 def sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every downloaded area from its snapshot and diffs, and report each one's progress and table sizes."""
     return sync.sync_mirror(*_from_downloads(spark, data_dir)).report
 
 
+@query
 def import_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the downloaded snapshots into seven tables per area, and say which areas could not be loaded."""
     return sync.import_snapshots(*_from_downloads(spark, data_dir))
 
 
+@query
 def update_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored mirrors up to date from their backlog of changes, with a cleanup where one is due."""
     return _from_tables(spark, data_dir).update(read_table(spark, data_dir, "map_changes"))
 
 
+@query
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the stored layers where the backlog reaches them, and list the features added, removed and rebuilt."""
     mirror = _from_tables(spark, data_dir)
@@ -76,6 +80,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, key, "full").selectExpr(*key, outcome, "name", "n_vertices", "xmin", "ymin")
 
 
+@query
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the element tables as they stand after the backlog, and list every element."""
     latest = changes.stage_changes(changes.latest_changes(inputs.pending_changes(spark, data_dir)))
@@ -83,11 +88,13 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*TYPED_KEY, "version", "edited_at", "uid", "lon", "lat", ref_text(), tag_text())
 
 
+@query
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a catch-up: the one change that the backlog amounts to for each element."""
     return changes.net_changes(read_elements(spark, data_dir), inputs.pending_changes(spark, data_dir))
 
 
+@query
 def changed_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provinces whose extracts the backlog makes stale."""
     index = inputs.level_index(spark, data_dir, "province")
@@ -97,6 +104,7 @@ def changed_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def cleanup_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the elements compacted and without orphans, in one commit, and count what stayed and what went."""
     elements = read_elements(spark, data_dir)
@@ -116,21 +124,25 @@ def cleanup_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def list_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a cleanup: the ways and relations that either rule would delete."""
     return cleanup.list_orphans(read_elements(spark, data_dir))
 
 
+@query
 def prune_relations_transitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which relations a cleanup would keep if it followed relations of relations all the way down."""
     return hierarchy.hops_to_content(read_elements(spark, data_dir))
 
 
+@query
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ways and relations with missing parts, and how many of those another mirror could supply."""
     return cleanup.audit_references(read_elements(spark, data_dir))
 
 
+@query
 def cut_country_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one country's raw elements, with whole ways, as tables of their own, and say why each is there."""
     elements = read_elements(spark, data_dir)
@@ -139,6 +151,7 @@ def cut_country_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.with_reasons(_written(elements.only(chosen)), chosen)
 
 
+@query
 def compact_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the layers, compact them dataset by dataset, and list the rows that come back."""
     layers = {f"{layer}s": read_layer(spark, data_dir, layer) for layer in schema.LAYERS}

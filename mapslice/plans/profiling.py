@@ -9,6 +9,7 @@ from mapslice import schema
 from mapslice.jobs import profile as profile_job
 from mapslice.operators import element_profile, profile, sketches, surface
 from mapslice.operators.layers import stack_layers
+from mapslice.plans import query
 from mapslice.runtime import new_folder, stage
 from mapslice.sources.tables import discover_layers, read_elements, read_features, read_layer
 
@@ -21,73 +22,87 @@ def _layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {layer: read_layer(spark, data_dir, layer) for layer in schema.LAYERS}
 
 
+@query
 def profile_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each layer's sheet of the values that occur ten times in some dataset, and list the sheets' cells."""
     return profile_job.profile_tags(discover_layers(spark, data_dir), new_folder(spark, "profile"), threshold=THRESHOLD)
 
 
+@query
 def unpivot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical tags of all features as one long table."""
     return profile.unpivot_tags(read_features(spark, data_dir))
 
 
+@query
 def distinct_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ``key=value`` that each layer uses."""
     return profile.distinct_tag_values(read_features(spark, data_dir))
 
 
+@query
 def tag_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the ids that have each value, per dataset and layer."""
     return profile.tag_value_counts(read_features(spark, data_dir), F.count_distinct("osm_id").alias("n_ids"))
 
 
+@query
 def frequent_tag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that occur ten times in all, and whether they also do within one dataset."""
     frequent = profile.frequent_tag_values(read_features(spark, data_dir), THRESHOLD, scope="total")
     return frequent.withColumn("in_one_dataset", F.col("n_best") >= THRESHOLD)
 
 
+@query
 def tag_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each column of the profile would be at thresholds from 1 to 1000."""
     layers = _layers(spark, data_dir)
     return profile.profile_summary(stack_layers(layers), profile.profile_headers(layers), (1, 10, 100, 1000))
 
 
+@query
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that are one word spelt in several ways, and the spelling that most mappers use."""
     return profile.spelling_variants(read_features(spark, data_dir))
 
 
+@query
 def frequent_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag values that go together, and how much more often than chance would have it."""
     return profile.frequent_tag_pairs(read_features(spark, data_dir))
 
 
+@query
 def dropped_tag_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that have no column, and how much of the map is lost with each."""
     return element_profile.dropped_tag_keys(read_elements(spark, data_dir))
 
 
+@query
 def edits_by_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who last edited how much of the map and when, which shows up bulk imports and stale data."""
     return element_profile.edits_by_contributor(read_elements(spark, data_dir))
 
 
+@query
 def approx_tag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many values each tag has, which tells categories from free text."""
     return sketches.tag_cardinality(_layers(spark, data_dir))
 
 
+@query
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ``key=value`` pairs that make up half a percent or more of all tags."""
     return sketches.frequent_raw_tags(read_elements(spark, data_dir))
 
 
+@query
 def approx_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, typical and very large sizes of each kind of polygon."""
     return sketches.area_quantiles(read_layer(spark, data_dir, "polygon"))
 
 
+@query
 def predict_road_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each road is paved. The error on the held-out roads is logged."""
     predictions = stage(surface.predict_surface(read_layer(spark, data_dir, "line")), "predictions")

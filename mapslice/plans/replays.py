@@ -13,7 +13,7 @@ from mapslice import files
 from mapslice.functions.tags import length_or_zero, n_refs
 from mapslice.jobs.mirror import Mirror
 from mapslice.operators.elements import TYPED_KEY
-from mapslice.plans import inputs
+from mapslice.plans import inputs, query
 from mapslice.runtime import new_folder
 from mapslice.sources.landing import Landing
 from mapslice.sources.tables import read_elements, read_table
@@ -32,6 +32,7 @@ def _replay_changes(spark: SparkSession, data_dir: str, start: Callable[[DataFra
         start(feed.read_change_stream(spark, feed_dir), checkpoint).awaitTermination()
 
 
+@query
 def replicate_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into stored element tables, and list what these hold in the end."""
     elements, baseline = read_elements(spark, data_dir), read_table(spark, data_dir, "mirror_state")
@@ -42,6 +43,7 @@ def replicate_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*TYPED_KEY, "version", "lon", "lat", n_refs(), length_or_zero("tags").alias("n_tags"), "last_seq")
 
 
+@query
 def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into stored tag counts, and give the final counts."""
     elements, baseline = read_elements(spark, data_dir), read_table(spark, data_dir, "mirror_state")
@@ -51,6 +53,7 @@ def stream_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.counts()
 
 
+@query
 def stream_country_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into a stored point extract per country, and list the final extracts."""
     nodes, baseline = read_table(spark, data_dir, "map_nodes"), read_table(spark, data_dir, "mirror_state")
@@ -62,6 +65,7 @@ def stream_country_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def stream_changes_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into counts of node edits and editors per province and day."""
     activity = Activity(spark, new_folder(spark, "activity"), inputs.level_index(spark, data_dir, "province"))
@@ -69,6 +73,7 @@ def stream_changes_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.counts()
 
 
+@query
 def stream_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse diff files into a table as they land, and sum up each diff."""
     root = new_folder(spark, "diffs")

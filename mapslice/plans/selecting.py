@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.operators import layers, tag_filter, themes
-from mapslice.plans import inputs
+from mapslice.plans import inputs, query
 from mapslice.runtime import new_folder
 from mapslice.sinks.tables import write_table
 from mapslice.sources.tables import read_features, read_table
@@ -15,24 +15,28 @@ _ROW = ("dataset", "geom_layer", "osm_id")
 _ROAD_PRESETS = ("roads", "mainroads")
 
 
+@query
 def apply_tagsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each of the user's valid tagsets selects."""
     tagsets = inputs.valid_tagsets(spark, data_dir)
     return tag_filter.apply_tagsets(read_features(spark, data_dir), tagsets).select("tagset", *_ROW)
 
 
+@query
 def apply_tagsets_as_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same where exclusions always win, a missing tag excludes nothing and ``no`` is not presence."""
     features, tagsets = read_features(spark, data_dir), inputs.valid_tagsets(spark, data_dir)
     return tag_filter.apply_tagsets(features, tagsets, tag_filter.AS_DOCUMENTED).select("tagset", *_ROW)
 
 
+@query
 def check_tagsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the user's tagsets: which are invalid, which rules go unused, and how many rows pass."""
     valid, invalid = parse_tagsets(read_table(spark, data_dir, "tagsets"))
     return tag_filter.check_tagsets(read_features(spark, data_dir), valid, invalid)
 
 
+@query
 def preset_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two road presets select under the default matching, and under the one that suits roads."""
     verdicts = [
@@ -51,12 +55,14 @@ def preset_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def preset_waterways(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the waterways preset selects."""
     water = tag_filter.filter_by_tagset(read_features(spark, data_dir), preset("waterways"))
     return water.select(*_ROW, "name", "waterway", "water", F.col("natural").alias("natural_tag"))
 
 
+@query
 def preset_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the thirteen boundary presets selects."""
     presets = [preset(name) for name in preset_names() if name not in (*_ROAD_PRESETS, "waterways")]
@@ -64,6 +70,7 @@ def preset_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected.select(F.col("tagset").alias("preset"), *_ROW, "admin_level")
 
 
+@query
 def thin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tags that thinning turns into booleans, with missing tags read both as true and as unknown."""
     unknown_if_missing = {f"{name}_or_null": layers.unless_no(name, keep_nulls=True) for name in ("intermittent", "toll")}
@@ -72,21 +79,25 @@ def thin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return thinned.select(*_ROW, *flags, *unknown_if_missing)
 
 
+@query
 def clean_numeric_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Populations, widths and elevations as numbers, beside the text that they were read from."""
     return layers.clean_numeric_tags(read_features(spark, data_dir))
 
 
+@query
 def union_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct features of all datasets together, and where each came from."""
     return layers.feature_sources(read_features(spark, data_dir), "geom_layer", "osm_id", "name", geometry.n_vertices())
 
 
+@query
 def dataset_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that overlapping datasets disagree on, which a combined export would hold more than once."""
     return layers.dataset_conflicts(read_features(spark, data_dir))
 
 
+@query
 def thematic_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write buildings, places, other points, roads and railways as a table each, and list their features."""
     themed = layers.union_datasets(themes.thematic_layers(read_features(spark, data_dir)))
@@ -94,6 +105,7 @@ def thematic_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("theme", "osm_id", "name", "feature_class", geometry.n_vertices())
 
 
+@query
 def landuse_natural_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the land-use and the natural layer as a table each, and list their features."""
     features = read_features(spark, data_dir, ["line", "polygon"])
@@ -103,12 +115,14 @@ def landuse_natural_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def road_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road's level, from motorway down to graded track, with the tags that modify it."""
     roads = themes.road_hierarchy(read_features(spark, data_dir, ["line", "polygon"]))
     return roads.select(*_ROW, "road_class", "road_level", "track_grade", "surface", "oneway", "bicycle", "width")
 
 
+@query
 def admin_and_protected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Administrative areas down to level 6, protected areas and national parks, closed or not."""
     areas = themes.admin_and_protected_areas(read_features(spark, data_dir, ["line", "polygon"]), lowest_level=6)

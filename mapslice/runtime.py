@@ -21,6 +21,14 @@ BROADCAST_SETTING = "spark.mapslice.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 _KEY_BYTES = 96
 
+# Settings that change speed only. Rows of seventy columns with nested geometry compile to methods that the JVM will
+# not optimise, and geometry costs far more time per shuffled byte than adaptive execution assumes.
+TUNING = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _lock = threading.Lock()
 _local_folders: dict[str, str] = {}
 _staging_folders: dict[str, files.OwnFolder] = {}
@@ -31,15 +39,22 @@ def build_session(app_name: str = "mapslice", master: str | None = None, setting
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those of the ``TUNING`` settings that it has not set itself."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,7 +96,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = staging_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -126,7 +141,7 @@ def task_count(spark: SparkSession, portions: float) -> int:
 
 def collect_settings(frame: DataFrame, what: str, limit: int = 100_000) -> list[Row]:
     """Fetch a table of settings or per-dataset bookkeeping. A table beyond ``limit`` rows is an error, never cut."""
-    rows = frame.take(limit + 1)
+    rows = frame.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"more than {limit} {what}; split the run")
     return rows

@@ -16,11 +16,13 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
 from mapslice.functions import geometry
+from mapslice.operators.layers import pack_tags, unpack_tags
 from mapslice.runtime import arrow_schema, collect_settings, stage, stage_measured, task_count
 from mapslice.sinks import shapefile, spatialite
 
@@ -77,7 +79,7 @@ def write_layers(features: DataFrame, out_dir: str, file_format: Format | str) -
 
 def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, writer: Callable) -> Written:
     load = F.sum(1 / file_format.max_rows + geometry.n_vertices() / file_format.max_vertices)
-    staged, measured = stage_measured(features, "to-write", load=load)
+    staged, measured = stage_measured(pack_tags(features), "to-write", load=load)
     total_load = measured["load"] or 0.0
     # A row's place in the staged files spreads even identical rows over volumes, the same way on every retry.
     rows = staged.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place")
@@ -88,7 +90,7 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
         rows, volumes = rows.join(counts, TARGET), counts
     else:
         rows = rows.withColumn("n_volumes", F.lit(1))
-    rows = rows.withColumn("volume", F.expr("CAST(pmod(_place, n_volumes) + 1 AS int)"))
+    rows = rows.withColumn("volume", F.expr("CAST(pmod(_place, n_volumes) + 1 AS int)")).drop("n_volumes")
     volumes = volumes.withColumn("volume", F.explode(F.sequence(F.lit(1), "n_volumes")))
 
     by, n_tasks = [*TARGET, "volume"], task_count(features.sparkSession, 4 * math.floor(total_load))
@@ -100,7 +102,7 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
         _publish(manifest, drafts.path, out_dir)
     finally:
         drafts.remove()
-    return Written(manifest, staged)
+    return Written(manifest, unpack_tags(staged))
 
 
 def _publish(manifest: DataFrame, drafts: str, out_dir: str) -> None:
@@ -119,12 +121,20 @@ def _write_volume(
 ) -> pa.Table:
     (volume,) = volumes.to_pylist()
     suffix = "" if volume["volume"] == 1 else f".{volume['volume']}-of-{volume['n_volumes']}"
-    rows = rows.sort_by([("osm_id", "ascending"), ("_place", "ascending")])
+    rows = _with_tag_columns(rows.sort_by([("osm_id", "ascending"), ("_place", "ascending")]))
     names = writer(file_format, files.join(root, volume["folder"]), volume, suffix, rows)
     listed = [{**volume, "path": posixpath.join(volume["folder"], name), "n_features": len(rows)} for name in names]
     return pa.Table.from_pylist(listed, layout)
 
 
+def _with_tag_columns(rows: pa.Table) -> pa.Table:
+    names = [name for name in map(schema.tag_column, schema.TAG_NAMES) if name not in rows.column_names]
+    layout = json.ParseOptions(explicit_schema=pa.schema(dict.fromkeys(names, pa.string())))
+    lines = "\n".join(["{}", *rows["packed_tags"].to_numpy()]).encode()
+    tags = json.read_json(pa.BufferReader(lines), json.ReadOptions(False, len(lines) + 1), layout)[1:]
+    return pa.table(rows.columns + tags.columns, rows.column_names + names)
+
+
 def _own_columns(rows: pa.Table, layer: str) -> pa.Table:
     present = set(rows.column_names)
     return rows.select([name for name in schema.layer_fields(layer) if name in present and name != "dataset"])

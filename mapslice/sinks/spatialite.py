@@ -62,7 +62,10 @@ def _blob(layer: str, box: list[float], pieces: list[list[bytes]]) -> bytes | No
     parts = [struct.pack(BLOB_HEAD, 0x00, 0x01, SRID, *box, 0x7C, STORED_CLASSES[layer])]
     if layer == "point":
         return parts[0] + pieces[0][0][:VERTEX_BYTES] + b"\xfe"
-    for piece in pieces if layer == "polygon" else ([ring] for piece in pieces for ring in piece):
+    if layer == "line":
+        pieces = [[chain] for piece in pieces for chain in piece]
+    parts.append(struct.pack(COUNT, len(pieces)))
+    for piece in pieces:
         parts.append(struct.pack(PIECE_HEAD, 0x69, SINGLE_CLASSES[layer]))
         if layer == "polygon":
             parts.append(struct.pack(COUNT, len(piece)))
