@@ -73,18 +73,20 @@ def _sweep(n_bands: int, band, position, drift, labels) -> tuple[np.ndarray, np.
     step = np.empty(len(band), np.int64)
     step[by_shape] = (running[1:] != outside).astype(int) - (running[:-1] != outside)
 
-    def depth_in(kind: int) -> np.ndarray:
-        running = np.concatenate([[0], np.cumsum(step * (role == kind))])
+    def depth_in(kind: int, order=slice(None)) -> np.ndarray:
+        running = np.concatenate([[0], np.cumsum((step * (role == kind))[order])])
         return running[1:] - running[start]
 
-    in_polygons = depth_in(_POLYGON)
-    covered = (in_polygons > 0) & (depth_in(_AREA) > 0) & (depth_in(_WINDOW) > 0)
+    covered = (depth_in(_POLYGON) > 0) & (depth_in(_AREA) > 0) & (depth_in(_WINDOW) > 0)
     width = np.bincount(band[:-1], np.where(covered[:-1], position[:-1] - position[1:], 0), n_bands)
 
     is_crossed = np.zeros(len(band), bool)
     for end in (position - drift, position + drift):
         rising = 4 * band - np.clip(end, -1, 2)
         is_crossed |= (np.maximum.accumulate(rising) - np.minimum.accumulate(rising[::-1])[::-1]) > 1e-9
-    is_buried = (role == _POLYGON) & (np.minimum(in_polygons, in_polygons - step) > 0)
+    # A wall is buried if it stays covered even with every polygon at its narrowest in the band.
+    narrowest = np.lexsort((step * abs(drift) - position, band))
+    is_buried = role == _POLYGON
+    is_buried[narrowest] &= depth_in(_POLYGON, narrowest) > np.maximum(step[narrowest], 0)
     matters = ~is_buried & (position >= 0) & (position <= 1)
     return width, np.bincount(band[is_crossed & matters], minlength=n_bands) > 0

@@ -105,11 +105,11 @@ def _at(edge, share: Fraction) -> tuple[Fraction, Fraction]:
 
 
 @cache
-def _line(*edge: float) -> tuple[Fraction, ...]:
+def _line(*edge: float) -> tuple:
     """The x range, intercept and slope of an edge that is not upright."""
     x1, y1, x2, y2 = map(Fraction, edge)
     slope = (y2 - y1) / (x2 - x1)
-    return min(x1, x2), max(x1, x2), y1 - slope * x1, slope
+    return min(edge[::2]), max(edge[::2]), y1 - slope * x1, slope
 
 
 def faces(shapes: list[Shape], west: float, east: float):
@@ -118,17 +118,24 @@ def faces(shapes: list[Shape], west: float, east: float):
     for a, b in [*combinations(shapes, 2), *((shape, shape) for shape in shapes if len(shape.edges) < 50)]:
         shares = ((edge, _along(edge, other)) for edge, other in _contacts(a, b) if not _share_an_end(edge, other))
         cuts |= {_at(edge, share)[0] for edge, share in shares if share is not None}
-    for left, right in pairwise(sorted(Fraction(x) for x in cuts if west <= x <= east)):
-        middle, levels = (left + right) / 2, defaultdict(list)
-        for number, shape in enumerate(shapes):
-            for *edge, piece in shape.edges_near(middle, -math.inf, middle, math.inf):
-                if edge[0] != edge[2] and (line := _line(*edge))[0] < middle < line[1]:
-                    levels[line[2] + line[3] * middle].append((number, piece))
-        odd = set()
-        for below, above in pairwise(sorted(levels)):
-            for entry in levels[below]:
-                odd ^= {entry}
-            yield (right - left) * (above - below), {number for number, _ in odd}
+    waiting = sorted(
+        (*_line(*edge), number, piece)
+        for number, shape in enumerate(shapes)
+        for *edge, piece in shape.edges_near(west, -math.inf, east, math.inf)
+        if edge[0] != edge[2]
+    )[::-1]
+    active = []
+    for left, right in pairwise(sorted(x for x in cuts if west <= x <= east)):
+        while waiting and waiting[-1][0] <= left:
+            active.append(waiting.pop())
+        active = [line for line in active if line[1] > left]
+        middle, levels, odd = (Fraction(left) + Fraction(right)) / 2, [], set()
+        for _, _, intercept, slope, number, piece in active:
+            levels.append((float(y := intercept + slope * middle), y, number, piece))
+        for (low, below, *entry), (high, above, *_) in pairwise(sorted(levels)):
+            odd ^= {tuple(entry)}
+            if odd and below != above:
+                yield (right - left) * (high - low), {number for number, _ in odd}
 
 
 def shares_area(a: Shape, b: Shape) -> bool:

@@ -1,4 +1,4 @@
-"""The expected rows of the queries that have no SQL. Each public method of ``Expected`` is named after its query."""
+"""The expected rows of the queries that have no SQL. The methods of ``Expected`` are named after them."""
 
 import json
 import math
@@ -479,6 +479,19 @@ class Expected:
                     metres[row.tags["highway"]] += float(planar.great_circle(*edge[:4])) * planar.share_inside(edge, area.shape)
             yield from ((area.id, kind, area.name, area.country, total / 1000) for kind, total in metres.items() if total >= 1)
 
+    def true_landuse_cover(self) -> dict[tuple, float]:
+        uses, covers = defaultdict(list), Counter()
+        for row in self.tables.distinct:
+            if row.layer == "polygon" and "landuse" in row.tags:
+                uses[row.tags["landuse"].strip(" ").lower()].append(row.shape)
+        for use, shapes in uses.items():
+            for cluster in components({shape: list(filter(shape.is_near, shapes)) for shape in shapes}):
+                west, east = min(shape.box[0] for shape in cluster), max(shape.box[2] for shape in cluster)
+                for area in (area for area in self.tables.areas("province") if any(map(area.shape.is_near, cluster))):
+                    parts = planar.faces([*cluster, area.shape], west, east)
+                    covers[area.id, use] += sum(size for size, inside in parts if {len(cluster)} < inside)
+        return dict(+covers)
+
     def polygon_nesting(self):
         rows = [row for row in self.tables.layer("polygon") if row.osm_id is not None and row.row["way_area"] is not None]
         around = {(row.dataset, row.osm_id): [] for row in rows}
