@@ -11,9 +11,9 @@ from mapslice import schema
 from mapslice.functions import geometry
 from mapslice.functions.text import is_in
 from mapslice.operators import assemble, changes, cleanup, features
-from mapslice.operators.elements import KEY, Elements, of_type
+from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type
 from mapslice.operators.layers import stack_layers
-from mapslice.runtime import collect_settings, literal_table, run_together, stage, stage_keys, union_all
+from mapslice.runtime import collect_settings, literal_table, run_together, stage, union_all
 from mapslice.store import Store, Table, patch
 
 log = logging.getLogger(__name__)
@@ -104,15 +104,15 @@ class Mirror:
         raw, built = run_together(self.spark, [element_tables, feature_tables if self.with_features else dict])
         self.store.replace({**raw, **built}, _recorded(progress))
 
-    def apply(self, latest: changes.ChangeSet, progress: Mapping[str, Progress]) -> DataFrame:
-        """Merge the deciding changes of the datasets in ``progress``, and rebuild just the features that they reach.
+    def apply(self, latest: DataFrame, progress: Mapping[str, Progress]) -> DataFrame:
+        """Merge the staged, deciding changes of the datasets in ``progress``, and rebuild just the features that they reach.
 
         Returns the keys of the affected elements.
         """
-        keys, deleted = latest.keys, latest.rows.where("op = 'delete'")
+        keys, deleted = latest.select(TYPED_KEY), latest.where("op = 'delete'")
         patches = {
             table: patch(rows, of_type(deleted, kind).select(KEY))
-            for table, kind, rows in zip(ELEMENT_TABLES, schema.ELEMENT_TYPES, Elements.split(latest.upserts()))
+            for table, kind, rows in zip(ELEMENT_TABLES, schema.ELEMENT_TYPES, Elements.split(changes.upserts(latest)))
         }
         if self.with_features:
             after = changes.apply_changes(self.elements(progress), latest)
@@ -141,13 +141,13 @@ class Mirror:
         """Apply all diffs beyond each dataset's cursor, as one commit."""
         before = self.progress()
         backlog = changes.pending(change_rows, self.state())
-        moves = backlog.groupBy("dataset").agg(F.count_distinct("seq"), F.max("seq"))
+        moves = changes.backlog_by_dataset(backlog)
         latest, found = run_together(
             self.spark,
-            [lambda: changes.stage_changes(changes.latest_changes(backlog)), lambda: collect_settings(moves, "datasets")],
+            [lambda: stage(changes.latest_changes(backlog), "changes"), lambda: collect_settings(moves, "datasets")],
         )
         progress = {dataset: before[dataset].after(n_diffs, last_seq) for dataset, n_diffs, last_seq in found}
-        affected = self.apply(latest, progress) if progress else latest.keys
+        affected = self.apply(latest, progress) if progress else latest.select(TYPED_KEY)
         return CatchUp(dict.fromkeys(before, 0) | {dataset: n_diffs for dataset, n_diffs, _ in found}, affected)
 
     def update(self, change_rows: DataFrame, clean_interval: int = CLEAN_INTERVAL) -> DataFrame:

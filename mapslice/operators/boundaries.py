@@ -29,6 +29,12 @@ def select_boundaries(
     return boundaries.where(is_named(level, name, country))
 
 
+def list_geographies(boundaries: DataFrame) -> DataFrame:
+    """The distinct names that exports can ask for at each level, as they are spelt; provinces with their country."""
+    country = F.when(F.col("area_level") == "province", F.col("country")).alias("country")
+    return boundaries.where("name IS NOT NULL").select("area_level", "name", country).distinct()
+
+
 def with_extract_key(boundaries: DataFrame) -> DataFrame:
     """The boundaries that can be named, with the lower-cased ``area_name`` and ``area_country`` that group them."""
     country = F.when(F.col("area_level") == "province", F.lower("country")).otherwise("")

@@ -1,14 +1,12 @@
 """Merging diffs into element tables. A whole backlog collapses to one change per element before anything is joined."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type, way_nodes
 from mapslice.operators.spatial_join import AreaIndex, locate_points
-from mapslice.runtime import as_keys, shuffled, stage, stage_counted, stage_keys, union_all
+from mapslice.runtime import shuffled, stage, union_all
 
 
 def pending(changes: DataFrame, state: DataFrame) -> DataFrame:
@@ -27,25 +25,33 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy(TYPED_KEY).agg(last.alias("last")).select(*TYPED_KEY, "last.*")
 
 
-class ChangeSet(NamedTuple):
-    """Staged :func:`latest_changes`, and their keys, marked for broadcast if they are few enough."""
+def upserts(latest: DataFrame) -> DataFrame:
+    return latest.where("op != 'delete'")
+
 
-    rows: DataFrame
-    keys: DataFrame
+def apply_changes(elements: Elements, latest: DataFrame) -> Elements:
+    """Elements after :func:`latest_changes`: deleted, or replaced whole, whether they were known or not.
 
-    def upserts(self) -> DataFrame:
-        return self.rows.where("op != 'delete'")
+    ``latest`` is read several times, so stage it first.
+    """
+    kept, changed = elements.without(latest), Elements.split(upserts(latest))
+    return Elements(*(old.unionByName(new) for old, new in zip(kept, changed)))
 
 
-def stage_changes(latest: DataFrame) -> ChangeSet:
-    staged, n_rows = stage_counted(latest, "changes")
-    return ChangeSet(staged, as_keys(staged.select(TYPED_KEY), n_rows))
+def backlog_by_dataset(changes: DataFrame) -> DataFrame:
+    """Per dataset with pending changes: ``n_diffs``, and the ``newest_seq`` among them."""
+    return changes.groupBy("dataset").agg(F.count_distinct("seq").alias("n_diffs"), F.max("seq").alias("newest_seq"))
 
 
-def apply_changes(elements: Elements, latest: ChangeSet) -> Elements:
-    """Elements after the changes: deleted, or replaced whole, whether they were known or not."""
-    kept, changed = elements.without(latest.keys), Elements.split(latest.upserts())
-    return Elements(*(old.unionByName(new) for old, new in zip(kept, changed)))
+def cleanup_due(state: DataFrame, changes: DataFrame, interval: int) -> DataFrame:
+    """Per mirror: whether a cleanup ``is_due`` after its pending diffs, and its counter once that is done."""
+    counter = F.expr("coalesce(since_cleanup, 0) + coalesce(n_diffs, 0)")
+    return state.join(backlog_by_dataset(pending(changes, state)), "dataset", "left").select(
+        "dataset",
+        F.coalesce("n_diffs", F.lit(0)).alias("n_diffs"),
+        (counter >= interval).alias("is_due"),
+        F.when(counter >= interval, 0).otherwise(counter).alias("since_cleanup"),
+    )
 
 
 def net_changes(elements: Elements, changes: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def net_changes(elements: Elements, changes: DataFrame) -> DataFrame:
             F.max(F.struct("seq", "change_no", "version", "deletes")).alias("last"),
         )
     )
-    backlog = stage_keys(backlog, "backlog")
+    backlog = stage(backlog, "backlog")
     stored = elements.only(backlog).stacked().select(*TYPED_KEY, F.col("version").alias("old_version"))
     return backlog.join(stored.withColumn("is_stored", F.lit(True)), TYPED_KEY, "left").selectExpr(
         *TYPED_KEY,
@@ -82,12 +88,12 @@ def changed_areas(elements: Elements, changes: DataFrame, index: AreaIndex) -> D
     """
     changes = changes.where("element_type IN ('node', 'way')")
     node_changes, way_changes = of_type(changes, "node"), of_type(changes, "way")
-    old_lists = way_nodes(elements.ways.join(stage_keys(way_changes.select(KEY).distinct(), "ways"), KEY, "left_semi"))
+    old_lists = way_nodes(elements.ways.join(stage(way_changes.select(KEY).distinct(), "ways"), KEY, "left_semi"))
     edit = ["element_type", "change_no", "edited_at"]
     own_nodes = union_all([node_changes.withColumn("ref", F.col("id")), way_nodes(way_changes, *edit)])
 
     wanted = union_all([own_nodes, old_lists]).selectExpr("dataset", "ref AS id").distinct()
-    positions = union_all([elements.nodes.join(stage_keys(wanted, "nodes"), KEY, "left_semi"), node_changes])
+    positions = union_all([elements.nodes.join(stage(wanted, "nodes"), KEY, "left_semi"), node_changes])
     located = locate_points(positions.select(*KEY, "lon", "lat"), index)
     node_areas = shuffled(stage(located.selectExpr("dataset", "id AS ref", index.key).distinct(), "node-areas"))
 

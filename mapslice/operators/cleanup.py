@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions.tags import length_or_zero
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, relation_members, way_nodes
-from mapslice.runtime import shuffled, stage_keys, union_all
+from mapslice.runtime import shuffled, stage, union_all
 
 
 def orphan_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def orphan_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     existing = shuffled(as_targets(nodes))
     heads = ways.select(*KEY, F.get("nodes", 0).alias("ref"))
-    doubtful = stage_keys(heads.join(existing, ["dataset", "ref"], "left_anti").select(KEY), "doubtful-ways")
+    doubtful = stage(heads.join(existing, ["dataset", "ref"], "left_anti").select(KEY), "doubtful-ways")
     entries = ways.join(doubtful, KEY, "left_semi").select(*KEY, F.explode_outer("nodes").alias("ref"))
     orphans = (
         entries.join(existing.withColumn("found", F.lit(True)), ["dataset", "ref"], "left")
@@ -27,7 +27,7 @@ def orphan_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
         .agg(F.count("ref").cast("int").alias("n_refs"), F.count("found").alias("n_found"))
         .where("n_found = 0")
     )
-    return stage_keys(orphans.selectExpr("dataset", "'way' AS element_type", "id", "n_refs"), "orphan-ways")
+    return stage(orphans.selectExpr("dataset", "'way' AS element_type", "id", "n_refs"), "orphan-ways")
 
 
 def relation_support(elements: Elements, dead_ways: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def list_orphans(elements: Elements) -> DataFrame:
 
 def orphan_keys(elements: Elements, by_type: bool = False) -> DataFrame:
     orphans = list_orphans(elements).where("orphan_by_type" if by_type else "orphan_by_id")
-    return stage_keys(orphans.select(TYPED_KEY), "orphans")
+    return stage(orphans.select(TYPED_KEY), "orphans")
 
 
 def without_orphans(elements: Elements, orphans: DataFrame) -> Elements:
@@ -89,7 +89,7 @@ def audit_references(elements: Elements) -> DataFrame:
         ]
     )
     present = as_targets(elements.stacked(), F.col("element_type").alias("ref_type"))
-    missing = stage_keys(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
+    missing = stage(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
     target = ["ref_type", "ref"]
     elsewhere = present.select(target).join(missing.select(target), target, "left_semi").distinct()
     return (

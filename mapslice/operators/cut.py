@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, relation_members, way_nodes
 from mapslice.operators.spatial_join import AreaIndex, locate_points
-from mapslice.runtime import shuffled, stage_keys, union_all
+from mapslice.runtime import shuffled, stage, union_all
 
 
 def choose_elements(elements: Elements, index: AreaIndex) -> DataFrame:
@@ -22,15 +22,15 @@ def choose_elements(elements: Elements, index: AreaIndex) -> DataFrame:
         return pointers.join(as_targets(targets), ["dataset", "ref"], "left_semi")
 
     nodes, ways, relations = elements
-    inside = stage_keys(keys(locate_points(nodes.select(*KEY, "lon", "lat"), index), "node", "inside"), "inside")
-    crossing = stage_keys(keys(pointing_at(way_nodes(ways), inside), "way", "has_node"), "ways")
+    inside = stage(keys(locate_points(nodes.select(*KEY, "lon", "lat"), index), "node", "inside"), "inside")
+    crossing = stage(keys(pointing_at(way_nodes(ways), inside), "way", "has_node"), "ways")
     listed = way_nodes(ways.join(crossing.select(KEY), KEY, "left_semi")).selectExpr("dataset", "ref AS id")
     completing = listed.join(inside.select(KEY), KEY, "left_anti")
     parents = pointing_at(relation_members(relations, "node"), inside).unionByName(
         pointing_at(relation_members(relations, "way"), crossing)
     )
     chosen = [inside, crossing, keys(completing, "node", "completes_way"), keys(parents, "relation", "has_member")]
-    return stage_keys(union_all(chosen), "chosen")
+    return stage(union_all(chosen), "chosen")
 
 
 def with_reasons(kept: Elements, chosen: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice.operators import assemble, repair
 from mapslice.operators.elements import TYPED_KEY, Elements, as_targets, of_type, relation_members, way_nodes
-from mapslice.runtime import stage, stage_keys, union_all
+from mapslice.runtime import stage, union_all
 
 
 def build_shapes(elements: Elements, context: Elements | None = None, repair_polygons: bool = False) -> DataFrame:
@@ -29,7 +29,7 @@ def affected_elements(after: Elements, changed: DataFrame) -> DataFrame:
     def with_users(keys: DataFrame, used_type: str, references: DataFrame, user_type: str) -> DataFrame:
         users = references.join(as_targets(of_type(keys, used_type)), ["dataset", "ref"], "left_semi")
         found = users.select("dataset", F.lit(user_type).alias("element_type"), "id")
-        return stage_keys(found.unionByName(keys.select(TYPED_KEY)).distinct(), "affected")
+        return stage(found.unionByName(keys.select(TYPED_KEY)).distinct(), "affected")
 
     with_ways = with_users(changed, "node", way_nodes(after.ways), "way")
     return with_users(with_ways, "way", relation_members(after.relations, "way"), "relation")
@@ -43,10 +43,10 @@ def rebuild_shapes(after: Elements, affected: DataFrame, repair_polygons: bool =
     """
     targets = after.only(affected)
     members = relation_members(targets.relations, "way").selectExpr("dataset", "ref_type AS element_type", "ref AS id")
-    way_keys = stage_keys(members.unionByName(of_type(affected, "way")).distinct(), "needed-ways")
+    way_keys = stage(members.unionByName(of_type(affected, "way")).distinct(), "needed-ways")
     ways = after.only(way_keys).ways
     node_keys = way_nodes(ways).selectExpr("dataset", "'node' AS element_type", "ref AS id")
-    nodes = after.only(stage_keys(node_keys.distinct(), "needed-nodes")).nodes
+    nodes = after.only(stage(node_keys.distinct(), "needed-nodes")).nodes
     return build_shapes(targets, Elements(nodes, ways, targets.relations), repair_polygons)
 
 

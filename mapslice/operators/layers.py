@@ -10,7 +10,7 @@ from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.functions.tags import n_tags, packed_tags, tag_columns
 from mapslice.functions.text import dataset_names, parse_metres, parse_population
-from mapslice.runtime import union_all
+from mapslice.runtime import stage, union_all
 
 
 def stack_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,13 +95,16 @@ def dataset_conflicts(features: DataFrame) -> DataFrame:
         fingerprint(["geom"]).alias("shape"),
         F.struct("z_order", "way_area").alias("measures"),
     )
+    variants = stage(variants.distinct(), "variants")
+    # Few ids have more than one row, and only those need the costly distinct counts.
+    shared = variants.groupBy("geom_layer", "osm_id").agg(F.expr("count(*) > 1 AS is_shared")).where("is_shared")
     n_datasets = F.count_distinct("dataset")
 
     def differs(part: str) -> Column:
         return F.count_distinct("dataset", part) != n_datasets * F.count_distinct(part)
 
     return (
-        variants.distinct()
+        variants.join(shared, ["geom_layer", "osm_id"], "left_semi")
         .groupBy("geom_layer", "osm_id")
         .agg(
             n_datasets.cast("int").alias("n_datasets"),

@@ -215,7 +215,7 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
         "mid_x",
         "mid_y",
     )
-    grow_x, grow_y = index.margin.longitude_degrees, f"{index.margin.degrees}D"
+    grow_x, grow_y = (f"({by} + {tiles.SLACK}D)" for by in (index.margin.longitude_degrees, f"{index.margin.degrees}D"))
     near = tiles.near_box_sql("e", f"xmin - {grow_x}", f"ymin - {grow_y}", f"xmax + {grow_x}", f"ymax + {grow_y}")
     is_close = f"exists(tile.edges, e -> {near})"
 

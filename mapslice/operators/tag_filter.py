@@ -91,6 +91,35 @@ def apply_tagsets(features: DataFrame, tagsets: Sequence[Tagset], matching: Matc
     return features.withColumn("tagset", F.explode(passed_tagsets(tagsets, matching)))
 
 
+def count_rule_matches(features: DataFrame, tagsets: Sequence[Tagset]) -> DataFrame:
+    """Per tagset, layer and usable rule that has any effect: the rows it matches, and those it drops for a missing tag."""
+    listed = [
+        (tagset.name, number, "include" if number <= len(tagset.include) else "exclude", rule)
+        for tagset in tagsets
+        for number, rule in enumerate(tagset.rules, 1)
+    ]
+    tests = list(dict.fromkeys(rule for *_, rule in listed))
+    rules = literal_table(
+        features.sparkSession,
+        [
+            (name, number, verb + ("ByValue" if rule.values else "ByPresence"), rule.tag, layer, tests.index(rule))
+            for name, number, verb, rule in listed
+            for layer in schema.LAYERS
+            if rule.tag in schema.filterable_tags(layer)
+        ],
+        "tagset string, rule_no int, rule_kind string, tag_key string, geom_layer string, test_no int",
+    )
+    outcomes = F.posexplode(F.array(*map(rule_matches, tests)).cast("array<boolean>")).alias("test_no", "holds")
+    return (
+        features.select("geom_layer", outcomes)
+        .groupBy("geom_layer", "test_no")
+        .agg(F.count_if("holds").alias("n_matched"), F.count_if(F.isnull("holds")).alias("n_missing"))
+        .join(rules, ["geom_layer", "test_no"])
+        .selectExpr(*rules.columns[:-1], "n_matched", "if(rule_kind = 'excludeByValue', n_missing, 0) AS n_missing")
+        .where("n_matched + n_missing > 0")
+    )
+
+
 def check_tagsets(features: DataFrame, valid: Sequence[Tagset], invalid: Iterable[str]) -> DataFrame:
     """Per tagset and layer: how many rules apply, whether every include rule is lost, and how many rows pass."""
     findings = [(name, layer, False, None, None, None) for name in invalid for layer in schema.LAYERS]

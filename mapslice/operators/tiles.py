@@ -27,7 +27,7 @@ from mapslice.functions import geometry
 BLOCK_BITS = 4
 
 # Edges go to every cell that they come this close to, which is far more than rounding can move them.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def edge_cells(edges: DataFrame, margin: Margin = Margin()) -> DataFrame:
 
     Adds ``grid_row``, ``grid_col`` and ``step``, which counts the edge's cells within a row from the west.
     """
-    pad_x, pad_y = f"({margin.x} + {_SLACK}D)", f"({margin.y} + {_SLACK}D)"
+    pad_x, pad_y = f"({margin.x} + {SLACK}D)", f"({margin.y} + {SLACK}D)"
 
     def cells_between(a: str, b: str, pad: str) -> str:
         return f"sequence(floor((least({a}, {b}) - {pad}) / cell_size), floor((greatest({a}, {b}) + {pad}) / cell_size))"

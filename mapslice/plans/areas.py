@@ -48,6 +48,12 @@ def select_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def list_geographies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of the regions, countries and provinces that can be exported."""
+    return boundaries.list_geographies(read_table(spark, data_dir, "boundaries"))
+
+
 @query
 def list_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that batch exports would write, and those that they would refuse."""

@@ -7,14 +7,14 @@ from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags, ref_text, tag_text
 from mapslice.jobs import sync
-from mapslice.jobs.mirror import ELEMENT_TABLES, FEATURE_TABLES, Mirror, datasets_in, progress_of
+from mapslice.jobs.mirror import CLEAN_INTERVAL, ELEMENT_TABLES, FEATURE_TABLES, Mirror, datasets_in, progress_of
 from mapslice.operators import changes, cleanup, cut, features, hierarchy
 from mapslice.operators.boundaries import select_boundaries, with_boundary_names
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.operators.layers import stack_layers
 from mapslice.operators.spatial_join import AreaIndex
 from mapslice.plans import inputs, query
-from mapslice.runtime import new_folder, union_all
+from mapslice.runtime import new_folder, stage, union_all
 from mapslice.sinks.tables import write_tables
 from mapslice.sources.landing import Landing
 from mapslice.sources.tables import read_elements, read_layer, read_table
@@ -83,7 +83,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the element tables as they stand after the backlog, and list every element."""
-    latest = changes.stage_changes(changes.latest_changes(inputs.pending_changes(spark, data_dir)))
+    latest = stage(changes.latest_changes(inputs.pending_changes(spark, data_dir)), "changes")
     merged = _written(changes.apply_changes(read_elements(spark, data_dir), latest)).stacked()
     return merged.select(*TYPED_KEY, "version", "edited_at", "uid", "lon", "lat", ref_text(), tag_text())
 
@@ -124,6 +124,13 @@ def cleanup_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def cleanup_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mirrors the next update will also clean, and so will take longer."""
+    state, rows = read_table(spark, data_dir, "mirror_state"), read_table(spark, data_dir, "map_changes")
+    return changes.cleanup_due(state, rows, CLEAN_INTERVAL)
+
+
 @query
 def list_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a cleanup: the ways and relations that either rule would delete."""

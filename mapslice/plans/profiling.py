@@ -28,6 +28,15 @@ def profile_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_job.profile_tags(discover_layers(spark, data_dir), new_folder(spark, "profile"), threshold=THRESHOLD)
 
 
+@query
+def tag_value_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line layer's profile as a table, with a column per tag, for use in Spark instead of a spreadsheet."""
+    lines = {"line": read_layer(spark, data_dir, "line")}
+    headers = profile.profile_headers(lines)
+    cells = profile.sheet_cells(profile.frequent_tag_values(stack_layers(lines), THRESHOLD), headers)
+    return profile.tag_value_matrix(cells, "line", headers)
+
+
 @query
 def unpivot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical tags of all features as one long table."""

@@ -36,6 +36,12 @@ def check_tagsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_filter.check_tagsets(read_features(spark, data_dir), valid, invalid)
 
 
+@query
+def count_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each single rule of the user's tagsets takes in or throws out, to see why an export is too large or empty."""
+    return tag_filter.count_rule_matches(read_features(spark, data_dir), inputs.valid_tagsets(spark, data_dir))
+
+
 @query
 def preset_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two road presets select under the default matching, and under the one that suits roads."""
@@ -91,6 +97,13 @@ def union_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.feature_sources(read_features(spark, data_dir), "geom_layer", "osm_id", "name", geometry.n_vertices())
 
 
+@query
+def union_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct features of all layers under one geometry type, with the size of each collection."""
+    combined = layers.unpack_tags(layers.combine_layers(layers.pack_tags(read_features(spark, data_dir))))
+    return combined.selectExpr("geom_layer", "osm_id", "name", "capital", "tracktype", "size(geom) AS n_members")
+
+
 @query
 def dataset_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that overlapping datasets disagree on, which a combined export would hold more than once."""

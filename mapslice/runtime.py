@@ -19,7 +19,6 @@ from mapslice import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.mapslice.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
-_KEY_BYTES = 96
 
 # Settings that change speed only. Rows of seventy columns with nested geometry compile to methods that the JVM will
 # not optimise, and geometry costs far more time per shuffled byte than adaptive execution assumes.
@@ -50,13 +49,19 @@ def build_session(app_name: str = "mapslice", master: str | None = None, setting
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Give a session those of the ``TUNING`` settings that it has not set itself."""
-    for name, value in TUNING.items():
+    """Give a session the ``TUNING`` settings and shuffle partitions to suit its cores, unless it has set its own."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if _is_local(spark) else max(200, 4 * cores)
+    for name, value in {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -66,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     with _lock:
         if context.applicationId not in _local_folders:
@@ -92,7 +97,8 @@ def staging_path(spark: SparkSession, label: str) -> str:
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder, and return a scan of it.
 
-    The result survives lost executors, has no lineage, and gives the planner true sizes to choose joins by.
+    The result survives lost executors, has no lineage, and has a true size. Spark broadcasts it only if that size
+    is under its threshold, so a few staged keys pick from a large table without shuffling the table.
     """
     spark = frame.sparkSession
     path = staging_path(spark, label)
@@ -124,16 +130,6 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if n_bytes <= limit else shuffled(frame)
 
 
-def as_keys(keys: DataFrame, n_rows: int) -> DataFrame:
-    """Mark counted, short rows that pick from large tables, which then need no shuffle as long as the keys are few."""
-    return broadcast_if_small(keys, n_rows * _KEY_BYTES)
-
-
-def stage_keys(keys: DataFrame, label: str) -> DataFrame:
-    """Stage and count keys, for :func:`as_keys`."""
-    return as_keys(*stage_counted(keys, label))
-
-
 def task_count(spark: SparkSession, portions: float) -> int:
     """How many tasks to spread slow per-row work over: one per portion, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(portions))

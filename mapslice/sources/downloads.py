@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
-from mapslice.runtime import arrow_schema, broadcast_if_small, stage_measured, task_count
+from mapslice.runtime import arrow_schema, stage, stage_measured, task_count
 from mapslice.sources import osc, pbf
 from mapslice.sources.landing import Landing, quarantine_file
 
@@ -38,7 +38,7 @@ _BLOCK_SCHEMA = schema.ddl({**_WORK, "offset": "bigint", "length": "bigint", "er
 
 _TASK_BYTES = 32 << 20
 _HELD_BYTES = 128 << 20
-_PATH_BYTES = 512
+_LOGGED_ERRORS = 100
 
 
 @dataclass(frozen=True)
@@ -99,11 +99,12 @@ def _settle(decoded: DataFrame) -> Decoded:
     )
     if not measured["n_errors"]:
         return Decoded(rows, receipts)
-    errors = staged.where("error IS NOT NULL")
-    for path, error in errors.select("path", "error").coalesce(1).toLocalIterator():
+    errors = stage(staged.where("error IS NOT NULL").select("path", "error"), "errors")
+    for path, error in errors.take(_LOGGED_ERRORS):
         log.warning("%s is unreadable and must be fetched again: %s", path, error)
-    unreadable = broadcast_if_small(errors.select("path"), measured["n_errors"] * _PATH_BYTES)
-    return Decoded(rows.join(unreadable, "path", "left_anti"), receipts)
+    if measured["n_errors"] > _LOGGED_ERRORS:
+        log.warning("%d more errors are listed in the receipts", measured["n_errors"] - _LOGGED_ERRORS)
+    return Decoded(rows.join(errors, "path", "left_anti"), receipts)
 
 
 def _find_blocks(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

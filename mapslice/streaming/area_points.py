@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mapslice import schema
 from mapslice.operators import assemble
-from mapslice.operators.changes import ChangeSet
+from mapslice.operators.changes import upserts
 from mapslice.operators.elements import KEY
 from mapslice.operators.spatial_join import AreaIndex, locate_points
 from mapslice.store import Store, Table, patch
@@ -37,8 +37,8 @@ class AreaPoints:
         nodes = stream.where("element_type = 'node'").drop("nodes", "members")
         return feed.start(feed.on_latest_changes(nodes, baseline, self.merge), checkpoint, every)
 
-    def merge(self, latest: ChangeSet) -> None:
-        moved = patch(self._placed(latest.upserts()), latest.rows.select(KEY))
+    def merge(self, latest: DataFrame) -> None:
+        moved = patch(self._placed(upserts(latest)), latest.select(KEY))
         self.store.update({"points": moved}, self.store.progress())
         self.store.compact_fragmented()
 

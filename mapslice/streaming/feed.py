@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mapslice.operators import changes
+from mapslice.runtime import stage
 from mapslice.sources.tables import SCHEMAS
 
 
@@ -21,9 +22,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def on_latest_changes(
-    stream: DataFrame, baseline: DataFrame, handle: Callable[[changes.ChangeSet], None]
-) -> DataStreamWriter:
+def on_latest_changes(stream: DataFrame, baseline: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Call ``handle`` for each batch, with the deciding change of every element that the batch touches.
 
     ``baseline`` holds the cursors at which the stream began, and must be the same on every restart. Spark's state
@@ -31,7 +30,7 @@ def on_latest_changes(
     again; ``handle`` must be idempotent.
     """
     latest = changes.latest_changes(changes.pending(stream, baseline))
-    return latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(changes.stage_changes(batch)))
+    return latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(stage(batch, "changes")))
 
 
 def in_arrival_order(rows: DataFrame, arrived: str, n_waves: int = 3) -> Iterator[DataFrame]:

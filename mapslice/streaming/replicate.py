@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
-from mapslice.operators.changes import ChangeSet
 from mapslice.runtime import collect_settings
 from mapslice.streaming import feed
 
@@ -24,10 +23,10 @@ def replicate(
     towards the next cleanup; a ``clean_interval`` of ``None`` turns that off.
     """
 
-    def merge(latest: ChangeSet) -> None:
+    def merge(latest: DataFrame) -> None:
         before = mirror.progress()
         newer = F.expr("if(seq > last_seq, seq, NULL)")
-        moves = latest.rows.join(mirror.state(), "dataset").groupBy("dataset")
+        moves = latest.join(mirror.state(), "dataset").groupBy("dataset")
         moves = moves.agg(F.count_distinct(newer), F.max(F.greatest("seq", "last_seq")))
         progress = {dataset: before[dataset].after(*move) for dataset, *move in collect_settings(moves, "datasets")}
         if progress:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mapslice import schema
 from mapslice.functions.text import sql_string
-from mapslice.operators.changes import ChangeSet
+from mapslice.operators.changes import upserts
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.runtime import stage, union_all
 from mapslice.store import Store, Table, patch
@@ -47,15 +47,15 @@ class TagCounts:
         narrow = _only_profiled(stream).select(*TYPED_KEY, "seq", "change_no", "op", "tags")
         return feed.start(feed.on_latest_changes(narrow, baseline, self.merge), checkpoint, every)
 
-    def merge(self, latest: ChangeSet) -> None:
-        old = self.store.read("element_tags").join(latest.keys, TYPED_KEY, "left_semi")
-        new = _tagged(latest.upserts())
+    def merge(self, latest: DataFrame) -> None:
+        old = self.store.read("element_tags").join(latest, TYPED_KEY, "left_semi")
+        new = _tagged(upserts(latest))
         steps = union_all([_contributions(old, -1), _contributions(new, 1)]).groupBy(*_TAG)
         steps = stage(steps.agg(F.sum("n_elements").alias("n_elements")).where("n_elements != 0"), "steps")
         touched = self.counts().join(steps, list(_TAG), "left_semi")
         counts = union_all([touched, steps]).groupBy(*_TAG).agg(F.sum("n_elements").alias("n_elements"))
         patches = {
-            "element_tags": patch(new, latest.rows.select(TYPED_KEY)),
+            "element_tags": patch(new, latest.select(TYPED_KEY)),
             "tag_counts": patch(counts.where("n_elements > 0"), steps.select(*_TAG)),
         }
         self.store.update(patches, self.store.progress())

@@ -6,7 +6,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from functools import cached_property
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product, zip_longest
 
 import pyarrow.parquet as pq
 
@@ -397,6 +397,28 @@ class Expected:
                 skipped = sum(map(len, rules["all"])) - used
                 yield name, layer, True, used, skipped, lost, len(self.tables.layer(layer)), kept[name, layer]
 
+    def count_rule_matches(self):
+        for name, rules in self.tables.tagsets.items():
+            listed = [(at, rule) for at in range(4) for rule in rules["all"][at]] if rules else []
+            for (number, (at, rule)), layer in product(enumerate(listed, 1), schema.LAYERS):
+                tag, values = (rule["tagName"], rule["values"]) if at % 2 else (rule, [""])
+                found = [row.tags.get(tag) for row in self.tables.layer(layer)]
+                counts = sum(_contains(text, values) for text in found), found.count(None) if at == 3 else 0
+                if rule in rules[layer][at] and any(counts):
+                    yield name, number, LISTS[at], tag, layer, *counts
+
+    def tag_value_matrix(self):
+        rows = [row for row in self.tables.layer("line") if row.osm_id is not None]
+        counts = Counter((row.dataset, *tag) for row in rows for tag in row.tags.items())
+        frequent = sorted({(tag, value) for (_, tag, value), count in counts.items() if count >= 10})
+        columns = [[value for tag, value in frequent if tag == name] for name in schema.profiled_tags("line")]
+        return [(number, *values) for number, values in enumerate(zip_longest(*columns), 1)]
+
+    def way_area(self):
+        for row in self.tables.layer("polygon"):
+            areas = [list(map(planar.mercator_area, piece)) for piece in row.shape.pieces]
+            yield row.dataset, row.osm_id, row.row["way_area"], sum(shell - sum(holes) for shell, *holes in areas)
+
     def read_boundaries(self):
         for area in self.tables.boundaries:
             pieces, box = area.shape.pieces, area.shape.box if area.shape.pieces else [None] * 4
