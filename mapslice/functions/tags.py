@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
+from mapslice.functions.arrays import length_or_zero
 from mapslice.functions.text import sql_string
 
 
-def string_array(values: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(map(sql_string, values))})")
-
-
 def tag(name: str) -> Column:
     """The value of one key of the ``tags`` map, or null."""
     return F.try_element_at("tags", F.lit(name))
@@ -24,11 +21,6 @@ def has_any_tag(names: Iterable[str]) -> Column:
     return F.expr(f"coalesce(size(tags) > 0 AND exists(map_keys(tags), key -> key IN ({listed})), false)")
 
 
-def length_or_zero(collection: Column | str) -> Column:
-    """The size of an array or map, counting null as empty."""
-    return F.greatest(F.size(collection), F.lit(0))
-
-
 def tag_text(tags: Column | str = "tags") -> Column:
     """A tag map as ``key=value`` pairs in key order, joined by ``|``."""
     pairs = F.transform(F.sort_array(F.map_entries(tags)), lambda entry: F.concat_ws("=", entry.key, entry.value))
@@ -49,8 +41,8 @@ def n_refs() -> Column:
 def n_tags(features: DataFrame) -> Column:
     """The number of standard tag columns that a feature fills."""
     present = set(features.columns)
-    listed = ", ".join(f"`{column}`" for column in map(schema.tag_column, schema.TAG_NAMES) if column in present)
-    return F.expr(f"size(array_compact(array({listed})))").alias("n_tags")
+    flags = ", ".join(f"`{name}` IS NULL" for name in map(schema.tag_column, schema.TAG_NAMES) if name in present)
+    return F.expr(f"size(array_remove(array({flags}), true))").alias("n_tags")
 
 
 def tag_columns(features: DataFrame) -> list[str]:

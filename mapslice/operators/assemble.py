@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.functions.tags import has_any_tag, length_or_zero, tag
+from mapslice.functions.arrays import length_or_zero
+from mapslice.functions.tags import has_any_tag, tag
 from mapslice.functions.text import sql_string
 from mapslice.kernels import rings
 from mapslice.operators.elements import KEY, as_targets, relation_members, way_nodes

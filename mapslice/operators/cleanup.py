@@ -7,58 +7,44 @@ and are pruned from time to time. Nodes are never pruned, and no feature depends
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapslice.functions.tags import length_or_zero
-from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, relation_members, way_nodes
-from mapslice.runtime import shuffled, stage, union_all
-
-
-def orphan_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Keys and ``n_refs`` of the ways none of whose nodes exist, staged.
-
-    Nearly every way is vouched for by its first node, so only the few others have their whole list looked up.
-    """
-    existing = shuffled(as_targets(nodes))
-    heads = ways.select(*KEY, F.get("nodes", 0).alias("ref"))
-    doubtful = stage(heads.join(existing, ["dataset", "ref"], "left_anti").select(KEY), "doubtful-ways")
-    entries = ways.join(doubtful, KEY, "left_semi").select(*KEY, F.explode_outer("nodes").alias("ref"))
-    orphans = (
-        entries.join(existing.withColumn("found", F.lit(True)), ["dataset", "ref"], "left")
-        .groupBy(KEY)
-        .agg(F.count("ref").cast("int").alias("n_refs"), F.count("found").alias("n_found"))
-        .where("n_found = 0")
+from mapslice.functions.arrays import length_or_zero
+from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets
+from mapslice.runtime import shuffled, stage
+
+
+def _pointers(elements: Elements) -> DataFrame:
+    """A row per entry of each way and relation: ``position``, ``ref_type`` and ``ref``, which is null for an empty list."""
+    ways = elements.ways.select(*KEY, length_or_zero("nodes").alias("n_refs"), F.posexplode_outer("nodes"))
+    relations = elements.relations.select(*KEY, length_or_zero("members").alias("n_refs"), F.posexplode_outer("members"))
+    own = (*KEY, "n_refs", "pos AS position")
+    return ways.selectExpr(*own, "'way' AS element_type", "'node' AS ref_type", "col AS ref").unionByName(
+        relations.selectExpr(*own, "'relation' AS element_type", "col.type AS ref_type", "col.ref AS ref")
     )
-    return stage(orphans.selectExpr("dataset", "'way' AS element_type", "id", "n_refs"), "orphan-ways")
 
 
-def relation_support(elements: Elements, dead_ways: DataFrame) -> DataFrame:
-    """Per relation: ``n_refs``, and whether it is an ``orphan_by_id`` or an ``orphan_by_type``.
+def list_orphans(elements: Elements) -> DataFrame:
+    """What a cleanup would delete: the ways none of whose nodes exist, then the relations that are left with nothing.
 
-    By id, any node or live way that has the number of a member keeps the relation. By type, it must also be of the
-    member's type. Neither rule follows members that are relations.
+    A relation is no ``orphan_by_id`` if any node or live way has the number of one of its members, and no
+    ``orphan_by_type`` if that is also of the member's type. Neither rule follows members that are relations.
+    All pointers meet the nodes in one join; only the relations that no node vouches for go on to meet the ways.
     """
-    present = union_all(
-        [
-            as_targets(elements.nodes, F.lit("node").alias("found_type")),
-            as_targets(elements.ways.join(dead_ways, KEY, "left_anti"), F.lit("way").alias("found_type")),
-        ]
-    )
-    return (
-        elements.relations.select(*KEY, length_or_zero("members").alias("n_refs"), F.inline_outer("members"))
-        .join(shuffled(present), ["dataset", "ref"], "left")
-        .groupBy(*KEY, "n_refs")
-        .agg(
-            F.expr("count(found_type) = 0 AS orphan_by_id"),
-            F.expr("count_if(found_type = type) = 0 AS orphan_by_type"),
-        )
-    )
 
+    def unsupported(pointers: DataFrame, kind: str, present: DataFrame, *keep: str) -> DataFrame:
+        return (
+            pointers.join(shuffled(as_targets(present, F.lit(kind).alias("found"))), ["dataset", "ref"], "left")
+            .groupBy(*TYPED_KEY, "n_refs", *keep)
+            .agg(F.expr(f"count(found) = 0 AS no_{kind}"), F.expr("count_if(found = ref_type) = 0 AS orphan_by_type"))
+            .where("orphan_by_type")
+        )
 
-def list_orphans(elements: Elements) -> DataFrame:
-    """What a cleanup would delete under either rule: orphan ways, then the relations that are left with nothing."""
-    ways = orphan_ways(elements.ways, elements.nodes)
-    relations = relation_support(elements, ways).where("orphan_by_type")
-    return ways.selectExpr("*", "true AS orphan_by_id", "true AS orphan_by_type").unionByName(
-        relations.withColumn("element_type", F.lit("relation"))
+    pointers = _pointers(elements)
+    doubtful = stage(unsupported(pointers, "node", elements.nodes).drop("orphan_by_type"), "doubtful")
+    dead_ways = of_type(doubtful, "way")
+    members = shuffled(of_type(pointers, "relation")).join(doubtful.drop("n_refs"), TYPED_KEY)
+    relations = unsupported(members, "way", elements.ways.join(dead_ways, KEY, "left_anti"), "no_node")
+    return dead_ways.selectExpr(*TYPED_KEY, "n_refs", "true AS orphan_by_id", "true AS orphan_by_type").unionByName(
+        relations.selectExpr(*TYPED_KEY, "n_refs", "no_node AND no_way AS orphan_by_id", "orphan_by_type")
     )
 
 
@@ -78,16 +64,7 @@ def prune_orphans(elements: Elements, by_type: bool = False) -> Elements:
 
 def audit_references(elements: Elements) -> DataFrame:
     """Ways and relations that point at elements which their dataset lacks, and whether another dataset has them."""
-    pointers = union_all(
-        [
-            way_nodes(elements.ways, F.size("nodes").alias("n_refs")).selectExpr(
-                "*", "'way' AS element_type", "'node' AS ref_type"
-            ),
-            relation_members(elements.relations, None, F.size("members").alias("n_refs")).selectExpr(
-                "*", "'relation' AS element_type"
-            ),
-        ]
-    )
+    pointers = _pointers(elements).where("n_refs > 0")
     present = as_targets(elements.stacked(), F.col("element_type").alias("ref_type"))
     missing = stage(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
     target = ["ref_type", "ref"]

@@ -1,7 +1,6 @@
 """Cutting an area out of raw elements, so that it can be imported on its own."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, relation_members, way_nodes
 from mapslice.operators.spatial_join import AreaIndex, locate_points

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
-from mapslice.functions.tags import length_or_zero
+from mapslice.functions.arrays import length_or_zero
 from mapslice.functions.text import is_in, utc_date
 from mapslice.operators.assemble import fills_a_column, layer_of
 from mapslice.operators.elements import Elements

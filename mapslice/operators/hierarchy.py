@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.operators import cleanup
-from mapslice.operators.elements import KEY, Elements, as_targets, relation_members
+from mapslice.operators.elements import KEY, Elements, as_targets, of_type, relation_members
 from mapslice.runtime import shuffled, stage, stage_measured, union_all
 
 _LINK = [*KEY, "ref"]
@@ -54,8 +54,9 @@ def hops_to_content(elements: Elements) -> DataFrame:
     have found, and steps over members that lead only one way on. Rows thus never multiply, yet a long chain takes
     only a logarithmic number of passes.
     """
-    support = cleanup.relation_support(elements, cleanup.orphan_ways(elements.ways, elements.nodes))
-    support = stage(support.selectExpr(*KEY, "NOT orphan_by_type AS has_content"), "support")
+    orphans = of_type(cleanup.list_orphans(elements), "relation")
+    support = elements.relations.join(orphans, KEY, "left").selectExpr(*KEY, "orphan_by_type IS NULL AS has_content")
+    support = stage(support, "support")
     hollow = elements.relations.join(support.where("NOT has_content"), KEY, "left_semi")
     links = relation_members(hollow, "relation").selectExpr(*_LINK, "1L AS hops")
     links = links.unionByName(support.where("has_content").selectExpr(*KEY, "CAST(NULL AS bigint) AS ref", "0L AS hops"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapslice import schema
-from mapslice.functions.tags import packed_tags, string_array, tag_columns, tag_entries
+from mapslice.functions.arrays import string_array
+from mapslice.functions.tags import packed_tags, tag_columns, tag_entries
 from mapslice.functions.text import folded
 from mapslice.operators.layers import distinct_features, with_ids
 from mapslice.operators.ranking import number_rows

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
+from mapslice.functions.arrays import array_where
 from mapslice.kernels import tangles
 from mapslice.operators import assemble
 from mapslice.operators.elements import KEY
@@ -29,7 +30,7 @@ def audit_way_geometry(ways: DataFrame, paths: DataFrame) -> DataFrame:
         "doubled_vertex": F.exists(edges, lambda edge: (edge.x1 == edge.x2) & (edge.y1 == edge.y2)),
         "self_crossing": F.col("is_tangled"),
     }
-    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
+    found = array_where((holds, name) for name, holds in problems.items())
     return (
         ways.join(shuffled(paths), KEY, "left")
         .withColumns(

@@ -25,7 +25,7 @@ CELL_SIZE = 0.25
 UNITS = ("degrees", "metres")
 
 # Windows extend this share of a cell beyond it, so a feature under twice that size fits the window of its centre.
-_OVERHANG = 0.25
+_OVERHANG = 0.125
 # Outlines so detailed that their tiles average more edges than this get smaller cells, down to the finest.
 _EDGES_PER_TILE, _FINEST_CELL = 32, 2.0**-6
 _TILE_BYTES, _EDGE_BYTES = 200, 56

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
-from mapslice.functions.tags import string_array
+from mapslice.functions.arrays import string_array
 from mapslice.functions.text import folded
 from mapslice.runtime import stage_measured
 

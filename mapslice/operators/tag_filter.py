@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
+from mapslice.functions.arrays import array_where
 from mapslice.functions.text import like_pattern, sql_string
 from mapslice.runtime import literal_table
 from mapslice.sources.tagsets import Rule, Tagset
@@ -82,13 +83,13 @@ def filter_by_tagset(features: DataFrame, tagset: Tagset, matching: Matching = D
 
 def passed_tagsets(tagsets: Sequence[Tagset], matching: Matching = DEFAULT) -> Column:
     """The names of the tagsets that a row passes, as an array."""
-    names = F.array(*(F.when(passes(tagset, matching), tagset.name) for tagset in tagsets))
-    return F.array_compact(names.cast("array<string>"))
+    return array_where((passes(tagset, matching), tagset.name) for tagset in tagsets).cast("array<string>")
 
 
 def apply_tagsets(features: DataFrame, tagsets: Sequence[Tagset], matching: Matching = DEFAULT) -> DataFrame:
     """Each row once per tagset that it passes, named in the column ``tagset``."""
-    return features.withColumn("tagset", F.explode(passed_tagsets(tagsets, matching)))
+    tested = features.withColumn("tagset", passed_tagsets(tagsets, matching))
+    return tested.withColumn("tagset", F.explode_outer("tagset")).where("tagset IS NOT NULL")
 
 
 def count_rule_matches(features: DataFrame, tagsets: Sequence[Tagset]) -> DataFrame:
@@ -135,7 +136,8 @@ def check_tagsets(features: DataFrame, valid: Sequence[Tagset], invalid: Iterabl
     )
     # The outer explode leaves each feature exactly one row whose position is 0 or null, so one pass gives both counts.
     counts = (
-        features.select("geom_layer", F.posexplode_outer(passed_tagsets(valid)).alias("position", "tagset"))
+        features.select("geom_layer", passed_tagsets(valid).alias("passed"))
+        .select("geom_layer", F.posexplode_outer("passed").alias("position", "tagset"))
         .groupBy("geom_layer", "tagset")
         .agg(F.count("*").alias("n_kept"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_first"))
         .groupBy("geom_layer")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapslice.functions.tags import string_array
+from mapslice.functions.arrays import array_where, string_array
 from mapslice.functions.text import folded
+from mapslice.operators.layers import pack_tags, union_datasets, unpack_tags
 
 # The highway hierarchy, from the top.
 ROAD_CLASSES = ("motorway", "trunk", "primary", "secondary", "tertiary", "unclassified", "residential", "service", "track")
@@ -17,21 +18,22 @@ LEISURE_LAND = ("park", "garden", "nature_reserve", "recreation_ground", "golf_c
 NATURAL_LANDUSES = ("forest", "reservoir", "basin")
 
 
-def thematic_layers(features: DataFrame) -> DataFrame:
-    """Each row once per ``theme`` that it is in, with the value of the defining tag as ``feature_class``."""
+def subject_themes() -> Column:
+    """The subjects that a row is filed under, as an array of ``(theme, feature_class)``: the defining tag's value."""
 
-    def theme(name: str, layer: str, tag: str, is_present: bool = True) -> Column:
+    def theme(name: str, layer: str, tag: str, is_present: bool = True) -> tuple[Column, Column]:
         belongs = (F.col("geom_layer") == layer) & (F.col(tag).isNotNull() == is_present)
-        return F.when(belongs, F.struct(F.lit(name).alias("theme"), F.col(tag).alias("feature_class")))
-
-    themes = F.array(
-        theme("buildings", "polygon", "building"),
-        theme("places", "point", "place"),
-        theme("points", "point", "place", is_present=False),
-        theme("roads", "line", "highway"),
-        theme("railways", "line", "railway"),
+        return belongs, F.struct(F.lit(name).alias("theme"), F.col(tag).alias("feature_class"))
+
+    return array_where(
+        [
+            theme("buildings", "polygon", "building"),
+            theme("places", "point", "place"),
+            theme("points", "point", "place", is_present=False),
+            theme("roads", "line", "highway"),
+            theme("railways", "line", "railway"),
+        ]
     )
-    return features.select("*", F.inline(F.array_compact(themes)))
 
 
 def land_cover_themes() -> Column:
@@ -63,6 +65,13 @@ def land_cover_themes() -> Column:
     return F.array_compact(F.array(landuse, natural))
 
 
+def by_theme(features: DataFrame, themes: Column) -> DataFrame:
+    """Each distinct feature once per entry of ``themes``, with that entry's fields."""
+    packed = pack_tags(features.withColumn("themes", themes))
+    themed = packed.select("*", F.inline_outer("themes")).where("theme IS NOT NULL").drop("themes")
+    return unpack_tags(union_datasets(themed))
+
+
 def road_hierarchy(features: DataFrame, lowest_level: int = len(ROAD_CLASSES)) -> DataFrame:
     """The roads down to ``lowest_level``, with ``road_class``, ``road_level`` from 1 and a track's ``track_grade``."""
     grade = F.regexp_extract("tracktype", r"\Agrade([1-5])\z", 1).try_cast("int")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
+from mapslice.functions.arrays import array_where
 from mapslice.functions.text import folded
 from mapslice.operators import area_reports, boundaries, cover, lengths, nearest, nesting, spatial_join
 from mapslice.operators.layers import keyed_features, with_ids
@@ -42,9 +43,9 @@ def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def select_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundaries that each of the ``REQUESTS`` resolves to."""
-    numbers = F.array(*(F.when(boundaries.is_named(*request), number) for number, request in enumerate(REQUESTS, 1)))
+    numbers = array_where((boundaries.is_named(*request), number) for number, request in enumerate(REQUESTS, 1))
     return read_table(spark, data_dir, "boundaries").select(
-        F.explode(F.array_compact(numbers)).alias("request_no"), "boundary_id", "area_level", "name", "country"
+        F.explode(numbers).alias("request_no"), "boundary_id", "area_level", "name", "country"
     )
 
 

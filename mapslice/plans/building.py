@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.functions.tags import n_tags, string_array, tag, tag_text
+from mapslice.functions.arrays import string_array
+from mapslice.functions.tags import n_tags, tag, tag_text
 from mapslice.operators import assemble, hierarchy, networks, repair
 from mapslice.operators.elements import TYPED_KEY
 from mapslice.operators.features import build_shapes
 from mapslice.plans import query
-from mapslice.runtime import stage, union_all
+from mapslice.runtime import stage
 from mapslice.sources.tables import read_elements, read_features, read_layer
 
 

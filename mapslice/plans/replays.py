@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mapslice import files
-from mapslice.functions.tags import length_or_zero, n_refs
+from mapslice.functions.arrays import length_or_zero
+from mapslice.functions.tags import n_refs
 from mapslice.jobs.mirror import Mirror
 from mapslice.operators.elements import TYPED_KEY
 from mapslice.plans import inputs, query

@@ -113,7 +113,7 @@ def dataset_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def thematic_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write buildings, places, other points, roads and railways as a table each, and list their features."""
-    themed = layers.union_datasets(themes.thematic_layers(read_features(spark, data_dir)))
+    themed = themes.by_theme(read_features(spark, data_dir), themes.subject_themes())
     written = write_table(themed, new_folder(spark, "themes"), "theme")
     return written.select("theme", "osm_id", "name", "feature_class", geometry.n_vertices())
 
@@ -121,8 +121,7 @@ def thematic_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def landuse_natural_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the land-use and the natural layer as a table each, and list their features."""
-    features = read_features(spark, data_dir, ["line", "polygon"])
-    themed = layers.union_datasets(features.select("*", F.inline(themes.land_cover_themes())))
+    themed = themes.by_theme(read_features(spark, data_dir, ["line", "polygon"]), themes.land_cover_themes())
     return write_table(themed, new_folder(spark, "themes"), "theme").select(
         "theme", "geom_layer", "osm_id", "name", "source_tag", "feature_class", "way_area", geometry.n_vertices()
     )

@@ -49,10 +49,11 @@ def build_session(app_name: str = "mapslice", master: str | None = None, setting
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Give a session the ``TUNING`` settings and shuffle partitions to suit its cores, unless it has set its own."""
+    """Give a session the ``TUNING`` settings and task counts to suit its cores, unless it has set its own."""
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if _is_local(spark) else max(200, 4 * cores)
-    for name, value in {**TUNING, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    tasks = str(cores if _is_local(spark) else max(200, 4 * cores))
+    sized = {"spark.sql.shuffle.partitions": tasks, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    for name, value in (TUNING | sized).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

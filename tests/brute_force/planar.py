@@ -4,7 +4,6 @@ Areas are measured by cutting the plane into vertical strips at every vertex and
 """
 
 import math
-from collections import defaultdict
 from fractions import Fraction
 from functools import cache
 from itertools import combinations, pairwise

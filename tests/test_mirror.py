@@ -15,7 +15,20 @@ from mapslice.store import Store, Table, patch
 from mapslice.streaming.feed import read_change_stream
 from mapslice.streaming.tag_counts import TagCounts
 from tests.brute_force.queries import Expected
-from tests.builders import NOON, boundary, box, diff, element_tables, index_page, landed, node, relation, snapshot, way, write_tables
+from tests.builders import (
+    NOON,
+    boundary,
+    box,
+    diff,
+    element_tables,
+    index_page,
+    landed,
+    node,
+    relation,
+    snapshot,
+    way,
+    write_tables,
+)
 from tests.compare import assert_same_rows, run_sql
 
 TABLE = Table({"dataset": "string", "id": "bigint", "value": "string"}, ("dataset", "id"), ("id",))
