@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions.arrays import length_or_zero
-from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets
+from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, of_type
 from mapslice.runtime import shuffled, stage
 
 

@@ -8,55 +8,47 @@ from mapslice.functions.identity import fingerprint
 from mapslice.kernels import overlay
 from mapslice.operators import tiles
 from mapslice.operators.spatial_join import AreaIndex
-from mapslice.runtime import stage
+from mapslice.runtime import stage, stage_counted, union_all
 
 # Polygons that only touch an area can leave this much, in square degrees, through rounding.
 _NOTHING = 1e-13
+_SPLIT, _MAX_SPLITS = 8, 5
+_EXTENT = ["xmin", "ymin", "xmax", "ymax"]
 
 
-def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_edges: int = 256) -> DataFrame:
+def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons: int = 128) -> DataFrame:
     """``cover``, the planar area in each indexed area that lies in at least one polygon of each value of ``by``.
 
-    No union is ever built. Polygons are tiled, cells with more than ``max_edges`` are split into windows, and each
-    window is measured on its own, so the result is a plain sum. The error is far below one percent.
+    No union is ever built. The plane is cut into windows that are measured one by one, so the result is a plain sum,
+    with an error far below one percent. A window starts as a grid cell and is split for as long as more than
+    ``max_polygons`` outlines pass through it, unless some polygon fills it.
     """
-    cell = [by, "grid_row", "grid_col"]
     shapes = polygons.select(by, "geom", fingerprint(["geom"]).alias("row_id")).dropDuplicates([by, "row_id"])
     shapes = shapes.withColumns({**geometry.extent(geometry.vertices()), "cell_size": index.cell_size})
-    placed = stage(
-        tiles.cut_into_tiles(shapes, [by, "row_id", "xmin", "ymin", "xmax", "ymax"])
-        .withColumn("grid_col", F.explode(F.sequence("first_col", "last_col")))
-        .drop("row_id", "first_col", "last_col"),
-        "polygon-tiles",
+    placed = (
+        tiles.cut_into_tiles(shapes, [by, "row_id", *_EXTENT])
+        .select(by, "grid_row", "block", "tile", *_EXTENT, F.expr("explode(sequence(first_col, last_col)) grid_col"))
+        .withColumn("side", index.cell_size)
+        .selectExpr("*", "grid_col * side AS west", "grid_row * side AS south", "size(tile.edges) = 0 AS fills")
     )
-    # A cell that one polygon fills needs no other, and many fillers are as good as one.
-    loads = placed.groupBy(cell).agg(
-        F.expr("min(size(tile.edges)) = 0 AS is_full"),
-        F.expr(f"ceil(sqrt(sum(size(tile.edges)) / {max_edges})) AS n_across"),
-    )
-
-    def windows_under(axis: str, line: str) -> str:
-        low, high = (f"floor(({axis}{end} / cell_size - {line}) * n_across)" for end in ("min", "max"))
-        return f"explode(sequence({', '.join(f'least(greatest({at}, 0), n_across - 1)' for at in (low, high))}))"
+    window, settled = [by, "west", "south", "side"], []
+    for n_splits in range(_MAX_SPLITS + 1):
+        placed = stage(placed, "windows")
+        crowds = placed.groupBy(window).agg(F.count("*").alias("n"), F.max("fills").alias("is_full"))
+        crowds, n_crowds = stage_counted(crowds.where(F.col("n") > max_polygons), "crowds")
+        if not n_crowds:
+            settled.append(placed)
+            break
+        marked = placed.join(crowds.drop("n"), window, "left")
+        settled.append(marked.where("is_full IS NULL OR fills" if n_splits < _MAX_SPLITS else "is_full IS NOT true OR fills"))
+        placed = _split(marked.where("NOT is_full").drop("is_full"))
 
-    window = """struct(
-        (grid_col + window_col / n_across) * cell_size AS west, (grid_row + window_row / n_across) * cell_size AS south,
-        (grid_col + (window_col + 1) / n_across) * cell_size AS east,
-        (grid_row + (window_row + 1) / n_across) * cell_size AS north)"""
+    # All the polygons that fill a window become the same tile, and so count as one.
+    sides = "west, south, west + side AS east, south + side AS north"
     windows = (
-        placed.join(loads, cell)
-        .where("NOT is_full OR size(tile.edges) = 0")
-        .withColumns(
-            {
-                "n_across": F.expr("if(is_full, 1, n_across)"),
-                "cell_size": index.cell_size,
-                "tile": F.col("tile").withField("parity", F.expr("if(is_full, 1, tile.parity)")),
-            }
-        )
-        .selectExpr("*", f"{windows_under('x', 'grid_col')} AS window_col")
-        .selectExpr("*", f"{windows_under('y', 'grid_row')} AS window_row")
-        .groupBy(*cell, "block", F.expr(window).alias("window"))
-        .agg(F.collect_set("tile").alias("polygons"))
+        union_all(settled)
+        .groupBy(by, "grid_row", "grid_col", "block", F.expr(f"struct({sides}) AS window"))
+        .agg(F.expr(f"collect_set(if(fills, struct({sides}, 1L AS parity, array() AS edges), tile)) AS polygons"))
     )
     measure = F.arrow_udf(overlay.covered_area, "double")
     return (
@@ -66,3 +58,24 @@ def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_edges: int
         .agg(F.sum("cover").alias("cover"))
         .where(F.col("cover") > _NOTHING)
     )
+
+
+def _split(placed: DataFrame) -> DataFrame:
+    """Each polygon in those parts of its window that its outline passes through or that it fills."""
+
+    def parts_under(axis: str, start: str) -> str:
+        low, high = (f"least(greatest(floor(({axis}{end} - {start}) / side), 0), {_SPLIT - 1})" for end in ("min", "max"))
+        return f"explode(sequence({low}, {high})) AS part_{axis}"
+
+    centre = "(west + side / 2)", "(south + side / 2)"
+    near = tiles.near_box_sql("e", "west", "south", "west + side", "south + side")
+    passes = f"abs({tiles.side_sql('e', *centre)}) <= (abs(e.x2 - e.x1) + abs(e.y2 - e.y1)) * side / 2"
+    return (
+        placed.withColumn("side", F.col("side") / _SPLIT)
+        .selectExpr("*", parts_under("x", "west"))
+        .selectExpr("*", parts_under("y", "south"))
+        .withColumns({"west": F.expr("west + part_x * side"), "south": F.expr("south + part_y * side")})
+        .withColumn("fills", F.expr(f"NOT exists(tile.edges, e -> {near} AND {passes})"))
+        .where(f"NOT fills OR {tiles.inside_sql(*centre)}")
+        .drop("part_x", "part_y")
+    )

@@ -5,6 +5,7 @@ import struct
 from collections.abc import Iterable
 from contextlib import closing
 
+import numpy as np
 import pyarrow as pa
 
 from mapslice.sinks.projected import PROJ4, SRID, VERTEX_BYTES, WKT, projected
@@ -53,7 +54,10 @@ def encode(name: str, layer: str, rows: pa.Table) -> dict[str, Iterable[bytes]]:
 
 
 def _values(column: pa.ChunkedArray) -> list:
-    return column.to_numpy().tolist() if pa.types.is_string(column.type) else column.to_pylist()
+    if not pa.types.is_string(column.type):
+        return column.to_pylist()
+    # SQLite stores NaN as NULL, and Python binds it several times faster than None.
+    return np.where(column.is_valid().to_numpy(), column.to_numpy(), np.nan).tolist()
 
 
 def _blob(layer: str, box: list[float], pieces: list[list[bytes]]) -> bytes | None:

@@ -96,7 +96,7 @@ def test_an_index_beyond_the_limit_is_not_broadcast(spark, lattice, settings, ca
 
 def test_crowded_cells_are_split_without_changing_the_cover(spark, lattice):
     index = inputs.level_index(spark, lattice, "province", cell_size=1.0)
-    covers = cover.cover_by_area(read_layer(spark, lattice, "polygon"), index, "landuse", max_edges=4)
+    covers = cover.cover_by_area(read_layer(spark, lattice, "polygon"), index, "landuse", max_polygons=4)
     assert {row[:2]: row[2] for row in rows_of(covers)} == pytest.approx(Expected(lattice).true_landuse_cover(), rel=1e-4)
 
 
