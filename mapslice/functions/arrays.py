@@ -15,7 +15,8 @@ def string_array(values: Iterable[str]) -> Column:
 def array_where(cases: Iterable[tuple[Column, Column | str | int]]) -> Column:
     """From ``(condition, value)`` pairs: the array of the values whose condition holds."""
     nothing = F.array()
-    return F.flatten(F.array(nothing, *(F.when(test, F.array(F.lit(value))).otherwise(nothing) for test, value in cases)))
+    singles = (F.when(test, F.array(F.lit(value))).otherwise(nothing) for test, value in cases)
+    return F.flatten(F.array(nothing, *singles))
 
 
 def length_or_zero(collection: Column | str) -> Column:

@@ -61,5 +61,7 @@ def tag_entries(packed: Column | str) -> Column:
     names = F.create_map(*(F.lit(text) for pair in renamed for text in pair))
     return F.transform(
         F.map_entries(F.from_json(packed, "map<string,string>")),
-        lambda entry: F.struct(F.coalesce(names[entry.key], entry.key).alias("tag_key"), entry.value.alias("tag_value")),
+        lambda entry: F.struct(
+            F.coalesce(names[entry.key], entry.key).alias("tag_key"), entry.value.alias("tag_value")
+        ),
     )

@@ -94,8 +94,8 @@ class Mirror:
         elements = elements.where(is_in("dataset", progress))
 
         def element_tables() -> dict[str, DataFrame]:
-            orphans = cleanup.orphan_keys(elements.where(is_in("dataset", prune))) if prune else None
-            return dict(zip(ELEMENT_TABLES, elements if orphans is None else cleanup.without_orphans(elements, orphans)))
+            kept = cleanup.prune_orphans(elements, where=is_in("dataset", prune)) if prune else elements
+            return dict(zip(ELEMENT_TABLES, kept))
 
         def feature_tables() -> dict[str, DataFrame]:
             shapes = features.build_shapes(elements, repair_polygons=self.repair_polygons)
@@ -105,7 +105,7 @@ class Mirror:
         self.store.replace({**raw, **built}, _recorded(progress))
 
     def apply(self, latest: DataFrame, progress: Mapping[str, Progress]) -> DataFrame:
-        """Merge the staged, deciding changes of the datasets in ``progress``, and rebuild just the features that they reach.
+        """Merge the staged, deciding changes of the datasets in ``progress``, and rebuild the features they reach.
 
         Returns the keys of the affected elements.
         """
@@ -167,7 +167,9 @@ class Mirror:
 
     def row_counts(self, datasets: Collection[str]) -> DataFrame:
         """``n_<table>`` for each of the given datasets, counted from the stored files."""
-        stored = [self.store.read(name, datasets).selectExpr("dataset", f"'{name}' AS name") for name in self.store.tables]
+        stored = [
+            self.store.read(name, datasets).selectExpr("dataset", f"'{name}' AS name") for name in self.store.tables
+        ]
         listed = literal_table(self.spark, zip(datasets), "dataset string")
         counts = [F.expr(f"count_if(name = '{name}') AS n_{name}") for name in self.store.tables]
         return union_all([*stored, listed]).groupBy("dataset").agg(*counts)

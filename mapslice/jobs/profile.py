@@ -13,7 +13,9 @@ from mapslice.sinks.sheets import write_profile_sheets
 log = logging.getLogger(__name__)
 
 
-def profile_tags(layers: Mapping[str, DataFrame], out_dir: str, datasets=None, threshold: int = 1, scope: str = "dataset") -> DataFrame:
+def profile_tags(
+    layers: Mapping[str, DataFrame], out_dir: str, datasets=None, threshold: int = 1, scope: str = "dataset"
+) -> DataFrame:
     """Write ``<layer>_tags_<threshold>.csv``, a column per tag that lists its frequent values; returns the cells.
 
     Tags are taken from the columns that the layers really have. A value is frequent if ``threshold`` rows have it

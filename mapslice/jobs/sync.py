@@ -119,9 +119,10 @@ def _import_status(area: Row, is_unreadable: bool) -> str:
 def _take_stock(receipts: DataFrame, cursors: DataFrame) -> DataFrame:
     """Per dataset: whether it has a ``bad_snapshot``, its ``n_diffs``, how many are ready, and the ``first_bad``."""
     first_bad = F.expr("min(if(error IS NULL, NULL, seq)) OVER (PARTITION BY dataset)")
+    n_so_far = F.expr("count(seq) OVER (PARTITION BY dataset ORDER BY seq)")
     return (
         receipts.join(cursors, "dataset")
-        .withColumns({"first_bad": first_bad, "n_so_far": F.expr("count(seq) OVER (PARTITION BY dataset ORDER BY seq)")})
+        .withColumns({"first_bad": first_bad, "n_so_far": n_so_far})
         .groupBy("dataset", "first_bad")
         .agg(
             F.expr("any(seq IS NULL AND error IS NOT NULL) AS bad_snapshot"),

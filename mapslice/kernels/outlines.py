@@ -23,7 +23,9 @@ class Edges:
         """Each position in ``rows`` with each edge of that row."""
         return index_pairs(self.first[rows], self.count[rows])
 
-    def level_with(self, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def level_with(
+        self, rows: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The same, but only with the edges that reach between the heights ``low`` and ``high``."""
         south, north = np.minimum(*self.ends[1::2]), np.maximum(*self.ends[1::2])
         for at, edge in self.paired_with(rows):

@@ -11,7 +11,7 @@ from mapslice.kernels.edges import in_box, side
 
 
 def stitch(relations: pa.Array) -> pa.Array:
-    """From lists of member ways: ``pieces`` and ``n_shells``, or null pieces if they do not close. Repeats count once."""
+    """From lists of member ways: ``pieces`` and ``n_shells``, or null if they do not close. Repeats count once."""
     members, counts = unnest(relations)
     refs, first, last = (column.tolist() for column in fields(members, "ref", "first_node", "last_node"))
     ways = list(zip(refs, zip(zip(first, last), chains(members.field("path")))))

@@ -27,7 +27,9 @@ def is_tangled(pieces: pa.Array) -> pa.Array:
     for i, j in _close_pairs(edges, row):
         apart = (ring[i] != ring[j]) | ((abs(i - j) != 1) & (abs(i - j) != ring_size[ring[i]] - 1))
         these, those = edges[:, i[apart]], edges[:, j[apart]]
-        touch = holds(these, *those[:2]) | holds(these, *those[2:]) | holds(those, *these[:2]) | holds(those, *these[2:])
+        touch = (
+            holds(these, *those[:2]) | holds(these, *those[2:]) | holds(those, *these[:2]) | holds(those, *these[2:])
+        )
         tangled[row[i[apart]][touch | cross(these, those)]] = True
     return pa.array(tangled)
 

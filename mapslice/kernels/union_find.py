@@ -22,7 +22,9 @@ def local_leaders(batches: Iterator[pa.RecordBatch], max_links: int = MAX_LINKS)
 
 
 def _leaders(links: pa.Table) -> pa.Table:
-    ends = pa.concat_tables(links.select(["scope", end, f"rank_{end}"]).rename_columns(["scope", "id", "rank"]) for end in "ab")
+    ends = pa.concat_tables(
+        links.select(["scope", end, f"rank_{end}"]).rename_columns(["scope", "id", "rank"]) for end in "ab"
+    )
     scope = ends["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
     keys = np.array([ends["id"].to_numpy(), ends["rank"].to_numpy(), scope])
     order = np.lexsort(keys)

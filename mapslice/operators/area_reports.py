@@ -20,10 +20,10 @@ def distinct_by_area(features: DataFrame, index: AreaIndex, *columns: Column | s
     return spatial_join.join_areas(narrow, index).drop("geom").distinct().drop("feature_key")
 
 
-def nearest_by_id(features: DataFrame, index: AreaIndex) -> DataFrame:
-    """The least ``distance`` between each area and the rows of each id, where that is within the index's radius."""
+def nearest_by_id(features: DataFrame, index: AreaIndex, name: str = "distance") -> DataFrame:
+    """The least distance between each area and the rows of each id, where that is within the index's radius."""
     nearby = spatial_join.join_nearby(with_ids(features).select("geom_layer", "osm_id", "geom"), index)
-    return nearby.groupBy(index.key, "geom_layer", "osm_id").agg(F.min("distance").alias("distance"))
+    return nearby.groupBy(index.key, "geom_layer", "osm_id").agg(F.min("distance").alias(name))
 
 
 def top_tags(features: DataFrame, index: AreaIndex, limit: int = 20) -> DataFrame:

@@ -4,7 +4,7 @@ Regional diffs also carry ways and relations from beyond the region, whose nodes
 and are pruned from time to time. Nodes are never pruned, and no feature depends on an orphan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions.arrays import length_or_zero
@@ -13,9 +13,11 @@ from mapslice.runtime import shuffled, stage
 
 
 def _pointers(elements: Elements) -> DataFrame:
-    """A row per entry of each way and relation: ``position``, ``ref_type`` and ``ref``, which is null for an empty list."""
+    """``position``, ``ref_type`` and ``ref`` of each entry of each way and relation; one null row for an empty list."""
     ways = elements.ways.select(*KEY, length_or_zero("nodes").alias("n_refs"), F.posexplode_outer("nodes"))
-    relations = elements.relations.select(*KEY, length_or_zero("members").alias("n_refs"), F.posexplode_outer("members"))
+    relations = elements.relations.select(
+        *KEY, length_or_zero("members").alias("n_refs"), F.posexplode_outer("members")
+    )
     own = (*KEY, "n_refs", "pos AS position")
     return ways.selectExpr(*own, "'way' AS element_type", "'node' AS ref_type", "col AS ref").unionByName(
         relations.selectExpr(*own, "'relation' AS element_type", "col.type AS ref_type", "col.ref AS ref")
@@ -48,18 +50,10 @@ def list_orphans(elements: Elements) -> DataFrame:
     )
 
 
-def orphan_keys(elements: Elements, by_type: bool = False) -> DataFrame:
-    orphans = list_orphans(elements).where("orphan_by_type" if by_type else "orphan_by_id")
-    return stage(orphans.select(TYPED_KEY), "orphans")
-
-
-def without_orphans(elements: Elements, orphans: DataFrame) -> Elements:
-    return elements.without(orphans)._replace(nodes=elements.nodes)
-
-
-def prune_orphans(elements: Elements, by_type: bool = False) -> Elements:
-    """The elements without their orphans. Rows that stay are unchanged, and pruning again deletes nothing more."""
-    return without_orphans(elements, orphan_keys(elements, by_type))
+def prune_orphans(elements: Elements, by_type: bool = False, where: Column | str = "true") -> Elements:
+    """The elements without the orphans of the datasets that ``where`` picks. Pruning again deletes nothing more."""
+    orphans = list_orphans(elements.where(where)).where("orphan_by_type" if by_type else "orphan_by_id")
+    return elements.without(stage(orphans.select(TYPED_KEY), "orphans"))._replace(nodes=elements.nodes)
 
 
 def audit_references(elements: Elements) -> DataFrame:

@@ -40,7 +40,9 @@ def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons:
             settled.append(placed)
             break
         marked = placed.join(crowds.drop("n"), window, "left")
-        settled.append(marked.where("is_full IS NULL OR fills" if n_splits < _MAX_SPLITS else "is_full IS NOT true OR fills"))
+        settled.append(
+            marked.where("is_full IS NULL OR fills" if n_splits < _MAX_SPLITS else "is_full IS NOT true OR fills")
+        )
         placed = _split(marked.where("NOT is_full").drop("is_full"))
 
     # All the polygons that fill a window become the same tile, and so count as one.
@@ -64,7 +66,9 @@ def _split(placed: DataFrame) -> DataFrame:
     """Each polygon in those parts of its window that its outline passes through or that it fills."""
 
     def parts_under(axis: str, start: str) -> str:
-        low, high = (f"least(greatest(floor(({axis}{end} - {start}) / side), 0), {_SPLIT - 1})" for end in ("min", "max"))
+        low, high = (
+            f"least(greatest(floor(({axis}{end} - {start}) / side), 0), {_SPLIT - 1})" for end in ("min", "max")
+        )
         return f"explode(sequence({low}, {high})) AS part_{axis}"
 
     centre = "(west + side / 2)", "(south + side / 2)"

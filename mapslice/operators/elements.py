@@ -36,7 +36,7 @@ class Elements(NamedTuple):
         """Apply ``change(element_type, table)`` to the three tables."""
         return Elements(*map(change, schema.ELEMENT_TYPES, self))
 
-    def where(self, condition: Column) -> "Elements":
+    def where(self, condition: Column | str) -> "Elements":
         return self.each(lambda _, table: table.where(condition))
 
     def only(self, keys: DataFrame) -> "Elements":
@@ -53,10 +53,10 @@ def way_nodes(ways: DataFrame, *keep: Column | str) -> DataFrame:
     return ways.select(*KEY, *keep, F.posexplode("nodes").alias("position", "ref"))
 
 
-def relation_members(relations: DataFrame, member_type: str | None = None, *keep: Column | str) -> DataFrame:
+def relation_members(relations: DataFrame, member_type: str | None = None) -> DataFrame:
     """One row per member, or per member of one type: ``dataset``, ``id``, ``position``, ``ref_type`` and ``ref``."""
     members = (
-        relations.select(*KEY, *keep, F.posexplode("members").alias("position", "member"))
+        relations.select(*KEY, F.posexplode("members").alias("position", "member"))
         .selectExpr("*", "member.type AS ref_type", "member.ref AS ref")
         .drop("member")
     )

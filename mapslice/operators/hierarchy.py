@@ -12,7 +12,8 @@ _TARGET = ["dataset", "ref"]
 
 
 def _existing_members(relations: DataFrame, member_type: str, targets: DataFrame) -> DataFrame:
-    return relation_members(relations, member_type).select(_LINK).join(shuffled(as_targets(targets)), _TARGET, "left_semi")
+    members = relation_members(relations, member_type).select(_LINK)
+    return members.join(shuffled(as_targets(targets)), _TARGET, "left_semi")
 
 
 def descendants(relations: DataFrame) -> DataFrame:
@@ -58,8 +59,8 @@ def hops_to_content(elements: Elements) -> DataFrame:
     support = elements.relations.join(orphans, KEY, "left").selectExpr(*KEY, "orphan_by_type IS NULL AS has_content")
     support = stage(support, "support")
     hollow = elements.relations.join(support.where("NOT has_content"), KEY, "left_semi")
-    links = relation_members(hollow, "relation").selectExpr(*_LINK, "1L AS hops")
-    links = links.unionByName(support.where("has_content").selectExpr(*KEY, "CAST(NULL AS bigint) AS ref", "0L AS hops"))
+    starts = support.where("has_content").selectExpr(*KEY, "CAST(NULL AS bigint) AS ref", "0L AS hops")
+    links = relation_members(hollow, "relation").selectExpr(*_LINK, "1L AS hops").unionByName(starts)
     arrived, before = F.expr("if(ref IS NULL, hops, NULL)"), None
     while True:
         shortest = links.where("NOT ref <=> id").groupBy(_LINK).agg(F.min("hops").alias("hops"))

@@ -40,7 +40,8 @@ def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) ->
     )
 
     start, end = tiles.side_sql("e", "x1", "y1"), tiles.side_sql("e", "x2", "y2")
-    crossings = f"filter(transform(tile.edges, e -> try_divide({start}, {start} - {end})), t -> t > enters AND t < leaves)"
+    crossings = f"transform(tile.edges, e -> try_divide({start}, {start} - {end}))"
+    cuts = f"sort_array(concat(array(enters, leaves), filter({crossings}, t -> t > enters AND t < leaves)))"
     parts = """transform(
         slice(cuts, 2, size(cuts)),
         (stop, at) -> struct(
@@ -53,7 +54,7 @@ def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) ->
     return (
         index.look_up(stretches)
         .where("leaves > enters")
-        .selectExpr("*", f"if(size(tile.edges) > 0, sort_array(concat(array(enters, leaves), {crossings})), NULL) cuts")
+        .selectExpr("*", f"if(size(tile.edges) > 0, {cuts}, NULL) AS cuts")
         .selectExpr(index.key, *group, f"metres * if(cuts IS NULL, leaves - enters, {share}) AS inside")
         .groupBy(index.key, *group)
         .agg(F.sum("inside").alias("length_m"))

@@ -26,7 +26,8 @@ def nearest_lines(points: DataFrame, lines: DataFrame, radius: float, max_per_ce
     """
     if radius <= 0:
         raise ValueError(f"the radius must be positive, not {radius}")
-    places = points.select(F.col("osm_id").alias("point_id"), geometry.first_vertex().alias("at")).select("point_id", "at.*")
+    at = geometry.first_vertex()
+    places = points.select("osm_id", at["x"], at["y"]).toDF("point_id", "x", "y")
     segments = (
         lines.select("osm_id", F.explode(geometry.rings()).alias("ring"))
         .select("osm_id", F.inline(F.slice(geometry.ring_edges("ring"), 1, F.expr("greatest(size(ring) - 1, 1)"))))
@@ -69,12 +70,13 @@ def _search(positions: DataFrame, segments: DataFrame, radius: float, max_per_ce
     while True:
         occupied = listed.groupBy(_CELL).agg(F.count("*").alias("n_segments"), F.min("edge").alias("edge"))
         gap_y, gap_x = (f"greatest({c} * {size}D - {a}, {a} - ({c} + 1) * {size}D, 0D)" for a, c in zip("yx", _CELL))
+        is_crowded = (F.col("n_segments") > max_per_cell) & (size > _FINEST_CELL)
         visits, measured = stage_measured(
             visits.withColumnsRenamed({"grid_row": "parent_row", "grid_col": "parent_col"})
             .join(shuffled(_with_parent(occupied, shift)), ["parent_row", "parent_col"])
             .withColumn("bound", F.min(F.least("bound", distance)).over(Window.partitionBy("x", "y")))
             .where(f"hypot({gap_x}, {gap_y}) <= bound + {2 * TIE}D")
-            .select("x", "y", "bound", *_CELL, ((F.col("n_segments") > max_per_cell) & (size > _FINEST_CELL)).alias("is_crowded")),
+            .select("x", "y", "bound", *_CELL, is_crowded.alias("is_crowded")),
             "visits",
             n_crowded=F.count_if("is_crowded"),
         )
@@ -88,7 +90,9 @@ def _search(positions: DataFrame, segments: DataFrame, radius: float, max_per_ce
 
 
 def _with_parent(cells: DataFrame, shift: int) -> DataFrame:
-    return cells.selectExpr("*", f"shiftright(grid_row, {shift}) parent_row", f"shiftright(grid_col, {shift}) parent_col")
+    return cells.selectExpr(
+        "*", f"shiftright(grid_row, {shift}) parent_row", f"shiftright(grid_col, {shift}) parent_col"
+    )
 
 
 def _split_cells(listed: DataFrame, size: float) -> DataFrame:

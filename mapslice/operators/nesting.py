@@ -73,8 +73,9 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
         .where("grid >= level")
         .selectExpr("*", f"{cell('xmin')} AS grid_col", f"{cell('ymin')} AS grid_row")
         .join(shuffled(outers), ["dataset", "grid", "grid_col", "grid_row"])
-        .where("big.way_area > way_area AND big.xmin <= xmin AND big.ymin <= ymin AND big.xmax >= xmax AND big.ymax >= ymax")
-        .selectExpr("outline", "big.outline AS outer", "grid"),
+        .where("big.way_area > way_area")
+        .where("big.xmin <= xmin AND big.ymin <= ymin AND big.xmax >= xmax AND big.ymax >= ymax")
+        .selectExpr("outline", "big.outline AS outer"),
         "candidates",
     )
     used = outlines.selectExpr("outline AS outer", "level AS grid", "geom").join(candidates, "outer", "left_semi")
@@ -85,6 +86,7 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
     inner = (
         candidates.join(used.select("outer", "outer_cell"), "outer")
         .join(shuffled(outlines.select("outline", "geom")), "outline")
-        .select("outline", "outer", "outer_cell", "geom", F.expr("'polygon' geom_layer"), geometry.n_vertices().alias("n"))
+        .withColumn("geom_layer", F.lit("polygon"))
     )
-    return relate(inner, index, CONTAINMENT).where("NOT escapes AND n_inside = n").select("outline", "outer")
+    is_covered = ~F.col("escapes") & (F.col("n_inside") == geometry.n_vertices())
+    return relate(inner, index, CONTAINMENT).where(is_covered).select("outline", "outer")

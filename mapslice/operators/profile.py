@@ -137,9 +137,8 @@ def frequent_tag_pairs(features: DataFrame, min_count: int = 2, one_in: int = 10
         .where((F.col("n_both") >= min_count) & (F.col("n_both") * one_in >= F.col("n_features")))
         .join(singles, ["geom_layer", "tag_a"])
         .join(singles.toDF("geom_layer", "tag_b", "n_b"), ["geom_layer", "tag_b"])
-        .selectExpr(
-            "geom_layer", "tag_a", "tag_b", "n_both", "n_a", "n_b", "1D * n_both * n_features / (1D * n_a * n_b) AS lift"
-        )
+        .withColumn("lift", F.expr("double(n_both) * n_features / (double(n_a) * n_b)"))
+        .select("geom_layer", "tag_a", "tag_b", "n_both", "n_a", "n_b", "lift")
     )
 
 

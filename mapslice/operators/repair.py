@@ -56,21 +56,11 @@ def repaired_shapes(ways: DataFrame, relations: DataFrame, paths: DataFrame) ->
         polygons = shapes.where("geom_layer = 'polygon'").select("dataset", "osm_id", "tags", "geom.pieces")
         return polygons.where(is_tangled(F.col("pieces"))).withColumn("problem", F.lit(problem))
 
-    junctions = (
-        assemble.relation_parts(areas, paths)
-        .where("is_complete")
-        .selectExpr(*KEY, "tags", "sort_array(transform(parts, p -> struct(p.ref, p.first_node, p.last_node, p.path))) ways")
-        .withColumn("ways", F.explode(F.expr("array(filter(ways, (way, at) -> NOT way.ref <=> get(ways, at - 1).ref))")))
-        .withColumn("ends", F.explode(F.expr("array(sort_array(concat(ways.first_node, ways.last_node)))")))
-        .where("size(array_distinct(ends)) < size(ways)")
-        .where("size(filter(ends, (node, at) -> at % 2 = 1 AND node != get(ends, at - 1))) = 0")
-        .selectExpr("dataset", "-id AS osm_id", "tags", "array(ways.path) AS pieces", "'shared_junction' AS problem")
-    )
     untangle = F.arrow_udf(tangles.untangle, schema.PIECES_TYPE).asNondeterministic()
     return (
         tangled(assemble.way_shapes(ways, paths), "self_crossing")
         .unionByName(tangled(assemble.relation_shapes(areas, paths), "rings_meet"))
-        .unionByName(junctions)
+        .unionByName(_with_shared_junctions(areas, paths))
         .withColumn("pieces", untangle("pieces"))
         .withColumns(
             {
@@ -83,6 +73,23 @@ def repaired_shapes(ways: DataFrame, relations: DataFrame, paths: DataFrame) ->
     )
 
 
+def _with_shared_junctions(areas: DataFrame, paths: DataFrame) -> DataFrame:
+    """Complete relations in which an even number of distinct ways end at each node, and more than two at some."""
+    by_ref = "sort_array(transform(parts, part -> struct(part.ref, part.first_node, part.last_node, part.path)))"
+    unrepeated = "filter(sorted, (way, at) -> NOT way.ref <=> get(sorted, at - 1).ref)"
+    return (
+        assemble.relation_parts(areas, paths)
+        .where("is_complete")
+        # Each array is exploded as a single value, so that it is worked out once and not again in every lambda.
+        .selectExpr(*KEY, "tags", f"explode(array({by_ref})) AS sorted")
+        .selectExpr(*KEY, "tags", f"explode(array({unrepeated})) AS ways")
+        .selectExpr("*", "explode(array(sort_array(concat(ways.first_node, ways.last_node)))) AS ends")
+        .where("size(array_distinct(ends)) < size(ways)")
+        .where("size(filter(ends, (node, at) -> at % 2 = 1 AND node != get(ends, at - 1))) = 0")
+        .selectExpr("dataset", "-id AS osm_id", "tags", "array(ways.path) AS pieces", "'shared_junction' AS problem")
+    )
+
+
 def with_repairs(shapes: DataFrame, repaired: DataFrame) -> DataFrame:
     """Shapes with the faulty ones replaced by their repair, or left out where nothing was enclosed."""
     faulty = repaired.selectExpr("dataset", "osm_id", "false AS is_point")

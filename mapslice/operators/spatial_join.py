@@ -1,14 +1,15 @@
 """Joining features to the areas that they meet or lie near.
 
-Areas are cut into tiles once (:class:`AreaIndex`). Nearly all features are much smaller than a cell: each looks up
-the single cell of its centre, so they are joined in place, without a shuffle and without duplicates to remove.
-The few larger ones are cut into tiles too and compared cell by cell. No row ever carries a whole outline, and
-Python sees only the pairs whose edges come close.
+Areas are cut into tiles once (:class:`AreaIndex`). Nearly all features are much smaller than a cell and clear of any
+outline: each looks up the single cell of its centre and is settled in place, with no shuffle and no duplicates to
+remove. The rest are staged and tested exactly, the small ones whole and the large ones tile by tile. No row ever
+carries a whole outline.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,9 @@ class AreaIndex:
         on_sphere = unit == "metres"
         degrees = math.degrees(radius / geometry.EARTH_RADIUS) if on_sphere else float(radius)
         margin = tiles.Margin(_OVERHANG, degrees, on_sphere)
-        size = cell_size if isinstance(cell_size, Column) else F.lit(_power_of_two(max(cell_size or CELL_SIZE, degrees)))
+        size = cell_size
+        if not isinstance(size, Column):
+            size = F.lit(_power_of_two(max(cell_size or CELL_SIZE, degrees)))
         shapes = areas.select(key, F.col(row_id).alias("row_id"), "geom", size.alias("cell_size"))
         staged, measured = stage_measured(
             tiles.cut_into_tiles(shapes, [key], margin),
@@ -107,31 +110,38 @@ class AreaIndex:
         return rows.join(self.tiles.withColumnsRenamed(renamed), condition, how)
 
 
-@dataclass(frozen=True)
-class Question:
-    """Something to find out about a feature and an area.
+class Answer(NamedTuple):
+    """A result column of :func:`relate`.
 
-    ``answers`` gives, per result column, its type, its value where the feature is clear of the outline and inside
-    (SQL, over the ``n_here`` vertices concerned), and the aggregate that merges the answers of several cells.
+    ``if_clear`` is its value where the feature is inside and clear of the outline, as SQL over ``has_area`` and the
+    ``n_here`` vertices concerned. ``merge`` is the aggregate that combines its values from several cells.
     """
 
+    name: str
+    kind: str
+    if_clear: str
+    merge: str
+
+
+@dataclass(frozen=True)
+class Question:
+    """Something to find out about a feature and an area, and the kernel that does so where their edges are close."""
+
     kernel: Callable
-    answers: Mapping[str, tuple[str, str, str]]
+    answers: tuple[Answer, ...]
 
     def ask(self, *columns: str) -> Column:
-        kernel = F.arrow_udf(self.kernel, ", ".join(f"{name} {kind}" for name, (kind, _, _) in self.answers.items()))
+        kernel = F.arrow_udf(self.kernel, ", ".join(f"{answer.name} {answer.kind}" for answer in self.answers))
         # The kernel is deterministic. Saying otherwise keeps Catalyst from copying the call into later filters.
         return kernel.asNondeterministic()(*map(F.expr, columns))
 
 
-_N_INSIDE = ("bigint", "n_here", "sum")
-CONTACT = Question(
-    tile_pairs.contact,
-    {"meets": ("boolean", "true", "max"), "shares_area": ("boolean", "has_area", "max"), "n_inside": _N_INSIDE},
-)
-CONTAINMENT = Question(tile_pairs.containment, {"escapes": ("boolean", "false", "max"), "n_inside": _N_INSIDE})
-DEGREES_APART = Question(tile_pairs.degrees_apart, {"distance": ("double", "0D", "min")})
-METRES_APART = Question(tile_pairs.metres_apart, DEGREES_APART.answers)
+_MEETS, _SHARES_AREA = Answer("meets", "boolean", "true", "max"), Answer("shares_area", "boolean", "has_area", "max")
+_N_INSIDE, _DISTANCE = Answer("n_inside", "bigint", "n_here", "sum"), Answer("distance", "double", "0D", "min")
+CONTACT = Question(tile_pairs.contact, (_MEETS, _SHARES_AREA, _N_INSIDE))
+CONTAINMENT = Question(tile_pairs.containment, (Answer("escapes", "boolean", "false", "max"), _N_INSIDE))
+DEGREES_APART = Question(tile_pairs.degrees_apart, (_DISTANCE,))
+METRES_APART = Question(tile_pairs.metres_apart, (_DISTANCE,))
 
 
 def locate_points(rows: DataFrame, index: AreaIndex, x: str = "lon", y: str = "lat") -> DataFrame:
@@ -177,7 +187,7 @@ def join_areas(features: DataFrame, index: AreaIndex, keep_touching: bool = Fals
 
 
 def outside_areas(features: DataFrame, index: AreaIndex) -> DataFrame:
-    """The rows that :func:`join_areas` gives to no area. Most are ruled out by their first vertex, without a shuffle."""
+    """The rows that :func:`join_areas` gives to no area. Most are ruled out in place, by their first vertex."""
     probed = features.withColumns({"at": geometry.first_vertex(), "cell_size": index.cell_size})
     well_inside = f"{tiles.inside_sql('at.x', 'at.y')} AND NOT {tiles.on_outline_sql('at.x', 'at.y')}"
     doubtful = index.look_up(tiles.with_cell(probed, "at.x", "at.y"), where=well_inside, how="left_anti")
@@ -201,20 +211,7 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
     """
     on = [index.key] if index.key in features.columns else []
     output = [*features.columns, *([] if on else [index.key])]
-    # Generating the extent, rather than selecting it, keeps Catalyst from copying its formula into every filter.
-    extent = F.struct(*(limit.alias(name) for name, limit in geometry.extent(geometry.vertices()).items()))
-    placed = tiles.with_cell(
-        features.select("*", index.cell_size.alias("cell_size"), F.inline(F.array(extent)))
-        .where(index.may_reach("xmin", "ymin", "xmax", "ymax"))
-        .selectExpr(
-            "*",
-            f"greatest(xmax - xmin, ymax - ymin) < {1.99 * _OVERHANG}D * cell_size AS fits",
-            "(xmin + xmax) / 2 AS mid_x",
-            "(ymin + ymax) / 2 AS mid_y",
-        ),
-        "mid_x",
-        "mid_y",
-    )
+    placed = _place(features, index)
     grow_x, grow_y = (f"({by} + {tiles.SLACK}D)" for by in (index.margin.longitude_degrees, f"{index.margin.degrees}D"))
     near = tiles.near_box_sql("e", f"xmin - {grow_x}", f"ymin - {grow_y}", f"xmax + {grow_x}", f"ymax + {grow_y}")
     is_close = f"exists(tile.edges, e -> {near})"
@@ -222,11 +219,12 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
     settled = (
         index.look_up(placed, on, where=f"fits AND {tiles.inside_sql('mid_x', 'mid_y')} AND NOT {is_close}")
         .select("*", geometry.n_vertices().alias("n_here"), F.expr("geom_layer = 'polygon' AS has_area"))
-        .selectExpr(*map(_quoted, output), *(f"{clear} AS {name}" for name, (_, clear, _) in question.answers.items()))
+        .select(*output, *(F.expr(answer.if_clear).alias(answer.name) for answer in question.answers))
     )
-    unsettled = index.look_up(placed, on, where=f"fits AND {is_close}", how="left").where("tile IS NOT NULL OR NOT fits")
     unsettled, counts = stage_measured(
-        unsettled.select(*output, "tile", F.when(~F.col("fits"), fingerprint(["geom"])).alias("row_id")),
+        index.look_up(placed, on, where=f"fits AND {is_close}", how="left")
+        .where("tile IS NOT NULL OR NOT fits")
+        .select(*output, "tile", F.when(~F.col("fits"), fingerprint(["geom"])).alias("row_id")),
         "unsettled",
         n_close=F.count("tile"),
         n_large=F.count("row_id"),
@@ -236,16 +234,30 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
         verdict = question.ask(*_TILE_COLUMNS, "geom.pieces", "geom_layer = 'polygon'")
         found.append(unsettled.where("tile IS NOT NULL").withColumn("verdict", verdict).select(*output, "verdict.*"))
     if counts["n_large"]:
-        large, shape = unsettled.where("row_id IS NOT NULL"), ["row_id", *on]
-        outlines = large.select(*shape, "geom", index.cell_size.alias("cell_size")).dropDuplicates(shape)
-        pairs = _pair_tiles(tiles.cut_into_tiles(outlines, shape), index.tiles, on)
-        verdicts = _merged_answer(pairs, question, ["row_id", index.key])
-        found.append(large.select(*features.columns, "row_id").join(shuffled(verdicts), shape).drop("row_id"))
+        large = unsettled.where("row_id IS NOT NULL").select(*features.columns, "row_id")
+        found.append(_relate_by_tiles(large, index, question, on))
     return union_all(found)
 
 
-def _quoted(name: str) -> str:
-    return f"`{name}`"
+def _place(features: DataFrame, index: AreaIndex) -> DataFrame:
+    """The rows within the index's bounds, with their extent, the cell of its centre, and whether it ``fits`` there."""
+    extent = F.struct(*(limit.alias(name) for name, limit in geometry.extent(geometry.vertices()).items()))
+    fits = f"greatest(xmax - xmin, ymax - ymin) < {1.99 * _OVERHANG}D * cell_size AS fits"
+    centred = (
+        # Generating the extent, rather than selecting it, keeps Catalyst from copying its formula into every filter.
+        features.select("*", index.cell_size.alias("cell_size"), F.inline(F.array(extent)))
+        .where(index.may_reach("xmin", "ymin", "xmax", "ymax"))
+        .selectExpr("*", fits, "(xmin + xmax) / 2 AS mid_x", "(ymin + ymax) / 2 AS mid_y")
+    )
+    return tiles.with_cell(centred, "mid_x", "mid_y")
+
+
+def _relate_by_tiles(large: DataFrame, index: AreaIndex, question: Question, on: list[str]) -> DataFrame:
+    """Tile each distinct geometry once, however many rows share its ``row_id``, and hand the verdicts back to them."""
+    shape = ["row_id", *on]
+    outlines = large.select(*shape, "geom", index.cell_size.alias("cell_size")).dropDuplicates(shape)
+    pairs = _pair_tiles(tiles.cut_into_tiles(outlines, shape), index.tiles, on)
+    return large.join(shuffled(_merged_answer(pairs, question, ["row_id", index.key])), shape).drop("row_id")
 
 
 def _power_of_two(at_least: float) -> float:
@@ -271,7 +283,7 @@ def _merged_answer(pairs: DataFrame, question: Question, keys: Sequence[str]) ->
     columns = [*_TILE_COLUMNS, *(column.replace("tile.", "own.") for column in _TILE_COLUMNS)]
     merged = [
         F.expr(f"{merge}(if(is_close, verdict.{name}, {clear})) AS {name}")
-        for name, (_, clear, merge) in question.answers.items()
+        for name, _, clear, merge in question.answers
     ]
     verdict = question.ask(*(f"if(is_close, {column}, NULL)" for column in columns))
     return pairs.withColumn("verdict", verdict).groupBy(*keys).agg(*merged)

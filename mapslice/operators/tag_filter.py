@@ -93,7 +93,7 @@ def apply_tagsets(features: DataFrame, tagsets: Sequence[Tagset], matching: Matc
 
 
 def count_rule_matches(features: DataFrame, tagsets: Sequence[Tagset]) -> DataFrame:
-    """Per tagset, layer and usable rule that has any effect: the rows it matches, and those it drops for a missing tag."""
+    """Per tagset, layer and rule that has any effect: the rows it matches, and those it drops for a missing tag."""
     listed = [
         (tagset.name, number, "include" if number <= len(tagset.include) else "exclude", rule)
         for tagset in tagsets

@@ -8,7 +8,9 @@ from mapslice.functions.text import folded
 from mapslice.operators.layers import pack_tags, union_datasets, unpack_tags
 
 # The highway hierarchy, from the top.
-ROAD_CLASSES = ("motorway", "trunk", "primary", "secondary", "tertiary", "unclassified", "residential", "service", "track")
+ROAD_CLASSES = (
+    "motorway", "trunk", "primary", "secondary", "tertiary", "unclassified", "residential", "service", "track"
+)
 NATURAL_WATERWAYS = ("river", "stream", "wadi")
 ARTIFICIAL_WATERWAYS = ("canal", "ditch", "drain")
 PROTECTED_BOUNDARIES = ("protected_area", "national_park")

@@ -77,7 +77,8 @@ def edge_cells(edges: DataFrame, margin: Margin = Margin()) -> DataFrame:
     pad_x, pad_y = f"({margin.x} + {SLACK}D)", f"({margin.y} + {SLACK}D)"
 
     def cells_between(a: str, b: str, pad: str) -> str:
-        return f"sequence(floor((least({a}, {b}) - {pad}) / cell_size), floor((greatest({a}, {b}) + {pad}) / cell_size))"
+        low, high = f"least({a}, {b}) - {pad}", f"greatest({a}, {b}) + {pad}"
+        return f"sequence(floor(({low}) / cell_size), floor(({high}) / cell_size))"
 
     def x_within_row(end: int) -> str:
         y = f"least(greatest(y{end}, grid_row * cell_size - {pad_y}), (grid_row + 1) * cell_size + {pad_y})"

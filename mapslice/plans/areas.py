@@ -99,14 +99,14 @@ def join_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_buffered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features within a tenth of a degree of each province."""
     index = inputs.level_index(spark, data_dir, "province", radius=0.1)
-    return area_reports.nearest_by_id(read_features(spark, data_dir), index).withColumnRenamed("distance", "distance_deg")
+    return area_reports.nearest_by_id(read_features(spark, data_dir), index, "distance_deg")
 
 
 @query
 def join_buffered_metres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features within five kilometres of each province."""
     index = inputs.level_index(spark, data_dir, "province", radius=5000, unit="metres")
-    return area_reports.nearest_by_id(read_features(spark, data_dir), index).withColumnRenamed("distance", "distance_m")
+    return area_reports.nearest_by_id(read_features(spark, data_dir), index, "distance_m")
 
 
 @query

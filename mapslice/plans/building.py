@@ -180,7 +180,9 @@ def reproject_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def way_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polygon's Web Mercator area measured afresh, beside the stored one, to fill gaps and show stale values."""
     measured = geometry.way_area(F.col("geom.pieces")).alias("way_area")
-    return read_layer(spark, data_dir, "polygon").select("dataset", "osm_id", F.col("way_area").alias("stored_area"), measured)
+    return read_layer(spark, data_dir, "polygon").select(
+        "dataset", "osm_id", F.col("way_area").alias("stored_area"), measured
+    )
 
 
 @query

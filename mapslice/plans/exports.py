@@ -32,7 +32,8 @@ def _export(spark: SparkSession, data_dir: str, stem: str, *area: str, **options
 
 def _export_all(spark: SparkSession, data_dir: str, level: str, **options) -> DataFrame:
     features, boundaries = read_features(spark, data_dir), inputs.boundaries(spark, data_dir)
-    return export_all_areas(features, boundaries, new_folder(spark, "export"), level, ExportOptions(**options)).summary()
+    out_dir = new_folder(spark, "export")
+    return export_all_areas(features, boundaries, out_dir, level, ExportOptions(**options)).summary()
 
 
 def _tagset_file(spark: SparkSession, data_dir: str, name: str) -> str | None:
@@ -57,7 +58,9 @@ def export_country(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def export_buffered_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country with a quarter of a degree around it, and list the features."""
-    return layers.describe_features(_export(spark, data_dir, "country-and-margin", "country", inputs.COUNTRY, radius=0.25))
+    return layers.describe_features(
+        _export(spark, data_dir, "country-and-margin", "country", inputs.COUNTRY, radius=0.25)
+    )
 
 
 @query
@@ -136,7 +139,8 @@ def export_combined_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_and_read(spark: SparkSession, data_dir: str, file_format: str, columns=None) -> DataFrame:
     out_dir = new_folder(spark, "layers")
-    return read_layers(gis.write_layers(read_features(spark, data_dir), out_dir, file_format).manifest, out_dir, columns)
+    written = gis.write_layers(read_features(spark, data_dir), out_dir, file_format)
+    return read_layers(written.manifest, out_dir, columns)
 
 
 def _by_id(records: DataFrame, counts: dict[str, Column], name: Column) -> DataFrame:

@@ -110,7 +110,9 @@ def cleanup_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = read_elements(spark, data_dir)
     datasets = datasets_in(elements.stacked())
     mirror = Mirror(spark, new_folder(spark, "mirror"), with_features=False)
-    mirror.store.compact(dict.fromkeys(datasets, {}), instead=dict(zip(ELEMENT_TABLES, cleanup.prune_orphans(elements))))
+    mirror.store.compact(
+        dict.fromkeys(datasets, {}), instead=dict(zip(ELEMENT_TABLES, cleanup.prune_orphans(elements)))
+    )
     before = elements.stacked().groupBy("dataset").agg(
         F.expr("count_if(element_type = 'way') AS ways"), F.expr("count_if(element_type = 'relation') AS relations")
     )

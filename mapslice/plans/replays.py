@@ -41,7 +41,9 @@ def replicate_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror.load(elements, inputs.all_progress(spark, data_dir, elements.stacked()))
     _replay_changes(spark, data_dir, lambda stream, at: replicate(mirror, stream, baseline, at, clean_interval=None))
     stored = mirror.elements().stacked().join(mirror.state(), "dataset")
-    return stored.select(*TYPED_KEY, "version", "lon", "lat", n_refs(), length_or_zero("tags").alias("n_tags"), "last_seq")
+    return stored.select(
+        *TYPED_KEY, "version", "lon", "lat", n_refs(), length_or_zero("tags").alias("n_tags"), "last_seq"
+    )
 
 
 @query

@@ -38,7 +38,7 @@ def check_tagsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def count_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each single rule of the user's tagsets takes in or throws out, to see why an export is too large or empty."""
+    """What each rule of the user's tagsets takes in or throws out, to see why an export is too large or empty."""
     return tag_filter.count_rule_matches(read_features(spark, data_dir), inputs.valid_tagsets(spark, data_dir))
 
 
@@ -79,7 +79,9 @@ def preset_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def thin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four tags that thinning turns into booleans, with missing tags read both as true and as unknown."""
-    unknown_if_missing = {f"{name}_or_null": layers.unless_no(name, keep_nulls=True) for name in ("intermittent", "toll")}
+    unknown_if_missing = {
+        f"{name}_or_null": layers.unless_no(name, keep_nulls=True) for name in ("intermittent", "toll")
+    }
     thinned = layers.thin_features(read_features(spark, data_dir).withColumns(unknown_if_missing))
     flags = (F.col(name).alias(f"is_{name}") for name in ("culvert", "lock", "intermittent", "toll"))
     return thinned.select(*_ROW, *flags, *unknown_if_missing)
@@ -138,4 +140,6 @@ def road_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def admin_and_protected_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Administrative areas down to level 6, protected areas and national parks, closed or not."""
     areas = themes.admin_and_protected_areas(read_features(spark, data_dir, ["line", "polygon"]), lowest_level=6)
-    return layers.distinct_features(areas, "geom_layer", "osm_id", "name", "area_kind", "level_no", geometry.n_vertices())
+    return layers.distinct_features(
+        areas, "geom_layer", "osm_id", "name", "area_kind", "level_no", geometry.n_vertices()
+    )

@@ -6,7 +6,9 @@ _SHARED = "shared_views"
 
 
 def names() -> list[str]:
-    found = {entry.name.removesuffix(".sql") for entry in resources.files(__name__).iterdir() if entry.name.endswith(".sql")}
+    found = {
+        entry.name.removesuffix(".sql") for entry in resources.files(__name__).iterdir() if entry.name.endswith(".sql")
+    }
     return sorted(found - {_SHARED})
 
 

@@ -93,7 +93,8 @@ pending AS (
     SELECT DISTINCT ON (change_no) c.* FROM map_changes c JOIN mirror_state s USING (dataset) WHERE seq > last_seq
 ),
 deciding AS (
-    FROM pending QUALIFY row_number() OVER (PARTITION BY dataset, element_type, id ORDER BY seq DESC, change_no DESC) = 1
+    FROM pending
+    QUALIFY row_number() OVER (PARTITION BY dataset, element_type, id ORDER BY seq DESC, change_no DESC) = 1
 ),
 merged AS (
     SELECT * FROM elements ANTI JOIN deciding USING (dataset, element_type, id)
@@ -103,7 +104,8 @@ listed_diffs AS (
     SELECT area, translate(area, '/-', '__') AS dataset, url || number || '.osc.gz' AS diff_url, fetched_at,
            (replace(url[-8:], '/', '') || number)::BIGINT AS seq
     FROM (
-        SELECT *, unnest(regexp_extract_all(html, '<[aA]\s(?:[^>]*\s)?(?i:href)=["''](\d{3})\.osc\.gz["'']', 1)) AS number
+        SELECT *, unnest(regexp_extract_all(html, '<[aA]\s(?:[^>]*\s)?(?i:href)=["''](\d{3})\.osc\.gz["'']', 1))
+            AS number
         FROM feed_pages WHERE regexp_matches(url, '/\d{3}/\d{3}/$')
     )
 )

@@ -98,7 +98,8 @@ def _attribute_file(rows: pa.Table) -> Iterator[bytes]:
         part = slice(first, first + step)
         records = np.full((min(step, len(rows) - first), record_bytes), ord(" "), np.uint8)
         for data, start, length, position in filled:
-            records[owners(length[part]), ranges(position[part], length[part])] = data[ranges(start[part], length[part])]
+            sizes = length[part]
+            records[owners(sizes), ranges(position[part], sizes)] = data[ranges(start[part], sizes)]
         yield records.tobytes()
     yield b"\x1a"
 

@@ -19,6 +19,7 @@ _COLUMN_TYPES = {pa.bool_(): "BOOLEAN", pa.int32(): "INTEGER", pa.int64(): "BIGI
 # A blob is: start, byte order, SRID, extent, marker, class; the coordinates; an end marker.
 BLOB_HEAD, PIECE_HEAD, COUNT = "<2Bi4dBi", "<Bi", "<i"
 
+_COORDINATE_SYSTEM = (SRID, "epsg", SRID, "WGS 84 / Pseudo-Mercator", PROJ4, WKT)
 _CATALOG = """
     CREATE TABLE spatial_ref_sys (
         srid INTEGER NOT NULL PRIMARY KEY, auth_name TEXT NOT NULL, auth_srid INTEGER NOT NULL,
@@ -40,12 +41,11 @@ def encode(name: str, layer: str, rows: pa.Table) -> dict[str, Iterable[bytes]]:
         if values.null_count < len(values)
     }
     filled["geom"] = [_blob(layer, box, pieces) for box, pieces in projected(rows["geom"])]
+    geometry_column = (table, "geom", STORED_CLASSES[layer], 2, SRID, 0)
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(_CATALOG)
-        database.execute(
-            "INSERT INTO spatial_ref_sys VALUES (?, 'epsg', ?, 'WGS 84 / Pseudo-Mercator', ?, ?)", (SRID, SRID, PROJ4, WKT)
-        )
-        database.execute("INSERT INTO geometry_columns VALUES (?, 'geom', ?, 2, ?, 0)", (table, STORED_CLASSES[layer], SRID))
+        database.execute("INSERT INTO spatial_ref_sys VALUES (?, ?, ?, ?, ?, ?)", _COORDINATE_SYSTEM)
+        database.execute("INSERT INTO geometry_columns VALUES (?, ?, ?, ?, ?, ?)", geometry_column)
         database.execute(f"CREATE TABLE {table} (fid INTEGER PRIMARY KEY, {declared}, geom {_DECLARED_AS[layer]})")
         slots = ", ".join("?" * len(filled))
         database.executemany(f"INSERT INTO {table} ({', '.join(filled)}) VALUES ({slots})", zip(*filled.values()))

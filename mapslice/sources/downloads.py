@@ -147,7 +147,9 @@ def _element_batches(layout: pa.Schema, item: dict) -> Iterator[pa.RecordBatch]:
     if not is_diff and item["offset"] is None:
         return
     with files.open_file(item["location"]) as stream:
-        groups = osc.decode_diff(stream) if is_diff else pbf.decode_block(stream.read_at(item["length"], item["offset"]))
+        groups = (
+            osc.decode_diff(stream) if is_diff else pbf.decode_block(stream.read_at(item["length"], item["offset"]))
+        )
         for columns in groups:
             values, size = {**{name: item[name] for name in _ORIGIN}, **columns}, len(columns["id"])
             yield pa.record_batch([_column(values.get(field.name), field.type, size) for field in layout], layout)

@@ -48,7 +48,8 @@ def starting_cursors(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
     """``last_seq`` per area: the newest diff listed by the time its snapshot was fetched, which the snapshot holds."""
     fetched = snapshots.select("area", F.col("fetched_at").alias("snapshot_at"))
     seen = listed_diffs(pages).groupBy("area", "fetched_at").agg(F.max("seq").alias("seq"))
-    return seen.join(fetched, "area").where("fetched_at <= snapshot_at").groupBy("area").agg(F.expr("max(seq) last_seq"))
+    in_time = seen.join(fetched, "area").where("fetched_at <= snapshot_at")
+    return in_time.groupBy("area").agg(F.max("seq").alias("last_seq"))
 
 
 def in_apply_order(diffs: DataFrame) -> DataFrame:

@@ -118,7 +118,9 @@ class Store:
         folders = {dataset: entries[dataset]["tables"].get(table, []) for dataset in sorted(chosen)}
         rows = self._scan(table, folders).where("_removed IS NULL")
         if patches := {dataset: got[1:] for dataset, got in folders.items() if got[1:]}:
-            later = self._scan(table, patches).selectExpr(*(f"{name} AS later_{name}" for name in (*spec.key, "commit")))
+            later = self._scan(table, patches).selectExpr(
+                *(f"{name} AS later_{name}" for name in (*spec.key, "commit"))
+            )
             supersedes = " AND ".join([*(f"{name} = later_{name}" for name in spec.key), "`commit` < later_commit"])
             rows = rows.join(later, F.expr(supersedes), "left_anti")
         return rows.drop("_removed", "commit", "holds")

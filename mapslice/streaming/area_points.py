@@ -33,7 +33,9 @@ class AreaPoints:
     def load(self, nodes: DataFrame, datasets: Collection[str]) -> None:
         self.store.replace({"points": self._placed(nodes)}, dict.fromkeys(datasets, {}))
 
-    def follow(self, stream: DataFrame, baseline: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, baseline: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         nodes = stream.where("element_type = 'node'").drop("nodes", "members")
         return feed.start(feed.on_latest_changes(nodes, baseline, self.merge), checkpoint, every)
 

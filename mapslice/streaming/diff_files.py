@@ -23,7 +23,8 @@ def ingest_diff_files(
         .load(folder)
     )
     diffs = landing.describe_listing(listing, folder).where("file_kind = 'diff'").drop("fetched_at")
-    return feed.start(downloads.decode_work(diffs, quarantine).writeStream.format("parquet").option("path", table), checkpoint, every)
+    writer = downloads.decode_work(diffs, quarantine).writeStream.format("parquet").option("path", table)
+    return feed.start(writer, checkpoint, every)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

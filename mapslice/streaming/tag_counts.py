@@ -43,7 +43,9 @@ class TagCounts:
         counts = _contributions(tagged, 1).groupBy(*_TAG).agg(F.sum("n_elements").alias("n_elements"))
         self.store.replace({"element_tags": tagged, "tag_counts": counts}, dict.fromkeys(datasets, {}))
 
-    def follow(self, stream: DataFrame, baseline: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, stream: DataFrame, baseline: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         narrow = _only_profiled(stream).select(*TYPED_KEY, "seq", "change_no", "op", "tags")
         return feed.start(feed.on_latest_changes(narrow, baseline, self.merge), checkpoint, every)
 

@@ -48,7 +48,9 @@ def _block(block: dict):
 
     def element(kind, number, version, moment, uid, tags, **own):
         edited_at = datetime.fromtimestamp(moment * tick / 1000, UTC)
-        return dict(element_type=kind, id=number, version=version, edited_at=edited_at, uid=uid or None, tags=tags, **own)
+        return dict(
+            element_type=kind, id=number, version=version, edited_at=edited_at, uid=uid or None, tags=tags, **own
+        )
 
     def degrees(value: int, origin: list[int]) -> float:
         return (((origin or [0])[0] + 2**63) % 2**64 - 2**63 + step * value) / 10**9

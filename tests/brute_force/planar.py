@@ -32,7 +32,10 @@ class Shape:
         return cls(geom["kind"], [[[(p["x"], p["y"]) for p in ring] for ring in piece] for piece in geom["pieces"]])
 
     def edges_near(self, west, south, east, north) -> list:
-        near = (self.low <= (float(east), float(north))).all(axis=1) & (self.high >= (float(west), float(south))).all(axis=1)
+        near = (
+            (self.low <= (float(east), float(north))).all(axis=1)
+            & (self.high >= (float(west), float(south))).all(axis=1)
+        )
         return self.edges[near].tolist()
 
     def is_near(self, other: "Shape", gap: float = 0.0) -> bool:
@@ -162,7 +165,9 @@ def share_inside(edge, area: Shape) -> float:
 
 def great_circle(x1, y1, x2, y2):
     x1, y1, x2, y2 = map(np.radians, (x1, y1, x2, y2))
-    return 2 * EARTH_RADIUS * np.arcsin(np.sqrt(np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin((x2 - x1) / 2) ** 2))
+    return 2 * EARTH_RADIUS * np.arcsin(
+        np.sqrt(np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin((x2 - x1) / 2) ** 2)
+    )
 
 
 def distance(a: Shape, b: Shape, within: float, on_sphere: bool = False) -> float:
@@ -174,7 +179,13 @@ def distance(a: Shape, b: Shape, within: float, on_sphere: bool = False) -> floa
     measure = great_circle if on_sphere else lambda x1, y1, x2, y2: np.hypot(x2 - x1, y2 - y1)
     grow = np.array([-within, -within, within, within])
     these, those = a.edges_near(*b.box + grow), b.edges_near(*a.box + grow)
-    pairs = [(*e[at : at + 2], *f[:4]) for es, fs in ((these, those), (those, these)) for e in es for f in fs for at in (0, 2)]
+    pairs = [
+        (*e[at : at + 2], *f[:4])
+        for es, fs in ((these, those), (those, these))
+        for e in es
+        for f in fs
+        for at in (0, 2)
+    ]
     if not pairs:
         return math.inf
     x, y, x1, y1, x2, y2 = np.array(pairs).T

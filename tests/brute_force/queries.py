@@ -22,7 +22,9 @@ def tagset_lists(body: str) -> list[list] | None:
     try:
         document = json.loads(body)
         lists = [document.get(name, []) for name in LISTS]
-        names = [*lists[0], *lists[2], *(text for rule in lists[1] + lists[3] for text in [rule["tagName"]] + rule["values"])]
+        names = [
+            *lists[0], *lists[2], *(text for rule in lists[1] + lists[3] for text in [rule["tagName"]] + rule["values"])
+        ]
     except (ValueError, AttributeError, KeyError, TypeError):
         return None
     is_valid = all(isinstance(entry, list) for entry in lists) and all(isinstance(name, str) for name in names)
@@ -31,7 +33,9 @@ def tagset_lists(body: str) -> list[list] | None:
 
 def usable_rules(lists: list[list], layer: str) -> list[list]:
     usable = schema.filterable_tags(layer)
-    return [[rule for rule in rules if (rule if isinstance(rule, str) else rule["tagName"]) in usable] for rules in lists]
+    return [
+        [rule for rule in rules if (rule if isinstance(rule, str) else rule["tagName"]) in usable] for rules in lists
+    ]
 
 
 def _contains(text: str | None, values: list[str]) -> bool:
@@ -98,9 +102,13 @@ class LayerRow:
 
 class Boundary:
     def __init__(self, row: dict):
-        self.id, self.level, self.name, self.country = (row[name] for name in ("boundary_id", "area_level", "name", "country"))
+        self.id, self.level, self.name, self.country = (
+            row[name] for name in ("boundary_id", "area_level", "name", "country")
+        )
         pieces = [(member["kind"], piece) for member in row["the_geom"] or [] for piece in Shape.of(member).pieces]
-        self.shape = Shape("polygon", [piece for kind, piece in pieces if kind == "polygon" and planar.ring_area(piece[0])])
+        self.shape = Shape(
+            "polygon", [piece for kind, piece in pieces if kind == "polygon" and planar.ring_area(piece[0])]
+        )
         self.n_dropped = len(pieces) - len(self.shape.pieces)
 
 
@@ -129,7 +137,11 @@ class Tables:
         return list(map(Boundary, self.read("boundaries")))
 
     def areas(self, level: str, name: str | None = None, country: str | None = None) -> list[Boundary]:
-        return [b for b in self.boundaries if b.level == level and name in (None, _lower(b.name)) and country in (None, _lower(b.country))]
+        return [
+            b
+            for b in self.boundaries
+            if b.level == level and name in (None, _lower(b.name)) and country in (None, _lower(b.country))
+        ]
 
     def named_areas(self, level: str) -> dict[tuple, list[Boundary]]:
         groups = defaultdict(list)
@@ -158,7 +170,9 @@ class Tables:
         }
 
     def passed(self, row: LayerRow, as_documented: bool = False) -> list[str]:
-        return [name for name, rules in self.tagsets.items() if rules and passes(rules[row.layer], row.tags, as_documented)]
+        return [
+            name for name, rules in self.tagsets.items() if rules and passes(rules[row.layer], row.tags, as_documented)
+        ]
 
     def datasets(self, changes=()) -> dict[str, Dataset]:
         found = defaultdict(Dataset)
@@ -177,12 +191,20 @@ class Tables:
 
     @cached_property
     def built(self) -> dict:
-        return {(name, *key): feature for name, dataset in self.before.items() for key, feature in dataset.features().items()}
+        return {
+            (name, *key): feature
+            for name, dataset in self.before.items()
+            for key, feature in dataset.features().items()
+        }
 
     @cached_property
     def pending(self) -> list[dict]:
         cursors = {row["dataset"]: row["last_seq"] for row in self.read("mirror_state")}
-        changes = {(c["seq"], c["change_no"]): c for c in self.read("map_changes") if c["seq"] > cursors.get(c["dataset"], math.inf)}
+        changes = {
+            (c["seq"], c["change_no"]): c
+            for c in self.read("map_changes")
+            if c["seq"] > cursors.get(c["dataset"], math.inf)
+        }
         return [changes[key] for key in sorted(changes)]
 
     @cached_property
@@ -190,8 +212,12 @@ class Tables:
         def opened(file: dict) -> dict:
             if file["path"] == file["area"] + "-latest.osm.pbf":
                 return {"kind": "snapshot", "seq": None, "elements": formats.read_snapshot(file["content"])}
-            if match := re.fullmatch(re.escape(file["area"]) + r"-updates/(\d{3})/(\d{3})/(\d{3})\.osc\.gz", file["path"]):
-                return {"kind": "diff", "seq": int("".join(match.groups())), "elements": formats.read_diff(file["content"])}
+            if match := re.fullmatch(
+                re.escape(file["area"]) + r"-updates/(\d{3})/(\d{3})/(\d{3})\.osc\.gz", file["path"]
+            ):
+                return {
+                    "kind": "diff", "seq": int("".join(match.groups())), "elements": formats.read_diff(file["content"])
+                }
             return {"kind": "other", "seq": None, "elements": None}
 
         return [{**file, **opened(file)} for file in self.read("landed_files")]
@@ -238,7 +264,13 @@ class Expected:
     def import_snapshot(self):
         for file, name, cursor in self.tables.snapshots():
             status = "unreadable" if file["elements"] is None else "no_cursor" if cursor is None else "imported"
-            yield file["area"], name, status, cursor, *(Dataset(file["elements"]).counts() if status == "imported" else [None] * 7)
+            yield (
+                file["area"],
+                name,
+                status,
+                cursor,
+                *(Dataset(file["elements"]).counts() if status == "imported" else [None] * 7),
+            )
 
     def sync_mirror(self):
         diffs = {(file["area"], file["seq"]): file["elements"] for file in self.tables.readable("diff")}
@@ -266,8 +298,12 @@ class Expected:
 
     def refresh_features(self):
         for name, dataset in self.tables.after.items():
-            hit = {(change["element_type"], change["id"]) for change in self.tables.pending if change["dataset"] == name}
-            hit |= {("way", n) for n, way in dataset.ways.items() if any(("node", node) in hit for node in way["nodes"])}
+            hit = {
+                (change["element_type"], change["id"]) for change in self.tables.pending if change["dataset"] == name
+            }
+            hit |= {
+                ("way", n) for n, way in dataset.ways.items() if any(("node", node) in hit for node in way["nodes"])
+            }
             for number, relation in dataset.relations.items():
                 if any(member["type"] == "way" and ("way", member["ref"]) in hit for member in relation["members"]):
                     hit.add(("relation", number))
@@ -315,7 +351,11 @@ class Expected:
 
     def road_network_components(self):
         for name, dataset in self.tables.before.items():
-            roads = {n: found for n, way in dataset.ways.items() if "highway" in way["tags"] and (found := dataset.found_nodes(n))}
+            roads = {
+                n: found
+                for n, way in dataset.ways.items()
+                if "highway" in way["tags"] and (found := dataset.found_nodes(n))
+            }
             for group in components(roads):
                 n_nodes = len({node for way in group for node in roads[way]})
                 yield from ((name, way, min(group), len(group), n_nodes) for way in group)
@@ -338,7 +378,9 @@ class Expected:
             ways = {number for number, way in dataset.ways.items() if inside.intersection(way["nodes"])}
             completing = {node for way in ways for node in dataset.found_nodes(way)} - inside
             kept = {"node": inside, "way": ways, "relation": ()}
-            parents = [n for n, row in dataset.relations.items() if any(m["ref"] in kept[m["type"]] for m in row["members"])]
+            parents = [
+                n for n, row in dataset.relations.items() if any(m["ref"] in kept[m["type"]] for m in row["members"])
+            ]
             for kind, numbers, reason in (
                 ("node", inside, "inside"),
                 ("way", ways, "has_node"),
@@ -376,11 +418,15 @@ class Expected:
     def stream_country_points(self):
         for name, dataset in self.tables.after.items():
             for number, node in dataset.nodes.items():
-                for area in self.tables.holding("country", dataset.position(number)) if POINT_TAGS & node["tags"].keys() else ():
+                for area in self.tables.holding(
+                    "country", dataset.position(number)
+                ) if POINT_TAGS & node["tags"].keys() else ():
                     yield area.id, name, number, node["version"], node["lon"], node["lat"], node["tags"].get("name")
 
     def apply_tagsets(self):
-        return [(name, row.dataset, row.layer, row.osm_id) for row in self.tables.rows for name in self.tables.passed(row)]
+        return [
+            (name, row.dataset, row.layer, row.osm_id) for row in self.tables.rows for name in self.tables.passed(row)
+        ]
 
     def apply_tagsets_as_documented(self):
         rows = self.tables.rows
@@ -432,7 +478,9 @@ class Expected:
 
     def _meeting(self, layer: str, level: str):
         areas = self.tables.areas(level)
-        return ((row, area) for row in self.tables.layer(layer) for area in areas if planar.meets(row.shape, area.shape))
+        return (
+            (row, area) for row in self.tables.layer(layer) for area in areas if planar.meets(row.shape, area.shape)
+        )
 
     def join_points(self):
         for row, area in self._meeting("point", "province"):
@@ -464,13 +512,17 @@ class Expected:
     def unassigned_features(self):
         countries = [area for area in self.tables.areas("country") if area.name is not None]
         assigned = {row.identity for row in self.tables.within(countries)}
-        return [(row.dataset, row.layer, row.osm_id, row.name) for row in self.tables.rows if row.identity not in assigned]
+        return [
+            (row.dataset, row.layer, row.osm_id, row.name) for row in self.tables.rows if row.identity not in assigned
+        ]
 
     def top_tags_by_country(self):
         for (_, name), areas in self.tables.named_areas("country").items():
             for layer in schema.LAYERS:
                 rows = [row for row in self.tables.within(areas) if row.layer == layer and row.osm_id is not None]
-                counts = Counter(tag for row in rows for tag in row.tags.items() if tag[0] not in schema.UNPROFILED_TAGS)
+                counts = Counter(
+                    tag for row in rows for tag in row.tags.items() if tag[0] not in schema.UNPROFILED_TAGS
+                )
                 for rank, tag in enumerate(sorted(counts, key=lambda tag: (-counts[tag], tag))[:20], 1):
                     yield name, layer, rank, *tag, counts[tag]
 
@@ -483,11 +535,16 @@ class Expected:
         return [(*key, len(found), sum(found)) for key, found in sizes.items()]
 
     def waterway_kinds_by_country(self):
-        kinds = dict.fromkeys(["river", "stream", "wadi"], "natural") | dict.fromkeys(["canal", "ditch", "drain"], "artificial")
+        kinds = (
+            dict.fromkeys(["river", "stream", "wadi"], "natural")
+            | dict.fromkeys(["canal", "ditch", "drain"], "artificial")
+        )
         named = defaultdict(list)
         for (_, name), areas in self.tables.named_areas("country").items():
             for row in self.tables.within(areas):
-                waterway, intermittent = (row.tags.get(tag, "no").strip(" ").lower() for tag in ("waterway", "intermittent"))
+                waterway, intermittent = (
+                    row.tags.get(tag, "no").strip(" ").lower() for tag in ("waterway", "intermittent")
+                )
                 if row.layer == "line" and waterway != "no":
                     named[name, kinds.get(waterway, "other"), intermittent != "no"].append(row.name is not None)
         return [(*key, len(flags), sum(flags)) for key, flags in named.items()]
@@ -498,8 +555,12 @@ class Expected:
             metres = Counter()
             for row in (row for row in roads if planar.meets(row.shape, area.shape)):
                 for edge in row.shape.edges_near(*area.shape.box):
-                    metres[row.tags["highway"]] += float(planar.great_circle(*edge[:4])) * planar.share_inside(edge, area.shape)
-            yield from ((area.id, kind, area.name, area.country, total / 1000) for kind, total in metres.items() if total >= 1)
+                    metres[row.tags["highway"]] += float(planar.great_circle(*edge[:4])) * planar.share_inside(
+                        edge, area.shape
+                    )
+            yield from (
+                (area.id, kind, area.name, area.country, total / 1000) for kind, total in metres.items() if total >= 1
+            )
 
     def true_landuse_cover(self) -> dict[tuple, float]:
         uses, covers = defaultdict(list), Counter()
@@ -515,7 +576,9 @@ class Expected:
         return dict(+covers)
 
     def polygon_nesting(self):
-        rows = [row for row in self.tables.layer("polygon") if row.osm_id is not None and row.row["way_area"] is not None]
+        rows = [
+            row for row in self.tables.layer("polygon") if row.osm_id is not None and row.row["way_area"] is not None
+        ]
         around = {(row.dataset, row.osm_id): [] for row in rows}
         for inner, outer in combinations(sorted(rows, key=lambda row: row.row["way_area"]), 2):
             if inner.shape.is_near(outer.shape) and inner.dataset == outer.dataset and inner.osm_id != outer.osm_id:
@@ -525,7 +588,11 @@ class Expected:
 
     def places_near_main_roads(self):
         classes = ["motorway", "trunk", "primary", "secondary", "tertiary"]
-        roads = [row for row in self.tables.layer("line") if row.osm_id is not None and _contains(row.tags.get("highway"), classes)]
+        roads = [
+            row
+            for row in self.tables.layer("line")
+            if row.osm_id is not None and _contains(row.tags.get("highway"), classes)
+        ]
         gaps = defaultdict(list)
         for place in self.tables.layer("point"):
             if "place" in place.tags and place.osm_id is not None:
@@ -556,7 +623,9 @@ class Expected:
 
     def export_whole_datasets(self):
         rows = {row.identity: row for row in self.tables.rows if row.dataset in ("velmara", "east_orvanta")}.values()
-        return self._exported(row for row in rows if row.osm_id is not None and "rural_water" in self.tables.passed(row))
+        return self._exported(
+            row for row in rows if row.osm_id is not None and "rural_water" in self.tables.passed(row)
+        )
 
     def export_main_roads(self):
         for row in self.tables.within(self.tables.areas("country", "olm darra")):
@@ -564,7 +633,15 @@ class Expected:
             is_barred = _contains(highway, ["cycleway", "bridleway", "footway", "pedestrian", "dummy"])
             if _contains(highway, ["motorway", "trunk", "primary", "secondary", "tertiary"]):
                 if not is_barred and "railway" not in row.tags and not _contains(disused, ["yes"]):
-                    yield row.layer, row.osm_id, highway, row.name, row.tags.get("surface"), row.n_vertices, disused is not None
+                    yield (
+                        row.layer,
+                        row.osm_id,
+                        highway,
+                        row.name,
+                        row.tags.get("surface"),
+                        row.n_vertices,
+                        disused is not None,
+                    )
 
     def export_combined_layers(self):
         areas = self.tables.areas("province", "high marches", "olm darra")
@@ -580,11 +657,17 @@ class Expected:
         for (folder, name), stem in stems.items():
             if not stem or uses[folder, stem] > 1 or re.search(r"[/\\]|^\.\.?$", folder):
                 continue
-            rows = [row for row in self.tables.within(groups[folder, name]) if not tagset or tagset in self.tables.passed(row)]
+            rows = [
+                row
+                for row in self.tables.within(groups[folder, name])
+                if not tagset or tagset in self.tables.passed(row)
+            ]
             for layer in schema.LAYERS:
                 own = [row for row in rows if row.layer == layer]
                 counts = len(own), len({row.osm_id for row in own} - {None}), sum(row.n_vertices for row in own)
-                yield f"{folder}/{stem}.{extension}.zip".removeprefix("/"), layer, f"{stem}_{layer}s.{extension}", *counts
+                yield (
+                    f"{folder}/{stem}.{extension}.zip".removeprefix("/"), layer, f"{stem}_{layer}s.{extension}", *counts
+                )
 
     def batch_export_countries(self):
         return self._batch("country", "sqlite")

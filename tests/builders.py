@@ -88,7 +88,9 @@ def _deltas(values) -> bytes:
 
 def _message(*fields: tuple) -> bytes:
     return b"".join(
-        _varint(8 * number) + _varint(value) if isinstance(value, int) else _varint(8 * number + 2) + _varint(len(value)) + value
+        _varint(8 * number) + _varint(value) if isinstance(value, int) else _varint(
+            8 * number + 2
+        ) + _varint(len(value)) + value
         for number, value in fields
     )
 
@@ -114,18 +116,31 @@ def snapshot(*blocks: list[dict], dense: bool = True, compress: bool = True, nee
 
         def listed(e: dict, number: int, *own: tuple) -> bytes:
             keys, values = (_packed(word(tag[at]) for tag in e["tags"]) for at in (0, 1))
-            return _message((1, number), (2, keys), (3, values), (4, _message((1, 1), (2, moment), (4, e.get("uid", 0)))), *own)
+            return _message(
+                (1, number), (2, keys), (3, values), (4, _message((1, 1), (2, moment), (4, e.get("uid", 0)))), *own
+            )
 
         nodes, ways, relations = element_tables(*elements).values()
-        info = (1, _packed([1] * len(nodes))), (2, _deltas([moment] * len(nodes))), (4, _deltas(n.get("uid", 0) for n in nodes))
+        info = (
+            (1, _packed([1] * len(nodes))),
+            (2, _deltas([moment] * len(nodes))),
+            (4, _deltas(n.get("uid", 0) for n in nodes)),
+        )
         packed_nodes = _message(
             (1, _deltas(n["id"] for n in nodes)),
             (5, _message(*info)),
             *((field, _deltas(steps(n[axis]) for n in nodes)) for field, axis in ((8, "lat"), (9, "lon"))),
             (10, _packed(word(text) for n in nodes for text in (*sum(n["tags"], ()), ""))),
         )
-        plain_nodes = [(1, listed(n, _zigzag(n["id"]), (8, _zigzag(steps(n["lat"]))), (9, _zigzag(steps(n["lon"]))))) for n in nodes]
-        groups = [[(2, packed_nodes)] if dense else plain_nodes, [(3, listed(w, w["id"], (8, _deltas(w["nodes"])))) for w in ways], []]
+        plain_nodes = [
+            (1, listed(n, _zigzag(n["id"]), (8, _zigzag(steps(n["lat"]))), (9, _zigzag(steps(n["lon"])))))
+            for n in nodes
+        ]
+        groups = [
+            [(2, packed_nodes)] if dense else plain_nodes,
+            [(3, listed(w, w["id"], (8, _deltas(w["nodes"])))) for w in ways],
+            [],
+        ]
         for r in relations:
             roles, refs = _packed(word(m["role"]) for m in r["members"]), _deltas(m["ref"] for m in r["members"])
             types = _packed("nwr".index(m["type"][0]) for m in r["members"])

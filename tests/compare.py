@@ -31,7 +31,9 @@ def _same(a, b) -> bool:
 
 def assert_same_rows(actual, expected) -> None:
     actual, expected = sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)
-    if len(actual) == len(expected) and all(len(a) == len(b) and all(map(_same, a, b)) for a, b in zip(actual, expected)):
+    if len(actual) == len(expected) and all(
+        len(a) == len(b) and all(map(_same, a, b)) for a, b in zip(actual, expected)
+    ):
         return
     got, wanted = (
         Counter(tuple(float(f"{v:.7g}") if isinstance(v, float) else v for v in row) for row in rows)

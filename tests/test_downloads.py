@@ -16,14 +16,21 @@ NODES = [
     node(3, 179.9999999, -89.0),
     node(4, 0.0, 0.0, note=""),
 ]
-OTHERS = [way(3, [2**40, 3, 3], highway="path"), way(4, []) | {"uid": 5}, relation(3, "w3 n4 r9", type="route"), relation(4, "")]
+OTHERS = [
+    way(3, [2**40, 3, 3], highway="path"),
+    way(4, []) | {"uid": 5},
+    relation(3, "w3 n4 r9", type="route"),
+    relation(4, ""),
+]
 
 
 @pytest.mark.parametrize("plain", [False, True])
 def test_snapshot_elements_come_back_as_written(spark, tmp_path, plain):
     content = snapshot(NODES, OTHERS, dense=not plain, compress=not plain) + pbf_block(b"Extension", b"skipped")
     assert_same_rows(
-        catalog()["read_snapshot"](spark, write_tables(tmp_path, landed_files=[landed("a", None, content)])).drop("area"),
+        catalog()["read_snapshot"](
+            spark, write_tables(tmp_path, landed_files=[landed("a", None, content)])
+        ).drop("area"),
         [
             ("node", 2**40, 1, NOON, 77, -12.3456789, 1.5, "", "ele=3|name= É\n|note="),
             ("node", 3, 1, NOON, None, 179.9999999, -89.0, "", ""),
@@ -54,8 +61,22 @@ def test_diff_text_is_unescaped_but_not_trimmed(spark, tmp_path):
 def test_unreadable_files_give_no_rows_and_are_quarantined(spark, tmp_path):
     sound, one_node = snapshot(NODES, OTHERS), '<create><node id="1"/></create>'
     error_page = b"<html><body>Busy</body></html>"
-    bad_snapshots = [b"", error_page, sound[:-1], sound + b"\0", sound + pbf_block(b"OSMData", b"\x0a\x05x"), snapshot(needs=b"Magic")]
-    bad_diffs = [b"", error_page, gzip.compress(error_page), diff(one_node)[:-3], diff(one_node + "<modify>"), diff('<create><node id="x"/></create>')]
+    bad_snapshots = [
+        b"",
+        error_page,
+        sound[:-1],
+        sound + b"\0",
+        sound + pbf_block(b"OSMData", b"\x0a\x05x"),
+        snapshot(needs=b"Magic"),
+    ]
+    bad_diffs = [
+        b"",
+        error_page,
+        gzip.compress(error_page),
+        diff(one_node)[:-3],
+        diff(one_node + "<modify>"),
+        diff('<create><node id="x"/></create>'),
+    ]
     bad = [landed(f"bad{n}", None, content) for n, content in enumerate(bad_snapshots)]
     bad += [landed("bad", seq, content) for seq, content in enumerate(bad_diffs)]
     good = [landed("good", None, sound), landed("good", 1, diff()), landed("good", 2, diff(one_node * 10_001))]
@@ -77,7 +98,9 @@ def test_unreadable_files_give_no_rows_and_are_quarantined(spark, tmp_path):
 
 def test_odd_paths_stay_in_the_folder_and_are_listed_again(spark, tmp_path):
     areas = ["../up", "/root", "a//b", "_hidden/.x", "côte d'or: 100%+"]
-    table = read_table(spark, write_tables(tmp_path / "in", landed_files=[landed(area, 7, diff()) for area in areas]), "landed_files")
+    table = read_table(
+        spark, write_tables(tmp_path / "in", landed_files=[landed(area, 7, diff()) for area in areas]), "landed_files"
+    )
     Landing.unpack(table, str(tmp_path / "my landing"))
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["in", "my landing"]
     listed = downloads.check_files(Landing.scan(spark, str(tmp_path / "my landing")))
@@ -85,9 +108,12 @@ def test_odd_paths_stay_in_the_folder_and_are_listed_again(spark, tmp_path):
 
 
 def test_only_real_links_count_and_the_sequence_runs_across_folders(spark, tmp_path):
-    html = """<A\nclass='x>y' HREF = '000.osc.gz'>1</A> <a href="002.osc.gz"> <a href="003.osc.gz.tmp"> <a href="004.OSC.GZ">
-        <a data-href="005.osc.gz"> <abbr href="006.osc.gz"> <!-- <a href="007.osc.gz"> --> <a title=" href='008.osc.gz'">"""
-    pages = [index_page("a/b", 998), index_page("a/b", 999), index_page("a/b", 1000) | {"html": html}, index_page("new", 5)]
+    html = """<A\nclass='x>y' HREF = '000.osc.gz'>1</A> <a href="002.osc.gz"> <a href="003.osc.gz.tmp">
+        <a href="004.OSC.GZ"> <a data-href="005.osc.gz"> <abbr href="006.osc.gz"> <!-- <a href="007.osc.gz"> -->
+        <a title=" href='008.osc.gz'">"""
+    pages = [
+        index_page("a/b", 998), index_page("a/b", 999), index_page("a/b", 1000) | {"html": html}, index_page("new", 5)
+    ]
     folder = write_tables(tmp_path, feed_pages=pages, mirror_state=[{"dataset": "a_b", "last_seq": 998}])
     assert_same_rows(
         catalog()["pending_diffs"](spark, folder).select("seq", "apply_order", "ready"),

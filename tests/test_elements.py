@@ -47,7 +47,9 @@ def test_awkward_outlines_equal_brute_force(spark, outlines, name):
 
 def test_holes_go_under_their_innermost_shell_and_faulty_outlines_are_repaired(spark, outlines):
     shapes = features.build_shapes(read_elements(spark, outlines), repair_polygons=True).where("geom_layer = 'polygon'")
-    corners = {row.osm_id: sorted([min(ring)[:] for ring in piece] for piece in row.geom.pieces) for row in shapes.collect()}
+    corners = {
+        row.osm_id: sorted([min(ring)[:] for ring in piece] for piece in row.geom.pieces) for row in shapes.collect()
+    }
     assert corners == {
         -1: [[(0, 0), (1, 1)], [(2, 2), (3, 3)]],
         -2: [[(0, 0)], [(9, 9)]],
@@ -79,8 +81,12 @@ def test_long_chains_and_cycles_of_relations(spark, tmp_path, name):
 def test_components_are_found_across_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = random.Random(5).sample(range(10_000), 300)
-    links = [(a, b) for at, (a, b) in enumerate(zip(ids[:200], ids[1:200])) if at % 70] + [(ids[200], b) for b in ids[200:]]
-    found = networks.connected_components(spark.createDataFrame([("d", *link) for link in links], "scope string, a long, b long"))
+    links = [
+        (a, b) for at, (a, b) in enumerate(zip(ids[:200], ids[1:200])) if at % 70
+    ] + [(ids[200], b) for b in ids[200:]]
+    found = networks.connected_components(
+        spark.createDataFrame([("d", *link) for link in links], "scope string, a long, b long")
+    )
     wanted = components({end: [link for link in links if end in link] for end in ids[1:]})
     groups = components({number: [leader] for number, leader in rows_of(found.select("id", "leader"))})
     assert sorted(map(sorted, groups)) == sorted(map(sorted, wanted))

@@ -32,7 +32,9 @@ def tables(spark, tmp_path_factory) -> str:
             boundary(4, "province", "A-B", [box(0, 0, 4, 4)], country="Other"),
             boundary(5, "province", "AB", [box(0, 0, 4, 4)], country="Other"),
         ],
-        layer_points=[point(1, 1, 2, name=LONG_NAME, shop="", z_order=-3, dataset=dataset) for dataset in ("d", "../e")],
+        layer_points=[
+            point(1, 1, 2, name=LONG_NAME, shop="", z_order=-3, dataset=dataset) for dataset in ("d", "../e")
+        ],
         layer_lines=[line(2, [(5, 1), (6, 1)], [(5, 2), (6, 2), (7, 3)], highway="primary")],
         layer_polygons=[polygon(-(2**62) - 1, [box(0, 0, 3, 3), box(1, 1, 2, 2)], way_area=1.5)],
     )
@@ -62,11 +64,15 @@ def test_shapefile_archive(sources, tmp_path):
     assert all_files(tmp_path) == ["île d'or/vale.shp.zip"]
     with zipfile.ZipFile(tmp_path / "île d'or" / "vale.shp.zip") as archive:
         members = {name.removeprefix("vale_"): archive.read(name) for name in archive.namelist()}
-    assert members.keys() == {f"{layer}.{side}" for layer in ("points", "lines", "polygons") for side in ("shp", "shx", "dbf", "prj", "cpg")}
+    assert members.keys() == {
+        f"{layer}.{side}" for layer in ("points", "lines", "polygons") for side in ("shp", "shx", "dbf", "prj", "cpg")
+    }
     assert len(members["lines.shp"]) == len(members["lines.shx"]) == 100
 
     shapes = members["polygons.shp"]
-    assert struct.unpack_from(">i20xi", shapes) + struct.unpack_from("<2i", shapes, 28) == (9994, len(shapes) // 2, 1000, 5)
+    assert struct.unpack_from(">i20xi", shapes) + struct.unpack_from("<2i", shapes, 28) == (
+        9994, len(shapes) // 2, 1000, 5
+    )
     assert struct.unpack(">2i", members["polygons.shx"][100:]) == (50, (len(shapes) - 108) // 2)
     clockwise_shell, hole = box(0, 0, 3, 3)[::-1], box(1, 1, 2, 2)
     record = [5, *metres((0, 0), (3, 3)), 2, 10, 0, 5, *metres(*clockwise_shell, *hole)]
@@ -74,7 +80,10 @@ def test_shapefile_archive(sources, tmp_path):
 
     table = members["points.dbf"]
     n_rows, header_bytes, record_bytes = struct.unpack_from("<I2H", table, 4)
-    widths = {name.rstrip(b"\0").decode(): width for name, width in struct.iter_unpack("<11s5xB15x", table[32 : header_bytes - 1])}
+    widths = {
+        name.rstrip(b"\0").decode(): width
+        for name, width in struct.iter_unpack("<11s5xB15x", table[32 : header_bytes - 1])
+    }
     assert (n_rows, len(widths), len(table)) == (1, 69, header_bytes + record_bytes + 1)
     values = dict(zip(widths, struct.unpack("x" + "".join(f"{n}s" for n in widths.values()), table[header_bytes:-1])))
     assert (values["name"].decode(), int(values["osm_id"]), int(values["z_order"])) == (LONG_NAME[:127], 1, -3)
@@ -91,13 +100,17 @@ def test_batch_of_spatialite_archives(sources, tmp_path, caplog):
         "île d'or/île-dor_vale.sqlite.zip",
     ]
     assert "'a-b' is not exported" in caplog.text
-    assert query_member(tmp_path / "other/other_void.sqlite.zip", "other_void_lines.sqlite", "SELECT * FROM lines") == []
+    assert query_member(
+        tmp_path / "other/other_void.sqlite.zip", "other_void_lines.sqlite", "SELECT * FROM lines"
+    ) == []
 
     points = tmp_path / "île d'or/île-dor_vale.sqlite.zip", "île-dor_vale_points.sqlite"
     assert query_member(*points, "SELECT osm_id, name, shop, sport FROM points") == [(1, LONG_NAME, "", None)]
-    registered = "SELECT f_table_name, f_geometry_column, auth_srid FROM geometry_columns JOIN spatial_ref_sys USING (srid)"
+    registered = "SELECT f_table_name, f_geometry_column, auth_srid FROM geometry_columns NATURAL JOIN spatial_ref_sys"
     assert query_member(*points, registered) == [("points", "geom", 3857)]
-    ((blob,),) = query_member(tmp_path / "other/other_vale.sqlite.zip", "other_vale_lines.sqlite", "SELECT geom FROM lines")
+    ((blob,),) = query_member(
+        tmp_path / "other/other_vale.sqlite.zip", "other_vale_lines.sqlite", "SELECT geom FROM lines"
+    )
     assert list(struct.unpack("<2Bi4dB2i B2i4d B2i6d B", blob)) == [
         *(0x00, 0x01, 3857, *metres((5, 1), (7, 3)), 0x7C, 5, 2),
         *(0x69, 2, 2, *metres((5, 1), (6, 1))),
@@ -112,10 +125,30 @@ def test_a_failed_export_keeps_the_old_archive_and_a_rerun_replaces_it(sources,
 
     (tmp_path / "all.sqlite.zip").write_text("old")
     with pytest.raises(Exception, match="disk full"):
-        export_area(*sources, str(tmp_path), "all", "all", options=ExportOptions(file_format=replace(gis.FORMATS["sqlite"], encode=fail)))
+        export_area(
+            *sources,
+            str(tmp_path),
+            "all",
+            "all",
+            options=ExportOptions(file_format=replace(gis.FORMATS["sqlite"], encode=fail)),
+        )
     assert [path.read_text() for path in tmp_path.iterdir()] == ["old"]
 
-    cli.main(["export", "all", "--tables", tables, "--out", str(tmp_path), "--stem", "all", "--tagset", "mainroads", "--keep-nulls"])
+    cli.main(
+        [
+            "export",
+            "all",
+            "--tables",
+            tables,
+            "--out",
+            str(tmp_path),
+            "--stem",
+            "all",
+            "--tagset",
+            "mainroads",
+            "--keep-nulls",
+        ]
+    )
     assert query_member(tmp_path / "all.sqlite.zip", "all_lines.sqlite", "SELECT osm_id FROM lines") == [(2,)]
     assert query_member(tmp_path / "all.sqlite.zip", "all_points.sqlite", "SELECT osm_id FROM points") == []
 
@@ -143,7 +176,9 @@ def test_bad_options_are_refused(options):
         ExportOptions(**options)
 
 
-@pytest.mark.parametrize("request_", [("x", "countries", "a"), ("../x", "all"), ("x", "country"), ("x", "province", "a", "..")])
+@pytest.mark.parametrize(
+    "request_", [("x", "countries", "a"), ("../x", "all"), ("x", "country"), ("x", "province", "a", "..")]
+)
 def test_bad_requests_are_refused(sources, tmp_path, request_):
     with pytest.raises(ValueError):
         export_area(*sources, str(tmp_path), *request_)

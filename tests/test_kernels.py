@@ -17,7 +17,9 @@ from tests.brute_force.queries import components
 repeatable = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 _coordinates = st.integers(0, 6).map(float)
-closed_rings = st.lists(st.tuples(_coordinates, _coordinates), min_size=3, max_size=8).map(lambda ring: [*ring, ring[0]])
+closed_rings = st.lists(
+    st.tuples(_coordinates, _coordinates), min_size=3, max_size=8
+).map(lambda ring: [*ring, ring[0]])
 
 
 @repeatable
@@ -35,7 +37,9 @@ def test_untangling_keeps_what_is_enclosed_an_odd_number_of_times(rings):
     area = sum(planar.ring_area(shell) - sum(map(planar.ring_area, holes)) for shell, *holes in repaired.pieces)
     assert float(area) == pytest.approx(sum(size for size, _ in planar.faces([drawn], 0, 6)), abs=1e-9)
     assert not any(planar.crosses_itself(ring) for piece in repaired.pieces for ring in piece)
-    assert not any(planar.shares_area(Shape("polygon", [a]), Shape("polygon", [b])) for a, b in combinations(repaired.pieces, 2))
+    assert not any(
+        planar.shares_area(Shape("polygon", [a]), Shape("polygon", [b])) for a, b in combinations(repaired.pieces, 2)
+    )
 
 
 @repeatable
@@ -45,4 +49,6 @@ def test_each_component_gets_its_lowest_ranked_vertex_as_leader(links):
     (found,) = union_find.local_leaders(iter([pa.RecordBatch.from_pylist(rows)]))
     ends = {(link[0], end) for link in links for end in link[1:]}
     groups = components({end: [link for link in links if link[0] == end[0] and end[1] in link[1:]] for end in ends})
-    assert {tuple(row.values()) for row in found.to_pylist()} == {(*end, max(group)[1]) for group in groups for end in group}
+    assert {tuple(row.values()) for row in found.to_pylist()} == {
+        (*end, max(group)[1]) for group in groups for end in group
+    }

@@ -41,7 +41,9 @@ def rows(spark, *values):
 def test_a_store_changes_one_dataset_and_leaves_the_others(spark, tmp_path):
     names = ["007", "", "a/b=c", "é'", *(f"d{n}" for n in range(9))]
     store = Store(spark, tmp_path, {"t": TABLE})
-    store.replace({"t": rows(spark, *((name, n, "old") for name in names for n in (1, 2)))}, dict.fromkeys(names, {"n": 1}))
+    store.replace(
+        {"t": rows(spark, *((name, n, "old") for name in names for n in (1, 2)))}, dict.fromkeys(names, {"n": 1})
+    )
     store.replace({"t": rows(spark, ("", 5, "replaced"))}, {"": {"n": 2}, "d0": {"n": 2}})
     store.update({"t": patch(rows(spark, ("007", 1, "new")), rows(spark, ("007", 2, None)))}, {"007": {"n": 2}})
     store.update({"t": rows(spark, ("007", 1, "newer"))}, {"007": {"n": 3}})
@@ -62,7 +64,9 @@ def test_a_failed_commit_changes_nothing_and_folders_of_earlier_runs_are_only_li
     earlier, store = sorted(map(str, tmp_path.glob("?/commit=*"))), Store(spark, tmp_path, tables)
     new = rows(spark, ("d", 1, "new"))
     with pytest.raises(Exception, match="lost"):
-        store.replace({"a": new, "b": new.selectExpr("dataset", "id", "string(raise_error('lost')) AS value")}, {"d": {"n": 2}})
+        store.replace(
+            {"a": new, "b": new.selectExpr("dataset", "id", "string(raise_error('lost')) AS value")}, {"d": {"n": 2}}
+        )
     assert store.progress() == {"d": {"n": 1}}
     assert_same_rows(store.read("a"), [("d", 1, "old")])
 
@@ -102,7 +106,9 @@ def test_sync_waits_at_a_gap_then_patches_cleans_and_stays_put(spark, tmp_path,
         assert sorted(mirror.store.read(table).collect()) == sorted(rebuilt.collect())
 
     commits = sorted((tmp_path / "mirror" / "commits").iterdir())
-    cli.main(["sync", str(tmp_path / "landing"), str(tmp_path / "second" / "feed_pages.parquet"), str(tmp_path / "mirror")])
+    cli.main(
+        ["sync", str(tmp_path / "landing"), str(tmp_path / "second" / "feed_pages.parquet"), str(tmp_path / "mirror")]
+    )
     assert "|1003 " in capsys.readouterr().out
     assert sorted((tmp_path / "mirror" / "commits").iterdir()) == commits
     assert mirror.progress() == {"a_b": Progress(1003, 0)}
@@ -113,7 +119,9 @@ def late_changes(spark, tmp_path_factory) -> str:
     """Newer diffs land before older ones, rows repeat, and the last wave holds nothing that is pending."""
 
     def change(change_no: int, seq: int, day: int, op: str, element: dict) -> dict:
-        return element | {"change_no": change_no, "seq": seq, "landed_at": NOON + timedelta(day), "op": op, "version": seq}
+        return (
+            element | {"change_no": change_no, "seq": seq, "landed_at": NOON + timedelta(day), "op": op, "version": seq}
+        )
 
     changes = [
         change(1, 13, 0, "delete", node(1, None, None)),
@@ -129,16 +137,26 @@ def late_changes(spark, tmp_path_factory) -> str:
     ]
     return write_tables(
         tmp_path_factory.mktemp("late"),
-        **element_tables(*(node(n, 0.5, 0.5, shop="old") for n in range(1, 5)), node(1, 0.5, 0.5, shop="old") | {"dataset": "static"}),
+        **element_tables(
+            *(node(n, 0.5, 0.5, shop="old") for n in range(1, 5)), node(1, 0.5, 0.5, shop="old") | {"dataset": "static"}
+        ),
         map_changes=changes,
         mirror_state=[{"last_seq": 10}],
-        boundaries=[boundary(2 * x + at, level, "land", [box(x, 0, x + 1, 1)]) for x in (0, 1) for at, level in enumerate(("country", "province"))],
+        boundaries=[
+            boundary(2 * x + at, level, "land", [box(x, 0, x + 1, 1)])
+            for x in (0, 1)
+            for at, level in enumerate(("country", "province"))
+        ],
     )
 
 
-@pytest.mark.parametrize("name", ["replicate_changes_stream", "stream_tag_counts", "stream_country_points", "stream_changes_by_province"])
+@pytest.mark.parametrize(
+    "name", ["replicate_changes_stream", "stream_tag_counts", "stream_country_points", "stream_changes_by_province"]
+)
 def test_late_and_repeated_changes_do_not_alter_a_stream_result(spark, late_changes, name):
-    wanted = run_sql(sql.statement(name), late_changes) if name in sql.names() else getattr(Expected(late_changes), name)()
+    wanted = (
+        run_sql(sql.statement(name), late_changes) if name in sql.names() else getattr(Expected(late_changes), name)()
+    )
     assert_same_rows(catalog()[name](spark, late_changes), wanted)
 
 
@@ -147,5 +165,7 @@ def test_a_feed_that_is_replayed_from_the_start_changes_no_count(spark, late_cha
     counts.load(read_elements(spark, late_changes), ["d", "static"])
     read_table(spark, late_changes, "map_changes").write.parquet(str(tmp_path / "feed"))
     for checkpoint in ("first", "second"):
-        counts.follow(read_change_stream(spark, str(tmp_path / "feed")), baseline, str(tmp_path / checkpoint)).awaitTermination()
+        counts.follow(
+            read_change_stream(spark, str(tmp_path / "feed")), baseline, str(tmp_path / checkpoint)
+        ).awaitTermination()
     assert_same_rows(counts.counts(), run_sql(sql.statement("stream_tag_counts"), late_changes))

@@ -102,6 +102,8 @@ def test_repaired_polygons_are_valid_and_include_every_self_crossing_one(spark,
     }
     assert crossing and crossing <= {(row.dataset, row.osm_id) for row in result}
     for row in result:
-        rings = [[tuple(map(float, at.split())) for at in text.split(",")] for text in re.findall(r"\(([^()]+)\)", row.wkt)]
+        rings = [
+            [tuple(map(float, at.split())) for at in text.split(",")] for text in re.findall(r"\(([^()]+)\)", row.wkt)
+        ]
         assert len(rings) == row.n_shells + row.n_holes
         assert all(ring[0] == ring[-1] and planar.ring_area(ring) and not planar.crosses_itself(ring) for ring in rings)

@@ -41,7 +41,9 @@ def lattice(spark, tmp_path_factory) -> str:
     areas.append([[box(-1, -1, 0, 1)], [box(0, -1, 1, 0.5)]])
     shapes = [[piece(chance.choice((1, 3, 8)))] for _ in range(70)] + [[[box(-3, -3, 3, 3)]], areas[-1]]
     shapes += [[[ring]] for area in areas for ring in area[0]] + [area[:1] for area in areas]
-    chains = [[position(start, reach) for _ in range(3)] for start, reach in ((position(), n % 6 + 1) for n in range(80))]
+    chains = [
+        [position(start, reach) for _ in range(3)] for start, reach in ((position(), n % 6 + 1) for n in range(80))
+    ]
 
     def size(pieces: list) -> float:
         return float(sum(planar.ring_area(shell) - sum(map(planar.ring_area, holes)) for shell, *holes in pieces))
@@ -83,7 +85,12 @@ def test_neither_cell_size_nor_join_strategy_changes_the_result(spark, lattice,
     settings({BROADCAST_SETTING: broadcast_bytes})
     tables, index = Expected(lattice).tables, inputs.level_index(spark, lattice, "province", cell_size=cell_size)
     joined = spatial_join.join_areas(read_features(spark, lattice).select("geom_layer", "osm_id", "geom"), index)
-    pairs = [(r.layer, r.osm_id, a.id) for r in tables.rows for a in tables.areas("province") if planar.belongs(r.shape, a.shape)]
+    pairs = [
+        (r.layer, r.osm_id, a.id)
+        for r in tables.rows
+        for a in tables.areas("province")
+        if planar.belongs(r.shape, a.shape)
+    ]
     assert_same_rows(joined.drop("geom"), pairs)
 
 
@@ -97,12 +104,16 @@ def test_an_index_beyond_the_limit_is_not_broadcast(spark, lattice, settings, ca
 def test_crowded_cells_are_split_without_changing_the_cover(spark, lattice):
     index = inputs.level_index(spark, lattice, "province", cell_size=1.0)
     covers = cover.cover_by_area(read_layer(spark, lattice, "polygon"), index, "landuse", max_polygons=4)
-    assert {row[:2]: row[2] for row in rows_of(covers)} == pytest.approx(Expected(lattice).true_landuse_cover(), rel=1e-4)
+    assert {row[:2]: row[2] for row in rows_of(covers)} == pytest.approx(
+        Expected(lattice).true_landuse_cover(), rel=1e-4
+    )
 
 
 def test_crowded_cells_are_split_without_changing_the_nearest_line(spark, lattice):
     points, lines = (read_layer(spark, lattice, layer) for layer in ("point", "line"))
-    assert_same_rows(nearest.nearest_lines(points, lines, 0.5, max_per_cell=8), Expected(lattice).places_near_main_roads())
+    assert_same_rows(
+        nearest.nearest_lines(points, lines, 0.5, max_per_cell=8), Expected(lattice).places_near_main_roads()
+    )
 
 
 def test_hand_worked_contacts(spark, tmp_path):
@@ -147,8 +158,12 @@ def test_a_margin_in_metres_spans_more_longitude_near_the_pole(spark, tmp_path):
 
 
 def test_detailed_outlines_get_smaller_cells(spark, tmp_path):
-    circle = [(math.cos(step * math.tau / 4000) / 4, math.sin(step * math.tau / 4000) / 4) for step in (*range(4000), 0)]
-    index = inputs.level_index(spark, write_tables(tmp_path, boundaries=[boundary(1, "country", "atoll", [circle])]), "country")
+    circle = [
+        (math.cos(step * math.tau / 4000) / 4, math.sin(step * math.tau / 4000) / 4) for step in (*range(4000), 0)
+    ]
+    index = inputs.level_index(
+        spark, write_tables(tmp_path, boundaries=[boundary(1, "country", "atoll", [circle])]), "country"
+    )
     assert index.tiles.agg(F.max(F.size("tile.edges"))).first()[0] < 100
     points = spark.range(-9, 10).selectExpr("id", "id / 32 AS lon", "0.1D AS lat")
     assert sorted(row.id for row in spatial_join.locate_points(points, index).collect()) == list(range(-7, 8))
@@ -158,8 +173,12 @@ def test_boundaries_are_read_from_wkb_under_any_column_names(spark):
     ring = [coordinate for x, y in box(0, 0, 2, 1) for coordinate in (x, y, 99.0)]
     polygon_with_heights = struct.pack(">BIII15d", 0, 1003, 1, 5, *ring)
     collection = struct.pack("<BIII", 1, 0x20000007, 4326, 2) + struct.pack("<BI2d", 1, 1, 5, 5) + polygon_with_heights
-    rows = spark.createDataFrame([(7, "Vale", "Land", collection), (8, "Void", None, None)], "gid int, n1 string, n0 string, wkb binary")
-    vale, void = read_boundaries({"province": BoundaryTable(rows, "n1", "n0", "gid", "wkb")}).orderBy("boundary_id").collect()
+    rows = spark.createDataFrame(
+        [(7, "Vale", "Land", collection), (8, "Void", None, None)], "gid int, n1 string, n0 string, wkb binary"
+    )
+    vale, void = read_boundaries(
+        {"province": BoundaryTable(rows, "n1", "n0", "gid", "wkb")}
+    ).orderBy("boundary_id").collect()
     assert (vale.name, vale.country, vale.n_dropped, vale.geom.pieces) == ("Vale", "Land", 1, [[box(0, 0, 2, 1)]])
     assert void.geom.pieces == []
     with pytest.raises(ValueError, match="unknown level"):

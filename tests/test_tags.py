@@ -30,7 +30,9 @@ def features(spark, tmp_path_factory):
         line(7, CHAIN, highway="trunk", railway="tram", disused="no"),
         line(8, CHAIN, shop="50% d'Été\n\\ ${x}"),
     ]
-    return read_features(spark, write_tables(tmp_path_factory.mktemp("tags"), layer_lines=lines, layer_points=[point(9, 0, 0)]))
+    return read_features(
+        spark, write_tables(tmp_path_factory.mktemp("tags"), layer_lines=lines, layer_points=[point(9, 0, 0)])
+    )
 
 
 def kept(features, tagset, matching=Matching()) -> list[int]:
@@ -54,10 +56,21 @@ def test_matching_options_on_the_road_presets(features, name, matching, ids):
 
 @pytest.mark.parametrize(
     ("value", "ids"),
-    [("", [8]), ("D'éTÉ", [8]), ("5_\\%", [8]), ("5\\_", []), ("\\d'%\\\\", [8]), ("${x}", [8]), ("5.", []), ("x}\\", [])],
+    [
+        ("", [8]),
+        ("D'éTÉ", [8]),
+        ("5_\\%", [8]),
+        ("5\\_", []),
+        ("\\d'%\\\\", [8]),
+        ("${x}", [8]),
+        ("5.", []),
+        ("x}\\", []),
+    ],
 )
 def test_values_are_patterns_that_ignore_case(features, value, ids):
-    assert kept(features, parse_tagset("t", json.dumps({"includeByValue": [{"tagName": "shop", "values": [value]}]}))) == ids
+    assert kept(
+        features, parse_tagset("t", json.dumps({"includeByValue": [{"tagName": "shop", "values": [value]}]}))
+    ) == ids
 
 
 def test_no_counts_as_presence_unless_asked_otherwise(features):
@@ -117,9 +130,14 @@ def test_features_that_only_look_alike_stay_apart(spark, tmp_path):
 def test_extract_names_and_refusals(spark, tmp_path):
     names = ["East & Horn", "Côte d'Orvey", "CÔTE D'ORVEY", "Kessa-Moru", "KessaMoru", "?!", None]
     rows = [boundary(number, "country", name) for number, name in enumerate(names)]
-    rows += [boundary(10 + number, "province", "Vale", country=country) for number, country in enumerate(["Olm Darra", "..", "a/b", None])]
+    rows += [
+        boundary(10 + number, "province", "Vale", country=country)
+        for number, country in enumerate(["Olm Darra", "..", "a/b", None])
+    ]
     assert_same_rows(
-        catalog()["list_extracts"](spark, write_tables(tmp_path, boundaries=rows)).select("stem", "n_boundaries", "refused"),
+        catalog()["list_extracts"](spark, write_tables(tmp_path, boundaries=rows)).select(
+            "stem", "n_boundaries", "refused"
+        ),
         [
             ("east-and-horn", 1, False),
             ("côte-dorvey", 2, False),
@@ -139,17 +157,27 @@ def test_land_cover_layers(spark, tmp_path):
         polygon(4, square, landuse="no", building="yes"),
     ]
     lines = [line(5, CHAIN, waterway="river"), line(6, CHAIN, landuse="farmland")]
-    layers = catalog()["landuse_natural_layers"](spark, write_tables(tmp_path, layer_polygons=polygons, layer_lines=lines))
+    layers = catalog()["landuse_natural_layers"](
+        spark, write_tables(tmp_path, layer_polygons=polygons, layer_lines=lines)
+    )
     assert_same_rows(
         layers.select("osm_id", "theme", "feature_class"),
-        [(1, "landuse", "farmland"), (2, "natural", "forest"), (3, "landuse", "national_park"), (3, "natural", "wood"), (5, "natural", "river")],
+        [
+            (1, "landuse", "farmland"),
+            (2, "natural", "forest"),
+            (3, "landuse", "national_park"),
+            (3, "natural", "wood"),
+            (5, "natural", "river"),
+        ],
     )
 
 
 def test_profile_sheets_keep_awkward_values_and_added_columns(spark, tmp_path):
     values = sorted(["", " lead", 'a "b"', "a,b", "line\nbreak", "é", "𝄞", "Ａ"])
     rows = [point(1, 0, 0, shop=value) for value in values * 2] + [point(None, 0, 0, shop="no id")] * 2
-    rows += [point(2, 0, 0, shop="split", dataset=dataset) for dataset in ("d", "e")] + [point(3, 0, 0, shop="x", dataset="f")] * 2
+    rows += [
+        point(2, 0, 0, shop="split", dataset=dataset) for dataset in ("d", "e")
+    ] + [point(3, 0, 0, shop="x", dataset="f")] * 2
     layers = discover_layers(spark, write_tables(tmp_path / "in", layer_points=rows))
     layers["point"] = layers["point"].selectExpr("*", "'potter' AS craft")
     cells = profile_tags(layers, str(tmp_path / "out"), datasets="d,e", threshold=2)
@@ -173,7 +201,10 @@ def test_rows_are_numbered_across_tasks(spark, settings):
 def test_held_out_surfaces_do_not_influence_the_model(spark, tmp_path):
     def chances(folder: str, held_out_surface: str) -> list[tuple]:
         kinds = [("primary", "asphalt"), ("track", "dirt"), ("track", "Paved "), ("primary", "concrete")]
-        roads = [line(n, CHAIN, highway=kinds[n % 4][0], surface=kinds[n % 4][1] if n % 5 else held_out_surface) for n in range(60)]
+        roads = [
+            line(n, CHAIN, highway=kinds[n % 4][0], surface=kinds[n % 4][1] if n % 5 else held_out_surface)
+            for n in range(60)
+        ]
         lines = read_layer(spark, write_tables(tmp_path / folder, layer_lines=roads), "line")
         return sorted(rows_of(surface.predict_surface(lines).select("osm_id", "p_paved")))
 
