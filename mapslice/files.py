@@ -49,6 +49,13 @@ def list_names(folder: str) -> list[str]:
     return sorted(info.base_name for info in system.get_file_info(fs.FileSelector(inner, allow_not_found=True)))
 
 
+def file_sizes(folder: str) -> list[int]:
+    """The sizes of the data files anywhere under a folder."""
+    system, inner = _resolve(folder)
+    found = system.get_file_info(fs.FileSelector(inner, recursive=True))
+    return [info.size for info in found if info.is_file and not info.base_name.startswith((".", "_"))]
+
+
 def make_folder(folder: str) -> None:
     system, inner = _resolve(folder)
     system.create_dir(inner)

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
@@ -63,18 +64,7 @@ def sync_mirror(
     decoded = downloads.decode(replace(landing, files=landing.files.join(cursors, "dataset").where(is_wanted)))
     stock = {row.dataset: row for row in collect_settings(_take_stock(decoded.receipts, cursors), "areas")}
 
-    applied, problems = {}, []
-    for row in found:
-        files = stock.get(row.dataset, _NO_FILES)
-        if row.dataset not in known and (status := _import_status(row, files.bad_snapshot)) != "imported":
-            problems.append((row.area, None, status))
-            continue
-        applied[row.dataset] = files.n_ready
-        if files.n_diffs > files.n_ready:
-            seq = start[row.dataset].last_seq + files.n_ready + 1
-            problems.append((row.area, seq, "unreadable" if files.first_bad == seq else "missing"))
-            log.warning("%s stops before diff %d, which is %s", *problems[-1])
-
+    applied, problems = _decide(found, stock, start, known)
     progress = {dataset: start[dataset].after(n, start[dataset].last_seq + n) for dataset, n in applied.items()}
     fresh = {dataset: value for dataset, value in progress.items() if dataset not in known}
     cleaned = _import_caught_up(mirror, decoded.rows, fresh, clean_interval) if fresh else []
@@ -95,12 +85,13 @@ def _of_areas(landing: Landing, areas) -> Landing:
 
 
 def _list_areas(landing: Landing, pages: DataFrame) -> list[Row]:
-    """Each area that has files: its ``dataset``, whether it ``has_snapshot``, and the cursor ``last_seq`` of that."""
+    """Per area with files: ``dataset``, ``has_snapshot``, the snapshot's ``last_seq`` and the feed's ``latest_seq``."""
     areas = (
         landing.files.where("file_kind != 'other'")
         .groupBy("area", "dataset")
         .agg(F.expr("any(file_kind = 'snapshot') AS has_snapshot"))
         .join(feed.starting_cursors(landing.files.where("file_kind = 'snapshot'"), pages), "area", "left")
+        .join(feed.latest_sequence(pages), "area", "left")
     )
     found = collect_settings(areas, "areas")
     if shared := [dataset for dataset, n_areas in Counter(row.dataset for row in found).items() if n_areas > 1]:
@@ -132,6 +123,24 @@ def _take_stock(receipts: DataFrame, cursors: DataFrame) -> DataFrame:
     )
 
 
+def _decide(
+    areas: list[Row], stock: dict[str, Row], start: dict[str, Progress], known: Collection[str]
+) -> tuple[dict[str, int], list[tuple]]:
+    """How many diffs each dataset can take, and the ``(area, seq, problem)`` that keeps any from going further."""
+    applied, problems = {}, []
+    for row in areas:
+        files = stock.get(row.dataset, _NO_FILES)
+        if row.dataset not in known and (status := _import_status(row, files.bad_snapshot)) != "imported":
+            problems.append((row.area, None, status))
+            continue
+        applied[row.dataset] = files.n_ready
+        next_seq = start[row.dataset].last_seq + files.n_ready + 1
+        if files.n_diffs > files.n_ready or (row.latest_seq or 0) >= next_seq:
+            problems.append((row.area, next_seq, "unreadable" if files.first_bad == next_seq else "missing"))
+            log.warning("%s stops before diff %d, which is %s", *problems[-1])
+    return applied, problems
+
+
 def _changes_up_to(rows: DataFrame, progress: dict[str, Progress]) -> DataFrame:
     ends = state_table(rows.sparkSession, progress)
     return stage(changes.latest_changes(rows.join(ends, "dataset").where("seq <= last_seq")), "changes")

@@ -50,6 +50,7 @@ class AreaIndex:
     margin: tiles.Margin
     radius: float
     bounds: tuple[float | None, ...]
+    grid_rows: tuple[int | None, int | None]
 
     @classmethod
     def build(
@@ -81,6 +82,8 @@ class AreaIndex:
             "area-tiles",
             n_bytes=F.sum(F.size("tile.edges").cast("bigint") * _EDGE_BYTES + _TILE_BYTES),
             edges_per_tile=F.avg(F.nullifzero(F.size("tile.edges"))),
+            first_row=F.min("grid_row"),
+            last_row=F.max("grid_row"),
             west=F.min("tile.west"),
             south=F.min("tile.south"),
             east=F.max("tile.east"),
@@ -91,7 +94,8 @@ class AreaIndex:
             finer = max(CELL_SIZE / crowding / 2, _FINEST_CELL)
             return cls.build(areas, key, row_id=row_id, radius=radius, unit=unit, cell_size=finer)
         bounds = tuple(measured[side] for side in ("west", "south", "east", "north"))
-        return cls(broadcast_if_small(staged, measured["n_bytes"] or 0), key, size, margin, radius, bounds)
+        grid_rows = measured["first_row"], measured["last_row"]
+        return cls(broadcast_if_small(staged, measured["n_bytes"] or 0), key, size, margin, radius, bounds, grid_rows)
 
     @property
     def is_empty(self) -> bool:
@@ -256,7 +260,8 @@ def _relate_by_tiles(large: DataFrame, index: AreaIndex, question: Question, on:
     """Tile each distinct geometry once, however many rows share its ``row_id``, and hand the verdicts back to them."""
     shape = ["row_id", *on]
     outlines = large.select(*shape, "geom", index.cell_size.alias("cell_size")).dropDuplicates(shape)
-    pairs = _pair_tiles(tiles.cut_into_tiles(outlines, shape), index.tiles, on)
+    own_tiles = tiles.cut_into_tiles(outlines, shape).where(F.col("grid_row").between(*index.grid_rows))
+    pairs = _pair_tiles(own_tiles, index.tiles, on)
     return large.join(shuffled(_merged_answer(pairs, question, ["row_id", index.key])), shape).drop("row_id")
 
 

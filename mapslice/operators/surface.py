@@ -1,13 +1,14 @@
 """Estimating whether a road is paved, since most roads have no ``surface`` tag."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.functions.arrays import string_array
 from mapslice.functions.text import folded
+from mapslice.operators.themes import road_class
 from mapslice.runtime import stage_measured
 
 PAVED = ("paved", "asphalt", "concrete", "paving_stones", "cobblestone", "metal")
@@ -16,54 +17,73 @@ HOLD_OUT_EVERY = 5
 
 _BY_VALUE = ("highway", "tracktype", "oneway", "access", "service")
 _BY_PRESENCE = ("name", "ref", "bridge", "tunnel", "toll", "junction", "width")
-# The ridge penalty weighs as much as this many roads, so it fades as the map grows.
-_PRIOR_ROADS = 25
 _MAX_TRAITS = 128
+# The ridge penalty weighs as much as this many roads, so it fades as the map grows.
+_RIDGE_ROADS = 100
 
 
 def predict_surface(lines: DataFrame) -> DataFrame:
-    """Per road id: ``known_paved``, whether it is ``held_out``, and ``p_paved`` from a logistic regression.
+    """Per road id: ``known_paved``, whether it is ``held_out``, and the estimate ``p_paved``.
 
-    The model sees the road's other tags and its length, and learns only from labelled roads that are not held out.
+    The estimate is the share of paved roads in the road's class, corrected by a ridge regression on its other tags
+    and its length. Both learn only from labelled roads that are not held out.
     """
+    roads, measured = stage_measured(_roads(lines), "roads", n_labelled=F.count("label"), share=F.avg("label"))
+    share, output = measured["share"], ["osm_id", "known_paved", "held_out"]
+    if share in (None, 0.0, 1.0):
+        return roads.select(*output, F.lit(0.5 if share is None else share).alias("p_paved"))
+    roads = _with_class_share(roads, share)
+    estimate = F.col("class_share") + _correction(roads.where("label IS NOT NULL"), measured["n_labelled"])
+    return roads.select(*output, F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)).alias("p_paved"))
+
+
+def held_out_error(predictions: DataFrame) -> tuple[float | None, int]:
+    """The mean squared error on the labelled held-out roads, and their number."""
+    error = F.pow(F.col("p_paved") - F.col("known_paved").cast("double"), 2)
+    return tuple(predictions.where("held_out").agg(F.avg(error), F.count(error)).first())
+
+
+def _roads(lines: DataFrame) -> DataFrame:
     surface = folded("surface")
     known = F.when(F.every(surface.isin(*PAVED)), True).when(F.every(surface.isin(*UNPAVED)), False)
     traits = F.array(
-        F.concat(F.lit("class="), F.min(F.regexp_replace(folded("highway"), r"_link\z", ""))),
         *(F.concat(F.lit(f"{name}="), F.min(folded(name))) for name in _BY_VALUE),
         *(F.when(F.count(name) > 0, name) for name in _BY_PRESENCE),
     )
-    roads, measured = stage_measured(
+    return (
         lines.where("highway IS NOT NULL AND osm_id IS NOT NULL")
         .groupBy("osm_id")
         .agg(
             known.alias("known_paved"),
+            F.min(road_class()).alias("road_class"),
             F.array_compact(traits).alias("traits"),
             F.log1p(F.max(geometry.planar_length()) * 1000).alias("log_length"),
         )
         .withColumn("held_out", F.col("osm_id") % HOLD_OUT_EVERY == 0)
-        .withColumn("label", F.expr("if(held_out, NULL, double(known_paved))")),
-        "roads",
-        n_labelled=F.count("label"),
-        share=F.avg("label"),
+        .withColumn("label", F.expr("if(held_out, NULL, double(known_paved))"))
     )
-    share, output = measured["share"], ["osm_id", "known_paved", "held_out"]
-    if share in (None, 0.0, 1.0):
-        return roads.select(*output, F.lit(0.5 if share is None else share).alias("p_paved"))
 
-    training = roads.where("label IS NOT NULL")
+
+def _with_class_share(roads: DataFrame, overall: float) -> DataFrame:
+    """A rare class leans towards the overall share, the more so the less the classes differ (Bühlmann, 1967)."""
+    classes, variance = stage_measured(
+        roads.where("label IS NOT NULL").groupBy("road_class").agg(F.count("*").alias("n"), F.avg("label").alias("p")),
+        "classes",
+        within=F.expr("sum(n * p * (1 - p))"),
+        between=F.sum(F.col("n") * (F.col("p") - overall) ** 2),
+    )
+    trust = F.col("n") * variance["between"] / (F.col("n") * variance["between"] + variance["within"])
+    shares = classes.select("road_class", (overall + trust * (F.col("p") - overall)).alias("class_share"))
+    return roads.join(shares, "road_class", "left").fillna({"class_share": overall})
+
+
+def _correction(training: DataFrame, n_labelled: int) -> Column:
+    """Fit what the class shares leave unexplained, in one pass, and return the fit as an expression."""
     commonest = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     vocabulary = [row.trait for row in commonest.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
     flags = F.transform(string_array(vocabulary), lambda trait: F.array_contains("traits", trait).cast("double"))
     inputs = F.array_append(flags, F.col("log_length"))
-    learner = LogisticRegression(regParam=_PRIOR_ROADS / measured["n_labelled"], maxIter=30, tol=1e-4)
-    model = learner.fit(training.select("label", array_to_vector(inputs).alias("features")))
+    examples = training.select(F.expr("label - class_share AS label"), array_to_vector(inputs).alias("features"))
+    model = LinearRegression(regParam=_RIDGE_ROADS / n_labelled, solver="normal").fit(examples)
     terms = F.zip_with(inputs, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
-    log_odds = geometry.total(terms, lambda term: term) + model.intercept
-    return roads.select(*output, (1 / (1 + F.exp(-log_odds))).alias("p_paved"))
-
-
-def held_out_error(predictions: DataFrame) -> tuple[float | None, int]:
-    """The mean squared error on the labelled held-out roads, and their number."""
-    error = F.pow(F.col("p_paved") - F.col("known_paved").cast("double"), 2)
-    return tuple(predictions.where("held_out").agg(F.avg(error), F.count(error)).first())
+    return geometry.total(terms, lambda term: term) + model.intercept

@@ -74,12 +74,17 @@ def by_theme(features: DataFrame, themes: Column) -> DataFrame:
     return unpack_tags(union_datasets(themed))
 
 
+def road_class() -> Column:
+    """The ``highway`` value in plain form. A slip road is of the class of the road that it serves."""
+    return F.regexp_replace(folded("highway"), r"_link\z", "")
+
+
 def road_hierarchy(features: DataFrame, lowest_level: int = len(ROAD_CLASSES)) -> DataFrame:
     """The roads down to ``lowest_level``, with ``road_class``, ``road_level`` from 1 and a track's ``track_grade``."""
     grade = F.regexp_extract("tracktype", r"\Agrade([1-5])\z", 1).try_cast("int")
     return (
         features.where("highway IS NOT NULL")
-        .withColumn("road_class", F.regexp_replace(folded("highway"), r"_link\z", ""))
+        .withColumn("road_class", road_class())
         .withColumns(
             {
                 "road_level": F.array_position(string_array(ROAD_CLASSES), F.col("road_class")).cast("int"),

@@ -7,7 +7,7 @@ from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags, ref_text, tag_text
 from mapslice.jobs import sync
-from mapslice.jobs.mirror import CLEAN_INTERVAL, ELEMENT_TABLES, FEATURE_TABLES, Mirror, datasets_in, progress_of
+from mapslice.jobs.mirror import CLEAN_INTERVAL, FEATURE_TABLES, Mirror, Progress, datasets_in, progress_of
 from mapslice.operators import changes, cleanup, cut, features, hierarchy
 from mapslice.operators.boundaries import select_boundaries, with_boundary_names
 from mapslice.operators.elements import TYPED_KEY, Elements
@@ -110,9 +110,7 @@ def cleanup_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     elements = read_elements(spark, data_dir)
     datasets = datasets_in(elements.stacked())
     mirror = Mirror(spark, new_folder(spark, "mirror"), with_features=False)
-    mirror.store.compact(
-        dict.fromkeys(datasets, {}), instead=dict(zip(ELEMENT_TABLES, cleanup.prune_orphans(elements)))
-    )
+    mirror.load(elements, dict.fromkeys(datasets, Progress()), prune=datasets)
     before = elements.stacked().groupBy("dataset").agg(
         F.expr("count_if(element_type = 'way') AS ways"), F.expr("count_if(element_type = 'relation') AS relations")
     )

@@ -1,12 +1,12 @@
 """Decoding landed snapshots and diffs into rows. A file counts whole or not at all, and a bad one stops nothing.
 
-A snapshot is split into its blocks, which are dealt out to all tasks, so one huge file is read in parallel. Gzip
+A snapshot is split into byte ranges, which are dealt out to all tasks, so one huge file is read in parallel. Gzip
 cannot be split, so a diff is one task's work. Next to elements, decoding gives *receipts*: rows without an
 ``element_type`` that hold the ``n_elements`` found, or the ``error``.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,10 +33,10 @@ DECODED_SCHEMA = schema.ddl(
         "error": "string",
     }
 )
-_WORK = {**_ORIGIN, "file_kind": "string", "location": "string"}
-_BLOCK_SCHEMA = schema.ddl({**_WORK, "offset": "bigint", "length": "bigint", "error": "string"})
 
-_TASK_BYTES = 32 << 20
+SPLIT_SETTING = "spark.mapslice.snapshotSplitBytes"
+DEFAULT_SPLIT_BYTES = 16 << 20
+
 _HELD_BYTES = 128 << 20
 _LOGGED_ERRORS = 100
 
@@ -56,7 +56,7 @@ def read_snapshots(landing: Landing) -> Decoded:
 
 def read_diffs(landing: Landing) -> Decoded:
     """Changes with their ``seq``, their ``op`` and their position ``change_no`` in the file."""
-    return _settle(decode_work(_spread(landing, landing.files.where("file_kind = 'diff'").select(*_WORK))))
+    return decode(landing.where("file_kind = 'diff'"))
 
 
 def decode(landing: Landing) -> Decoded:
@@ -72,21 +72,20 @@ def check_files(landing: Landing, quarantine: str | None = None) -> DataFrame:
 
 
 def decode_work(work: DataFrame, quarantine: str | None = None, receipts_only: bool = False) -> DataFrame:
-    """Elements and receipts for rows that each name a diff file or a snapshot block. ``work`` may be a stream."""
+    """Elements and receipts for rows that each name a diff file or a range of a snapshot. ``work`` may be a stream."""
     layout = arrow_schema(DECODED_SCHEMA)
     return work.mapInArrow(partial(_decode, layout, quarantine, receipts_only), DECODED_SCHEMA)
 
 
 def _split_up(landing: Landing) -> DataFrame:
-    listed = landing.files.select(*_WORK)
-    blocks = listed.where("file_kind = 'snapshot'").transform(partial(_spread, landing))
-    blocks = blocks.mapInArrow(partial(_find_blocks, arrow_schema(_BLOCK_SCHEMA)), _BLOCK_SCHEMA)
-    return _spread(landing, blocks.unionByName(listed.where("file_kind = 'diff'"), allowMissingColumns=True))
-
-
-def _spread(landing: Landing, work: DataFrame) -> DataFrame:
-    by = [name for name in ("path", "offset") if name in work.columns]
-    return work.repartition(task_count(work.sparkSession, landing.n_bytes / _TASK_BYTES), *by)
+    spark = landing.files.sparkSession
+    step = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
+    return (
+        landing.files.where("file_kind != 'other'")
+        .selectExpr("*", f"explode(sequence(0, if(file_kind = 'snapshot', n_bytes, 0), {step})) AS start")
+        .selectExpr(*_ORIGIN, "file_kind", "location", "start", f"start + {step} AS end")
+        .repartition(task_count(spark, landing.n_bytes / step))
+    )
 
 
 def _settle(decoded: DataFrame) -> Decoded:
@@ -107,51 +106,41 @@ def _settle(decoded: DataFrame) -> Decoded:
     return Decoded(rows.join(errors, "path", "left_anti"), receipts)
 
 
-def _find_blocks(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for the file itself, which becomes its receipt, and one for each of its blocks."""
-    for batch in batches:
-        for file in batch.to_pylist():
-            with files.open_file(file["location"]) as stream:
-                try:
-                    rows = [file, *({**file, "offset": at, "length": size} for at, size in pbf.find_blocks(stream))]
-                except pbf.ERRORS as error:
-                    rows = [{**file, "error": _reason(error)}]
-            yield pa.RecordBatch.from_pylist(rows, layout)
-
-
 def _decode(
     layout: pa.Schema, quarantine: str | None, receipts_only: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         receipts = []
         for item in batch.to_pylist():
-            # Rows are held back until the item has proved readable. One too large for that is decoded twice.
-            held, n_bytes, n_elements, error = [], 0, 0, item.get("error")
+            n_elements, error = 0, None
             try:
-                for rows in _element_batches(layout, item):
-                    n_bytes, n_elements = n_bytes + rows.get_total_buffer_size(), n_elements + len(rows)
-                    if n_bytes <= _HELD_BYTES:
-                        held.append(rows)
+                for rows in (_whole_diff if item["file_kind"] == "diff" else _element_batches)(layout, item):
+                    n_elements += len(rows)
+                    if not receipts_only:
+                        yield rows
             except (*pbf.ERRORS, *osc.ERRORS) as failure:
-                error = _reason(failure)
+                n_elements, error = None, f"{type(failure).__name__}: {failure}"
             if error and quarantine:
                 quarantine_file(item["location"], item["path"], error, quarantine)
-            if not error and not receipts_only:
-                yield from held if n_bytes <= _HELD_BYTES else _element_batches(layout, item)
-            receipts.append({**item, "n_elements": None if error else n_elements, "error": error})
+            receipts.append({**item, "n_elements": n_elements, "error": error})
         yield pa.RecordBatch.from_pylist(receipts, layout)
 
 
+def _whole_diff(layout: pa.Schema, item: dict) -> Iterable[pa.RecordBatch]:
+    """A diff's rows, held back until its end has proved readable. One too large to hold is decoded twice."""
+    held, n_bytes = [], 0
+    for rows in _element_batches(layout, item):
+        n_bytes += rows.get_total_buffer_size()
+        if n_bytes <= _HELD_BYTES:
+            held.append(rows)
+    return held if n_bytes <= _HELD_BYTES else _element_batches(layout, item)
+
+
 def _element_batches(layout: pa.Schema, item: dict) -> Iterator[pa.RecordBatch]:
-    is_diff = item["file_kind"] == "diff"
-    if not is_diff and item["offset"] is None:
-        return
+    origin, is_diff = {name: item[name] for name in _ORIGIN}, item["file_kind"] == "diff"
     with files.open_file(item["location"]) as stream:
-        groups = (
-            osc.decode_diff(stream) if is_diff else pbf.decode_block(stream.read_at(item["length"], item["offset"]))
-        )
-        for columns in groups:
-            values, size = {**{name: item[name] for name in _ORIGIN}, **columns}, len(columns["id"])
+        for columns in osc.decode_diff(stream) if is_diff else pbf.decode_range(stream, item["start"], item["end"]):
+            values, size = origin | columns, len(columns["id"])
             yield pa.record_batch([_column(values.get(field.name), field.type, size) for field in layout], layout)
 
 
@@ -161,7 +150,3 @@ def _column(value, kind: pa.DataType, size: int) -> pa.Array:
     if isinstance(value, str | int):
         return pa.repeat(pa.scalar(value, kind), size)
     return value.cast(kind) if isinstance(value, pa.Array) else pa.array(value, kind)
-
-
-def _reason(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"

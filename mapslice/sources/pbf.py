@@ -1,12 +1,14 @@
-"""The OSM PBF format: finding a file's blocks without reading them, and decoding one block to Arrow.
+"""The OSM PBF format: decoding the blocks in a byte range of a file to Arrow.
 
-A block holds a few thousand elements and stands on its own, so blocks are the unit of work. The elements of a block
+A block holds a few thousand elements and stands on its own, so a file can be split anywhere. The elements of a block
 are decoded side by side with numpy, not one after another.
 """
 
 import lzma
+import re
 import zlib
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -18,53 +20,81 @@ ERRORS = (ValueError, LookupError, TypeError, OverflowError, zlib.error, lzma.LZ
 
 _MAX_HEADER_BYTES, _MAX_BLOCK_BYTES = 64 << 10, 32 << 20
 _FEATURES = {b"OsmSchema-V0.6", b"DenseNodes"}
+# How a data block starts: the header's length, its type, and the key of its next field.
+_BLOCK_START, _BLOCK_START_BYTES = re.compile(rb"\x00\x00..\x0a\x07OSMData[\x12\x18]", re.DOTALL), 14
+_SEARCH_BYTES = 1 << 20
 _VARINT, _DELIMITED = 0, 2
 _FIXED_BYTES = {1: 8, 5: 4}
 
+# The field numbers of the format's messages. Nodes, dense nodes, ways and relations share theirs where they can.
+_HEADER = SimpleNamespace(type=1, datasize=3, required_features=4)
+_BLOB = SimpleNamespace(raw=1, zlib=3, lzma=4)
+_BLOCK = SimpleNamespace(strings=1, group=2, granularity=17, date_granularity=18, lat_offset=19, lon_offset=20)
+_GROUP = SimpleNamespace(node=1, dense=2, way=3, relation=4)
+_ELEMENT = SimpleNamespace(id=1, keys=2, values=3, info=4, dense_info=5, lat=8, lon=9, keys_values=10)
+_LIST = SimpleNamespace(nodes=8, roles=8, member_ids=9, member_types=10)
+_INFO = SimpleNamespace(version=1, timestamp=2, uid=4)
+_BLOCK_DEFAULTS = {_BLOCK.granularity: 100, _BLOCK.date_granularity: 1000, _BLOCK.lat_offset: 0, _BLOCK.lon_offset: 0}
 
-def find_blocks(stream: pa.NativeFile) -> list[tuple[int, int]]:
-    """The offset and length of each data block. Only the short headers between blocks are read."""
-    blocks, at, size = [], 0, stream.size()
+
+def decode_range(stream: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
+    """The columns of the elements from the first block that is recognisable at ``start`` to the first at ``end``.
+
+    Adjoining ranges thus share out a file's blocks without looking at each other's bytes, and between them they
+    follow its chain of headers from the first byte to the last.
+    """
+    size = stream.size()
     if not size:
         raise ValueError("the file is empty")
-    while at < size:
-        start = at + 4 + int.from_bytes(stream.read_at(4, at), "big")
-        if start > min(size, at + _MAX_HEADER_BYTES):
+    at = start and _next_block(stream, start, end)
+    while at < size and not (at >= end and _BLOCK_START.match(stream.read_at(_BLOCK_START_BYTES, at))):
+        body = at + 4 + int.from_bytes(stream.read_at(4, at), "big")
+        if body > min(size, at + _MAX_HEADER_BYTES):
             raise ValueError(f"no block header at byte {at}")
-        header = dict(_fields(stream.read_at(start - at - 4, at + 4)))
-        kind, length = header[1], header[3]
-        if length > min(size - start, _MAX_BLOCK_BYTES):
+        header = dict(_fields(stream.read_at(body - at - 4, at + 4)))
+        kind, length = header[_HEADER.type], header[_HEADER.datasize]
+        if not 0 <= length <= min(size - body, _MAX_BLOCK_BYTES):
             raise ValueError(f"the block at byte {at} is cut off")
         if kind == b"OSMHeader":
-            required = {value for number, value in _fields(_inflate(stream.read_at(length, start))) if number == 4}
-            if required - _FEATURES:
-                raise ValueError(f"unsupported features {sorted(required - _FEATURES)}")
+            _check_features(_inflate(stream.read_at(length, body)))
         elif at == 0:
             raise ValueError("the file header is missing")
         elif kind == b"OSMData":
-            blocks.append((start, length))
-        at = start + length
-    return blocks
+            yield from _decode_block(_inflate(stream.read_at(length, body)))
+        at = body + length
+
+
+def _next_block(stream: pa.NativeFile, start: int, end: int) -> int:
+    """Where the first data block from ``start`` on begins; at or beyond ``end`` if the range has none."""
+    for at in range(start, min(end, stream.size()), _SEARCH_BYTES):
+        if found := _BLOCK_START.search(stream.read_at(_SEARCH_BYTES + _BLOCK_START_BYTES, at)):
+            return at + found.start()
+    return stream.size()
+
+
+def _check_features(header: bytes) -> None:
+    if unknown := {value for number, value in _fields(header) if number == _HEADER.required_features} - _FEATURES:
+        raise ValueError(f"unsupported features {sorted(unknown)}")
 
 
-def decode_block(blob: bytes) -> Iterator[dict]:
+def _decode_block(block: bytes) -> Iterator[dict]:
     """The columns of each group of elements in a block."""
-    entries = list(_fields(_inflate(blob)))
-    settings = {17: 100, 18: 1000, 19: 0, 20: 0, **dict(entries)}
-    strings = pa.array([text for _, text in _fields(settings[1])], pa.binary()).cast(pa.string())
-    for group in (value for number, value in entries if number == 2):
+    entries = list(_fields(block))
+    settings = _BLOCK_DEFAULTS | dict(entries)
+    strings = pa.array([text for _, text in _fields(settings[_BLOCK.strings])], pa.binary()).cast(pa.string())
+    for group in (value for number, value in entries if number == _BLOCK.group):
         members: dict[int, list[bytes]] = {}
         for number, message in _fields(group):
             members.setdefault(number, []).append(message)
-        decoded = [_dense_nodes(message, strings) for message in members.get(2, [])]
-        for number, kind in ((1, "node"), (3, "way"), (4, "relation")):
-            if number in members:
-                decoded.append(_listed_elements(kind, _Messages.of(members[number]), strings))
+        decoded = [_dense_nodes(message, strings) for message in members.get(_GROUP.dense, [])]
+        for kind in schema.ELEMENT_TYPES:
+            if messages := members.get(getattr(_GROUP, kind)):
+                decoded.append(_listed_elements(kind, _Messages.of(messages), strings))
         for columns in decoded:
-            for axis, origin in (("lat", settings[19]), ("lon", settings[20])):
+            for axis, origin in (("lat", _BLOCK.lat_offset), ("lon", _BLOCK.lon_offset)):
                 if axis in columns:
-                    columns[axis] = (origin + settings[17] * columns[axis]) / 1e9
-            micros = columns["edited_at"] * settings[18] * 1000
+                    columns[axis] = (settings[origin] + settings[_BLOCK.granularity] * columns[axis]) / 1e9
+            micros = columns["edited_at"] * settings[_BLOCK.date_granularity] * 1000
             yield {
                 **columns,
                 "version": pa.array(columns["version"], mask=columns["version"] <= 0),
@@ -75,16 +105,17 @@ def decode_block(blob: bytes) -> Iterator[dict]:
 
 def _dense_nodes(message: bytes, strings: pa.Array) -> dict:
     dense = dict(_fields(message))
-    info = dict(_fields(dense.get(5, b"")))
+    info = dict(_fields(dense.get(_ELEMENT.dense_info, b"")))
 
     def numbers(packed: bytes) -> np.ndarray:
         return _varints(np.frombuffer(packed, np.uint8))
 
-    ids, lat, lon = (np.cumsum(_signed(numbers(dense.get(number, b"")))) for number in (1, 8, 9))
+    steps = (numbers(dense.get(field, b"")) for field in (_ELEMENT.id, _ELEMENT.lat, _ELEMENT.lon))
+    ids, lat, lon = (np.cumsum(_signed(column)) for column in steps)
     zeros = bytes(len(ids))
-    version, moment, uid = (numbers(info.get(number) or zeros) for number in (1, 2, 4))
+    version, moment, uid = (numbers(info.get(field) or zeros) for field in (_INFO.version, _INFO.timestamp, _INFO.uid))
     # Keys and values alternate, and a 0 in the place of a key ends a node. A 0 after an odd run is a value.
-    entries = numbers(dense.get(10) or zeros)
+    entries = numbers(dense.get(_ELEMENT.keys_values) or zeros)
     stops = np.flatnonzero(entries == 0)
     stops = stops[np.diff(stops, prepend=-1) % 2 == 1]
     pairs = np.delete(entries, stops)
@@ -101,24 +132,25 @@ def _dense_nodes(message: bytes, strings: pa.Array) -> dict:
 
 
 def _listed_elements(kind: str, elements: "_Messages", strings: pa.Array) -> dict:
-    info = elements.nested(4)
-    (keys, n_tags), (values, _) = elements.packed(2), elements.packed(3)
+    info = elements.nested(_ELEMENT.info)
+    (keys, n_tags), (values, _) = elements.packed(_ELEMENT.keys), elements.packed(_ELEMENT.values)
     columns = {
         "element_type": kind,
-        "id": elements.number(1),
-        "version": info.number(1),
-        "edited_at": info.number(2),
-        "uid": info.number(4),
+        "id": elements.number(_ELEMENT.id),
+        "version": info.number(_INFO.version),
+        "edited_at": info.number(_INFO.timestamp),
+        "uid": info.number(_INFO.uid),
         "tags": _tags(strings, keys, values, n_tags),
     }
     if kind == "node":
-        return {**columns, **{name: _signed(elements.number(n)) for name, n in (("id", 1), ("lat", 8), ("lon", 9))}}
-    steps, counts = elements.packed(8 if kind == "way" else 9)
+        return columns | {name: _signed(elements.number(getattr(_ELEMENT, name))) for name in ("id", "lat", "lon")}
+    steps, counts = elements.packed(_LIST.nodes if kind == "way" else _LIST.member_ids)
     running = offsets(_signed(steps))
     refs = running[1:] - np.repeat(running[offsets(counts)[:-1]], counts)
     if kind == "way":
         return {**columns, "nodes": nest(pa.array(refs), counts)}
-    types, roles = pa.array(schema.ELEMENT_TYPES).take(elements.packed(10)[0]), strings.take(elements.packed(8)[0])
+    types = pa.array(schema.ELEMENT_TYPES).take(elements.packed(_LIST.member_types)[0])
+    roles = strings.take(elements.packed(_LIST.roles)[0])
     return {**columns, "members": nest(struct_of(type=types, ref=refs, role=roles), counts)}
 
 
@@ -130,10 +162,10 @@ def _tags(strings: pa.Array, keys: np.ndarray, values: np.ndarray, counts: np.nd
 
 def _inflate(blob: bytes) -> bytes:
     parts = dict(_fields(blob))
-    if 1 in parts:
-        return parts[1]
-    inflater, packed = (lzma.LZMADecompressor(), parts[4]) if 4 in parts else (zlib.decompressobj(), parts[3])
-    content = inflater.decompress(packed, _MAX_BLOCK_BYTES)
+    if _BLOB.raw in parts:
+        return parts[_BLOB.raw]
+    inflater = lzma.LZMADecompressor() if _BLOB.lzma in parts else zlib.decompressobj()
+    content = inflater.decompress(parts.get(_BLOB.lzma) or parts[_BLOB.zlib], _MAX_BLOCK_BYTES)
     if not inflater.eof:
         raise ValueError("a compressed block is cut off or too large")
     return content

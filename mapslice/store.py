@@ -1,17 +1,19 @@
 """Parquet tables that change together, dataset by dataset, or not at all.
 
-Nothing is overwritten. A commit writes new ``<table>/commit=...`` folders and then publishes one small JSON record
-that lists, per dataset, its progress and the folders of each table. A run that stops before that has changed
+Nothing is overwritten. A commit writes new ``<table>/commit=.../holds=...`` folders and then publishes one small JSON
+record that lists, per dataset, its progress and the folders of each table. A run that stops before that has changed
 nothing. The first folder of a list holds all the dataset's rows; later ones are patches, which keeps the cost of a
 daily update in line with the size of the diff. A store has one writer at a time.
 """
 
 import json
+import math
 import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from mapslice.runtime import literal_table, run_together, union_all
 
 # A commit of more datasets than this shares its folders among them, so that small areas do not become tiny files.
 MAX_FOLDERS = 8
+# Compaction aims at files of the first size, and goes down to the second to give every core some work.
+_TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 256 << 20, 2 << 20
 
 
 @dataclass(frozen=True)
@@ -50,26 +54,30 @@ class Store:
 
     def read(self, table: str, datasets: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table. Only the folders of the datasets asked for are read."""
-        return self._read(table, datasets).drop("_place")
+        return self._read(table, self._folders(table, datasets)).drop("_place")
 
-    def replace(self, rows: Mapping[str, DataFrame], progress: Mapping[str, dict], ranged: bool = False) -> None:
-        """Create or replace the given tables of the datasets in ``progress``, leaving other datasets alone.
-
-        With ``ranged``, each file covers its own range of the table's order, at the price of a sampling pass.
-        """
-        self._commit(rows, progress, is_patch=False, ranged=ranged)
+    def replace(self, rows: Mapping[str, DataFrame], progress: Mapping[str, dict]) -> None:
+        """Create or replace the given tables of the datasets in ``progress``, leaving other datasets alone."""
+        self._commit(rows, progress)
 
     def update(self, patches: Mapping[str, DataFrame], progress: Mapping[str, dict]) -> None:
         """Apply a :func:`patch` to each of the given tables of the datasets in ``progress``."""
-        self._commit(patches, progress, is_patch=True, ranged=False)
+        self._commit(patches, progress, is_patch=True)
 
     def compact(self, progress: Mapping[str, dict], instead: Mapping[str, DataFrame] | None = None) -> None:
-        """Rewrite the datasets in ``progress`` into few, ordered files.
+        """Rewrite the datasets in ``progress`` into few files, each with its own range of the table's order.
 
         No row changes, except in the tables whose new rows are given ``instead``.
         """
-        rows = {table: self._read(table, progress) for table in self.tables.keys() - (instead or {}).keys()}
-        self.replace({**rows, **(instead or {})}, progress, ranged=True)
+        rows, n_ranges = dict(instead or {}), {}
+        for table in self.tables:
+            folders = self._folders(table, progress)
+            if table not in rows:
+                rows[table] = self._read(table, folders)
+            sizes = self._file_sizes(table, folders)
+            busy = min(self.spark.sparkContext.defaultParallelism, len(sizes), sum(sizes) / _SMALLEST_FILE_BYTES)
+            n_ranges[table] = math.ceil(max(sum(sizes) / _TARGET_FILE_BYTES, busy))
+        self._commit(rows, progress, n_ranges=n_ranges)
 
     def compact_fragmented(self, max_patches: int = 16) -> None:
         """Compact the datasets in which some table has more than ``max_patches`` patches, so that reads stay cheap."""
@@ -89,18 +97,18 @@ class Store:
         the owner's retention rules.
         """
         in_use = {
-            files.join(self.root, table, version)
+            files.join(self.root, table, commit)
             for entry in self._head()[1].values()
             for table, folders in entry["tables"].items()
-            for version, _ in folders
+            for commit, _ in folders
         }
         for folder in self._written:
             if folder.path not in in_use:
                 folder.remove()
         present = (
-            files.join(self.root, table, version)
+            files.join(self.root, table, commit)
             for table in self.tables
-            for version in files.list_names(files.join(self.root, table))
+            for commit in files.list_names(files.join(self.root, table))
         )
         return [path for path in present if path not in in_use]
 
@@ -111,54 +119,75 @@ class Store:
             return 0, {}
         return int(names[-1].removesuffix(".json")), json.loads(files.read_bytes(files.join(folder, names[-1])))
 
-    def _read(self, table: str, datasets: Collection[str] | None) -> DataFrame:
-        spec = self.tables[schema.one_of(table, self.tables, "table")]
+    def _folders(self, table: str, datasets: Collection[str] | None) -> dict[str, list]:
+        """Per dataset, the ``(commit, holder)`` of each of its folders of a table, oldest first."""
+        schema.one_of(table, self.tables, "table")
         entries = self._head()[1]
         chosen = entries.keys() if datasets is None else entries.keys() & set(datasets)
-        folders = {dataset: entries[dataset]["tables"].get(table, []) for dataset in sorted(chosen)}
+        return {dataset: entries[dataset]["tables"].get(table, []) for dataset in sorted(chosen)}
+
+    def _file_sizes(self, table: str, folders: Mapping[str, list]) -> list[int]:
+        wanted = {(commit, f"holds={holder}") for own in folders.values() for commit, holder in own}
+        return [
+            size
+            for commit in {commit for commit, _ in wanted}
+            for name in files.list_names(files.join(self.root, table, commit))
+            if (commit, unquote(name)) in wanted
+            for size in files.file_sizes(files.join(self.root, table, commit, name))
+        ]
+
+    def _read(self, table: str, folders: Mapping[str, list]) -> DataFrame:
+        key = self.tables[table].key
         rows = self._scan(table, folders).where("_removed IS NULL")
-        if patches := {dataset: got[1:] for dataset, got in folders.items() if got[1:]}:
-            later = self._scan(table, patches).selectExpr(
-                *(f"{name} AS later_{name}" for name in (*spec.key, "commit"))
-            )
-            supersedes = " AND ".join([*(f"{name} = later_{name}" for name in spec.key), "`commit` < later_commit"])
+        if patches := {dataset: own[1:] for dataset, own in folders.items() if own[1:]}:
+            later = self._scan(table, patches).selectExpr(*(f"{name} AS later_{name}" for name in (*key, "commit")))
+            supersedes = " AND ".join([*(f"{name} = later_{name}" for name in key), "`commit` < later_commit"])
             rows = rows.join(later, F.expr(supersedes), "left_anti")
         return rows.drop("_removed", "commit", "holds")
 
     def _scan(self, table: str, folders: Mapping[str, list]) -> DataFrame:
         fields = {**self.tables[table].fields, "_removed": "boolean", "commit": "string", "holds": "string"}
-        versions: dict[str, dict[str, str]] = {}
-        for dataset, got in folders.items():
-            for version, holder in got:
-                versions.setdefault(version, {})[dataset] = holder
-        if not versions:
+        commits: dict[str, dict[str, str]] = {}
+        for dataset, own in folders.items():
+            for commit, holder in own:
+                commits.setdefault(commit, {})[dataset] = holder
+        if not commits:
             return literal_table(self.spark, [], schema.ddl({**fields, "_place": "bigint"}))
         live = [
-            (F.col("commit") == version.partition("=")[2])
+            (F.col("commit") == commit.removeprefix("commit="))
             & is_in("holds", sorted(set(holders.values())))
             & is_in("dataset", holders)
-            for version, holders in versions.items()
+            for commit, holders in commits.items()
         ]
         base = files.join(self.root, table)
         return (
             self.spark.read.schema(schema.ddl(fields))
             .option("basePath", base)
-            .parquet(*(files.join(base, version) for version in versions))
+            .parquet(*(files.join(base, commit) for commit in commits))
             .where(reduce(or_, live))
             .selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS _place")
         )
 
-    def _commit(self, rows: Mapping[str, DataFrame], progress: Mapping[str, dict], is_patch: bool, ranged: bool):
+    def _commit(
+        self,
+        rows: Mapping[str, DataFrame],
+        progress: Mapping[str, dict],
+        is_patch: bool = False,
+        n_ranges: Mapping[str, int] | None = None,
+    ) -> None:
         if not progress:
             return
         number, entries = self._head()
-        label = f"{number + 1:010d}"
-        shared = len(progress) > MAX_FOLDERS
+        label, is_shared = f"{number + 1:010d}", len(progress) > MAX_FOLDERS
         folders = {table: files.OwnFolder(files.join(self.root, table), f"commit={label}") for table in rows}
         self._written += folders.values()
-        run_together(self.spark, [partial(self._write, t, rows[t], folders[t].path, shared, ranged) for t in rows])
+        writes = [
+            partial(_write, rows[table], self.tables[table], folder.path, is_shared, (n_ranges or {}).get(table))
+            for table, folder in folders.items()
+        ]
+        run_together(self.spark, writes)
         for dataset, value in progress.items():
-            holder = f"group-{zlib.crc32(dataset.encode()) % MAX_FOLDERS}" if shared else f"only-{dataset}"
+            holder = f"group-{zlib.crc32(dataset.encode()) % MAX_FOLDERS}" if is_shared else f"only-{dataset}"
             stored = entries.get(dataset, {}).get("tables", {})
             for table, folder in folders.items():
                 stored[table] = (stored.get(table, []) if is_patch else []) + [[folder.name, holder]]
@@ -167,15 +196,16 @@ class Store:
             raise RuntimeError(f"another writer committed to {self.root} meanwhile; nothing was changed")
         files.write_bytes(files.join(self.root, "commits", f"{label}.json"), json.dumps(entries).encode())
 
-    def _write(self, table: str, rows: DataFrame, path: str, shared: bool, ranged: bool) -> None:
-        spec = self.tables[table]
-        holder = f"concat('group-', crc32(dataset) % {MAX_FOLDERS})" if shared else "concat('only-', dataset)"
-        by_folder = ["holds", *spec.folder_columns]
-        order = [F.expr(sql) for sql in (*by_folder, "dataset", *spec.order)]
-        rows = rows.withColumn("holds", F.expr(holder))
-        if ranged:
-            # The row's old place breaks ties, so that even a mass of equal rows is split among tasks.
-            rows = rows.repartitionByRange(*order, *({"_place"} & set(rows.columns)))
-        else:
-            rows = rows.hint("rebalance", *by_folder)
-        rows.drop("_place").sortWithinPartitions(*order).write.partitionBy(*by_folder).parquet(path)
+
+def _write(rows: DataFrame, table: Table, path: str, is_shared: bool, n_ranges: int | None) -> None:
+    holder = f"concat('group-', crc32(dataset) % {MAX_FOLDERS})" if is_shared else "concat('only-', dataset)"
+    by_folder = ["holds", *table.folder_columns]
+    order = [F.expr(sql) for sql in (*by_folder, "dataset", *table.order)]
+    rows = rows.withColumn("holds", F.expr(holder))
+    if n_ranges:
+        # The row's old place breaks ties, so that even a mass of equal rows is split among tasks.
+        rows = rows.repartitionByRange(n_ranges, *order, *({"_place"} & set(rows.columns)))
+    else:
+        # Rebalancing gathers a small dataset into one file and splits a large one among many tasks.
+        rows = rows.hint("rebalance", *by_folder)
+    rows.drop("_place").sortWithinPartitions(*order).write.partitionBy(*by_folder).parquet(path)

@@ -43,6 +43,17 @@ def test_snapshot_elements_come_back_as_written(spark, tmp_path, plain):
     )
 
 
+def test_a_snapshot_is_split_anywhere_and_one_bad_block_spoils_all_of_it(spark, tmp_path, settings):
+    settings({downloads.SPLIT_SETTING: 97})
+    blocks = [[node(100 * block + n, 1, 2, note="OSMData") for n in range(block % 7 * 5 + 1)] for block in range(30)]
+    sound = snapshot(*blocks, compress=False)
+    middle = sound.index(b"OSMData\x18", len(sound) // 2)
+    damaged = sound[: middle - 6] + b"\xff" * 20 + sound[middle + 14 :]
+    folder = write_tables(tmp_path, landed_files=[landed("sound", None, sound), landed("damaged", None, damaged)])
+    found = catalog()["read_snapshot"](spark, folder).select("area", "id")
+    assert_same_rows(found, [("sound", element["id"]) for block in blocks for element in block])
+
+
 def test_diff_text_is_unescaped_but_not_trimmed(spark, tmp_path):
     body = """
         <modify><relation id="1" version="2" timestamp="2021-03-01T12:00:00Z" uid="0">

@@ -1,89 +1,125 @@
-"""Every ready-made query on the sample tables, against its SQL, a brute-force version, or its error bounds."""
+"""Every ready-made query against its SQL, a brute-force version, or its error bounds.
+
+Each runs on the sample tables and on a small, deliberately dirty map that is built here.
+"""
 
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 
 from mapslice import schema
 from mapslice.plans import catalog, sql
 from tests.brute_force import planar
 from tests.brute_force.queries import Expected
+from tests.builders import write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.dirty_map import DirtyMap
 
 QUERIES = catalog()
 
 
+@pytest.fixture(scope="module", params=["sample", "dirty"])
+def folder(request, spark, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    return write_tables(tmp_path_factory.mktemp("dirty"), **DirtyMap(seed=11).tables())
+
+
+@pytest.fixture(scope="module")
+def expected(folder) -> Expected:
+    return Expected(folder)
+
+
 @pytest.fixture(scope="module")
-def expected(data_dir) -> Expected:
-    return Expected(data_dir)
+def outcomes(request, spark, folder) -> dict[str, Future]:
+    """The selected queries, run a few at a time: on tables this small, one alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda name: QUERIES[name](spark, folder).toArrow(), name) for name in set(selected)}
+
+
+@pytest.fixture
+def result(outcomes, name) -> pa.Table:
+    return outcomes[name].result()
+
+
+def of_query(name: str):
+    return pytest.mark.parametrize("name", [name])
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, wanted = QUERIES[name](spark, data_dir), run_sql(sql.statement(name), data_dir)
-    assert result.columns == wanted.column_names
+def test_query_equals_its_sql(folder, name, result):
+    wanted = run_sql(sql.statement(name), folder)
+    assert result.column_names == wanted.column_names
     assert_same_rows(result, wanted)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Expected, name)])
-def test_query_equals_brute_force(spark, data_dir, expected, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), getattr(expected, name)())
+def test_query_equals_brute_force(expected, name, result):
+    assert_same_rows(result, getattr(expected, name)())
 
 
-def test_tag_cardinality_is_within_five_percent(spark, data_dir, expected):
+@of_query("approx_tag_cardinality")
+def test_tag_cardinality_is_within_five_percent(expected, result):
     values = {(layer, tag): [] for layer in schema.LAYERS for tag in schema.layer_tags(layer)}
     for row in expected.tables.rows:
         for tag, value in row.tags.items():
             values[row.layer, tag].append(value)
-    result = rows_of(QUERIES["approx_tag_cardinality"](spark, data_dir))
-    assert_same_rows([row[:3] for row in result], [(*key, len(found)) for key, found in values.items()])
-    for layer, tag, _, estimate in result:
+    rows = rows_of(result)
+    assert_same_rows([row[:3] for row in rows], [(*key, len(found)) for key, found in values.items()])
+    for layer, tag, _, estimate in rows:
         assert estimate == pytest.approx(len(set(values[layer, tag])), rel=0.05)
 
 
-def test_frequent_raw_tags_are_within_a_tenth_of_a_percent(spark, data_dir, expected):
-    result = {row[:3]: row[3:] for row in rows_of(QUERIES["approx_frequent_tags"](spark, data_dir))}
+@of_query("approx_frequent_tags")
+def test_frequent_raw_tags_are_within_a_tenth_of_a_percent(expected, result):
+    rows = {row[:3]: row[3:] for row in rows_of(result)}
     for kind in schema.ELEMENT_TYPES:
         counts = Counter((kind, *tag) for row in expected.tables.read(f"map_{kind}s") for tag in row["tags"] or ())
         total = counts.total()
-        assert {tag for tag, count in counts.items() if count >= 0.005 * total} <= result.keys()
-        for tag in (tag for tag in result if tag[0] == kind):
+        assert {tag for tag, count in counts.items() if count >= 0.005 * total} <= rows.keys()
+        for tag in (tag for tag in rows if tag[0] == kind):
             assert counts[tag] >= 0.004 * total
-            assert result[tag] == (pytest.approx(counts[tag], abs=0.001 * total), total)
+            assert rows[tag] == (pytest.approx(counts[tag], abs=0.001 * total), total)
 
 
-def test_area_quantiles_are_within_half_a_percent_by_rank(spark, data_dir, expected):
+@of_query("approx_area_quantiles")
+def test_area_quantiles_are_within_half_a_percent_by_rank(expected, result):
     areas = defaultdict(list)
     for row in expected.tables.layer("polygon"):
         kinds = [tag for tag in ("building", "boundary", "landuse", "natural", "leisure", "amenity") if tag in row.tags]
         if row.row["way_area"] is not None:
             areas[(*kinds, "other")[0]].append(row.row["way_area"])
-    result = rows_of(QUERIES["approx_area_quantiles"](spark, data_dir))
-    assert {kind: n_rows for kind, n_rows, *_ in result} == {kind: len(found) for kind, found in areas.items()}
-    for kind, n_rows, *estimates in result:
+    rows = rows_of(result)
+    assert {kind: n_rows for kind, n_rows, *_ in rows} == {kind: len(found) for kind, found in areas.items()}
+    for kind, n_rows, *estimates in rows:
         for share, estimate in zip((0.1, 0.5, 0.99), estimates):
             ranks = [rank for rank, area in enumerate(sorted(areas[kind]), 1) if area == estimate]
             assert any(abs(rank - share * n_rows) <= 0.005 * n_rows + 1 for rank in ranks)
 
 
-def test_landuse_cover_is_within_a_tenth_of_a_percent(spark, data_dir, expected):
-    result = {(area, use): cover for area, use, cover in rows_of(QUERIES["approx_landuse_cover"](spark, data_dir))}
-    assert result == pytest.approx(expected.true_landuse_cover(), rel=1e-3, abs=1e-12)
+@of_query("approx_landuse_cover")
+def test_landuse_cover_is_within_a_tenth_of_a_percent(expected, result):
+    rows = {(area, use): cover for area, use, cover in rows_of(result)}
+    assert rows == pytest.approx(expected.true_landuse_cover(), rel=1e-3, abs=1e-12)
 
 
-def test_road_surface_model_is_no_worse_than_the_share_of_its_class(spark, data_dir, expected):
+@of_query("predict_road_surface")
+def test_road_surface_model_is_no_worse_than_the_share_of_its_class(expected, result):
     highways = defaultdict(list)
     for row in expected.tables.layer("line"):
         if row.osm_id is not None and "highway" in row.tags:
             highways[row.osm_id].append(row.tags["highway"])
-    result = rows_of(QUERIES["predict_road_surface"](spark, data_dir))
-    assert sorted(row[0] for row in result) == sorted(highways)
-    assert all(0 <= chance <= 1 and held_out == (osm_id % 5 == 0) for osm_id, _, held_out, chance in result)
+    rows = rows_of(result)
+    assert sorted(row[0] for row in rows) == sorted(highways)
+    assert all(0 <= chance <= 1 and held_out == (osm_id % 5 == 0) for osm_id, _, held_out, chance in rows)
 
     labels, tested = defaultdict(list), []
-    for osm_id, is_paved, held_out, chance in result:
+    for osm_id, is_paved, held_out, chance in rows:
         if is_paved is not None and held_out:
             tested.append((min(highways[osm_id]), is_paved, chance))
         elif is_paved is not None:
@@ -93,15 +129,16 @@ def test_road_surface_model_is_no_worse_than_the_share_of_its_class(spark, data_
     assert fmean((chance - is_paved) ** 2 for _, is_paved, chance in tested) <= baseline + 0.01
 
 
-def test_repaired_polygons_are_valid_and_include_every_self_crossing_one(spark, data_dir, expected):
-    result = QUERIES["repair_invalid_polygons"](spark, data_dir).collect()
+@of_query("repair_invalid_polygons")
+def test_repaired_polygons_are_valid_and_include_every_self_crossing_one(expected, result):
+    rows = list(result.to_pandas().itertuples())
     crossing = {
         (dataset, osm_id)
         for (dataset, layer, osm_id), feature in expected.tables.built.items()
         if layer == "polygon" and any(map(planar.crosses_itself, (*feature.rings, *feature.holes)))
     }
-    assert crossing and crossing <= {(row.dataset, row.osm_id) for row in result}
-    for row in result:
+    assert crossing and crossing <= {(row.dataset, row.osm_id) for row in rows}
+    for row in rows:
         rings = [
             [tuple(map(float, at.split())) for at in text.split(",")] for text in re.findall(r"\(([^()]+)\)", row.wkt)
         ]
