@@ -13,7 +13,7 @@ from mapslice.functions.text import is_in
 from mapslice.operators import assemble, changes, cleanup, features
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type
 from mapslice.operators.layers import stack_layers
-from mapslice.runtime import collect_settings, literal_table, run_together, stage, union_all
+from mapslice.runtime import collect_settings, literal_table, run_together, stage, stage_keys, union_all
 from mapslice.store import Store, Table, patch
 
 log = logging.getLogger(__name__)
@@ -144,7 +144,10 @@ class Mirror:
         moves = changes.backlog_by_dataset(backlog)
         latest, found = run_together(
             self.spark,
-            [lambda: stage(changes.latest_changes(backlog), "changes"), lambda: collect_settings(moves, "datasets")],
+            [
+                lambda: stage_keys(changes.latest_changes(backlog), "changes"),
+                lambda: collect_settings(moves, "datasets"),
+            ],
         )
         progress = {dataset: before[dataset].after(n_diffs, last_seq) for dataset, n_diffs, last_seq in found}
         affected = self.apply(latest, progress) if progress else latest.select(TYPED_KEY)

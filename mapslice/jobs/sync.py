@@ -12,7 +12,7 @@ from mapslice.functions.text import is_in, split_list
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror, Progress, state_table
 from mapslice.operators import changes
 from mapslice.operators.elements import Elements
-from mapslice.runtime import collect_settings, literal_table, run_together, stage
+from mapslice.runtime import collect_settings, literal_table, run_together, stage_keys
 from mapslice.sources import downloads, feed
 from mapslice.sources.landing import Landing
 
@@ -143,7 +143,7 @@ def _decide(
 
 def _changes_up_to(rows: DataFrame, progress: dict[str, Progress]) -> DataFrame:
     ends = state_table(rows.sparkSession, progress)
-    return stage(changes.latest_changes(rows.join(ends, "dataset").where("seq <= last_seq")), "changes")
+    return stage_keys(changes.latest_changes(rows.join(ends, "dataset").where("seq <= last_seq")), "changes")
 
 
 def _import_caught_up(mirror: Mirror, rows: DataFrame, progress: dict[str, Progress], clean_interval: int) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mapslice import schema
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type, way_nodes
 from mapslice.operators.spatial_join import AreaIndex, locate_points
-from mapslice.runtime import shuffled, stage, union_all
+from mapslice.runtime import shuffled, stage, stage_keys, union_all
 
 
 def pending(changes: DataFrame, state: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def net_changes(elements: Elements, changes: DataFrame) -> DataFrame:
             F.max(F.struct("seq", "change_no", "version", "deletes")).alias("last"),
         )
     )
-    backlog = stage(backlog, "backlog")
+    backlog = stage_keys(backlog, "backlog")
     stored = elements.only(backlog).stacked().select(*TYPED_KEY, F.col("version").alias("old_version"))
     return backlog.join(stored.withColumn("is_stored", F.lit(True)), TYPED_KEY, "left").selectExpr(
         *TYPED_KEY,
@@ -88,12 +88,12 @@ def changed_areas(elements: Elements, changes: DataFrame, index: AreaIndex) -> D
     """
     changes = changes.where("element_type IN ('node', 'way')")
     node_changes, way_changes = of_type(changes, "node"), of_type(changes, "way")
-    old_lists = way_nodes(elements.ways.join(stage(way_changes.select(KEY).distinct(), "ways"), KEY, "left_semi"))
+    old_lists = way_nodes(elements.ways.join(stage_keys(way_changes.select(KEY).distinct(), "ways"), KEY, "left_semi"))
     edit = ["element_type", "change_no", "edited_at"]
     own_nodes = union_all([node_changes.withColumn("ref", F.col("id")), way_nodes(way_changes, *edit)])
 
     wanted = union_all([own_nodes, old_lists]).selectExpr("dataset", "ref AS id").distinct()
-    positions = union_all([elements.nodes.join(stage(wanted, "nodes"), KEY, "left_semi"), node_changes])
+    positions = union_all([elements.nodes.join(stage_keys(wanted, "nodes"), KEY, "left_semi"), node_changes])
     located = locate_points(positions.select(*KEY, "lon", "lat"), index)
     node_areas = shuffled(stage(located.selectExpr("dataset", "id AS ref", index.key).distinct(), "node-areas"))
 

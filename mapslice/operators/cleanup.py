@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions.arrays import length_or_zero
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, of_type
-from mapslice.runtime import shuffled, stage
+from mapslice.runtime import shuffled, stage_keys
 
 
 def _pointers(elements: Elements) -> DataFrame:
@@ -41,7 +41,7 @@ def list_orphans(elements: Elements) -> DataFrame:
         )
 
     pointers = _pointers(elements)
-    doubtful = stage(unsupported(pointers, "node", elements.nodes).drop("orphan_by_type"), "doubtful")
+    doubtful = stage_keys(unsupported(pointers, "node", elements.nodes).drop("orphan_by_type"), "doubtful")
     dead_ways = of_type(doubtful, "way")
     members = shuffled(of_type(pointers, "relation")).join(doubtful.drop("n_refs"), TYPED_KEY)
     relations = unsupported(members, "way", elements.ways.join(dead_ways, KEY, "left_anti"), "no_node")
@@ -53,14 +53,14 @@ def list_orphans(elements: Elements) -> DataFrame:
 def prune_orphans(elements: Elements, by_type: bool = False, where: Column | str = "true") -> Elements:
     """The elements without the orphans of the datasets that ``where`` picks. Pruning again deletes nothing more."""
     orphans = list_orphans(elements.where(where)).where("orphan_by_type" if by_type else "orphan_by_id")
-    return elements.without(stage(orphans.select(TYPED_KEY), "orphans"))._replace(nodes=elements.nodes)
+    return elements.without(stage_keys(orphans.select(TYPED_KEY), "orphans"))._replace(nodes=elements.nodes)
 
 
 def audit_references(elements: Elements) -> DataFrame:
     """Ways and relations that point at elements which their dataset lacks, and whether another dataset has them."""
     pointers = _pointers(elements).where("n_refs > 0")
     present = as_targets(elements.stacked(), F.col("element_type").alias("ref_type"))
-    missing = stage(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
+    missing = stage_keys(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
     target = ["ref_type", "ref"]
     elsewhere = present.select(target).join(missing.select(target), target, "left_semi").distinct()
     return (

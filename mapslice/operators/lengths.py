@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.operators import tiles
-from mapslice.operators.spatial_join import AreaIndex
+from mapslice.operators.spatial_join import ALL_INSIDE, ANY_NEAR, AreaIndex, squares_sql
 
 
 def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) -> DataFrame:
@@ -27,6 +27,8 @@ def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) ->
         return ", ".join(f"try_divide(({cell} + {n}) * cell_size - {axis}1, {axis}2 - {axis}1)" for n in (0, 1))
 
     sides_x, sides_y = at_sides("x", "grid_col"), at_sides("y", "grid_row")
+    ends = {axis: ", ".join(f"{axis}1 + ({axis}2 - {axis}1) * {at}" for at in ("enters", "leaves")) for axis in "xy"}
+    squares = squares_sql(*(f"{pick}({ends[axis]})" for pick in ("least", "greatest") for axis in "xy"))
     stretches = (
         tiles.edge_cells(segments)
         # A segment that runs along a grid line belongs to the cells on one side of it only.
@@ -34,9 +36,11 @@ def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) ->
         .selectExpr(
             "*",
             f"shiftright(grid_col, {tiles.BLOCK_BITS}) AS block",
-            f"greatest(0D, least({sides_x}), least({sides_y})) AS enters",
-            f"least(1D, greatest({sides_x}), greatest({sides_y})) AS leaves",
+            f"""inline(array(struct(
+                greatest(0D, least({sides_x}), least({sides_y})) AS enters,
+                least(1D, greatest({sides_x}), greatest({sides_y})) AS leaves)))""",
         )
+        .selectExpr("*", f"if(leaves > enters, {squares}, NULL) AS squares")
     )
 
     start, end = tiles.side_sql("e", "x1", "y1"), tiles.side_sql("e", "x2", "y2")
@@ -52,9 +56,8 @@ def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) ->
     covered = f"{tiles.inside_sql('part.x', 'part.y')} OR exists(tile.edges, e -> {here} AND {start} = 0 AND {end} = 0)"
     share = f"aggregate({parts}, 0D, (share, part) -> if({covered}, share + part.share, share))"
     return (
-        index.look_up(stretches)
-        .where("leaves > enters")
-        .selectExpr("*", f"if(size(tile.edges) > 0, {cuts}, NULL) AS cuts")
+        index.look_up(stretches, where=f"{ALL_INSIDE} OR {ANY_NEAR}")
+        .selectExpr("*", f"if({ALL_INSIDE}, NULL, {cuts}) AS cuts")
         .selectExpr(index.key, *group, f"metres * if(cuts IS NULL, leaves - enters, {share}) AS inside")
         .groupBy(index.key, *group)
         .agg(F.sum("inside").alias("length_m"))

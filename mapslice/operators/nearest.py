@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.operators import tiles
-from mapslice.runtime import run_together, shuffled, stage, stage_measured, union_all
+from mapslice.runtime import run_together, shuffled, stage, stage_keys, stage_measured, union_all
 
 TIE = 1e-12
 
@@ -44,7 +44,7 @@ def nearest_lines(points: DataFrame, lines: DataFrame, radius: float, max_per_ce
         .withColumn("least", F.min("distance").over(Window.partitionBy("x", "y")))
         .where(F.col("distance") <= F.col("least") + TIE)
     )
-    found = places.join(stage(close, "close"), ["x", "y"], "left")
+    found = places.join(stage_keys(close, "close"), ["x", "y"], "left")
     nearest = found.groupBy("point_id").agg(F.min(F.when(F.col("least") <= radius, F.col("least"))).alias("nearest"))
     return (
         found.join(nearest, "point_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.operators.spatial_join import CONTAINMENT, AreaIndex, relate
-from mapslice.runtime import run_together, shuffled, stage, stage_measured
+from mapslice.runtime import run_together, shuffled, stage, stage_keys, stage_measured
 
 _SMALLEST_EXTENT = 2.0**-20
 
@@ -21,7 +21,7 @@ def polygon_nesting(polygons: DataFrame) -> DataFrame:
     )
     members, covered = run_together(
         polygons.sparkSession,
-        [lambda: stage(rows.drop("geom").distinct(), "members"), lambda: _covering_outlines(rows.drop("osm_id"))],
+        [lambda: stage_keys(rows.drop("geom").distinct(), "members"), lambda: _covering_outlines(rows.drop("osm_id"))],
     )
     ids = members.groupBy("dataset", "osm_id").agg(F.count("*").alias("n_outlines"))
     # Ids that consist of one and the same outline stand in for each other, so the least of them carries their count.
@@ -53,8 +53,12 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
     under it on its own grid, and looks up its corner on that grid and the coarser ones.
     """
     level = F.expr(f"ceil(log2(greatest(xmax - xmin, ymax - ymin, {_SMALLEST_EXTENT}D)) / 2) * 2")
+    # More detailed outlines get more tiles, up to 256 across, so that each tile keeps to a few edges.
+    fineness = F.least(F.ceil(F.log2(geometry.n_vertices() / 32)), F.lit(8))
     outlines, measured = stage_measured(
-        rows.dropDuplicates(["outline"]).withColumns(geometry.extent(geometry.vertices())).withColumn("level", level),
+        rows.dropDuplicates(["outline"])
+        .withColumns(geometry.extent(geometry.vertices()))
+        .withColumns({"level": level, "outer_cell": F.pow(2, level - fineness)}),
         "outlines",
         levels=F.collect_set("level"),
     )
@@ -63,7 +67,8 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
         return f"floor({position} / pow(2, grid - 1))"
 
     outers = (
-        outlines.selectExpr("dataset", "level AS grid", "struct(outline, way_area, xmin, ymin, xmax, ymax) AS big")
+        outlines.withColumn("big", F.struct("outline", "outer_cell", "way_area", "xmin", "ymin", "xmax", "ymax"))
+        .selectExpr("dataset", "level AS grid", "big")
         .selectExpr("*", f"explode(sequence({cell('big.xmin')}, {cell('big.xmax')})) AS grid_col")
         .selectExpr("*", f"explode(sequence({cell('big.ymin')}, {cell('big.ymax')})) AS grid_row")
     )
@@ -75,18 +80,12 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
         .join(shuffled(outers), ["dataset", "grid", "grid_col", "grid_row"])
         .where("big.way_area > way_area")
         .where("big.xmin <= xmin AND big.ymin <= ymin AND big.xmax >= xmax AND big.ymax >= ymax")
-        .selectExpr("outline", "big.outline AS outer"),
+        .selectExpr("outline", "big.outline AS outer", "big.outer_cell"),
         "candidates",
     )
-    used = outlines.selectExpr("outline AS outer", "level AS grid", "geom").join(candidates, "outer", "left_semi")
-    # More detailed outlines get more tiles, up to 256 across, so that each tile keeps to a few edges.
-    fineness = F.least(F.ceil(F.log2(geometry.n_vertices() / 32)), F.lit(8))
-    used = used.withColumn("outer_cell", F.pow(2, F.col("grid") - fineness))
+    used = outlines.selectExpr("outline AS outer", "outer_cell", "geom")
+    used = used.join(stage_keys(candidates.select("outer").distinct(), "outers"), "outer", "left_semi")
     index = AreaIndex.build(used, "outer", row_id="outer", cell_size=F.col("outer_cell"))
-    inner = (
-        candidates.join(used.select("outer", "outer_cell"), "outer")
-        .join(shuffled(outlines.select("outline", "geom")), "outline")
-        .withColumn("geom_layer", F.lit("polygon"))
-    )
+    inner = candidates.join(shuffled(outlines.selectExpr("outline", "geom", "'polygon' AS geom_layer")), "outline")
     is_covered = ~F.col("escapes") & (F.col("n_inside") == geometry.n_vertices())
     return relate(inner, index, CONTAINMENT).where(is_covered).select("outline", "outer")

@@ -10,7 +10,7 @@ from mapslice.functions.tags import tag
 from mapslice.kernels import union_find
 from mapslice.operators.elements import as_targets, way_nodes
 from mapslice.operators.profile import commonest
-from mapslice.runtime import shuffled, stage, stage_counted
+from mapslice.runtime import shuffled, stage, stage_counted, stage_keys
 
 _VERTEX = ["scope", "id"]
 _COMPONENT = ["scope", "component"]
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for number in itertools.count():
         if not n_links:
             break
-        leaders = stage(
+        leaders = stage_keys(
             links.repartitionByRange("scope", "a", "b")
             .selectExpr("*", f"xxhash64(a, {number}) AS rank_a", f"xxhash64(b, {number}) AS rank_b")
             .mapInArrow(union_find.local_leaders, "scope string, id bigint, leader bigint")
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     result = passes.pop() if passes else links.selectExpr("scope", "a AS id", "b AS leader")
     for earlier in reversed(passes):
         followed = earlier.join(result.toDF("scope", "leader", "final"), ["scope", "leader"], "left")
-        result = stage(followed.selectExpr(*_VERTEX, "coalesce(final, leader) AS leader"), "leaders")
+        result = stage_keys(followed.selectExpr(*_VERTEX, "coalesce(final, leader) AS leader"), "leaders")
     return result
 
 
@@ -56,8 +56,10 @@ def link_by_shared_points(memberships: DataFrame) -> DataFrame:
     The ids at a point are linked to the least of them, not to each other, so a busy junction stays cheap.
     """
     memberships = stage(memberships, "memberships")
-    hubs = stage(memberships.groupBy("scope", "point").agg(F.min("id").alias("a"), F.max("id").alias("last")), "hubs")
-    links = memberships.join(hubs.where("a != last"), ["scope", "point"]).selectExpr("scope", "a", "id AS b")
+    hubs = stage_keys(
+        memberships.groupBy("scope", "point").agg(F.min("id").alias("a"), F.max("id").alias("last")), "hubs"
+    )
+    links = shuffled(memberships).join(hubs.where("a != last"), ["scope", "point"]).selectExpr("scope", "a", "id AS b")
     return stage(
         hubs.selectExpr("scope", "a AS id", "1 AS n_points")
         .unionByName(connected_components(links), allowMissingColumns=True)
@@ -75,7 +77,7 @@ def road_networks(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     networks = roads.groupBy(_COMPONENT).agg(
         F.min("id").alias("network_id"), F.count("*").alias("n_ways"), F.sum("n_points").alias("n_nodes")
     )
-    return roads.join(stage(networks, "networks"), _COMPONENT).selectExpr(
+    return roads.join(stage_keys(networks, "networks"), _COMPONENT).selectExpr(
         "scope AS dataset", "id AS way_id", "network_id", "n_ways", "n_nodes"
     )
 
@@ -95,6 +97,6 @@ def river_systems(lines: DataFrame) -> DataFrame:
         .agg(commonest("name", "n_ids").alias("system_name"))
     )
     systems = segments.groupBy("component").agg(F.min("id").alias("system_id"), F.count("*").alias("n_segments"))
-    return segments.join(stage(systems.join(names, "component", "left"), "systems"), "component").selectExpr(
+    return segments.join(stage_keys(systems.join(names, "component", "left"), "systems"), "component").selectExpr(
         "id AS osm_id", "system_id", "n_segments", "system_name"
     )

@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
-from mapslice.kernels import tile_pairs
+from mapslice.kernels import raster, tile_pairs
 from mapslice.kernels.outlines import TILE_FIELDS
 from mapslice.operators import tiles
 from mapslice.runtime import broadcast_if_small, shuffled, stage, stage_measured, union_all
@@ -29,6 +30,9 @@ UNITS = ("degrees", "metres")
 _OVERHANG = 0.125
 # Outlines so detailed that their tiles average more edges than this get smaller cells, down to the finest.
 _EDGES_PER_TILE, _FINEST_CELL = 32, 2.0**-6
+_FIRST_COLUMN = 0x0101010101010101
+# What a tile's picture says of the ``squares`` under a feature. One that is neither of these is outside.
+ALL_INSIDE, ANY_NEAR = "(picture.inside & squares) = squares", "(picture.near & squares) != 0"
 _TILE_BYTES, _EDGE_BYTES = 200, 56
 # A tile goes to Python as flat columns, which Spark converts several times faster than nested structs.
 _TILE_COLUMNS = [f"tile.{name}" for name in TILE_FIELDS]
@@ -42,7 +46,10 @@ def check_radius(radius: float, unit: str) -> None:
 
 @dataclass(frozen=True)
 class AreaIndex:
-    """The tiles of a set of areas, staged once and reusable for any number of joins."""
+    """The tiles of a set of areas, staged once and reusable for any number of joins.
+
+    Each tile has a ``picture`` of 8 by 8 squares, as bit masks of those ``inside`` and those ``near`` the outline.
+    """
 
     tiles: DataFrame
     key: str
@@ -78,7 +85,7 @@ class AreaIndex:
             size = F.lit(_power_of_two(max(cell_size or CELL_SIZE, degrees)))
         shapes = areas.select(key, F.col(row_id).alias("row_id"), "geom", size.alias("cell_size"))
         staged, measured = stage_measured(
-            tiles.cut_into_tiles(shapes, [key], margin),
+            tiles.cut_into_tiles(shapes, [key], margin).withColumn("picture", _picture(degrees)),
             "area-tiles",
             n_bytes=F.sum(F.size("tile.edges").cast("bigint") * _EDGE_BYTES + _TILE_BYTES),
             edges_per_tile=F.avg(F.nullifzero(F.size("tile.edges"))),
@@ -148,18 +155,31 @@ DEGREES_APART = Question(tile_pairs.degrees_apart, (_DISTANCE,))
 METRES_APART = Question(tile_pairs.metres_apart, (_DISTANCE,))
 
 
+def squares_sql(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """The bit mask of the squares that a box covers in the picture of its cell."""
+
+    def square(position: str, cell: str) -> str:
+        return f"int(floor(({position} / cell_size - {cell} + {_OVERHANG}D) * {8 / (1 + 2 * _OVERHANG)}D))"
+
+    def west_of(column: str) -> str:
+        return f"(shiftleft(1L, {column}) - 1) * {_FIRST_COLUMN}L"
+
+    west, east = square(xmin, "grid_col"), square(xmax, "grid_col")
+    south, north = square(ymin, "grid_row"), square(ymax, "grid_row")
+    columns = f"~({west_of(west)}) & ({west_of(east)} | shiftleft({_FIRST_COLUMN}L, {east}))"
+    return f"({columns} & shiftleft(-1L, 8 * {south}) & shiftrightunsigned(-1L, 56 - 8 * {north}))"
+
+
 def locate_points(rows: DataFrame, index: AreaIndex, x: str = "lon", y: str = "lat") -> DataFrame:
     """Each row once per area that holds its position, with the area's key and whether it is ``on_edge``.
 
     Uses built-in expressions only and keeps no state, so ``rows`` may be a stream.
     """
     nearby = rows.where(index.may_reach(x, y, x, y)).withColumn("cell_size", index.cell_size)
-    on_edge = F.expr(tiles.on_outline_sql(x, y))
-    return (
-        index.look_up(tiles.with_cell(nearby, x, y))
-        .where(F.expr(tiles.inside_sql(x, y)) | on_edge)
-        .select(*rows.columns, index.key, on_edge.alias("on_edge"))
-    )
+    placed = tiles.with_cell(nearby, x, y).selectExpr("*", f"{squares_sql(x, y, x, y)} AS squares")
+    on_edge = tiles.on_outline_sql(x, y)
+    located = index.look_up(placed, where=f"{ALL_INSIDE} OR {ANY_NEAR} AND ({tiles.inside_sql(x, y)} OR {on_edge})")
+    return located.select(*rows.columns, index.key, F.expr(f"{ANY_NEAR} AND {on_edge} AS on_edge"))
 
 
 def join_contacts(features: DataFrame, index: AreaIndex) -> DataFrame:
@@ -193,8 +213,8 @@ def join_areas(features: DataFrame, index: AreaIndex, keep_touching: bool = Fals
 def outside_areas(features: DataFrame, index: AreaIndex) -> DataFrame:
     """The rows that :func:`join_areas` gives to no area. Most are ruled out in place, by their first vertex."""
     probed = features.withColumns({"at": geometry.first_vertex(), "cell_size": index.cell_size})
-    well_inside = f"{tiles.inside_sql('at.x', 'at.y')} AND NOT {tiles.on_outline_sql('at.x', 'at.y')}"
-    doubtful = index.look_up(tiles.with_cell(probed, "at.x", "at.y"), where=well_inside, how="left_anti")
+    probed = tiles.with_cell(probed, "at.x", "at.y").selectExpr("*", f"{squares_sql(*['at.x', 'at.y'] * 2)} AS squares")
+    doubtful = index.look_up(probed, where=ALL_INSIDE, how="left_anti")
     doubtful = stage(doubtful.select(*features.columns, fingerprint(["geom"]).alias("shape")), "doubtful")
     assigned = join_areas(doubtful.select("shape", "geom_layer", "geom"), index).select("shape")
     return doubtful.join(assigned.distinct(), "shape", "left_anti").drop("shape")
@@ -216,19 +236,15 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
     on = [index.key] if index.key in features.columns else []
     output = [*features.columns, *([] if on else [index.key])]
     placed = _place(features, index)
-    grow_x, grow_y = (f"({by} + {tiles.SLACK}D)" for by in (index.margin.longitude_degrees, f"{index.margin.degrees}D"))
-    near = tiles.near_box_sql("e", f"xmin - {grow_x}", f"ymin - {grow_y}", f"xmax + {grow_x}", f"ymax + {grow_y}")
-    is_close = f"exists(tile.edges, e -> {near})"
-
     settled = (
-        index.look_up(placed, on, where=f"fits AND {tiles.inside_sql('mid_x', 'mid_y')} AND NOT {is_close}")
+        index.look_up(placed, on, where=ALL_INSIDE)
         .select("*", geometry.n_vertices().alias("n_here"), F.expr("geom_layer = 'polygon' AS has_area"))
         .select(*output, *(F.expr(answer.if_clear).alias(answer.name) for answer in question.answers))
     )
     unsettled, counts = stage_measured(
-        index.look_up(placed, on, where=f"fits AND {is_close}", how="left")
-        .where("tile IS NOT NULL OR NOT fits")
-        .select(*output, "tile", F.when(~F.col("fits"), fingerprint(["geom"])).alias("row_id")),
+        index.look_up(placed, on, where=f"{ANY_NEAR} AND NOT {ALL_INSIDE}", how="left")
+        .where("tile IS NOT NULL OR squares IS NULL")
+        .select(*output, "tile", F.when(F.isnull("squares"), fingerprint(["geom"])).alias("row_id")),
         "unsettled",
         n_close=F.count("tile"),
         n_large=F.count("row_id"),
@@ -244,16 +260,17 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
 
 
 def _place(features: DataFrame, index: AreaIndex) -> DataFrame:
-    """The rows within the index's bounds, with their extent, the cell of its centre, and whether it ``fits`` there."""
+    """The rows within the index's bounds, with the cell of their centre, and their ``squares`` if they fit there."""
     extent = F.struct(*(limit.alias(name) for name, limit in geometry.extent(geometry.vertices()).items()))
-    fits = f"greatest(xmax - xmin, ymax - ymin) < {1.99 * _OVERHANG}D * cell_size AS fits"
+    fits = f"greatest(xmax - xmin, ymax - ymin) < {1.99 * _OVERHANG}D * cell_size"
     centred = (
         # Generating the extent, rather than selecting it, keeps Catalyst from copying its formula into every filter.
         features.select("*", index.cell_size.alias("cell_size"), F.inline(F.array(extent)))
         .where(index.may_reach("xmin", "ymin", "xmax", "ymax"))
-        .selectExpr("*", fits, "(xmin + xmax) / 2 AS mid_x", "(ymin + ymax) / 2 AS mid_y")
+        .selectExpr("*", "(xmin + xmax) / 2 AS mid_x", "(ymin + ymax) / 2 AS mid_y")
     )
-    return tiles.with_cell(centred, "mid_x", "mid_y")
+    squares = f"if({fits}, {squares_sql('xmin', 'ymin', 'xmax', 'ymax')}, NULL) AS squares"
+    return tiles.with_cell(centred, "mid_x", "mid_y").selectExpr("*", squares)
 
 
 def _relate_by_tiles(large: DataFrame, index: AreaIndex, question: Question, on: list[str]) -> DataFrame:
@@ -265,6 +282,13 @@ def _relate_by_tiles(large: DataFrame, index: AreaIndex, question: Question, on:
     return large.join(shuffled(_merged_answer(pairs, question, ["row_id", index.key])), shape).drop("row_id")
 
 
+def _picture(radius_degrees: float) -> Column:
+    def draw(*columns: pa.Array) -> pa.Array:
+        return raster.draw(radius_degrees, tiles.SLACK, *columns)
+
+    return F.arrow_udf(draw, "inside bigint, near bigint")(*_TILE_COLUMNS)
+
+
 def _power_of_two(at_least: float) -> float:
     return 2.0 ** math.ceil(math.log2(at_least))
 

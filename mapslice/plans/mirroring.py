@@ -14,7 +14,7 @@ from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.operators.layers import stack_layers
 from mapslice.operators.spatial_join import AreaIndex
 from mapslice.plans import inputs, query
-from mapslice.runtime import new_folder, stage, union_all
+from mapslice.runtime import new_folder, stage_keys, union_all
 from mapslice.sinks.tables import write_tables
 from mapslice.sources.landing import Landing
 from mapslice.sources.tables import read_elements, read_layer, read_table
@@ -83,7 +83,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the element tables as they stand after the backlog, and list every element."""
-    latest = stage(changes.latest_changes(inputs.pending_changes(spark, data_dir)), "changes")
+    latest = stage_keys(changes.latest_changes(inputs.pending_changes(spark, data_dir)), "changes")
     merged = _written(changes.apply_changes(read_elements(spark, data_dir), latest)).stacked()
     return merged.select(*TYPED_KEY, "version", "edited_at", "uid", "lon", "lat", ref_text(), tag_text())
 

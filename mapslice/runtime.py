@@ -19,6 +19,7 @@ from mapslice import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.mapslice.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+_KEY_BYTES = 128
 
 # Settings that change speed only. Rows of seventy columns with nested geometry compile to methods that the JVM will
 # not optimise, and geometry costs far more time per shuffled byte than adaptive execution assumes.
@@ -98,8 +99,7 @@ def staging_path(spark: SparkSession, label: str) -> str:
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder, and return a scan of it.
 
-    The result survives lost executors, has no lineage, and has a true size. Spark broadcasts it only if that size
-    is under its threshold, so a few staged keys pick from a large table without shuffling the table.
+    The result survives lost executors, has no lineage, and gives the planner a true size to choose joins by.
     """
     spark = frame.sparkSession
     path = staging_path(spark, label)
@@ -125,10 +125,22 @@ def shuffled(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     """Mark a join side of measured size: broadcast up to ``spark.mapslice.maxBroadcastBytes``, shuffled beyond."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(frame) if n_bytes <= limit else shuffled(frame)
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, n_bytes) else shuffled(frame)
+
+
+def stage_keys(keys: DataFrame, label: str) -> DataFrame:
+    """Stage short rows that pick from large tables, marking them to be shuffled if they are too many to broadcast.
+
+    Keys compress so well that their size on disk says little, so they are counted.
+    """
+    staged, n_rows = stage_counted(keys, label)
+    return staged if fits_broadcast(keys.sparkSession, n_rows * _KEY_BYTES) else shuffled(staged)
 
 
 def task_count(spark: SparkSession, portions: float) -> int:

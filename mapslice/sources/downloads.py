@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
-from mapslice.runtime import arrow_schema, stage, stage_measured, task_count
+from mapslice.runtime import arrow_schema, stage_keys, stage_measured, task_count
 from mapslice.sources import osc, pbf
 from mapslice.sources.landing import Landing, quarantine_file
 
@@ -98,7 +98,7 @@ def _settle(decoded: DataFrame) -> Decoded:
     )
     if not measured["n_errors"]:
         return Decoded(rows, receipts)
-    errors = stage(staged.where("error IS NOT NULL").select("path", "error"), "errors")
+    errors = stage_keys(staged.where("error IS NOT NULL").select("path", "error"), "errors")
     for path, error in errors.take(_LOGGED_ERRORS):
         log.warning("%s is unreadable and must be fetched again: %s", path, error)
     if measured["n_errors"] > _LOGGED_ERRORS:

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from mapslice import files, schema
 from mapslice.functions.text import is_in
-from mapslice.runtime import literal_table, run_together, union_all
+from mapslice.runtime import fits_broadcast, literal_table, run_together, shuffled, union_all
 
 # A commit of more datasets than this shares its folders among them, so that small areas do not become tiny files.
 MAX_FOLDERS = 8
 # Compaction aims at files of the first size, and goes down to the second to give every core some work.
 _TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 256 << 20, 2 << 20
+# The memory that a patch's keys are taken to need, per byte of its files.
+_BYTES_PER_STORED_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,8 @@ class Store:
         if patches := {dataset: own[1:] for dataset, own in folders.items() if own[1:]}:
             later = self._scan(table, patches).selectExpr(*(f"{name} AS later_{name}" for name in (*key, "commit")))
             supersedes = " AND ".join([*(f"{name} = later_{name}" for name in key), "`commit` < later_commit"])
-            rows = rows.join(later, F.expr(supersedes), "left_anti")
+            are_few = fits_broadcast(self.spark, sum(self._file_sizes(table, patches)) * _BYTES_PER_STORED_BYTE)
+            rows = rows.join(later if are_few else shuffled(later), F.expr(supersedes), "left_anti")
         return rows.drop("_removed", "commit", "holds")
 
     def _scan(self, table: str, folders: Mapping[str, list]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mapslice.operators import changes
-from mapslice.runtime import stage
+from mapslice.runtime import stage_keys
 from mapslice.sources.tables import SCHEMAS
 
 
@@ -30,7 +30,7 @@ def on_latest_changes(stream: DataFrame, baseline: DataFrame, handle: Callable[[
     again; ``handle`` must be idempotent.
     """
     latest = changes.latest_changes(changes.pending(stream, baseline))
-    return latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(stage(batch, "changes")))
+    return latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(stage_keys(batch, "changes")))
 
 
 def in_arrival_order(rows: DataFrame, arrived: str, n_waves: int = 3) -> Iterator[DataFrame]:

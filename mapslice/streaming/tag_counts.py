@@ -10,7 +10,7 @@ from mapslice import schema
 from mapslice.functions.text import sql_string
 from mapslice.operators.changes import upserts
 from mapslice.operators.elements import TYPED_KEY, Elements
-from mapslice.runtime import stage, union_all
+from mapslice.runtime import stage_keys, union_all
 from mapslice.store import Store, Table, patch
 from mapslice.streaming import feed
 
@@ -53,7 +53,7 @@ class TagCounts:
         old = self.store.read("element_tags").join(latest, TYPED_KEY, "left_semi")
         new = _tagged(upserts(latest))
         steps = union_all([_contributions(old, -1), _contributions(new, 1)]).groupBy(*_TAG)
-        steps = stage(steps.agg(F.sum("n_elements").alias("n_elements")).where("n_elements != 0"), "steps")
+        steps = stage_keys(steps.agg(F.sum("n_elements").alias("n_elements")).where("n_elements != 0"), "steps")
         touched = self.counts().join(steps, list(_TAG), "left_semi")
         counts = union_all([touched, steps]).groupBy(*_TAG).agg(F.sum("n_elements").alias("n_elements"))
         patches = {
