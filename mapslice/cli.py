@@ -11,8 +11,8 @@ from mapslice import plans, schema
 from mapslice.functions.text import dataset_names
 from mapslice.jobs import export, profile, sync
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
+from mapslice.operators.area_index import UNITS
 from mapslice.operators.layers import stack_layers
-from mapslice.operators.spatial_join import UNITS
 from mapslice.operators.tag_filter import Matching
 from mapslice.runtime import build_session
 from mapslice.sinks.gis import FORMATS

@@ -1,7 +1,5 @@
 """Measures, constructors and projections of geometry columns."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +12,7 @@ MAX_LATITUDE = 85.0511
 LON_LAT = "EPSG:4326"
 WEB_MERCATOR = "EPSG:3857"
 
-# Sorting by the one-degree square of the first vertex stores neighbours together.
-PLACE_ORDER = tuple(f"floor(get(get(get(geom.pieces, 0), 0), 0).{axis})" for axis in "yx")
+EXTENT = ("xmin", "ymin", "xmax", "ymax")
 
 
 def _column(value: Column | str) -> Column:
@@ -52,10 +49,16 @@ def n_vertices(geom: Column | str = "geom") -> Column:
     return F.size(vertices(geom)).alias("n_vertices")
 
 
-def extent(points: Column | str) -> dict[str, Column]:
-    """``xmin``, ``ymin``, ``xmax`` and ``ymax`` of an array of vertices; null if it is empty."""
-    xs, ys = _column(points)["x"], _column(points)["y"]
-    return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
+def extent(geom: Column | str = "geom") -> dict[str, Column]:
+    """``xmin``, ``ymin``, ``xmax`` and ``ymax``; null if there are no vertices."""
+    points = vertices(geom)
+    xs, ys = points["x"], points["y"]
+    return dict(zip(EXTENT, (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))))
+
+
+def bounding_box(geom: Column | str = "geom") -> Column:
+    """The :func:`extent` as one struct."""
+    return F.struct(*(limit.alias(name) for name, limit in extent(geom).items()))
 
 
 def ring_edges(ring: Column | str) -> Column:
@@ -69,14 +72,19 @@ def ring_edges(ring: Column | str) -> Column:
     return edges.cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")
 
 
-def total(values: Column, measure: Callable[[Column], Column]) -> Column:
-    """The sum of ``measure`` over an array."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + measure(value))
+def total(values: Column) -> Column:
+    """The sum of an array of numbers."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def planar_length(geom: Column | str = "geom") -> Column:
     """Length in the geometry's own units."""
-    return total(rings(geom), lambda ring: total(ring_edges(ring), lambda e: F.hypot(e.x2 - e.x1, e.y2 - e.y1)))
+
+    def steps(ring: Column) -> Column:
+        following = F.slice(ring, 2, F.size(ring))
+        return F.transform(following, lambda end, at: F.hypot(end["x"] - ring[at]["x"], end["y"] - ring[at]["y"]))
+
+    return total(F.flatten(F.transform(rings(geom), steps)))
 
 
 def ring_area(ring: Column) -> Column:
@@ -126,7 +134,7 @@ def way_area(pieces: Column, n_shells: Column | None = None) -> Column:
             piece, lambda ring, at: mercator_area(ring) * F.when((at == 0) & (piece_no < n_shells), 1).otherwise(-1)
         )
 
-    return total(F.flatten(F.transform(pieces, signed_areas)), lambda area: area)
+    return total(F.flatten(F.transform(pieces, signed_areas)))
 
 
 def as_collection(geom: Column | str = "geom") -> Column:

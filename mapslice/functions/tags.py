@@ -18,7 +18,12 @@ def tag(name: str) -> Column:
 def has_any_tag(names: Iterable[str]) -> Column:
     """Whether the ``tags`` map has one of these keys. Never null."""
     listed = ", ".join(map(sql_string, names))
-    return F.expr(f"coalesce(size(tags) > 0 AND exists(map_keys(tags), key -> key IN ({listed})), false)")
+    return F.expr(f"coalesce(size(tags) > 0 AND arrays_overlap(map_keys(tags), array({listed})), false)")
+
+
+def only_tags(names: Iterable[str]) -> Column:
+    """The ``tags`` map cut down to these keys."""
+    return F.expr(f"map_filter(tags, (key, value) -> key IN ({', '.join(map(sql_string, names))}))")
 
 
 def tag_text(tags: Column | str = "tags") -> Column:

@@ -11,6 +11,7 @@ from mapslice import schema
 from mapslice.functions import geometry
 from mapslice.operators import layers, spatial_join, tag_filter
 from mapslice.operators import boundaries as naming
+from mapslice.operators.area_index import AreaIndex, check_radius
 from mapslice.runtime import stage_measured
 from mapslice.sinks import gis
 from mapslice.sources.tagsets import Tagset, load_tagset
@@ -27,7 +28,7 @@ class ExportOptions:
     radius, unit: a margin around the boundary, in ``degrees`` or ``metres``.
     tagset: a preset's name, the path of a JSON file, or a parsed tagset.
     matching: how the tagset's rules combine.
-    cell_size: see :meth:`mapslice.operators.spatial_join.AreaIndex.build`.
+    cell_size: see :meth:`mapslice.operators.area_index.AreaIndex.build`.
     """
 
     datasets: str | list[str] | None = None
@@ -40,7 +41,7 @@ class ExportOptions:
 
     def __post_init__(self):
         gis.output_format(self.file_format)
-        spatial_join.check_radius(self.radius, self.unit)
+        check_radius(self.radius, self.unit)
 
     def candidates(self, features: DataFrame) -> DataFrame:
         rows = layers.in_datasets(features, self.datasets).drop("dataset")
@@ -51,9 +52,11 @@ class ExportOptions:
     def in_extracts(self, features: DataFrame, areas: DataFrame) -> DataFrame:
         """The distinct features of each ``extract_id`` in ``areas``, with their tags packed."""
         candidates = self.candidates(features)
-        index = spatial_join.AreaIndex.build(
+        index = AreaIndex.build(
             areas, "extract_id", radius=self.radius, unit=self.unit, cell_size=self.cell_size
         )
+        if "bbox" in candidates.columns:
+            candidates = candidates.where(index.may_reach(*(f"bbox.{side}" for side in geometry.EXTENT))).drop("bbox")
         if index.is_empty:
             log.warning("no boundary with an area matches, so the export is empty")
         return layers.union_datasets(spatial_join.join_areas(layers.pack_tags(candidates), index))
@@ -73,7 +76,7 @@ def extract_area(
 
 def _packed_extract(features, boundaries, level: str, name: str | None, country: str | None, options: ExportOptions):
     if schema.one_of(level, (*schema.LEVELS, "all"), "level") == "all":
-        return layers.union_datasets(layers.pack_tags(layers.with_ids(options.candidates(features))))
+        return layers.union_datasets(layers.pack_tags(layers.with_ids(options.candidates(features).drop("bbox"))))
     if name is None:
         raise ValueError(f"which {level}? A name is needed")
     areas = naming.select_boundaries(boundaries, level, name, country).withColumn("extract_id", F.lit(0))
@@ -116,7 +119,7 @@ class BatchExport:
         file = [*gis.TARGET, "geom_layer"]
         every_file = self.extracts.where("NOT refused").withColumn("geom_layer", F.explode(F.lit(list(schema.LAYERS))))
         return (
-            self.written.features.select(*file, "osm_id", geometry.n_vertices())
+            self.written.packed.select(*file, "osm_id", geometry.n_vertices())
             .unionByName(every_file.select(file), allowMissingColumns=True)
             .groupBy(
                 F.expr(f"concat_ws('/', nullif(folder, ''), stem || '.{self.extension}.zip') AS archive"),

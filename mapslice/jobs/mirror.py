@@ -1,6 +1,7 @@
 """A mirror: the element and feature tables of some datasets, each with its replication cursor."""
 
 import logging
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 
@@ -13,7 +14,7 @@ from mapslice.functions.text import is_in
 from mapslice.operators import assemble, changes, cleanup, features
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type
 from mapslice.operators.layers import stack_layers
-from mapslice.runtime import collect_settings, literal_table, run_together, stage, stage_keys, union_all
+from mapslice.runtime import collect_settings, literal_table, run_together, stage, stage_keys, stage_measured, union_all
 from mapslice.store import Store, Table, patch
 
 log = logging.getLogger(__name__)
@@ -22,10 +23,18 @@ CLEAN_INTERVAL = 5
 
 ELEMENT_TABLES = {f"{kind}s": Table(schema.element_fields(kind), tuple(KEY), ("id",)) for kind in schema.ELEMENT_TYPES}
 LAYER_OF_TABLE = {"points": "point", "lines": "line", "polygons": "polygon", "roads": "line"}
+# Features are stored with their bounding box and sorted by its one-degree square, so that Parquet statistics let an
+# export of one area skip the rest of the map.
 FEATURE_TABLES = {
-    name: Table(schema.layer_fields(layer), ("dataset", "osm_id"), (*geometry.PLACE_ORDER, "osm_id"))
+    name: Table(
+        {**schema.layer_fields(layer), "bbox": "struct<xmin:double,ymin:double,xmax:double,ymax:double>"},
+        key=("dataset", "osm_id"),
+        order=("floor(bbox.ymin)", "floor(bbox.xmin)", "osm_id"),
+        derived={"bbox": geometry.bounding_box},
+    )
     for name, layer in LAYER_OF_TABLE.items()
 }
+_FEATURES_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +100,7 @@ class Mirror:
         """Create or replace the datasets in ``progress``, leaving out the orphans of those in ``prune``."""
         if not progress:
             return
-        elements = elements.where(is_in("dataset", progress))
+        elements, n_ranges = elements.where(is_in("dataset", progress)), {}
 
         def element_tables() -> dict[str, DataFrame]:
             kept = cleanup.prune_orphans(elements, where=is_in("dataset", prune)) if prune else elements
@@ -99,10 +108,13 @@ class Mirror:
 
         def feature_tables() -> dict[str, DataFrame]:
             shapes = features.build_shapes(elements, repair_polygons=self.repair_polygons)
-            return assemble.feature_tables(stage(shapes, "shapes"))
+            counts = {f"{layer}s": F.count_if(F.col("geom_layer") == layer) for layer in schema.LAYERS}
+            shapes, n_rows = stage_measured(shapes, "shapes", **counts)
+            n_ranges.update({table: math.ceil(count / _FEATURES_PER_FILE) for table, count in n_rows.items()})
+            return assemble.feature_tables(shapes)
 
         raw, built = run_together(self.spark, [element_tables, feature_tables if self.with_features else dict])
-        self.store.replace({**raw, **built}, _recorded(progress))
+        self.store.replace({**raw, **built}, _recorded(progress), n_ranges)
 
     def apply(self, latest: DataFrame, progress: Mapping[str, Progress]) -> DataFrame:
         """Merge the staged, deciding changes of the datasets in ``progress``, and rebuild the features they reach.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from mapslice.functions import geometry
 from mapslice.functions.tags import packed_tags, tag_entries
 from mapslice.operators import profile, spatial_join, themes
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.layers import keyed_features, with_ids
-from mapslice.operators.spatial_join import AreaIndex
 from mapslice.operators.tag_filter import passed_tagsets
 from mapslice.sources.tagsets import Tagset
 

@@ -75,5 +75,5 @@ def describe_boundaries(boundaries: DataFrame) -> DataFrame:
         "n_dropped",
         (F.size(geometry.rings()) - n_pieces).alias("n_holes"),
         geometry.n_vertices(),
-        *(limit.alias(name) for name, limit in geometry.extent(geometry.vertices()).items()),
+        *(limit.alias(name) for name, limit in geometry.extent().items()),
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type, way_nodes
-from mapslice.operators.spatial_join import AreaIndex, locate_points
+from mapslice.operators.spatial_join import locate_points
 from mapslice.runtime import shuffled, stage, stage_keys, union_all
 
 

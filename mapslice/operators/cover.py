@@ -7,13 +7,12 @@ from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.kernels import overlay
 from mapslice.operators import tiles
-from mapslice.operators.spatial_join import AreaIndex
+from mapslice.operators.area_index import AreaIndex
 from mapslice.runtime import stage, stage_counted, union_all
 
 # Polygons that only touch an area can leave this much, in square degrees, through rounding.
 _NOTHING = 1e-13
 _SPLIT, _MAX_SPLITS = 8, 5
-_EXTENT = ["xmin", "ymin", "xmax", "ymax"]
 
 
 def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons: int = 128) -> DataFrame:
@@ -24,10 +23,12 @@ def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons:
     ``max_polygons`` outlines pass through it, unless some polygon fills it.
     """
     shapes = polygons.select(by, "geom", fingerprint(["geom"]).alias("row_id")).dropDuplicates([by, "row_id"])
-    shapes = shapes.withColumns({**geometry.extent(geometry.vertices()), "cell_size": index.cell_size})
+    shapes = shapes.withColumns({**geometry.extent(), "cell_size": index.cell_size})
     placed = (
-        tiles.cut_into_tiles(shapes, [by, "row_id", *_EXTENT])
-        .select(by, "grid_row", "block", "tile", *_EXTENT, F.expr("explode(sequence(first_col, last_col)) grid_col"))
+        tiles.cut_into_tiles(shapes, [by, "row_id", *geometry.EXTENT])
+        .select(
+            by, "grid_row", "block", "tile", *geometry.EXTENT, F.expr("explode(sequence(first_col, last_col)) grid_col")
+        )
         .withColumn("side", index.cell_size)
         .selectExpr("*", "grid_col * side AS west", "grid_row * side AS south", "size(tile.edges) = 0 AS fills")
     )

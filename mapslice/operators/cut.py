@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, relation_members, way_nodes
-from mapslice.operators.spatial_join import AreaIndex, locate_points
+from mapslice.operators.spatial_join import locate_points
 from mapslice.runtime import shuffled, stage_keys, union_all
 
 

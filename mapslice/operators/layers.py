@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mapslice import schema
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
-from mapslice.functions.tags import n_tags, packed_tags, tag_columns
+from mapslice.functions.tags import packed_tags, tag_columns
 from mapslice.functions.text import dataset_names, parse_metres, parse_population
 from mapslice.runtime import stage, union_all
 
@@ -152,4 +152,9 @@ def clean_numeric_tags(features: DataFrame) -> DataFrame:
 
 def describe_features(features: DataFrame) -> DataFrame:
     """A flat line per feature: its layer, id and name, and how many tags and vertices it has."""
-    return features.select("geom_layer", "osm_id", "name", n_tags(features), geometry.n_vertices())
+    tags = F.col("tags")
+    return (
+        pack_tags(features)
+        .withColumn("tags", F.from_json("packed_tags", "map<string,string>"))
+        .select("geom_layer", "osm_id", tags["name"].alias("name"), F.size(tags).alias("n_tags"), geometry.n_vertices())
+    )

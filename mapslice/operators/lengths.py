@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.operators import tiles
-from mapslice.operators.spatial_join import ALL_INSIDE, ANY_NEAR, AreaIndex, squares_sql
+from mapslice.operators.area_index import ALL_INSIDE, ANY_NEAR, AreaIndex, squares_sql
 
 
 def length_by_area(lines: DataFrame, index: AreaIndex, group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
-from mapslice.operators.spatial_join import CONTAINMENT, AreaIndex, relate
+from mapslice.operators.area_index import AreaIndex
+from mapslice.operators.spatial_join import CONTAINMENT, relate
 from mapslice.runtime import run_together, shuffled, stage, stage_keys, stage_measured
 
 _SMALLEST_EXTENT = 2.0**-20
@@ -57,7 +58,7 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
     fineness = F.least(F.ceil(F.log2(geometry.n_vertices() / 32)), F.lit(8))
     outlines, measured = stage_measured(
         rows.dropDuplicates(["outline"])
-        .withColumns(geometry.extent(geometry.vertices()))
+        .withColumns(geometry.extent())
         .withColumns({"level": level, "outer_cell": F.pow(2, level - fineness)}),
         "outlines",
         levels=F.collect_set("level"),

@@ -21,16 +21,14 @@ def audit_way_geometry(ways: DataFrame, paths: DataFrame) -> DataFrame:
     """One row per way and ``problem``: ``too_short``, ``ring_opened``, ``doubled_vertex`` or ``self_crossing``."""
     n_vertices = F.col("n_vertices")
     is_ring = F.expr("size(path) >= 4 AND get(path, 0) = try_element_at(path, -1)")
-    edges = F.slice(geometry.ring_edges("path"), 1, F.greatest(n_vertices - 1, F.lit(0)))
     problems = {
         "too_short": n_vertices < 2,
         "ring_opened": F.expr(
             "size(nodes) >= 4 AND get(nodes, 0) = try_element_at(nodes, -1) AND NOT first_node <=> get(nodes, 0)"
         ),
-        "doubled_vertex": F.exists(edges, lambda edge: (edge.x1 == edge.x2) & (edge.y1 == edge.y2)),
+        "doubled_vertex": F.expr("size(filter(path, (vertex, at) -> vertex = get(path, at - 1))) > 0"),
         "self_crossing": F.col("is_tangled"),
     }
-    found = array_where((holds, name) for name, holds in problems.items())
     return (
         ways.join(shuffled(paths), KEY, "left")
         .withColumns(
@@ -39,7 +37,8 @@ def audit_way_geometry(ways: DataFrame, paths: DataFrame) -> DataFrame:
                 "is_tangled": is_tangled(F.when(is_ring, F.array(F.array("path")))),
             }
         )
-        .select("dataset", F.col("id").alias("way_id"), F.explode(found).alias("problem"), n_vertices)
+        .withColumn("problems", array_where((holds, name) for name, holds in problems.items()))
+        .selectExpr("dataset", "id AS way_id", "explode(problems) AS problem", "n_vertices")
     )
 
 

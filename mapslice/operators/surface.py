@@ -86,4 +86,4 @@ def _correction(training: DataFrame, n_labelled: int) -> Column:
     examples = training.select(F.expr("label - class_share AS label"), array_to_vector(inputs).alias("features"))
     model = LinearRegression(regParam=_RIDGE_ROADS / n_labelled, solver="normal").fit(examples)
     terms = F.zip_with(inputs, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
-    return geometry.total(terms, lambda term: term) + model.intercept
+    return geometry.total(terms) + model.intercept

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.functions.arrays import string_array
-from mapslice.functions.tags import n_tags, tag, tag_text
+from mapslice.functions.tags import n_tags, only_tags, tag, tag_text
 from mapslice.operators import assemble, hierarchy, networks, repair
 from mapslice.operators.elements import TYPED_KEY
 from mapslice.operators.features import build_shapes
@@ -42,9 +41,7 @@ def project_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def projected(element_type: str, table: DataFrame) -> DataFrame:
         layer = assemble.layer_of(element_type)
-        names = string_array(schema.layer_tags(layer))
-        kept = F.map_filter("tags", lambda key, _: F.array_contains(names, key))
-        return assemble.project_tags(table, layer).withColumn("kept", kept)
+        return assemble.project_tags(table, layer).withColumn("kept", only_tags(schema.layer_tags(layer)))
 
     return read_elements(spark, data_dir).each(projected).stacked().select(
         *TYPED_KEY,
@@ -170,7 +167,7 @@ def reproject_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "geom_layer",
         "osm_id",
         geometry.n_vertices(),
-        *(limit.alias(name) for name, limit in geometry.extent(geometry.vertices()).items()),
+        *(limit.alias(name) for name, limit in geometry.extent().items()),
         back["x"].alias("back_lon"),
         back["y"].alias("back_lat"),
     )

@@ -10,6 +10,7 @@ from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags
 from mapslice.jobs.export import ExportOptions, export_all_areas, export_area
 from mapslice.operators import layers, spatial_join, tag_filter
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.boundaries import select_boundaries
 from mapslice.plans import inputs, query
 from mapslice.runtime import literal_table, new_folder, stage
@@ -24,10 +25,14 @@ log = logging.getLogger(__name__)
 _SUMMARY = "archive string, geom_layer string, file_name string, n_features bigint, n_ids bigint, n_vertices bigint"
 
 
-def _export(spark: SparkSession, data_dir: str, stem: str, *area: str, **options) -> DataFrame:
+def _export(spark: SparkSession, data_dir: str, stem: str, *area: str, **options) -> gis.Written:
     features, boundaries = read_features(spark, data_dir), inputs.boundaries(spark, data_dir)
     out_dir = new_folder(spark, "export")
-    return export_area(features, boundaries, out_dir, stem, *area, options=ExportOptions(**options)).features
+    return export_area(features, boundaries, out_dir, stem, *area, options=ExportOptions(**options))
+
+
+def _listed(written: gis.Written) -> DataFrame:
+    return layers.describe_features(written.packed)
 
 
 def _export_all(spark: SparkSession, data_dir: str, level: str, **options) -> DataFrame:
@@ -52,28 +57,26 @@ def _tagset_file(spark: SparkSession, data_dir: str, name: str) -> str | None:
 @query
 def export_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country as SpatiaLite files, and list their features."""
-    return layers.describe_features(_export(spark, data_dir, "country", "country", inputs.COUNTRY))
+    return _listed(_export(spark, data_dir, "country", "country", inputs.COUNTRY))
 
 
 @query
 def export_buffered_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country with a quarter of a degree around it, and list the features."""
-    return layers.describe_features(
-        _export(spark, data_dir, "country-and-margin", "country", inputs.COUNTRY, radius=0.25)
-    )
+    return _listed(_export(spark, data_dir, "country-and-margin", "country", inputs.COUNTRY, radius=0.25))
 
 
 @query
 def export_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country's province as shapefiles, and list their features."""
     written = _export(spark, data_dir, "province", "province", inputs.PROVINCE, inputs.COUNTRY, file_format="shp")
-    return layers.describe_features(written)
+    return _listed(written)
 
 
 @query
 def export_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one region, whose outline is a collection of overlapping shapes and strays, and list the features."""
-    return layers.describe_features(_export(spark, data_dir, "region", "region", inputs.REGION))
+    return _listed(_export(spark, data_dir, "region", "region", inputs.REGION))
 
 
 @query
@@ -83,7 +86,7 @@ def export_whole_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     if tagset is None:
         return layers.describe_features(read_features(spark, data_dir).where(F.lit(False)))
     options = {"datasets": "velmara,east-orvanta", "tagset": tagset, "file_format": "spatialite"}
-    return layers.describe_features(_export(spark, data_dir, "rural-water", "all", **options))
+    return _listed(_export(spark, data_dir, "rural-water", "all", **options))
 
 
 @query
@@ -91,7 +94,7 @@ def export_main_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip the main roads of one country, and show which of them the stricter default matching would keep too."""
     main_roads = tagsets.preset("mainroads")
     options = {"tagset": main_roads, "matching": tag_filter.FOR_ROADS}
-    return _export(spark, data_dir, "main-roads", "country", inputs.COUNTRY, **options).select(
+    return _export(spark, data_dir, "main-roads", "country", inputs.COUNTRY, **options).features.select(
         "geom_layer",
         "osm_id",
         "highway",
@@ -125,7 +128,7 @@ def batch_export_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_combined_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all that meets one province, touching polygons too, as a single table, and list its features."""
     province = select_boundaries(inputs.boundaries(spark, data_dir), "province", inputs.PROVINCE, inputs.COUNTRY)
-    index = spatial_join.AreaIndex.build(province)
+    index = AreaIndex.build(province)
     meeting = spatial_join.join_areas(layers.pack_tags(read_features(spark, data_dir)), index, keep_touching=True)
     combined = layers.unpack_tags(stage(layers.combine_layers(meeting.drop(index.key)), "combined"))
     columns = [f"`{name}`" for name in schema.feature_fields() if name != "dataset"]
@@ -144,7 +147,7 @@ def _written_and_read(spark: SparkSession, data_dir: str, file_format: str, colu
 
 
 def _by_id(records: DataFrame, counts: dict[str, Column], name: Column) -> DataFrame:
-    extent = geometry.extent(geometry.vertices())
+    extent = geometry.extent()
     return records.groupBy("dataset", "geom_layer", "osm_id").agg(
         F.count("*").alias("n_records"),
         *(F.sum(count).alias(label) for label, count in counts.items()),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mapslice.jobs.mirror import Progress, datasets_in, progress_of
 from mapslice.operators import changes
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.boundaries import select_boundaries
-from mapslice.operators.spatial_join import AreaIndex
 from mapslice.sources.boundaries import with_shapes
 from mapslice.sources.tables import read_table
 from mapslice.sources.tagsets import Tagset, parse_tagsets

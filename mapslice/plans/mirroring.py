@@ -9,10 +9,10 @@ from mapslice.functions.tags import n_tags, ref_text, tag_text
 from mapslice.jobs import sync
 from mapslice.jobs.mirror import CLEAN_INTERVAL, FEATURE_TABLES, Mirror, Progress, datasets_in, progress_of
 from mapslice.operators import changes, cleanup, cut, features, hierarchy
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.boundaries import select_boundaries, with_boundary_names
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.operators.layers import stack_layers
-from mapslice.operators.spatial_join import AreaIndex
 from mapslice.plans import inputs, query
 from mapslice.runtime import new_folder, stage_keys, union_all
 from mapslice.sinks.tables import write_tables
@@ -72,7 +72,7 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
             for layer, rows in layers.items()
         )
 
-    extent = geometry.extent(geometry.vertices())
+    extent = geometry.extent()
     corner = [extent[name].alias(name) for name in ("xmin", "ymin")]
     before = reached(old_layers).selectExpr(*key, "true AS existed")
     after = reached(mirror.layers()).select(*key, "name", geometry.n_vertices(), *corner)

@@ -12,7 +12,6 @@ import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,10 +49,14 @@ FORMATS = {
 
 @dataclass(frozen=True)
 class Written:
-    """The ``manifest`` of the files, with paths relative to the output folder, and the staged ``features`` in them."""
+    """The ``manifest`` of the files, with paths relative to the output folder, and their features, ``packed``."""
 
     manifest: DataFrame
-    features: DataFrame
+    packed: DataFrame
+
+    @property
+    def features(self) -> DataFrame:
+        return unpack_tags(self.packed)
 
 
 def output_format(wanted: Format | str) -> Format:
@@ -94,15 +97,18 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
     volumes = volumes.withColumn("volume", F.explode(F.sequence(F.lit(1), "n_volumes")))
 
     by, n_tasks = [*TARGET, "volume"], task_count(features.sparkSession, 4 * math.floor(total_load))
-    drafts = files.OwnFolder(out_dir, ".unfinished")
-    write_volume = partial(_write_volume, writer, file_format, drafts.path, arrow_schema(MANIFEST_SCHEMA))
+    drafts, layout = files.OwnFolder(out_dir, ".unfinished"), arrow_schema(MANIFEST_SCHEMA)
+
+    def write_volume(volume: pa.Table, own_rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_write_volume(writer, file_format, drafts.path, volume, own_rows), layout)
+
     try:
         grouped = volumes.repartition(n_tasks, *by).groupBy(by).cogroup(rows.repartition(n_tasks, *by).groupBy(by))
-        manifest = stage(grouped.applyInArrow(lambda a, b: write_volume(a, b), MANIFEST_SCHEMA), "manifest")
+        manifest = stage(grouped.applyInArrow(write_volume, MANIFEST_SCHEMA), "manifest")
         _publish(manifest, drafts.path, out_dir)
     finally:
         drafts.remove()
-    return Written(manifest, unpack_tags(staged))
+    return Written(manifest, staged)
 
 
 def _publish(manifest: DataFrame, drafts: str, out_dir: str) -> None:
@@ -116,15 +122,12 @@ def _publish(manifest: DataFrame, drafts: str, out_dir: str) -> None:
             list(pool.map(lambda path: files.rename(files.join(drafts, path), files.join(out_dir, path)), paths))
 
 
-def _write_volume(
-    writer: Callable, file_format: Format, root: str, layout: pa.Schema, volumes: pa.Table, rows: pa.Table
-) -> pa.Table:
+def _write_volume(writer: Callable, file_format: Format, root: str, volumes: pa.Table, rows: pa.Table) -> list[dict]:
     (volume,) = volumes.to_pylist()
     suffix = "" if volume["volume"] == 1 else f".{volume['volume']}-of-{volume['n_volumes']}"
     rows = _with_tag_columns(rows.sort_by([("osm_id", "ascending"), ("_place", "ascending")]))
     names = writer(file_format, files.join(root, volume["folder"]), volume, suffix, rows)
-    listed = [{**volume, "path": posixpath.join(volume["folder"], name), "n_features": len(rows)} for name in names]
-    return pa.Table.from_pylist(listed, layout)
+    return [{**volume, "path": posixpath.join(volume["folder"], name), "n_features": len(rows)} for name in names]
 
 
 def _with_tag_columns(rows: pa.Table) -> pa.Table:

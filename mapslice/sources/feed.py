@@ -8,7 +8,8 @@ from mapslice.operators.changes import pending
 
 _FOLDER = r"/([0-9]{3}/[0-9]{3})/\z"
 # An ``a`` element whose own href is a diff. Other attributes are stepped over whole, quotes and all.
-_DIFF_LINK = r"""<[aA](?=\s)(?:[^>"']|"[^"]*+"|'[^']*+')*?(?<=[\s"'])(?i:href)\s*=\s*(["'])([0-9]{3})\.osc\.gz\1"""
+_OTHER_ATTRIBUTES = r"""(?:\s++|[^\s>"']++|"[^"]*+"|'[^']*+')*?"""
+_DIFF_LINK = r"<[aA](?=\s)" + _OTHER_ATTRIBUTES + r"""(?<=[\s"'])(?i:href)\s*=\s*(["'])([0-9]{3})\.osc\.gz\1"""
 _COMMENT = r"(?s)<!--.*?-->"
 
 

@@ -9,13 +9,13 @@ daily update in line with the size of the diff. A store has one writer at a time
 import json
 import math
 import zlib
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
@@ -32,12 +32,16 @@ _BYTES_PER_STORED_BYTE = 8
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. A patch replaces all rows that share its ``key``; files are sorted by the ``order`` SQL."""
+    """A stored table. A patch replaces all rows that share its ``key``; files are sorted by the ``order`` SQL.
+
+    The ``derived`` fields are worked out as rows are written.
+    """
 
     fields: Mapping[str, str]
     key: tuple[str, ...]
     order: tuple[str, ...] = ()
     folder_columns: tuple[str, ...] = ()
+    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
 
 def patch(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
@@ -58,9 +62,14 @@ class Store:
         """The committed rows of a table. Only the folders of the datasets asked for are read."""
         return self._read(table, self._folders(table, datasets)).drop("_place")
 
-    def replace(self, rows: Mapping[str, DataFrame], progress: Mapping[str, dict]) -> None:
-        """Create or replace the given tables of the datasets in ``progress``, leaving other datasets alone."""
-        self._commit(rows, progress)
+    def replace(
+        self, rows: Mapping[str, DataFrame], progress: Mapping[str, dict], n_ranges: Mapping[str, int] | None = None
+    ) -> None:
+        """Create or replace the given tables of the datasets in ``progress``, leaving other datasets alone.
+
+        A table in ``n_ranges`` is cut into that many ranges of its order, as compaction would do.
+        """
+        self._commit(rows, progress, n_ranges=n_ranges)
 
     def update(self, patches: Mapping[str, DataFrame], progress: Mapping[str, dict]) -> None:
         """Apply a :func:`patch` to each of the given tables of the datasets in ``progress``."""
@@ -185,7 +194,7 @@ class Store:
         folders = {table: files.OwnFolder(files.join(self.root, table), f"commit={label}") for table in rows}
         self._written += folders.values()
         writes = [
-            partial(_write, rows[table], self.tables[table], folder.path, is_shared, (n_ranges or {}).get(table))
+            partial(_write, rows[table], self.tables[table], folder.path, is_shared, (n_ranges or {}).get(table, 0))
             for table, folder in folders.items()
         ]
         run_together(self.spark, writes)
@@ -200,12 +209,12 @@ class Store:
         files.write_bytes(files.join(self.root, "commits", f"{label}.json"), json.dumps(entries).encode())
 
 
-def _write(rows: DataFrame, table: Table, path: str, is_shared: bool, n_ranges: int | None) -> None:
+def _write(rows: DataFrame, table: Table, path: str, is_shared: bool, n_ranges: int) -> None:
     holder = f"concat('group-', crc32(dataset) % {MAX_FOLDERS})" if is_shared else "concat('only-', dataset)"
     by_folder = ["holds", *table.folder_columns]
     order = [F.expr(sql) for sql in (*by_folder, "dataset", *table.order)]
-    rows = rows.withColumn("holds", F.expr(holder))
-    if n_ranges:
+    rows = rows.withColumns({"holds": F.expr(holder), **{name: derive() for name, derive in table.derived.items()}})
+    if n_ranges > 1:
         # The row's old place breaks ties, so that even a mass of equal rows is split among tasks.
         rows = rows.repartitionByRange(n_ranges, *order, *({"_place"} & set(rows.columns)))
     else:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapslice.functions.text import utc_date
-from mapslice.operators.spatial_join import AreaIndex, locate_points
+from mapslice.operators.area_index import AreaIndex
+from mapslice.operators.spatial_join import locate_points
 from mapslice.store import Store, Table
 from mapslice.streaming import feed
 

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mapslice import schema
 from mapslice.operators import assemble
+from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.changes import upserts
 from mapslice.operators.elements import KEY
-from mapslice.operators.spatial_join import AreaIndex, locate_points
+from mapslice.operators.spatial_join import locate_points
 from mapslice.store import Store, Table, patch
 from mapslice.streaming import feed
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapslice import schema
-from mapslice.functions.text import sql_string
+from mapslice.functions.tags import only_tags
 from mapslice.operators.changes import upserts
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.runtime import stage_keys, union_all
@@ -39,7 +39,7 @@ class TagCounts:
         return self.store.read("tag_counts")
 
     def load(self, elements: Elements, datasets: Collection[str]) -> None:
-        tagged = _tagged(_only_profiled(elements.stacked()))
+        tagged = _tagged(_only_profiled(_tagged(elements.stacked())))
         counts = _contributions(tagged, 1).groupBy(*_TAG).agg(F.sum("n_elements").alias("n_elements"))
         self.store.replace({"element_tags": tagged, "tag_counts": counts}, dict.fromkeys(datasets, {}))
 
@@ -65,9 +65,8 @@ class TagCounts:
 
 
 def _only_profiled(rows: DataFrame) -> DataFrame:
-    on_nodes, on_others = (", ".join(map(sql_string, schema.profiled_tags(layer))) for layer in ("point", "line"))
-    is_profiled = f"if(element_type = 'node', key IN ({on_nodes}), key IN ({on_others}))"
-    return rows.withColumn("tags", F.expr(f"map_filter(tags, (key, value) -> {is_profiled})"))
+    on_nodes, on_others = (only_tags(schema.profiled_tags(layer)) for layer in ("point", "line"))
+    return rows.withColumn("tags", F.when(F.col("element_type") == "node", on_nodes).otherwise(on_others))
 
 
 def _tagged(rows: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def test_sync_waits_at_a_gap_then_patches_cleans_and_stays_put(spark, tmp_path,
 
     assert_same_rows(run("second", files).report, [("a/b", "a_b", 4, 1003, True, 0, 6, 2, 1, 1, 3, 0, 1)])
     for table, rebuilt in assemble.feature_tables(features.build_shapes(mirror.elements())).items():
-        assert sorted(mirror.store.read(table).collect()) == sorted(rebuilt.collect())
+        assert sorted(mirror.store.read(table).drop("bbox").collect()) == sorted(rebuilt.collect())
 
     commits = sorted((tmp_path / "mirror" / "commits").iterdir())
     cli.main(

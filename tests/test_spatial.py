@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapslice.operators import cover, nearest, spatial_join
-from mapslice.operators.spatial_join import AreaIndex
+from mapslice.operators.area_index import AreaIndex
 from mapslice.plans import catalog, inputs
 from mapslice.runtime import BROADCAST_SETTING
 from mapslice.sources.boundaries import BoundaryTable, read_boundaries

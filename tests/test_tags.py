@@ -7,6 +7,7 @@ import pytest
 
 from mapslice.jobs.profile import profile_tags
 from mapslice.operators import profile, surface
+from mapslice.operators.layers import thin_features
 from mapslice.operators.ranking import number_rows
 from mapslice.operators.tag_filter import AS_DOCUMENTED, Matching, filter_by_tagset
 from mapslice.plans import catalog
@@ -211,3 +212,9 @@ def test_held_out_surfaces_do_not_influence_the_model(spark, tmp_path):
     first = chances("first", "asphalt")
     assert first[0][1] > first[1][1]
     assert_same_rows(first, chances("second", "sand"))
+
+
+def test_thinning_drops_poi_and_changes_four_columns_only(features):
+    before, after = dict(features.dtypes), dict(thin_features(features).dtypes)
+    flags = dict.fromkeys(("culvert", "lock", "intermittent", "toll"), "boolean")
+    assert after == {name: kind for name, kind in before.items() if name != "poi"} | flags
