@@ -78,6 +78,7 @@ def hidden_sibling(path: str) -> str:
 
 
 def rename(source: str, target: str) -> None:
+    make_folder(posixpath.dirname(target))
     system, inner = _resolve(source)
     system.move(inner, _resolve(target)[1])
 

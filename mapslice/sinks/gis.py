@@ -9,8 +9,7 @@ when all tasks have succeeded.
 import math
 import posixpath
 import zipfile
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,12 +21,14 @@ from pyspark.sql import functions as F
 from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.operators.layers import pack_tags, unpack_tags
-from mapslice.runtime import arrow_schema, collect_settings, stage, stage_measured, task_count
+from mapslice.runtime import arrow_schema, stage, stage_measured, task_count
 from mapslice.sinks import shapefile, spatialite
 
 MANIFEST_SCHEMA = "folder string, stem string, volume int, path string, n_features bigint"
 TARGET = ["folder", "stem"]
 
+_RENAMES_PER_TASK = 100
+
 
 @dataclass(frozen=True)
 class Format:
@@ -104,22 +105,30 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
 
     try:
         grouped = volumes.repartition(n_tasks, *by).groupBy(by).cogroup(rows.repartition(n_tasks, *by).groupBy(by))
-        manifest = stage(grouped.applyInArrow(write_volume, MANIFEST_SCHEMA), "manifest")
-        _publish(manifest, drafts.path, out_dir)
+        manifest = _publish(grouped.applyInArrow(write_volume, MANIFEST_SCHEMA), drafts.path, out_dir)
     finally:
         drafts.remove()
     return Written(manifest, staged)
 
 
-def _publish(manifest: DataFrame, drafts: str, out_dir: str) -> None:
-    """Rename the finished files. First volumes and main files go last, so that they vouch for the rest."""
-    written = collect_settings(manifest.select("path", "volume"), "output files", limit=5_000_000)
-    for folder in {posixpath.dirname(path) for path, _ in written}:
-        files.make_folder(files.join(out_dir, folder))
-    last = {path for path, volume in written if volume == 1 and path.rpartition(".")[2] in ("zip", *FORMATS)}
-    with ThreadPoolExecutor(16) as pool:
-        for paths in ({path for path, _ in written} - last, last):
-            list(pool.map(lambda path: files.rename(files.join(drafts, path), files.join(out_dir, path)), paths))
+def _publish(written: DataFrame, drafts: str, out_dir: str) -> DataFrame:
+    """Run the writing, then rename the files. First volumes and main files go last, so that they vouch for the rest."""
+    goes_last = (F.col("volume") == 1) & F.substring_index("path", ".", -1).isin("zip", *FORMATS)
+    manifest, counts = stage_measured(written, "manifest", first=F.count_if(~goes_last), last=F.count_if(goes_last))
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                # A retried task finds that some of its files have been moved already.
+                if files.exists(draft := files.join(drafts, path)):
+                    files.rename(draft, files.join(out_dir, path))
+            yield batch
+
+    for wave, n_files in ((~goes_last, counts["first"]), (goes_last, counts["last"])):
+        if n_files:
+            paths = manifest.where(wave).select("path").coalesce(math.ceil(n_files / _RENAMES_PER_TASK))
+            paths.mapInArrow(rename, paths.schema).write.format("noop").mode("append").save()
+    return manifest
 
 
 def _write_volume(writer: Callable, file_format: Format, root: str, volumes: pa.Table, rows: pa.Table) -> list[dict]:
