@@ -17,14 +17,19 @@ from mapslice.operators.tag_filter import Matching
 from mapslice.runtime import build_session
 from mapslice.sinks.gis import FORMATS
 from mapslice.sources import boundaries, tables
-from mapslice.sources.landing import Landing
+from mapslice.sources.landing import scan_landing
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mapslice").setLevel(logging.INFO if options.verbose else logging.WARNING)
-    options.run(build_session(f"mapslice {options.command}"), options).show(options.show, truncate=False)
+    try:
+        report = options.run(build_session(f"mapslice {options.command}"), options)
+    except ValueError as error:
+        parser.error(str(error))
+    report.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,7 +99,7 @@ def _export_inputs(spark: SparkSession, options: argparse.Namespace) -> dict:
     outlines = None
     if options.level != "all":
         if not options.boundaries:
-            raise SystemExit(f"exporting by {options.level} needs --boundaries")
+            raise ValueError(f"exporting by {options.level} needs --boundaries")
         rows = spark.read.parquet(options.boundaries)
         if "area_level" in rows.columns:
             rows = rows.where(rows["area_level"] == options.level)
@@ -117,7 +122,7 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Import new areas from their snapshots and catch all areas up from their diffs."""
     mirror = Mirror(spark, options.mirror, repair_polygons=options.repair_polygons)
     pages = spark.read.schema(tables.SCHEMAS["feed_pages"]).parquet(options.pages)
-    landing = Landing.scan(spark, options.landing)
+    landing = scan_landing(spark, options.landing)
     return sync.sync_mirror(mirror, landing, pages, options.areas, options.clean_interval).report
 
 

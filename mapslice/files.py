@@ -3,8 +3,9 @@
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import filterfalse
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -43,17 +44,24 @@ def exists(path: str) -> bool:
     return system.get_file_info(inner).type != fs.FileType.NotFound
 
 
-def list_names(folder: str) -> list[str]:
-    """Sorted names directly inside a folder; none if the folder is missing."""
+def _entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+    """What a folder holds, less hidden and marker files; nothing if the folder is missing."""
     system, inner = _resolve(folder)
-    return sorted(info.base_name for info in system.get_file_info(fs.FileSelector(inner, allow_not_found=True)))
+    found = system.get_file_info(fs.FileSelector(inner, allow_not_found=True, recursive=recursive))
+    return [info for info in found if not info.base_name.startswith((".", "_"))]
+
+
+def file_names(folder: str) -> list[str]:
+    return sorted(info.base_name for info in _entries(folder) if info.is_file)
+
+
+def subfolders(folder: str) -> list[str]:
+    return sorted(info.base_name for info in _entries(folder) if not info.is_file)
 
 
 def file_sizes(folder: str) -> list[int]:
-    """The sizes of the data files anywhere under a folder."""
-    system, inner = _resolve(folder)
-    found = system.get_file_info(fs.FileSelector(inner, recursive=True))
-    return [info.size for info in found if info.is_file and not info.base_name.startswith((".", "_"))]
+    """The sizes of the files anywhere under a folder."""
+    return [info.size for info in _entries(folder, recursive=True) if info.is_file]
 
 
 def make_folder(folder: str) -> None:
@@ -113,5 +121,14 @@ class OwnFolder:
 
     def remove(self) -> None:
         if exists(self.path):
-            system, inner = _resolve(self.path)
-            system.delete_dir(inner)
+            _delete_folder(self.path)
+
+    def keep_only(self, is_needed: Callable[[str], bool]) -> None:
+        """Remove the subfolders that are no longer needed."""
+        for name in filterfalse(is_needed, subfolders(self.path)):
+            _delete_folder(join(self.path, name))
+
+
+def _delete_folder(folder: str) -> None:
+    system, inner = _resolve(folder)
+    system.delete_dir(inner)

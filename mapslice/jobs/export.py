@@ -43,23 +43,24 @@ class ExportOptions:
         gis.output_format(self.file_format)
         check_radius(self.radius, self.unit)
 
-    def candidates(self, features: DataFrame) -> DataFrame:
-        rows = layers.in_datasets(features, self.datasets).drop("dataset")
-        if self.tagset is None:
-            return rows
-        return tag_filter.filter_by_tagset(rows, load_tagset(self.tagset), self.matching)
-
-    def in_extracts(self, features: DataFrame, areas: DataFrame) -> DataFrame:
-        """The distinct features of each ``extract_id`` in ``areas``, with their tags packed."""
-        candidates = self.candidates(features)
-        index = AreaIndex.build(
-            areas, "extract_id", radius=self.radius, unit=self.unit, cell_size=self.cell_size
-        )
-        if "bbox" in candidates.columns:
-            candidates = candidates.where(index.may_reach(*(f"bbox.{side}" for side in geometry.EXTENT))).drop("bbox")
-        if index.is_empty:
-            log.warning("no boundary with an area matches, so the export is empty")
-        return layers.union_datasets(spatial_join.join_areas(layers.pack_tags(candidates), index))
+
+def _candidates(features: DataFrame, options: ExportOptions) -> DataFrame:
+    """The rows of the chosen datasets that pass the tagset, with their tags packed."""
+    rows = layers.in_datasets(features, options.datasets).drop("dataset")
+    if options.tagset is not None:
+        rows = tag_filter.filter_by_tagset(rows, load_tagset(options.tagset), options.matching)
+    return layers.pack_tags(rows)
+
+
+def _by_extract(features: DataFrame, areas: DataFrame, options: ExportOptions) -> DataFrame:
+    """The distinct candidates of each ``extract_id`` in ``areas``."""
+    rows = _candidates(features, options)
+    index = AreaIndex.build(areas, "extract_id", radius=options.radius, unit=options.unit, cell_size=options.cell_size)
+    if index.is_empty:
+        log.warning("no boundary with an area matches, so the export is empty")
+    if "bbox" in rows.columns:
+        rows = rows.where(index.may_reach(*(f"bbox.{side}" for side in geometry.EXTENT))).drop("bbox")
+    return layers.union_datasets(spatial_join.join_areas(rows, index))
 
 
 def extract_area(
@@ -76,11 +77,11 @@ def extract_area(
 
 def _packed_extract(features, boundaries, level: str, name: str | None, country: str | None, options: ExportOptions):
     if schema.one_of(level, (*schema.LEVELS, "all"), "level") == "all":
-        return layers.union_datasets(layers.pack_tags(layers.with_ids(options.candidates(features).drop("bbox"))))
+        return layers.union_datasets(layers.with_ids(_candidates(features, options)).drop("bbox"))
     if name is None:
         raise ValueError(f"which {level}? A name is needed")
     areas = naming.select_boundaries(boundaries, level, name, country).withColumn("extract_id", F.lit(0))
-    return options.in_extracts(features, areas).drop("extract_id")
+    return _by_extract(features, areas, options).drop("extract_id")
 
 
 def export_area(
@@ -153,6 +154,6 @@ def export_all_areas(
             log.warning("%s %r is not exported: %r is no name of its own", level, row.area_name, row.stem)
     accepted = extracts.where("NOT refused")
     members = naming.with_extract_key(areas).join(accepted, naming.EXTRACT_KEY)
-    rows = options.in_extracts(features, members).join(accepted.select("extract_id", *gis.TARGET), "extract_id")
+    rows = _by_extract(features, members, options).join(accepted.select("extract_id", *gis.TARGET), "extract_id")
     written = gis.write_archives(rows.drop("extract_id"), accepted, out_dir, options.file_format)
     return BatchExport(written, extracts, gis.output_format(options.file_format).extension)

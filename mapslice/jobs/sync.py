@@ -1,9 +1,9 @@
-"""From downloaded files to an up-to-date mirror."""
+"""From downloaded files to an up-to-date mirror. ``landing`` is a listing from :mod:`mapslice.sources.landing`."""
 
 import logging
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from mapslice.operators import changes
 from mapslice.operators.elements import Elements
 from mapslice.runtime import collect_settings, literal_table, run_together, stage_keys
 from mapslice.sources import downloads, feed
-from mapslice.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ class SyncResult:
     problems: DataFrame
 
 
-def import_snapshots(mirror: Mirror, landing: Landing, pages: DataFrame, areas=None) -> DataFrame:
+def import_snapshots(mirror: Mirror, landing: DataFrame, pages: DataFrame, areas=None) -> DataFrame:
     """Create or replace the dataset of every area that has a snapshot, all in one set of Spark jobs.
 
     Returns each area's ``status`` and row counts. An area is not imported if its file is ``unreadable``, or if it has
@@ -49,7 +48,7 @@ def import_snapshots(mirror: Mirror, landing: Landing, pages: DataFrame, areas=N
 
 
 def sync_mirror(
-    mirror: Mirror, landing: Landing, pages: DataFrame, areas=None, clean_interval: int = CLEAN_INTERVAL
+    mirror: Mirror, landing: DataFrame, pages: DataFrame, areas=None, clean_interval: int = CLEAN_INTERVAL
 ) -> SyncResult:
     """Import the new ones of ``areas``, a comma list, catch all of them up, and clean those that are due.
 
@@ -61,7 +60,7 @@ def sync_mirror(
     start = {row.dataset: Progress(row.last_seq) for row in found} | known
     cursors = state_table(mirror.spark, start)
     is_wanted = ((F.col("file_kind") == "snapshot") & ~is_in("dataset", known)) | (F.col("seq") > F.col("last_seq"))
-    decoded = downloads.decode(replace(landing, files=landing.files.join(cursors, "dataset").where(is_wanted)))
+    decoded = downloads.decode(landing.join(cursors, "dataset").where(is_wanted))
     stock = {row.dataset: row for row in collect_settings(_take_stock(decoded.receipts, cursors), "areas")}
 
     applied, problems = _decide(found, stock, start, known)
@@ -80,17 +79,17 @@ def sync_mirror(
     )
 
 
-def _of_areas(landing: Landing, areas) -> Landing:
+def _of_areas(landing: DataFrame, areas) -> DataFrame:
     return landing if areas is None else landing.where(is_in("area", split_list(areas)))
 
 
-def _list_areas(landing: Landing, pages: DataFrame) -> list[Row]:
+def _list_areas(landing: DataFrame, pages: DataFrame) -> list[Row]:
     """Per area with files: ``dataset``, ``has_snapshot``, the snapshot's ``last_seq`` and the feed's ``latest_seq``."""
     areas = (
-        landing.files.where("file_kind != 'other'")
+        landing.where("file_kind != 'other'")
         .groupBy("area", "dataset")
         .agg(F.expr("any(file_kind = 'snapshot') AS has_snapshot"))
-        .join(feed.starting_cursors(landing.files.where("file_kind = 'snapshot'"), pages), "area", "left")
+        .join(feed.starting_cursors(landing.where("file_kind = 'snapshot'"), pages), "area", "left")
         .join(feed.latest_sequence(pages), "area", "left")
     )
     found = collect_settings(areas, "areas")

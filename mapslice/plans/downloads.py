@@ -6,15 +6,15 @@ from mapslice.functions.tags import ref_text, tag_text
 from mapslice.plans import query
 from mapslice.runtime import new_folder
 from mapslice.sources import downloads, feed
-from mapslice.sources.landing import Landing
+from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_table
 
 _ELEMENT = ("element_type", "id", "version", "edited_at", "uid", "lon", "lat")
 
 
-def _landing(spark: SparkSession, data_dir: str, ending: str = "") -> Landing:
+def _landing(spark: SparkSession, data_dir: str, ending: str = "") -> DataFrame:
     table = read_table(spark, data_dir, "landed_files")
-    return Landing.unpack(table.where(table["path"].endswith(ending)), new_folder(spark, "landing"))
+    return unpack_downloads(table.where(table["path"].endswith(ending)), new_folder(spark, "landing"))
 
 
 @query

@@ -16,14 +16,14 @@ from mapslice.operators.layers import stack_layers
 from mapslice.plans import inputs, query
 from mapslice.runtime import new_folder, stage_keys, union_all
 from mapslice.sinks.tables import write_tables
-from mapslice.sources.landing import Landing
+from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_layer, read_table
 from mapslice.store import Store
 
 
-def _from_downloads(spark: SparkSession, data_dir: str) -> tuple[Mirror, Landing, DataFrame]:
+def _from_downloads(spark: SparkSession, data_dir: str) -> tuple[Mirror, DataFrame, DataFrame]:
     folder = new_folder(spark, "mirror")
-    landing = Landing.unpack(read_table(spark, data_dir, "landed_files"), files.join(folder, "landing"))
+    landing = unpack_downloads(read_table(spark, data_dir, "landed_files"), files.join(folder, "landing"))
     return Mirror(spark, files.join(folder, "tables")), landing, read_table(spark, data_dir, "feed_pages")
 
 

@@ -16,7 +16,7 @@ from mapslice.jobs.mirror import Mirror
 from mapslice.operators.elements import TYPED_KEY
 from mapslice.plans import inputs, query
 from mapslice.runtime import new_folder
-from mapslice.sources.landing import Landing
+from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_table
 from mapslice.streaming import diff_files, feed
 from mapslice.streaming.activity import Activity
@@ -85,6 +85,6 @@ def stream_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     files.make_folder(folder)
     for wave in feed.in_arrival_order(read_table(spark, data_dir, "landed_files"), "fetched_at"):
-        Landing.unpack(wave, folder)
+        unpack_downloads(wave, folder)
         diff_files.ingest_diff_files(spark, folder, table, quarantine, checkpoint).awaitTermination()
     return diff_files.summarise_diffs(diff_files.read_ingested(spark, table))

@@ -4,8 +4,10 @@ import atexit
 import math
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -32,6 +34,7 @@ TUNING = {
 _lock = threading.Lock()
 _local_folders: dict[str, str] = {}
 _staging_folders: dict[str, files.OwnFolder] = {}
+_scoped_folder: ContextVar[files.OwnFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def build_session(app_name: str = "mapslice", master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -86,8 +89,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), files.unique_name(f"mapslice-{label}"))
 
 
-def staging_path(spark: SparkSession, label: str) -> str:
-    """An unused path for an intermediate result. It is removed when the application exits."""
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within the block as soon as it ends, so that a long-running job leaves nothing behind."""
+    folder = files.OwnFolder(shared_folder(spark), "mapslice-staging")
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
+def _staging_path(spark: SparkSession, label: str) -> str:
+    """An unused path for an intermediate result, removed with its scope or else when the application exits."""
+    if scoped := _scoped_folder.get():
+        return files.join(scoped.path, files.unique_name(label))
     parent = shared_folder(spark)
     with _lock:
         if parent not in _staging_folders:
@@ -102,7 +119,7 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     The result survives lost executors, has no lineage, and gives the planner a true size to choose joins by.
     """
     spark = frame.sparkSession
-    path = staging_path(spark, label)
+    path = _staging_path(spark, label)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -171,7 +188,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def run_together(spark: SparkSession, calls: Sequence[Callable]) -> list:
     """Submit independent Spark jobs at the same time, so that one's stragglers leave no executors idle."""
     with ThreadPoolExecutor(max(1, len(calls))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
 
 

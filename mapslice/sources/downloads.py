@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mapslice import files, schema
 from mapslice.runtime import arrow_schema, stage_keys, stage_measured, task_count
 from mapslice.sources import osc, pbf
-from mapslice.sources.landing import Landing, quarantine_file
+from mapslice.sources.landing import quarantine_file
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,8 @@ DECODED_SCHEMA = schema.ddl(
 )
 
 SPLIT_SETTING = "spark.mapslice.snapshotSplitBytes"
-DEFAULT_SPLIT_BYTES = 16 << 20
 
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 1 << 20, 128 << 20
 _HELD_BYTES = 128 << 20
 _LOGGED_ERRORS = 100
 
@@ -49,26 +49,26 @@ class Decoded:
     receipts: DataFrame
 
 
-def read_snapshots(landing: Landing) -> Decoded:
+def read_snapshots(landing: DataFrame) -> Decoded:
     """Nodes, ways and relations with their version data."""
     return decode(landing.where("file_kind = 'snapshot'"))
 
 
-def read_diffs(landing: Landing) -> Decoded:
+def read_diffs(landing: DataFrame) -> Decoded:
     """Changes with their ``seq``, their ``op`` and their position ``change_no`` in the file."""
     return decode(landing.where("file_kind = 'diff'"))
 
 
-def decode(landing: Landing) -> Decoded:
+def decode(landing: DataFrame) -> Decoded:
     """Decode all snapshots and diffs once, into a staged table. Unreadable files are logged."""
     return _settle(decode_work(_split_up(landing)))
 
 
-def check_files(landing: Landing, quarantine: str | None = None) -> DataFrame:
+def check_files(landing: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Every landed file with ``readable``, ``n_elements`` and ``error``. Bad files are copied to ``quarantine``."""
     receipts = _settle(decode_work(_split_up(landing), quarantine, receipts_only=True)).receipts
     verdicts = receipts.selectExpr("path", "error IS NULL AS readable", "n_elements", "error")
-    return landing.files.join(verdicts, "path", "left")
+    return landing.join(verdicts, "path", "left")
 
 
 def decode_work(work: DataFrame, quarantine: str | None = None, receipts_only: bool = False) -> DataFrame:
@@ -77,14 +77,16 @@ def decode_work(work: DataFrame, quarantine: str | None = None, receipts_only: b
     return work.mapInArrow(partial(_decode, layout, quarantine, receipts_only), DECODED_SCHEMA)
 
 
-def _split_up(landing: Landing) -> DataFrame:
-    spark = landing.files.sparkSession
-    step = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
+def _split_up(landing: DataFrame) -> DataFrame:
+    spark = landing.sparkSession
+    n_bytes = landing.agg(F.sum("n_bytes")).first()[0] or 0
+    even_share = n_bytes // (4 * spark.sparkContext.defaultParallelism)
+    step = int(spark.conf.get(SPLIT_SETTING, None) or min(max(even_share, _SMALLEST_SPLIT), _LARGEST_SPLIT))
     return (
-        landing.files.where("file_kind != 'other'")
+        landing.where("file_kind != 'other'")
         .selectExpr("*", f"explode(sequence(0, if(file_kind = 'snapshot', n_bytes, 0), {step})) AS start")
         .selectExpr(*_ORIGIN, "file_kind", "location", "start", f"start + {step} AS end")
-        .repartition(task_count(spark, landing.n_bytes / step))
+        .repartition(task_count(spark, n_bytes / step))
     )
 
 

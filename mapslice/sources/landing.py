@@ -2,68 +2,50 @@
 
 It mirrors the download site: ``<area>-latest.osm.pbf`` is a snapshot and ``<area>-updates/AAA/BBB/CCC.osc.gz`` is
 diff number AAABBBCCC. Names are percent-encoded, as in the URLs that they came from.
+
+A *listing* of the folder has ``path``, ``area``, ``dataset``, ``file_kind``, ``seq``, ``fetched_at``, ``n_bytes`` and
+the ``location`` to read from.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice import files
 from mapslice.functions.text import dataset_of
-from mapslice.runtime import stage_measured
+from mapslice.runtime import stage
 
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _SNAPSHOT = r"-latest\.osm\.pbf\z"
 _DIFF = r"-updates/([0-9]{3}/[0-9]{3}/[0-9]{3})\.osc\.gz\z"
 
 
-@dataclass(frozen=True)
-class Landing:
-    """A listing of downloads, and their total size.
-
-    ``files`` has ``path``, ``area``, ``dataset``, ``file_kind``, ``seq``, ``fetched_at``, ``n_bytes`` and the
-    ``location`` to read from.
-    """
-
-    files: DataFrame
-    n_bytes: int
-
-    @classmethod
-    def scan(cls, spark: SparkSession, folder: str) -> "Landing":
-        """List a folder. A file counts as fetched when it was last modified."""
-        reader = spark.read.format("binaryFile").schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
-        return cls._staged(describe_listing(reader.load(folder), folder))
-
-    @classmethod
-    def unpack(cls, downloads: DataFrame, folder: str) -> "Landing":
-        """Write a table of ``(path, area, fetched_at, content)`` into a folder, on the executors, and list that."""
+def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of a folder. A file counts as fetched when it was last modified."""
+    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
+    return stage(describe_listing(reader.load(folder), folder), "landed")
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                locations = [files.join(folder, file_name(path)) for path in batch["path"].to_pylist()]
-                for location, content in zip(locations, batch["content"]):
-                    if content.is_valid:
-                        files.write_bytes(location, content.as_buffer())
-                yield batch.drop_columns("content").append_column("location", pa.array(locations, pa.string()))
 
-        known = classify(downloads.selectExpr("*", "CAST(octet_length(content) AS bigint) AS n_bytes"))
-        listing = known.drop("content").withColumn("location", F.lit(None).cast("string")).schema
-        wanted = known.withColumn("content", F.expr("if(file_kind = 'other', NULL, content)"))
-        return cls._staged(wanted.mapInArrow(write, listing))
+def unpack_downloads(downloads: DataFrame, folder: str) -> DataFrame:
+    """Write a table of ``(path, area, fetched_at, content)`` into a folder, on the executors; returns the listing."""
 
-    @classmethod
-    def _staged(cls, listing: DataFrame) -> "Landing":
-        staged, measured = stage_measured(listing, "landed", n_bytes=F.sum("n_bytes"))
-        return cls(staged, measured["n_bytes"] or 0)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            locations = [files.join(folder, file_name(path)) for path in batch["path"].to_pylist()]
+            for location, content in zip(locations, batch["content"]):
+                if content.is_valid:
+                    files.write_bytes(location, content.as_buffer())
+            yield batch.drop_columns("content").append_column("location", pa.array(locations, pa.string()))
 
-    def where(self, condition: Column | str) -> "Landing":
-        return replace(self, files=self.files.where(condition))
+    known = classify(downloads.selectExpr("*", "CAST(octet_length(content) AS bigint) AS n_bytes"))
+    listing = known.drop("content").withColumn("location", F.lit(None).cast("string")).schema
+    wanted = known.withColumn("content", F.expr("if(file_kind = 'other', NULL, content)"))
+    return stage(wanted.mapInArrow(write, listing), "landed")
 
 
 def file_name(path: str) -> str:
@@ -72,7 +54,7 @@ def file_name(path: str) -> str:
 
 
 def describe_listing(listing: DataFrame, folder: str) -> DataFrame:
-    """The columns of :class:`Landing` for a batch or stream of Spark's ``binaryFile`` source. No content is read."""
+    """The listing for a batch or stream of Spark's ``binaryFile`` source. No content is read."""
     path = F.col("path")
     depth = files.depth(folder)
     relative = F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")

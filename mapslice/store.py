@@ -108,24 +108,32 @@ class Store:
         the owner's retention rules.
         """
         in_use = {
-            files.join(self.root, table, commit)
+            (files.join(self.root, table, commit), f"holds={holder}")
             for entry in self._head()[1].values()
             for table, folders in entry["tables"].items()
-            for commit, _ in folders
+            for commit, holder in folders
         }
+
+        def is_needed(parent: str, name: str) -> bool:
+            return (parent, unquote(name)) in in_use
+
+        # A commit of no rows has no subfolders, yet must stay for as long as a dataset points to it.
+        live = {path for path, _ in in_use}
         for folder in self._written:
-            if folder.path not in in_use:
+            if folder.path in live:
+                folder.keep_only(partial(is_needed, folder.path))
+            else:
                 folder.remove()
-        present = (
-            files.join(self.root, table, commit)
-            for table in self.tables
-            for commit in files.list_names(files.join(self.root, table))
-        )
-        return [path for path in present if path not in in_use]
+        self._written = [folder for folder in self._written if folder.path in live]
+        bases = (files.join(self.root, table) for table in self.tables)
+        commits = (files.join(base, commit) for base in bases for commit in files.subfolders(base))
+        return [
+            files.join(path, name) for path in commits for name in files.subfolders(path) if not is_needed(path, name)
+        ]
 
     def _head(self) -> tuple[int, dict]:
         folder = files.join(self.root, "commits")
-        names = [name for name in files.list_names(folder) if name.endswith(".json")]
+        names = files.file_names(folder)
         if not names:
             return 0, {}
         return int(names[-1].removesuffix(".json")), json.loads(files.read_bytes(files.join(folder, names[-1])))
@@ -142,7 +150,7 @@ class Store:
         return [
             size
             for commit in {commit for commit, _ in wanted}
-            for name in files.list_names(files.join(self.root, table, commit))
+            for name in files.subfolders(files.join(self.root, table, commit))
             if (commit, unquote(name)) in wanted
             for size in files.file_sizes(files.join(self.root, table, commit, name))
         ]

@@ -17,7 +17,7 @@ def ingest_diff_files(
     """
     listing = (
         spark.readStream.format("binaryFile")
-        .schema(landing.LISTING_SCHEMA)
+        .schema(landing.BINARY_FILE_SCHEMA)
         # By default Spark would skip a file that is a week older than the newest one seen.
         .options(recursiveFileLookup=True, pathGlobFilter="*.osc.gz", maxFileAge="36500d")
         .load(folder)

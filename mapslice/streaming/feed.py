@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mapslice.operators import changes
-from mapslice.runtime import stage_keys
+from mapslice.runtime import stage_keys, staging_scope
 from mapslice.sources.tables import SCHEMAS
 
 
@@ -29,8 +29,13 @@ def on_latest_changes(stream: DataFrame, baseline: DataFrame, handle: Callable[[
     keeps the deciding change per element, deletes included, so late and repeated rows only hand over the same change
     again; ``handle`` must be idempotent.
     """
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        with staging_scope(baseline.sparkSession):
+            handle(stage_keys(batch, "changes"))
+
     latest = changes.latest_changes(changes.pending(stream, baseline))
-    return latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(stage_keys(batch, "changes")))
+    return latest.writeStream.outputMode("update").foreachBatch(run)
 
 
 def in_arrival_order(rows: DataFrame, arrived: str, n_waves: int = 3) -> Iterator[DataFrame]:

@@ -4,10 +4,12 @@ import gzip
 
 import pytest
 
+from mapslice import files
 from mapslice.plans import catalog
 from mapslice.sources import downloads
-from mapslice.sources.landing import Landing
+from mapslice.sources.landing import scan_landing, unpack_downloads
 from mapslice.sources.tables import read_table
+from mapslice.streaming import diff_files
 from tests.builders import NOON, diff, index_page, landed, node, pbf_block, relation, snapshot, way, write_tables
 from tests.compare import assert_same_rows
 
@@ -93,7 +95,7 @@ def test_unreadable_files_give_no_rows_and_are_quarantined(spark, tmp_path):
     good = [landed("good", None, sound), landed("good", 1, diff()), landed("good", 2, diff(one_node * 10_001))]
     others = [{**good[1], "path": "good-updates/000/000/003.osc.gz.tmp"}, {**landed("x", 1, diff()), "area": "y"}]
     table = read_table(spark, write_tables(tmp_path / "in", landed_files=bad + good + others), "landed_files")
-    landing = Landing.unpack(table, str(tmp_path / "landing"))
+    landing = unpack_downloads(table, str(tmp_path / "landing"))
 
     assert_same_rows(
         downloads.check_files(landing, str(tmp_path / "quarantine")).select("path", "readable", "n_elements"),
@@ -112,9 +114,9 @@ def test_odd_paths_stay_in_the_folder_and_are_listed_again(spark, tmp_path):
     table = read_table(
         spark, write_tables(tmp_path / "in", landed_files=[landed(area, 7, diff()) for area in areas]), "landed_files"
     )
-    Landing.unpack(table, str(tmp_path / "my landing"))
+    unpack_downloads(table, str(tmp_path / "my landing"))
     assert sorted(entry.name for entry in tmp_path.iterdir()) == ["in", "my landing"]
-    listed = downloads.check_files(Landing.scan(spark, str(tmp_path / "my landing")))
+    listed = downloads.check_files(scan_landing(spark, str(tmp_path / "my landing")))
     assert_same_rows(listed.select("area", "seq", "readable"), [(area, 7, True) for area in areas])
 
 
@@ -130,3 +132,15 @@ def test_only_real_links_count_and_the_sequence_runs_across_folders(spark, tmp_p
         catalog()["pending_diffs"](spark, folder).select("seq", "apply_order", "ready"),
         [(999, 1, True), (1000, 2, True), (1002, 3, False)],
     )
+
+
+def test_landing_diffs_are_ingested_once_and_bad_ones_are_quarantined(spark, tmp_path):
+    sound = diff('<create><node id="1"/></create>')
+    folder, table, quarantine, checkpoint = (tmp_path / name for name in ("landing", "table", "bad", "checkpoint"))
+    for wave in ([landed("a", 2, sound), landed("a", 3, sound[:-4])], [], [landed("a", 1, sound)]):
+        for file in wave:
+            files.write_bytes(str(folder / file["path"]), file["content"])
+        diff_files.ingest_diff_files(spark, *map(str, (folder, table, quarantine, checkpoint))).awaitTermination()
+    changes = diff_files.read_ingested(spark, str(table)).where("element_type IS NOT NULL")
+    assert_same_rows(changes.select("seq", "op", "id"), [(1, "create", 1), (2, "create", 1)])
+    assert [path.name for path in quarantine.rglob("*.gz")] == ["003.osc.gz"]

@@ -9,10 +9,11 @@ from mapslice.jobs import sync
 from mapslice.jobs.mirror import Mirror, Progress
 from mapslice.operators import assemble, features
 from mapslice.plans import catalog, sql
-from mapslice.sources.landing import Landing
+from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_table
 from mapslice.store import Store, Table, patch
 from mapslice.streaming.feed import read_change_stream
+from mapslice.streaming.replicate import replicate
 from mapslice.streaming.tag_counts import TagCounts
 from tests.brute_force.queries import Expected
 from tests.builders import (
@@ -61,7 +62,7 @@ def test_a_store_changes_one_dataset_and_leaves_the_others(spark, tmp_path):
 def test_a_failed_commit_changes_nothing_and_folders_of_earlier_runs_are_only_listed(spark, tmp_path):
     tables = {"a": TABLE, "b": TABLE}
     Store(spark, tmp_path, tables).replace(dict.fromkeys(tables, rows(spark, ("d", 1, "old"))), {"d": {"n": 1}})
-    earlier, store = sorted(map(str, tmp_path.glob("?/commit=*"))), Store(spark, tmp_path, tables)
+    earlier, store = sorted(map(str, tmp_path.glob("?/commit=*/holds=*"))), Store(spark, tmp_path, tables)
     new = rows(spark, ("d", 1, "new"))
     with pytest.raises(Exception, match="lost"):
         store.replace(
@@ -94,7 +95,7 @@ def test_sync_waits_at_a_gap_then_patches_cleans_and_stays_put(spark, tmp_path,
 
     def run(name: str, downloaded: list[dict]) -> sync.SyncResult:
         folder = write_tables(tmp_path / name, landed_files=downloaded, feed_pages=[index_page("a/b", 998)])
-        landing = Landing.unpack(read_table(spark, folder, "landed_files"), str(tmp_path / "landing"))
+        landing = unpack_downloads(read_table(spark, folder, "landed_files"), str(tmp_path / "landing"))
         return sync.sync_mirror(mirror, landing, read_table(spark, folder, "feed_pages"), areas="a/b, lost")
 
     first = run("first", [*files[:2], *files[3:], landed("lost", None, content), landed("unasked", None, content)])
@@ -169,3 +170,30 @@ def test_a_feed_that_is_replayed_from_the_start_changes_no_count(spark, late_cha
             read_change_stream(spark, str(tmp_path / "feed")), baseline, str(tmp_path / checkpoint)
         ).awaitTermination()
     assert_same_rows(counts.counts(), run_sql(sql.statement("stream_tag_counts"), late_changes))
+
+
+def test_importing_again_replaces_one_area_and_frees_its_old_folders(spark, tmp_path):
+    mirror = Mirror(spark, str(tmp_path / "mirror"), with_features=False)
+    for run, areas in ((1, None), (2, "a")):
+        files = [landed(area, None, snapshot([node(run, 0, 0)])) for area in "ab"]
+        folder = write_tables(
+            tmp_path / str(run), landed_files=files, feed_pages=[index_page(area, run) for area in "ab"]
+        )
+        landing = unpack_downloads(read_table(spark, folder, "landed_files"), str(tmp_path / "landing"))
+        sync.import_snapshots(mirror, landing, read_table(spark, folder, "feed_pages"), areas)
+    assert mirror.store.reclaim() == []
+    assert len(list((tmp_path / "mirror" / "nodes").glob("*/holds=*"))) == 2
+    assert mirror.progress() == {"a": Progress(2), "b": Progress(1)}
+    assert_same_rows(mirror.elements().nodes.select("dataset", "id"), [("a", 2), ("b", 1)])
+
+
+def test_a_stream_keeps_features_current_and_cleans_when_due(spark, late_changes, tmp_path):
+    mirror, feed = Mirror(spark, str(tmp_path / "mirror")), str(tmp_path / "feed")
+    mirror.load(read_elements(spark, late_changes), {"d": Progress(10)})
+    read_table(spark, late_changes, "map_changes").write.parquet(feed)
+    replicate(
+        mirror, read_change_stream(spark, feed), mirror.state(), str(tmp_path / "at"), clean_interval=2
+    ).awaitTermination()
+    assert mirror.progress() == {"d": Progress(13, 0)}
+    assert mirror.elements().ways.isEmpty()
+    assert_same_rows(mirror.features().select("osm_id", "shop"), [(2, "new"), (3, "old"), (4, "old")])

@@ -9,7 +9,7 @@ from mapslice import schema
 from mapslice.jobs.export import extract_area
 from mapslice.jobs.mirror import Mirror, Progress
 from mapslice.plans import catalog, inputs
-from mapslice.runtime import BROADCAST_SETTING, CHECKPOINT_SETTING, stage, stage_keys
+from mapslice.runtime import BROADCAST_SETTING, CHECKPOINT_SETTING, run_together, stage, stage_keys, staging_scope
 from mapslice.sources.tables import read_elements
 from mapslice.store import Store, Table
 from tests.builders import boundary, box, element_tables, node, write_tables
@@ -52,12 +52,14 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, plan_of, limit
     assert join in plan_of(spark.range(10**9).join(stage_keys(spark.range(100), "keys"), "id", "left_semi"))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+def test_intermediate_results_go_to_the_shared_folder_until_their_scope_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
-    written = stage(session.range(3), "numbers").inputFiles()
+    with staging_scope(session):
+        (written,) = run_together(session, [lambda: stage(session.range(3), "numbers").inputFiles()])
     assert written and all(str(tmp_path) in path for path in written)
+    assert list(tmp_path.iterdir()) == []
 
 
 def test_compaction_gives_fewer_files_and_splits_rows_that_all_sort_alike(spark, tmp_path):
