@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice.operators import cleanup
 from mapslice.operators.elements import KEY, Elements, as_targets, of_type, relation_members
-from mapslice.runtime import shuffled, stage, stage_measured, union_all
+from mapslice.runtime import shuffled, stage_keys, stage_measured, union_all
 
 _LINK = [*KEY, "ref"]
 _TARGET = ["dataset", "ref"]
@@ -28,7 +28,7 @@ def descendants(relations: DataFrame) -> DataFrame:
         if (measured["deepest"] or 0) < span:
             return known
         onward = known.selectExpr("dataset", "id AS ref", "ref AS beyond", f"depth + {span} AS total")
-        extended = known.where(F.col("depth") == span).join(onward, _TARGET)
+        extended = known.where(F.col("depth") == span).join(shuffled(onward), _TARGET)
         found, span = known.unionByName(extended.selectExpr(*KEY, "beyond AS ref", "total AS depth")), span * 2
 
 
@@ -56,8 +56,10 @@ def hops_to_content(elements: Elements) -> DataFrame:
     only a logarithmic number of passes.
     """
     orphans = of_type(cleanup.list_orphans(elements), "relation")
-    support = elements.relations.join(orphans, KEY, "left").selectExpr(*KEY, "orphan_by_type IS NULL AS has_content")
-    support = stage(support, "support")
+    support = elements.relations.join(shuffled(orphans), KEY, "left").selectExpr(
+        *KEY, "orphan_by_type IS NULL AS has_content"
+    )
+    support = stage_keys(support, "support")
     hollow = elements.relations.join(support.where("NOT has_content"), KEY, "left_semi")
     starts = support.where("has_content").selectExpr(*KEY, "CAST(NULL AS bigint) AS ref", "0L AS hops")
     links = relation_members(hollow, "relation").selectExpr(*_LINK, "1L AS hops").unionByName(starts)
@@ -78,8 +80,8 @@ def hops_to_content(elements: Elements) -> DataFrame:
             if(best IS NULL, NULL, struct(CAST(NULL AS bigint) AS ref, hops + best AS hops)),
             CASE WHEN n_open = 1 THEN struct(next_ref AS ref, hops + next_hops AS hops)
                  WHEN n_open > 1 THEN struct(via AS ref, hops AS hops) END))"""
-        stepped = links.withColumnRenamed("ref", "via").join(onward, ["dataset", "via"])
+        stepped = links.withColumnRenamed("ref", "via").join(shuffled(onward), ["dataset", "via"])
         links = links.where("ref IS NULL").unionByName(stepped.selectExpr(*KEY, f"inline({offers})"))
-    return support.join(links.where("ref IS NULL"), KEY, "left").selectExpr(
+    return support.join(shuffled(links.where("ref IS NULL")), KEY, "left").selectExpr(
         "dataset", "id AS relation_id", "CAST(hops AS int) AS hops", "hops IS NOT NULL AS kept"
     )

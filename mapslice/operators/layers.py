@@ -10,7 +10,7 @@ from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.functions.tags import packed_tags, tag_columns
 from mapslice.functions.text import dataset_names, parse_metres, parse_population
-from mapslice.runtime import stage, union_all
+from mapslice.runtime import shuffled, stage, union_all
 
 
 def stack_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
@@ -104,7 +104,7 @@ def dataset_conflicts(features: DataFrame) -> DataFrame:
         return F.count_distinct("dataset", part) != n_datasets * F.count_distinct(part)
 
     return (
-        variants.join(shared, ["geom_layer", "osm_id"], "left_semi")
+        variants.join(shuffled(shared), ["geom_layer", "osm_id"], "left_semi")
         .groupBy("geom_layer", "osm_id")
         .agg(
             n_datasets.cast("int").alias("n_datasets"),

@@ -13,6 +13,7 @@ TIE = 1e-12
 
 _SPLIT_BITS = 3
 _FINEST_CELL = 2.0**-22
+_HALF_DIAGONAL = 0.71
 _CELL = ["grid_row", "grid_col"]
 
 
@@ -47,7 +48,7 @@ def nearest_lines(points: DataFrame, lines: DataFrame, radius: float, max_per_ce
     found = places.join(stage_keys(close, "close"), ["x", "y"], "left")
     nearest = found.groupBy("point_id").agg(F.min(F.when(F.col("least") <= radius, F.col("least"))).alias("nearest"))
     return (
-        found.join(nearest, "point_id")
+        found.join(shuffled(nearest), "point_id")
         .groupBy("point_id", "nearest")
         .agg(F.min(F.when(F.col("distance") <= F.col("nearest") + TIE, F.col("line_id"))).alias("line_id"))
         .selectExpr("point_id", "line_id", "nearest AS distance")
@@ -86,7 +87,8 @@ def _search(positions: DataFrame, segments: DataFrame, radius: float, max_per_ce
             return union_all(found)
         visits = visits.where("is_crowded").drop("is_crowded")
         size, shift = size / 2**_SPLIT_BITS, _SPLIT_BITS
-        listed = stage(_split_cells(listed.join(visits, _CELL, "left_semi"), size), "segments")
+        crowded = listed.join(shuffled(visits.select(_CELL).distinct()), _CELL, "left_semi")
+        listed = stage(_split_cells(crowded, size), "segments")
 
 
 def _with_parent(cells: DataFrame, shift: int) -> DataFrame:
@@ -101,4 +103,4 @@ def _split_cells(listed: DataFrame, size: float) -> DataFrame:
         first = F.shiftleft(cell, _SPLIT_BITS)
         listed = listed.withColumn(cell, F.explode(F.sequence(first, first + 2**_SPLIT_BITS - 1)))
     centre_y, centre_x = ((F.col(cell) + 0.5) * size for cell in _CELL)
-    return listed.where(geometry.distance_to_edge(centre_x, centre_y, F.col("edge")) <= 0.71 * size)
+    return listed.where(geometry.distance_to_edge(centre_x, centre_y, F.col("edge")) <= _HALF_DIAGONAL * size)

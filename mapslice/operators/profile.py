@@ -11,7 +11,7 @@ from mapslice.functions.tags import packed_tags, tag_columns, tag_entries
 from mapslice.functions.text import folded
 from mapslice.operators.layers import distinct_features, with_ids
 from mapslice.operators.ranking import number_rows
-from mapslice.runtime import literal_table, stage
+from mapslice.runtime import literal_table, shuffled, stage
 
 TAG = ["geom_layer", "tag_key"]
 VALUE = [*TAG, "tag_value"]
@@ -110,7 +110,9 @@ def spelling_variants(features: DataFrame) -> DataFrame:
         .agg(commonest("tag_value", "n_rows").alias("preferred"), F.count("*").alias("n_spellings"))
         .where("n_spellings > 1")
     )
-    return counts.join(groups, ["tag_key", "folded"]).select("tag_key", "tag_value", "folded", "n_rows", "preferred")
+    return counts.join(shuffled(groups), ["tag_key", "folded"]).select(
+        "tag_key", "tag_value", "folded", "n_rows", "preferred"
+    )
 
 
 def frequent_tag_pairs(features: DataFrame, min_count: int = 2, one_in: int = 1000) -> DataFrame:

@@ -111,7 +111,7 @@ def outside_areas(features: DataFrame, index: AreaIndex) -> DataFrame:
     doubtful = index.look_up(probed, where=ALL_INSIDE, how="left_anti")
     doubtful = stage(doubtful.select(*features.columns, fingerprint(["geom"]).alias("shape")), "doubtful")
     assigned = join_areas(doubtful.select("shape", "geom_layer", "geom"), index).select("shape")
-    return doubtful.join(assigned.distinct(), "shape", "left_anti").drop("shape")
+    return doubtful.join(shuffled(assigned.distinct()), "shape", "left_anti").drop("shape")
 
 
 def join_neighbours(areas: DataFrame, key: str, within: str, cell_size: float = CELL_SIZE) -> DataFrame:

@@ -1,13 +1,51 @@
-"""Parsing diff files into a table of changes as they land."""
+"""Following the landing folder: into a table of changes, or straight into a mirror."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
+from mapslice.jobs.sync import sync_mirror
+from mapslice.runtime import staging_scope
 from mapslice.sources import downloads, landing, osc
 from mapslice.streaming import feed
 
 
+def _new_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    found = (
+        spark.readStream.format("binaryFile")
+        .schema(landing.BINARY_FILE_SCHEMA)
+        # By default Spark would skip a file that is a week older than the newest one seen.
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge="36500d")
+        .load(folder)
+    )
+    return landing.describe_listing(found, folder)
+
+
+def follow_downloads(
+    mirror: Mirror,
+    folder: str,
+    read_pages: Callable[[], DataFrame],
+    checkpoint: str,
+    clean_interval: int = CLEAN_INTERVAL,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Sync the mirror whenever snapshots or diffs land in ``folder``.
+
+    A stream hands over each file once and in no set order, while diffs must be applied without gaps. A batch is
+    therefore only the signal: what to apply is decided from the whole folder and the mirror's own cursors.
+    """
+
+    def run(_new: DataFrame, _batch_id: int) -> None:
+        with staging_scope(mirror.spark):
+            sync_mirror(mirror, landing.scan_landing(mirror.spark, folder), read_pages(), clean_interval=clean_interval)
+
+    signal = _new_files(mirror.spark, folder, "*.{osc.gz,osm.pbf}")
+    return feed.start(signal.writeStream.foreachBatch(run), checkpoint, every)
+
+
 def ingest_diff_files(
     spark: SparkSession, folder: str, table: str, quarantine: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -15,14 +53,7 @@ def ingest_diff_files(
 
     An unreadable file adds only its receipt, and is copied to ``quarantine``.
     """
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema(landing.BINARY_FILE_SCHEMA)
-        # By default Spark would skip a file that is a week older than the newest one seen.
-        .options(recursiveFileLookup=True, pathGlobFilter="*.osc.gz", maxFileAge="36500d")
-        .load(folder)
-    )
-    diffs = landing.describe_listing(listing, folder).where("file_kind = 'diff'").drop("fetched_at")
+    diffs = _new_files(spark, folder, "*.osc.gz").where("file_kind = 'diff'").drop("fetched_at")
     writer = downloads.decode_work(diffs, quarantine).writeStream.format("parquet").option("path", table)
     return feed.start(writer, checkpoint, every)
 

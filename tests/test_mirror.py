@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from mapslice import cli
+from mapslice.files import write_bytes
 from mapslice.jobs import sync
 from mapslice.jobs.mirror import Mirror, Progress
 from mapslice.operators import assemble, features
@@ -12,6 +13,7 @@ from mapslice.plans import catalog, sql
 from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_table
 from mapslice.store import Store, Table, patch
+from mapslice.streaming.diff_files import follow_downloads
 from mapslice.streaming.feed import read_change_stream
 from mapslice.streaming.replicate import replicate
 from mapslice.streaming.tag_counts import TagCounts
@@ -197,3 +199,14 @@ def test_a_stream_keeps_features_current_and_cleans_when_due(spark, late_changes
     assert mirror.progress() == {"d": Progress(13, 0)}
     assert mirror.elements().ways.isEmpty()
     assert_same_rows(mirror.features().select("osm_id", "shop"), [(2, "new"), (3, "old"), (4, "old")])
+
+
+def test_following_downloads_applies_a_waiting_diff_once_the_gap_before_it_closes(spark, tmp_path):
+    mirror, landing = Mirror(spark, str(tmp_path / "mirror"), with_features=False), tmp_path / "landing"
+    pages = read_table(spark, write_tables(tmp_path / "in", feed_pages=[index_page("a", 1)]), "feed_pages")
+    second, third = (landed("a", n, diff(f'<modify><node id="1" lon="{n}" lat="0"/></modify>')) for n in (2, 3))
+    for wave, cursor in (([landed("a", None, snapshot([node(1, 1, 0)])), third], 1), ([second], 3)):
+        for file in wave:
+            write_bytes(str(landing / file["path"]), file["content"])
+        follow_downloads(mirror, str(landing), lambda: pages, str(tmp_path / "checkpoint")).awaitTermination()
+        assert mirror.progress()["a"].last_seq == mirror.elements().nodes.first().lon == cursor
