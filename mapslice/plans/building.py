@@ -43,7 +43,8 @@ def project_tags(spark: SparkSession, data_dir: str) -> DataFrame:
         layer = assemble.layer_of(element_type)
         return assemble.project_tags(table, layer).withColumn("kept", only_tags(schema.layer_tags(layer)))
 
-    return read_elements(spark, data_dir).each(projected).stacked().select(
+    rows = read_elements(spark, data_dir).each(projected).stacked()
+    return rows.select(
         *TYPED_KEY,
         F.size("kept").alias("n_kept"),
         (F.size("tags") - F.size("kept")).alias("n_dropped"),

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 _SUMMARY = "archive string, geom_layer string, file_name string, n_features bigint, n_ids bigint, n_vertices bigint"
 
 
-def _export(spark: SparkSession, data_dir: str, stem: str, *area: str, **options) -> gis.Written:
+def _export(spark: SparkSession, data_dir: str, *area: str, stem: str, **options) -> gis.Written:
     features, boundaries = read_features(spark, data_dir), inputs.boundaries(spark, data_dir)
     out_dir = new_folder(spark, "export")
     return export_area(features, boundaries, out_dir, stem, *area, options=ExportOptions(**options))
@@ -57,26 +57,26 @@ def _tagset_file(spark: SparkSession, data_dir: str, name: str) -> str | None:
 @query
 def export_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country as SpatiaLite files, and list their features."""
-    return _listed(_export(spark, data_dir, "country", "country", inputs.COUNTRY))
+    return _listed(_export(spark, data_dir, "country", inputs.COUNTRY, stem="olm-darra"))
 
 
 @query
 def export_buffered_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country with a quarter of a degree around it, and list the features."""
-    return _listed(_export(spark, data_dir, "country-and-margin", "country", inputs.COUNTRY, radius=0.25))
+    return _listed(_export(spark, data_dir, "country", inputs.COUNTRY, stem="olm-darra-and-margin", radius=0.25))
 
 
 @query
 def export_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one country's province as shapefiles, and list their features."""
-    written = _export(spark, data_dir, "province", "province", inputs.PROVINCE, inputs.COUNTRY, file_format="shp")
-    return _listed(written)
+    area = "province", inputs.PROVINCE, inputs.COUNTRY
+    return _listed(_export(spark, data_dir, *area, stem="high-marches", file_format="shp"))
 
 
 @query
 def export_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip one region, whose outline is a collection of overlapping shapes and strays, and list the features."""
-    return _listed(_export(spark, data_dir, "region", "region", inputs.REGION))
+    return _listed(_export(spark, data_dir, "region", inputs.REGION, stem="lakes-and-uplands"))
 
 
 @query
@@ -86,7 +86,7 @@ def export_whole_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     if tagset is None:
         return layers.describe_features(read_features(spark, data_dir).where(F.lit(False)))
     options = {"datasets": "velmara,east-orvanta", "tagset": tagset, "file_format": "spatialite"}
-    return _listed(_export(spark, data_dir, "rural-water", "all", **options))
+    return _listed(_export(spark, data_dir, "all", stem="rural-water", **options))
 
 
 @query
@@ -94,7 +94,7 @@ def export_main_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip the main roads of one country, and show which of them the stricter default matching would keep too."""
     main_roads = tagsets.preset("mainroads")
     options = {"tagset": main_roads, "matching": tag_filter.FOR_ROADS}
-    return _export(spark, data_dir, "main-roads", "country", inputs.COUNTRY, **options).features.select(
+    return _export(spark, data_dir, "country", inputs.COUNTRY, stem="main-roads", **options).features.select(
         "geom_layer",
         "osm_id",
         "highway",

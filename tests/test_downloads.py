@@ -50,6 +50,7 @@ def test_a_snapshot_is_split_anywhere_and_one_bad_block_spoils_all_of_it(spark,
     blocks = [[node(100 * block + n, 1, 2, note="OSMData") for n in range(block % 7 * 5 + 1)] for block in range(30)]
     sound = snapshot(*blocks, compress=False)
     middle = sound.index(b"OSMData\x18", len(sound) // 2)
+    # Made-up damage: one block header in the middle is overwritten.
     damaged = sound[: middle - 6] + b"\xff" * 20 + sound[middle + 14 :]
     folder = write_tables(tmp_path, landed_files=[landed("sound", None, sound), landed("damaged", None, damaged)])
     found = catalog()["read_snapshot"](spark, folder).select("area", "id")
@@ -73,6 +74,7 @@ def test_diff_text_is_unescaped_but_not_trimmed(spark, tmp_path):
 
 def test_unreadable_files_give_no_rows_and_are_quarantined(spark, tmp_path):
     sound, one_node = snapshot(NODES, OTHERS), '<create><node id="1"/></create>'
+    # The error page and the damage below are made up for the test.
     error_page = b"<html><body>Busy</body></html>"
     bad_snapshots = [
         b"",
