@@ -158,6 +158,20 @@ def test_without_a_country_every_province_of_the_name_is_taken(sources):
     assert_same_rows(found, [(1, None), (2, "primary"), (-(2**62) - 1, None)])
 
 
+def test_only_the_large_extract_of_a_batch_is_split_into_volumes(spark, tmp_path):
+    countries = [boundary(1, "country", "Big", [box(0, 0, 1, 1)]), boundary(2, "country", "Small", [box(2, 0, 3, 1)])]
+    points = [point(number, 0.5 if number else 2.5, 0.5) for number in range(51)]
+    folder, out_dir = write_tables(tmp_path / "in", boundaries=countries, layer_points=points), tmp_path / "out"
+    options = ExportOptions(file_format=replace(gis.FORMATS["sqlite"], max_rows=30))
+    export_all_areas(read_features(spark, folder), inputs.boundaries(spark, folder), str(out_dir), "country", options)
+    assert all_files(out_dir) == ["big.2-of-2.sqlite.zip", "big.sqlite.zip", "small.sqlite.zip"]
+    first, second = (
+        query_member(out_dir / f"big{suffix}.sqlite.zip", f"big_points{suffix}.sqlite", "SELECT osm_id FROM points")
+        for suffix in ("", ".2-of-2")
+    )
+    assert sorted(first + second) == [(number,) for number in range(1, 51)]
+
+
 def test_identical_rows_are_dealt_into_volumes(spark, tmp_path):
     rows = [point(1, 0, 0, dataset="../e")] * 100 + [point(None, 0, 0)]
     features = read_features(spark, write_tables(tmp_path / "in", layer_points=rows))
