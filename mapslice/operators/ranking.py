@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapslice.runtime import stage
+from mapslice.runtime import stage, stage_keys
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position from 1 within its group, as ``row_number`` would.
 
-    Rows are sorted by range across all tasks and counted per task; only those counts pass through a window.
+    Rows are sorted by range across all tasks and counted per task; only those counts pass through a window. With no
+    ``order``, rows are numbered where they lie and are not shuffled.
     """
     placed = stage(
-        rows.repartitionByRange(*group, *order)
+        (rows.repartitionByRange(*group, *order) if order else rows)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
         "sorted",
@@ -25,4 +26,5 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
         .agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
         .select(*group, "_range", (earlier - F.col("_first") + 1).alias("_shift"))
     )
-    return placed.join(shifts, [*group, "_range"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
+    shifted = placed.join(stage_keys(shifts, "shifts"), [*group, "_range"])
+    return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name))

@@ -151,13 +151,20 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame.sparkSession, n_bytes) else shuffled(frame)
 
 
+def sized_keys(keys: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a join side of short, counted rows. Keys compress so well that their size on disk says little."""
+    return broadcast_if_small(keys, n_rows * _KEY_BYTES)
+
+
 def stage_keys(keys: DataFrame, label: str) -> DataFrame:
-    """Stage short rows that pick from large tables, marking them to be shuffled if they are too many to broadcast.
+    """Stage short rows that pick from large tables, marked to be broadcast if they are few enough and else shuffled."""
+    return sized_keys(*stage_counted(keys, label))
 
-    Keys compress so well that their size on disk says little, so they are counted.
-    """
-    staged, n_rows = stage_counted(keys, label)
-    return staged if fits_broadcast(keys.sparkSession, n_rows * _KEY_BYTES) else shuffled(staged)
+
+def stage_lookup(rows: DataFrame, label: str, extra_bytes: Column) -> DataFrame:
+    """Like :func:`stage_keys` for rows that each also hold ``extra_bytes`` of text or arrays."""
+    staged, measured = stage_measured(rows, label, n_bytes=F.sum(F.coalesce(extra_bytes, F.lit(0)) + _KEY_BYTES))
+    return broadcast_if_small(staged, measured["n_bytes"] or 0)
 
 
 def task_count(spark: SparkSession, portions: float) -> int:
