@@ -23,9 +23,9 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of whole texts that are small enough to expand into words all at once."""
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+def text_portions(*columns: pa.Array) -> Iterator[slice]:
+    """Ranges of rows whose whole texts are small enough to expand into words all at once."""
+    return portions(sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns), PORTION_BYTES)
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,15 +35,15 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def text_function(work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that hands ``work`` a portion of whole texts at a time, with null as empty."""
+def text_function(work: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """A function of text columns that hands ``work`` a portion of whole texts at a time, with null as empty."""
 
     def over_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_portions(texts):
-                yield work(texts[rows].fill_null(""))
+        for columns in map(pa.StructArray.flatten, batches):
+            for rows in text_portions(*columns):
+                yield work(*(texts[rows].fill_null("") for texts in columns))
 
-    return F.arrow_udf(over_portions, returns)
+    return lambda *columns: F.arrow_udf(over_portions, returns)(F.struct(*columns))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:

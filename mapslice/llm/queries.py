@@ -1,10 +1,14 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and applies one operator to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapslice.llm import bpe, mixing, sharding, token_counts
-from mapslice.llm.tables import read_documents
+from mapslice.llm import bpe, mixing, personal_data, secret_scan, sharding, spans, token_counts, toxicity
+from mapslice.llm.embedding_dedup import near_duplicate_vectors
+from mapslice.llm.jaccard_join import jaccard_components
+from mapslice.llm.tables import read_documents, read_embeddings, read_labels
 from mapslice.llm.vocabulary import tokenizer_path
 from mapslice.operators.ranking import number_rows
 from mapslice.runtime import new_folder, stage
@@ -51,3 +55,48 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = stage(read_documents(spark, data_dir).select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
     planned = mixing.plan_mix(sizes, cyclic_weights(sizes), size=F.col("size"))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
+
+
+def span_report(found: DataFrame, base_rules: Sequence[spans.Rule]) -> DataFrame:
+    """Per document with ``spans``: a count for each base rule, a checksum of their spans, and all spans as text."""
+    kinds, every = [rule.kind for rule in base_rules], F.col("spans")
+    counts = (F.size(spans.of_kinds(every, kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds)
+    checksum = F.sha2(spans.listed(spans.of_kinds(every, *kinds)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, checksum, spans.listed(every).alias("spans"))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds assigned passwords, access keys, long hex strings or other credentials."""
+    return span_report(secret_scan.find_secrets(read_documents(spark, data_dir)), secret_scan.BASE_RULES)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds addresses and numbers of people, and terms that would give them away."""
+    return span_report(personal_data.sanitise(read_documents(spark, data_dir)), personal_data.DETECTORS)
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 0.8 Jaccard similarity between sets of five-word shingles."""
+    return jaccard_components(read_documents(spark, data_dir))
+
+
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.93 or more within its label, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def is_held_out() -> Column:
+    """A fixed fifth of the ids, whose labels are kept for measuring a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's labelled documents that are not held out."""
+    return toxicity.train(read_documents(spark, data_dir), read_labels(spark, data_dir).where(~is_held_out()))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict at one half, and the passages behind it."""
+    scored = toxicity.score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "passages")
