@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mapslice.kernels.arrays import offsets, owners, split, struct_of, unnest
 from mapslice.llm.batches import text_function

@@ -28,7 +28,7 @@ from mapslice.llm.batches import run_sums, text_batches, text_function
 from mapslice.llm.columns import whole_text, with_fields
 from mapslice.llm.jaccard_join import shingle_sets
 from mapslice.llm.words import WORD, as_sets, plain_words
-from mapslice.runtime import sized_keys, stage, stage_counted
+from mapslice.runtime import sized_keys, stage, stage_counted, stage_keys
 
 _STEM_LETTERS = 5
 _PRIOR_TEXTS = 2.0  # The weight of the Dirichlet prior of each word.
