@@ -1,4 +1,7 @@
-"""File access that works the same on a local disk, HDFS and object stores, inside and outside tasks."""
+"""File access that works the same on a local disk, HDFS and object stores, inside and outside tasks.
+
+A path without a scheme is local here. Jobs pass their folders through :func:`mapslice.runtime.locate` first.
+"""
 
 import os
 import posixpath
@@ -44,6 +47,19 @@ def exists(path: str) -> bool:
     return system.get_file_info(inner).type != fs.FileType.NotFound
 
 
+def status(path: str) -> tuple[int | None, int | None]:
+    """A file's size, and when it was last modified in nanoseconds; ``None`` for both if there is no such file."""
+    system, inner = _resolve(path)
+    info = system.get_file_info(inner)
+    return info.size, info.mtime_ns
+
+
+def mounted_path(path: str) -> str | None:
+    """The path as the operating system knows it, or ``None`` if it lies in a remote store."""
+    system, inner = _resolve(path)
+    return inner if isinstance(system, fs.LocalFileSystem) else None
+
+
 def _entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
     """What a folder holds, less hidden and marker files; nothing if the folder is missing."""
     system, inner = _resolve(folder)
@@ -91,6 +107,15 @@ def rename(source: str, target: str) -> None:
     system.move(inner, _resolve(target)[1])
 
 
+def publish(draft: str, target: str, n_bytes: int, modified: int) -> None:
+    """Give a draft of known :func:`status` its real name. A retry may find that done, but a lost draft is an error."""
+    if exists(draft):
+        rename(draft, target)
+    found_bytes, found_modified = status(target)
+    if found_bytes != n_bytes or found_modified < modified:
+        raise FileNotFoundError(f"the new {target} was lost before it could be published")
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that retried and speculative tasks are harmless."""

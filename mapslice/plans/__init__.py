@@ -5,13 +5,10 @@ they wrote. To choose the destination, area or options yourself, call the job or
 """
 
 from collections.abc import Callable
-from functools import wraps
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapslice.runtime import tune
-
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = ("areas", "building", "downloads", "exports", "mirroring", "profiling", "replays", "selecting")
@@ -19,14 +16,9 @@ _queries: dict[str, Query] = {}
 
 
 def query(function: Query) -> Query:
-    """List a function in the :func:`catalog`, and run it with :func:`mapslice.runtime.tune`."""
-
-    @wraps(function)
-    def tuned(spark: SparkSession, data_dir: str) -> DataFrame:
-        return function(tune(spark), data_dir)
-
-    _queries[function.__name__] = tuned
-    return tuned
+    """List a function in the :func:`catalog`."""
+    _queries[function.__name__] = function
+    return function
 
 
 def catalog() -> dict[str, Query]:

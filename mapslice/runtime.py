@@ -2,6 +2,7 @@
 
 import atexit
 import math
+import re
 import tempfile
 import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.mapslice.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 _KEY_BYTES = 128
+_FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STORED_BYTES_PER_PARTITION = 128 << 20
 
 # Settings that change speed only. Rows of seventy columns with nested geometry compile to methods that the JVM will
 # not optimise, and geometry costs far more time per shuffled byte than adaptive execution assumes.
@@ -54,17 +57,71 @@ def build_session(app_name: str = "mapslice", master: str | None = None, setting
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the ``TUNING`` settings and task counts to suit its cores, unless it has set its own."""
+    _fill_in(spark, TUNING | task_settings(spark))
+    return spark
+
+
+def task_settings(spark: SparkSession) -> dict[str, str]:
     cores = spark.sparkContext.defaultParallelism
     tasks = str(cores if _is_local(spark) else max(200, 4 * cores))
-    sized = {"spark.sql.shuffle.partitions": tasks, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    for name, value in (TUNING | sized).items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return {"spark.sql.shuffle.partitions": tasks, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
+def _fill_in(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that a session has not set, only for the length of the block."""
+    with _lock:
+        filled = _fill_in(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in filled:
+                spark.conf.unset(name)
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path within it."""
+    inner = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    system = inner.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system, system.makeQualified(inner)
+
+
+def locate(spark: SparkSession, path: str) -> str:
+    """The full address that Spark would read a path from, with the default file system and its mounts applied.
+
+    Tasks that open files themselves can then not take it for a folder on their own machine.
+    """
+    system, inner = _hadoop_path(spark, path)
+    missing = []
+    while not system.exists(inner) and not inner.isRoot():
+        missing.insert(0, inner.getName())
+        inner = inner.getParent()
+    if system.getScheme() != "viewfs":
+        return files.join(inner.toString(), *missing)
+    if missing:  # Only a folder that exists can be followed through a mount table.
+        inner = inner.suffix(f"/{missing.pop(0)}")
+        system.mkdirs(inner)
+    return files.join(system.resolvePath(inner).toString(), *missing)
+
+
+def size_shuffles(spark: SparkSession, folder: str) -> None:
+    """Start shuffles with enough partitions for the bytes under ``folder``; adaptive execution merges the surplus."""
+    system, inner = _hadoop_path(spark, folder)
+    if system.exists(inner) and spark.conf.get(_FIRST_PARTITIONS_SETTING, None) is None:
+        wanted = math.ceil(system.getContentSummary(inner).getLength() / _STORED_BYTES_PER_PARTITION)
+        if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_FIRST_PARTITIONS_SETTING, wanted)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,12 +132,12 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder if re.match(r"(?!viewfs:)\w+:/", folder) else locate(spark, folder)
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     with _lock:
         if context.applicationId not in _local_folders:
-            _local_folders[context.applicationId] = tempfile.mkdtemp(prefix="mapslice-")
+            _local_folders[context.applicationId] = "file:" + tempfile.mkdtemp(prefix="mapslice-")
         return _local_folders[context.applicationId]
 
 
@@ -101,7 +158,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _staging_path(spark: SparkSession, label: str) -> str:
+def staging_path(spark: SparkSession, label: str) -> str:
     """An unused path for an intermediate result, removed with its scope or else when the application exits."""
     if scoped := _scoped_folder.get():
         return files.join(scoped.path, files.unique_name(label))
@@ -113,22 +170,29 @@ def _staging_path(spark: SparkSession, label: str) -> str:
         return files.join(_staging_folders[parent].path, files.unique_name(label))
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, *folder_columns: str) -> DataFrame:
     """Compute ``frame`` once into Parquet in the shared folder, and return a scan of it.
 
     The result survives lost executors, has no lineage, and gives the planner a true size to choose joins by.
     """
     spark = frame.sparkSession
-    path = _staging_path(spark, label)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    path = staging_path(spark, label)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, None, folder_columns)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stage_measured(frame: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+def stage_measured(frame: DataFrame, label: str, *folder_columns: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`stage`, and also return aggregates gathered during the same pass."""
     observation = Observation()
-    staged = stage(frame.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
-    return staged, observation.get
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return stage(observed, label, *folder_columns), observation.get
+
+
+def stage_for(spark: SparkSession, batch: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Stage and count a stream's batch, and read it through ``spark``. Its own session has no adaptive execution."""
+    batch.write.parquet(path := staging_path(spark, label))
+    staged = spark.read.schema(batch.schema).parquet(path)
+    return staged, staged.count()
 
 
 def stage_counted(frame: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import files
-from mapslice.runtime import literal_table, stage
+from mapslice.runtime import literal_table, locate, stage
 
 _LINE_END = "\r\n"
 # An empty value is quoted too, which tells it from an empty cell.
@@ -26,6 +26,7 @@ def write_profile_sheets(
     the writing task only streams them out, so a sheet is never held in memory.
     """
     spark = cells.sparkSession
+    out_dir = locate(spark, out_dir)
     titles = [(layer, at, 0, name) for layer, names in headers.items() for at, name in enumerate(names, 1)]
     titles = literal_table(spark, titles, "geom_layer string, column_no int, row_no int, tag_value string")
     value = F.col("tag_value")

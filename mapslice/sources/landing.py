@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mapslice import files
 from mapslice.functions.text import dataset_of
-from mapslice.runtime import stage
+from mapslice.runtime import locate, stage
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -27,12 +27,14 @@ _DIFF = r"-updates/([0-9]{3}/[0-9]{3}/[0-9]{3})\.osc\.gz\z"
 
 def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of a folder. A file counts as fetched when it was last modified."""
+    folder = locate(spark, folder)
     reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     return stage(describe_listing(reader.load(folder), folder), "landed")
 
 
 def unpack_downloads(downloads: DataFrame, folder: str) -> DataFrame:
     """Write a table of ``(path, area, fetched_at, content)`` into a folder, on the executors; returns the listing."""
+    folder = locate(downloads.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

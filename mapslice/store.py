@@ -1,33 +1,29 @@
 """Parquet tables that change together, dataset by dataset, or not at all.
 
-Nothing is overwritten. A commit writes new ``<table>/commit=.../holds=...`` folders and then publishes one small JSON
-record that lists, per dataset, its progress and the folders of each table. A run that stops before that has changed
-nothing. The first folder of a list holds all the dataset's rows; later ones are patches, which keeps the cost of a
-daily update in line with the size of the diff. A store has one writer at a time.
+Nothing is overwritten. A commit writes a new ``<table>/commit=.../holds=...`` folder for each dataset and then publishes
+one small JSON record that lists, per dataset, its progress and the commits of each table. A run that stops before that
+has changed nothing. The first commit of a list holds all the dataset's rows; later ones are patches, which keeps the
+cost of a daily update in line with the size of the diff. A store has one writer at a time.
 """
 
 import json
 import math
-import zlib
+import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
-from mapslice.functions.text import is_in
-from mapslice.runtime import fits_broadcast, literal_table, run_together, shuffled, union_all
+from mapslice.runtime import broadcast_if_small, literal_table, locate, run_together, union_all
 
-# A commit of more datasets than this shares its folders among them, so that small areas do not become tiny files.
-MAX_FOLDERS = 8
 # Compaction aims at files of the first size, and goes down to the second to give every core some work.
 _TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 256 << 20, 2 << 20
 # The memory that a patch's keys are taken to need, per byte of its files.
-_BYTES_PER_STORED_BYTE = 8
+_BYTES_PER_STORED_BYTE = 32
 
 
 @dataclass(frozen=True)
@@ -51,7 +47,7 @@ def patch(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
 
 class Store:
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]):
-        self.spark, self.root, self.tables = spark, str(root), tables
+        self.spark, self.root, self.tables = spark, locate(spark, root), tables
         self._written: list[files.OwnFolder] = []
 
     def progress(self) -> dict[str, dict]:
@@ -108,10 +104,10 @@ class Store:
         the owner's retention rules.
         """
         in_use = {
-            (files.join(self.root, table, commit), f"holds={holder}")
-            for entry in self._head()[1].values()
-            for table, folders in entry["tables"].items()
-            for commit, holder in folders
+            (files.join(self.root, table, commit), _folder_of(dataset))
+            for dataset, entry in self._head()[1].items()
+            for table, commits in entry["tables"].items()
+            for commit in commits
         }
 
         def is_needed(parent: str, name: str) -> bool:
@@ -139,52 +135,44 @@ class Store:
         return int(names[-1].removesuffix(".json")), json.loads(files.read_bytes(files.join(folder, names[-1])))
 
     def _folders(self, table: str, datasets: Collection[str] | None) -> dict[str, list]:
-        """Per dataset, the ``(commit, holder)`` of each of its folders of a table, oldest first."""
+        """Per dataset, the commits that hold its rows of a table, oldest first."""
         schema.one_of(table, self.tables, "table")
         entries = self._head()[1]
         chosen = entries.keys() if datasets is None else entries.keys() & set(datasets)
         return {dataset: entries[dataset]["tables"].get(table, []) for dataset in sorted(chosen)}
 
-    def _file_sizes(self, table: str, folders: Mapping[str, list]) -> list[int]:
-        wanted = {(commit, f"holds={holder}") for own in folders.values() for commit, holder in own}
+    def _paths(self, table: str, folders: Mapping[str, list]) -> list[str]:
+        """Those of the folders that exist. A dataset without rows in a commit has none there."""
+        wanted = {(commit, _folder_of(dataset)) for dataset, commits in folders.items() for commit in commits}
         return [
-            size
-            for commit in {commit for commit, _ in wanted}
+            files.join(self.root, table, commit, name)
+            for commit in sorted({commit for commit, _ in wanted})
             for name in files.subfolders(files.join(self.root, table, commit))
             if (commit, unquote(name)) in wanted
-            for size in files.file_sizes(files.join(self.root, table, commit, name))
         ]
 
+    def _file_sizes(self, table: str, folders: Mapping[str, list]) -> list[int]:
+        return [size for path in self._paths(table, folders) for size in files.file_sizes(path)]
+
     def _read(self, table: str, folders: Mapping[str, list]) -> DataFrame:
         key = self.tables[table].key
         rows = self._scan(table, folders).where("_removed IS NULL")
         if patches := {dataset: own[1:] for dataset, own in folders.items() if own[1:]}:
             later = self._scan(table, patches).selectExpr(*(f"{name} AS later_{name}" for name in (*key, "commit")))
             supersedes = " AND ".join([*(f"{name} = later_{name}" for name in key), "`commit` < later_commit"])
-            are_few = fits_broadcast(self.spark, sum(self._file_sizes(table, patches)) * _BYTES_PER_STORED_BYTE)
-            rows = rows.join(later if are_few else shuffled(later), F.expr(supersedes), "left_anti")
+            later = broadcast_if_small(later, sum(self._file_sizes(table, patches)) * _BYTES_PER_STORED_BYTE)
+            rows = rows.join(later, F.expr(supersedes), "left_anti")
         return rows.drop("_removed", "commit", "holds")
 
     def _scan(self, table: str, folders: Mapping[str, list]) -> DataFrame:
         fields = {**self.tables[table].fields, "_removed": "boolean", "commit": "string", "holds": "string"}
-        commits: dict[str, dict[str, str]] = {}
-        for dataset, own in folders.items():
-            for commit, holder in own:
-                commits.setdefault(commit, {})[dataset] = holder
-        if not commits:
+        paths = [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in self._paths(table, folders)]  # Spark reads globs.
+        if not paths:
             return literal_table(self.spark, [], schema.ddl({**fields, "_place": "bigint"}))
-        live = [
-            (F.col("commit") == commit.removeprefix("commit="))
-            & is_in("holds", sorted(set(holders.values())))
-            & is_in("dataset", holders)
-            for commit, holders in commits.items()
-        ]
-        base = files.join(self.root, table)
         return (
             self.spark.read.schema(schema.ddl(fields))
-            .option("basePath", base)
-            .parquet(*(files.join(base, commit) for commit in commits))
-            .where(reduce(or_, live))
+            .option("basePath", files.join(self.root, table))
+            .parquet(*paths)
             .selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS _place")
         )
 
@@ -198,29 +186,33 @@ class Store:
         if not progress:
             return
         number, entries = self._head()
-        label, is_shared = f"{number + 1:010d}", len(progress) > MAX_FOLDERS
+        label = f"{number + 1:010d}"
         folders = {table: files.OwnFolder(files.join(self.root, table), f"commit={label}") for table in rows}
         self._written += folders.values()
         writes = [
-            partial(_write, rows[table], self.tables[table], folder.path, is_shared, (n_ranges or {}).get(table, 0))
+            partial(_write, rows[table], self.tables[table], folder.path, (n_ranges or {}).get(table, 0))
             for table, folder in folders.items()
         ]
         run_together(self.spark, writes)
         for dataset, value in progress.items():
-            holder = f"group-{zlib.crc32(dataset.encode()) % MAX_FOLDERS}" if is_shared else f"only-{dataset}"
             stored = entries.get(dataset, {}).get("tables", {})
             for table, folder in folders.items():
-                stored[table] = (stored.get(table, []) if is_patch else []) + [[folder.name, holder]]
+                stored[table] = (stored.get(table, []) if is_patch else []) + [folder.name]
             entries[dataset] = {"progress": dict(value), "tables": stored}
         if self._head()[0] != number:
             raise RuntimeError(f"another writer committed to {self.root} meanwhile; nothing was changed")
         files.write_bytes(files.join(self.root, "commits", f"{label}.json"), json.dumps(entries).encode())
 
 
-def _write(rows: DataFrame, table: Table, path: str, is_shared: bool, n_ranges: int) -> None:
-    holder = f"concat('group-', crc32(dataset) % {MAX_FOLDERS})" if is_shared else "concat('only-', dataset)"
+def _folder_of(dataset: str) -> str:
+    """The prefix keeps Spark from taking an empty name for null."""
+    return f"holds=only-{dataset}"
+
+
+def _write(rows: DataFrame, table: Table, path: str, n_ranges: int) -> None:
+    holder = "concat('only-', dataset)"
     by_folder = ["holds", *table.folder_columns]
-    order = [F.expr(sql) for sql in (*by_folder, "dataset", *table.order)]
+    order = [F.expr(sql) for sql in (*by_folder, *table.order)]
     rows = rows.withColumns({"holds": F.expr(holder), **{name: derive() for name, derive in table.derived.items()}})
     if n_ranges > 1:
         # The row's old place breaks ties, so that even a mass of equal rows is split among tasks.
