@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 
 # A 2x2 determinant of differences is right in sign if it exceeds this share of its terms (Shewchuk, 1997).
-_ROUNDING = 3.4e-16
+ROUNDING = 3.4e-16
 
 
 def pick(edges: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -18,7 +18,7 @@ def side(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     x1, y1, x2, y2 = edges
     ahead, behind = (x1 - x) * (y2 - y), (x2 - x) * (y1 - y)
     signs = np.sign(ahead - behind)
-    doubtful = np.abs(ahead - behind) < _ROUNDING * (np.abs(ahead) + np.abs(behind))
+    doubtful = np.abs(ahead - behind) < ROUNDING * (np.abs(ahead) + np.abs(behind))
     for at in np.flatnonzero(doubtful & has_length(edges)) if doubtful.any() else ():
         ax, ay, bx, by, px, py = map(Fraction, (*edges[:, at], x[at], y[at]))
         exact = (ax - px) * (by - py) - (bx - px) * (ay - py)

@@ -20,8 +20,8 @@ UNITS = ("degrees", "metres")
 
 # Windows extend this share of a cell beyond it, so a feature under twice that size fits the window of its centre.
 _OVERHANG = 0.125
-# Outlines so detailed that their tiles average more edges than this get smaller cells, down to the finest.
-_EDGES_PER_TILE, _FINEST_CELL = 32, 2.0**-6
+# Outlines whose tiles have more edges than this, on average or anywhere, get smaller cells, down to the finest.
+_EDGES_PER_TILE, _MOST_EDGES, _FINEST_CELL = 32, 4096, 2.0**-6
 _FIRST_COLUMN = 0x0101010101010101
 # What a tile's picture says of the ``squares`` under a feature. One that is neither of these is outside.
 ALL_INSIDE, ANY_NEAR = "(picture.inside & squares) = squares", "(picture.near & squares) != 0"
@@ -81,6 +81,7 @@ class AreaIndex:
             "area-tiles",
             n_bytes=F.sum(F.size("tile.edges").cast("bigint") * _EDGE_BYTES + _TILE_BYTES),
             edges_per_tile=F.avg(F.nullifzero(F.size("tile.edges"))),
+            most_edges=F.max(F.size("tile.edges")),
             first_row=F.min("grid_row"),
             last_row=F.max("grid_row"),
             west=F.min("tile.west"),
@@ -88,7 +89,7 @@ class AreaIndex:
             east=F.max("tile.east"),
             north=F.max("tile.north"),
         )
-        crowding = (measured["edges_per_tile"] or 0) / _EDGES_PER_TILE
+        crowding = max((measured["edges_per_tile"] or 0) / _EDGES_PER_TILE, (measured["most_edges"] or 0) / _MOST_EDGES)
         if cell_size is None and crowding > 1 and degrees <= CELL_SIZE / 2:
             finer = max(CELL_SIZE / crowding / 2, _FINEST_CELL)
             return cls.build(areas, key, row_id=row_id, radius=radius, unit=unit, cell_size=finer)
@@ -100,10 +101,11 @@ class AreaIndex:
     def is_empty(self) -> bool:
         return self.bounds[0] is None
 
-    def may_reach(self, xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
+    def may_reach(self, *extent: Column | str) -> Column:
         """A cheap first test on an extent, which Parquet statistics can answer for stored coordinates."""
         west, south, east, north = map(F.lit, self.bounds)
-        return (F.col(xmax) >= west) & (F.col(xmin) <= east) & (F.col(ymax) >= south) & (F.col(ymin) <= north)
+        xmin, ymin, xmax, ymax = (F.col(side) if isinstance(side, str) else side for side in extent)
+        return (xmax >= west) & (xmin <= east) & (ymax >= south) & (ymin <= north)
 
     def look_up(self, rows: DataFrame, on: Sequence[str] = (), where: str = "true", how: str = "inner") -> DataFrame:
         """Join rows that have a ``grid_row``, ``grid_col`` and ``block`` to the ``tile`` of each area in that cell."""

@@ -2,8 +2,8 @@
 
 Areas are cut into tiles once (:class:`AreaIndex`). Nearly all features are much smaller than a cell and clear of any
 outline: each looks up the single cell of its centre and is settled in place, with no shuffle and no duplicates to
-remove. The rest are staged and tested exactly, the small ones whole and the large ones tile by tile. No row ever
-carries a whole outline.
+remove. The rest are tested exactly, the small ones whole and the large ones tile by tile. The features are scanned
+once, and no row ever carries a whole outline.
 """
 
 from collections.abc import Callable, Sequence
@@ -76,6 +76,13 @@ def locate_points(rows: DataFrame, index: AreaIndex, x: str = "lon", y: str = "l
     return located.select(*rows.columns, index.key, F.expr(f"{ANY_NEAR} AND {on_edge} AS on_edge"))
 
 
+def within_bounds(features: DataFrame, index: AreaIndex) -> DataFrame:
+    """The rows whose extent meets that of the areas, as a filter on the scan. A stored ``bbox`` lets it skip files."""
+    if "bbox" in features.columns:
+        return features.where(index.may_reach(*(f"bbox.{side}" for side in geometry.EXTENT)))
+    return features.where(index.may_reach(*geometry.extent().values()))
+
+
 def join_contacts(features: DataFrame, index: AreaIndex) -> DataFrame:
     """Each row once per area that it shares a point with, adding the area's key, ``shares_area`` and ``n_inside``."""
     return relate(features, index, CONTACT).where("meets").drop("meets")
@@ -129,26 +136,30 @@ def relate(features: DataFrame, index: AreaIndex, question: Question) -> DataFra
     """
     on = [index.key] if index.key in features.columns else []
     output = [*features.columns, *([] if on else [index.key])]
-    placed = _place(features, index)
-    settled = (
-        index.look_up(placed, on, where=ALL_INSIDE)
-        .select("*", geometry.n_vertices().alias("n_here"), F.expr("geom_layer = 'polygon' AS has_area"))
-        .select(*output, *(F.expr(answer.if_clear).alias(answer.name) for answer in question.answers))
-    )
-    unsettled, counts = stage_measured(
-        index.look_up(placed, on, where=f"{ANY_NEAR} AND NOT {ALL_INSIDE}", how="left")
+    is_settled = F.expr(ALL_INSIDE)
+    classified, counts = stage_measured(
+        index.look_up(_place(features, index), on, where=f"{ALL_INSIDE} OR {ANY_NEAR}", how="left")
         .where("tile IS NOT NULL OR squares IS NULL")
-        .select(*output, "tile", F.when(F.isnull("squares"), fingerprint(["geom"])).alias("row_id")),
-        "unsettled",
+        .select(
+            *output,
+            is_settled.alias("is_settled"),
+            F.when(~is_settled, F.col("tile")).alias("tile"),
+            F.when(F.isnull("squares"), fingerprint(["geom"])).alias("row_id"),
+        ),
+        "classified",
         n_close=F.count("tile"),
         n_large=F.count("row_id"),
     )
-    found = [settled]
+    found = [
+        classified.where("is_settled")
+        .select("*", geometry.n_vertices().alias("n_here"), F.expr("geom_layer = 'polygon' AS has_area"))
+        .select(*output, *(F.expr(answer.if_clear).alias(answer.name) for answer in question.answers))
+    ]
     if counts["n_close"]:
         verdict = question.ask(*TILE_COLUMNS, "geom.pieces", "geom_layer = 'polygon'")
-        found.append(unsettled.where("tile IS NOT NULL").withColumn("verdict", verdict).select(*output, "verdict.*"))
+        found.append(classified.where("NOT is_settled").withColumn("verdict", verdict).select(*output, "verdict.*"))
     if counts["n_large"]:
-        large = unsettled.where("row_id IS NOT NULL").select(*features.columns, "row_id")
+        large = classified.where("row_id IS NOT NULL").select(*features.columns, "row_id")
         found.append(_relate_by_tiles(large, index, question, on))
     return union_all(found)
 

@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
+from mapslice.kernels.edges import ROUNDING
 
 BLOCK_BITS = 4
 
 # Edges go to every cell that they come this close to, which is far more than rounding can move them.
 SLACK = 1e-9
+# Multiplying by this splits a double into two halves whose products are exact (Dekker, 1971).
+_HALVING = f"{2**27 + 1}D"
 
 
 @dataclass(frozen=True)
@@ -146,8 +149,36 @@ def cut_into_tiles(shapes: DataFrame, keys: Sequence[str], margin: Margin = Marg
 
 
 def side_sql(edge: str, x: str, y: str) -> str:
-    """Positive if a position is left of an edge. Reversing the edge negates it exactly, so neighbours agree."""
-    return f"(({edge}.x1 - {x}) * ({edge}.y2 - {y}) - ({edge}.x2 - {x}) * ({edge}.y1 - {y}))"
+    """Twice the area between an edge and a position, positive if that is on its left, and subject to rounding."""
+    return f"({' - '.join(_side_terms(edge, x, y))})"
+
+
+def _side_terms(edge: str, x: str, y: str) -> tuple[str, str]:
+    return f"({edge}.x1 - {x}) * ({edge}.y2 - {y})", f"({edge}.x2 - {x}) * ({edge}.y1 - {y})"
+
+
+def exact_side_sql(edge: str, x: str, y: str) -> str:
+    """A number with the true sign of :func:`side_sql`, which is 0 only if the position is exactly in line.
+
+    Where rounding leaves the sign in doubt, the determinant is multiplied out and summed without error, as a list of
+    doubles whose bits do not overlap (Shewchuk, 1997). Its largest entry then has the sign of the whole.
+    """
+    x1, y1, x2, y2 = (f"{edge}.{name}" for name in ("x1", "y1", "x2", "y2"))
+    factors = (x1, y2), (f"-{x1}", y), (f"-{x}", y2), (f"-{x2}", y1), (x2, y), (x, y1)
+
+    def halves(value: str) -> tuple[str, str]:
+        upper = f"({_HALVING} * {value} - ({_HALVING} * {value} - {value}))"
+        return upper, f"({value} - {upper})"
+
+    products = ", ".join(f"{a} * {b}" for a in halves("pair[0]") for b in halves("pair[1]"))
+    terms = f"flatten(transform(array({', '.join(f'array({a}, {b})' for a, b in factors)}), pair -> array({products})))"
+    total = "(sums[0] + part)"
+    error = f"(sums[0] - ({total} - ({total} - sums[0]))) + (part - ({total} - sums[0]))"
+    carried = f"concat(array({total}, {error}), slice(sums, 2, size(sums)))"
+    grown = f"filter(aggregate(reverse(parts), array(term), (sums, part) -> {carried}), part -> abs(part) > 0)"
+    exact = f"coalesce(get(aggregate({terms}, array(0D), (parts, term) -> {grown}), 0), 0D)"
+    rounded, (ahead, behind) = side_sql(edge, x, y), _side_terms(edge, x, y)
+    return f"if(abs({rounded}) >= {ROUNDING}D * (abs({ahead}) + abs({behind})), {rounded}, {exact})"
 
 
 def near_box_sql(edge: str, west: str, south: str, east: str, north: str) -> str:
@@ -158,12 +189,12 @@ def near_box_sql(edge: str, west: str, south: str, east: str, north: str) -> str
 
 def on_outline_sql(x: str, y: str) -> str:
     """Whether a position lies on one of the edges of ``tile``."""
-    return f"exists(tile.edges, e -> {near_box_sql('e', x, y, x, y)} AND {side_sql('e', x, y)} = 0)"
+    return f"exists(tile.edges, e -> {near_box_sql('e', x, y, x, y)} AND {exact_side_sql('e', x, y)} = 0)"
 
 
 def inside_sql(x: str, y: str) -> str:
     """Whether a position in the window of ``tile`` is inside the shape. On the outline, either answer may come."""
-    crossed = f"((e.y1 > {y}) != (e.y2 > {y}) AND ({side_sql('e', x, y)} > 0) = (e.y2 > {y}))"
+    crossed = f"((e.y1 > {y}) != (e.y2 > {y}) AND ({exact_side_sql('e', x, y)} > 0) = (e.y2 > {y}))"
     start, end = (f"(e.x{n} >= tile.east AND e.y{n} > {y} AND e.y{n} < tile.north)" for n in (1, 2))
     flip = f"if({crossed} != ({start} != {end}), so_far ^ e.mark, so_far)"
     return f"(aggregate(tile.edges, tile.parity, (so_far, e) -> {flip}) != 0)"

@@ -15,7 +15,7 @@ from mapslice.sources.boundaries import BoundaryTable, read_boundaries
 from mapslice.sources.tables import read_features, read_layer
 from tests.brute_force import planar
 from tests.brute_force.queries import Expected
-from tests.builders import boundary, box, line, point, polygon, write_tables
+from tests.builders import boundary, box, line, node, point, polygon, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 SQUARE_WITH_HOLE = [box(0, 0, 10, 10), box(4, 4, 6, 6)]
@@ -188,3 +188,23 @@ def test_boundaries_are_read_from_wkb_under_any_column_names(spark):
 def test_a_negative_radius_is_refused(spark, lattice):
     with pytest.raises(ValueError, match="radius"):
         AreaIndex.build(inputs.boundaries(spark, lattice), radius=-1)
+
+
+@pytest.mark.parametrize("name", ["join_points", "batch_export_countries", "stream_country_points"])
+def test_points_within_rounding_of_a_slanted_edge_are_placed_exactly(spark, tmp_path, name):
+    slanted = [(round(0.1 + 0.006 * step, 7), round(0.2 + 0.009 * step, 7)) for step in range(101)]
+    positions = slanted + [(x, 2 * x) for x, _ in slanted[:20]]
+    triangles = [(0.1, 0.2), (0.7, 1.1), (0.7, 0.2), (0.1, 0.2)], [(0.1, 0.2), (0.7, 1.4), (0.1, 1.4), (0.1, 0.2)]
+    moved = {"seq": 1, "op": "create"}
+    folder = write_tables(
+        tmp_path,
+        boundaries=[
+            boundary(2 * n + at, level, f"land {n}", [ring])
+            for n, ring in enumerate(triangles)
+            for at, level in enumerate(("country", "province"))
+        ],
+        layer_points=[point(n, *at) for n, at in enumerate(positions)],
+        map_changes=[node(n, *at, place="town") | moved | {"change_no": n} for n, at in enumerate(positions)],
+        mirror_state=[{"last_seq": 0}],
+    )
+    assert_same_rows(catalog()[name](spark, folder), getattr(Expected(folder), name)())
