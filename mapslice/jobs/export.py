@@ -12,7 +12,7 @@ from mapslice.functions import geometry
 from mapslice.operators import layers, spatial_join, tag_filter
 from mapslice.operators import boundaries as naming
 from mapslice.operators.area_index import AreaIndex, check_radius
-from mapslice.runtime import stage_measured
+from mapslice.runtime import sized_keys, stage_measured
 from mapslice.sinks import gis
 from mapslice.sources.tagsets import Tagset, load_tagset
 
@@ -54,12 +54,10 @@ def _candidates(features: DataFrame, options: ExportOptions) -> DataFrame:
 
 def _by_extract(features: DataFrame, areas: DataFrame, options: ExportOptions) -> DataFrame:
     """The distinct candidates of each ``extract_id`` in ``areas``."""
-    rows = _candidates(features, options)
     index = AreaIndex.build(areas, "extract_id", radius=options.radius, unit=options.unit, cell_size=options.cell_size)
     if index.is_empty:
         log.warning("no boundary with an area matches, so the export is empty")
-    if "bbox" in rows.columns:
-        rows = rows.where(index.may_reach(*(f"bbox.{side}" for side in geometry.EXTENT))).drop("bbox")
+    rows = _candidates(spatial_join.within_bounds(features, index).drop("bbox"), options)
     return layers.union_datasets(spatial_join.join_areas(rows, index))
 
 
@@ -123,7 +121,7 @@ class BatchExport:
             self.written.packed.select(*file, "osm_id", geometry.n_vertices())
             .unionByName(every_file.select(file), allowMissingColumns=True)
             .groupBy(
-                F.expr(f"concat_ws('/', nullif(folder, ''), stem || '.{self.extension}.zip') AS archive"),
+                gis.archive_path(self.extension),
                 "geom_layer",
                 F.expr(f"concat(stem, '_', geom_layer, 's.{self.extension}') AS file_name"),
             )
@@ -135,25 +133,34 @@ class BatchExport:
         )
 
 
-def export_all_areas(
-    features: DataFrame, boundaries: DataFrame, out_dir: str, level: str, options: ExportOptions = ExportOptions()
-) -> BatchExport:
-    """Write an archive for every named area of a level, from a single join of the features to all of them.
+def extract_all_areas(
+    features: DataFrame, boundaries: DataFrame, level: str, options: ExportOptions = ExportOptions()
+) -> tuple[DataFrame, DataFrame]:
+    """The named areas of a level, and the packed features of each ``(folder, stem)``, from a single join.
 
     Boundaries whose names differ only in case form one area. Areas whose file names would collide are reported and
-    left out.
+    marked as ``refused``, and have no features.
     """
     areas = naming.select_boundaries(boundaries, level)
     extracts, measured = stage_measured(
         naming.list_extracts(areas).withColumn("folder", F.col("area_country")),
         "extracts",
+        n_extracts=F.count("*"),
         n_refused=F.count_if("refused"),
     )
     if measured["n_refused"]:
         for row in extracts.where("refused").toLocalIterator():
             log.warning("%s %r is not exported: %r is no name of its own", level, row.area_name, row.stem)
-    accepted = extracts.where("NOT refused")
+    accepted = sized_keys(extracts.where("NOT refused"), measured["n_extracts"])
     members = naming.with_extract_key(areas).join(accepted, naming.EXTRACT_KEY)
     rows = _by_extract(features, members, options).join(accepted.select("extract_id", *gis.TARGET), "extract_id")
-    written = gis.write_archives(rows.drop("extract_id"), accepted, out_dir, options.file_format)
+    return extracts, rows.drop("extract_id")
+
+
+def export_all_areas(
+    features: DataFrame, boundaries: DataFrame, out_dir: str, level: str, options: ExportOptions = ExportOptions()
+) -> BatchExport:
+    """Write an archive for each area of :func:`extract_all_areas`."""
+    extracts, rows = extract_all_areas(features, boundaries, level, options)
+    written = gis.write_archives(rows, extracts.where("NOT refused"), out_dir, options.file_format)
     return BatchExport(written, extracts, gis.output_format(options.file_format).extension)

@@ -35,9 +35,15 @@ def list_geographies(boundaries: DataFrame) -> DataFrame:
     return boundaries.where("name IS NOT NULL").select("area_level", "name", country).distinct()
 
 
+def _goes_by_country(boundaries: DataFrame) -> Column:
+    """Provinces do, unless their table has no field for it."""
+    is_province = F.col("area_level") == "province"
+    return is_province & F.col("has_country_field") if "has_country_field" in boundaries.columns else is_province
+
+
 def with_extract_key(boundaries: DataFrame) -> DataFrame:
     """The boundaries that can be named, with the lower-cased ``area_name`` and ``area_country`` that group them."""
-    country = F.when(F.col("area_level") == "province", F.lower("country")).otherwise("")
+    country = F.when(_goes_by_country(boundaries), F.lower("country")).otherwise("")
     return boundaries.withColumns({"area_name": F.lower("name"), "area_country": country}).dropna(subset=EXTRACT_KEY)
 
 
@@ -46,7 +52,7 @@ def list_extracts(boundaries: DataFrame) -> DataFrame:
 
     An extract is ``refused`` if it would overwrite another, has no name left, or would leave the output folder.
     """
-    stem = F.when(F.col("area_level") == "province", F.concat_ws("_", slug("area_country"), slug("area_name")))
+    stem = F.when(_goes_by_country(boundaries), F.concat_ws("_", slug("area_country"), slug("area_name")))
     folder = F.col("area_country")
     shared = F.count("*").over(Window.partitionBy("area_level", "area_country", "stem")) > 1
     return (

@@ -150,11 +150,11 @@ def clean_numeric_tags(features: DataFrame) -> DataFrame:
     )
 
 
-def describe_features(features: DataFrame) -> DataFrame:
-    """A flat line per feature: its layer, id and name, and how many tags and vertices it has."""
-    tags = F.col("tags")
+def describe_features(features: DataFrame, *first: Column) -> DataFrame:
+    """A flat line per feature: the ``first`` columns, its layer, id and name, and how many tags and vertices it has."""
+    name, n_tags = F.col("tags")["name"].alias("name"), F.size("tags").alias("n_tags")
     return (
         pack_tags(features)
         .withColumn("tags", F.from_json("packed_tags", "map<string,string>"))
-        .select("geom_layer", "osm_id", tags["name"].alias("name"), F.size(tags).alias("n_tags"), geometry.n_vertices())
+        .select(*first, "geom_layer", "osm_id", name, n_tags, geometry.n_vertices())
     )

@@ -1,9 +1,9 @@
-"""Writing features as GIS files, loose or zipped.
+"""Writing features as GIS files, loose or zipped, at any size.
 
-A GIS file is written by one task, so its size must be bounded. Output beyond a format's limits is dealt evenly into
-*volumes*, each complete in itself and written by its own task: ``kenya.sqlite.zip``, ``kenya.2-of-3.sqlite.zip``
-and so on. Ordinary extracts have one volume. Tasks write into a hidden folder, and files get their real names only
-when all tasks have succeeded.
+Geometry is projected and encoded by all tasks, and Spark sorts the finished records by file. The task that writes a
+file only streams them out. An extract is always one archive; a shapefile that would pass the format's 2 GB comes in
+parts within it, such as ``kenya_lines.shp`` and ``kenya_lines.2-of-2.shp``. Tasks write into a hidden folder, and files
+get their real names only when all tasks have succeeded.
 """
 
 import math
@@ -11,46 +11,57 @@ import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import json
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
 from mapslice.functions import geometry
+from mapslice.kernels.arrays import struct_of
 from mapslice.operators.layers import pack_tags, unpack_tags
-from mapslice.runtime import arrow_schema, stage, stage_measured, task_count
+from mapslice.runtime import arrow_schema, locate, stage_keys, stage_measured, task_count, union_all
 from mapslice.sinks import shapefile, spatialite
+from mapslice.sinks.projected import LayerFile, projected
 
-MANIFEST_SCHEMA = "folder string, stem string, volume int, path string, n_features bigint"
+MANIFEST_SCHEMA = (
+    "folder string, stem string, geom_layer string, path string, n_features bigint, n_bytes bigint, modified bigint"
+)
 TARGET = ["folder", "stem"]
+WORK_SETTING = "spark.mapslice.sqliteWorkDir"
 
-_RENAMES_PER_TASK = 100
+_LAYER = [*TARGET, "geom_layer"]
+_FILE = [*_LAYER, "part"]
+_HEADER, _SHAPES, _ROWS = range(3)
+_BYTES_PER_TASK, _RENAMES_PER_TASK = 32 << 20, 100
 
 
 @dataclass(frozen=True)
 class Format:
-    """A file format, and how much one volume may hold."""
+    """A file format. One with ``max_bytes`` keeps shapes and fixed-width attributes in two files of limited size."""
 
     extension: str
-    encode: Callable[[str, str, pa.Table], dict[str, Iterable[bytes]]]
-    max_rows: int
-    max_vertices: int = 8_000_000
+    encode_shape: Callable[[str, list[float], list[list[bytes]]], bytes | None]
+    write: Callable[[LayerFile], int]
+    max_bytes: int | None = None
+    clockwise: bool = False
 
 
 FORMATS = {
-    "sqlite": Format("sqlite", spatialite.encode, max_rows=500_000),
-    "spatialite": Format("spatialite", spatialite.encode, max_rows=500_000),
-    # Attribute records have a fixed width. Even with every field at its widest, this many stay under 2 GB.
-    "shp": Format("shp", shapefile.encode, max_rows=100_000),
+    "sqlite": Format("sqlite", spatialite.encode_shape, spatialite.write),
+    "spatialite": Format("spatialite", spatialite.encode_shape, spatialite.write),
+    "shp": Format("shp", shapefile.encode_shape, shapefile.write, shapefile.MAX_FILE_BYTES, clockwise=True),
 }
 
 
 @dataclass(frozen=True)
 class Written:
-    """The ``manifest`` of the files, with paths relative to the output folder, and their features, ``packed``."""
+    """The ``manifest``, a row per file and layer with its path within the output folder, and the features, ``packed``."""
 
     manifest: DataFrame
     packed: DataFrame
@@ -64,114 +75,231 @@ def output_format(wanted: Format | str) -> Format:
     return wanted if isinstance(wanted, Format) else FORMATS[schema.one_of(wanted, FORMATS, "format")]
 
 
+def archive_path(extension: str) -> Column:
+    """Where the archive of a ``(folder, stem)`` lies within the output folder."""
+    return F.expr(f"concat_ws('/', nullif(folder, ''), stem || '.{extension}.zip') AS archive")
+
+
 def write_archives(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format | str) -> Written:
     """Write ``<folder>/<stem>.<format>.zip``, holding three layers, for each ``(folder, stem)`` in ``targets``.
 
     ``features`` are stacked and name their target in the same two columns. Empty layers and targets are written too.
+    A target's ``comment``, if there is such a column, becomes that of its archive.
     """
     return _write(features, targets, out_dir, output_format(file_format), _write_archive)
 
 
 def write_layers(features: DataFrame, out_dir: str, file_format: Format | str) -> Written:
     """Write ``<dataset>/<layer>s.<format>`` for all three layers of each dataset, from the rows that have an id."""
-    file_format = output_format(file_format)
     folder = F.expr("replace(replace(url_encode(dataset), '.', '%2E'), '*', '%2A')")
     named = features.withColumns({"folder": folder, "stem": F.col("geom_layer")}).drop("dataset")
-    targets = named.select("folder").distinct().withColumn("stem", F.explode(F.lit(list(schema.LAYERS))))
-    return _write(named.where("osm_id IS NOT NULL"), targets, out_dir, file_format, _write_layer)
+    targets = _with_each_layer(named.select("folder").distinct()).withColumn("stem", F.col("geom_layer"))
+    return _write(named.where("osm_id IS NOT NULL"), targets, out_dir, output_format(file_format), _write_loose)
 
 
-def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, writer: Callable) -> Written:
-    load = F.sum(1 / file_format.max_rows + geometry.n_vertices() / file_format.max_vertices)
-    staged, measured = stage_measured(pack_tags(features), "to-write", load=load)
-    total_load = measured["load"] or 0.0
-    # A row's place in the staged files spreads even identical rows over volumes, the same way on every retry.
-    rows = staged.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place")
-    volumes = targets.selectExpr(*TARGET, "1 AS n_volumes")
-    if total_load > 1:
-        counts = staged.groupBy(TARGET).agg(F.ceil(load).cast("int").alias("n_volumes"))
-        counts = stage(counts.unionByName(volumes).groupBy(TARGET).agg(F.expr("max(n_volumes) n_volumes")), "volumes")
-        rows, volumes = rows.join(counts, TARGET), counts
-    else:
-        rows = rows.withColumn("n_volumes", F.lit(1))
-    rows = rows.withColumn("volume", F.expr("CAST(pmod(_place, n_volumes) + 1 AS int)")).drop("n_volumes")
-    volumes = volumes.withColumn("volume", F.explode(F.sequence(F.lit(1), "n_volumes")))
-
-    by, n_tasks = [*TARGET, "volume"], task_count(features.sparkSession, 4 * math.floor(total_load))
-    drafts, layout = files.OwnFolder(out_dir, ".unfinished"), arrow_schema(MANIFEST_SCHEMA)
+def _with_each_layer(targets: DataFrame) -> DataFrame:
+    if "geom_layer" in targets.columns:
+        return targets
+    return targets.withColumn("geom_layer", F.explode(F.lit(list(schema.LAYERS))))
 
-    def write_volume(volume: pa.Table, own_rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_write_volume(writer, file_format, drafts.path, volume, own_rows), layout)
 
+def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, writer: Callable) -> Written:
+    spark = features.sparkSession
+    out_dir = locate(spark, out_dir)
+
+    def encode(layers: pa.Array, pieces: pa.Array) -> pa.Array:
+        return _encode_shapes(file_format, layers, pieces)
+
+    record = F.arrow_udf(encode, "shape binary, xmin double, ymin double, xmax double, ymax double")
+    staged, measured = stage_measured(
+        pack_tags(features).withColumn("_record", record("geom_layer", "geom.pieces")),
+        "to-write",
+        n_bytes=F.sum(F.octet_length("_record.shape") + F.octet_length("packed_tags")),
+    )
+    own = [f"`{name}`" for name in staged.columns if name not in (*_LAYER, "geom", "_record")]
+    # A row's place in the staged files orders and spreads even identical rows, the same way on every retry.
+    place = "xxhash64(_metadata.file_name, _metadata.row_index) AS place"
+    records = staged.selectExpr(*_LAYER, "1 AS part", "osm_id", place, "_record.*", f"struct({', '.join(own)}) AS row")
+    comment = "comment" if "comment" in targets.columns else "'' AS comment"
+    headers = _with_each_layer(targets).selectExpr(*_LAYER, comment, "1 AS part", "1 AS n_parts")
+    if file_format.max_bytes:
+        records, headers = _measure_parts(records, headers, file_format.max_bytes)
+        sections = {_HEADER: headers, _SHAPES: records.drop("row"), _ROWS: records.drop("shape")}
+    else:
+        sections = {_HEADER: headers, _ROWS: records}
+    ordered = (
+        union_all(rows.drop(*geometry.EXTENT).withColumn("section", F.lit(n)) for n, rows in sections.items())
+        .repartition(task_count(spark, (measured["n_bytes"] or 0) / _BYTES_PER_TASK), *TARGET)
+        .sortWithinPartitions(*_FILE, "section", "osm_id", "place")
+    )
+    drafts = files.OwnFolder(out_dir, ".unfinished")
+    work_dir = spark.conf.get(WORK_SETTING, None) or files.mounted_path(drafts.path)
+    write = partial(_write_targets, partial(writer, file_format), drafts.path, work_dir, arrow_schema(MANIFEST_SCHEMA))
     try:
-        grouped = volumes.repartition(n_tasks, *by).groupBy(by).cogroup(rows.repartition(n_tasks, *by).groupBy(by))
-        manifest = _publish(grouped.applyInArrow(write_volume, MANIFEST_SCHEMA), drafts.path, out_dir)
+        manifest = _publish(ordered.mapInArrow(write, MANIFEST_SCHEMA), drafts.path, out_dir)
     finally:
         drafts.remove()
-    return Written(manifest, staged)
+    return Written(manifest, staged.drop("_record"))
+
+
+def _encode_shapes(file_format: Format, layers: pa.Array, pieces: pa.Array) -> pa.Array:
+    layers = layers.to_numpy(zero_copy_only=False)
+    boxes, pieces = projected(pieces, (layers == "polygon") & file_format.clockwise)
+    shapes = pa.array(map(file_format.encode_shape, layers, boxes.T.tolist(), pieces), pa.binary())
+    return struct_of(shape=shapes, xmin=boxes[0], ymin=boxes[1], xmax=boxes[2], ymax=boxes[3])
+
+
+def _measure_parts(records: DataFrame, headers: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Add to each header the ``totals`` that its files begin with, dealing a layer into parts until all of them fit."""
+    while True:
+        totals = _totals(records)
+        overflow = shapefile.largest_file(F.col("totals"), len(records.schema["row"].dataType)) / max_bytes
+        measured, found = stage_measured(
+            headers.join(totals, _FILE, "left"),
+            "files",
+            n_too_large=F.count_if(overflow > 1),
+            n_hopeless=F.count_if((overflow > 1) & (F.col("totals.n_rows") == 1)),
+        )
+        if found["n_hopeless"]:
+            raise ValueError(f"a single feature needs more than the {max_bytes} bytes that a file can hold")
+        if not found["n_too_large"]:
+            return records, measured
+        needed = F.ceil(F.max("n_parts") * F.greatest(F.max(overflow), F.lit(1))).cast("int").alias("n_parts")
+        layers = stage_keys(measured.groupBy(*_LAYER, "comment").agg(needed), "parts")
+        headers = layers.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
+        records = records.join(layers.drop("comment"), _LAYER)
+        records = records.withColumn("part", F.expr("int(pmod(place, n_parts)) + 1")).drop("n_parts")
+
+
+def _totals(records: DataFrame) -> DataFrame:
+    """Per file: its rows, the bytes and extent of their shapes, and the longest value of each filled attribute."""
+    others = (name for name in records.schema["row"].dataType.names if name != "packed_tags")
+    values = F.map_concat(
+        F.from_json("row.packed_tags", "map<string,string>"),
+        F.create_map(*(entry for name in others for entry in (F.lit(name), F.col("row")[name].cast("string")))),
+    )
+    widths = (
+        records.select(*_FILE, F.explode(values))
+        .groupBy(*_FILE, "key")
+        .agg(F.max(F.octet_length("value")).alias("width"))
+        .where("width IS NOT NULL")
+    )
+    totals = F.struct(
+        F.count("shape").alias("n_rows"),
+        F.sum(F.octet_length("shape")).alias("shape_bytes"),
+        F.array(F.min("xmin"), F.min("ymin"), F.max("xmax"), F.max("ymax")).alias("extent"),
+        F.expr("collect_list((key, width)) FILTER (WHERE key IS NOT NULL) AS widths"),
+    )
+    return union_all([records.drop("row"), widths]).groupBy(_FILE).agg(totals.alias("totals"))
 
 
 def _publish(written: DataFrame, drafts: str, out_dir: str) -> DataFrame:
-    """Run the writing, then rename the files. First volumes and main files go last, so that they vouch for the rest."""
-    goes_last = (F.col("volume") == 1) & F.substring_index("path", ".", -1).isin("zip", *FORMATS)
+    """Run the writing, then rename the files. The main file of a first part goes last, so that it vouches for the rest."""
+    goes_last = F.col("path").rlike(rf"(\.zip|s\.({'|'.join(FORMATS)}))\z")
     manifest, counts = stage_measured(written, "manifest", first=F.count_if(~goes_last), last=F.count_if(goes_last))
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                # A retried task finds that some of its files have been moved already.
-                if files.exists(draft := files.join(drafts, path)):
-                    files.rename(draft, files.join(out_dir, path))
+            for path, n_bytes, modified in {tuple(row.values()) for row in batch.to_pylist()}:
+                files.publish(files.join(drafts, path), files.join(out_dir, path), n_bytes, modified)
             yield batch
 
     for wave, n_files in ((~goes_last, counts["first"]), (goes_last, counts["last"])):
         if n_files:
-            paths = manifest.where(wave).select("path").coalesce(math.ceil(n_files / _RENAMES_PER_TASK))
-            paths.mapInArrow(rename, paths.schema).write.format("noop").mode("append").save()
+            paths = manifest.where(wave).select("path", "n_bytes", "modified")
+            renamed = paths.coalesce(math.ceil(n_files / _RENAMES_PER_TASK)).mapInArrow(rename, paths.schema)
+            renamed.write.format("noop").mode("append").save()
     return manifest
 
 
-def _write_volume(writer: Callable, file_format: Format, root: str, volumes: pa.Table, rows: pa.Table) -> list[dict]:
-    (volume,) = volumes.to_pylist()
-    suffix = "" if volume["volume"] == 1 else f".{volume['volume']}-of-{volume['n_volumes']}"
-    rows = _with_tag_columns(rows.sort_by([("osm_id", "ascending"), ("_place", "ascending")]))
-    names = writer(file_format, files.join(root, volume["folder"]), volume, suffix, rows)
-    return [{**volume, "path": posixpath.join(volume["folder"], name), "n_features": len(rows)} for name in names]
+def _write_targets(
+    writer: Callable, root: str, work_dir: str | None, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    manifest = []
+    for (folder, stem), runs in groupby(_runs(batches), lambda run: run[0][:2]):
+        parts = (_layer_file(own, work_dir) for _, own in groupby(runs, lambda run: run[0][2:4]))
+        for (name, layer), n_features in writer(files.join(root, folder), stem, parts).items():
+            status = files.status(files.join(root, folder, name))
+            manifest.append(dict(zip(layout.names, (folder, stem, layer, posixpath.join(folder, name), n_features, *status))))
+    yield pa.RecordBatch.from_pylist(manifest, layout)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of sorted batches that belong to one section of one file, each with that key."""
+    for batch in filter(len, batches):
+        keys = batch.select([*_FILE, "section"]).columns
+        changes = np.any([pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys], axis=0)
+        bounds = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
+        for start, stop in zip(bounds, bounds[1:]):
+            yield tuple(key[start].as_py() for key in keys), batch[start:stop]
+
+
+def _layer_file(runs: Iterator[tuple[tuple, pa.RecordBatch]], work_dir: str | None) -> tuple[dict, Callable]:
+    """A file's header, and a :class:`LayerFile` of its remaining runs that still needs a name and a place."""
+    _, first = next(runs)
+    (header,) = first.to_pylist()
+    given = {field.name: field.type for field in first.schema.field("row").type if field.name != "packed_tags"}
+    tags = [name for name in map(schema.tag_column, schema.layer_tags(header["geom_layer"])) if name not in given]
+    types = dict.fromkeys(tags, pa.string()) | given
+    fields = pa.schema((name, types[name]) for name in schema.layer_fields(header["geom_layer"]) if name in types)
+    parsing = json.ParseOptions(pa.schema(dict.fromkeys(tags, pa.string())), unexpected_field_behavior="ignore")
+    ahead = next(runs, None)
+
+    def section(number: int) -> Iterator[pa.RecordBatch]:
+        nonlocal ahead
+        while ahead and ahead[0][-1] == number:
+            yield ahead[1]
+            ahead = next(runs, None)
+
+    def with_attributes(batch: pa.RecordBatch) -> tuple[pa.Table, pa.Array]:
+        lines = "\n".join(batch["row"].field("packed_tags").to_numpy(zero_copy_only=False)).encode()
+        parsed = json.read_json(pa.BufferReader(lines), json.ReadOptions(False, len(lines) + 1), parsing)
+        columns = [batch["row"].field(name) if name in given else parsed[name] for name in fields.names]
+        return pa.table(columns, fields), batch["shape"]
+
+    return header, partial(
+        LayerFile,
+        layer=header["geom_layer"],
+        fields=fields,
+        totals=header.get("totals"),
+        shapes=(batch["shape"] for batch in section(_SHAPES)),
+        rows=map(with_attributes, section(_ROWS)),
+        work_dir=work_dir,
+    )
+
+
+def _file_name(header: dict, extension: str) -> str:
+    part = "" if header["part"] == 1 else f".{header['part']}-of-{header['n_parts']}"
+    return f"{header['geom_layer']}s{part}.{extension}"
+
+
+def _write_archive(file_format: Format, folder: str, stem: str, parts: Iterable) -> dict[tuple[str, str], int]:
+    name = f"{stem}.{file_format.extension}.zip"
+    counts = {(name, layer): 0 for layer in schema.LAYERS}
+    with (
+        files.create_file(files.join(folder, name)) as stream,
+        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
+    ):
 
+        def create(member: str, n_bytes: int):
+            return archive.open(member, "w", force_zip64=n_bytes > zipfile.ZIP64_LIMIT // 2)
 
-def _with_tag_columns(rows: pa.Table) -> pa.Table:
-    names = [name for name in map(schema.tag_column, schema.TAG_NAMES) if name not in rows.column_names]
-    layout = json.ParseOptions(explicit_schema=pa.schema(dict.fromkeys(names, pa.string())))
-    lines = "\n".join(["{}", *rows["packed_tags"].to_numpy()]).encode()
-    tags = json.read_json(pa.BufferReader(lines), json.ReadOptions(False, len(lines) + 1), layout)[1:]
-    return pa.table(rows.columns + tags.columns, rows.column_names + names)
+        for header, layer_file in parts:
+            archive.comment = header["comment"].encode()
+            member = f"{stem}_{_file_name(header, file_format.extension)}"
+            counts[name, header["geom_layer"]] += file_format.write(layer_file(member, create))
+    return counts
 
 
-def _own_columns(rows: pa.Table, layer: str) -> pa.Table:
-    present = set(rows.column_names)
-    return rows.select([name for name in schema.layer_fields(layer) if name in present and name != "dataset"])
+def _write_loose(file_format: Format, folder: str, _stem: str, parts: Iterable) -> dict[tuple[str, str], int]:
+    counts, created = {}, []
 
+    def create(name: str, _n_bytes: int):
+        created.append(name)
+        return files.create_file(files.join(folder, name))
 
-def _write_archive(file_format: Format, folder: str, volume: dict, suffix: str, rows: pa.Table) -> list[str]:
-    stem, extension = volume["stem"], file_format.extension
-    name = f"{stem}{suffix}.{extension}.zip"
-    with (
-        files.create_file(files.join(folder, name)) as stream,
-        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
-    ):
-        archive.comment = f"volume {volume['volume']} of {volume['n_volumes']}".encode()
-        for layer in schema.LAYERS:
-            own = _own_columns(rows, layer).filter(pc.equal(rows["geom_layer"], layer))
-            for member, chunks in file_format.encode(f"{stem}_{layer}s{suffix}.{extension}", layer, own).items():
-                with archive.open(member, "w") as entry:
-                    entry.writelines(chunks)
-    return [name]
-
-
-def _write_layer(file_format: Format, folder: str, volume: dict, suffix: str, rows: pa.Table) -> list[str]:
-    layer = volume["stem"]
-    contents = file_format.encode(f"{layer}s{suffix}.{file_format.extension}", layer, _own_columns(rows, layer))
-    for name, chunks in contents.items():
-        with files.create_file(files.join(folder, name)) as stream:
-            stream.writelines(chunks)
-    return list(contents)
+    for header, layer_file in parts:
+        n_features = file_format.write(layer_file(_file_name(header, file_format.extension), create))
+        counts |= {(name, header["geom_layer"]): n_features for name in created}
+        created.clear()
+    return counts

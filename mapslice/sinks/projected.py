@@ -1,6 +1,8 @@
 """Geometry as the GIS writers need it: in Web Mercator, with extents, and with each ring as packed doubles."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +23,41 @@ WKT = (
 VERTEX_BYTES = 16
 
 
-def projected(geoms: pa.ChunkedArray, clockwise: bool = False) -> Iterator[tuple[list[float], list[list[bytes]]]]:
-    """The extent and pieces of each geometry. With ``clockwise``, shells run clockwise and holes the other way."""
-    shapes = Shapes(geoms.combine_chunks().field("pieces"))
+@dataclass(frozen=True)
+class LayerFile:
+    """One file of one layer, as it streams by. ``shapes`` must be read before ``rows``.
+
+    ``create(name, n_bytes)`` opens an output. ``rows`` gives tables of attributes, each with its encoded shapes. Formats
+    that keep shapes in a file of their own get them as ``shapes`` instead, and the ``totals`` of a file that has rows.
+    """
+
+    name: str
+    create: Callable[[str, int], AbstractContextManager]
+    layer: str
+    fields: pa.Schema
+    totals: dict | None
+    shapes: Iterator[pa.Array]
+    rows: Iterator[tuple[pa.Table, pa.Array]]
+    work_dir: str | None
+
+
+def projected(pieces: pa.Array, clockwise: np.ndarray) -> tuple[np.ndarray, list[list[list[bytes]]]]:
+    """The ``(4, n)`` extents and each row's pieces. In ``clockwise`` rows, shells run so and holes the other way."""
+    shapes = Shapes(pieces)
     latitude = np.radians(np.clip(shapes.y, -MAX_LATITUDE, MAX_LATITUDE))
     points = EARTH_RADIUS * np.column_stack([np.radians(shapes.x), np.log(np.tan(np.pi / 4 + latitude / 2))])
-    if clockwise:
+    if clockwise.any():
         is_shell = np.diff(shapes.ring_piece, prepend=-1) > 0
         backwards = (signed_areas(points, shapes.vertices_per_ring) > 0) == is_shell
+        backwards &= clockwise[shapes.piece_row[shapes.ring_piece]]
         bounds, ring, place = offsets(shapes.vertices_per_ring), shapes.vertex_ring, np.arange(len(points))
         points = points[np.where(backwards[ring], bounds[ring] + bounds[ring + 1] - 1 - place, place)]
-    low, high = np.full((2, len(geoms)), np.inf), np.full((2, len(geoms)), -np.inf)
+    low, high = np.full((2, len(pieces)), np.inf), np.full((2, len(pieces)), -np.inf)
     for axis in (0, 1):
         np.minimum.at(low[axis], shapes.vertex_row, points[:, axis])
         np.maximum.at(high[axis], shapes.vertex_row, points[:, axis])
     rings = split(points.astype("<f8").tobytes(), shapes.vertices_per_ring * VERTEX_BYTES)
-    return zip(np.vstack([low, high]).T.tolist(), split(split(rings, shapes.rings_per_piece), shapes.pieces_per_row))
+    return np.vstack([low, high]), split(split(rings, shapes.rings_per_piece), shapes.pieces_per_row)
 
 
 def signed_areas(points: np.ndarray, counts: np.ndarray) -> np.ndarray:

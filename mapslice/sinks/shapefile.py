@@ -1,14 +1,17 @@
-"""Encoding one bounded batch of one layer as a shapefile with its side files."""
+"""Streaming one layer into a shapefile with its side files."""
 
 import itertools
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from mapslice.kernels.arrays import offsets, owners, ranges
-from mapslice.sinks.projected import VERTEX_BYTES, WKT, projected
+from mapslice.schema import TAG_NAMES
+from mapslice.sinks.projected import VERTEX_BYTES, WKT, LayerFile
 
 SHAPE_TYPES = {"point": 1, "line": 3, "polygon": 5}
 HEADER_BYTES = 100
@@ -17,20 +20,41 @@ MAX_NAME_LENGTH, MAX_TEXT_BYTES = 10, 254
 
 # Width and decimals of the dBASE field for each numeric type.
 _NUMBER_FIELDS = {pa.int32(): (11, 0), pa.int64(): (20, 0), pa.float64(): (24, 15)}
+_RECORD_HEAD_BYTES, _DESCRIPTOR_BYTES = 8, 32
 _CHUNK_BYTES = 16 << 20
+_NO_ROWS = {"n_rows": 0, "shape_bytes": 0, "extent": [0.0] * 4, "widths": []}
 
 
-def encode(name: str, layer: str, rows: pa.Table) -> dict[str, Iterable[bytes]]:
-    """The contents of ``name`` and of its side files. The main file comes last, so it marks a complete set."""
-    stem = name.removesuffix(".shp")
-    shapes, index = _geometry_files(rows["geom"], SHAPE_TYPES[layer])
-    return {
-        f"{stem}.prj": [WKT.encode()],
-        f"{stem}.cpg": [b"UTF-8"],
-        f"{stem}.dbf": _attribute_file(rows.drop_columns("geom")),
-        f"{stem}.shx": [index],
-        name: [shapes],
-    }
+def encode_shape(layer: str, box: list[float], pieces: list[list[bytes]]) -> bytes:
+    """The content of one record of the main file."""
+    rings = [ring for piece in pieces for ring in piece if ring]
+    if not rings:
+        return struct.pack("<i", 0)
+    if layer == "point":
+        return struct.pack("<i", SHAPE_TYPES[layer]) + rings[0][:VERTEX_BYTES]
+    *starts, n_points = itertools.accumulate((len(ring) // VERTEX_BYTES for ring in rings), initial=0)
+    head = struct.pack(f"<i4d{2 + len(rings)}i", SHAPE_TYPES[layer], *box, len(rings), n_points, *starts)
+    return b"".join([head, *rings])
+
+
+def largest_file(totals: Column, n_other_fields: int) -> Column:
+    """A close upper bound on the bytes of the larger of the main file and the attribute file."""
+    fixed = len(TAG_NAMES) + n_other_fields * max(width for width, _ in _NUMBER_FIELDS.values())
+    record = F.aggregate(totals["widths"], F.lit(fixed), lambda n, field: n + F.least(field.width, F.lit(MAX_TEXT_BYTES)))
+    attributes = _DESCRIPTOR_BYTES * (len(TAG_NAMES) + n_other_fields + 2) + totals["n_rows"] * record
+    return F.greatest(attributes, HEADER_BYTES + totals["n_rows"] * _RECORD_HEAD_BYTES + totals["shape_bytes"])
+
+
+def write(file: LayerFile) -> int:
+    """Write the five files in one pass, and return the number of rows. Only the index is held, 4 bytes a row."""
+    stem, totals = file.name.removesuffix(".shp"), file.totals or _NO_ROWS
+    for side, content in (("prj", WKT.encode()), ("cpg", b"UTF-8")):
+        with file.create(f"{stem}.{side}", len(content)) as stream:
+            stream.write(content)
+    counts = _write_geometry(file, stem, totals), _write_attributes(file, stem, totals)
+    if set(counts) != {totals["n_rows"]}:
+        raise OSError(f"{file.name} got {counts} shapes and attribute rows instead of {totals['n_rows']}")
+    return totals["n_rows"]
 
 
 def field_names(columns: Iterable[str]) -> list[str]:
@@ -43,75 +67,68 @@ def field_names(columns: Iterable[str]) -> list[str]:
     return taken
 
 
-def _check_size(n_bytes: int) -> None:
-    if n_bytes > MAX_FILE_BYTES:
-        raise ValueError(f"a shapefile cannot hold {n_bytes} bytes; use smaller volumes")
-
-
-def _geometry_files(geoms: pa.ChunkedArray, shape_type: int) -> tuple[bytes, bytes]:
-    records, boxes = [], []
-    for box, pieces in projected(geoms, clockwise=shape_type == SHAPE_TYPES["polygon"]):
-        rings = [ring for piece in pieces for ring in piece if ring]
-        if not rings:
-            content = struct.pack("<i", 0)
-        elif shape_type == SHAPE_TYPES["point"]:
-            content = struct.pack("<i", shape_type) + rings[0][:VERTEX_BYTES]
-        else:
-            *starts, n_points = itertools.accumulate((len(ring) // VERTEX_BYTES for ring in rings), initial=0)
-            head = struct.pack(f"<i4d{2 + len(rings)}i", shape_type, *box, len(rings), n_points, *starts)
-            content = b"".join([head, *rings])
-        if rings:
-            boxes.append(box)
-        records.append(struct.pack(">2i", len(records) + 1, len(content) // 2) + content)
-
-    corners = np.array(boxes or [[0.0] * 4])
-    extent = (*corners[:, :2].min(axis=0), *corners[:, 2:].max(axis=0))
-
-    def with_header(body: bytes) -> bytes:
-        _check_size(HEADER_BYTES + len(body))
-        length = struct.pack(">i20xi", 9994, (HEADER_BYTES + len(body)) // 2)
-        return length + struct.pack("<2i4d32x", 1000, shape_type, *extent) + body
-
-    sizes = np.array([len(record) for record in records], np.int64)
-    index = np.column_stack([HEADER_BYTES + offsets(sizes)[:-1], sizes - 8]) // 2
-    return with_header(b"".join(records)), with_header(index.astype(">i4").tobytes())
-
-
-def _attribute_file(rows: pa.Table) -> Iterator[bytes]:
-    descriptors, filled, record_bytes = [], [], 1
-    for name, column in zip(field_names(rows.column_names), rows.columns):
-        is_number = column.type in _NUMBER_FIELDS
-        width, decimals = _NUMBER_FIELDS.get(column.type, (1, 0))
+def _write_geometry(file: LayerFile, stem: str, totals: dict) -> int:
+    def header(n_bytes: int) -> bytes:
+        extent = np.nan_to_num(totals["extent"], posinf=0.0, neginf=0.0)
+        return struct.pack(">i20xi", 9994, n_bytes // 2) + struct.pack("<2i4d32x", 1000, SHAPE_TYPES[file.layer], *extent)
+
+    index_bytes = HEADER_BYTES + _RECORD_HEAD_BYTES * totals["n_rows"]
+    lengths, n_rows = [], 0
+    with file.create(file.name, n_bytes := index_bytes + totals["shape_bytes"]) as stream:
+        stream.write(header(n_bytes))
+        for shapes in (shapes.to_numpy(zero_copy_only=False) for shapes in file.shapes):
+            stream.write(b"".join(struct.pack(">2i", n, len(s) // 2) + s for n, s in enumerate(shapes, n_rows + 1)))
+            lengths.append(np.fromiter(map(len, shapes), np.int32))
+            n_rows += len(shapes)
+    with file.create(f"{stem}.shx", index_bytes) as stream:
+        stream.write(header(index_bytes))
+        starts = [HEADER_BYTES]
+        for sizes in lengths:
+            starts = starts[-1] + offsets(sizes + _RECORD_HEAD_BYTES)
+            stream.write((np.column_stack([starts[:-1], sizes]) // 2).astype(">i4").tobytes())
+    return n_rows
+
+
+def _write_attributes(file: LayerFile, stem: str, totals: dict) -> int:
+    longest = {entry["key"]: entry["width"] for entry in totals["widths"]}
+    descriptors, widths = [], []
+    for name, field in zip(field_names(file.fields.names), file.fields):
+        width, decimals = _NUMBER_FIELDS.get(field.type, (min(longest.get(field.name) or 1, MAX_TEXT_BYTES), 0))
+        kind = b"N" if field.type in _NUMBER_FIELDS else b"C"
+        descriptors.append(struct.pack("<11sc4x2B14x", name.encode(), kind, width, decimals))
+        widths.append(width)
+    header_bytes, record_bytes, n_rows = _DESCRIPTOR_BYTES * (1 + len(widths)) + 1, 1 + sum(widths), 0
+    with file.create(f"{stem}.dbf", header_bytes + totals["n_rows"] * record_bytes + 1) as stream:
+        # The date is fixed, so that a retried task writes the very same bytes.
+        stream.write(struct.pack("<4BI2H20x", 3, 80, 1, 1, totals["n_rows"], header_bytes, record_bytes))
+        stream.write(b"".join(descriptors) + b"\r")
+        step = max(1, _CHUNK_BYTES // record_bytes)
+        for rows, _ in file.rows:
+            for first in range(0, len(rows), step):
+                stream.write(_attribute_records(rows[first : first + step], widths))
+            n_rows += len(rows)
+        stream.write(b"\x1a")
+    return n_rows
+
+
+def _attribute_records(rows: pa.Table, widths: list[int]) -> bytes:
+    records = np.full((len(rows), 1 + sum(widths)), ord(" "), np.uint8)
+    for column, position, width in zip(rows.columns, 1 + offsets(widths), widths):
         if column.null_count < len(column):
-            data, start, length = _text(column)
-            width = max(width, int(length.max()))
-            filled.append((data, start, length, record_bytes + (width - length) * is_number))
-        descriptors.append(struct.pack("<11sc4x2B14x", name.encode(), b"N" if is_number else b"C", width, decimals))
-        record_bytes += width
-    header_bytes = 32 * (1 + len(descriptors)) + 1
-    _check_size(header_bytes + len(rows) * record_bytes + 1)
-
-    # The date is fixed, so that a retried task writes the very same bytes.
-    yield struct.pack("<4BI2H20x", 3, 80, 1, 1, len(rows), header_bytes, record_bytes) + b"".join(descriptors) + b"\r"
-    step = max(1, _CHUNK_BYTES // record_bytes)
-    for first in range(0, len(rows), step):
-        part = slice(first, first + step)
-        records = np.full((min(step, len(rows) - first), record_bytes), ord(" "), np.uint8)
-        for data, start, length, position in filled:
-            sizes = length[part]
-            records[owners(sizes), ranges(position[part], sizes)] = data[ranges(start[part], sizes)]
-        yield records.tobytes()
-    yield b"\x1a"
-
-
-def _text(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            data, start, length = _text(column, width)
+            indent = (width - length) * (column.type in _NUMBER_FIELDS)
+            records[owners(length), ranges(position + indent, length)] = data[ranges(start, length)]
+    return records.tobytes()
+
+
+def _text(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A column as UTF-8 bytes, with each value's start and its length, cut to the whole characters that fit."""
     text = column.cast(pa.large_string()).fill_null("").combine_chunks()
     _, bounds, data = text.buffers()
     data, bounds = np.frombuffer(data, np.uint8), np.frombuffer(bounds, np.int64)[text.offset :][: len(text) + 1]
     start, length = bounds[:-1], np.diff(bounds)
-    cut = np.flatnonzero(length > MAX_TEXT_BYTES)
-    length[cut] = MAX_TEXT_BYTES
+    cut = np.flatnonzero(length > width)
+    length[cut] = width
     while len(cut := cut[data[start[cut] + length[cut]] & 0xC0 == 0x80]):
         length[cut] -= 1
     return data, start, length

@@ -1,14 +1,21 @@
-"""Encoding one bounded batch of one layer as a SpatiaLite file. It is built in memory, so needs no local disk."""
+"""Streaming one layer into a SpatiaLite file.
 
+SQLite must be able to seek in the file that it builds. Given a mounted work folder it builds there, in constant memory.
+Without one, as when writing to an object store, the file is built in memory.
+"""
+
+import os
+import shutil
 import sqlite3
 import struct
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 import numpy as np
 import pyarrow as pa
 
-from mapslice.sinks.projected import PROJ4, SRID, VERTEX_BYTES, WKT, projected
+from mapslice.files import COPY_BYTES, OwnFolder
+from mapslice.sinks.projected import PROJ4, SRID, VERTEX_BYTES, WKT, LayerFile
 
 # Geometry classes. Lines and polygons are stored as their multi-part class, so that each file has just one.
 SINGLE_CLASSES = {"point": 1, "line": 2, "polygon": 3}
@@ -31,26 +38,52 @@ _CATALOG = """
 """
 
 
-def encode(name: str, layer: str, rows: pa.Table) -> dict[str, Iterable[bytes]]:
-    """The contents of the file ``name``, which holds the table ``points``, ``lines`` or ``polygons``."""
-    table, attributes = f"{layer}s", rows.drop_columns("geom")
-    declared = ", ".join(f'"{field.name}" {_COLUMN_TYPES.get(field.type, "TEXT")}' for field in attributes.schema)
-    filled = {
-        f'"{column}"': _values(values)
-        for column, values in zip(attributes.column_names, attributes.columns)
-        if values.null_count < len(values)
-    }
-    filled["geom"] = [_blob(layer, box, pieces) for box, pieces in projected(rows["geom"])]
-    geometry_column = (table, "geom", STORED_CLASSES[layer], 2, SRID, 0)
-    with closing(sqlite3.connect(":memory:")) as database:
-        database.executescript(_CATALOG)
-        database.execute("INSERT INTO spatial_ref_sys VALUES (?, ?, ?, ?, ?, ?)", _COORDINATE_SYSTEM)
-        database.execute("INSERT INTO geometry_columns VALUES (?, ?, ?, ?, ?, ?)", geometry_column)
-        database.execute(f"CREATE TABLE {table} (fid INTEGER PRIMARY KEY, {declared}, geom {_DECLARED_AS[layer]})")
+def write(file: LayerFile) -> int:
+    """Write a file with the table ``points``, ``lines`` or ``polygons``, and return its number of rows."""
+    with _work_file(file.work_dir) as path, closing(sqlite3.connect(path or ":memory:")) as database:
+        n_rows = _fill(database, file)
+        if path:
+            with open(path, "rb") as built, file.create(file.name, os.path.getsize(path)) as stream:
+                shutil.copyfileobj(built, stream, COPY_BYTES)
+        else:
+            with file.create(file.name, len(content := database.serialize())) as stream:
+                stream.write(content)
+    return n_rows
+
+
+@contextmanager
+def _work_file(work_dir: str | None) -> Iterator[str | None]:
+    if not work_dir:
+        yield None
+        return
+    folder = OwnFolder(work_dir, ".sqlite")
+    os.makedirs(folder.path)
+    try:
+        yield os.path.join(folder.path, "layer")
+    finally:
+        folder.remove()
+
+
+def _fill(database: sqlite3.Connection, file: LayerFile) -> int:
+    table, n_rows = f"{file.layer}s", 0
+    declared = ", ".join(f'"{field.name}" {_COLUMN_TYPES.get(field.type, "TEXT")}' for field in file.fields)
+    geometry_column = (table, "geom", STORED_CLASSES[file.layer], 2, SRID, 0)
+    database.executescript(f"PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; {_CATALOG}")
+    database.execute("INSERT INTO spatial_ref_sys VALUES (?, ?, ?, ?, ?, ?)", _COORDINATE_SYSTEM)
+    database.execute("INSERT INTO geometry_columns VALUES (?, ?, ?, ?, ?, ?)", geometry_column)
+    database.execute(f"CREATE TABLE {table} (fid INTEGER PRIMARY KEY, {declared}, geom {_DECLARED_AS[file.layer]})")
+    for attributes, shapes in file.rows:
+        filled = {
+            f'"{column}"': _values(values)
+            for column, values in zip(attributes.column_names, attributes.columns)
+            if values.null_count < len(values)
+        }
+        filled["geom"] = shapes.to_numpy(zero_copy_only=False)
         slots = ", ".join("?" * len(filled))
         database.executemany(f"INSERT INTO {table} ({', '.join(filled)}) VALUES ({slots})", zip(*filled.values()))
-        database.commit()
-        return {name: [database.serialize()]}
+        n_rows += len(shapes)
+    database.commit()
+    return n_rows
 
 
 def _values(column: pa.ChunkedArray) -> list:
@@ -60,7 +93,8 @@ def _values(column: pa.ChunkedArray) -> list:
     return np.where(column.is_valid().to_numpy(), column.to_numpy(), np.nan).tolist()
 
 
-def _blob(layer: str, box: list[float], pieces: list[list[bytes]]) -> bytes | None:
+def encode_shape(layer: str, box: list[float], pieces: list[list[bytes]]) -> bytes | None:
+    """One geometry as a blob; null if it has no vertices."""
     if box[0] > box[2]:
         return None
     parts = [struct.pack(BLOB_HEAD, 0x00, 0x01, SRID, *box, 0x7C, STORED_CLASSES[layer])]

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, IntegralType, StructType
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.runtime import union_all
+from mapslice.runtime import stage, union_all
 from mapslice.sources.wkb import from_wkb
 
 log = logging.getLogger(__name__)
@@ -20,33 +20,44 @@ log = logging.getLogger(__name__)
 class BoundaryTable:
     """Where the outlines of one level are kept, and what their columns are called.
 
-    The geometry column may hold a geometry, an array of geometries, or WKB, in longitude and latitude.
+    The geometry column may hold a geometry, an array of geometries, or WKB, in longitude and latitude. Only it and a
+    name are needed. Without a ``country_field``, provinces go by their own name alone. Ids come from ``id_field``, or
+    from ``boundary_id`` if there is such a column; where they are missing or no integers, stable ones are derived.
     """
 
     rows: DataFrame
     name_field: str = "name"
     country_field: str | None = None
-    id_field: str = "boundary_id"
+    id_field: str | None = None
     geometry_field: str = "the_geom"
 
+    def __post_init__(self):
+        for field in filter(None, (self.name_field, self.country_field, self.id_field, self.geometry_field)):
+            schema.one_of(field, self.rows.columns, "boundary field")
+
 
 def read_boundaries(tables: Mapping[str, BoundaryTable]) -> DataFrame:
     """Bring one table per level into the common layout of :func:`with_shapes`."""
 
     def common(level: str, table: BoundaryTable) -> DataFrame:
-        members, stored_as = F.col(table.geometry_field), table.rows.schema[table.geometry_field].dataType
-        if isinstance(stored_as, BinaryType):
+        types = {field.name: field.dataType for field in table.rows.schema}
+        members = F.col(table.geometry_field)
+        if isinstance(types[table.geometry_field], BinaryType):
             members = from_wkb(members)
-        elif isinstance(stored_as, StructType):
+        elif isinstance(types[table.geometry_field], StructType):
             members = F.array_compact(F.array(members))
-        country = F.col(table.country_field) if table.country_field else F.lit(None)
-        return table.rows.select(
-            F.col(table.id_field).cast("bigint").alias("boundary_id"),
+        id_field = table.id_field or "boundary_id"
+        rows = table.rows.select(
+            (F.col(id_field) if id_field in types else F.lit("")).alias("boundary_id"),
             F.lit(schema.one_of(level, schema.LEVELS, "level")).alias("area_level"),
             F.col(table.name_field).cast("string").alias("name"),
-            country.cast("string").alias("country"),
+            (F.col(table.country_field) if table.country_field else F.lit(None)).cast("string").alias("country"),
+            F.lit(bool(table.country_field)).alias("has_country_field"),
             members.alias("the_geom"),
         )
+        if isinstance(types.get(id_field), IntegralType):
+            return rows.withColumn("boundary_id", F.col("boundary_id").cast("bigint"))
+        return stage(rows.withColumn("boundary_id", F.xxhash64("*")).dropDuplicates(["boundary_id"]), "boundaries")
 
     return with_shapes(union_all(common(level, table) for level, table in tables.items()))
 
@@ -67,8 +78,9 @@ def with_shapes(boundaries: DataFrame) -> DataFrame:
 
 
 def report_empty_shapes(boundaries: DataFrame) -> int:
-    """Log, and return, how many boundaries have no area and so can select nothing."""
-    found = boundaries.where("size(geom.pieces) = 0").agg(F.count("*"), F.min("boundary_id")).first()
-    if found[0]:
-        log.warning("%d boundaries have an empty shape and select nothing; the first has id %d", *found)
-    return found[0]
+    """Log each boundary that has no area and so can select nothing, and return their number."""
+    empty = boundaries.where("size(geom.pieces) = 0").select("area_level", "name", "boundary_id")
+    n_empty = 0
+    for n_empty, row in enumerate(empty.toLocalIterator(), 1):
+        log.warning("the %s %r with id %s has an empty shape and selects nothing", *row)
+    return n_empty

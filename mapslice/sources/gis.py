@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from mapslice import files, schema
 from mapslice.kernels.arrays import nest, offsets, owners, struct_of
-from mapslice.runtime import arrow_schema, task_count
+from mapslice.runtime import arrow_schema, locate, task_count
 from mapslice.sinks import shapefile, spatialite
 from mapslice.sinks.gis import FORMATS
 from mapslice.sinks.projected import VERTEX_BYTES, signed_areas
@@ -31,9 +31,9 @@ def read_layers(manifest: DataFrame, folder: str, columns: Sequence[str] | None
     layout = schema.ddl({"geom_layer": "string", **fields})
     listed = manifest.where(manifest["path"].rlike(rf"\.({'|'.join(FORMATS)})$"))
     return (
-        listed.selectExpr("url_decode(folder) AS dataset", "stem AS geom_layer", "path")
+        listed.selectExpr("url_decode(folder) AS dataset", "geom_layer", "path")
         .repartition(task_count(manifest.sparkSession, listed.count()))
-        .mapInArrow(partial(_read, folder, arrow_schema(layout)), layout)
+        .mapInArrow(partial(_read, locate(manifest.sparkSession, folder), arrow_schema(layout)), layout)
     )
 
 

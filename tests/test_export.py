@@ -7,13 +7,16 @@ from contextlib import closing
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from mapslice import cli
+from mapslice import cli, files
 from mapslice.jobs.export import ExportOptions, export_all_areas, export_area, extract_area
+from mapslice.jobs.refresh import refresh_archives
 from mapslice.plans import inputs
 from mapslice.sinks import gis
+from mapslice.sources.boundaries import BoundaryTable, read_boundaries
 from mapslice.sources.gis import read_layers
-from mapslice.sources.tables import read_features
+from mapslice.sources.tables import read_features, read_table
 from tests.brute_force.planar import mercator
 from tests.builders import boundary, box, line, point, polygon, write_tables
 from tests.compare import assert_same_rows
@@ -86,7 +89,8 @@ def test_shapefile_archive(sources, tmp_path):
     }
     assert (n_rows, len(widths), len(table)) == (1, 69, header_bytes + record_bytes + 1)
     values = dict(zip(widths, struct.unpack("x" + "".join(f"{n}s" for n in widths.values()), table[header_bytes:-1])))
-    assert (values["name"].decode(), int(values["osm_id"]), int(values["z_order"])) == (LONG_NAME[:127], 1, -3)
+    cut_and_padded = LONG_NAME[:127] + " "
+    assert (values["name"].decode(), int(values["osm_id"]), int(values["z_order"])) == (cut_and_padded, 1, -3)
 
 
 def test_batch_of_spatialite_archives(sources, tmp_path, caplog):
@@ -130,7 +134,7 @@ def test_a_failed_export_keeps_the_old_archive_and_a_rerun_replaces_it(sources,
             str(tmp_path),
             "all",
             "all",
-            options=ExportOptions(file_format=replace(gis.FORMATS["sqlite"], encode=fail)),
+            options=ExportOptions(file_format=replace(gis.FORMATS["sqlite"], write=fail)),
         )
     assert [path.read_text() for path in tmp_path.iterdir()] == ["old"]
 
@@ -158,32 +162,96 @@ def test_without_a_country_every_province_of_the_name_is_taken(sources):
     assert_same_rows(found, [(1, None), (2, "primary"), (-(2**62) - 1, None)])
 
 
-def test_only_the_large_extract_of_a_batch_is_split_into_volumes(spark, tmp_path):
-    countries = [boundary(1, "country", "Big", [box(0, 0, 1, 1)]), boundary(2, "country", "Small", [box(2, 0, 3, 1)])]
-    points = [point(number, 0.5 if number else 2.5, 0.5) for number in range(51)]
-    folder, out_dir = write_tables(tmp_path / "in", boundaries=countries, layer_points=points), tmp_path / "out"
-    options = ExportOptions(file_format=replace(gis.FORMATS["sqlite"], max_rows=30))
-    export_all_areas(read_features(spark, folder), inputs.boundaries(spark, folder), str(out_dir), "country", options)
-    assert all_files(out_dir) == ["big.2-of-2.sqlite.zip", "big.sqlite.zip", "small.sqlite.zip"]
-    first, second = (
-        query_member(out_dir / f"big{suffix}.sqlite.zip", f"big_points{suffix}.sqlite", "SELECT osm_id FROM points")
-        for suffix in ("", ".2-of-2")
-    )
-    assert sorted(first + second) == [(number,) for number in range(1, 51)]
+def many_points(spark, tables: str, n_points: int):
+    one = read_features(spark, tables, ["point"]).where("dataset = 'd'").withColumn("name", F.lit("x"))
+    return one.withColumn("osm_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n_points)))).repartition(8)
+
+
+def shapefile_ids(archive: zipfile.ZipFile, stem: str) -> list[int]:
+    """The ids in a point shapefile, after checking that its three files agree."""
+    shapes, index, table = (archive.read(f"{stem}.{side}") for side in ("shp", "shx", "dbf"))
+    n_rows, header_bytes, record_bytes = struct.unpack_from("<I2H", table, 4)
+    assert list(struct.iter_unpack(">2i", index[100:])) == [(50 + 14 * row, 10) for row in range(n_rows)]
+    assert list(struct.iter_unpack(">2i20x", shapes[100:])) == [(row + 1, 10) for row in range(n_rows)]
+    assert [2 * struct.unpack_from(">i", content, 24)[0] for content in (shapes, index)] == [len(shapes), len(index)]
+    return [int(table[at + 1 : at + 21]) for at in range(header_bytes, len(table) - 1, record_bytes)]
 
 
-def test_identical_rows_are_dealt_into_volumes(spark, tmp_path):
+def test_a_large_extract_is_one_complete_archive(spark, tables, tmp_path):
+    written = export_area(many_points(spark, tables, 510_000), None, str(tmp_path), "big", "all")
+    export_area(many_points(spark, tables, 110_000), None, str(tmp_path), "big", "all", options=ExportOptions(None, "shp"))
+    assert all_files(tmp_path) == ["big.shp.zip", "big.sqlite.zip"]
+    counting = "SELECT count(*), count(DISTINCT osm_id), count(geom), count(name) FROM points"
+    assert query_member(tmp_path / "big.sqlite.zip", "big_points.sqlite", counting) == [(510_000,) * 4]
+    wanted = [("point", 510_000), ("line", 0), ("polygon", 0)]
+    assert_same_rows(written.manifest.select("geom_layer", "n_features"), wanted)
+    with zipfile.ZipFile(tmp_path / "big.shp.zip") as archive:
+        assert shapefile_ids(archive, "big_points") == list(range(1, 110_001))
+
+
+def test_a_shapefile_beyond_the_size_limit_comes_in_parts_within_its_archive(spark, tmp_path):
+    countries = [boundary(1, "country", "Big", [box(0, 0, 1, 1)]), boundary(2, "country", "Small", [box(2, 0, 3, 1)])]
+    points = [point(number, 0.5 if number else 2.5, 0.5, name="x" * 200) for number in range(101)]
+    folder, out_dir = write_tables(tmp_path / "in", boundaries=countries, layer_points=points), tmp_path / "out"
+    options = ExportOptions(file_format=replace(gis.FORMATS["shp"], max_bytes=20_000))
+    batch = export_all_areas(read_features(spark, folder), inputs.boundaries(spark, folder), str(out_dir), "country", options)
+    assert all_files(out_dir) == ["big.shp.zip", "small.shp.zip"]
+    with zipfile.ZipFile(out_dir / "big.shp.zip") as archive:
+        parts = [name[:-4] for name in archive.namelist() if name.startswith("big_points") and name.endswith(".shp")]
+        assert len(parts) > 1 and max(member.file_size for member in archive.infolist()) <= 20_000
+        assert sorted(number for part in parts for number in shapefile_ids(archive, part)) == list(range(1, 101))
+    counts = batch.summary().where("n_features > 0").select("archive", "n_features")
+    assert_same_rows(counts, [("big.shp.zip", 100), ("small.shp.zip", 1)])
+
+
+def test_identical_rows_are_dealt_into_parts(spark, tmp_path):
     rows = [point(1, 0, 0, dataset="../e")] * 100 + [point(None, 0, 0)]
     features = read_features(spark, write_tables(tmp_path / "in", layer_points=rows))
     out_dir = tmp_path / "out"
-    manifest = gis.write_layers(features, str(out_dir), replace(gis.FORMATS["shp"], max_rows=30)).manifest
-    sizes = {row.path: row.n_features for row in manifest.where("path LIKE '%e/points%.shp'").collect()}
-    assert sorted(sizes) == [f"%2E%2E%2Fe/points{suffix}.shp" for suffix in (".2-of-4", ".3-of-4", ".4-of-4", "")]
-    assert max(sizes.values()) < 50
-    assert "d/polygons.shp" in all_files(out_dir)
+    manifest = gis.write_layers(features, str(out_dir), replace(gis.FORMATS["shp"], max_bytes=8000)).manifest
+    assert {"d/polygons.shp", "%2E%2E%2Fe/points.shp"} <= set(all_files(out_dir))
+    assert max((out_dir / name).stat().st_size for name in all_files(out_dir)) <= 8000
     assert_same_rows(read_layers(manifest, str(out_dir)).groupBy("dataset", "osm_id").count(), [("../e", 1, 100)])
 
 
+def test_publishing_can_be_retried_but_a_lost_draft_is_an_error(tmp_path):
+    draft, target = str(tmp_path / "draft"), str(tmp_path / "target")
+    files.write_bytes(draft, b"new")
+    n_bytes, modified = files.status(draft)
+    for _ in range(2):
+        files.publish(draft, target, n_bytes, modified)
+    for lost in ((str(tmp_path / "other"), n_bytes, modified), (target, n_bytes, modified + 1), (target, 4, modified)):
+        with pytest.raises(FileNotFoundError):
+            files.publish(draft, *lost)
+
+
+def test_provinces_of_a_table_with_text_codes_and_no_country_field(spark, tables, tmp_path):
+    rows = read_table(spark, tables, "boundaries").selectExpr("'X-' || name AS code", "name", "the_geom")
+    outlines = read_boundaries({"province": BoundaryTable(rows.union(rows), id_field="code")})
+    summary = export_all_areas(read_features(spark, tables), outlines, str(tmp_path), "province").summary()
+    assert all_files(tmp_path) == ["vale.sqlite.zip", "void.sqlite.zip"]
+    assert_same_rows(summary.groupBy("archive").sum("n_features"), [("vale.sqlite.zip", 3), ("void.sqlite.zip", 0)])
+    with pytest.raises(ValueError, match="contry"):
+        BoundaryTable(rows, country_field="contry")
+
+
+def test_a_refresh_rewrites_only_archives_that_are_stale_or_damaged(sources, tmp_path):
+    features, provinces = sources
+
+    def refresh(current) -> list[tuple]:
+        report = refresh_archives(current, provinces, str(tmp_path / "out"), str(tmp_path / "ledger"), "province")
+        return sorted(map(tuple, report.where("rewritten").groupBy("archive").sum("n_added", "n_removed").collect()))
+
+    assert len(refresh(features)) == 3
+    untouched = (tmp_path / "out/île d'or/île-dor_vale.sqlite.zip").stat().st_mtime_ns
+    (tmp_path / "out/other/other_void.sqlite.zip").write_text("cut off")
+    remaining = features.where("osm_id != 2")
+    assert refresh(remaining) == [("other/other_vale.sqlite.zip", 0, 1), ("other/other_void.sqlite.zip", 0, 0)]
+    assert query_member(tmp_path / "out/other/other_vale.sqlite.zip", "other_vale_lines.sqlite", "SELECT * FROM lines") == []
+    assert refresh(remaining) == []
+    assert (tmp_path / "out/île d'or/île-dor_vale.sqlite.zip").stat().st_mtime_ns == untouched
+
+
 @pytest.mark.parametrize("options", [{"file_format": "geojson"}, {"radius": -0.1}, {"unit": "miles"}])
 def test_bad_options_are_refused(options):
     with pytest.raises(ValueError):
