@@ -14,7 +14,7 @@ from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
 from mapslice.operators.area_index import UNITS
 from mapslice.operators.layers import stack_layers
 from mapslice.operators.tag_filter import Matching
-from mapslice.runtime import build_session
+from mapslice.runtime import build_session, size_shuffles
 from mapslice.sinks.gis import FORMATS
 from mapslice.sources import boundaries, tables
 from mapslice.sources.landing import scan_landing
@@ -76,8 +76,8 @@ def _export_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--boundaries", help="a Parquet table of outlines, of one level or with an area_level column")
     parser.add_argument("--name-field", default="name")
-    parser.add_argument("--country-field", default="country")
-    parser.add_argument("--id-field", default="boundary_id")
+    parser.add_argument("--country-field", help="country by default, if there is such a column")
+    parser.add_argument("--id-field", help="boundary_id by default; ids are derived if there are none")
     parser.add_argument("--geometry-field", default="the_geom")
     parser.add_argument("--format", choices=FORMATS, default="sqlite")
     parser.add_argument("--radius", type=float, default=0.0, help="a margin around the boundary")
@@ -90,6 +90,7 @@ def _export_options() -> argparse.ArgumentParser:
 
 
 def _layers(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    size_shuffles(spark, options.tables or options.mirror)
     if options.tables:
         return tables.discover_layers(spark, options.tables)
     return Mirror(spark, options.mirror).layers(dataset_names(options.datasets) if options.datasets else None)
@@ -103,7 +104,7 @@ def _export_inputs(spark: SparkSession, options: argparse.Namespace) -> dict:
         rows = spark.read.parquet(options.boundaries)
         if "area_level" in rows.columns:
             rows = rows.where(rows["area_level"] == options.level)
-        country = options.country_field if options.country_field in rows.columns else None
+        country = options.country_field or ("country" if "country" in rows.columns else None)
         table = boundaries.BoundaryTable(rows, options.name_field, country, options.id_field, options.geometry_field)
         outlines = boundaries.read_boundaries({options.level: table})
     matching = Matching(**{field.name: getattr(options, field.name) for field in fields(Matching)})
@@ -122,8 +123,12 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Import new areas from their snapshots and catch all areas up from their diffs."""
     mirror = Mirror(spark, options.mirror, repair_polygons=options.repair_polygons)
     pages = spark.read.schema(tables.SCHEMAS["feed_pages"]).parquet(options.pages)
+    size_shuffles(spark, options.landing)
     landing = scan_landing(spark, options.landing)
-    return sync.sync_mirror(mirror, landing, pages, options.areas, options.clean_interval).report
+    result = sync.sync_mirror(mirror, landing, pages, options.areas, options.clean_interval)
+    for folder in result.superseded:
+        print(f"superseded: {folder}")
+    return result.report
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -145,4 +150,5 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
+    size_shuffles(spark, options.tables)
     return plans.catalog()[options.name](spark, options.tables)

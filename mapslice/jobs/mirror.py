@@ -2,8 +2,9 @@
 
 import logging
 import math
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +40,28 @@ _FEATURES_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class Progress:
-    """The last diff that a dataset holds, and how many it has taken since its last cleanup."""
+    """The last diff that a dataset holds, and how many it has taken since its last cleanup.
+
+    ``skipped`` lists the ranges of earlier diffs that a stream has passed without seeing them.
+    """
 
     last_seq: int | None = None
     since_cleanup: int = 0
+    skipped: list[list[int]] = field(default_factory=list)
 
     def after(self, n_diffs: int, last_seq: int) -> "Progress":
-        return Progress(last_seq, self.since_cleanup + n_diffs)
+        return replace(self, last_seq=last_seq, since_cleanup=self.since_cleanup + n_diffs)
+
+    def after_seeing(self, seqs: Iterable[int]) -> "Progress":
+        """Count each diff once, in whatever order and however often it arrives."""
+        unseen, n_new = [*self.skipped, [(self.last_seq or 0) + 1, math.inf]], 0
+        for seq in seqs:
+            place = bisect_right(unseen, [seq, math.inf]) - 1
+            if place >= 0 and seq <= unseen[place][1]:
+                around = [unseen[place][0], seq - 1], [seq + 1, unseen[place][1]]
+                unseen[place : place + 1] = [[first, last] for first, last in around if first <= last]
+                n_new += 1
+        return Progress(unseen[-1][0] - 1, self.since_cleanup + n_new, unseen[:-1])
 
 
 @dataclass(frozen=True)
@@ -145,8 +161,8 @@ class Mirror:
         if due:
             pruned = cleanup.prune_orphans(self.elements(due))
             self.store.compact(_recorded(due), instead={"ways": pruned.ways, "relations": pruned.relations})
-            for folder in self.store.reclaim():
-                log.info("%s is superseded and may be deleted", folder)
+            if left := self.store.reclaim():
+                log.warning("%d folders of earlier runs are superseded; Store.reclaim() lists them", len(left))
         return sorted(due)
 
     def catch_up(self, change_rows: DataFrame) -> CatchUp:

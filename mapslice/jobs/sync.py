@@ -22,10 +22,19 @@ _NO_FILES = Row(bad_snapshot=False, n_diffs=0, n_ready=0, first_bad=None)
 
 @dataclass(frozen=True)
 class SyncResult:
-    """``report``: a row per mirrored area. ``problems``: ``(area, seq, problem)`` for what must be fetched again."""
+    """What a sync did.
+
+    report: a row per mirrored area.
+    problems: ``(area, seq, problem)`` for what must be fetched again.
+    imported: the datasets that are new.
+    superseded: after a cleanup, the folders of earlier runs that the mirror no longer uses. A run deletes only what it
+        wrote itself, so these are for the owner to delete once no reader needs them.
+    """
 
     report: DataFrame
     problems: DataFrame
+    imported: list[str]
+    superseded: list[str]
 
 
 def import_snapshots(mirror: Mirror, landing: DataFrame, pages: DataFrame, areas=None) -> DataFrame:
@@ -76,6 +85,8 @@ def sync_mirror(
     return SyncResult(
         names.join(report, "dataset").select("area", *report.columns),
         literal_table(mirror.spark, problems, "area string, seq bigint, problem string"),
+        sorted(fresh),
+        mirror.store.reclaim() if known.keys() & set(cleaned) else [],
     )
 
 

@@ -44,10 +44,11 @@ def rebuild_shapes(after: Elements, affected: DataFrame, repair_polygons: bool =
     targets = after.only(affected)
     members = relation_members(targets.relations, "way").selectExpr("dataset", "ref_type AS element_type", "ref AS id")
     way_keys = stage_keys(members.unionByName(of_type(affected, "way")).distinct(), "needed-ways")
-    ways = after.only(way_keys).ways
+    ways = stage(after.only(way_keys).ways, "picked-ways")
     node_keys = way_nodes(ways).selectExpr("dataset", "'node' AS element_type", "ref AS id")
     nodes = after.only(stage_keys(node_keys.distinct(), "needed-nodes")).nodes
-    return build_shapes(targets, Elements(nodes, ways, targets.relations), repair_polygons)
+    context = Elements(nodes, ways, targets.relations)
+    return build_shapes(targets._replace(ways=context.only(affected).ways), context, repair_polygons)
 
 
 def feature_keys(affected: DataFrame, layer: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapslice.functions.tags import ref_text, tag_text
 from mapslice.plans import query
-from mapslice.runtime import new_folder
+from mapslice.runtime import new_folder, staging_path
+from mapslice.sinks.tables import write_table
 from mapslice.sources import downloads, feed
 from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_table
@@ -14,20 +15,26 @@ _ELEMENT = ("element_type", "id", "version", "edited_at", "uid", "lon", "lat")
 
 def _landing(spark: SparkSession, data_dir: str, ending: str = "") -> DataFrame:
     table = read_table(spark, data_dir, "landed_files")
-    return unpack_downloads(table.where(table["path"].endswith(ending)), new_folder(spark, "landing"))
+    return unpack_downloads(table.where(table["path"].endswith(ending)), staging_path(spark, "landing"))
+
+
+def _readable_rows(decoded: downloads.Decoded) -> DataFrame:
+    """Write a table of the files that must be fetched again, and go on with the rows of the others."""
+    write_table(decoded.receipts.where("error IS NOT NULL"), new_folder(decoded.rows.sparkSession, "unreadable"))
+    return decoded.rows
 
 
 @query
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every readable snapshot."""
-    rows = downloads.read_snapshots(_landing(spark, data_dir, ".osm.pbf")).rows
+    rows = _readable_rows(downloads.read_snapshots(_landing(spark, data_dir, ".osm.pbf")))
     return rows.select("area", *_ELEMENT, ref_text(), tag_text())
 
 
 @query
 def read_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in every readable diff."""
-    rows = downloads.read_diffs(_landing(spark, data_dir, ".osc.gz")).rows
+    rows = _readable_rows(downloads.read_diffs(_landing(spark, data_dir, ".osc.gz")))
     return rows.select("area", "seq", "op", *_ELEMENT, ref_text(), tag_text())
 
 

@@ -15,7 +15,7 @@ from mapslice.functions.tags import n_refs
 from mapslice.jobs.mirror import Mirror
 from mapslice.operators.elements import TYPED_KEY
 from mapslice.plans import inputs, query
-from mapslice.runtime import new_folder
+from mapslice.runtime import new_folder, staging_path
 from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_table
 from mapslice.streaming import diff_files, feed
@@ -26,7 +26,7 @@ from mapslice.streaming.tag_counts import TagCounts
 
 
 def _replay_changes(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], StreamingQuery]) -> None:
-    folder = new_folder(spark, "replay")
+    folder = staging_path(spark, "replay")
     feed_dir, checkpoint = files.join(folder, "feed"), files.join(folder, "checkpoint")
     for wave in feed.in_arrival_order(read_table(spark, data_dir, "map_changes"), "landed_at"):
         wave.write.mode("append").parquet(feed_dir)
@@ -79,10 +79,8 @@ def stream_changes_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stream_diff_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse diff files into a table as they land, and sum up each diff."""
-    root = new_folder(spark, "diffs")
-    folder, table, quarantine, checkpoint = (
-        files.join(root, name) for name in ("landing", "changes", "quarantine", "checkpoint")
-    )
+    folder, checkpoint = staging_path(spark, "landing"), staging_path(spark, "checkpoint")
+    table, quarantine = new_folder(spark, "changes"), new_folder(spark, "quarantine")
     files.make_folder(folder)
     for wave in feed.in_arrival_order(read_table(spark, data_dir, "landed_files"), "fetched_at"):
         unpack_downloads(wave, folder)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
-from mapslice.runtime import arrow_schema, stage_keys, stage_measured, task_count
+from mapslice.runtime import arrow_schema, locate, stage_keys, stage_measured, task_count
 from mapslice.sources import osc, pbf
 from mapslice.sources.landing import quarantine_file
 
@@ -31,6 +31,7 @@ DECODED_SCHEMA = schema.ddl(
         **schema.ELEMENT_FIELDS,
         "n_elements": "bigint",
         "error": "string",
+        "file_version": "bigint",
     }
 )
 
@@ -38,7 +39,6 @@ SPLIT_SETTING = "spark.mapslice.snapshotSplitBytes"
 
 _SMALLEST_SPLIT, _LARGEST_SPLIT = 1 << 20, 128 << 20
 _HELD_BYTES = 128 << 20
-_LOGGED_ERRORS = 100
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def read_diffs(landing: DataFrame) -> Decoded:
 
 
 def decode(landing: DataFrame) -> Decoded:
-    """Decode all snapshots and diffs once, into a staged table. Unreadable files are logged."""
+    """Decode all snapshots and diffs once, into a staged table. Every unreadable file is logged."""
     return _settle(decode_work(_split_up(landing)))
 
 
@@ -73,7 +73,7 @@ def check_files(landing: DataFrame, quarantine: str | None = None) -> DataFrame:
 
 def decode_work(work: DataFrame, quarantine: str | None = None, receipts_only: bool = False) -> DataFrame:
     """Elements and receipts for rows that each name a diff file or a range of a snapshot. ``work`` may be a stream."""
-    layout = arrow_schema(DECODED_SCHEMA)
+    layout, quarantine = arrow_schema(DECODED_SCHEMA), quarantine and locate(work.sparkSession, quarantine)
     return work.mapInArrow(partial(_decode, layout, quarantine, receipts_only), DECODED_SCHEMA)
 
 
@@ -91,7 +91,7 @@ def _split_up(landing: DataFrame) -> DataFrame:
 
 
 def _settle(decoded: DataFrame) -> Decoded:
-    staged, measured = stage_measured(decoded, "decoded", n_errors=F.count("error"))
+    staged, measured = stage_measured(decoded.drop("file_version"), "decoded", "element_type", n_errors=F.count("error"))
     rows = staged.where("element_type IS NOT NULL").drop("n_elements", "error")
     receipts = (
         staged.where("element_type IS NULL")
@@ -100,11 +100,9 @@ def _settle(decoded: DataFrame) -> Decoded:
     )
     if not measured["n_errors"]:
         return Decoded(rows, receipts)
-    errors = stage_keys(staged.where("error IS NOT NULL").select("path", "error"), "errors")
-    for path, error in errors.take(_LOGGED_ERRORS):
+    errors = stage_keys(receipts.where("error IS NOT NULL").select("path", "error"), "errors")
+    for path, error in errors.toLocalIterator(prefetchPartitions=True):
         log.warning("%s is unreadable and must be fetched again: %s", path, error)
-    if measured["n_errors"] > _LOGGED_ERRORS:
-        log.warning("%d more errors are listed in the receipts", measured["n_errors"] - _LOGGED_ERRORS)
     return Decoded(rows.join(errors, "path", "left_anti"), receipts)
 
 

@@ -44,8 +44,8 @@ class Activity:
             .groupBy(*self.key)
             .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in _MEASURES))
         )
-        return feed.start(counts.writeStream.outputMode("update").foreachBatch(self._store), checkpoint, every)
+        return feed.follow_updates(counts, self._store, checkpoint, every)
 
-    def _store(self, counts: DataFrame, _batch_id: int) -> None:
+    def _store(self, counts: DataFrame) -> None:
         self.store.update({"activity": counts.withColumn("dataset", F.lit(_ALL))}, {_ALL: {}})
         self.store.compact_fragmented()

@@ -38,7 +38,7 @@ class AreaPoints:
         self, stream: DataFrame, baseline: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         nodes = stream.where("element_type = 'node'").drop("nodes", "members")
-        return feed.start(feed.on_latest_changes(nodes, baseline, self.merge), checkpoint, every)
+        return feed.follow_latest_changes(nodes, baseline, self.merge, checkpoint, every)
 
     def merge(self, latest: DataFrame) -> None:
         moved = patch(self._placed(upserts(latest)), latest.select(KEY))

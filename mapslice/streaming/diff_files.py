@@ -1,27 +1,22 @@
 """Following the landing folder: into a table of changes, or straight into a mirror."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mapslice import files
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
 from mapslice.jobs.sync import sync_mirror
-from mapslice.runtime import staging_scope
+from mapslice.runtime import locate, stage, stage_counted, staging_scope
 from mapslice.sources import downloads, landing, osc
 from mapslice.streaming import feed
 
+RECHECK_SECONDS = 300
 
-def _new_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    found = (
-        spark.readStream.format("binaryFile")
-        .schema(landing.BINARY_FILE_SCHEMA)
-        # By default Spark would skip a file that is a week older than the newest one seen.
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern, maxFileAge="36500d")
-        .load(folder)
-    )
-    return landing.describe_listing(found, folder)
+_VERSION = "xxhash64(n_bytes, fetched_at)"
 
 
 def follow_downloads(
@@ -32,18 +27,23 @@ def follow_downloads(
     clean_interval: int = CLEAN_INTERVAL,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Sync the mirror whenever snapshots or diffs land in ``folder``.
+    """Sync the mirror whenever snapshots or diffs land in ``folder``, or are replaced there.
 
-    A stream hands over each file once and in no set order, while diffs must be applied without gaps. A batch is
-    therefore only the signal: what to apply is decided from the whole folder and the mirror's own cursors.
+    A file stream hands over each path once and in no set order, while diffs must be applied without gaps and may be
+    fetched twice. The stream is therefore only a clock: what to apply is decided from the folder and the cursors.
     """
+    spark, last_seen = mirror.spark, None
 
-    def run(_new: DataFrame, _batch_id: int) -> None:
-        with staging_scope(mirror.spark):
-            sync_mirror(mirror, landing.scan_landing(mirror.spark, folder), read_pages(), clean_interval=clean_interval)
+    def run(_tick: DataFrame, _batch_id: int) -> None:
+        nonlocal last_seen
+        with staging_scope(spark):
+            listing = landing.scan_landing(spark, folder)
+            if (seen := listing.agg(F.expr(f"bit_xor(xxhash64(path, {_VERSION}))")).first()[0]) != last_seen:
+                sync_mirror(mirror, listing, read_pages(), clean_interval=clean_interval)
+                last_seen = seen
 
-    signal = _new_files(mirror.spark, folder, "*.{osc.gz,osm.pbf}")
-    return feed.start(signal.writeStream.foreachBatch(run), checkpoint, every)
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return feed.start(spark, clock.writeStream.foreachBatch(run), checkpoint, every)
 
 
 def ingest_diff_files(
@@ -51,11 +51,50 @@ def ingest_diff_files(
 ) -> StreamingQuery:
     """Append the changes and the receipt of each new diff under ``folder`` to the Parquet ``table``, exactly once.
 
-    An unreadable file adds only its receipt, and is copied to ``quarantine``.
+    An unreadable file adds only its receipt, and is copied to ``quarantine``. It is read again once its size or time
+    has changed, which is looked for at the start and, while the query polls, every ``RECHECK_SECONDS``.
     """
-    diffs = _new_files(spark, folder, "*.osc.gz").where("file_kind = 'diff'").drop("fetched_at")
+    folder, table, notices = (locate(spark, path) for path in (folder, table, files.join(checkpoint, "refetched")))
+    files.make_folder(notices)
+
+    def recheck() -> None:
+        with staging_scope(spark):
+            _give_notice_of_refetched(spark, folder, table, notices)
+
+    def keep_rechecking() -> None:
+        while not query.awaitTermination(RECHECK_SECONDS):
+            recheck()
+
+    recheck()
+    listing = spark.readStream.format("binaryFile").schema(landing.BINARY_FILE_SCHEMA)
+    listing = listing.options(recursiveFileLookup=True, pathGlobFilter="*.osc.gz", **feed.ANY_AGE).load(folder)
+    new = _diffs_of(landing.describe_listing(listing, folder))
+    diffs = new.union(spark.readStream.schema(new.schema).options(**feed.ANY_AGE).parquet(notices))
     writer = downloads.decode_work(diffs, quarantine).writeStream.format("parquet").option("path", table)
-    return feed.start(writer, checkpoint, every)
+    query = feed.start(spark, writer, checkpoint, every)
+    if every:
+        threading.Thread(target=keep_rechecking, daemon=True).start()
+    return query
+
+
+def _diffs_of(listing: DataFrame) -> DataFrame:
+    return listing.where("file_kind = 'diff'").withColumn("file_version", F.expr(_VERSION)).drop("fetched_at")
+
+
+def _give_notice_of_refetched(spark: SparkSession, folder: str, table: str, notices: str) -> None:
+    """List the files that have only ever failed and have changed since, unless a notice is still waiting to be read."""
+    if not files.file_names(table):
+        return
+    receipts = read_ingested(spark, table).where("element_type IS NULL").groupBy("path")
+    failed = receipts.agg(F.collect_list("file_version").alias("tried"), F.count("n_elements").alias("n_good"))
+    failed, n_failed = stage_counted(failed.where("n_good = 0"), "failed")
+    if n_failed:
+        present = _diffs_of(landing.scan_landing(spark, folder))
+        given = spark.read.schema(present.schema).parquet(notices).groupBy("path").agg(F.count("*").alias("n_notices"))
+        changed = present.join(failed, "path").join(given, "path", "left")
+        changed = changed.where("coalesce(n_notices, 0) < size(tried) AND NOT array_contains(tried, file_version)")
+        if not (changed := stage(changed.select(present.columns), "refetched")).isEmpty():
+            changed.write.mode("append").parquet(notices)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

@@ -7,35 +7,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mapslice.operators import changes
-from mapslice.runtime import stage_keys, staging_scope
+from mapslice.runtime import default_settings, sized_keys, stage_for, staging_scope, task_settings
 from mapslice.sources.tables import SCHEMAS
 
+# By default Spark would skip a file that is a week older than the newest one seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+# State that must outlive any delay is kept on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_change_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["map_changes"])
+    reader = spark.readStream.schema(SCHEMAS["map_changes"]).options(**ANY_AGE)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a query that resumes from ``checkpoint``. It stops when it has caught up, or polls ``every`` interval."""
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start a query that resumes from ``checkpoint``. It stops when it has caught up, or polls ``every`` interval.
+
+    State is kept in RocksDB unless the session asks for something else. The session itself is left as it was.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with default_settings(spark, _STATE_SETTINGS | task_settings(spark)):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def on_latest_changes(stream: DataFrame, baseline: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+def follow_latest_changes(
+    stream: DataFrame, baseline: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Call ``handle`` for each batch, with the deciding change of every element that the batch touches.
 
     ``baseline`` holds the cursors at which the stream began, and must be the same on every restart. Spark's state
     keeps the deciding change per element, deletes included, so late and repeated rows only hand over the same change
     again; ``handle`` must be idempotent.
     """
+    return follow_updates(changes.latest_changes(changes.pending(stream, baseline)), handle, checkpoint, every)
+
+
+def follow_updates(
+    aggregate: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with the rows of a streaming aggregate that each batch updates, staged as an ordinary table."""
+    spark = aggregate.sparkSession
 
     def run(batch: DataFrame, _batch_id: int) -> None:
-        with staging_scope(baseline.sparkSession):
-            handle(stage_keys(batch, "changes"))
+        with staging_scope(spark):
+            handle(sized_keys(*stage_for(spark, batch, "batch")))
 
-    latest = changes.latest_changes(changes.pending(stream, baseline))
-    return latest.writeStream.outputMode("update").foreachBatch(run)
+    return start(spark, aggregate.writeStream.outputMode("update").foreachBatch(run), checkpoint, every)
 
 
 def in_arrival_order(rows: DataFrame, arrived: str, n_waves: int = 3) -> Iterator[DataFrame]:

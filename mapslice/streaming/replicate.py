@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
-from mapslice.runtime import collect_settings
+from mapslice.operators.elements import of_type
+from mapslice.runtime import collect_settings, union_all
 from mapslice.streaming import feed
 
+_DIFF = "diff"
+
 
 def replicate(
     mirror: Mirror,
@@ -19,20 +22,19 @@ def replicate(
 ) -> StreamingQuery:
     """Merge each batch into the mirror, committing the rows and the cursor together.
 
-    Diffs may arrive in any order, and a replayed batch stores the same rows again. Diffs that move the cursor count
-    towards the next cleanup; a ``clean_interval`` of ``None`` turns that off.
+    Diffs may arrive in any order, and a replayed batch stores the same rows again. Every diff counts once towards the
+    next cleanup, even if it is late or all its changes are overtaken; a ``clean_interval`` of ``None`` turns that off.
     """
 
     def merge(latest: DataFrame) -> None:
         before = mirror.progress()
-        newer = F.expr("if(seq > last_seq, seq, NULL)")
-        moves = latest.join(mirror.state(), "dataset").groupBy("dataset")
-        moves = moves.agg(F.count_distinct(newer), F.max(F.greatest("seq", "last_seq")))
-        progress = {dataset: before[dataset].after(*move) for dataset, *move in collect_settings(moves, "datasets")}
-        if progress:
-            mirror.apply(latest, progress)
+        seen = collect_settings(of_type(latest, _DIFF).groupBy("dataset").agg(F.collect_list("seq")), "datasets")
+        if progress := {dataset: before[dataset].after_seeing(seqs) for dataset, seqs in seen if dataset in before}:
+            mirror.apply(latest.where(F.col("element_type") != _DIFF), progress)
         if clean_interval is not None:
             mirror.clean_when_due(clean_interval)
         mirror.store.compact_fragmented()
 
-    return feed.start(feed.on_latest_changes(stream, baseline, merge), checkpoint, every)
+    # Each diff is also tracked as an element of its own, so that it shows in the batch whatever becomes of its changes.
+    diffs = stream.selectExpr("dataset", "seq", "change_no", f"'{_DIFF}' AS element_type", "seq AS id")
+    return feed.follow_latest_changes(union_all([stream, diffs]), baseline, merge, checkpoint, every)

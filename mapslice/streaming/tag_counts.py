@@ -47,7 +47,7 @@ class TagCounts:
         self, stream: DataFrame, baseline: DataFrame, checkpoint: str, every: str | None = None
     ) -> StreamingQuery:
         narrow = _only_profiled(stream).select(*TYPED_KEY, "seq", "change_no", "op", "tags")
-        return feed.start(feed.on_latest_changes(narrow, baseline, self.merge), checkpoint, every)
+        return feed.follow_latest_changes(narrow, baseline, self.merge, checkpoint, every)
 
     def merge(self, latest: DataFrame) -> None:
         old = self.store.read("element_tags").join(latest, TYPED_KEY, "left_semi")

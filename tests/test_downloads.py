@@ -146,3 +146,9 @@ def test_landing_diffs_are_ingested_once_and_bad_ones_are_quarantined(spark, tmp
     changes = diff_files.read_ingested(spark, str(table)).where("element_type IS NOT NULL")
     assert_same_rows(changes.select("seq", "op", "id"), [(1, "create", 1), (2, "create", 1)])
     assert [path.name for path in quarantine.rglob("*.gz")] == ["003.osc.gz"]
+
+
+def test_every_unreadable_file_is_reported(spark, tmp_path, caplog):
+    broken = [landed("a", seq, b"not a diff") for seq in range(150)]
+    assert catalog()["read_diff_files"](spark, write_tables(tmp_path, landed_files=broken)).isEmpty()
+    assert all(f"{file['path']} is unreadable" in caplog.text for file in broken)

@@ -1,5 +1,7 @@
 """The store, and mirror runs that are repeated, interrupted and resumed."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -13,7 +15,7 @@ from mapslice.plans import catalog, sql
 from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_table
 from mapslice.store import Store, Table, patch
-from mapslice.streaming.diff_files import follow_downloads
+from mapslice.streaming.diff_files import follow_downloads, ingest_diff_files, read_ingested
 from mapslice.streaming.feed import read_change_stream
 from mapslice.streaming.replicate import replicate
 from mapslice.streaming.tag_counts import TagCounts
@@ -64,7 +66,8 @@ def test_a_store_changes_one_dataset_and_leaves_the_others(spark, tmp_path):
 def test_a_failed_commit_changes_nothing_and_folders_of_earlier_runs_are_only_listed(spark, tmp_path):
     tables = {"a": TABLE, "b": TABLE}
     Store(spark, tmp_path, tables).replace(dict.fromkeys(tables, rows(spark, ("d", 1, "old"))), {"d": {"n": 1}})
-    earlier, store = sorted(map(str, tmp_path.glob("?/commit=*/holds=*"))), Store(spark, tmp_path, tables)
+    earlier = sorted(f"file:{path}" for path in tmp_path.glob("?/commit=*/holds=*"))
+    store = Store(spark, tmp_path, tables)
     new = rows(spark, ("d", 1, "new"))
     with pytest.raises(Exception, match="lost"):
         store.replace(
@@ -98,13 +101,17 @@ def test_sync_waits_at_a_gap_then_patches_cleans_and_stays_put(spark, tmp_path,
     def run(name: str, downloaded: list[dict]) -> sync.SyncResult:
         folder = write_tables(tmp_path / name, landed_files=downloaded, feed_pages=[index_page("a/b", 998)])
         landing = unpack_downloads(read_table(spark, folder, "landed_files"), str(tmp_path / "landing"))
-        return sync.sync_mirror(mirror, landing, read_table(spark, folder, "feed_pages"), areas="a/b, lost")
+        fresh = Mirror(spark, str(tmp_path / "mirror"))
+        return sync.sync_mirror(fresh, landing, read_table(spark, folder, "feed_pages"), areas="a/b, lost")
 
     first = run("first", [*files[:2], *files[3:], landed("lost", None, content), landed("unasked", None, content)])
     assert_same_rows(first.report, [("a/b", "a_b", 1, 999, False, 1, 5, 3, 1, 1, 2, 1, 1)])
     assert_same_rows(first.problems, [("a/b", 1000, "missing"), ("lost", None, "no_cursor")])
 
-    assert_same_rows(run("second", files).report, [("a/b", "a_b", 4, 1003, True, 0, 6, 2, 1, 1, 3, 0, 1)])
+    imported = sorted(f"file:{path}" for path in (tmp_path / "mirror").glob("*/commit=*/holds=*"))
+    second = run("second", files)
+    assert_same_rows(second.report, [("a/b", "a_b", 4, 1003, True, 0, 6, 2, 1, 1, 3, 0, 1)])
+    assert (first.imported, second.imported, sorted(second.superseded)) == (["a_b"], [], imported)
     for table, rebuilt in assemble.feature_tables(features.build_shapes(mirror.elements())).items():
         assert sorted(mirror.store.read(table).drop("bbox").collect()) == sorted(rebuilt.collect())
 
@@ -210,3 +217,38 @@ def test_following_downloads_applies_a_waiting_diff_once_the_gap_before_it_close
             write_bytes(str(landing / file["path"]), file["content"])
         follow_downloads(mirror, str(landing), lambda: pages, str(tmp_path / "checkpoint")).awaitTermination()
         assert mirror.progress()["a"].last_seq == mirror.elements().nodes.first().lon == cursor
+
+
+def test_a_stream_counts_every_diff_once_however_old_late_or_overtaken(spark, tmp_path):
+    mirror, feed = Mirror(spark, str(tmp_path / "mirror"), with_features=False), tmp_path / "feed"
+    moves = [node(1, seq, 0) | {"change_no": seq, "seq": seq, "op": "modify"} for seq in (11, 12, 13, 14, 15)]
+    moves.append(node(2, 0, 0) | {"change_no": 99, "seq": 12, "op": "create"})
+    folder = write_tables(tmp_path / "in", map_changes=moves)
+    mirror.load(read_elements(spark, folder), {"d": Progress(10)})
+    baseline = mirror.state()
+    for wave, age_days in (("seq != 12", 0), ("seq IN (12, 13)", 8)):
+        known = set(feed.glob("*.parquet"))
+        read_table(spark, folder, "map_changes").where(wave).write.mode("append").parquet(str(feed))
+        for path in set(feed.glob("*.parquet")) - known:
+            os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        stream = replicate(mirror, read_change_stream(spark, str(feed)), baseline, str(tmp_path / "at"), None)
+        stream.awaitTermination()
+    assert mirror.progress() == {"d": Progress(15, 5)}
+    assert_same_rows(mirror.elements().nodes.select("id", "lon"), [(1, 15.0), (2, 0.0)])
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_diff_that_is_fetched_again_is_taken_once(spark, tmp_path):
+    landing, table = tmp_path / "landing", str(tmp_path / "table")
+    mirror = Mirror(spark, str(tmp_path / "mirror"), with_features=False)
+    pages = read_table(spark, write_tables(tmp_path / "in", feed_pages=[index_page("a", 1)]), "feed_pages")
+    write_bytes(str(landing / "a-latest.osm.pbf"), snapshot([node(1, 1, 0)]))
+    good = landed("a", 2, diff('<modify><node id="1" lon="2" lat="0"/></modify>'))
+    # The first download is cut off on purpose.
+    for content, n_changes in ((good["content"][:-9], 0), (good["content"], 1), (good["content"], 1)):
+        write_bytes(str(landing / good["path"]), content)
+        ingest_diff_files(spark, str(landing), table, str(tmp_path / "bad"), str(tmp_path / "at")).awaitTermination()
+        follow_downloads(mirror, str(landing), lambda: pages, str(tmp_path / "clock")).awaitTermination()
+        assert read_ingested(spark, table).where("op = 'modify'").count() == n_changes
+        assert mirror.progress()["a"].last_seq == 1 + n_changes
