@@ -7,8 +7,9 @@ from mapslice.kernels.arrays import fields, owners, ranges, unnest
 from mapslice.kernels.outlines import Tiles
 
 _POLYGON, _AREA, _WINDOW = range(3)
-# A band in which outlines cross is cut into this many, at most this many times over.
-_CUTS, _MAX_DEPTH = 4, 6
+# A band in which outlines cross is cut into this many, until all of it is within both errors: a share of its window,
+# and an area in square degrees.
+_CUTS, _SHARE_ERROR, _AREA_ERROR = 4, 1e-5, 1e-9
 _MAX_CROSSINGS = 1 << 18
 
 
@@ -32,25 +33,26 @@ def covered_area(windows: pa.Array, polygons: pa.Array, areas: pa.Array) -> pa.A
     low, high = np.clip(y, 0, 1) + row
 
     share, cuts = np.zeros(len(windows)), np.unique([low, high])
-    work = [(cuts[:-1], np.diff(cuts), 0)]
+    area = (east - west) * (north - south)
+    thin_enough, work = np.minimum(_SHARE_ERROR, _AREA_ERROR / area), [(cuts[:-1], np.diff(cuts))]
     while work:
-        bottom, height, depth = work.pop()
+        bottom, height = work.pop()
         middle = bottom + height / 2
         first = np.searchsorted(middle, low)
         counts = np.searchsorted(middle, high) - first
         if counts.sum() > _MAX_CROSSINGS and len(bottom) > 1:
-            work += zip(np.array_split(bottom, 2), np.array_split(height, 2), (depth, depth))
+            work += zip(np.array_split(bottom, 2), np.array_split(height, 2))
             continue
         wall, band = owners(counts), ranges(first, counts)
         slope = ((x[1] - x[0]) / (y[1] - y[0]))[wall]
         position = x[0, wall] + slope * (middle[band] - row[wall] - y[0, wall])
         width, is_bent = _sweep(len(bottom), band, position, slope * height[band] / 2, labels[:, wall])
-        is_bent &= depth < _MAX_DEPTH
+        is_bent &= height > thin_enough[bottom.astype(int)]
         share += np.bincount(bottom.astype(int), np.where(is_bent, 0, width * height), len(windows))
         if is_bent.any():
             finer = np.repeat(height[is_bent] / _CUTS, _CUTS)
-            work.append((np.repeat(bottom[is_bent], _CUTS) + finer * (np.arange(len(finer)) % _CUTS), finer, depth + 1))
-    return pa.array(share * (east - west) * (north - south))
+            work.append((np.repeat(bottom[is_bent], _CUTS) + finer * (np.arange(len(finer)) % _CUTS), finer))
+    return pa.array(share * area)
 
 
 def _walls(tiles: Tiles, tile_row: np.ndarray) -> tuple[np.ndarray, ...]:

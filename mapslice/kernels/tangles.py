@@ -13,7 +13,8 @@ from mapslice.kernels.outlines import Edges
 from mapslice.kernels.rings import nest_rings
 
 # A crossing is rounded to the nearest representable point, which can cause a new one; a few passes settle that.
-_MAX_CUTTING_PASSES = 8
+# An outline that is still unsettled after this many is reported as such.
+_MAX_CUTTING_PASSES = 100
 
 
 def is_tangled(pieces: pa.Array) -> pa.Array:
@@ -35,11 +36,17 @@ def is_tangled(pieces: pa.Array) -> pa.Array:
 
 
 def untangle(pieces: pa.Array) -> pa.Array:
-    """Valid pieces that cover what the given chains enclose an odd number of times; none if that is nothing."""
+    """Valid pieces that cover what the given chains enclose an odd number of times.
+
+    There are none if that is nothing, and the result is null if rounding keeps the chains crossing.
+    """
     shapes = Shapes(pieces)
     repaired = []
     for edges in split(shapes.edges().T, np.bincount(shapes.vertex_row, minlength=len(pieces))):
-        rings = _trace_rings(_cut_at_contacts(edges.T))
+        if (cut := _cut_at_contacts(edges.T)) is None:
+            repaired.append(None)
+            continue
+        rings = _trace_rings(cut)
         repaired.append(nest_rings(rings, [ring[:2].mean(axis=0, keepdims=True) for ring in rings])[0])
     return pieces_array(repaired)
 
@@ -57,7 +64,7 @@ def _close_pairs(edges: np.ndarray, row: np.ndarray) -> Iterator[tuple[np.ndarra
         yield i[level], j[level]
 
 
-def _cut_at_contacts(edges: np.ndarray) -> np.ndarray:
+def _cut_at_contacts(edges: np.ndarray) -> np.ndarray | None:
     """Cut edges wherever they meet. A stretch that is drawn twice bounds nothing, and is taken out."""
     for _ in range(_MAX_CUTTING_PASSES):
         stops = [{(x1, y1), (x2, y2)} for x1, y1, x2, y2 in edges.T.tolist()]
@@ -77,8 +84,8 @@ def _cut_at_contacts(edges: np.ndarray) -> np.ndarray:
             drawn.update(min(a, b) + max(a, b) for a, b in zip(ordered, ordered[1:]))
         edges = np.array([edge for edge, times in drawn.items() if times % 2]).reshape(-1, 4).T
         if all(len(points) <= 2 for points in stops):
-            break
-    return edges
+            return edges
+    return None
 
 
 def _crossing_points(these: np.ndarray, those: np.ndarray) -> np.ndarray:

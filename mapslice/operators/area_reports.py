@@ -11,6 +11,7 @@ from mapslice.operators import profile, spatial_join, themes
 from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.layers import keyed_features, with_ids
 from mapslice.operators.tag_filter import passed_tagsets
+from mapslice.runtime import union_all
 from mapslice.sources.tagsets import Tagset
 
 
@@ -42,8 +43,9 @@ def top_tags(features: DataFrame, index: AreaIndex, limit: int = 20) -> DataFram
 
 def tagset_counts(features: DataFrame, index: AreaIndex, tagsets: Sequence[Tagset]) -> DataFrame:
     """The features and vertices that each tagset would export from each area and layer."""
+    scans = passed_tagsets(tagsets)
     return (
-        distinct_by_area(features, index, passed_tagsets(tagsets).alias("passed"), geometry.n_vertices())
+        union_all(distinct_by_area(features, index, names.alias("passed"), geometry.n_vertices()) for names in scans)
         .select(index.key, F.explode("passed").alias("tagset"), "geom_layer", "n_vertices")
         .groupBy(index.key, "tagset", "geom_layer")
         .agg(F.count("*").alias("n_features"), F.sum("n_vertices").alias("n_vertices"))

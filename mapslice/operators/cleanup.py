@@ -62,7 +62,7 @@ def audit_references(elements: Elements) -> DataFrame:
     present = as_targets(elements.stacked(), F.col("element_type").alias("ref_type"))
     missing = stage_keys(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
     target = ["ref_type", "ref"]
-    elsewhere = present.select(target).join(missing.select(target), target, "left_semi").distinct()
+    elsewhere = present.select(target).join(missing.select(target).distinct(), target, "left_semi").distinct()
     return (
         missing.join(elsewhere.withColumn("elsewhere", F.lit(True)), target, "left")
         .groupBy(*TYPED_KEY, "n_refs")

@@ -8,11 +8,13 @@ from mapslice.functions.identity import fingerprint
 from mapslice.kernels import overlay
 from mapslice.operators import tiles
 from mapslice.operators.area_index import AreaIndex
-from mapslice.runtime import stage, stage_counted, union_all
+from mapslice.runtime import sized_keys, stage, stage_counted, union_all
 
 # Polygons that only touch an area can leave this much, in square degrees, through rounding.
 _NOTHING = 1e-13
-_SPLIT, _MAX_SPLITS = 8, 5
+_SPLIT = 8
+# Map coordinates are given to this many degrees, so a smaller window is no more than a point.
+_RESOLUTION = 1e-7
 
 
 def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons: int = 128) -> DataFrame:
@@ -20,7 +22,8 @@ def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons:
 
     No union is ever built. The plane is cut into windows that are measured one by one, so the result is a plain sum,
     with an error far below one percent. A window starts as a grid cell and is split for as long as more than
-    ``max_polygons`` outlines pass through it, unless some polygon fills it.
+    ``max_polygons`` outlines pass through it, unless some polygon fills it. So no row holds more outlines than that.
+    A window that gets smaller than the map's resolution counts as filled by the polygons that hold its centre.
     """
     shapes = polygons.select(by, "geom", fingerprint(["geom"]).alias("row_id")).dropDuplicates([by, "row_id"])
     shapes = shapes.withColumns({**geometry.extent(), "cell_size": index.cell_size})
@@ -33,17 +36,15 @@ def cover_by_area(polygons: DataFrame, index: AreaIndex, by: str, max_polygons:
         .selectExpr("*", "grid_col * side AS west", "grid_row * side AS south", "size(tile.edges) = 0 AS fills")
     )
     window, settled = [by, "west", "south", "side"], []
-    for n_splits in range(_MAX_SPLITS + 1):
+    while True:
         placed = stage(placed, "windows")
-        crowds = placed.groupBy(window).agg(F.count("*").alias("n"), F.max("fills").alias("is_full"))
+        crowds = placed.groupBy(window).agg(F.count_if(~F.col("fills")).alias("n"), F.max("fills").alias("is_full"))
         crowds, n_crowds = stage_counted(crowds.where(F.col("n") > max_polygons), "crowds")
         if not n_crowds:
             settled.append(placed)
             break
-        marked = placed.join(crowds.drop("n"), window, "left")
-        settled.append(
-            marked.where("is_full IS NULL OR fills" if n_splits < _MAX_SPLITS else "is_full IS NOT true OR fills")
-        )
+        marked = placed.join(sized_keys(crowds.drop("n"), n_crowds), window, "left")
+        settled.append(marked.where("is_full IS NULL OR fills"))
         placed = _split(marked.where("NOT is_full").drop("is_full"))
 
     # All the polygons that fill a window become the same tile, and so count as one.
@@ -80,7 +81,7 @@ def _split(placed: DataFrame) -> DataFrame:
         .selectExpr("*", parts_under("x", "west"))
         .selectExpr("*", parts_under("y", "south"))
         .withColumns({"west": F.expr("west + part_x * side"), "south": F.expr("south + part_y * side")})
-        .withColumn("fills", F.expr(f"NOT exists(tile.edges, e -> {near} AND {passes})"))
+        .withColumn("fills", F.expr(f"side < {_RESOLUTION}D OR NOT exists(tile.edges, e -> {near} AND {passes})"))
         .where(f"NOT fills OR {tiles.inside_sql(*centre)}")
         .drop("part_x", "part_y")
     )

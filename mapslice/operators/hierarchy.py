@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mapslice.operators import cleanup
 from mapslice.operators.elements import KEY, Elements, as_targets, of_type, relation_members
-from mapslice.runtime import shuffled, stage_keys, stage_measured, union_all
+from mapslice.runtime import shuffled, stage, stage_keys, stage_measured, union_all
 
 _LINK = [*KEY, "ref"]
 _TARGET = ["dataset", "ref"]
@@ -19,32 +19,46 @@ def _existing_members(relations: DataFrame, member_type: str, targets: DataFrame
 def descendants(relations: DataFrame) -> DataFrame:
     """``(dataset, id, ref, depth)`` for each relation ``ref`` that ``id`` reaches, by its fewest links.
 
-    Each pass extends only the longest paths known, by any known path, which doubles the depth covered.
+    Each pass extends only the longest paths known, by any known path, which doubles the depth covered. Only the pairs
+    that it finds anew are written.
     """
-    found, span = _existing_members(relations, "relation", relations).withColumn("depth", F.lit(1)), 1
+    fresh, span = _existing_members(relations, "relation", relations).distinct().withColumn("depth", F.lit(1)), 1
+    passes = []
     while True:
-        shortest = found.groupBy(_LINK).agg(F.min("depth").alias("depth"))
-        known, measured = stage_measured(shortest, "descendants", deepest=F.max("depth"))
+        fresh, measured = stage_measured(fresh, "descendants", deepest=F.max("depth"))
+        known = union_all(passes := [*passes, fresh])
         if (measured["deepest"] or 0) < span:
             return known
         onward = known.selectExpr("dataset", "id AS ref", "ref AS beyond", f"depth + {span} AS total")
-        extended = known.where(F.col("depth") == span).join(shuffled(onward), _TARGET)
-        found, span = known.unionByName(extended.selectExpr(*KEY, "beyond AS ref", "total AS depth")), span * 2
+        extended = fresh.where(F.col("depth") == span).join(shuffled(onward), _TARGET)
+        shortest = extended.groupBy(*KEY, F.col("beyond").alias("ref")).agg(F.min("total").alias("depth"))
+        fresh, span = shortest.join(shuffled(known), _LINK, "left_anti"), span * 2
 
 
 def relation_closure(relations: DataFrame, ways: DataFrame) -> DataFrame:
-    """Per relation: ``n_descendants``, ``max_depth``, ``in_cycle``, and ``n_ways`` held by it or beneath it."""
+    """Per relation: ``n_descendants``, ``max_depth``, ``in_cycle``, and ``n_ways`` held by it or beneath it.
+
+    Relations on a cycle all reach the same ``family`` of relations, so its ways are counted once, from the least of them.
+    """
     reach = descendants(relations).unionByName(relations.selectExpr(*KEY, "id AS ref", "0 AS depth"))
+    digests = (f"bit_xor(if(ref != id OR depth = 0, xxhash64({seed}, ref), 0)) AS part{seed}" for seed in (1, 2))
+    summary = reach.groupBy(KEY).agg(
+        F.expr("count_if(ref != id) AS n_descendants"),
+        F.expr("max(if(ref != id, depth, 0)) AS max_depth"),
+        F.expr("count_if(ref = id AND depth > 0) > 0 AS in_cycle"),
+        F.expr(f"struct({', '.join(digests)}) AS family"),
+    )
+    summary, family = stage(summary, "closure"), ["dataset", "family"]
+    speakers = summary.groupBy(family).agg(F.min("id").alias("id"))
     held = _existing_members(relations, "way", ways).selectExpr("dataset", "id AS ref", "ref AS way_id").distinct()
-    return (
-        union_all([reach, reach.join(shuffled(held), _TARGET).select(*KEY, "way_id").distinct()])
-        .groupBy("dataset", F.col("id").alias("relation_id"))
-        .agg(
-            F.expr("count_if(ref != id) AS n_descendants"),
-            F.expr("max(if(ref != id, depth, 0)) AS max_depth"),
-            F.expr("count_if(ref = id AND depth > 0) > 0 AS in_cycle"),
-            F.count("way_id").alias("n_ways"),
-        )
+    counts = (
+        reach.join(stage_keys(speakers, "families"), KEY)
+        .join(shuffled(held), _TARGET)
+        .groupBy(family)
+        .agg(F.count_distinct("way_id").alias("n_ways"))
+    )
+    return summary.join(shuffled(counts), family, "left").selectExpr(
+        "dataset", "id AS relation_id", "n_descendants", "max_depth", "in_cycle", "coalesce(n_ways, 0) AS n_ways"
     )
 
 

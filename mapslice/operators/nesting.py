@@ -1,15 +1,21 @@
 """Which polygons lie in which: a building in an estate in a province."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.operators.area_index import AreaIndex
+from mapslice.operators.ranking import number_rows
 from mapslice.operators.spatial_join import CONTAINMENT, relate
-from mapslice.runtime import run_together, shuffled, stage, stage_keys, stage_measured
+from mapslice.runtime import run_together, shuffled, sized_keys, stage, stage_keys, stage_measured
 
 _SMALLEST_EXTENT = 2.0**-20
+_CELL = ["dataset", "grid", "grid_col", "grid_row"]
+_MEASURES = ("way_area", *geometry.EXTENT, "width", "height")
+_MAY_ENCLOSE = """big.way_area > way_area AND big.width >= width AND big.height >= height
+    AND big.xmin <= xmin AND big.ymin <= ymin AND big.xmax >= xmax AND big.ymax >= ymax"""
+_CROWD, _RUN_BITS = 256, 5
 
 
 def polygon_nesting(polygons: DataFrame) -> DataFrame:
@@ -59,6 +65,7 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
     outlines, measured = stage_measured(
         rows.dropDuplicates(["outline"])
         .withColumns(geometry.extent())
+        .selectExpr("*", "xmax - xmin AS width", "ymax - ymin AS height")
         .withColumns({"level": level, "outer_cell": F.pow(2, level - fineness)}),
         "outlines",
         levels=F.collect_set("level"),
@@ -68,25 +75,64 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
         return f"floor({position} / pow(2, grid - 1))"
 
     outers = (
-        outlines.withColumn("big", F.struct("outline", "outer_cell", "way_area", "xmin", "ymin", "xmax", "ymax"))
-        .selectExpr("dataset", "level AS grid", "big")
-        .selectExpr("*", f"explode(sequence({cell('big.xmin')}, {cell('big.xmax')})) AS grid_col")
-        .selectExpr("*", f"explode(sequence({cell('big.ymin')}, {cell('big.ymax')})) AS grid_row")
+        outlines.selectExpr("dataset", "level AS grid", "outline", "outer_cell", *_MEASURES)
+        .selectExpr("*", f"explode(sequence({cell('xmin')}, {cell('xmax')})) AS grid_col")
+        .selectExpr("*", f"explode(sequence({cell('ymin')}, {cell('ymax')})) AS grid_row")
     )
-    candidates = stage(
-        outlines.drop("geom")
+    inners = (
+        outlines.select("dataset", "level", "outline", *_MEASURES)
         .withColumn("grid", F.explode(F.lit(sorted(measured["levels"])).cast("array<bigint>")))
         .where("grid >= level")
         .selectExpr("*", f"{cell('xmin')} AS grid_col", f"{cell('ymin')} AS grid_row")
-        .join(shuffled(outers), ["dataset", "grid", "grid_col", "grid_row"])
-        .where("big.way_area > way_area")
-        .where("big.xmin <= xmin AND big.ymin <= ymin AND big.xmax >= xmax AND big.ymax >= ymax")
-        .selectExpr("outline", "big.outline AS outer", "big.outer_cell"),
-        "candidates",
     )
+    candidates = stage(_boxed_in(inners, outers).selectExpr("outline", "big.outline AS outer", "big.outer_cell"), "pairs")
     used = outlines.selectExpr("outline AS outer", "outer_cell", "geom")
     used = used.join(stage_keys(candidates.select("outer").distinct(), "outers"), "outer", "left_semi")
     index = AreaIndex.build(used, "outer", row_id="outer", cell_size=F.col("outer_cell"))
     inner = candidates.join(shuffled(outlines.selectExpr("outline", "geom", "'polygon' AS geom_layer")), "outline")
     is_covered = ~F.col("escapes") & (F.col("n_inside") == geometry.n_vertices())
     return relate(inner, index, CONTAINMENT).where(is_covered).select("outline", "outer")
+
+
+def _boxed_in(inners: DataFrame, outers: DataFrame) -> DataFrame:
+    """Each inner row with every outer of its cell, as ``big``, that has more area and an extent around its own.
+
+    The outers of a crowded cell are sorted so that like extents lie together, and are summed up in a tree of runs.
+    An inner row goes down only into the runs whose greatest area and extent could enclose it.
+    """
+
+    def step(rows: DataFrame, entries: DataFrame) -> DataFrame:
+        packed = entries.select(*_CELL, "run", F.struct("*").alias("big"))
+        return rows.join(shuffled(packed), [*_CELL, "run"]).where(_MAY_ENCLOSE).drop("run")
+
+    spans = (F.array(F.min(side), F.max(side) - F.min(side)).alias(f"{side}_span") for side in geometry.EXTENT)
+    crowded, measured = stage_measured(
+        outers.groupBy(_CELL).agg(F.count("*").alias("n"), *spans).where(F.col("n") > _CROWD),
+        "crowded",
+        n_cells=F.count("*"),
+        largest=F.max("n"),
+    )
+    crowded, root = sized_keys(crowded, measured["n_cells"]), F.lit(0).cast("bigint")
+    direct = step(*(rows.join(crowded, _CELL, "left_anti").withColumn("run", root) for rows in (inners, outers)))
+    if not measured["n_cells"]:
+        return direct
+
+    ordered = outers.join(crowded, _CELL).select(*outers.columns, _along_z_curve().alias("curve"))
+    ranked = stage(number_rows(ordered, _CELL, ["curve", "outline"], "rank"), "ranked")
+    searching = inners.join(crowded, _CELL, "left_semi").withColumn("run", root)
+    for shift in reversed(range(_RUN_BITS, measured["largest"].bit_length(), _RUN_BITS)):
+        runs = ranked.groupBy(*_CELL, F.shiftright("rank", shift).alias("child")).agg(
+            *((F.min if name.endswith("min") else F.max)(name).alias(name) for name in _MEASURES)
+        )
+        searching = step(searching, runs.withColumn("run", F.shiftright("child", _RUN_BITS)))
+        searching = searching.withColumn("run", F.col("big.child")).drop("big")
+    return direct.unionByName(
+        step(searching, ranked.withColumn("run", F.shiftright("rank", _RUN_BITS)).drop("rank")), allowMissingColumns=True
+    )
+
+
+def _along_z_curve() -> Column:
+    """The leading bits of an extent's four sides, each within its cell's span, interleaved."""
+    steps = [f"least(floor(nvl(try_divide({s} - {s}_span[0], {s}_span[1]), 0) * 32768), 32767)" for s in geometry.EXTENT]
+    bits = " + ".join(f"{1 << place} * bit_get({step}, bit)" for place, step in enumerate(steps))
+    return F.expr(f"aggregate(sequence(14, 0), 0L, (curve, bit) -> 16 * curve + {bits})")

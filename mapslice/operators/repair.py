@@ -47,7 +47,8 @@ def repaired_shapes(ways: DataFrame, relations: DataFrame, paths: DataFrame) ->
 
     Each covers what its outline encloses an odd number of times, and has no pieces if that is nothing. The problem
     is ``self_crossing`` for ways, ``rings_meet`` for relations whose rings close but are tangled, and
-    ``shared_junction`` for relations that cannot be stitched only because more than two ways end at one node.
+    ``shared_junction`` for relations that cannot be stitched only because more than two ways end at one node. It is
+    ``unrepairable``, with no pieces, if rounding makes new crossings however often the edges are cut.
     """
     areas = assemble.drawn_relations(relations, assemble.AREA_RELATIONS)
 
@@ -61,6 +62,8 @@ def repaired_shapes(ways: DataFrame, relations: DataFrame, paths: DataFrame) ->
         .unionByName(tangled(assemble.relation_shapes(areas, paths), "rings_meet"))
         .unionByName(_with_shared_junctions(areas, paths))
         .withColumn("pieces", untangle("pieces"))
+        .withColumn("problem", F.expr("if(pieces IS NULL, 'unrepairable', problem)"))
+        .withColumn("pieces", F.expr("coalesce(pieces, array())"))
         .withColumns(
             {
                 "geom_layer": F.lit("polygon"),

@@ -1,12 +1,11 @@
 """Estimating whether a road is paved, since most roads have no ``surface`` tag."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions import geometry
-from mapslice.functions.arrays import string_array
 from mapslice.functions.text import folded
 from mapslice.operators.themes import road_class
 from mapslice.runtime import stage_measured
@@ -17,7 +16,7 @@ HOLD_OUT_EVERY = 5
 
 _BY_VALUE = ("highway", "tracktype", "oneway", "access", "service")
 _BY_PRESENCE = ("name", "ref", "bridge", "tunnel", "toll", "junction", "width")
-_MAX_TRAITS = 128
+_TRAIT_SLOTS = 1024
 # The ridge penalty weighs as much as this many roads, so it fades as the map grows.
 _RIDGE_ROADS = 100
 
@@ -32,8 +31,8 @@ def predict_surface(lines: DataFrame) -> DataFrame:
     share, output = measured["share"], ["osm_id", "known_paved", "held_out"]
     if share in (None, 0.0, 1.0):
         return roads.select(*output, F.lit(0.5 if share is None else share).alias("p_paved"))
-    roads = _with_class_share(roads, share)
-    estimate = F.col("class_share") + _correction(roads.where("label IS NOT NULL"), measured["n_labelled"])
+    roads = _with_correction(_with_class_share(roads, share), measured["n_labelled"])
+    estimate = F.col("class_share") + F.col("correction")
     return roads.select(*output, F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)).alias("p_paved"))
 
 
@@ -77,13 +76,10 @@ def _with_class_share(roads: DataFrame, overall: float) -> DataFrame:
     return roads.join(shares, "road_class", "left").fillna({"class_share": overall})
 
 
-def _correction(training: DataFrame, n_labelled: int) -> Column:
-    """Fit what the class shares leave unexplained, in one pass, and return the fit as an expression."""
-    commonest = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    vocabulary = [row.trait for row in commonest.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
-    flags = F.transform(string_array(vocabulary), lambda trait: F.array_contains("traits", trait).cast("double"))
-    inputs = F.array_append(flags, F.col("log_length"))
-    examples = training.select(F.expr("label - class_share AS label"), array_to_vector(inputs).alias("features"))
-    model = LinearRegression(regParam=_RIDGE_ROADS / n_labelled, solver="normal").fit(examples)
-    terms = F.zip_with(inputs, F.lit(model.coefficients.toArray()), lambda value, weight: value * weight)
-    return geometry.total(terms) + model.intercept
+def _with_correction(roads: DataFrame, n_labelled: int) -> DataFrame:
+    """Add a fit of what the class shares leave unexplained. Traits are hashed, so all of them count, however many."""
+    hashed = HashingTF(numFeatures=_TRAIT_SLOTS, inputCol="traits", outputCol="flags").transform(roads)
+    examples = VectorAssembler(inputCols=["flags", "log_length"], outputCol="features").transform(hashed)
+    training = examples.where("label IS NOT NULL").selectExpr("label - class_share AS label", "features")
+    ridge = LinearRegression(predictionCol="correction", regParam=_RIDGE_ROADS / n_labelled, solver="normal")
+    return ridge.fit(training).transform(examples)

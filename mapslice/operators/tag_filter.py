@@ -1,9 +1,10 @@
-"""Selecting features by tagset. Any number of tagsets is applied in one scan, without a shuffle."""
+"""Selecting features by tagset. Hundreds of tagsets share one scan, and there is no shuffle."""
 
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from mapslice import schema
 from mapslice.functions.arrays import array_where
 from mapslice.functions.text import like_pattern, sql_string
-from mapslice.runtime import literal_table
+from mapslice.runtime import literal_table, union_all
 from mapslice.sources.tagsets import Rule, Tagset
 
 log = logging.getLogger(__name__)
 
+_TESTS_PER_SCAN = 250
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -81,14 +84,21 @@ def filter_by_tagset(features: DataFrame, tagset: Tagset, matching: Matching = D
     return features.where(passes(tagset, matching))
 
 
-def passed_tagsets(tagsets: Sequence[Tagset], matching: Matching = DEFAULT) -> Column:
-    """The names of the tagsets that a row passes, as an array."""
-    return array_where((passes(tagset, matching), tagset.name) for tagset in tagsets).cast("array<string>")
+def passed_tagsets(tagsets: Sequence[Tagset], matching: Matching = DEFAULT) -> list[Column]:
+    """The names of the tagsets that a row passes, as one array for each scan that so many tagsets take."""
+    return [
+        array_where((passes(tagset, matching), tagset.name) for tagset in some).cast("array<string>")
+        for some in _per_scan(tagsets)
+    ]
+
+
+def _per_scan(tests: Sequence) -> list[Sequence]:
+    return list(batched(tests, _TESTS_PER_SCAN)) or [()]
 
 
 def apply_tagsets(features: DataFrame, tagsets: Sequence[Tagset], matching: Matching = DEFAULT) -> DataFrame:
     """Each row once per tagset that it passes, named in the column ``tagset``."""
-    tested = features.withColumn("tagset", passed_tagsets(tagsets, matching))
+    tested = union_all(features.withColumn("tagset", passed) for passed in passed_tagsets(tagsets, matching))
     return tested.withColumn("tagset", F.explode_outer("tagset")).where("tagset IS NOT NULL")
 
 
@@ -99,20 +109,24 @@ def count_rule_matches(features: DataFrame, tagsets: Sequence[Tagset]) -> DataFr
         for tagset in tagsets
         for number, rule in enumerate(tagset.rules, 1)
     ]
-    tests = list(dict.fromkeys(rule for *_, rule in listed))
+    tests = {rule: number for number, rule in enumerate(dict.fromkeys(rule for *_, rule in listed))}
     rules = literal_table(
         features.sparkSession,
         [
-            (name, number, verb + ("ByValue" if rule.values else "ByPresence"), rule.tag, layer, tests.index(rule))
+            (name, number, verb + ("ByValue" if rule.values else "ByPresence"), rule.tag, layer, tests[rule])
             for name, number, verb, rule in listed
             for layer in schema.LAYERS
             if rule.tag in schema.filterable_tags(layer)
         ],
         "tagset string, rule_no int, rule_kind string, tag_key string, geom_layer string, test_no int",
     )
-    outcomes = F.posexplode(F.array(*map(rule_matches, tests)).cast("array<boolean>")).alias("test_no", "holds")
+
+    def outcomes(some: Sequence[Rule], first_no: int) -> DataFrame:
+        tested = features.select("geom_layer", F.posexplode(F.array(*map(rule_matches, some)).cast("array<boolean>")))
+        return tested.selectExpr("geom_layer", f"pos + {first_no} AS test_no", "col AS holds")
+
     return (
-        features.select("geom_layer", outcomes)
+        union_all(outcomes(some, scan * _TESTS_PER_SCAN) for scan, some in enumerate(_per_scan(list(tests))))
         .groupBy("geom_layer", "test_no")
         .agg(F.count_if("holds").alias("n_matched"), F.count_if(F.isnull("holds")).alias("n_missing"))
         .join(rules, ["geom_layer", "test_no"])
@@ -135,11 +149,12 @@ def check_tagsets(features: DataFrame, valid: Sequence[Tagset], invalid: Iterabl
         "tagset string, geom_layer string, is_valid boolean, rules_used int, rules_skipped int, includes_lost boolean",
     )
     # The outer explode leaves each feature exactly one row whose position is 0 or null, so one pass gives both counts.
+    scans = enumerate(passed_tagsets(valid))
     counts = (
-        features.select("geom_layer", passed_tagsets(valid).alias("passed"))
-        .select("geom_layer", F.posexplode_outer("passed").alias("position", "tagset"))
+        union_all(features.select("geom_layer", F.lit(n).alias("scan"), names.alias("passed")) for n, names in scans)
+        .select("geom_layer", "scan", F.posexplode_outer("passed").alias("position", "tagset"))
         .groupBy("geom_layer", "tagset")
-        .agg(F.count("*").alias("n_kept"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_first"))
+        .agg(F.count("*").alias("n_kept"), F.expr("count_if(scan = 0 AND coalesce(position, 0) = 0) AS n_first"))
         .groupBy("geom_layer")
         .agg(
             F.sum("n_first").alias("n_rows"),

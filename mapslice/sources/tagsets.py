@@ -13,7 +13,6 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from mapslice import files, schema
-from mapslice.runtime import collect_settings
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +107,7 @@ def load_tagset(source: Tagset | str) -> Tagset:
 
 def tagset_bodies(table: DataFrame) -> dict[str, str]:
     """The JSON text of each tagset in a ``(tagset, body)`` table of settings."""
-    return dict(sorted(collect_settings(table.select("tagset", "body"), "tagsets", limit=2_000)))
+    return dict(sorted(table.select("tagset", "body").toLocalIterator()))
 
 
 def parse_tagsets(table: DataFrame) -> tuple[list[Tagset], dict[str, str]]:

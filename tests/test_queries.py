@@ -110,12 +110,17 @@ def test_landuse_cover_is_within_a_tenth_of_a_percent(expected, result):
 
 @of_query("predict_road_surface")
 def test_road_surface_model_is_no_worse_than_the_share_of_its_class(expected, result):
-    highways = defaultdict(list)
+    paved = {"paved", "asphalt", "concrete", "paving_stones", "cobblestone", "metal"}
+    unpaved = {"unpaved", "ground", "dirt", "gravel", "sand", "compacted", "grass"}
+    highways, surfaces = defaultdict(list), defaultdict(set)
     for row in expected.tables.layer("line"):
         if row.osm_id is not None and "highway" in row.tags:
             highways[row.osm_id].append(row.tags["highway"])
+            if "surface" in row.tags:
+                surfaces[row.osm_id].add(row.tags["surface"].lower().strip(" "))
+    known = {osm_id: found <= paved for osm_id, found in surfaces.items() if found <= paved or found <= unpaved}
     rows = rows_of(result)
-    assert sorted(row[0] for row in rows) == sorted(highways)
+    assert_same_rows([row[:2] for row in rows], [(osm_id, known.get(osm_id)) for osm_id in highways])
     assert all(0 <= chance <= 1 and held_out == (osm_id % 5 == 0) for osm_id, _, held_out, chance in rows)
 
     labels, tested = defaultdict(list), []

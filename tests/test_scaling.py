@@ -1,18 +1,21 @@
 """Properties of the plans that matter on large data: what is scanned, what is shuffled, and how hot keys spread."""
 
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from mapslice import schema
-from mapslice.jobs.export import extract_area
+from mapslice import files, runtime, schema
+from mapslice.jobs.export import export_area, extract_area
 from mapslice.jobs.mirror import Mirror, Progress
 from mapslice.plans import catalog, inputs
 from mapslice.runtime import BROADCAST_SETTING, CHECKPOINT_SETTING, run_together, stage, stage_keys, staging_scope
-from mapslice.sources.tables import read_elements
+from mapslice.sources.tables import read_elements, read_features
 from mapslice.store import Store, Table
-from tests.builders import boundary, box, element_tables, node, write_tables
+from tests.builders import boundary, box, element_tables, node, point, polygon, write_tables
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -36,16 +39,87 @@ def test_a_tag_filter_reads_only_the_columns_that_it_needs(spark, data_dir, plan
     assert read == ["osm_id:bigint,dataset:string,admin_level:string,boundary:string"] * len(schema.LAYERS)
 
 
-def test_an_export_from_a_mirror_pushes_its_bounds_into_the_scan(spark, tmp_path, plan_of):
+@pytest.fixture
+def staged_plans(monkeypatch, plan_of) -> list[str]:
+    """The plans of all that is written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *rest: plans.append(plan_of(w._df)) or write(w, *rest))
+    return plans
+
+
+def test_an_export_from_a_mirror_pushes_its_bounds_into_the_scan(spark, tmp_path, request):
     towns = element_tables(node(1, 0.5, 0.5, place="town"), node(2, 50, 50, place="town"))
     folder = write_tables(tmp_path / "in", boundaries=[boundary(1, "country", "Land", [box(0, 0, 1, 1)])], **towns)
     mirror = Mirror(spark, str(tmp_path / "mirror"))
     mirror.load(read_elements(spark, folder), {"d": Progress(1)})
+    plans = request.getfixturevalue("staged_plans")
     extract = extract_area(mirror.features(), inputs.boundaries(spark, folder), "country", "land")
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(bbox.xmin,1.2", plan_of(extract))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(bbox.xmin,1.2", "".join(plans))
     assert [row.osm_id for row in extract.collect()] == [1]
 
 
+def test_an_export_scans_each_layer_once_and_packs_only_the_rows_within_bounds(spark, data_dir, staged_plans, plan_of):
+    extract = extract_area(read_features(spark, data_dir), inputs.boundaries(spark, data_dir), "country", inputs.COUNTRY)
+    (plan,) = [plan for plan in (*staged_plans, plan_of(extract)) if "layer_lines.parquet" in plan]
+    assert plan.count("layer_lines.parquet") == 1
+    steps = plan[plan.index("layer_lines.parquet") :]
+    assert re.search(r"Condition : .*array_max", steps[: steps.index("to_json") if "to_json" in steps else steps.index("ToJson")])
+
+
+def test_one_of_many_datasets_is_read_from_its_own_files(spark, tmp_path):
+    store = Store(spark, tmp_path, {"t": Table({"dataset": "string", "id": "bigint"}, ("dataset", "id"))})
+    store.replace({"t": spark.range(400).selectExpr("'d' || id % 40 AS dataset", "id")}, {f"d{n}": {} for n in range(40)})
+    (path,) = store.read("t", ["d7"]).inputFiles()
+    assert pq.read_metadata(path.removeprefix("file://")).num_rows == 10
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark, tmp_path):
+    tables = f"file:{write_tables(tmp_path / 'in', **element_tables(node(1, 0.5, 0.5, place='town')))}"
+    root, top, session = tmp_path / "cluster", f"/{files.unique_name('data')}", spark.newSession()
+    root.mkdir()
+    session.conf.set("fs.defaultFS", "viewfs://made-up/")
+    session.conf.set("fs.viewfs.mounttable.made-up.linkFallback", root.as_uri())
+    mirror = Mirror(session, f"{top}/mirror")
+    mirror.load(read_elements(session, tables), {"d": Progress(1)})
+    export_area(mirror.features(), None, f"{top}/extracts", "all", "all")
+    for pattern in ("mirror/commits/*.json", "mirror/points/*/*/*.parquet", "extracts/all.sqlite.zip"):
+        assert len(list(root.glob(f"*/{pattern}"))) == 1
+    assert not files.exists(top)
+
+
+def test_a_query_leaves_its_session_as_it_was(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    catalog()["list_extracts"](session, data_dir)
+    assert session.conf.getAll == before
+
+
+def test_shuffles_start_with_partitions_for_the_stored_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "_STORED_BYTES_PER_PARTITION", 10)
+    (tmp_path / "stored").write_bytes(bytes(1000))
+    runtime.size_shuffles(session := spark.newSession(), str(tmp_path))
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
+
+
+def test_nesting_in_a_crowded_cell(spark, tmp_path):
+    rng = random.Random(0)
+    corners = [(0.3 + rng.random() / 100, 0.3 + rng.random() / 100, rng.choice([0.1] * 9 + [0.101])) for _ in range(1500)]
+    boxes = [(x, y, x + side, y + side) for x, y, side in corners]
+    rows = [polygon(n, [box(*sides)], way_area=corners[n][2] + n / 1e9) for n, sides in enumerate(boxes)]
+
+    def around(own: tuple) -> list[int]:
+        return [n for n, b in enumerate(boxes) if b[0] < own[0] and b[1] < own[1] and b[2] > own[2] and b[3] > own[3]]
+
+    wanted = [("d", n, len(outer := around(own)), min(outer, default=None)) for n, own in enumerate(boxes)]
+    assert_same_rows(catalog()["polygon_nesting"](spark, write_tables(tmp_path, layer_polygons=rows)), wanted)
+
+
+def test_more_tagsets_than_one_scan_takes(spark, tmp_path):
+    bodies = [{"tagset": f"t{n}", "body": f'{{"includeByValue": [{{"tagName": "shop", "values": ["<{n}>"]}}]}}'} for n in range(2001)]
+    folder = write_tables(tmp_path, tagsets=bodies, layer_points=[point(1, 0, 0, shop="<7><2000>"), point(2, 0, 0)])
+    assert_same_rows(catalog()["apply_tagsets"](spark, folder), [(name, "d", "point", 1) for name in ("t7", "t2000")])
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (1 << 10, "SortMergeJoin")])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, plan_of, limit, join):
     settings({BROADCAST_SETTING: limit})
