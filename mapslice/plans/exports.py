@@ -9,11 +9,13 @@ from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags
 from mapslice.jobs.export import ExportOptions, export_all_areas, export_area
+from mapslice.jobs.refresh import refresh_archives
+from mapslice.jobs.sync import sync_mirror
 from mapslice.operators import layers, spatial_join, tag_filter
 from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.boundaries import select_boundaries
 from mapslice.plans import inputs, query
-from mapslice.runtime import literal_table, new_folder, stage
+from mapslice.runtime import literal_table, new_folder, stage, staging_path
 from mapslice.sinks import gis
 from mapslice.sinks.tables import write_table
 from mapslice.sources import tagsets
@@ -44,7 +46,7 @@ def _export_all(spark: SparkSession, data_dir: str, level: str, **options) -> Da
 def _tagset_file(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Save one of the user's tagsets as the JSON file that exports take; ``None`` if it is absent or invalid."""
     body = tagsets.tagset_bodies(read_table(spark, data_dir, "tagsets").where(F.col("tagset") == name)).get(name, "")
-    path = files.join(new_folder(spark, "tagset"), f"{name}.json")
+    path = files.join(staging_path(spark, "tagset"), f"{name}.json")
     files.write_bytes(path, body.encode())
     try:
         tagsets.read_tagset(path)
@@ -124,6 +126,25 @@ def batch_export_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_all(spark, data_dir, "region", tagset=tagset) if tagset else literal_table(spark, [], _SUMMARY)
 
 
+@query
+def sync_and_export_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror every downloaded area, zip every country from that mirror, and list each archive's features."""
+    mirror, landing, pages = inputs.downloads(spark, data_dir)
+    sync_mirror(mirror, landing, pages)
+    batch = export_all_areas(mirror.features(), inputs.boundaries(spark, data_dir), new_folder(spark, "export"), "country")
+    return layers.describe_features(batch.written.packed, gis.archive_path(batch.extension))
+
+
+@query
+def refresh_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every province, apply the backlog, and report what each archive gained and lost in being renewed."""
+    mirror, provinces = inputs.stored_mirror(spark, data_dir, every_dataset=True), inputs.boundaries(spark, data_dir)
+    published = new_folder(spark, "export"), new_folder(spark, "ledger"), "province", ExportOptions(file_format="shp")
+    refresh_archives(mirror.features(), provinces, *published)
+    mirror.catch_up(read_table(spark, data_dir, "map_changes"))
+    return refresh_archives(mirror.features(), provinces, *published)
+
+
 @query
 def export_combined_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all that meets one province, touching polygons too, as a single table, and list its features."""

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapslice.jobs.mirror import Progress, datasets_in, progress_of
+from mapslice.jobs.mirror import Mirror, Progress, datasets_in, progress_of
 from mapslice.operators import changes
 from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.boundaries import select_boundaries
+from mapslice.runtime import new_folder, staging_path
 from mapslice.sources.boundaries import with_shapes
-from mapslice.sources.tables import read_table
+from mapslice.sources.landing import unpack_downloads
+from mapslice.sources.tables import read_elements, read_table
 from mapslice.sources.tagsets import Tagset, parse_tagsets
 
 # The places that the single-area queries ask for.
@@ -40,6 +42,22 @@ def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.pending(read_table(spark, data_dir, "map_changes"), read_table(spark, data_dir, "mirror_state"))
 
 
+def downloads(spark: SparkSession, data_dir: str) -> tuple[Mirror, DataFrame, DataFrame]:
+    """An empty mirror, the listing of a landing folder that holds all downloads, and the index pages."""
+    landing = unpack_downloads(read_table(spark, data_dir, "landed_files"), staging_path(spark, "landing"))
+    return Mirror(spark, new_folder(spark, "mirror")), landing, read_table(spark, data_dir, "feed_pages")
+
+
+def stored_mirror(spark: SparkSession, data_dir: str, every_dataset: bool = False) -> Mirror:
+    """The element tables loaded into a new mirror: those of the datasets that have a cursor, or of every one."""
+    mirror, elements = Mirror(spark, new_folder(spark, "mirror")), read_elements(spark, data_dir)
+    if every_dataset:
+        mirror.load(elements, all_progress(spark, data_dir, elements.stacked()))
+    else:
+        mirror.load(elements, progress_of(read_table(spark, data_dir, "mirror_state")))
+    return mirror
+
+
 def all_progress(spark: SparkSession, data_dir: str, rows: DataFrame) -> dict[str, Progress]:
     """The progress of each mirror, and an empty one for every other dataset in ``rows``."""
     return dict.fromkeys(datasets_in(rows), Progress()) | progress_of(read_table(spark, data_dir, "mirror_state"))

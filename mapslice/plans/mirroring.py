@@ -3,34 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapslice import files, schema
+from mapslice import schema
 from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags, ref_text, tag_text
+from mapslice.functions.text import is_in
 from mapslice.jobs import sync
-from mapslice.jobs.mirror import CLEAN_INTERVAL, FEATURE_TABLES, Mirror, Progress, datasets_in, progress_of
+from mapslice.jobs.mirror import CLEAN_INTERVAL, FEATURE_TABLES, Mirror, Progress, datasets_in
 from mapslice.operators import changes, cleanup, cut, features, hierarchy
 from mapslice.operators.area_index import AreaIndex
 from mapslice.operators.boundaries import select_boundaries, with_boundary_names
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.operators.layers import stack_layers
 from mapslice.plans import inputs, query
-from mapslice.runtime import new_folder, stage_keys, union_all
+from mapslice.runtime import new_folder, stage, stage_keys, staging_path, union_all
 from mapslice.sinks.tables import write_tables
 from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_layer, read_table
 from mapslice.store import Store
 
-
-def _from_downloads(spark: SparkSession, data_dir: str) -> tuple[Mirror, DataFrame, DataFrame]:
-    folder = new_folder(spark, "mirror")
-    landing = unpack_downloads(read_table(spark, data_dir, "landed_files"), files.join(folder, "landing"))
-    return Mirror(spark, files.join(folder, "tables")), landing, read_table(spark, data_dir, "feed_pages")
-
-
-def _from_tables(spark: SparkSession, data_dir: str) -> Mirror:
-    mirror = Mirror(spark, new_folder(spark, "mirror"))
-    mirror.load(read_elements(spark, data_dir), progress_of(read_table(spark, data_dir, "mirror_state")))
-    return mirror
+FIRST_NIGHT = "TIMESTAMP '2021-03-10 00:00:00Z'"
 
 
 def _written(elements: Elements) -> Elements:
@@ -41,25 +32,40 @@ def _written(elements: Elements) -> Elements:
 @query
 def sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every downloaded area from its snapshot and diffs, and report each one's progress and table sizes."""
-    return sync.sync_mirror(*_from_downloads(spark, data_dir)).report
+    return sync.sync_mirror(*inputs.downloads(spark, data_dir)).report
+
+
+@query
+def resume_sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync one store on two nights, first from the early downloads and then from all, and report each run."""
+    root, folder, listings, reports = new_folder(spark, "mirror"), staging_path(spark, "landing"), [], []
+    downloads, pages = read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "feed_pages")
+    is_early = F.expr(f"fetched_at < {FIRST_NIGHT}")
+    for run_no, arriving, known in ((1, is_early, is_early), (2, ~is_early, F.lit(True))):
+        listings.append(unpack_downloads(downloads.where(arriving), folder))
+        result = sync.sync_mirror(Mirror(spark, root), union_all(listings), pages.where(known))
+        area, dataset, *progress = result.report.columns
+        imported = is_in("dataset", result.imported).alias("imported")
+        reports.append(stage(result.report.select(F.lit(run_no).alias("run_no"), area, dataset, imported, *progress), "run"))
+    return union_all(reports)
 
 
 @query
 def import_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the downloaded snapshots into seven tables per area, and say which areas could not be loaded."""
-    return sync.import_snapshots(*_from_downloads(spark, data_dir))
+    return sync.import_snapshots(*inputs.downloads(spark, data_dir))
 
 
 @query
 def update_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored mirrors up to date from their backlog of changes, with a cleanup where one is due."""
-    return _from_tables(spark, data_dir).update(read_table(spark, data_dir, "map_changes"))
+    return inputs.stored_mirror(spark, data_dir).update(read_table(spark, data_dir, "map_changes"))
 
 
 @query
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the stored layers where the backlog reaches them, and list the features added, removed and rebuilt."""
-    mirror = _from_tables(spark, data_dir)
+    mirror = inputs.stored_mirror(spark, data_dir)
     old_layers = mirror.layers()
     affected = mirror.catch_up(read_table(spark, data_dir, "map_changes")).affected
     key = ["dataset", "geom_layer", "osm_id"]

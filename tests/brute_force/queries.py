@@ -5,6 +5,7 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from datetime import datetime
 from functools import cached_property
 from itertools import combinations, pairwise, product, zip_longest
 
@@ -12,11 +13,20 @@ import pyarrow.parquet as pq
 
 from mapslice import schema
 from tests.brute_force import formats, planar
-from tests.brute_force.dataset import POINT_TAGS, Dataset
+from tests.brute_force.dataset import LINE_TAGS, POINT_TAGS, Dataset
 from tests.brute_force.planar import Shape
 
 LISTS = ("includeByPresence", "includeByValue", "excludeByPresence", "excludeByValue")
 
+# The tags that a tagset can filter by, 55 per layer, spelt out apart from the library's own lists.
+_FILTERABLE = """
+    admin_level aerialway aeroway amenity area barrier bicycle bridge boundary building construction covered culvert
+    cutting denomination disused embankment foot generator:source harbour highway historic horse intermittent junction
+    landuse leisure lock man_made military motorcar natural office oneway place power power_source public_transport
+    railway religion route service shop sport surface toll tourism tower:type tunnel water waterway wetland wood
+""".split()
+FILTERABLE_ON_POINTS, FILTERABLE_OTHERWISE = {*_FILTERABLE, "capital", "poi"}, {*_FILTERABLE, "ref", "tracktype"}
+
 
 def tagset_lists(body: str) -> list[list] | None:
     try:
@@ -32,7 +42,7 @@ def tagset_lists(body: str) -> list[list] | None:
 
 
 def usable_rules(lists: list[list], layer: str) -> list[list]:
-    usable = schema.filterable_tags(layer)
+    usable = FILTERABLE_ON_POINTS if layer == "point" else FILTERABLE_OTHERWISE
     return [
         [rule for rule in rules if (rule if isinstance(rule, str) else rule["tagName"]) in usable] for rules in lists
     ]
@@ -100,6 +110,20 @@ class LayerRow:
         self.identity = repr((layer, self.osm_id, self.tags, row["z_order"], row.get("way_area"), self.shape.pieces))
 
 
+class BuiltRow:
+    """A feature made from elements, as an export sees it."""
+
+    def __init__(self, layer: str, osm_id: int, feature):
+        rings, columns = [*feature.rings, *feature.holes], POINT_TAGS if layer == "point" else LINE_TAGS
+        self.layer, self.osm_id, self.name = layer, osm_id, feature.tags.get("name")
+        self.tags = {key: value for key, value in feature.tags.items() if key in columns}
+        self.shape = Shape(layer, [rings] if layer == "polygon" else [[ring] for ring in rings])
+        self.n_vertices = len(feature.vertices)
+        if layer == "polygon" and osm_id < 0:
+            rings = sorted(sorted(map(sorted, pairwise(ring))) for ring in rings)
+        self.identity = repr((layer, osm_id, sorted(self.tags.items()), rings))
+
+
 class Boundary:
     def __init__(self, row: dict):
         self.id, self.level, self.name, self.country = (
@@ -149,6 +173,26 @@ class Tables:
             groups[_lower(area.country) if level == "province" else "", _lower(area.name)].append(area)
         return {key: group for key, group in groups.items() if None not in key}
 
+    def extracts(self, level: str, extension: str) -> dict[tuple[str, str], list[Boundary]]:
+        """The boundaries of each ``(archive, stem)`` that is not refused."""
+        groups = self.named_areas(level)
+        stems = {key: "_".join(map(_slug, key if level == "province" else key[1:])) for key in groups}
+        uses = Counter((folder, stem) for (folder, _), stem in stems.items())
+        return {
+            (f"{folder}/{stem}.{extension}.zip".removeprefix("/"), stem): groups[folder, name]
+            for (folder, name), stem in stems.items()
+            if stem and uses[folder, stem] == 1 and not re.search(r"[/\\]|^\.\.?$", folder)
+        }
+
+    def archives(self, datasets, level: str, extension: str) -> dict[str, dict[str, BuiltRow]]:
+        """The distinct features of some datasets in each archive of a level."""
+        built = (BuiltRow(*key, feature) for dataset in datasets for key, feature in dataset.features().items())
+        rows = {row.identity: row for row in built}
+        return {
+            archive: {key: row for key, row in rows.items() if any(planar.belongs(row.shape, a.shape) for a in areas)}
+            for (archive, _), areas in self.extracts(level, extension).items()
+        }
+
     def within(self, areas: list[Boundary]) -> set[LayerRow]:
         for area in areas:
             if area.id not in self._belonging:
@@ -237,6 +281,24 @@ class Tables:
             ]
             yield file, re.sub("[/-]", "_", file["area"]), max(listed, default=None)
 
+    def synced(self, deadlines=(datetime.max,)):
+        """``(run_no, imported, dataset, report row)`` for each area after each run, which sees the earlier files."""
+        for file, name, cursor in self.snapshots():
+            dataset, counter = None, 0
+            for run_no, deadline in enumerate(deadlines, 1):
+                own = (f for f in self.files if f["area"] == file["area"] and f["elements"] is not None)
+                seen = {f["seq"]: f["elements"] for f in own if f["fetched_at"].replace(tzinfo=None) < deadline}
+                if None not in seen or cursor is None:
+                    continue
+                imported, dataset, applied = dataset is None, dataset or Dataset(file["elements"]), 0
+                while cursor + 1 in seen:
+                    cursor, applied, counter = cursor + 1, applied + 1, counter + 1
+                    dataset.apply(seen[cursor])
+                if cleaned := counter >= 5:
+                    dataset.prune()
+                    counter = 0
+                yield run_no, imported, dataset, (file["area"], name, applied, cursor, cleaned, counter, *dataset.counts())
+
 
 class Expected:
     def __init__(self, data_dir: str):
@@ -273,17 +335,23 @@ class Expected:
             )
 
     def sync_mirror(self):
-        diffs = {(file["area"], file["seq"]): file["elements"] for file in self.tables.readable("diff")}
-        for file, name, cursor in self.tables.snapshots():
-            if file["elements"] is None or cursor is None:
-                continue
-            dataset, applied = Dataset(file["elements"]), 0
-            while (file["area"], cursor + applied + 1) in diffs:
-                applied += 1
-                dataset.apply(diffs[file["area"], cursor + applied])
-            if cleaned := applied >= 5:
-                dataset.prune()
-            yield file["area"], name, applied, cursor + applied, cleaned, 0 if cleaned else applied, *dataset.counts()
+        return [row for *_, row in self.tables.synced()]
+
+    def resume_sync_mirror(self):
+        runs = self.tables.synced((datetime(2021, 3, 10), datetime.max))
+        return [(run_no, *row[:2], imported, *row[2:]) for run_no, imported, _, row in runs]
+
+    def sync_and_export_countries(self):
+        archives = self.tables.archives((dataset for _, _, dataset, _ in self.tables.synced()), "country", "sqlite")
+        return [(archive, *line) for archive, rows in archives.items() for line in self._exported(rows.values())]
+
+    def refresh_extracts(self):
+        states = self.tables.before, self.tables.after
+        before, after = (self.tables.archives(datasets.values(), "province", "shp") for datasets in states)
+        for archive, layer in product(before, schema.LAYERS):
+            old, new = ({key for key, row in rows[archive].items() if row.layer == layer} for rows in (before, after))
+            rewritten = before[archive].keys() != after[archive].keys()
+            yield archive, layer, len(old), len(new), len(new - old), len(old - new), rewritten
 
     def update_mirror(self):
         datasets = self.tables.datasets(self.tables.pending)
@@ -651,23 +719,12 @@ class Expected:
                 yield row.layer, *values, len(row.shape.pieces), row.n_vertices
 
     def _batch(self, level: str, extension: str, tagset: str | None = None):
-        groups = self.tables.named_areas(level)
-        stems = {key: "_".join(map(_slug, key if level == "province" else key[1:])) for key in groups}
-        uses = Counter((folder, stem) for (folder, _), stem in stems.items())
-        for (folder, name), stem in stems.items():
-            if not stem or uses[folder, stem] > 1 or re.search(r"[/\\]|^\.\.?$", folder):
-                continue
-            rows = [
-                row
-                for row in self.tables.within(groups[folder, name])
-                if not tagset or tagset in self.tables.passed(row)
-            ]
+        for (archive, stem), areas in self.tables.extracts(level, extension).items():
+            rows = [row for row in self.tables.within(areas) if not tagset or tagset in self.tables.passed(row)]
             for layer in schema.LAYERS:
                 own = [row for row in rows if row.layer == layer]
                 counts = len(own), len({row.osm_id for row in own} - {None}), sum(row.n_vertices for row in own)
-                yield (
-                    f"{folder}/{stem}.{extension}.zip".removeprefix("/"), layer, f"{stem}_{layer}s.{extension}", *counts
-                )
+                yield archive, layer, f"{stem}_{layer}s.{extension}", *counts
 
     def batch_export_countries(self):
         return self._batch("country", "sqlite")
