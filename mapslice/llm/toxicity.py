@@ -32,7 +32,9 @@ from mapslice.runtime import sized_keys, stage, stage_counted, stage_keys
 
 _STEM_LETTERS = 5
 _PRIOR_TEXTS = 2.0  # The weight of the Dirichlet prior of each word.
-_MIN_LIKELIHOOD_GAIN = 8.0  # In nats, over the hypothesis that a word is equally common in both classes.
+# A word is telling if its counts are so much likelier with a rate for each class than with one for both that only this
+# many words would be by chance, and by at least this many nats.
+_CHANCE_WORDS, _LEAST_GAIN = 100, 4.0
 _MIN_LOG_ODDS = 1.5
 _LEAST_DRIFT = 0.01
 _COPY_MARKS = 3
@@ -78,6 +80,7 @@ class Lexicon:
     n_toxic: np.ndarray
     n_clean: np.ndarray
     toxic_share: float
+    min_gain: float
     background: float = -_LEAST_DRIFT
 
     def log_odds(self, n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
@@ -85,7 +88,7 @@ class Lexicon:
         share, total = self.toxic_share, np.maximum(n_toxic + n_clean, 1)
         gain = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((n_toxic, share), (n_clean, 1 - share)))
         odds = np.log((n_toxic / share + _PRIOR_TEXTS) / (n_clean / (1 - share) + _PRIOR_TEXTS))
-        return np.where((gain >= _MIN_LIKELIHOOD_GAIN) & (odds >= _MIN_LOG_ODDS), odds, self.background)
+        return np.where((gain >= self.min_gain) & (odds >= _MIN_LOG_ODDS), odds, self.background)
 
     def segments(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> Segments:
         """Scan texts. With ``own_labels`` they are training texts, and each is first taken out of the counts."""
@@ -217,14 +220,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     def least_shingles(texts: pa.Array) -> pa.Array:
         return pc.list_slice(shingle_sets(texts, 5), 0, _COPY_MARKS)
 
-    labelled = docs.select("doc_id", whole_text().alias("text")).join(sized_keys(known, min(n_known, max_rows)), "doc_id")
     labelled = stage(
-        labelled.select(
-            F.xxhash64("text").alias("key"),
-            "toxic",
-            "text",
-            text_function(least_shingles, "array<bigint>")("text").alias("marks"),
-        ).withColumn("row", F.monotonically_increasing_id()),
+        docs.select("doc_id", whole_text().alias("text"))
+        .join(sized_keys(known, min(n_known, max_rows)), "doc_id")
+        .withColumns({"key": F.xxhash64("text"), "marks": text_function(least_shingles, "array<bigint>")("text")})
+        .withColumn("row", F.monotonically_increasing_id()),
         "examples",
     )
     originals = (
@@ -251,15 +251,15 @@ def _lexicon(examples: DataFrame, max_features: int) -> Lexicon:
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_toxic", "n_clean")]
     counts = examples.mapInArrow(count_texts, "feature string, n_toxic bigint, n_clean bigint")
     counts = stage(counts.groupBy("feature").agg(*totals), "counts")
-    all_toxic, all_clean = (total + 1 for total in counts.agg(*totals).first())
-    share = all_toxic / (all_toxic + all_clean)
+    all_toxic, all_clean, n_features = (total + 1 for total in counts.agg(*totals, F.count("*")).first())
+    share, min_gain = all_toxic / (all_toxic + all_clean), max(math.log(n_features / _CHANCE_WORDS), _LEAST_GAIN)
 
     # These hold for whatever is telling, even once one clean text has been left out.
-    enough = F.col("n_toxic") * -math.log(share) >= _MIN_LIKELIHOOD_GAIN
+    enough = F.col("n_toxic") * -math.log(share) >= min_gain
     lopsided = F.col("n_toxic") / share >= (F.col("n_clean") - 1) / (1 - share) * math.exp(_MIN_LOG_ODDS)
     kept = counts.where(enough & lopsided).orderBy(F.desc("n_toxic"), "feature").limit(max_features).toArrow()
     n_toxic, n_clean = kept["n_toxic"].to_numpy(), kept["n_clean"].to_numpy()
-    lexicon = Lexicon(kept["feature"].combine_chunks(), n_toxic, n_clean, share)
+    lexicon = Lexicon(kept["feature"].combine_chunks(), n_toxic, n_clean, share, min_gain)
 
     telling = lexicon.log_odds(n_toxic, n_clean) > 0
     pooled = math.log1p(-n_toxic[telling].sum() / all_toxic) - math.log1p(-n_clean[telling].sum() / all_clean)
