@@ -74,7 +74,7 @@ def learn_rotation(points: np.ndarray, rotation: np.ndarray, n_steps: int) -> np
 
 
 def fit_quantiser(sample: np.ndarray, threshold: float, key_bits: int, recall: float, seed: int = 0) -> Quantiser:
-    """Learn rotations on unit vectors, until pairs that only just reach the threshold share a substring often enough."""
+    """Learn rotations on unit vectors, until pairs right at the threshold share a substring often enough."""
     rng = np.random.default_rng(seed)
 
     def pairs_at_threshold() -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +140,7 @@ def near_duplicate_vectors(
         links = nodes.selectExpr("id AS a", "id AS b", "weight AS n_links")
     return (
         look_up(rows, F.col("key"), resolve_classes(nodes, links), "class")
-        .selectExpr("vec_id", "coalesce(class.n_links, 0) AS n_links", "coalesce(class.first.vec_id, vec_id) AS component_id")
+        .selectExpr("vec_id", "nvl(class.n_links, 0) AS n_links", "nvl(class.first.vec_id, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 

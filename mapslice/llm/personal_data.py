@@ -160,7 +160,8 @@ def _terms_beside_entities(treated: DataFrame, window: int) -> DataFrame:
         def around(mention: Column) -> Column:
             start, end = mention["start"] + margin, mention["end"] + margin
             context = F.concat_ws(" ", cut(start - margin, start), cut(end, end + margin))
-            return F.struct(F.xxhash64(mention["kind"], F.lower(mention["value"])).alias("entity"), context.alias("near"))
+            entity = F.xxhash64(mention["kind"], F.lower(mention["value"]))
+            return F.struct(entity.alias("entity"), context.alias("near"))
 
         return F.transform("mentions", around)
 

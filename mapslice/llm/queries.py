@@ -52,7 +52,8 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix as large as the corpus that repeats no source more than 3 times."""
-    sizes = stage(read_documents(spark, data_dir).select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
+    docs = read_documents(spark, data_dir)
+    sizes = stage(docs.select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
     planned = mixing.plan_mix(sizes, cyclic_weights(sizes), size=F.col("size"))
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
 

@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     def verified(number: int, rule: Rule) -> Column:
         worth_a_look = F.array_contains(F.col(candidate)["rules"], number) if number in queries else F.lit(True)
         found = spans.matches(F.when(worth_a_look, whole_text()).otherwise(""), rule)
-        return F.transform(found, lambda s: F.struct(s["start"].alias("at"), F.lit(number).alias("rule"), s.alias("span")))
+        return F.transform(found, lambda s: F.struct(s.start.alias("at"), F.lit(number).alias("rule"), s.alias("span")))
 
     ordered = F.sort_array(F.concat(*(verified(number, rule) for number, rule in enumerate(rules))))
     scanned = look_up(docs, _document_key(), candidates, candidate)

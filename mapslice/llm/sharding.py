@@ -75,7 +75,7 @@ def build_directory(docs: DataFrame, max_bytes: int, key: str = "doc_id") -> Dir
 
 
 def _settle_slots(rows: DataFrame, depth: int, deeper: int, max_bytes: int) -> DataFrame:
-    """For each prefix of ``deeper`` bits: its shortest prefix, from ``depth`` bits on, that need not or cannot split."""
+    """For each prefix of ``deeper`` bits: its shortest, from ``depth`` bits on, that need not or cannot split."""
     slots = rows.groupBy(_leading_bits(F.col("hash"), deeper).alias("key")).agg(
         F.sum("n_bytes").alias("n_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
     )

@@ -183,8 +183,8 @@ def train(
     """Fit a model on the documents that ``labels`` of ``(doc_id, toxic)`` mark as 0 or 1.
 
     At most ``max_rows`` labelled texts are used, picked by a hash of their ids, and the lexicon keeps the
-    ``max_features`` words and stems that most toxic texts hold. Null ids and labels are ignored, and an id that has both
-    labels is toxic. Copies and near copies count once, so that a much-copied text does not make its every word
+    ``max_features`` words and stems that most toxic texts hold. Null ids and labels are ignored, and an id that has
+    both labels is toxic. Copies and near copies count once, so that a much-copied text does not make its every word
     telling. Without toxic examples the model finds nothing toxic.
     """
     examples = _examples(docs, labels, max_rows)

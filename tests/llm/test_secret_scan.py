@@ -96,7 +96,7 @@ def test_a_full_index_leaves_only_documents_with_all_trigrams(spark):
 
 
 def test_leaks_and_awkward_rows(spark):
-    rows = [*awkward_rows(), *((100 + n // 2, text) for n, text in enumerate(LEAKS)), (None, LEAKS[0]), (None, LEAKS[0])]
+    rows = [*awkward_rows(), *((100 + n // 2, text) for n, text in enumerate(LEAKS)), *[(None, LEAKS[0])] * 2]
     found = find_secrets(with_clashes(documents(spark, rows)))
     got = [(row.doc_id, str(list(map(tuple, row.spans)))) for row in found.select("doc_id", "spans").collect()]
     assert_same_rows(got, [(row[0], str(brute_force(row[1]))) for row in rows])

@@ -44,7 +44,8 @@ def test_the_frame_of_a_page_does_not_change_its_fingerprint(spark):
 def test_pruning_only_hides_what_is_below_the_floor():
     four, five, nothing = np.arange(4), np.arange(5), np.arange(0)
     assert [pruned_jaccard(four, five, floor) for floor in (0, 0.8, 0.81)] == [0.8, 0.8, 0]
-    assert (pruned_jaccard(four, four + 2, 0.5), pruned_jaccard(nothing, nothing), pruned_jaccard(four, nothing)) == (0, 1, 0)
+    assert [pruned_jaccard(four, four + 2, floor) for floor in (0, 0.5)] == [1 / 3, 0]
+    assert (pruned_jaccard(nothing, nothing), pruned_jaccard(four, nothing)) == (1, 0)
 
 
 def test_classes_across_length_partitions(spark):

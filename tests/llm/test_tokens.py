@@ -68,7 +68,8 @@ def test_very_long_words_and_runs(name):
 
 @pytest.mark.parametrize("name", FILES)
 def test_tokens_glued_together_at_random(name):
-    rng, spelt = random.Random(1), [token.strip("Ġ").removesuffix("</w>") for token in sorted(library(name).get_vocab())]
+    rng = random.Random(1)
+    spelt = [token.strip("Ġ").removesuffix("</w>") for token in sorted(library(name).get_vocab())]
     assert_kernels_agree(name, [" ".join("".join(rng.choices(spelt, k=3)) for _ in range(10_000))])
 
 
