@@ -1,8 +1,8 @@
 """Keeping published archives current, rewriting only those whose content has changed.
 
 Each archive's zip comment is a digest of its features, so what must be rewritten is decided from the files themselves,
-and a run can be stopped and repeated at any point. A *ledger* beside them keeps the features' fingerprints, to tell what
-an archive has gained and lost.
+and a run can be stopped and repeated at any point. A *ledger* beside them keeps the features' fingerprints, to tell
+what an archive has gained and lost.
 """
 
 import zipfile
@@ -36,8 +36,9 @@ def refresh_archives(
 ) -> DataFrame:
     """Make the archives of all areas of a level hold ``features``, and leave those alone that already do.
 
-    Returns, per ``archive`` and ``geom_layer``, the features ``n_before`` and ``n_after``, ``n_added`` and ``n_removed``
-    since the last finished run, and whether the archive was ``rewritten``. An edited feature is removed and added.
+    Returns, per ``archive`` and ``geom_layer``, the features ``n_before`` and ``n_after``, ``n_added`` and
+    ``n_removed`` since the last finished run, and whether the archive was ``rewritten``. An edited feature is removed
+    and added.
     """
     spark, extension = features.sparkSession, gis.output_format(options.file_format).extension
     ledger, series = Store(spark, ledger_dir, {"features": _LEDGER}), f"{level}.{extension}"
@@ -54,7 +55,8 @@ def refresh_archives(
     )
     targets = stage_keys(targets, "archives")
     if not (stale := targets.where("rewritten")).isEmpty():
-        gis.write_archives(rows.join(stale, gis.TARGET, "left_semi").drop("feature"), stale, out_dir, options.file_format)
+        renewed = rows.join(stale, gis.TARGET, "left_semi").drop("feature")
+        gis.write_archives(renewed, stale, out_dir, options.file_format)
 
     report = stage(_compare(ledger.read("features", [series]), rows, targets), "report")
     ledger.replace({"features": rows.select(F.lit(series).alias("dataset"), *_ENTRY)}, {series: {}})
@@ -69,7 +71,8 @@ def _with_fingerprints(rows: DataFrame) -> DataFrame:
         return F.xxhash64(F.least(*ends), F.greatest(*ends))
 
     def ring_digest(ring: Column) -> Column:
-        return F.xxhash64(F.sort_array(F.transform(F.slice(geometry.ring_edges(ring), 1, F.size(ring) - 1), undirected)))
+        edges = F.slice(geometry.ring_edges(ring), 1, F.size(ring) - 1)
+        return F.xxhash64(F.sort_array(F.transform(edges, undirected)))
 
     is_stitched = F.expr("geom_layer = 'polygon' AND osm_id < 0")
     outline = F.when(is_stitched, F.sort_array(F.transform(geometry.rings(), ring_digest)))
@@ -105,4 +108,5 @@ def _compare(before: DataFrame, after: DataFrame, targets: DataFrame) -> DataFra
         .agg(*(F.count_if(F.expr(test)).alias(name) for name, test in counts.items()))
     )
     every_file = targets.withColumn("geom_layer", F.explode(F.lit(list(schema.LAYERS))))
-    return every_file.join(entries, _LAYER, "left").fillna(0, list(counts)).select("archive", "geom_layer", *counts, "rewritten")
+    counted = every_file.join(entries, _LAYER, "left").fillna(0, list(counts))
+    return counted.select("archive", "geom_layer", *counts, "rewritten")

@@ -38,7 +38,8 @@ def descendants(relations: DataFrame) -> DataFrame:
 def relation_closure(relations: DataFrame, ways: DataFrame) -> DataFrame:
     """Per relation: ``n_descendants``, ``max_depth``, ``in_cycle``, and ``n_ways`` held by it or beneath it.
 
-    Relations on a cycle all reach the same ``family`` of relations, so its ways are counted once, from the least of them.
+    Relations on a cycle all reach the same ``family`` of relations, so its ways are counted once, from the least of
+    them.
     """
     reach = descendants(relations).unionByName(relations.selectExpr(*KEY, "id AS ref", "0 AS depth"))
     digests = (f"bit_xor(if(ref != id OR depth = 0, xxhash64({seed}, ref), 0)) AS part{seed}" for seed in (1, 2))

@@ -85,7 +85,8 @@ def _covering_outlines(rows: DataFrame) -> DataFrame:
         .where("grid >= level")
         .selectExpr("*", f"{cell('xmin')} AS grid_col", f"{cell('ymin')} AS grid_row")
     )
-    candidates = stage(_boxed_in(inners, outers).selectExpr("outline", "big.outline AS outer", "big.outer_cell"), "pairs")
+    boxed = _boxed_in(inners, outers)
+    candidates = stage(boxed.selectExpr("outline", "big.outline AS outer", "big.outer_cell"), "candidates")
     used = outlines.selectExpr("outline AS outer", "outer_cell", "geom")
     used = used.join(stage_keys(candidates.select("outer").distinct(), "outers"), "outer", "left_semi")
     index = AreaIndex.build(used, "outer", row_id="outer", cell_size=F.col("outer_cell"))
@@ -126,13 +127,12 @@ def _boxed_in(inners: DataFrame, outers: DataFrame) -> DataFrame:
         )
         searching = step(searching, runs.withColumn("run", F.shiftright("child", _RUN_BITS)))
         searching = searching.withColumn("run", F.col("big.child")).drop("big")
-    return direct.unionByName(
-        step(searching, ranked.withColumn("run", F.shiftright("rank", _RUN_BITS)).drop("rank")), allowMissingColumns=True
-    )
+    leaves = ranked.select(*outers.columns, F.shiftright("rank", _RUN_BITS).alias("run"))
+    return direct.unionByName(step(searching, leaves))
 
 
 def _along_z_curve() -> Column:
     """The leading bits of an extent's four sides, each within its cell's span, interleaved."""
-    steps = [f"least(floor(nvl(try_divide({s} - {s}_span[0], {s}_span[1]), 0) * 32768), 32767)" for s in geometry.EXTENT]
+    steps = [f"floor(nvl(try_divide({s} - {s}_span[0], {s}_span[1]), 0) * {2**15 - 1})" for s in geometry.EXTENT]
     bits = " + ".join(f"{1 << place} * bit_get({step}, bit)" for place, step in enumerate(steps))
     return F.expr(f"aggregate(sequence(14, 0), 0L, (curve, bit) -> 16 * curve + {bits})")

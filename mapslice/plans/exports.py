@@ -131,7 +131,8 @@ def sync_and_export_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every downloaded area, zip every country from that mirror, and list each archive's features."""
     mirror, landing, pages = inputs.downloads(spark, data_dir)
     sync_mirror(mirror, landing, pages)
-    batch = export_all_areas(mirror.features(), inputs.boundaries(spark, data_dir), new_folder(spark, "export"), "country")
+    boundaries = inputs.boundaries(spark, data_dir)
+    batch = export_all_areas(mirror.features(), boundaries, new_folder(spark, "export"), "country")
     return layers.describe_features(batch.written.packed, gis.archive_path(batch.extension))
 
 

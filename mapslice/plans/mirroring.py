@@ -46,7 +46,8 @@ def resume_sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
         result = sync.sync_mirror(Mirror(spark, root), union_all(listings), pages.where(known))
         area, dataset, *progress = result.report.columns
         imported = is_in("dataset", result.imported).alias("imported")
-        reports.append(stage(result.report.select(F.lit(run_no).alias("run_no"), area, dataset, imported, *progress), "run"))
+        report = result.report.select(F.lit(run_no).alias("run_no"), area, dataset, imported, *progress)
+        reports.append(stage(report, "report"))
     return union_all(reports)
 
 

@@ -61,7 +61,7 @@ FORMATS = {
 
 @dataclass(frozen=True)
 class Written:
-    """The ``manifest``, a row per file and layer with its path within the output folder, and the features, ``packed``."""
+    """The ``manifest``, a row per file and layer with paths within the output folder, and the features, ``packed``."""
 
     manifest: DataFrame
     packed: DataFrame
@@ -194,7 +194,7 @@ def _totals(records: DataFrame) -> DataFrame:
 
 
 def _publish(written: DataFrame, drafts: str, out_dir: str) -> DataFrame:
-    """Run the writing, then rename the files. The main file of a first part goes last, so that it vouches for the rest."""
+    """Run the writing, then rename the files. A first part's main file goes last, and so vouches for the rest."""
     goes_last = F.col("path").rlike(rf"(\.zip|s\.({'|'.join(FORMATS)}))\z")
     manifest, counts = stage_measured(written, "manifest", first=F.count_if(~goes_last), last=F.count_if(goes_last))
 
@@ -219,8 +219,9 @@ def _write_targets(
     for (folder, stem), runs in groupby(_runs(batches), lambda run: run[0][:2]):
         parts = (_layer_file(own, work_dir) for _, own in groupby(runs, lambda run: run[0][2:4]))
         for (name, layer), n_features in writer(files.join(root, folder), stem, parts).items():
-            status = files.status(files.join(root, folder, name))
-            manifest.append(dict(zip(layout.names, (folder, stem, layer, posixpath.join(folder, name), n_features, *status))))
+            path = posixpath.join(folder, name)
+            row = folder, stem, layer, path, n_features, *files.status(files.join(root, path))
+            manifest.append(dict(zip(layout.names, row)))
     yield pa.RecordBatch.from_pylist(manifest, layout)
 
 

@@ -27,8 +27,9 @@ VERTEX_BYTES = 16
 class LayerFile:
     """One file of one layer, as it streams by. ``shapes`` must be read before ``rows``.
 
-    ``create(name, n_bytes)`` opens an output. ``rows`` gives tables of attributes, each with its encoded shapes. Formats
-    that keep shapes in a file of their own get them as ``shapes`` instead, and the ``totals`` of a file that has rows.
+    ``create(name, n_bytes)`` opens an output. ``rows`` gives tables of attributes, each with its encoded shapes.
+    Formats that keep shapes in a file of their own get them as ``shapes`` instead, and the ``totals`` of a file that
+    has rows.
     """
 
     name: str

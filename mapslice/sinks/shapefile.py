@@ -40,7 +40,7 @@ def encode_shape(layer: str, box: list[float], pieces: list[list[bytes]]) -> byt
 def largest_file(totals: Column, n_other_fields: int) -> Column:
     """A close upper bound on the bytes of the larger of the main file and the attribute file."""
     fixed = len(TAG_NAMES) + n_other_fields * max(width for width, _ in _NUMBER_FIELDS.values())
-    record = F.aggregate(totals["widths"], F.lit(fixed), lambda n, field: n + F.least(field.width, F.lit(MAX_TEXT_BYTES)))
+    record = F.aggregate(totals["widths"]["width"], F.lit(fixed), lambda n, w: n + F.least(w, F.lit(MAX_TEXT_BYTES)))
     attributes = _DESCRIPTOR_BYTES * (len(TAG_NAMES) + n_other_fields + 2) + totals["n_rows"] * record
     return F.greatest(attributes, HEADER_BYTES + totals["n_rows"] * _RECORD_HEAD_BYTES + totals["shape_bytes"])
 
@@ -70,7 +70,8 @@ def field_names(columns: Iterable[str]) -> list[str]:
 def _write_geometry(file: LayerFile, stem: str, totals: dict) -> int:
     def header(n_bytes: int) -> bytes:
         extent = np.nan_to_num(totals["extent"], posinf=0.0, neginf=0.0)
-        return struct.pack(">i20xi", 9994, n_bytes // 2) + struct.pack("<2i4d32x", 1000, SHAPE_TYPES[file.layer], *extent)
+        length = struct.pack(">i20xi", 9994, n_bytes // 2)
+        return length + struct.pack("<2i4d32x", 1000, SHAPE_TYPES[file.layer], *extent)
 
     index_bytes = HEADER_BYTES + _RECORD_HEAD_BYTES * totals["n_rows"]
     lengths, n_rows = [], 0

@@ -91,7 +91,8 @@ def _split_up(landing: DataFrame) -> DataFrame:
 
 
 def _settle(decoded: DataFrame) -> Decoded:
-    staged, measured = stage_measured(decoded.drop("file_version"), "decoded", "element_type", n_errors=F.count("error"))
+    decoded = decoded.drop("file_version")
+    staged, measured = stage_measured(decoded, "decoded", "element_type", n_errors=F.count("error"))
     rows = staged.where("element_type IS NOT NULL").drop("n_elements", "error")
     receipts = (
         staged.where("element_type IS NULL")

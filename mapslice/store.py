@@ -1,9 +1,9 @@
 """Parquet tables that change together, dataset by dataset, or not at all.
 
-Nothing is overwritten. A commit writes a new ``<table>/commit=.../holds=...`` folder for each dataset and then publishes
-one small JSON record that lists, per dataset, its progress and the commits of each table. A run that stops before that
-has changed nothing. The first commit of a list holds all the dataset's rows; later ones are patches, which keeps the
-cost of a daily update in line with the size of the diff. A store has one writer at a time.
+Nothing is overwritten. A commit writes a new ``<table>/commit=.../holds=...`` folder for each dataset and then
+publishes one small JSON record that lists, per dataset, its progress and the commits of each table. A run that stops
+before that has changed nothing. The first commit of a list holds all the dataset's rows; later ones are patches, which
+keeps the cost of a daily update in line with the size of the diff. A store has one writer at a time.
 """
 
 import json

@@ -297,7 +297,8 @@ class Tables:
                 if cleaned := counter >= 5:
                     dataset.prune()
                     counter = 0
-                yield run_no, imported, dataset, (file["area"], name, applied, cursor, cleaned, counter, *dataset.counts())
+                row = file["area"], name, applied, cursor, cleaned, counter, *dataset.counts()
+                yield run_no, imported, dataset, row
 
 
 class Expected:

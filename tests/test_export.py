@@ -179,7 +179,8 @@ def shapefile_ids(archive: zipfile.ZipFile, stem: str) -> list[int]:
 
 def test_a_large_extract_is_one_complete_archive(spark, tables, tmp_path):
     written = export_area(many_points(spark, tables, 510_000), None, str(tmp_path), "big", "all")
-    export_area(many_points(spark, tables, 110_000), None, str(tmp_path), "big", "all", options=ExportOptions(None, "shp"))
+    as_shapefiles = ExportOptions(file_format="shp")
+    export_area(many_points(spark, tables, 110_000), None, str(tmp_path), "big", "all", options=as_shapefiles)
     assert all_files(tmp_path) == ["big.shp.zip", "big.sqlite.zip"]
     counting = "SELECT count(*), count(DISTINCT osm_id), count(geom), count(name) FROM points"
     assert query_member(tmp_path / "big.sqlite.zip", "big_points.sqlite", counting) == [(510_000,) * 4]
@@ -194,7 +195,8 @@ def test_a_shapefile_beyond_the_size_limit_comes_in_parts_within_its_archive(spa
     points = [point(number, 0.5 if number else 2.5, 0.5, name="x" * 200) for number in range(101)]
     folder, out_dir = write_tables(tmp_path / "in", boundaries=countries, layer_points=points), tmp_path / "out"
     options = ExportOptions(file_format=replace(gis.FORMATS["shp"], max_bytes=20_000))
-    batch = export_all_areas(read_features(spark, folder), inputs.boundaries(spark, folder), str(out_dir), "country", options)
+    features, outlines = read_features(spark, folder), inputs.boundaries(spark, folder)
+    batch = export_all_areas(features, outlines, str(out_dir), "country", options)
     assert all_files(out_dir) == ["big.shp.zip", "small.shp.zip"]
     with zipfile.ZipFile(out_dir / "big.shp.zip") as archive:
         parts = [name[:-4] for name in archive.namelist() if name.startswith("big_points") and name.endswith(".shp")]
@@ -247,7 +249,8 @@ def test_a_refresh_rewrites_only_archives_that_are_stale_or_damaged(sources, tmp
     (tmp_path / "out/other/other_void.sqlite.zip").write_text("cut off")
     remaining = features.where("osm_id != 2")
     assert refresh(remaining) == [("other/other_vale.sqlite.zip", 0, 1), ("other/other_void.sqlite.zip", 0, 0)]
-    assert query_member(tmp_path / "out/other/other_vale.sqlite.zip", "other_vale_lines.sqlite", "SELECT * FROM lines") == []
+    emptied = tmp_path / "out/other/other_vale.sqlite.zip", "other_vale_lines.sqlite"
+    assert query_member(*emptied, "SELECT * FROM lines") == []
     assert refresh(remaining) == []
     assert (tmp_path / "out/île d'or/île-dor_vale.sqlite.zip").stat().st_mtime_ns == untouched
 

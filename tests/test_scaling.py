@@ -59,16 +59,18 @@ def test_an_export_from_a_mirror_pushes_its_bounds_into_the_scan(spark, tmp_path
 
 
 def test_an_export_scans_each_layer_once_and_packs_only_the_rows_within_bounds(spark, data_dir, staged_plans, plan_of):
-    extract = extract_area(read_features(spark, data_dir), inputs.boundaries(spark, data_dir), "country", inputs.COUNTRY)
+    features, outlines = read_features(spark, data_dir), inputs.boundaries(spark, data_dir)
+    extract = extract_area(features, outlines, "country", inputs.COUNTRY)
     (plan,) = [plan for plan in (*staged_plans, plan_of(extract)) if "layer_lines.parquet" in plan]
     assert plan.count("layer_lines.parquet") == 1
-    steps = plan[plan.index("layer_lines.parquet") :]
-    assert re.search(r"Condition : .*array_max", steps[: steps.index("to_json") if "to_json" in steps else steps.index("ToJson")])
+    before_packing = re.search(r"layer_lines\.parquet(.*?)(to_json|ToJson)", plan, re.S)[1]
+    assert re.search(r"Condition : .*array_max", before_packing)
 
 
 def test_one_of_many_datasets_is_read_from_its_own_files(spark, tmp_path):
     store = Store(spark, tmp_path, {"t": Table({"dataset": "string", "id": "bigint"}, ("dataset", "id"))})
-    store.replace({"t": spark.range(400).selectExpr("'d' || id % 40 AS dataset", "id")}, {f"d{n}": {} for n in range(40)})
+    rows = spark.range(400).selectExpr("'d' || id % 40 AS dataset", "id")
+    store.replace({"t": rows}, {f"d{n}": {} for n in range(40)})
     (path,) = store.read("t", ["d7"]).inputFiles()
     assert pq.read_metadata(path.removeprefix("file://")).num_rows == 10
 
@@ -103,7 +105,7 @@ def test_shuffles_start_with_partitions_for_the_stored_bytes(spark, tmp_path, mo
 
 def test_nesting_in_a_crowded_cell(spark, tmp_path):
     rng = random.Random(0)
-    corners = [(0.3 + rng.random() / 100, 0.3 + rng.random() / 100, rng.choice([0.1] * 9 + [0.101])) for _ in range(1500)]
+    corners = [(rng.uniform(0.3, 0.31), rng.uniform(0.3, 0.31), rng.choice([0.1] * 9 + [0.101])) for _ in range(1500)]
     boxes = [(x, y, x + side, y + side) for x, y, side in corners]
     rows = [polygon(n, [box(*sides)], way_area=corners[n][2] + n / 1e9) for n, sides in enumerate(boxes)]
 
@@ -115,7 +117,8 @@ def test_nesting_in_a_crowded_cell(spark, tmp_path):
 
 
 def test_more_tagsets_than_one_scan_takes(spark, tmp_path):
-    bodies = [{"tagset": f"t{n}", "body": f'{{"includeByValue": [{{"tagName": "shop", "values": ["<{n}>"]}}]}}'} for n in range(2001)]
+    body = '{"includeByValue": [{"tagName": "shop", "values": ["<%d>"]}]}'
+    bodies = [{"tagset": f"t{n}", "body": body % n} for n in range(2001)]
     folder = write_tables(tmp_path, tagsets=bodies, layer_points=[point(1, 0, 0, shop="<7><2000>"), point(2, 0, 0)])
     assert_same_rows(catalog()["apply_tagsets"](spark, folder), [(name, "d", "point", 1) for name in ("t7", "t2000")])
 
