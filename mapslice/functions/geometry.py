@@ -72,6 +72,29 @@ def ring_edges(ring: Column | str) -> Column:
     return edges.cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")
 
 
+def revisits_a_vertex(geom: Column | str = "geom") -> Column:
+    """Whether a polygon passes some position more often than the closing of its rings explains."""
+    positions = F.array_distinct(F.transform(vertices(geom), lambda at: F.xxhash64(at)))
+    return F.size(positions) + F.size(rings(geom)) < F.size(vertices(geom))
+
+
+def without_spikes(geom: Column | str = "geom") -> Column:
+    """A polygon less the edges that it runs along and back, which bound nothing. Its rings become loose edges."""
+
+    def once_drawn(edges: Column) -> Column:
+        def ends_an_odd_run(edge: Column, at: Column) -> Column:
+            is_odd = ~edge.eqNullSafe(F.get(edges, at - 1)) | ((at - F.array_position(edges, edge)) % 2 == 1)
+            return (edge[0] != edge[1]) & ~edge.eqNullSafe(F.get(edges, at + 1)) & is_odd
+
+        return F.filter(edges, ends_an_odd_run)
+
+    def undirected(ring: Column) -> Column:
+        return F.transform(F.slice(ring, 2, F.size(ring)), lambda end, at: F.sort_array(F.array(ring[at], end)))
+
+    edges = F.transform(_column(geom)["pieces"], lambda piece: F.sort_array(F.flatten(F.transform(piece, undirected))))
+    return geometry("polygon", F.transform(edges, once_drawn))
+
+
 def total(values: Column) -> Column:
     """The sum of an array of numbers."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -58,7 +58,7 @@ def _by_extract(features: DataFrame, areas: DataFrame, options: ExportOptions) -
     if index.is_empty:
         log.warning("no boundary with an area matches, so the export is empty")
     rows = _candidates(spatial_join.within_bounds(features, index).drop("bbox"), options)
-    return layers.union_datasets(spatial_join.join_areas(rows, index))
+    return layers.union_datasets(spatial_join.join_areas_as_drawn(rows, index))
 
 
 def extract_area(

@@ -111,6 +111,16 @@ def join_areas(features: DataFrame, index: AreaIndex, keep_touching: bool = Fals
     return kept.drop("shares_area", "n_inside")
 
 
+def join_areas_as_drawn(features: DataFrame, index: AreaIndex) -> DataFrame:
+    """Like :func:`join_areas`, for polygons that need not be valid: a spike that reaches into an area shares none."""
+    if index.radius:
+        return join_areas(features, index)
+    is_suspect = (F.col("geom_layer") == "polygon") & geometry.revisits_a_vertex()
+    tidied = features.withColumn("drawn", F.when(is_suspect, F.col("geom")))
+    tidied = tidied.withColumn("geom", F.when(F.isnull("drawn"), F.col("geom")).otherwise(geometry.without_spikes()))
+    return join_areas(tidied, index).withColumn("geom", F.coalesce("drawn", "geom")).drop("drawn")
+
+
 def outside_areas(features: DataFrame, index: AreaIndex) -> DataFrame:
     """The rows that :func:`join_areas` gives to no area. Most are ruled out in place, by their first vertex."""
     probed = features.withColumns({"at": geometry.first_vertex(), "cell_size": index.cell_size})

@@ -141,7 +141,7 @@ def faces(shapes: list[Shape], west: float, east: float):
 
 
 def shares_area(a: Shape, b: Shape) -> bool:
-    if not any(_contacts(a, b)):
+    if not any(_contacts(a, b)) and any(ring_area(piece[0]) for piece in a.pieces):
         return meets(a, b)
     return any(len(inside) == 2 for _, inside in faces([a, b], max(a.box[0], b.box[0]), min(a.box[2], b.box[2])))
 
