@@ -1,8 +1,9 @@
 """From raw documents to a tokenised training mix: filter, deduplicate, redact, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works on all that the
-stage before it kept. All but the last return the columns that they were given. Null texts count as empty, null and
-repeated ids are carried along, and an empty table passes through every stage.
+stage before it kept. All but the last return the columns that they were given. Texts of any length are read
+whole, null texts count as empty, null and repeated ids are carried along, repeated rows are copies like any others,
+extra columns of any name stay as they are, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from mapslice.llm import jaccard_join, mixing, queries, secret_scan, toxicity
 from mapslice.llm.tables import read_documents
-from mapslice.runtime import stage
+from mapslice.runtime import staging_path, staging_scope
+from mapslice.sinks.tables import write_table
 
 
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
@@ -61,5 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
     docs = read_documents(spark, sf_dir)
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
+        path = staging_path(spark, name)
+        with staging_scope(spark):
+            docs = write_table(step(spark, docs, sf_dir), path)
     return docs
