@@ -143,7 +143,16 @@ def audit_way_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def repair_invalid_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas whose outlines cross or touch, redrawn as valid polygons and given as WKT."""
-    nodes, ways, relations = read_elements(spark, data_dir)
+    return _repairs(*read_elements(spark, data_dir))
+
+
+@query
+def repair_traced_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the roughly traced areas, where most outlines need it."""
+    return _repairs(*read_elements(spark, data_dir, "traced"))
+
+
+def _repairs(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
     repaired = repair.repaired_shapes(ways, relations, stage(assemble.way_paths(ways, nodes), "way-paths"))
     return repaired.select(
         "dataset",

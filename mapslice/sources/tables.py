@@ -27,7 +27,11 @@ SCHEMAS = {
         f"boundary_id bigint, area_level string, name string, country string, the_geom array<{schema.GEOM_TYPE}>"
     ),
     "tagsets": "tagset string, body string",
-    **{f"map_{kind}s": schema.ddl(schema.element_fields(kind)) for kind in schema.ELEMENT_TYPES},
+    **{
+        f"{origin}_{kind}s": schema.ddl(schema.element_fields(kind))
+        for origin in ("map", "traced")
+        for kind in schema.ELEMENT_TYPES
+    },
     **{f"layer_{layer}s": schema.ddl(schema.layer_fields(layer)) for layer in schema.LAYERS},
 }
 
@@ -40,8 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[schema.one_of(name, SCHEMAS, "table")]).parquet(table_path(data_dir, name))
 
 
-def read_elements(spark: SparkSession, data_dir: str) -> Elements:
-    return Elements(*(read_table(spark, data_dir, f"map_{kind}s") for kind in schema.ELEMENT_TYPES))
+def read_elements(spark: SparkSession, data_dir: str, origin: str = "map") -> Elements:
+    """The raw elements of the mirrors (``map``), or of the roughly ``traced`` areas."""
+    return Elements(*(read_table(spark, data_dir, f"{origin}_{kind}s") for kind in schema.ELEMENT_TYPES))
 
 
 def read_layer(spark: SparkSession, data_dir: str, layer: str, datasets=None) -> DataFrame:

@@ -218,9 +218,10 @@ class Tables:
             name for name, rules in self.tagsets.items() if rules and passes(rules[row.layer], row.tags, as_documented)
         ]
 
-    def datasets(self, changes=()) -> dict[str, Dataset]:
+    def datasets(self, changes=(), origin: str = "map") -> dict[str, Dataset]:
         found = defaultdict(Dataset)
-        stored = [{**row, "element_type": kind} for kind in schema.ELEMENT_TYPES for row in self.read(f"map_{kind}s")]
+        tables = {kind: self.read(f"{origin}_{kind}s") for kind in schema.ELEMENT_TYPES}
+        stored = [{**row, "element_type": kind} for kind, rows in tables.items() for row in rows]
         for row in (*stored, *changes):
             found[row["dataset"]].apply([row])
         return found

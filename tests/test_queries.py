@@ -26,7 +26,9 @@ QUERIES = catalog()
 def folder(request, spark, tmp_path_factory) -> str:
     if request.param == "sample":
         return request.getfixturevalue("data_dir")
-    return write_tables(tmp_path_factory.mktemp("dirty"), **DirtyMap(seed=11).tables())
+    tables = DirtyMap(seed=11).tables()
+    traced = {f"traced_{kind}s": tables[f"map_{kind}s"] for kind in schema.ELEMENT_TYPES}
+    return write_tables(tmp_path_factory.mktemp("dirty"), **tables, **traced)
 
 
 @pytest.fixture(scope="module")
@@ -134,12 +136,13 @@ def test_road_surface_model_is_no_worse_than_the_share_of_its_class(expected, re
     assert fmean((chance - is_paved) ** 2 for _, is_paved, chance in tested) <= baseline + 0.01
 
 
-@of_query("repair_invalid_polygons")
-def test_repaired_polygons_are_valid_and_include_every_self_crossing_one(expected, result):
+@pytest.mark.parametrize("name, origin", [("repair_invalid_polygons", "map"), ("repair_traced_polygons", "traced")])
+def test_repaired_polygons_are_valid_and_include_every_self_crossing_one(expected, result, origin):
     rows = list(result.to_pandas().itertuples())
     crossing = {
-        (dataset, osm_id)
-        for (dataset, layer, osm_id), feature in expected.tables.built.items()
+        (name, osm_id)
+        for name, dataset in expected.tables.datasets(origin=origin).items()
+        for (layer, osm_id), feature in dataset.features().items()
         if layer == "polygon" and any(map(planar.crosses_itself, (*feature.rings, *feature.holes)))
     }
     assert crossing and crossing <= {(row.dataset, row.osm_id) for row in rows}
