@@ -12,7 +12,7 @@ from mapslice.llm.columns import look_up, number_ties, spare_name, whole_text
 from mapslice.runtime import stage, stage_lookup, stage_measured
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_BAND_BITS = 14
+_BAND_BITS = (8, 16, 64)
 
 
 def word_count() -> Column:
@@ -51,7 +51,8 @@ def plan_mix(
         planned = planned.withColumn(number, F.lit(1))
     else:
         at_cut = draw.eqNullSafe(cut["draw"])
-        planned = planned.where(~at_cut).withColumn(number, F.lit(1)).union(number_ties(planned.where(at_cut), draw, number))
+        tied = number_ties(planned.where(at_cut), draw, number)
+        planned = planned.where(~at_cut).withColumn(number, F.lit(1)).union(tied)
     once_more = (draw < cut["draw"]) | ((draw == cut["draw"]) & (F.col(number) <= cut["n_taken"]))
     return planned.withColumns(
         {
@@ -99,28 +100,19 @@ def _fill_targets(draws: DataFrame, weights: DataFrame, budget_share: float, max
 def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source ``key``: the ``draw`` at which the fractional epoch ends, its ``n_rows`` and how many are taken.
 
-    Running totals go first over bands of draws and then over the draws of one band, never over a whole source.
+    The draws are searched by their leading bits, a few more in each step, so no running total spans a whole source.
     """
-    banded = draws.withColumn("band", F.shiftright("draw", 64 - _BAND_BITS))
-    bands = banded.groupBy("source", "band").agg(F.sum("size").alias("words"))
-    last_bands = _where_words_run_out(look_up(bands, F.col("source"), targets.where("left > 0"), "wanted"), "band")
-    last_bands = stage_lookup(last_bands.select("key", "band", "left"), "bands", F.octet_length("key"))
-    within = (
-        look_up(banded, F.col("source"), last_bands, "wanted")
-        .where("band = wanted.band")
-        .groupBy("source", "draw", "wanted")
-        .agg(F.sum("size").alias("words"), F.count("*").alias("n_rows"))
-    )
-    return _where_words_run_out(within, "draw").selectExpr(
-        "key", "draw", "n_rows", "CAST(round(left / words * n_rows) AS bigint) AS n_taken"
-    )
-
-
-def _where_words_run_out(rows: DataFrame, order: str) -> DataFrame:
-    """Each source's row in which the running ``words`` reach ``wanted.left``, with what is ``left`` at its start."""
-    before = F.sum("words").over(Window.partitionBy("source").orderBy(order)) - F.col("words")
-    return (
-        rows.withColumn("left", F.col("wanted.left") - before)
-        .where("left > 0 AND left <= words")
-        .withColumnRenamed("source", "key")
-    )
+    wanted, outer_band = targets.where("left > 0").selectExpr("key", "left", "0 AS band"), F.lit(0)
+    before = F.sum("words").over(Window.partitionBy("key").orderBy("band")) - F.col("words")
+    for n_bits in _BAND_BITS:
+        band = F.shiftright("draw", 64 - n_bits)
+        wanted = (
+            look_up(draws, F.col("source"), stage_lookup(wanted, "bands", F.octet_length("key")), "wanted")
+            .where(outer_band == F.col("wanted.band"))
+            .groupBy(F.col("source").alias("key"), F.col("wanted.left").alias("left"), band.alias("band"))
+            .agg(F.sum("size").alias("words"), F.count("*").alias("n_rows"))
+            .withColumn("left", F.col("left") - before)
+            .where("left > 0 AND left <= words")
+        )
+        outer_band = band
+    return wanted.selectExpr("key", "band AS draw", "n_rows", "CAST(round(left / words * n_rows) AS bigint) AS n_taken")
