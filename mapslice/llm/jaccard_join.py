@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from mapslice.kernels.arrays import offsets, ranges
 from mapslice.llm.columns import look_up, spare_name
-from mapslice.llm.set_join import SetJoin, exact_threshold, row_identity, similarity_classes
+from mapslice.llm.set_join import (
+    WITNESSES,
+    Postings,
+    SetJoin,
+    element_postings,
+    exact_threshold,
+    row_identity,
+    similarity_classes,
+)
 from mapslice.llm.words import as_sets, hash_sequences, spaced_words
 from mapslice.runtime import stage_keys
 
@@ -62,8 +70,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n_words: int =
     """
     classes = _classes(docs, threshold, n_words).where("size > 0")
     surplus = classes.groupBy(F.col("row").alias("key"), F.expr("row = first AS is_first")).count()
-    name = spare_name(docs, "surplus")
-    marked = look_up(docs, row_identity(), surplus := stage_keys(surplus.where("count > 1 OR NOT is_first"), "surplus"), name)
+    surplus, name = stage_keys(surplus.where("count > 1 OR NOT is_first"), "surplus"), spare_name(docs, "surplus")
+    marked = look_up(docs, row_identity(), surplus, name)
     kept = marked.where(F.col(name).isNull())
     if not surplus.where("is_first").isEmpty():
         kept = kept.union(marked.where(F.col(name)["is_first"]).dropDuplicates([name]))
@@ -75,9 +83,11 @@ def _classes(
 ) -> DataFrame:
     exact = exact_threshold(threshold)
 
-    def postings_of(nodes: DataFrame) -> DataFrame:
+    def postings_of(nodes: DataFrame) -> Postings:
         least_large = choose_boundary(nodes, exact) if boundary is None else boundary
-        return _subset_postings(nodes, exact, least_large).union(_list_postings(nodes, exact, least_large))
+        lists, n_shared = _list_postings(nodes, exact, least_large)
+        n_shared = F.when(F.col("size") < least_large, 1).otherwise(n_shared)
+        return Postings(lists.union(_subset_postings(nodes, exact, least_large)), n_shared)
 
     return similarity_classes(docs, SetJoin(exact, partial(shingle_sets, n_words=n_words), postings_of), count_links)
 
@@ -87,8 +97,8 @@ def choose_boundary(nodes: DataFrame, threshold: Fraction) -> int:
     by_size = nodes.where(F.col("size") < _LARGEST_BOUNDARY).groupBy("size").agg(F.count("*"), F.sum("crowding"))
     best_saving, saving, boundary = 0.0, 0.0, 1
     for size, n_sets, list_entries in sorted(by_size.collect()):
-        n_lists = size - math.ceil(size * threshold) + 1
-        n_subsets = max(1, math.comb(min(size, n_lists + 1), 2))
+        spare = size - math.ceil(size * threshold)
+        n_lists, n_subsets = min(size, spare + WITNESSES), max(1, math.comb(min(size, spare + 2), 2))
         saving += n_sets * (n_lists - n_subsets) + list_entries / _ENTRIES_PER_POSTING
         if saving >= best_saving:
             best_saving, boundary = saving, size + 1
@@ -96,23 +106,21 @@ def choose_boundary(nodes: DataFrame, threshold: Fraction) -> int:
 
 
 def _subset_postings(nodes: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
-    """Small sets under each two elements of their prefix, and under single ones if one shared element can be enough."""
+    """Small sets under each two elements that can be the first shared, or under single ones if one can be enough."""
     top, bottom = threshold.as_integer_ratio()
     return (
         nodes.where(F.col("size") < boundary)
         .selectExpr("id", "size", "n_rare", "prefix", "posexplode(prefix) AS (j, second)")
         .selectExpr("*", f"posexplode(slice(prefix, 1, IF(size * {top} <= {bottom}, j + 1, j))) AS (i, element)")
-        .selectExpr("xxhash64(element, second) AS key", "id", "size", "size - j + IF(i < j, 1, 0) AS room", "i >= n_rare AS common")
+        .withColumns({"key": F.xxhash64("element", "second"), "room": F.expr("size - j + IF(i < j, 1, 0)")})
+        .where(f"room * {bottom} >= size * {top}")
+        .selectExpr("key", "id", "size", "room", "i >= n_rare AS common")
     )
 
 
-def _list_postings(nodes: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
+def _list_postings(nodes: DataFrame, threshold: Fraction, boundary: int) -> Postings:
     """Large sets under each element of their prefix, and small sets only where a large one can still find them."""
     top, bottom = threshold.as_integer_ratio()
-    return (
-        nodes.where(F.col("size") >= math.ceil(boundary * threshold))
-        .selectExpr("id", "size", "n_rare", "posexplode(prefix) AS (i, key)")
-        .selectExpr("key", "id", "size", "size - i AS room", "i >= n_rare AS common")
-        .where(f"room * {bottom} >= size * {top}")
-        .where(f"size >= {boundary} OR room * {top + bottom} >= (size + {boundary}) * {top}")
-    )
+    rows, n_shared = element_postings(nodes.where(F.col("size") >= math.ceil(boundary * threshold)), threshold)
+    reaches_large = f"room * {top + bottom} >= (size + {boundary}) * {top}"
+    return Postings(rows.where(f"size >= {boundary} OR {reaches_large}"), n_shared)

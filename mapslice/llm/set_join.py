@@ -16,6 +16,7 @@ Elements are 64-bit hashes. Only the texts of candidates are shuffled.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,26 +44,37 @@ from mapslice.llm.linking import (
 from mapslice.runtime import shuffled, sized_keys, stage, stage_counted, stage_keys
 
 SKETCH_SETTING = "spark.mapslice.llm.sketchBits"
+WITNESSES = 3  # In a large corpus, unrelated texts often share one rare element, but hardly ever three.
 _DEFAULT_SKETCH_BITS = 22
 _SKETCH_SLICES = 1024
 _TYPICAL_SET = 600
 _SHORT_LIST = 32
 
 
+class Postings(NamedTuple):
+    """Rows of ``(key, id, size, room, common)``, and by ``size`` how many keys a set has in common with any partner.
+
+    ``room`` is the largest overlap for which the posting can be one of those, and it is ``common`` if none of its
+    elements is rare.
+    """
+
+    rows: DataFrame
+    n_shared: Column
+
+
 @dataclass(frozen=True)
 class SetJoin:
     """One kind of set and its signature scheme.
 
     :param sets_of: texts to sorted lists of distinct 64-bit elements.
-    :param postings_of: nodes ``(id, size, prefix, n_rare, crowding)`` to postings ``(key, id, size, room, common)``.
-        The prefix has one element more than is needed for similar sets to share one. Its first ``n_rare`` elements are
-        on lists of bounded length, and ``crowding`` estimates the total length of its lists. A posting's ``room`` is
-        the largest overlap that can begin with it, and it is ``common`` if it is made of no rare element.
+    :param postings_of: nodes ``(id, size, prefix, n_rare, crowding)`` to their postings. The prefixes of similar sets
+        hold the first ``WITNESSES`` elements that they share. The first ``n_rare`` of a prefix are on lists of bounded
+        length, and ``crowding`` estimates the total length of its lists.
     """
 
     threshold: Fraction
     sets_of: Callable[[pa.Array], pa.Array]
-    postings_of: Callable[[DataFrame], DataFrame]
+    postings_of: Callable[[DataFrame], Postings]
 
 
 def exact_threshold(threshold: float) -> Fraction:
@@ -72,6 +84,15 @@ def exact_threshold(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def element_postings(nodes: DataFrame, threshold: Fraction) -> Postings:
+    """Plain inverted lists: each set under each element of its prefix."""
+    top, bottom = threshold.as_integer_ratio()
+    rows = nodes.selectExpr("id", "size", "n_rare", "posexplode(prefix) AS (i, key)").selectExpr(
+        "key", "id", "size", f"size - greatest(i + 1 - {WITNESSES}, 0) AS room", "i >= n_rare AS common"
+    )
+    return Postings(rows, F.expr(f"least((size * {top} + {bottom - 1}) DIV {bottom}, {WITNESSES})"))
+
+
 def row_identity() -> Column:
     """Tells apart, and orders, all documents but repeated rows: by id with null last, then by a hash of the text."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
@@ -86,7 +107,7 @@ def similarity_classes(docs: DataFrame, join: SetJoin, count_links: bool = False
     texts = docs.select(row_identity().alias("row"), whole_text().alias("text"))
     rows, sketch = _survey(texts, join)
     nodes = _nodes(texts, join, sketch)
-    links = _links(texts, nodes, _useful_postings(join.postings_of(nodes), join.threshold), join, count_links)
+    links = _links(texts, nodes, join, count_links)
     classed = look_up(rows, F.col("key"), resolve_classes(nodes, links), "class")
     counted = ["coalesce(class.n_links, 0) AS n_links"] if count_links else []
     return classed.selectExpr("row", "size", "coalesce(class.first, row) AS first", *counted)
@@ -155,7 +176,7 @@ def _nodes(texts: DataFrame, join: SetJoin, sketch: np.ndarray) -> DataFrame:
             for one_set in split(ranked, sizes):
                 one_set.sort()
             least_overlap = -(-sizes * join.threshold.numerator // join.threshold.denominator)
-            lengths = np.minimum(sizes, sizes - least_overlap + 2)
+            lengths = np.minimum(sizes, sizes - least_overlap + WITNESSES)
             counts, places = np.divmod(ranked[ranges(offsets(sizes)[:-1], lengths)], 1 << 32)
             prefix = {
                 "prefix": nest(pa.array(elements[places]), lengths),
@@ -191,64 +212,64 @@ def _useful_postings(postings: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _units(postings: DataFrame) -> DataFrame:
     """Each candidate's ``unit``: the longest list of anything that it shares a list with."""
-    longest = F.max("list").alias("list")
+    longest, listed = F.max("list").alias("list"), postings.select("key", "id")
     own = stage_keys(postings.groupBy("id").agg(longest), "lists")
-    near = stage_keys(postings.drop("list").join(own, "id").groupBy("key").agg(longest), "lists")
-    return (
-        postings.drop("list")
-        .join(near, "key")
-        .groupBy("id", "size")
-        .agg(F.max("list")["key"].alias("unit"), F.max("reach").alias("reach"))
-    )
+    near = listed.join(own, "id").groupBy("key").agg(longest)
+    return listed.join(shuffled(near), "key").groupBy("id").agg(F.max("list")["key"].alias("unit"))
 
 
-def _links(texts: DataFrame, nodes: DataFrame, postings: DataFrame, join: SetJoin, count_links: bool) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, join: SetJoin, count_links: bool) -> DataFrame:
+    postings, n_shared = join.postings_of(nodes)
+    postings = _useful_postings(postings, join.threshold)
     units = stage_keys(_units(postings), "units")
-    wanted = stage_keys(nodes.join(units, "id", "left_semi").selectExpr("first AS row", "id", "weight"), "wanted")
-    candidates = stage(texts.join(wanted, "row").drop("row").dropDuplicates(["id"]), "candidates")
+    meetings = _meetings(postings.join(units, "id").withColumn("settled", F.lit(False)), n_shared)
+    wanted = nodes.join(shuffled(meetings), "id", "left_semi").selectExpr("first AS row", "id", "weight")
+    candidates = stage(texts.join(stage_keys(wanted, "wanted"), "row").drop("row").dropDuplicates(["id"]), "candidates")
     load = F.greatest(F.col("size") / _TYPICAL_SET, F.lit(1))
 
     def compared(tiled: DataFrame) -> DataFrame:
         seated = candidates.join(stage_keys(tiled.select("id", "tile", "side"), "tiles"), "id")
-        links = map_tiles(seated, lambda rows, tiles: _compare(rows, tiles, join), LINK_FIELDS)
-        return stage(links, "links")
+        return stage(map_tiles(seated, lambda rows, tiles: _compare(rows, tiles, join), LINK_FIELDS), "links")
 
-    # The pivot is the member with the least of its own, which is likely to be the text that the others were made from.
-    crowds = units.groupBy("unit").agg(
-        blocks_needed(texts.sparkSession, load).alias("n_blocks"),
-        F.expr("max_by(id, (reach / size, id)) AS pivot"),
+    # The pivot is the member with the least of its own, which is likely the text that the others were made from.
+    members = meetings.where(F.col("side") == WITHIN)
+    crowds = members.groupBy("group").agg(
+        blocks_needed(texts.sparkSession, load).alias("n_blocks"), F.expr("max_by(id, (reach / size, id)) AS pivot")
     )
     crowds, n_crowds = (None, 0) if count_links else stage_counted(crowds.where("n_blocks > 1"), "crowds")
-    first_links, placed = None, units.selectExpr("id", "unit", "false AS settled")
-    if n_crowds:
-        crowds = sized_keys(crowds, n_crowds)
-        first_links = compared(_blocks_with_pivots(units.join(crowds, "unit")))
-        settled = first_links.join(crowds, F.col("a") == F.col("pivot"), "left_semi").selectExpr("b AS id").distinct()
-        placed = units.join(stage_keys(settled.selectExpr("id", "true AS settled"), "settled"), "id", "left")
-        placed = stage_keys(placed.selectExpr("id", "xxhash64(unit, settled) AS unit", "settled <=> true AS settled"), "units")
-    links = compared(deal_into_tiles(_meetings(postings.join(placed, "id")), load))
-    return links if first_links is None else links.union(first_links)
+    if not n_crowds:
+        return compared(deal_into_tiles(meetings, load))
+
+    crowds = sized_keys(crowds, n_crowds)
+    first_links = compared(_blocks_with_pivots(members.join(crowds, "group")))
+    with_pivot = first_links.join(crowds, F.col("a") == F.col("pivot"), "left_semi")
+    settled = stage_keys(with_pivot.selectExpr("b AS id", "true AS settled").distinct(), "settled")
+    placed = postings.join(units, "id").join(settled, "id", "left").fillna({"settled": False})
+    meetings = _meetings(placed.withColumn("unit", F.xxhash64("unit", "settled")), n_shared)
+    return first_links.union(compared(deal_into_tiles(meetings, load)))
 
 
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
     """Deal each crowd's members into blocks, and put its pivot first in every block."""
     blocks = "IF(id = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
     return members.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
-        "id", "xxhash64(unit, block) AS tile", f"IF(id = pivot, {PIVOT}, {WITHIN}) AS side"
+        "id", "xxhash64(group, block) AS tile", f"IF(id = pivot, {PIVOT}, {WITHIN}) AS side"
     )
 
 
-def _meetings(postings: DataFrame) -> DataFrame:
-    """``(id, size, group, side)``: a group for each two units, or one, that holds their members with lists in common."""
+def _meetings(postings: DataFrame, n_shared: Column) -> DataFrame:
+    """``(id, size, reach, group, side)``: for each two units, or one, the members with enough lists in common."""
     others = postings.groupBy("key", F.col("unit").alias("other")).agg(
         F.count("*").alias("n"), F.min("size").alias("low"), F.max("reach").alias("high")
     )
-    side = f"CASE WHEN unit < other THEN {LEFT} WHEN unit > other THEN {RIGHT} ELSE {WITHIN} END"
+    group = F.expr("xxhash64(least(unit, other), greatest(unit, other)) AS group")
+    side = F.expr(f"CASE WHEN unit < other THEN {LEFT} WHEN unit > other THEN {RIGHT} ELSE {WITHIN} END AS side")
     return stage(
-        postings.join(stage_keys(others, "lists"), "key")
+        postings.join(shuffled(others), "key")
         .where("reach >= low AND size <= high AND (unit != other OR (n > 1 AND NOT settled))")
-        .selectExpr("id", "size", "xxhash64(least(unit, other), greatest(unit, other)) AS group", f"{side} AS side")
-        .distinct(),
+        .groupBy("id", "size", group, side)
+        .agg(F.max("reach").alias("reach"), F.count("*").alias("n_lists"))
+        .where(F.col("n_lists") >= n_shared),
         "meetings",
     )
 

@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mapslice.kernels.arrays import offsets, owners, split, struct_of, unnest
 from mapslice.llm.batches import text_function
 from mapslice.llm.columns import with_fields
-from mapslice.llm.set_join import SetJoin, exact_threshold, similarity_classes
+from mapslice.llm.set_join import Postings, SetJoin, element_postings, exact_threshold, similarity_classes
 from mapslice.llm.words import as_sets, hash_sequences, hash_strings, hashes_before, plain_words
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
@@ -96,13 +97,15 @@ def _as_hex(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([signatures.astype(">i8").tobytes().hex() for signatures in sets], pa.string())
 
 
-def fingerprint(docs: DataFrame, versions: tuple[str, ...] = (), floor: float = 0.0, spots: Spots = Spots()) -> DataFrame:
+def fingerprint(
+    docs: DataFrame, versions: tuple[str, ...] = (), floor: float = 0.0, spots: Spots = Spots()
+) -> DataFrame:
     """Add the ``fingerprint`` of ``text``, 16 hex digits per signature, without a shuffle.
 
     For each further text column ``x`` named in ``versions``, add ``x_fingerprint`` and ``near_x``, the
     :func:`pruned_jaccard` of the two. Null counts as the empty text, whose fingerprint is empty. Rows are taken one by
-    one, whatever their ids, so equal texts have equal fingerprints, repeated rows stay repeated and an empty table stays
-    empty. Input columns with the result's names are replaced.
+    one, whatever their ids, so equal texts have equal fingerprints, repeated rows stay repeated and an empty table
+    stays empty. Input columns with the result's names are replaced.
     """
 
     def compare(texts: pa.Array, *others: pa.Array) -> pa.Array:
@@ -121,23 +124,19 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Sp
     """``(doc_id, n_signatures, class_id)`` per row: the least id reachable by fingerprints at least so alike.
 
     Fingerprints are partitioned by length, so that only those of one partition or of two neighbouring ones can be alike
-    enough, and each is listed only under its rarest signatures. The result is exact. Empty texts link with nothing, each
-    row is a document of its own, and a null id names a class only if all its ids are null.
+    enough, and each is listed only under its rarest signatures. The result is exact. Empty texts link with nothing,
+    each row is a document of its own, and a null id names a class only if all its ids are null.
     """
     exact = exact_threshold(threshold)
     classes = similarity_classes(docs, SetJoin(exact, spots.signatures, lambda nodes: _by_length(nodes, exact)))
     return classes.selectExpr("row.doc_id", "size AS n_signatures", "first.doc_id AS class_id")
 
 
-def _by_length(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+def _by_length(nodes: DataFrame, threshold: Fraction) -> Postings:
     """Post each signature in its set's own length partition, and in the next if a partner from there is possible."""
     top, bottom = threshold.as_integer_ratio()
-    step = math.log(max(2.0, 1.01 / threshold))
-    own, farthest = (f"floor(ln({n}) / {step})" for n in ("size", f"greatest(size, room * {top + bottom} DIV {top} - size)"))
-    return (
-        nodes.selectExpr("id", "size", "n_rare", "posexplode(prefix) AS (i, signature)")
-        .selectExpr("signature", "id", "size", "size - i AS room", "i >= n_rare AS common")
-        .where(f"room * {bottom} >= size * {top}")
-        .selectExpr("*", f"explode(sequence({own}, {farthest})) AS length_partition")
-        .selectExpr("xxhash64(length_partition, signature) AS key", "id", "size", "room", "common")
-    )
+    step, longest_partner = math.log(max(2.0, 1.01 / threshold)), f"room * {top + bottom} DIV {top} - size"
+    own, farthest = (f"floor(ln({length}) / {step})" for length in ("size", f"greatest(size, {longest_partner})"))
+    rows, n_shared = element_postings(nodes, threshold)
+    rows = rows.selectExpr("*", f"explode(sequence({own}, {farthest})) AS length_partition")
+    return Postings(rows.withColumn("key", F.xxhash64("length_partition", "key")), n_shared)

@@ -50,7 +50,7 @@ def test_settling_crowds_first_loses_no_link_even_without_broadcasts(spark, sett
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, settings, monkeypatch):
     settings({BLOCK_SETTING: "50"})
     seated, map_tiles = [], set_join.map_tiles
-    monkeypatch.setattr(set_join, "map_tiles", lambda seats, *rest: seated.append(seats.count()) or map_tiles(seats, *rest))
+    monkeypatch.setattr(set_join, "map_tiles", lambda *given: seated.append(given[0].count()) or map_tiles(*given))
     base = prose(5, 200)
     found = jaccard_components(documents(spark, [(n, edited(base, n, 1 + n % 3)) for n in range(3000)]))
     assert {row.component_id for row in found.collect()} == {0}
@@ -62,7 +62,7 @@ def test_the_boundary_follows_the_cost_of_lists(spark):
         sizes = [(size, 100_000 if size <= crowded_up_to else 0) for size in range(1, 200)]
         return choose_boundary(literal_table(spark, sizes, "size bigint, crowding bigint"), Fraction(4, 5))
 
-    assert (boundary(0), boundary(40)) == (5, 41)
+    assert (boundary(0), boundary(40)) == (10, 41)
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -79,4 +79,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_corpus(spark, data_dir):
-    assert_same_rows(queries.ngram_jaccard_join(spark, data_dir), run_sql(sql.statement("ngram_jaccard_join"), data_dir))
+    wanted = run_sql(sql.statement("ngram_jaccard_join"), data_dir)
+    assert_same_rows(queries.ngram_jaccard_join(spark, data_dir), wanted)
