@@ -222,7 +222,7 @@ def _links(texts: DataFrame, nodes: DataFrame, join: SetJoin, count_links: bool)
     postings, n_shared = join.postings_of(nodes)
     postings = _useful_postings(postings, join.threshold)
     units = stage_keys(_units(postings), "units")
-    meetings = _meetings(postings.join(units, "id").withColumn("settled", F.lit(False)), n_shared)
+    meetings = _meetings(postings.join(units, "id"), n_shared)
     wanted = nodes.join(shuffled(meetings), "id", "left_semi").selectExpr("first AS row", "id", "weight")
     candidates = stage(texts.join(stage_keys(wanted, "wanted"), "row").drop("row").dropDuplicates(["id"]), "candidates")
     load = F.greatest(F.col("size") / _TYPICAL_SET, F.lit(1))
@@ -242,11 +242,19 @@ def _links(texts: DataFrame, nodes: DataFrame, join: SetJoin, count_links: bool)
 
     crowds = sized_keys(crowds, n_crowds)
     first_links = compared(_blocks_with_pivots(members.join(crowds, "group")))
-    with_pivot = first_links.join(crowds, F.col("a") == F.col("pivot"), "left_semi")
-    settled = stage_keys(with_pivot.selectExpr("b AS id", "true AS settled").distinct(), "settled")
-    placed = postings.join(units, "id").join(settled, "id", "left").fillna({"settled": False})
-    meetings = _meetings(placed.withColumn("unit", F.xxhash64("unit", "settled")), n_shared)
-    return first_links.union(compared(deal_into_tiles(meetings, load)))
+    settled = first_links.join(crowds, F.col("a") == F.col("pivot")).selectExpr("b AS id", "group")
+    return first_links.union(compared(deal_into_tiles(_still_open(meetings, settled.distinct()), load)))
+
+
+def _still_open(meetings: DataFrame, settled: DataFrame) -> DataFrame:
+    """The meetings less those between two members ``(id, group)`` that are already known to be connected."""
+    settled = stage_keys(settled.withColumn("settled", F.lit(True)), "settled")
+    marked = meetings.join(settled, ["id", "group"], "left")
+    mixed = marked.groupBy("group").agg(F.expr("count(settled) BETWEEN 1 AND count(*) - 1 AS is_mixed"))
+    across = marked.join(stage_keys(mixed.where("is_mixed"), "mixed"), "group", "left_semi").withColumns(
+        {"group": F.xxhash64("group"), "side": F.when(F.col("settled"), LEFT).otherwise(RIGHT)}
+    )
+    return marked.where("settled IS NULL").unionByName(across)
 
 
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
@@ -266,7 +274,7 @@ def _meetings(postings: DataFrame, n_shared: Column) -> DataFrame:
     side = F.expr(f"CASE WHEN unit < other THEN {LEFT} WHEN unit > other THEN {RIGHT} ELSE {WITHIN} END AS side")
     return stage(
         postings.join(shuffled(others), "key")
-        .where("reach >= low AND size <= high AND (unit != other OR (n > 1 AND NOT settled))")
+        .where("reach >= low AND size <= high AND (unit != other OR n > 1)")
         .groupBy("id", "size", group, side)
         .agg(F.max("reach").alias("reach"), F.count("*").alias("n_lists"))
         .where(F.col("n_lists") >= n_shared),
