@@ -5,6 +5,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,8 @@ class Mirror:
             counts = {f"{layer}s": F.count_if(F.col("geom_layer") == layer) for layer in schema.LAYERS}
             shapes, n_rows = stage_measured(shapes, "shapes", **counts)
             n_ranges.update({table: math.ceil(count / _FEATURES_PER_FILE) for table, count in n_rows.items()})
+            # Elements are ranged by id, so that later diffs can skip files. They grow in step with the features.
+            n_ranges.update(dict.fromkeys(("nodes", "ways"), math.ceil(sum(n_rows.values()) / _FEATURES_PER_FILE)))
             return assemble.feature_tables(shapes)
 
         raw, built = run_together(self.spark, [element_tables, feature_tables if self.with_features else dict])
@@ -198,9 +201,8 @@ class Mirror:
 
     def row_counts(self, datasets: Collection[str]) -> DataFrame:
         """``n_<table>`` for each of the given datasets, counted from the stored files."""
-        stored = [
-            self.store.read(name, datasets).selectExpr("dataset", f"'{name}' AS name") for name in self.store.tables
-        ]
+        tables = run_together(self.spark, [partial(self.store.read, name, datasets) for name in self.store.tables])
+        stored = [rows.selectExpr("dataset", f"'{name}' AS name") for name, rows in zip(self.store.tables, tables)]
         listed = literal_table(self.spark, zip(datasets), "dataset string")
         counts = [F.expr(f"count_if(name = '{name}') AS n_{name}") for name in self.store.tables]
         return union_all([*stored, listed]).groupBy("dataset").agg(*counts)

@@ -167,13 +167,13 @@ def cut_country_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def compact_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the layers, compact them dataset by dataset, and list the rows that come back."""
+    """Store the layers, compact one dataset alone and then the others, and list the rows that come back."""
     layers = {f"{layer}s": read_layer(spark, data_dir, layer) for layer in schema.LAYERS}
     store = Store(spark, new_folder(spark, "layers"), {table: FEATURE_TABLES[table] for table in layers})
     datasets = datasets_in(union_all(rows.select("dataset") for rows in layers.values()))
     store.replace(layers, dict.fromkeys(datasets, {}))
-    for dataset, progress in store.progress().items():
-        store.compact({dataset: progress})
+    for some in (datasets[:1], datasets[1:]):
+        store.compact(dict.fromkeys(some, {}))
     store.reclaim()
     stored = stack_layers({layer: store.read(f"{layer}s") for layer in schema.LAYERS})
     return stored.select("dataset", "geom_layer", "osm_id", "name", "z_order", n_tags(stored), geometry.n_vertices())

@@ -33,6 +33,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# On one machine, listing folders in place is quicker than starting a job for it.
+_LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
 
 _lock = threading.Lock()
 _local_folders: dict[str, str] = {}
@@ -52,12 +54,16 @@ def build_session(app_name: str = "mapslice", master: str | None = None, setting
             **(settings or {}),
         }
     )
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # A measured frame keeps its join hint when it is also used outside a join, which Spark would warn of each time.
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel("org.apache.spark.sql.catalyst.analysis.HintErrorLogger", log4j.Level.ERROR)
+    return tune(spark)
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the ``TUNING`` settings and task counts to suit its cores, unless it has set its own."""
-    _fill_in(spark, TUNING | task_settings(spark))
+    _fill_in(spark, TUNING | task_settings(spark) | (_LOCAL_TUNING if _is_local(spark) else {}))
     return spark
 
 
