@@ -83,13 +83,12 @@ def _fill_in(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in the settings that a session has not set, only for the length of the block."""
-    with _lock:
-        filled = _fill_in(spark, defaults)
-        try:
-            yield
-        finally:
-            for name in filled:
-                spark.conf.unset(name)
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -154,11 +153,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged within the block as soon as it ends, so that a long-running job leaves nothing behind."""
+    """Remove what is staged or shuffled within the block by its end, so that a long job leaves nothing behind."""
     folder = files.OwnFolder(shared_folder(spark), "mapslice-staging")
     token = _scoped_folder.set(folder)
     try:
-        yield
+        with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield
     finally:
         _scoped_folder.reset(token)
         folder.remove()

@@ -1,5 +1,6 @@
 """The change feed as a stream: a folder into which Parquet files of changes are written as diffs arrive."""
 
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_change_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every:
     State is kept in RocksDB unless the session asks for something else. The session itself is left as it was.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(spark, _STATE_SETTINGS | task_settings(spark)):
+    with _starting, default_settings(spark, _STATE_SETTINGS | task_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
