@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mapslice.kernels.arrays import offsets
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 2 << 20
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

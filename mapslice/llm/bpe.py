@@ -22,7 +22,7 @@ from mapslice.llm.columns import with_fields
 from mapslice.llm.vocabulary import Vocabulary
 
 _WORD_END_SHIFT = 0x200  # Moves a word's last letter beyond the byte alphabet, where word ends have own tokens.
-_REMEMBERED_PAIRS = 1 << 19
+_REMEMBERED_PAIRS, _REMEMBERED_WORDS = 1 << 19, 1 << 18
 _ENCODED = "token_ids array<int>, n_tokens bigint, ids_sha256 string"
 
 
@@ -102,7 +102,7 @@ class Encoder:
         self._pre_tokenizer, self._special_ids = vocabulary.pre_tokenizer, vocabulary.special_ids
         shift = _WORD_END_SHIFT if vocabulary.final_ids != vocabulary.inner_ids else 0
         self._as_final = {letter: chr(ord(letter) + shift) for letter in vocabulary.final_ids}
-        self._compatible = PairTable(len(vocabulary.tokens))
+        self._compatible, self._remembered = PairTable(len(vocabulary.tokens)), {}
         spellings = self._replay_merges(vocabulary)
         ids = {spelling: token for token, spelling in spellings.items()}
 
@@ -132,13 +132,15 @@ class Encoder:
         return spellings
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Each distinct word is encoded once."""
+        """The ids of each text. Each distinct word is encoded once, and a task remembers the first that it meets."""
         words, picks, per_text = self._pre_tokenizer(texts)
-        encoded = [*([token] for token in self._special_ids), *map(self._encode_word, words)]
+        encoded = [self._remembered.get(word) or self._encode_word(word) for word in words]
+        self._remembered.update(zip(words[: _REMEMBERED_WORDS - len(self._remembered)], encoded))
+        encoded = [*zip(self._special_ids), *encoded]
         lists = nest(pa.array(np.fromiter(chain.from_iterable(encoded), np.int32)), list(map(len, encoded)))
         return gather_lists(lists, picks, per_text)
 
-    def _encode_word(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> tuple[int, ...]:
         length, shorter, compatible, size = self._length, self._shorter, self._compatible, self._compatible.size
         matches = list(self._automaton.iter(self._as_final[word[-1]] + word[-2::-1]))
         longest = dict(reversed(matches))
@@ -149,7 +151,7 @@ class Encoder:
             if after not in dead_ends and (not tokens or compatible[tokens[-1] * size + token]):
                 tokens.append(token)
                 if not after:
-                    return tokens
+                    return tuple(tokens)
                 token, remaining = longest[after - 1], after
             elif shorter[token] >= 0:
                 token = shorter[token]

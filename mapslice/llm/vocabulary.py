@@ -3,12 +3,14 @@
 import json
 import os
 import re
+import string
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -18,6 +20,10 @@ from mapslice.llm.batches import gather_lists, strings_at, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_LATIN = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_MARKS = ".,;:!?"
+_SPECIAL_MARK = " "  # No word holds a space, since the byte alphabet has another letter for it.
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, which defaults to the one that ``TOKENIZER_DIR`` names."""
@@ -33,51 +39,70 @@ class PreTokens(NamedTuple):
 
 
 class PreTokenizer:
-    """Applies a file's own special tokens, normaliser and split rule, once per distinct stretch between spaces."""
+    """Applies a file's own special tokens, normaliser and split rule, once per distinct stretch of text.
+
+    Most stretches are one word of Latin letters. If the file treats those letter by letter, they are respelt from a
+    table of what it makes of each.
+    """
 
     def __init__(self, tokenizer: Tokenizer, specials: dict[str, int]):
-        self._normalizer, self._splitter, self._specials = tokenizer.normalizer, tokenizer.pre_tokenizer, specials
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._specials = [_SPECIAL_MARK + special for special in specials]
         longest_first = sorted(specials, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        for before, gap, after in product("a1.", " \n", "a1. "):
-            if self._split(before + gap + after) != self._split(before) + self._split(gap + after):
-                raise ValueError("the tokenizer must start a new pre-token at white space that follows a word")
+        for probe in (*specials, *map("".join, product("aé1.", f" \n{_CLOSING_MARKS}", "a1. "))):
+            parts = _stretches(pa.array([probe]))[0].to_pylist()
+            if self._split(probe) != [word for part in parts for word in self._split(part)]:
+                raise ValueError("the tokenizer must start a new pre-token at the space or punctuation after a word")
+
+        self._spelling = {ord(letter): "".join(self._split(letter)) for letter in _LATIN}
+        self._spelling[ord(" ")] = "".join(self._split(" a")).removesuffix(self._spelling[ord("a")])
+        probes = _LATIN, f" {_LATIN[::-1]}", *filter(str.isalpha, specials)
+        self._by_letter = all(self._split(probe) == [probe.translate(self._spelling)] for probe in probes)
 
     def _split_plain(self, text: str) -> list[str]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
-    def _split(self, text: str) -> list[str | int]:
-        """Words spelt in the byte alphabet, and the ids of special tokens."""
-        if not self._special_pattern.search(text):
-            return self._split_plain(text)
+    def _split(self, text: str) -> list[str]:
+        """Words spelt in the byte alphabet, and marked special tokens."""
         first, *rest = self._special_pattern.split(text)
         found = self._split_plain(first)
         for special, following in zip(rest[::2], rest[1::2]):
-            found += [self._specials[special], *self._split_plain(following)]
+            found += [_SPECIAL_MARK + special, *self._split_plain(following)]
         return found
 
     def __call__(self, texts: pa.Array) -> PreTokens:
         stretches, per_text = _stretches(texts)
         stretches = stretches.dictionary_encode()
-        numbers = {token: number for number, token in enumerate(self._specials.values())}
-        picks, counts = [], []
-        for words in map(self._split, stretches.dictionary.to_numpy(zero_copy_only=False)):
-            picks += [numbers.setdefault(word, len(numbers)) for word in words]
-            counts.append(len(words))
-        per_stretch = nest(pa.array(picks, pa.int32()), counts)
-        words = list(numbers)[len(self._specials) :]
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(stretches.dictionary, f"^ ?[{_LATIN}]+$").to_numpy(zero_copy_only=False)
+        is_word &= self._by_letter
+        others = list(map(self._split, distinct[~is_word]))
+
+        counts = np.ones(len(distinct), np.int64)
+        counts[~is_word] = list(map(len, others))
+        spelt, from_table = np.empty(counts.sum(), object), np.repeat(is_word, counts)
+        spelt[from_table] = "\0".join([*distinct[is_word], ""]).translate(self._spelling).split("\0")[:-1]
+        spelt[~from_table] = list(chain.from_iterable(others))
+        numbered = pa.array([*self._specials, *spelt], pa.large_string()).dictionary_encode()
+        per_stretch = nest(numbered.indices[len(self._specials) :], counts)
+        words = numbered.dictionary[len(self._specials) :].to_numpy(zero_copy_only=False).tolist()
         return PreTokens(words, *unnest(gather_lists(per_stretch, stretches.indices, per_text)))
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space or line feed that surely follows something other than white space."""
+    """Cut texts before a space or line feed that surely follows no white space, and between a letter and its mark."""
     data, bounds = utf8_bytes(texts)
-    ends_word = (data > 0x20) & (data < 0x7F)
-    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space.
+
+    def among(characters: str) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters.encode()))[data]
+
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space.
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_word[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_cut[1:-1] = is_visible[:-1] & among(" \n")[1:] | among(string.ascii_letters)[:-1] & among(_CLOSING_MARKS)[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return strings_at(data, cuts), np.diff(np.searchsorted(cuts, bounds))

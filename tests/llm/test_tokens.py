@@ -73,6 +73,11 @@ def test_tokens_glued_together_at_random(name):
     assert_kernels_agree(name, [" ".join("".join(rng.choices(spelt, k=3)) for _ in range(10_000))])
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_two_latin_characters(name):
+    assert_kernels_agree(name, [" ".join(chr(a) + chr(b) for b in range(256)) for a in range(256)])
+
+
 def test_counts_of_the_sample_corpus(spark, data_dir, sample_texts):
     counts = {number: len(expected_ids(FILES[0], text)) for number, text in sample_texts.items()}
     wanted = [(number, len(sample_texts[number].encode()), n, n > 512) for number, n in counts.items()]
