@@ -32,7 +32,8 @@ def encode(docs: DataFrame, tokenizer_path: str, decode_back: bool = False) -> D
     The ids are those of the ``tokenizers`` library with nothing added, cut or padded. ``decode_back`` also adds
     ``decoded``, as :func:`decode` would, in the same pass. Null and empty texts have no ids. Rows are encoded one by
     one, whatever their ids, so repeated rows stay repeated and an empty table stays empty. Input columns with the
-    result's names are replaced. There is no shuffle.
+    result's names are replaced. There is no shuffle. A very long text or word is encoded whole, in time linear in its
+    length.
     """
     vocabulary = Vocabulary.load(tokenizer_path)
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary) if decode_back else None

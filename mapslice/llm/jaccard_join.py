@@ -56,7 +56,7 @@ def jaccard_components(
 
     A text that is null or has no words links with nothing. Each row is a document of its own, also if its id is
     repeated; a null id names a component only if all its ids are null. A similarity equal to the threshold links. An
-    empty table gives an empty result, and other columns are not read.
+    empty table gives an empty result, and other columns are not read. A very long text is compared by all its shingles.
     """
     classes = _classes(docs, threshold, n_words, boundary, count_links)
     counted = ["n_links"] if count_links else []

@@ -87,7 +87,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans are ordered by detector and then by start, and those of disclosing terms, of kind ``term``, come last. Null
     and empty texts have no spans and stay as they are. Ids play no part: equal texts get equal results, and repeated
     rows stay repeated and count in the statistics. An empty table stays empty. Input columns with the two names are
-    replaced.
+    replaced. A very long text is searched to its end, and a term exactly at the threshold discloses.
     """
     text_key = F.unhex(F.sha2(whole_text(), 256))
     texts = docs.select(text_key.alias("key"), whole_text().alias("text"))

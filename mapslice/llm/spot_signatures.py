@@ -105,7 +105,7 @@ def fingerprint(
     For each further text column ``x`` named in ``versions``, add ``x_fingerprint`` and ``near_x``, the
     :func:`pruned_jaccard` of the two. Null counts as the empty text, whose fingerprint is empty. Rows are taken one by
     one, whatever their ids, so equal texts have equal fingerprints, repeated rows stay repeated and an empty table
-    stays empty. Input columns with the result's names are replaced.
+    stays empty. Input columns with the result's names are replaced. A very long text keeps all its signatures.
     """
 
     def compare(texts: pa.Array, *others: pa.Array) -> pa.Array:
@@ -125,7 +125,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Sp
 
     Fingerprints are partitioned by length, so that only those of one partition or of two neighbouring ones can be alike
     enough, and each is listed only under its rarest signatures. The result is exact. Empty texts link with nothing,
-    each row is a document of its own, and a null id names a class only if all its ids are null.
+    each row is a document of its own, and a null id names a class only if all its ids are null. An empty table gives an
+    empty result, and other columns are not read.
     """
     exact = exact_threshold(threshold)
     classes = similarity_classes(docs, SetJoin(exact, spots.signatures, lambda nodes: _by_length(nodes, exact)))

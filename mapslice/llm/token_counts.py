@@ -19,9 +19,10 @@ from mapslice.llm.vocabulary import Vocabulary
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens``, without a shuffle.
 
-    The count is what the ``tokenizers`` library gives with nothing added, cut or padded; a special token spelt out in
-    a text counts as one. Null and empty texts have none. Rows are counted one by one, whatever their ids, so repeated
-    rows stay repeated and an empty table stays empty. Input columns with the two names are replaced.
+    The count is what the ``tokenizers`` library gives with nothing added, cut or padded; a special token spelt out in a
+    text counts as one. Null and empty texts have none. Rows are counted one by one, whatever their ids, so repeated
+    rows stay repeated and an empty table stays empty. Input columns with the two names are replaced. A very long text
+    is counted whole; of equal pairs the leftmost merges first.
     """
     counter = TokenCounter(Vocabulary.load(tokenizer_path))
     n_tokens = text_function(counter.count, "bigint")(F.col("text"))

@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage is ``(start, end, log_odds, p_value)`` in code points. Only the text is read. Null and empty texts have no
     passages and the lowest score. Repeated rows stay repeated, an empty table stays empty, and input columns with the
-    two names are replaced.
+    two names are replaced. A very long text is scanned to its end, and equal texts get equal scores.
     """
     return with_fields(docs, text_function(model.judge, _RESULT)("text"))
 
