@@ -87,7 +87,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     """Add ``spans``: every rule's matches as ``(start, end, kind)``, by start and then in the order of the rules.
 
     Without a stored ``index``, postings are built for just the trigrams that the rules ask about. Null and empty texts
-    have no spans. Each row is judged on its own text, whatever its id, so repeated rows stay repeated and an empty
+    have no spans. Each row is scanned on its own, whatever its id, so repeated rows stay repeated and an empty
     table stays empty. An input column named ``spans`` is replaced. A very long text is scanned to its end.
     """
     queries = {n: query for n, rule in enumerate(rules) if (query := trigram_query(rule.pattern)) != ANY_TEXT}

@@ -105,7 +105,7 @@ def similarity_classes(docs: DataFrame, join: SetJoin, count_links: bool = False
     of near copies takes quadratic time, spread over all tasks. Empty sets link with nothing.
     """
     texts = docs.select(row_identity().alias("row"), whole_text().alias("text"))
-    rows, sketch = _survey(texts, join)
+    rows, sketch = _count_elements(texts, join)
     nodes = _nodes(texts, join, sketch)
     links = _links(texts, nodes, join, count_links)
     classed = look_up(rows, F.col("key"), resolve_classes(nodes, links), "class")
@@ -127,7 +127,7 @@ def _flat_sets(texts: pa.Array, join: SetJoin) -> tuple[np.ndarray, np.ndarray]:
     return elements.to_numpy(), sizes
 
 
-def _survey(texts: DataFrame, join: SetJoin) -> tuple[DataFrame, np.ndarray]:
+def _count_elements(texts: DataFrame, join: SetJoin) -> tuple[DataFrame, np.ndarray]:
     """In one pass: each ``row`` with its set's ``key`` and ``size``, and the sketch of all elements."""
     width = 1 << int(texts.sparkSession.conf.get(SKETCH_SETTING, str(_DEFAULT_SKETCH_BITS)))
     slice_bytes = 8 * width // _SKETCH_SLICES
@@ -138,7 +138,7 @@ def _survey(texts: DataFrame, join: SetJoin) -> tuple[DataFrame, np.ndarray]:
     def unpacked(counts: bytes) -> np.ndarray:
         return np.frombuffer(pa.decompress(counts, slice_bytes, "zstd"), np.int64)
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, described = np.zeros(width, np.int64), None
         for rows in text_batches(batches):
             elements, sizes = _flat_sets(rows["text"], join)
@@ -157,12 +157,12 @@ def _survey(texts: DataFrame, join: SetJoin) -> tuple[DataFrame, np.ndarray]:
             yield pa.record_batch({"slice": list(totals), "counts": list(map(packed, totals.values()))})
 
     slice_fields = "slice bigint, counts binary"
-    surveyed = stage(texts.mapInArrow(survey, f"{_row_fields(texts)}, {slice_fields}"), "survey")
-    slices = surveyed.where("slice IS NOT NULL").select("slice", "counts").repartition("slice")
+    counted = stage(texts.mapInArrow(count_in_task, f"{_row_fields(texts)}, {slice_fields}"), "counted")
+    slices = counted.where("slice IS NOT NULL").select("slice", "counts").repartition("slice")
     sketch = np.zeros((_SKETCH_SLICES, width // _SKETCH_SLICES), np.int32)
     for number, counts in slices.mapInArrow(add_up, slice_fields).collect():
         sketch[number] = np.minimum(unpacked(counts), np.iinfo(np.int32).max)
-    return surveyed.where("slice IS NULL").select("row", "key", "size"), sketch.ravel()
+    return counted.where("slice IS NULL").select("row", "key", "size"), sketch.ravel()
 
 
 def _nodes(texts: DataFrame, join: SetJoin, sketch: np.ndarray) -> DataFrame:

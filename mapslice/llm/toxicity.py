@@ -139,7 +139,7 @@ class ToxicityModel:
         np.maximum.at(total, text_of, surprises)
         return np.log1p(total)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def assess(self, texts: pa.Array) -> pa.Array:
         """Each text's score and significant passages."""
         found = self.lexicon.segments(texts)
         surprises = self.surprises(found.scores, found.per_text, found.n_words)
@@ -165,12 +165,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     passages and the lowest score. Repeated rows stay repeated, an empty table stays empty, and input columns with the
     two names are replaced. A very long text is scanned to its end, and equal texts get equal scores.
     """
-    return with_fields(docs, text_function(model.judge, _RESULT)("text"))
+    return with_fields(docs, text_function(model.assess, _RESULT)("text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows whose :func:`score_toxicity` is below the threshold, with their columns as they were."""
-    return docs.where(text_function(model.judge, _RESULT)("text")["score"] < threshold)
+    return docs.where(text_function(model.assess, _RESULT)("text")["score"] < threshold)
 
 
 def train(
