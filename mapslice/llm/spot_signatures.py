@@ -5,6 +5,7 @@ such an *anchor* with the chain of content words that follows it, so a fingerpri
 describes the prose and ignores what frames it.
 """
 
+import binascii
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapslice.kernels.arrays import offsets, owners, split, struct_of, unnest
-from mapslice.llm.batches import text_function
+from mapslice.kernels.arrays import nest, offsets, owners, split, struct_of, unnest
+from mapslice.llm.batches import text_function, utf8_bytes
 from mapslice.llm.columns import with_fields
 from mapslice.llm.set_join import Postings, SetJoin, element_postings, exact_threshold, similarity_classes
 from mapslice.llm.words import as_sets, hash_sequences, hash_strings, hashes_before, plain_words
+from mapslice.runtime import stage
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
 ANCHORS = """
@@ -62,9 +64,9 @@ class Spots:
         is_content = ~among(self.anchors + self.skipped)
         content_before = offsets(is_content)
         following, text_ends = content_before[1:], content_before[offsets(words.per_text)[1:]]
-        starts_chain = among(self.anchors) & (following < text_ends[text_of])
+        starts_chain = among(self.anchors) & (following < np.repeat(text_ends, words.per_text))
         has_chain = np.bincount(text_of[starts_chain], minlength=len(texts)) > 0
-        spots = np.flatnonzero(starts_chain | ~has_chain[text_of])
+        spots = np.flatnonzero(starts_chain | np.repeat(~has_chain, words.per_text))
 
         content, ends = hashes[is_content], text_ends[text_of[spots]]
         steps = range(self.distance - 1, self.distance * self.chain_length, self.distance)
@@ -97,6 +99,12 @@ def _as_hex(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([signatures.astype(">i8").tobytes().hex() for signatures in sets], pa.string())
 
 
+def _from_hex(fingerprints: pa.Array) -> pa.Array:
+    digits, bounds = utf8_bytes(fingerprints)
+    signatures = np.frombuffer(binascii.unhexlify(digits.tobytes()), ">i8")
+    return nest(pa.array(signatures.astype(np.int64)), np.diff(bounds) // 16)
+
+
 def fingerprint(
     docs: DataFrame, versions: tuple[str, ...] = (), floor: float = 0.0, spots: Spots = Spots()
 ) -> DataFrame:
@@ -108,10 +116,12 @@ def fingerprint(
     stays empty. Input columns with the result's names are replaced. A very long text keeps all its signatures.
     """
 
-    def compare(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        own = _rows(spots.signatures(texts))
+    def compare(*columns: pa.Array) -> pa.Array:
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        sets = _rows(spots.signatures(texts.dictionary))
+        own, *others = ([sets[n] for n in picks] for picks in texts.indices.to_numpy().reshape(len(columns), -1))
         result = {"fingerprint": _as_hex(own)}
-        for name, other in zip(versions, (_rows(spots.signatures(other)) for other in others)):
+        for name, other in zip(versions, others):
             result[f"{name}_fingerprint"] = _as_hex(other)
             result[f"near_{name}"] = pa.array([pruned_jaccard(a, b, floor) for a, b in zip(own, other)], pa.float64())
         return struct_of(**result)
@@ -129,7 +139,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Sp
     empty result, and other columns are not read.
     """
     exact = exact_threshold(threshold)
-    classes = similarity_classes(docs, SetJoin(exact, spots.signatures, lambda nodes: _by_length(nodes, exact)))
+    prints = stage(fingerprint(docs, spots=spots).selectExpr("doc_id", "fingerprint AS text"), "fingerprints")
+    classes = similarity_classes(prints, SetJoin(exact, _from_hex, lambda nodes: _by_length(nodes, exact)))
     return classes.selectExpr("row.doc_id", "size AS n_signatures", "first.doc_id AS class_id")
 
 

@@ -1,5 +1,6 @@
 """Words and sets of hashed word sequences, for a portion of texts at a time."""
 
+import string
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -42,13 +43,17 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, in lower case. Only the distinct stretches between spaces are searched for them."""
+    """Runs of letters and digits, in lower case. Only distinct stretches that hold more than a word are searched."""
     stretches = spaced_words(texts)
-    listing = " ".join([*stretches.distinct.to_numpy(zero_copy_only=False), ""])
-    found = pa.array(regex.findall(f"{WORD}| ", listing), pa.string())
-    is_gap = pc.equal(found, " ").to_numpy(zero_copy_only=False)
-    words = pc.utf8_lower(found.filter(~is_gap)).dictionary_encode()
-    per_stretch = nest(words.indices, np.diff(np.flatnonzero(is_gap), prepend=-1) - 1)
+    trimmed = pc.ascii_trim(stretches.distinct, string.punctuation)
+    is_word = pc.utf8_is_alnum(trimmed).to_numpy(zero_copy_only=False)
+    others = map(regex.compile(WORD).findall, trimmed.filter(~is_word).to_numpy(zero_copy_only=False))
+    singles = nest(trimmed, np.ones(len(trimmed), np.int64))
+    found = pa.concat_arrays([singles, pa.array(list(others), singles.type)])
+    places = np.where(is_word, np.arange(len(singles)), len(singles) + offsets(~is_word)[:-1])
+    found, counts = unnest(found.take(places))
+    words = pc.utf8_lower(found).dictionary_encode()
+    per_stretch = nest(words.indices, counts)
     picks, per_text = unnest(gather_lists(per_stretch, stretches.picks, stretches.per_text))
     return Words(words.dictionary, picks.to_numpy(), per_text)
 
