@@ -195,6 +195,11 @@ def _nodes(texts: DataFrame, join: SetJoin, sketch: np.ndarray) -> DataFrame:
     )
 
 
+def _with_list(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Join postings to an aggregate of their lists. It is staged, as Spark splits no hot key beside an aggregate."""
+    return postings.join(shuffled(stage(lists, "lists")), "key")
+
+
 def _useful_postings(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """``(key, id, size, reach, list)`` for postings that may have a partner, which has ``reach`` elements at most.
 
@@ -206,7 +211,7 @@ def _useful_postings(postings: DataFrame, threshold: Fraction) -> DataFrame:
     in_company = rare.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n")
     shared = stage(in_company.union(postings.where("common").selectExpr(*fields)), "postings")
     lists = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("size").alias("low"), F.max("reach").alias("high"))
-    useful = shared.join(shuffled(lists.where("n > 1")), "key").where("reach >= low AND size <= high")
+    useful = _with_list(shared, lists.where("n > 1")).where("reach >= low AND size <= high")
     return stage(useful.selectExpr("key", "id", "size", "reach", "struct(n, key) AS list"), "postings")
 
 
@@ -215,7 +220,7 @@ def _units(postings: DataFrame) -> DataFrame:
     longest, listed = F.max("list").alias("list"), postings.select("key", "id")
     own = stage_keys(postings.groupBy("id").agg(longest), "lists")
     near = listed.join(own, "id").groupBy("key").agg(longest)
-    return listed.join(shuffled(near), "key").groupBy("id").agg(F.max("list")["key"].alias("unit"))
+    return _with_list(listed, near).groupBy("id").agg(F.max("list")["key"].alias("unit"))
 
 
 def _links(texts: DataFrame, nodes: DataFrame, join: SetJoin, count_links: bool) -> DataFrame:
@@ -273,7 +278,7 @@ def _meetings(postings: DataFrame, n_shared: Column) -> DataFrame:
     group = F.expr("xxhash64(least(unit, other), greatest(unit, other)) AS group")
     side = F.expr(f"CASE WHEN unit < other THEN {LEFT} WHEN unit > other THEN {RIGHT} ELSE {WITHIN} END AS side")
     return stage(
-        postings.join(shuffled(others), "key")
+        _with_list(postings, others)
         .where("reach >= low AND size <= high AND (unit != other OR n > 1)")
         .groupBy("id", "size", group, side)
         .agg(F.max("reach").alias("reach"), F.count("*").alias("n_lists"))
