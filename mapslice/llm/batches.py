@@ -5,12 +5,24 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice.kernels.arrays import offsets
 
 PORTION_BYTES = 2 << 20
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Size a session's batches for rows that are whole documents, unless it has chosen sizes of its own."""
+    for name, value in _BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

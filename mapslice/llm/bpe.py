@@ -22,7 +22,7 @@ from mapslice.llm.columns import with_fields
 from mapslice.llm.vocabulary import Vocabulary
 
 _WORD_END_SHIFT = 0x200  # Moves a word's last letter beyond the byte alphabet, where word ends have own tokens.
-_REMEMBERED_PAIRS, _REMEMBERED_WORDS = 1 << 19, 1 << 18
+_REMEMBERED_PAIRS, _REMEMBERED_WORDS = 1 << 18, 1 << 17
 _ENCODED = "token_ids array<int>, n_tokens bigint, ids_sha256 string"
 
 

@@ -3,15 +3,22 @@
 import re
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mapslice.llm.queries import ENCODING_TOKENIZER
 from mapslice.llm.vocabulary import tokenizer_path
-from mapslice.runtime import stage
+from mapslice.runtime import stage, tune
 from tests.llm.corpora import assert_own_columns_kept, awkward_rows, documents, edited, prose, with_clashes
 
 
+@pytest.fixture
+def spark(spark):
+    """A session of its own, since the stages set its batch sizes."""
+    return tune(spark.newSession())
+
+
 def test_the_stages_in_turn_on_awkward_rows(spark, data_dir):
     # The insults and the password are made up for the test.
     toxic = (200, f"{prose(30, 40)} you stupid worthless idiot, pathetic moron {prose(31, 40)}", "a")
