@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 stage before it kept. All but the last return the columns that they were given. Texts of any length are read
 whole, null texts count as empty, null and repeated ids are carried along, repeated rows are copies like any others,
 extra columns of any name stay as they are, and an empty table passes through every stage.
+
+The stages that run Python give the session small batches if it has not set their size, which bounds executor memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice.llm import jaccard_join, mixing, queries, secret_scan, toxicity
+from mapslice.llm.batches import use_small_batches
 from mapslice.llm.tables import read_documents
 from mapslice.runtime import staging_path, staging_scope
 from mapslice.sinks.tables import write_table
@@ -22,11 +25,13 @@ def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model of the folder's labelled documents takes for toxic."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of documents that share 0.8 of their five-word shingles."""
+    use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -46,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document of the mix as token ids, with checksums of the ids and of the text that they decode to."""
+    use_small_batches(spark)
     encoded = queries.encode_with_checksums(docs)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids")
 
