@@ -12,7 +12,8 @@ from mapslice.functions import geometry
 from mapslice.kernels import raster
 from mapslice.kernels.outlines import TILE_FIELDS
 from mapslice.operators import tiles
-from mapslice.runtime import broadcast_if_small, stage_measured
+from mapslice.operators.skew import SALT, salt_crowded_keys
+from mapslice.runtime import broadcast_if_small, fits_broadcast, stage_measured
 from mapslice.schema import one_of
 
 CELL_SIZE = 0.25
@@ -50,6 +51,7 @@ class AreaIndex:
     radius: float
     bounds: tuple[float | None, ...]
     grid_rows: tuple[int | None, int | None]
+    is_broadcast: bool
 
     @classmethod
     def build(
@@ -95,7 +97,9 @@ class AreaIndex:
             return cls.build(areas, key, row_id=row_id, radius=radius, unit=unit, cell_size=finer)
         bounds = tuple(measured[side] for side in ("west", "south", "east", "north"))
         grid_rows = measured["first_row"], measured["last_row"]
-        return cls(broadcast_if_small(staged, measured["n_bytes"] or 0), key, size, margin, radius, bounds, grid_rows)
+        n_bytes = measured["n_bytes"] or 0
+        is_broadcast = fits_broadcast(areas.sparkSession, n_bytes)
+        return cls(broadcast_if_small(staged, n_bytes), key, size, margin, radius, bounds, grid_rows, is_broadcast)
 
     @property
     def is_empty(self) -> bool:
@@ -107,12 +111,23 @@ class AreaIndex:
         xmin, ymin, xmax, ymax = (F.col(side) if isinstance(side, str) else side for side in extent)
         return (xmax >= west) & (xmin <= east) & (ymax >= south) & (ymin <= north)
 
+    def join_sides(self, rows: DataFrame, on: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The rows, the tiles, and what to join them on besides ``grid_row`` and ``block``.
+
+        One block of cells can hold a whole city, so a join that shuffles is salted where rows crowd. A stream cannot be
+        counted beforehand, and is joined as it is.
+        """
+        if self.is_broadcast or rows.isStreaming:
+            return rows, self.tiles, list(on)
+        return *salt_crowded_keys(rows, self.tiles, [*on, "grid_row", "block"]), [*on, SALT]
+
     def look_up(self, rows: DataFrame, on: Sequence[str] = (), where: str = "true", how: str = "inner") -> DataFrame:
         """Join rows that have a ``grid_row``, ``grid_col`` and ``block`` to the ``tile`` of each area in that cell."""
+        rows, area_tiles, on = self.join_sides(rows, on)
         renamed = {name: f"tile_{name}" for name in (*on, "grid_row", "block")}
         same = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
         condition = F.expr(f"{same} AND grid_col >= first_col AND grid_col <= last_col AND ({where})")
-        return rows.join(self.tiles.withColumnsRenamed(renamed), condition, how)
+        return rows.join(area_tiles.withColumnsRenamed(renamed), condition, how).drop(SALT, f"tile_{SALT}")
 
 
 def fits_sql(xmin: str, ymin: str, xmax: str, ymax: str) -> str:

@@ -191,7 +191,7 @@ def _relate_by_tiles(large: DataFrame, index: AreaIndex, question: Question, on:
     shape = ["row_id", *on]
     outlines = large.select(*shape, "geom", index.cell_size.alias("cell_size")).dropDuplicates(shape)
     own_tiles = tiles.cut_into_tiles(outlines, shape).where(F.col("grid_row").between(*index.grid_rows))
-    pairs = _pair_tiles(own_tiles, index.tiles, on)
+    pairs = _pair_tiles(*index.join_sides(own_tiles, on))
     return large.join(shuffled(_merged_answer(pairs, question, ["row_id", index.key])), shape).drop("row_id")
 
 

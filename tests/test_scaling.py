@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from mapslice import files, runtime, schema
 from mapslice.jobs.export import export_area, extract_area
 from mapslice.jobs.mirror import Mirror, Progress
+from mapslice.operators.skew import KEY_ROWS_SETTING, SALT, salt_crowded_keys
 from mapslice.plans import catalog, inputs
 from mapslice.runtime import BROADCAST_SETTING, CHECKPOINT_SETTING, run_together, stage, stage_keys, staging_scope
 from mapslice.sources.tables import read_elements, read_features
@@ -129,6 +130,17 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, settings, plan_of, limit
     assert join in plan_of(spark.range(10**9).join(stage_keys(spark.range(100), "keys"), "id", "left_semi"))
 
 
+def test_only_a_crowded_key_is_dealt_out_even_if_its_rows_are_equal(spark, settings):
+    settings({KEY_ROWS_SETTING: 100})
+    rows = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 0 WHEN id > 1000 THEN id DIV 10 END AS place")
+    salted, partners = salt_crowded_keys(rows, spark.range(200).selectExpr("id AS place", "-id AS partner"), ["place"])
+    assert salted.groupBy("place", SALT).count().agg({"count": "max"}).first()[0] < 150
+    assert partners.count() == 200 + 9
+    joined = salted.join(partners, ["place", SALT], "left").select("place", "partner")
+    wanted = [(0, 0)] * 1000 + [(None, None)] + [(n // 10, -(n // 10) if n < 2000 else None) for n in range(1001, 3000)]
+    assert_same_rows(joined, wanted)
+
+
 def test_intermediate_results_go_to_the_shared_folder_until_their_scope_ends(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapslice.operators import cover, nearest, spatial_join
 from mapslice.operators.area_index import AreaIndex
+from mapslice.operators.skew import KEY_ROWS_SETTING
 from mapslice.plans import catalog, inputs
 from mapslice.runtime import BROADCAST_SETTING
 from mapslice.sources.boundaries import BoundaryTable, read_boundaries
@@ -157,6 +158,12 @@ def test_a_margin_in_metres_spans_more_longitude_near_the_pole(spark, tmp_path):
     assert found == pytest.approx({1: across, 3: planar.EARTH_RADIUS * math.radians(0.04)}, rel=1e-3)
 
 
+@pytest.mark.parametrize("name", ["join_points", "join_polygons", "unassigned_features", "road_length_by_province"])
+def test_salting_crowded_blocks_changes_no_row(spark, lattice, settings, name):
+    settings({BROADCAST_SETTING: 0, KEY_ROWS_SETTING: 3})
+    assert_same_rows(catalog()[name](spark, lattice), getattr(Expected(lattice), name)())
+
+
 def test_detailed_outlines_get_smaller_cells(spark, tmp_path):
     circle = [
         (math.cos(step * math.tau / 4000) / 4, math.sin(step * math.tau / 4000) / 4) for step in (*range(4000), 0)
