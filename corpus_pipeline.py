@@ -6,15 +6,16 @@ whole, null texts count as empty, null and repeated ids are carried along, repea
 extra columns of any name stay as they are, and an empty table passes through every stage.
 
 The stages that run Python give the session small batches if it has not set their size, which bounds executor memory.
+:func:`run` takes those settings back when it is done.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice.llm import jaccard_join, mixing, queries, secret_scan, toxicity
-from mapslice.llm.batches import use_small_batches
+from mapslice.llm.batches import SMALL_BATCHES, use_small_batches
 from mapslice.llm.tables import read_documents
-from mapslice.runtime import staging_path, staging_scope
+from mapslice.runtime import default_settings, staging_path, staging_scope
 from mapslice.sinks.tables import write_table
 
 
@@ -70,6 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     for name, step in STAGES:
         path = staging_path(spark, name)
-        with staging_scope(spark):
+        with default_settings(spark, SMALL_BATCHES), staging_scope(spark):
             docs = write_table(step(spark, docs, sf_dir), path)
     return docs

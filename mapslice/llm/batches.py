@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mapslice.kernels.arrays import offsets
 
 PORTION_BYTES = 2 << 20
-_BATCH_SETTINGS = {
+SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
@@ -20,7 +20,7 @@ _BATCH_SETTINGS = {
 
 def use_small_batches(spark: SparkSession) -> None:
     """Size a session's batches for rows that are whole documents, unless it has chosen sizes of its own."""
-    for name, value in _BATCH_SETTINGS.items():
+    for name, value in SMALL_BATCHES.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -46,7 +46,9 @@ def test_the_stages_in_turn_on_awkward_rows(spark, data_dir):
     assert Counter((row.doc_id, *row.token_ids) for row in encoded) == wanted
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_the_session_stays_as_it_was(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.range(0).selectExpr("id AS doc_id", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    before = spark.conf.getAll
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.getAll == before
