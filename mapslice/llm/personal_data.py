@@ -13,17 +13,18 @@ Such a term is generalised if its generalisation is harmless, and is removed oth
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapslice.llm import spans
 from mapslice.llm.columns import let, look_up, spare_name, whole_text
 from mapslice.llm.spans import Rule
-from mapslice.runtime import shuffled, stage, stage_lookup
+from mapslice.runtime import shuffled, stage, stage_keys, stage_lookup
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _TERM = Rule("term", f"[{_LETTERS}]++")
 _UNCUT_TERM = f"(?<=[^{_LETTERS}])[{_LETTERS}]++(?=[^{_LETTERS}])"
+_AFTER_MENTIONS = 2**31 - 1
 
 
 def _digits(value: Column) -> Column:
@@ -68,7 +69,8 @@ class Policy:
     :param detectors: the patterns of protected entities; add rules for names or diagnoses.
     :param share: the share of an entity's information content from which a term counts as disclosing it.
     :param window: how many characters on either side of a mention a term co-occurs within.
-    :param min_texts: in how many different texts a term must co-occur with an entity; one alone may be chance.
+    :param min_texts: in how many different texts a term must co-occur with an entity to be carried to other
+        texts; one alone may be chance. In the texts where they do co-occur, a disclosing term is always treated.
     :param generalise: a lower-case term's broader form, such as a lookup in a taxonomy, or null if it has none.
     :param everywhere: also treat disclosing terms in documents that mention no protected entity.
     """
@@ -87,7 +89,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans are ordered by detector and then by start, and those of disclosing terms, of kind ``term``, come last. Null
     and empty texts have no spans and stay as they are. Ids play no part: equal texts get equal results, and repeated
     rows stay repeated and count in the statistics. An empty table stays empty. Input columns with the two names are
-    replaced. A very long text is searched to its end, and a term exactly at the threshold discloses.
+    replaced. A very long text is searched to its end, and a term exactly at the threshold discloses. A term that lies
+    wholly within a mention goes with it and has no span of its own.
     """
     text_key = F.unhex(F.sha2(whole_text(), 256))
     texts = docs.select(text_key.alias("key"), whole_text().alias("text"))
@@ -99,8 +102,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.first("text").alias("text"), F.first("mentions").alias("mentions"), F.count("*").alias("copies")),
         "mentions",
     )
-    terms = stage_lookup(disclosing_terms(texts, treated, policy), "terms", 2 * F.octet_length("term"))
-    findings = stage_lookup(_findings(treated, terms), "findings", 96 * F.size("spans"))
+    risks = stage(disclosing_terms(texts, treated, policy), "risks")
+    terms = _terms_to_treat(treated, risks)
+    findings = stage_lookup(_findings(treated, _term_spans(treated, terms)), "findings", 96 * F.size("spans"))
 
     name = spare_name(docs, "found")
     found = F.coalesce(F.col(name)["spans"], F.array())
@@ -110,8 +114,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosing_terms(texts: DataFrame, treated: DataFrame, policy: Policy) -> DataFrame:
-    """``(term, replacement)`` for each term that discloses some entity. The replacement is empty for a removal.
+    """``(key, term, replacement, carried)`` for each text in which a term occurs with an entity that it discloses.
 
+    The replacement is empty for a removal, and a term is ``carried`` if enough texts back it to treat it in others too.
     Probabilities are shares of all documents. A generalisation is credited with the documents of its commonest term
     only, which can only overstate what it discloses.
     """
@@ -136,7 +141,6 @@ def disclosing_terms(texts: DataFrame, treated: DataFrame, policy: Policy) -> Da
 
     risks = (
         documents_with("entity", "term", "general", name="n_pair")
-        .where(F.col("n_pair_texts") >= policy.min_texts)
         .join(shuffled(term_counts), "term")
         .join(shuffled(documents_with("entity", name="n_entity")), "entity")
         .where(discloses("n_pair", "n_term"))
@@ -144,7 +148,9 @@ def disclosing_terms(texts: DataFrame, treated: DataFrame, policy: Policy) -> Da
         .join(shuffled(term_counts.groupBy(general).agg(F.max("n_term").alias("n_general"))), "general", "left")
     )
     harmless = F.col("general").isNotNull() & ~discloses("n_general_pair", "n_general")
-    return risks.groupBy("term").agg(F.min(F.when(harmless, F.col("general")).otherwise("")).alias("replacement"))
+    replacement = F.when(harmless, F.col("general")).otherwise("").alias("replacement")
+    verdicts = risks.select("entity", "term", replacement, (F.col("n_pair_texts") >= policy.min_texts).alias("carried"))
+    return beside.join(shuffled(verdicts), ["entity", "term"]).select("key", "term", "replacement", "carried")
 
 
 def _terms_in(text: Column, pattern: str) -> Column:
@@ -171,15 +177,34 @@ def _terms_beside_entities(treated: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _findings(treated: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(key, spans)``: each text's mentions and disclosing terms in order, each with its ``replacement``."""
-    mentions = treated.select("key", F.posexplode("mentions").alias("place", "span")).select(
+def _terms_to_treat(searched: DataFrame, risks: DataFrame) -> DataFrame:
+    """``(key, term, replacement)``: each text's own disclosing terms and the carried ones it holds. Removal wins."""
+    strictest, n_bytes = F.min("replacement").alias("replacement"), 2 * F.octet_length("term")
+    carried = stage_lookup(risks.where("carried").groupBy("term").agg(strictest), "carried", n_bytes)
+    words = searched.select("key", F.explode(_terms_in(F.col("text"), _TERM.pattern)).alias("term"))
+    held = words.join(carried, "term").unionByName(risks.where("NOT carried").drop("carried"))
+    return stage_lookup(held.groupBy("key", "term").agg(strictest), "terms", n_bytes)
+
+
+def _term_spans(searched: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(key, start, end, kind, replacement)`` of each term. Words are located only in the texts that hold one."""
+    holders = searched.join(stage_keys(terms.select("key").distinct(), "holders"), "key", "left_semi")
+    words = holders.select("key", F.inline(spans.matches(F.col("text"), _TERM))).withColumn("term", F.lower("value"))
+    return words.join(terms, ["key", "term"]).drop("term", "value").distinct()
+
+
+def _findings(treated: DataFrame, term_spans: DataFrame) -> DataFrame:
+    """``(key, spans)``: each text's mentions and the terms beyond them in order, each with its ``replacement``."""
+    mentions = treated.select("key", F.posexplode(spans.bare(F.col("mentions"))).alias("place", "span")).select(
         "key", "place", "span.*", spans.placeholder(F.col("span")).alias("replacement")
     )
-    words = treated.select("key", F.size("mentions").alias("place"), "text").select(
-        "key", "place", F.inline(spans.matches(F.col("text"), _TERM))
-    )
-    disclosing = words.join(terms, F.lower("value") == F.col("term")).drop("term")
+    reading = Window.partitionBy("key").orderBy("start", F.desc("end"), "place")
+    covered = F.coalesce(F.max("end").over(reading.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     entry = F.struct("place", F.struct("start", "end", "kind", "replacement").alias("span"))
-    ordered = F.sort_array(F.collect_list(entry))["span"]
-    return mentions.unionByName(disclosing).groupBy("key").agg(ordered.alias("spans"))
+    return (
+        mentions.unionByName(term_spans.withColumn("place", F.lit(_AFTER_MENTIONS)))
+        .withColumn("covered", covered)
+        .where((F.col("place") < _AFTER_MENTIONS) | (F.col("end") > F.col("covered")))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(entry))["span"].alias("spans"))
+    )

@@ -3,8 +3,11 @@
 import hashlib
 import math
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 
+import regex
+
 from mapslice.llm import queries
 from mapslice.llm.personal_data import Policy, sanitise
 from tests.compare import assert_same_rows
@@ -47,33 +50,55 @@ def mentions(text: str | None) -> list[tuple[int, int, str]]:
 
 
 def terms(text: str) -> list[tuple[int, int, str]]:
-    return [(*match.span(), match[0].lower()) for match in re.finditer(r"[^\W_]+", text)]
+    return [(*match.span(), match[0].lower()) for match in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)]
 
 
-def disclosing_terms(texts: list[str], policy: Policy) -> set[str]:
+def term_spans(texts: list[str], found: list[list], policy: Policy = Policy()) -> list[list]:
+    """Each text's disclosing terms beyond the mentions ``found`` in it."""
     n_term = Counter(term for text in texts for term in {term for _, _, term in terms(text)})
     holders, together = defaultdict(set), defaultdict(set)
     for row, text in enumerate(texts):
-        for start, end, kind in mentions(text):
+        words = terms(text)
+        for start, end, kind in found[row]:
             holders[entity := (kind, text[start:end].lower())].add(row)
-            for first, last, term in terms(text):
-                if start - policy.window <= first < last <= start or end <= first < last <= end + policy.window:
+            near = words[bisect(words, (start - policy.window,)) : bisect(words, (end + policy.window,))]
+            for first, last, term in near:
+                if last <= start or end <= first < last <= end + policy.window:
                     together[entity, term].add(row)
-    return {
-        term
-        for (entity, term), rows in together.items()
-        if len({texts[row] for row in rows}) >= policy.min_texts
-        and math.log(len(texts) * len(rows) / len(holders[entity]) / n_term[term])
-        >= policy.share * math.log(len(texts) / len(holders[entity]))
-    }
+    pairs = [(holders[entity], term, rows) for (entity, term), rows in together.items()]
+    carried, own = set(), set()
+    for mentioning, term, rows in pairs:
+        information = math.log(len(texts) * len(rows) / len(mentioning) / n_term[term])
+        if information >= policy.share * math.log(len(texts) / len(mentioning)):
+            own |= {(row, term) for row in rows}
+            if len({texts[row] for row in rows}) >= policy.min_texts:
+                carried.add(term)
+    covered = [{place for start, end, _ in base for place in range(start, end)} for base in found]
+    return [
+        [
+            (start, end, "term")
+            for start, end, term in terms(text)
+            if found[row] and term in carried or (row, term) in own
+            if not covered[row].issuperset(range(start, end))
+        ]
+        for row, text in enumerate(texts)
+    ]
+
+
+def cleaned_among_others(spark, texts: list[str]) -> list[str]:
+    others = [f"ask at the market of town {n} today, see from left" for n in range(200)]
+    rows = sanitise(documents(spark, enumerate(texts + others))).select("doc_id", "sanitised").collect()
+    return [text for _, text in sorted(rows)[: len(texts)]]
 
 
 def test_mentions_in_awkward_rows(spark):
     rows = [*awkward_rows(), *((100 + n // 2, text) for n, text in enumerate(MENTIONS)), *[(None, MENTIONS[0])] * 2]
     long_runs = ["7" * 200_000, "x" * 200_000 + "@", "1 " * 100_000, "a@b" + ".c" * 100_000]
-    wanted = [(row[0], str(mentions(row[1]))) for row in rows]
-    wanted += [(200, "[]"), (201, "[]"), (202, "[]"), (203, "[(0, 200003, 'email')]")]
-    result = sanitise(with_clashes(documents(spark, [*rows, *enumerate(long_runs, 200)])))
+    found = [*(mentions(row[1]) for row in rows), [], [], [], [(0, 200003, "email")]]
+    rows += enumerate(long_runs, 200)
+    added = term_spans([row[1] or "" for row in rows], found)
+    wanted = [(row[0], str(base + more)) for row, base, more in zip(rows, found, added)]
+    result = sanitise(with_clashes(documents(spark, rows)))
     got = [(row.doc_id, str(list(map(tuple, row.spans)))) for row in result.select("doc_id", "spans").collect()]
     assert_same_rows(got, wanted)
     assert result.where("size(spans) = 0 AND NOT sanitised <=> text").isEmpty()
@@ -94,26 +119,34 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     cleaned = [
         "Ask  of mar* at [EMAIL] today",
         "today  left mar*, see [EMAIL]",
-        " writes from [EMAIL]",
-        "Only once is Quillon seen at [EMAIL]",
+        "  from [EMAIL]",
+        "     at [EMAIL]",
     ]
     for policy, fifth in ((Policy(), texts[4]), (Policy(everywhere=True), " again")):
         assert_same_rows(sanitise(docs, policy).select("doc_id", "sanitised"), enumerate([*cleaned, fifth, *texts[5:]]))
 
 
+def test_the_evidence_of_one_text_counts_in_that_text_and_its_copies_only(spark):
+    # The names and addresses are made up for the test.
+    texts = [*["ask Quillon at quillon@x.example"] * 5, "see Quillon today", "see Quillon at b@x.example"]
+    texts += [f"town {n} at b@x.example" for n in range(3)]
+    wanted = [*["ask  at [EMAIL]"] * 5, "see Quillon today", "see Quillon at [EMAIL]"]
+    assert cleaned_among_others(spark, texts)[:7] == wanted
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
 
 def test_the_sample_corpus(spark, data_dir, sample_texts):
-    risky = disclosing_terms(list(sample_texts.values()), Policy())
+    texts = list(sample_texts.values())
+    risky = dict(zip(sample_texts, term_spans(texts, list(map(mentions, texts)))))
 
     def listed(found: list) -> str:
         return ",".join(f"{kind}:{start}:{end}" for start, end, kind in found)
 
     def row(number: int, text: str) -> tuple:
-        base = mentions(text)
-        added = [(start, end, "term") for start, end, term in terms(text) if base and term in risky]
+        base, added = mentions(text), risky[number]
         counts = (sum(span[2] == kind for span in base) for kind in PLAIN_DETECTORS)
         return number, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(base + added)
 
