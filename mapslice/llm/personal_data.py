@@ -72,7 +72,7 @@ class Policy:
     :param min_texts: in how many different texts a term must co-occur with an entity to be carried to other
         texts; one alone may be chance. In the texts where they do co-occur, a disclosing term is always treated.
     :param generalise: a lower-case term's broader form, such as a lookup in a taxonomy, or null if it has none.
-    :param everywhere: also treat disclosing terms in documents that mention no protected entity.
+    :param everywhere: carry terms to all documents; if false, only to those that mention some protected entity.
     """
 
     detectors: Sequence[Rule] = DETECTORS
@@ -80,7 +80,7 @@ class Policy:
     window: int = 80
     min_texts: int = 2
     generalise: Callable[[Column], Column] = leading_letters
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -97,14 +97,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = F.concat(*(spans.matches(F.col("text"), detector) for detector in policy.detectors))
     treated = stage(
         texts.withColumn("mentions", mentions)
-        .where(F.lit(policy.everywhere) | (F.size("mentions") > 0))
+        .where(F.size("mentions") > 0)
         .groupBy("key")
         .agg(F.first("text").alias("text"), F.first("mentions").alias("mentions"), F.count("*").alias("copies")),
         "mentions",
     )
     risks = stage(disclosing_terms(texts, treated, policy), "risks")
-    terms = _terms_to_treat(treated, risks)
-    findings = stage_lookup(_findings(treated, _term_spans(treated, terms)), "findings", 96 * F.size("spans"))
+    searched = texts if policy.everywhere else treated
+    terms = _terms_to_treat(searched, risks)
+    findings = stage_lookup(_findings(treated, _term_spans(searched, terms)), "findings", 96 * F.size("spans"))
 
     name = spare_name(docs, "found")
     found = F.coalesce(F.col(name)["spans"], F.array())

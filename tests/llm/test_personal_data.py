@@ -78,7 +78,7 @@ def term_spans(texts: list[str], found: list[list], policy: Policy = Policy()) -
         [
             (start, end, "term")
             for start, end, term in terms(text)
-            if found[row] and term in carried or (row, term) in own
+            if term in carried or (row, term) in own
             if not covered[row].issuperset(range(start, end))
         ]
         for row, text in enumerate(texts)
@@ -122,7 +122,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
         "  from [EMAIL]",
         "     at [EMAIL]",
     ]
-    for policy, fifth in ((Policy(), texts[4]), (Policy(everywhere=True), " again")):
+    for policy, fifth in ((Policy(everywhere=False), texts[4]), (Policy(), " again")):
         assert_same_rows(sanitise(docs, policy).select("doc_id", "sanitised"), enumerate([*cleaned, fifth, *texts[5:]]))
 
 
@@ -134,6 +134,15 @@ def test_the_evidence_of_one_text_counts_in_that_text_and_its_copies_only(spark)
     assert cleaned_among_others(spark, texts)[:7] == wanted
 
 
+def test_the_query_lists_a_name_in_documents_without_the_address(spark, tmp_path):
+    # The name and the address are made up for the test.
+    texts = [*["see Zyxwell today"] * 2, *(f"ask Zyxwell at zy@x.example{'!' * n}" for n in range(8))]
+    others = [f"ask at {n} today, see" for n in range(200)]
+    documents(spark, enumerate(texts + others)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.find_personal_data(spark, str(tmp_path)).where("n_email = 0 AND spans != ''")
+    assert_same_rows(found.select("doc_id", "spans"), [(0, "term:4:11"), (1, "term:4:11")])
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
