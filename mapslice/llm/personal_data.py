@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation of personal data, with built-in functions alone.
 
-Patterns find the protected entities: addresses and numbers. Blanking them is not enough when a word beside one
+Patterns find the protected entities: addresses and numbers. Blanking them is not enough when a word of the same text
 occurs hardly anywhere else, for that word then names it just as well. After Sánchez and Batet, "C-sanitized" (2016), a
 term ``t`` discloses an entity ``c`` when their pointwise mutual information in the corpus is nearly all of the entity's
 information content::
@@ -21,9 +21,8 @@ from mapslice.llm.columns import let, look_up, spare_name, whole_text
 from mapslice.llm.spans import Rule
 from mapslice.runtime import shuffled, stage, stage_keys, stage_lookup
 
-_LETTERS = r"\p{L}\p{M}\p{N}"
-_TERM = Rule("term", f"[{_LETTERS}]++")
-_UNCUT_TERM = f"(?<=[^{_LETTERS}])[{_LETTERS}]++(?=[^{_LETTERS}])"
+_TERM = Rule("term", r"[\p{L}\p{M}\p{N}]++")
+_ROUNDING_MARGIN = 1 + 1e-9
 _AFTER_MENTIONS = 2**31 - 1
 
 
@@ -68,7 +67,6 @@ class Policy:
 
     :param detectors: the patterns of protected entities; add rules for names or diagnoses.
     :param share: the share of an entity's information content from which a term counts as disclosing it.
-    :param window: how many characters on either side of a mention a term co-occurs within.
     :param min_texts: in how many different texts a term must co-occur with an entity to be carried to other
         texts; one alone may be chance. In the texts where they do co-occur, a disclosing term is always treated.
     :param generalise: a lower-case term's broader form, such as a lookup in a taxonomy, or null if it has none.
@@ -77,7 +75,6 @@ class Policy:
 
     detectors: Sequence[Rule] = DETECTORS
     share: float = 0.9
-    window: int = 80
     min_texts: int = 2
     generalise: Callable[[Column], Column] = leading_letters
     everywhere: bool = True
@@ -118,18 +115,21 @@ def disclosing_terms(texts: DataFrame, treated: DataFrame, policy: Policy) -> Da
     """``(key, term, replacement, carried)`` for each text in which a term occurs with an entity that it discloses.
 
     The replacement is empty for a removal, and a term is ``carried`` if enough texts back it to treat it in others too.
-    Probabilities are shares of all documents. A generalisation is credited with the documents of its commonest term
-    only, which can only overstate what it discloses.
+    Probabilities are shares of all documents, and a term co-occurs with an entity however far apart in a document they
+    are. A generalisation is credited with the documents of its commonest term only, which can only overstate what it
+    discloses.
     """
     n_documents = texts.count()
     general = policy.generalise(F.col("term")).alias("general")
     term_counts = stage(
-        texts.select(F.explode(_terms_in(F.col("text"), _TERM.pattern)).alias("term"))
+        texts.select(F.explode(_terms_in(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_term")),
         "vocabulary",
     )
-    beside = stage(_terms_beside_entities(treated, policy.window).select("*", general), "contexts")
+    entities = _entities(treated)
+    pairs = _possible_pairs(treated, entities, term_counts, n_documents, policy.share)
+    beside = stage(pairs.select("*", general), "pairs")
 
     def documents_with(*columns: str, name: str) -> DataFrame:
         distinct = beside.select("key", "copies", *columns).distinct()
@@ -141,9 +141,7 @@ def disclosing_terms(texts: DataFrame, treated: DataFrame, policy: Policy) -> Da
         return (information > 0) & (information >= policy.share * content)
 
     risks = (
-        documents_with("entity", "term", "general", name="n_pair")
-        .join(shuffled(term_counts), "term")
-        .join(shuffled(documents_with("entity", name="n_entity")), "entity")
+        documents_with("entity", "n_entity", "term", "n_term", "general", name="n_pair")
         .where(discloses("n_pair", "n_term"))
         .join(shuffled(documents_with("entity", "general", name="n_general_pair")), ["entity", "general"], "left")
         .join(shuffled(term_counts.groupBy(general).agg(F.max("n_term").alias("n_general"))), "general", "left")
@@ -154,35 +152,47 @@ def disclosing_terms(texts: DataFrame, treated: DataFrame, policy: Policy) -> Da
     return beside.join(shuffled(verdicts), ["entity", "term"]).select("key", "term", "replacement", "carried")
 
 
-def _terms_in(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms_in(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM.pattern), 0))
 
 
-def _terms_beside_entities(treated: DataFrame, window: int) -> DataFrame:
-    """``(key, copies, entity, term)`` for the terms wholly within the window of a mention; a null term if none is."""
-    margin = window + 1
-    padding = F.lit(" " * margin)
+def _entities(treated: DataFrame) -> DataFrame:
+    """``(key, entity, n_entity)`` for each text's entities, with the number of documents that mention them.
 
-    def contexts(cut: Callable) -> Column:
-        def around(mention: Column) -> Column:
-            start, end = mention["start"] + margin, mention["end"] + margin
-            context = F.concat_ws(" ", cut(start - margin, start), cut(end, end + margin))
-            entity = F.xxhash64(mention["kind"], F.lower(mention["value"]))
-            return F.struct(entity.alias("entity"), context.alias("near"))
+    Entities in exactly the same texts are disclosed by the same terms, so one stands for all. A long list of addresses
+    is then not paired with its words address by address.
+    """
+    named = F.transform("mentions", lambda mention: F.xxhash64(mention["kind"], F.lower(mention["value"])))
+    held = stage(treated.select("key", "copies", F.explode(F.array_distinct(named)).alias("entity")), "entities")
+    standing = (
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), F.bit_xor(F.xxhash64("key")).alias("holders"))
+        .groupBy("holders", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return stage(held.join(stage_keys(standing.drop("holders"), "entities"), "entity"), "entities")
 
-        return F.transform("mentions", around)
 
-    padded = F.concat(padding, F.col("text"), padding)
-    return treated.select("key", "copies", F.inline(spans.with_cutter(padded, contexts))).select(
-        "key", "copies", "entity", F.explode_outer(_terms_in(F.col("near"), _UNCUT_TERM)).alias("term")
-    )
+def _possible_pairs(
+    treated: DataFrame, entities: DataFrame, term_counts: DataFrame, n_documents: int, share: float
+) -> DataFrame:
+    """``(key, copies, entity, n_entity, term, n_term)`` for each entity and each term of its text that may disclose it.
+
+    A term in more than ``n_entity ** share * n_documents ** (1 - share)`` documents stays below the threshold even if
+    it is in all of the entity's, and so does its generalisation. Leaving it out therefore changes no result.
+    """
+    reach = F.pow("n_entity", share) * F.pow(F.lit(n_documents), 1 - share) * _ROUNDING_MARGIN
+    words = treated.select("key", F.explode(_terms_in(F.col("text"))).alias("term"))
+    widest = stage_keys(entities.groupBy("key").agg(F.max(reach).alias("reach")), "reach")
+    rare = words.join(widest, "key").join(shuffled(term_counts), "term").where("n_term <= reach").drop("reach")
+    return stage(rare, "rare").join(shuffled(entities), "key").where(F.col("n_term") <= reach)
 
 
 def _terms_to_treat(searched: DataFrame, risks: DataFrame) -> DataFrame:
     """``(key, term, replacement)``: each text's own disclosing terms and the carried ones it holds. Removal wins."""
     strictest, n_bytes = F.min("replacement").alias("replacement"), 2 * F.octet_length("term")
     carried = stage_lookup(risks.where("carried").groupBy("term").agg(strictest), "carried", n_bytes)
-    words = searched.select("key", F.explode(_terms_in(F.col("text"), _TERM.pattern)).alias("term"))
+    words = searched.select("key", F.explode(_terms_in(F.col("text"))).alias("term"))
     held = words.join(carried, "term").unionByName(risks.where("NOT carried").drop("carried"))
     return stage_lookup(held.groupBy("key", "term").agg(strictest), "terms", n_bytes)
 

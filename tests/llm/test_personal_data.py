@@ -3,7 +3,6 @@
 import hashlib
 import math
 import re
-from bisect import bisect
 from collections import Counter, defaultdict
 
 import regex
@@ -58,14 +57,13 @@ def term_spans(texts: list[str], found: list[list], policy: Policy = Policy()) -
     n_term = Counter(term for text in texts for term in {term for _, _, term in terms(text)})
     holders, together = defaultdict(set), defaultdict(set)
     for row, text in enumerate(texts):
-        words = terms(text)
         for start, end, kind in found[row]:
-            holders[entity := (kind, text[start:end].lower())].add(row)
-            near = words[bisect(words, (start - policy.window,)) : bisect(words, (end + policy.window,))]
-            for first, last, term in near:
-                if last <= start or end <= first < last <= end + policy.window:
-                    together[entity, term].add(row)
-    pairs = [(holders[entity], term, rows) for (entity, term), rows in together.items()]
+            holders[kind, text[start:end].lower()].add(row)
+    for mentioning in set(map(frozenset, holders.values())):
+        for row in mentioning:
+            for _, _, term in terms(texts[row]):
+                together[mentioning, term].add(row)
+    pairs = [(mentioning, term, rows) for (mentioning, term), rows in together.items()]
     carried, own = set(), set()
     for mentioning, term, rows in pairs:
         information = math.log(len(texts) * len(rows) / len(mentioning) / n_term[term])
@@ -143,6 +141,14 @@ def test_the_query_lists_a_name_in_documents_without_the_address(spark, tmp_path
     assert_same_rows(found.select("doc_id", "spans"), [(0, "term:4:11"), (1, "term:4:11")])
 
 
+def test_a_name_discloses_an_address_at_the_far_end_of_a_letter(spark):
+    # The names and addresses are made up for the test.
+    bodies = [" ask at the market today" * n + " " for n in (20, 30, 40, 50)]
+    letters = [*(f"Zyxwell{body}zy@x.example" for body in bodies[:3]), f"Quillon{bodies[3]}q@x.example"]
+    wanted = [*(f"{body}[EMAIL]" for body in bodies), "see  today"]
+    assert cleaned_among_others(spark, [*letters, "see Zyxwell today"]) == wanted
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
