@@ -2,7 +2,8 @@
 
 Articles and auxiliary verbs are frequent in running prose and rare in menus, lists and advertisements. A signature is
 such an *anchor* with the chain of content words that follows it, so a fingerprint, the set of a text's signatures,
-describes the prose and ignores what frames it.
+describes the prose and ignores a short frame around it. Where anchors are too sparse to describe a text or a long
+stretch of it, every word there stands in for one.
 """
 
 import binascii
@@ -42,17 +43,25 @@ FUNCTION_WORDS = """
 
 @dataclass(frozen=True)
 class Spots:
-    """How signatures are taken: after each anchor, ``chain_length`` content words that are ``distance`` apart."""
+    """How signatures are taken: after each anchor, ``chain_length`` content words that are ``distance`` apart.
+
+    Anchors are too sparse in a text where they start fewer than ``min_chains`` chains, or fewer than one for each
+    ``words_per_chain`` words. So are they in a stretch from one chain's start to the next that has more than
+    ``max_stretch`` words, or most words of its text.
+    """
 
     anchors: tuple[str, ...] = tuple(ANCHORS)
     skipped: tuple[str, ...] = tuple(FUNCTION_WORDS)
     chain_length: int = 2
     distance: int = 1
+    min_chains: int = 3
+    words_per_chain: int = 20
+    max_stretch: int = 50
 
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Each text's sorted, distinct signatures.
 
-        In a text where no anchor starts a chain, every word does. A text without words is one signature by itself, and
+        Where anchors are too sparse, every word starts a chain. A text without words is one signature by itself, and
         the empty text has none.
         """
         words = plain_words(texts)
@@ -65,8 +74,11 @@ class Spots:
         content_before = offsets(is_content)
         following, text_ends = content_before[1:], content_before[offsets(words.per_text)[1:]]
         starts_chain = among(self.anchors) & (following < np.repeat(text_ends, words.per_text))
-        has_chain = np.bincount(text_of[starts_chain], minlength=len(texts)) > 0
-        spots = np.flatnonzero(starts_chain | np.repeat(~has_chain, words.per_text))
+        n_chains = np.bincount(text_of[starts_chain], minlength=len(texts))
+        is_sparse = (n_chains < self.min_chains) | (n_chains * self.words_per_chain < words.per_text)
+        stretch_of = np.cumsum(starts_chain) + text_of
+        is_long = np.bincount(stretch_of)[stretch_of] > np.minimum(self.max_stretch, words.per_text // 2)[text_of]
+        spots = np.flatnonzero(starts_chain | is_sparse[text_of] | is_long)
 
         content, ends = hashes[is_content], text_ends[text_of[spots]]
         steps = range(self.distance - 1, self.distance * self.chain_length, self.distance)

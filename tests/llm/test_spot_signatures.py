@@ -17,8 +17,14 @@ def chains(text: str | None, spots: Spots = Spots()) -> set:
     for word in reversed(words):
         following.append((word, after))
         after = after if word in spots.anchors + spots.skipped else [word, *after][:reach]
-    anchored = [(word, after) for word, after in following if word in spots.anchors and after]
-    found = {(word, *after[spots.distance - 1 :: spots.distance]) for word, after in anchored or following}
+    following.reverse()
+    anchored = [place for place, (word, after) in enumerate(following) if word in spots.anchors and after]
+    sparse = len(anchored) < max(spots.min_chains, len(words) / spots.words_per_chain)
+    starting = [following[place] for place in anchored]
+    for first, end in zip([0, *anchored], [*anchored, len(words)]):
+        if sparse or end - first > min(spots.max_stretch, len(words) / 2):
+            starting += following[first:end]
+    found = {(word, *after[spots.distance - 1 :: spots.distance]) for word, after in starting}
     return found or set(filter(None, [text]))
 
 
@@ -41,6 +47,14 @@ def test_the_frame_of_a_page_does_not_change_its_fingerprint(spark):
     assert len({row.fingerprint for row in fingerprint(docs).collect()}) == 1
 
 
+@pytest.mark.parametrize(("n_words", "n_lines"), [(10, 1), (30, 3), (50, 3), (120, 10)])
+def test_a_shared_footer_does_not_stand_for_a_text_without_anchors(spark, n_words, n_lines):
+    footer = "The content may not get copied. " * n_lines
+    texts = [" ".join([*(f"{stem}{n}" for n in range(n_words)), footer]) for stem in ("sana", "slovo")]
+    docs = documents(spark, [(0, texts[0])]).withColumn("other", F.lit(texts[1]))
+    assert fingerprint(docs, ("other",)).first().near_other < 0.4
+
+
 def test_pruning_only_hides_what_is_below_the_floor():
     four, five, nothing = np.arange(4), np.arange(5), np.arange(0)
     assert [pruned_jaccard(four, five, floor) for floor in (0, 0.8, 0.81)] == [0.8, 0.8, 0]
