@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from mapslice.kernels.arrays import nest, offsets, owners, split, struct_of, unnest
 from mapslice.llm.batches import run_sums, text_batches, text_function
 from mapslice.llm.columns import whole_text, with_fields
-from mapslice.llm.jaccard_join import shingle_sets
+from mapslice.llm.jaccard_join import jaccard_components
 from mapslice.llm.words import WORD, as_sets, plain_words
 from mapslice.runtime import sized_keys, stage, stage_counted, stage_keys
 
@@ -37,7 +37,7 @@ _PRIOR_TEXTS = 2.0  # The weight of the Dirichlet prior of each word.
 _CHANCE_WORDS, _LEAST_GAIN = 100, 4.0
 _MIN_LOG_ODDS = 1.5
 _LEAST_DRIFT = 0.01
-_COPY_MARKS = 3
+_COPY_SIMILARITY = 0.8
 _RESULT = "score double, passages array<struct<start: int, end: int, log_odds: double, p_value: double>>"
 
 
@@ -185,7 +185,8 @@ def train(
     At most ``max_rows`` labelled texts are used, picked by a hash of their ids, and the lexicon keeps the
     ``max_features`` words and stems that most toxic texts hold. Null ids and labels are ignored, and an id that has
     both labels is toxic. Copies and near copies count once, so that a much-copied text does not make its every word
-    telling. Without toxic examples the model finds nothing toxic.
+    telling; these are texts of one label that are linked by an exact Jaccard similarity of 0.8 or more between their
+    five-word shingles. Without toxic examples the model finds nothing toxic.
     """
     examples = _examples(docs, labels, max_rows)
     lexicon = _lexicon(examples, max_features)
@@ -210,32 +211,27 @@ def train(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``(key, toxic, text)``, less the texts that share a label and one of their least shingles with an earlier one."""
+    """``(key, toxic, text)``, with one text for each group of copies and near copies that have the same label."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known, n_known = stage_counted(known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")), "labels")
     if n_known > max_rows:
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(n_known))
         known = stage(known.where(draw < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows), "labels")
 
-    def least_shingles(texts: pa.Array) -> pa.Array:
-        return pc.list_slice(shingle_sets(texts, 5), 0, _COPY_MARKS)
-
     labelled = stage(
         docs.select("doc_id", whole_text().alias("text"))
         .join(sized_keys(known, min(n_known, max_rows)), "doc_id")
-        .withColumns({"key": F.xxhash64("text"), "marks": text_function(least_shingles, "array<bigint>")("text")})
-        .withColumn("row", F.monotonically_increasing_id()),
+        .withColumns({"key": F.xxhash64("text"), "row": F.monotonically_increasing_id()}),
         "examples",
     )
-    originals = (
-        labelled.selectExpr("toxic", "(key, row, size(marks) AS n_marks) AS holder", "explode_outer(marks) AS mark")
-        .groupBy("toxic", "mark")
-        .agg(F.min("holder").alias("first"))
-        .groupBy("first")
-        .count()
-        .where("count >= first.n_marks")
+    # With the label on every word, texts of different labels share no shingle.
+    marked = F.regexp_replace("text", r"\S+", F.when(F.col("toxic"), "$0+").otherwise("$0-")).alias("text")
+    groups = jaccard_components(
+        labelled.select(F.struct("key", "toxic", "row").alias("doc_id"), marked), _COPY_SIMILARITY
     )
-    return labelled.join(stage_keys(originals.select("first.row"), "originals"), "row").select("key", "toxic", "text")
+    # Texts without words link with nothing, so their copies are told by the key.
+    originals = groups.select("component_id.*").groupBy("key", "toxic").agg(F.min("row").alias("row"))
+    return labelled.join(stage_keys(originals.select("row"), "originals"), "row").select("key", "toxic", "text")
 
 
 def _lexicon(examples: DataFrame, max_features: int) -> Lexicon:

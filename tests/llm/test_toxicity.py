@@ -70,6 +70,16 @@ def test_awkward_rows_are_clean_and_insults_are_not(spark, model):
     assert drop_toxic(docs, model).columns == docs.columns
 
 
+def test_only_near_copies_with_the_same_label_are_left_out_of_training(spark):
+    toxic = [f"{prose(0, 100)} {prose(n, 60)} blorf" for n in range(1, 31)]
+    copies = [toxic[0], *(f"{toxic[1]} extra{n}" for n in range(5))]
+    clean = [toxic[2], *(prose(n, 160) for n in range(100, 200))]
+    labels = [1] * len(toxic + copies) + [0] * len(clean)
+    lexicon = train(documents(spark, enumerate(toxic + copies + clean)), label_table(spark, enumerate(labels))).lexicon
+    entry = lexicon.features.to_pylist().index("blorf")
+    assert (lexicon.n_toxic[entry], lexicon.n_clean[entry]) == (30, 1)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     blank = train(documents(spark, []), label_table(spark, []))
     assert score_toxicity(documents(spark, []), blank).collect() == []
