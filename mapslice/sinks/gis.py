@@ -1,9 +1,10 @@
 """Writing features as GIS files, loose or zipped, at any size.
 
-Geometry is projected and encoded by all tasks, and Spark sorts the finished records by file. The task that writes a
-file only streams them out. An extract is always one archive; a shapefile that would pass the format's 2 GB comes in
-parts within it, such as ``kenya_lines.shp`` and ``kenya_lines.2-of-2.shp``. Tasks write into a hidden folder, and files
-get their real names only when all tasks have succeeded.
+All tasks project and encode geometry, sort the records by ranges and unpack their attributes. Each layer's file is then
+built and compressed by a task of its own, and the task that makes an archive only joins finished members. An extract is
+always one archive; a shapefile that would pass the format's 2 GB comes in parts within it, such as ``kenya_lines.shp``
+and ``kenya_lines.2-of-2.shp``. Tasks write into a hidden folder, and files get their real names only when all tasks
+have succeeded.
 """
 
 import math
@@ -25,7 +26,7 @@ from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.kernels.arrays import struct_of
 from mapslice.operators.layers import pack_tags, unpack_tags
-from mapslice.runtime import arrow_schema, locate, stage_keys, stage_measured, task_count, union_all
+from mapslice.runtime import arrow_schema, locate, stage, stage_keys, stage_measured, task_count, union_all
 from mapslice.sinks import shapefile, spatialite
 from mapslice.sinks.projected import LayerFile, projected
 
@@ -37,6 +38,10 @@ WORK_SETTING = "spark.mapslice.sqliteWorkDir"
 
 _LAYER = [*TARGET, "geom_layer"]
 _FILE = [*_LAYER, "part"]
+_ORDER = [*_FILE, "section", "osm_id", "place"]
+_FILE_FIELDS = "folder string, stem string, geom_layer string, part int"
+_RUN_SCHEMA = f"{_FILE_FIELDS}, section int, osm_id bigint, place bigint, path string, start bigint"
+_MEMBERS_SCHEMA = f"{_FILE_FIELDS}, comment string, path string, n_features bigint"
 _HEADER, _SHAPES, _ROWS = range(3)
 _BYTES_PER_TASK, _RENAMES_PER_TASK = 32 << 20, 100
 
@@ -86,7 +91,7 @@ def write_archives(features: DataFrame, targets: DataFrame, out_dir: str, file_f
     ``features`` are stacked and name their target in the same two columns. Empty layers and targets are written too.
     A target's ``comment``, if there is such a column, becomes that of its archive.
     """
-    return _write(features, targets, out_dir, output_format(file_format), _write_archive)
+    return _write(features, targets, out_dir, output_format(file_format), zipped=True)
 
 
 def write_layers(features: DataFrame, out_dir: str, file_format: Format | str) -> Written:
@@ -94,7 +99,7 @@ def write_layers(features: DataFrame, out_dir: str, file_format: Format | str) -
     folder = F.expr("replace(replace(url_encode(dataset), '.', '%2E'), '*', '%2A')")
     named = features.withColumns({"folder": folder, "stem": F.col("geom_layer")}).drop("dataset")
     targets = _with_each_layer(named.select("folder").distinct()).withColumn("stem", F.col("geom_layer"))
-    return _write(named.where("osm_id IS NOT NULL"), targets, out_dir, output_format(file_format), _write_loose)
+    return _write(named.where("osm_id IS NOT NULL"), targets, out_dir, output_format(file_format), zipped=False)
 
 
 def _with_each_layer(targets: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def _with_each_layer(targets: DataFrame) -> DataFrame:
     return targets.withColumn("geom_layer", F.explode(F.lit(list(schema.LAYERS))))
 
 
-def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, writer: Callable) -> Written:
+def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, zipped: bool) -> Written:
     spark = features.sparkSession
     out_dir = locate(spark, out_dir)
 
@@ -124,19 +129,34 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
     headers = _with_each_layer(targets).selectExpr(*_LAYER, comment, "1 AS part", "1 AS n_parts")
     if file_format.max_bytes:
         records, headers = _measure_parts(records, headers, file_format.max_bytes)
-        sections = {_HEADER: headers, _SHAPES: records.drop("row"), _ROWS: records.drop("shape")}
+        sections = {_SHAPES: records.drop("row"), _ROWS: records.drop("shape")}
     else:
-        sections = {_HEADER: headers, _ROWS: records}
+        sections = {_ROWS: records}
+    n_tasks = max(task_count(spark, (measured["n_bytes"] or 0) / _BYTES_PER_TASK), len(schema.LAYERS))
     ordered = (
         union_all(rows.drop(*geometry.EXTENT).withColumn("section", F.lit(n)) for n, rows in sections.items())
-        .repartition(task_count(spark, (measured["n_bytes"] or 0) / _BYTES_PER_TASK), *TARGET)
-        .sortWithinPartitions(*_FILE, "section", "osm_id", "place")
+        .repartitionByRange(n_tasks, *_ORDER)
+        .sortWithinPartitions(*_ORDER)
     )
+    row_fields = arrow_schema(records.schema["row"].dataType)
     drafts = files.OwnFolder(out_dir, ".unfinished")
+    scratch = files.join(drafts.path, files.unique_name(".pieces"))
     work_dir = spark.conf.get(WORK_SETTING, None) or files.mounted_path(drafts.path)
-    write = partial(_write_targets, partial(writer, file_format), drafts.path, work_dir, arrow_schema(MANIFEST_SCHEMA))
+    store = partial(_store_runs, row_fields, scratch, arrow_schema(_RUN_SCHEMA))
+    layer_file = partial(_layer_file, row_fields, work_dir)
     try:
-        manifest = _publish(ordered.mapInArrow(write, MANIFEST_SCHEMA), drafts.path, out_dir)
+        runs = stage(ordered.mapInArrow(store, _RUN_SCHEMA), "runs")
+        listed = union_all([headers.withColumn("section", F.lit(_HEADER)), runs])
+        by_file = listed.repartitionById(n_tasks, _file_task(n_tasks)).sortWithinPartitions(*_ORDER)
+        if zipped:
+            pack = partial(_write_members, file_format, layer_file, scratch)
+            members = _per_group(by_file, _FILE, pack, _MEMBERS_SCHEMA)
+            members = members.repartition(n_tasks, *TARGET).sortWithinPartitions(*_FILE)
+            written = _per_group(members, TARGET, partial(_join_members, file_format, drafts.path), MANIFEST_SCHEMA)
+        else:
+            write = partial(_write_loose, file_format, layer_file, drafts.path)
+            written = _per_group(by_file, _FILE, write, MANIFEST_SCHEMA)
+        manifest = _publish(written, drafts.path, out_dir)
     finally:
         drafts.remove()
     return Written(manifest, staged.drop("_record"))
@@ -212,17 +232,23 @@ def _publish(written: DataFrame, drafts: str, out_dir: str) -> DataFrame:
     return manifest
 
 
-def _write_targets(
-    writer: Callable, root: str, work_dir: str | None, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    manifest = []
-    for (folder, stem), runs in groupby(_runs(batches), lambda run: run[0][:2]):
-        parts = (_layer_file(own, work_dir) for _, own in groupby(runs, lambda run: run[0][2:4]))
-        for (name, layer), n_features in writer(files.join(root, folder), stem, parts).items():
-            path = posixpath.join(folder, name)
-            row = folder, stem, layer, path, n_features, *files.status(files.join(root, path))
-            manifest.append(dict(zip(layout.names, row)))
-    yield pa.RecordBatch.from_pylist(manifest, layout)
+def _file_task(n_tasks: int) -> Column:
+    """Consecutive tasks for the files of a target. Hashing so few keys would often put two of them together."""
+    layer = F.array_position(F.lit(list(schema.LAYERS)), F.col("geom_layer"))
+    first = F.hash(*TARGET) + layer * (n_tasks // len(schema.LAYERS))
+    return F.pmod(first + F.col("part"), F.lit(n_tasks)).cast("int")
+
+
+def _per_group(ordered: DataFrame, key: list[str], work: Callable, result_schema: str) -> DataFrame:
+    """The rows that ``work`` gives for each list of consecutive rows with the same ``key``."""
+    layout = arrow_schema(result_schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, lambda row: [row[name] for name in key]):
+            yield pa.RecordBatch.from_pylist(work(list(group)), layout)
+
+    return ordered.mapInArrow(apply, result_schema)
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
@@ -235,36 +261,62 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordB
             yield tuple(key[start].as_py() for key in keys), batch[start:stop]
 
 
-def _layer_file(runs: Iterator[tuple[tuple, pa.RecordBatch]], work_dir: str | None) -> tuple[dict, Callable]:
-    """A file's header, and a :class:`LayerFile` of its remaining runs that still needs a name and a place."""
-    _, first = next(runs)
-    (header,) = first.to_pylist()
-    given = {field.name: field.type for field in first.schema.field("row").type if field.name != "packed_tags"}
-    tags = [name for name in map(schema.tag_column, schema.layer_tags(header["geom_layer"])) if name not in given]
-    types = dict.fromkeys(tags, pa.string()) | given
-    fields = pa.schema((name, types[name]) for name in schema.layer_fields(header["geom_layer"]) if name in types)
-    parsing = json.ParseOptions(pa.schema(dict.fromkeys(tags, pa.string())), unexpected_field_behavior="ignore")
-    ahead = next(runs, None)
-
-    def section(number: int) -> Iterator[pa.RecordBatch]:
-        nonlocal ahead
-        while ahead and ahead[0][-1] == number:
-            yield ahead[1]
-            ahead = next(runs, None)
-
-    def with_attributes(batch: pa.RecordBatch) -> tuple[pa.Table, pa.Array]:
-        lines = "\n".join(batch["row"].field("packed_tags").to_numpy(zero_copy_only=False)).encode()
-        parsed = json.read_json(pa.BufferReader(lines), json.ReadOptions(False, len(lines) + 1), parsing)
-        columns = [batch["row"].field(name) if name in given else parsed[name] for name in fields.names]
-        return pa.table(columns, fields), batch["shape"]
-
-    return header, partial(
-        LayerFile,
+def _fields(row_fields: pa.Schema, layer: str) -> pa.Schema:
+    """A layer's attributes in file order: its tags and the other columns that the rows have."""
+    tags = dict.fromkeys(map(schema.tag_column, schema.layer_tags(layer)), pa.string())
+    types = tags | {field.name: field.type for field in row_fields}
+    return pa.schema((name, types[name]) for name in schema.layer_fields(layer) if name in types)
+
+
+def _attributes(rows: pa.StructArray, fields: pa.Schema) -> pa.Table:
+    given = {field.name for field in rows.type}
+    tags = pa.schema(field for field in fields if field.name not in given)
+    parsing = json.ParseOptions(tags, unexpected_field_behavior="ignore")
+    lines = "\n".join(rows.field("packed_tags").to_numpy(zero_copy_only=False)).encode()
+    parsed = json.read_json(pa.BufferReader(lines), json.ReadOptions(False, len(lines) + 1), parsing)
+    return pa.table([rows.field(name) if name in given else parsed[name] for name in fields.names], fields)
+
+
+def _store_runs(
+    row_fields: pa.Schema, scratch: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Save a range of sorted records with their attributes unpacked, and list each run's first record and position."""
+    path, listed = files.join(scratch, files.unique_name("runs")), []
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with files.create_file(path) as stream:
+        for (_, _, layer, _, section), run in _runs(batches):
+            if section == _ROWS:
+                table = _attributes(run["row"], _fields(row_fields, layer)).append_column("shape", run["shape"])
+            else:
+                table = pa.table({"shape": run["shape"]})
+            listed.append({name: run[name][0].as_py() for name in _ORDER} | {"path": path, "start": stream.tell()})
+            with pa.ipc.new_stream(stream, table.schema, options=options) as writer:
+                writer.write_table(table)
+    yield pa.RecordBatch.from_pylist(listed, layout)
+
+
+def _layer_file(
+    row_fields: pa.Schema, work_dir: str | None, listed: list[dict], name: str, create: Callable
+) -> LayerFile:
+    """The file that a header and its stored runs make up. The runs are read one at a time."""
+    header, *runs = listed
+    if header["section"] != _HEADER:
+        raise ValueError(f"{name} has features but is not among the targets")
+
+    def section(number: int) -> Iterator[pa.Table]:
+        for run in (run for run in runs if run["section"] == number):
+            with files.open_file(run["path"]) as stream:
+                stream.seek(run["start"])
+                yield pa.ipc.open_stream(stream).read_all()
+
+    return LayerFile(
+        name,
+        create,
         layer=header["geom_layer"],
-        fields=fields,
+        fields=_fields(row_fields, header["geom_layer"]),
         totals=header.get("totals"),
-        shapes=(batch["shape"] for batch in section(_SHAPES)),
-        rows=map(with_attributes, section(_ROWS)),
+        shapes=(table["shape"].combine_chunks() for table in section(_SHAPES)),
+        rows=((table.drop_columns("shape"), table["shape"].combine_chunks()) for table in section(_ROWS)),
         work_dir=work_dir,
     )
 
@@ -274,33 +326,50 @@ def _file_name(header: dict, extension: str) -> str:
     return f"{header['geom_layer']}s{part}.{extension}"
 
 
-def _write_archive(file_format: Format, folder: str, stem: str, parts: Iterable) -> dict[tuple[str, str], int]:
-    name = f"{stem}.{file_format.extension}.zip"
-    counts = {(name, layer): 0 for layer in schema.LAYERS}
-    with (
-        files.create_file(files.join(folder, name)) as stream,
-        zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive,
-    ):
+def _manifest_row(header: dict, root: str, name: str, layer: str, n_features: int) -> dict:
+    path = posixpath.join(header["folder"], name)
+    n_bytes, modified = files.status(files.join(root, path))
+    return dict(header, geom_layer=layer, path=path, n_features=n_features, n_bytes=n_bytes, modified=modified)
 
-        def create(member: str, n_bytes: int):
-            return archive.open(member, "w", force_zip64=n_bytes > zipfile.ZIP64_LIMIT // 2)
-
-        for header, layer_file in parts:
-            archive.comment = header["comment"].encode()
-            member = f"{stem}_{_file_name(header, file_format.extension)}"
-            counts[name, header["geom_layer"]] += file_format.write(layer_file(member, create))
-    return counts
 
+def _write_members(file_format: Format, layer_file: Callable, scratch: str, listed: list[dict]) -> list[dict]:
+    """Compress one layer's file, with its side files, into a small archive of its own."""
+    header, path = listed[0], files.join(scratch, files.unique_name("members"))
+    with files.create_file(path) as stream, zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as own:
 
-def _write_loose(file_format: Format, folder: str, _stem: str, parts: Iterable) -> dict[tuple[str, str], int]:
-    counts, created = {}, []
+        def create(member: str, n_bytes: int):
+            return own.open(member, "w", force_zip64=n_bytes > zipfile.ZIP64_LIMIT // 2)
+
+        name = f"{header['stem']}_{_file_name(header, file_format.extension)}"
+        n_features = file_format.write(layer_file(listed, name, create))
+    return [dict(header, path=path, n_features=n_features)]
+
+
+def _join_members(file_format: Format, root: str, pieces: list[dict]) -> list[dict]:
+    """Copy a target's members, still compressed, into its archive, and list them in one directory."""
+    first, members, counts = pieces[0], [], dict.fromkeys(schema.LAYERS, 0)
+    name = f"{first['stem']}.{file_format.extension}.zip"
+    with files.create_file(files.join(root, first["folder"], name)) as stream:
+        for piece in pieces:
+            counts[piece["geom_layer"]] += piece["n_features"]
+            with files.open_file(piece["path"]) as source, zipfile.ZipFile(source) as own:
+                for member in own.infolist():
+                    member.header_offset += stream.tell()
+                    members.append(member)
+                for start in range(0, own.start_dir, files.COPY_BYTES):
+                    stream.write(source.read_at(min(files.COPY_BYTES, own.start_dir - start), start))
+        with zipfile.ZipFile(stream, "w") as archive:
+            archive.filelist += members
+            archive.comment = first["comment"].encode()
+    return [_manifest_row(first, root, name, layer, n_features) for layer, n_features in counts.items()]
+
+
+def _write_loose(file_format: Format, layer_file: Callable, root: str, listed: list[dict]) -> list[dict]:
+    header, created = listed[0], []
 
     def create(name: str, _n_bytes: int):
         created.append(name)
-        return files.create_file(files.join(folder, name))
+        return files.create_file(files.join(root, header["folder"], name))
 
-    for header, layer_file in parts:
-        n_features = file_format.write(layer_file(_file_name(header, file_format.extension), create))
-        counts |= {(name, header["geom_layer"]): n_features for name in created}
-        created.clear()
-    return counts
+    n_features = file_format.write(layer_file(listed, _file_name(header, file_format.extension), create))
+    return [_manifest_row(header, root, name, header["geom_layer"], n_features) for name in created]

@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from mapslice import cli, files
@@ -206,6 +207,18 @@ def test_a_shapefile_beyond_the_size_limit_comes_in_parts_within_its_archive(spa
     assert_same_rows(counts, [("big.shp.zip", 100), ("small.shp.zip", 1)])
 
 
+def test_each_layer_of_an_archive_is_built_by_its_own_task(sources, tmp_path):
+    def note_task(file) -> int:
+        with file.create(file.name, 20) as stream:
+            stream.write(str(TaskContext.get().taskAttemptId()).encode())
+        return sum(len(rows) for rows, _ in file.rows)
+
+    options = ExportOptions(file_format=replace(gis.FORMATS["sqlite"], write=note_task))
+    export_area(*sources, str(tmp_path), "all", "all", options=options)
+    with zipfile.ZipFile(tmp_path / "all.sqlite.zip") as archive:
+        assert len({archive.read(name) for name in archive.namelist()}) == 3
+
+
 def test_identical_rows_are_dealt_into_parts(spark, tmp_path):
     rows = [point(1, 0, 0, dataset="../e")] * 100 + [point(None, 0, 0)]
     features = read_features(spark, write_tables(tmp_path / "in", layer_points=rows))
