@@ -4,11 +4,15 @@ Nothing is overwritten. A commit writes a new ``<table>/commit=.../holds=...`` f
 publishes one small JSON record that lists, per dataset, its progress and the commits of each table. A run that stops
 before that has changed nothing. The first commit of a list holds all the dataset's rows; later ones are patches, which
 keeps the cost of a daily update in line with the size of the diff. A store has one writer at a time.
+
+A commit of many datasets would spend its time on tiny files, so there the small ones share a few folders. The record
+says which rows of a shared folder still count.
 """
 
 import json
 import math
 import re
+import zlib
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,12 +22,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapslice import files, schema
-from mapslice.runtime import broadcast_if_small, literal_table, locate, run_together, union_all
+from mapslice.functions.text import is_in
+from mapslice.runtime import (
+    broadcast_if_small,
+    collect_settings,
+    literal_table,
+    locate,
+    run_together,
+    sized_keys,
+    union_all,
+)
 
 # Compaction aims at files of the first size, and goes down to the second to give every core some work.
 _TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 256 << 20, 2 << 20
 # The memory that a patch's keys are taken to need, per byte of its files.
 _BYTES_PER_STORED_BYTE = 32
+# In a commit of more than so many datasets, only those with so many rows get a folder of their own.
+_FEW_DATASETS, _OWN_FOLDER_ROWS = 64, 100_000
+_SHARED_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -49,10 +65,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table]):
         self.spark, self.root, self.tables = spark, locate(spark, root), tables
         self._written: list[files.OwnFolder] = []
+        self._record: tuple[int, dict] = 0, {}
 
     def progress(self) -> dict[str, dict]:
         """What the last commit of each dataset recorded with its data."""
-        return {dataset: entry["progress"] for dataset, entry in self._head()[1].items()}
+        return {dataset: dict(entry["progress"]) for dataset, entry in self._head()[1].items()}
 
     def read(self, table: str, datasets: Collection[str] | None = None) -> DataFrame:
         """The committed rows of a table. Only the folders of the datasets asked for are read."""
@@ -74,17 +91,21 @@ class Store:
     def compact(self, progress: Mapping[str, dict], instead: Mapping[str, DataFrame] | None = None) -> None:
         """Rewrite the datasets in ``progress`` into few files, each with its own range of the table's order.
 
-        No row changes, except in the tables whose new rows are given ``instead``.
+        No row changes, except in the tables whose new rows are given ``instead``. Small datasets that share a folder
+        with these are copied along with their rows and progress as they are, so that the folder can be given back.
         """
         rows, n_ranges = dict(instead or {}), {}
+        carried = {table: self._neighbours(table, progress) for table in self.tables}
         for table in self.tables:
-            folders = self._folders(table, progress)
+            folders = self._folders(table, [*progress, *carried[table]])
             if table not in rows:
                 rows[table] = self._read(table, folders)
+            elif carried[table]:
+                rows[table] = union_all([rows[table], self.read(table, carried[table])])
             sizes = self._file_sizes(table, folders)
             busy = min(self.spark.sparkContext.defaultParallelism, len(sizes), sum(sizes) / _SMALLEST_FILE_BYTES)
             n_ranges[table] = math.ceil(max(sum(sizes) / _TARGET_FILE_BYTES, busy))
-        self._commit(rows, progress, n_ranges=n_ranges)
+        self._commit(rows, progress, n_ranges=n_ranges, carried=carried)
 
     def compact_fragmented(self, max_patches: int = 16) -> None:
         """Compact the datasets in which some table has more than ``max_patches`` patches, so that reads stay cheap."""
@@ -104,10 +125,9 @@ class Store:
         the owner's retention rules.
         """
         in_use = {
-            (files.join(self.root, table, commit), _folder_of(dataset))
-            for dataset, entry in self._head()[1].items()
-            for table, commits in entry["tables"].items()
-            for commit in commits
+            (files.join(self.root, table, commit), name)
+            for table in self.tables
+            for commit, name in _held_in(self._folders(table, None))
         }
 
         def is_needed(parent: str, name: str) -> bool:
@@ -132,18 +152,28 @@ class Store:
         names = files.file_names(folder)
         if not names:
             return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(files.read_bytes(files.join(folder, names[-1])))
+        if (number := int(names[-1].removesuffix(".json"))) != self._record[0]:
+            self._record = number, json.loads(files.read_bytes(files.join(folder, names[-1])))
+        return self._record
 
     def _folders(self, table: str, datasets: Collection[str] | None) -> dict[str, list]:
-        """Per dataset, the commits that hold its rows of a table, oldest first."""
+        """Per dataset, the commits that hold its rows of a table, oldest first; ``commit/folder`` where it shares."""
         schema.one_of(table, self.tables, "table")
         entries = self._head()[1]
         chosen = entries.keys() if datasets is None else entries.keys() & set(datasets)
         return {dataset: entries[dataset]["tables"].get(table, []) for dataset in sorted(chosen)}
 
+    def _neighbours(self, table: str, datasets: Collection[str]) -> list[str]:
+        """The other datasets that must move too, if these are to leave no superseded rows in a folder still in use."""
+        folders, moved, vacated = self._folders(table, None), set(datasets), set()
+        while more := set(filter(_is_shared, {place for name in moved for place in folders.get(name, [])})) - vacated:
+            vacated |= more
+            moved |= {dataset for dataset, places in folders.items() if not more.isdisjoint(places)}
+        return sorted(moved.difference(datasets))
+
     def _paths(self, table: str, folders: Mapping[str, list]) -> list[str]:
         """Those of the folders that exist. A dataset without rows in a commit has none there."""
-        wanted = {(commit, _folder_of(dataset)) for dataset, commits in folders.items() for commit in commits}
+        wanted = _held_in(folders)
         return [
             files.join(self.root, table, commit, name)
             for commit in sorted({commit for commit, _ in wanted})
@@ -169,12 +199,29 @@ class Store:
         paths = [re.sub(r"([][{}*?\\])", r"\\\1", path) for path in self._paths(table, folders)]  # Spark reads globs.
         if not paths:
             return literal_table(self.spark, [], schema.ddl({**fields, "_place": "bigint"}))
-        return (
+        rows = (
             self.spark.read.schema(schema.ddl(fields))
             .option("basePath", files.join(self.root, table))
             .parquet(*paths)
             .selectExpr("*", "xxhash64(_metadata.file_path, _metadata.row_index) AS _place")
         )
+        if not any(_is_shared(place) for places in folders.values() for place in places):
+            return rows
+        if len(folders) <= _FEW_DATASETS:
+            rows = rows.where(is_in("dataset", folders))
+        live = [(dataset, place.partition("/")[0]) for dataset, places in folders.items() for place in places]
+        live = sized_keys(literal_table(self.spark, live, "live_dataset string, live_commit string"), len(live))
+        return rows.join(live, F.expr("dataset = live_dataset AND 'commit=' || `commit` = live_commit"), "left_semi")
+
+    def _owners(self, table: str, rows: DataFrame, datasets: Collection[str], is_patch: bool) -> set[str]:
+        """The datasets that get a folder of their own in a commit. A patch is placed like the rows that it amends."""
+        if len(datasets) <= _FEW_DATASETS:
+            return set(datasets)
+        if is_patch:
+            folders = self._folders(table, datasets)
+            return {dataset for dataset, places in folders.items() if places and not _is_shared(places[0])}
+        large = rows.groupBy("dataset").count().where(F.col("count") >= _OWN_FOLDER_ROWS)
+        return {row.dataset for row in collect_settings(large, "datasets")}.intersection(datasets)
 
     def _commit(
         self,
@@ -182,6 +229,7 @@ class Store:
         progress: Mapping[str, dict],
         is_patch: bool = False,
         n_ranges: Mapping[str, int] | None = None,
+        carried: Mapping[str, list[str]] | None = None,
     ) -> None:
         if not progress:
             return
@@ -189,16 +237,22 @@ class Store:
         label = f"{number + 1:010d}"
         folders = {table: files.OwnFolder(files.join(self.root, table), f"commit={label}") for table in rows}
         self._written += folders.values()
-        writes = [
-            partial(_write, rows[table], self.tables[table], folder.path, (n_ranges or {}).get(table, 0))
-            for table, folder in folders.items()
-        ]
-        run_together(self.spark, writes)
+
+        def write(table: str) -> dict[str, str]:
+            datasets, folder = [*progress, *(carried or {}).get(table, [])], folders[table]
+            owners = self._owners(table, rows[table], datasets, is_patch)
+            shares = ~is_in("dataset", owners) if len(owners) < len(datasets) else None
+            _write(rows[table], self.tables[table], folder.path, (n_ranges or {}).get(table, 0), shares)
+            return {name: files.join(folder.name, "" if name in owners else _shared_folder(name)) for name in datasets}
+
+        written = run_together(self.spark, [partial(write, table) for table in folders])
+        entries = {dataset: {**entry, "tables": dict(entry["tables"])} for dataset, entry in entries.items()}
         for dataset, value in progress.items():
-            stored = entries.get(dataset, {}).get("tables", {})
-            for table, folder in folders.items():
-                stored[table] = (stored.get(table, []) if is_patch else []) + [folder.name]
-            entries[dataset] = {"progress": dict(value), "tables": stored}
+            entries.setdefault(dataset, {"tables": {}})["progress"] = dict(value)
+        for table, places in zip(folders, written):
+            for dataset, place in places.items():
+                stored = entries[dataset]["tables"]
+                stored[table] = (stored.get(table, []) if is_patch else []) + [place]
         if self._head()[0] != number:
             raise RuntimeError(f"another writer committed to {self.root} meanwhile; nothing was changed")
         files.write_bytes(files.join(self.root, "commits", f"{label}.json"), json.dumps(entries).encode())
@@ -209,11 +263,27 @@ def _folder_of(dataset: str) -> str:
     return f"holds=only-{dataset}"
 
 
-def _write(rows: DataFrame, table: Table, path: str, n_ranges: int) -> None:
-    holder = "concat('only-', dataset)"
-    by_folder = ["holds", *table.folder_columns]
-    order = [F.expr(sql) for sql in (*by_folder, *table.order)]
-    rows = rows.withColumns({"holds": F.expr(holder), **{name: derive() for name, derive in table.derived.items()}})
+def _shared_folder(dataset: str) -> str:
+    return f"holds=shared-{zlib.crc32(dataset.encode()) % _SHARED_FOLDERS}"
+
+
+def _is_shared(place: str) -> bool:
+    return "/" in place
+
+
+def _held_in(folders: Mapping[str, list]) -> set[tuple[str, str]]:
+    """Each commit and folder within it that the datasets use."""
+    parts = ((dataset, place.partition("/")) for dataset, places in folders.items() for place in places)
+    return {(commit, shared or _folder_of(dataset)) for dataset, (commit, _, shared) in parts}
+
+
+def _write(rows: DataFrame, table: Table, path: str, n_ranges: int, shares: Column | None) -> None:
+    holder, by_folder, by_dataset = F.expr("concat('only-', dataset)"), ["holds", *table.folder_columns], []
+    if shares is not None:
+        holder = F.when(shares, F.expr(f"concat('shared-', crc32(dataset) % {_SHARED_FOLDERS})")).otherwise(holder)
+        by_dataset = ["dataset"]
+    order = [F.expr(sql) for sql in (*by_folder, *by_dataset, *table.order)]
+    rows = rows.withColumns({"holds": holder, **{name: derive() for name, derive in table.derived.items()}})
     if n_ranges > 1:
         # The row's old place breaks ties, so that even a mass of equal rows is split among tasks.
         rows = rows.repartitionByRange(n_ranges, *order, *({"_place"} & set(rows.columns)))

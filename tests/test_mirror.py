@@ -252,3 +252,30 @@ def test_a_diff_that_is_fetched_again_is_taken_once(spark, tmp_path):
         follow_downloads(mirror, str(landing), lambda: pages, str(tmp_path / "clock")).awaitTermination()
         assert read_ingested(spark, table).where("op = 'modify'").count() == n_changes
         assert mirror.progress()["a"].last_seq == 1 + n_changes
+
+
+def test_many_small_datasets_share_files_and_still_change_one_by_one(spark, tmp_path):
+    names, store = [f"é{n}" for n in range(200)], Store(spark, tmp_path, {"t": TABLE})
+    large = spark.range(100_000).selectExpr("'large' AS dataset", "id", "'old' AS value")
+    small = rows(spark, *((name, n, "old") for name in names for n in (1, 2)))
+    store.replace({"t": small.union(large)}, dict.fromkeys([*names, "large"], {"n": 1}))
+    assert len(list(tmp_path.glob("t/*/holds=*"))) == 17
+    own_files = sorted(store.read("t", ["large"]).inputFiles())
+
+    patched = names[:100]
+    renewed, removed = (rows(spark, *((name, n, "new") for name in patched)) for n in (1, 2))
+    store.update({"t": patch(renewed, removed)}, dict.fromkeys(patched, {"n": 2}))
+    store.replace({"t": rows(spark, (names[100], 5, "replaced"))}, {names[100]: {"n": 3}})
+    wanted = [(name, 1, "new") for name in patched] + [(names[100], 5, "replaced")]
+    wanted += [(name, n, "old") for name in names[101:] for n in (1, 2)]
+    assert_same_rows(store.read("t", names), wanted)
+    assert_same_rows(store.read("t", names[:1]), wanted[:1])
+
+    progress = store.progress()
+    store.compact(dict.fromkeys(patched, {"n": 2}), instead={"t": renewed})
+    assert store.reclaim() == []
+    reopened = Store(spark, tmp_path, {"t": TABLE})
+    assert_same_rows(reopened.read("t", names), wanted)
+    assert reopened.progress() == progress
+    assert sorted(reopened.read("t", ["large"]).inputFiles()) == own_files
+    assert spark.read.parquet(str(tmp_path / "t")).count() == len(wanted) + 100_000
