@@ -18,34 +18,46 @@ from mapslice.sinks import shapefile, spatialite
 from mapslice.sinks.gis import FORMATS
 from mapslice.sinks.projected import VERTEX_BYTES, signed_areas
 
-_BATCH_ROWS = 10_000
+_BATCH_ROWS, _BATCH_BYTES = 5_000, 8 << 20
+_RANGE_ROWS, _TO_THE_END = 100_000, 1 << 62
 
 
 def read_layers(manifest: DataFrame, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Stacked features in Web Mercator, one task per file. ``columns`` limits the attributes that are decoded.
+    """Stacked features in Web Mercator. ``columns`` limits the attributes that are decoded.
 
+    Tasks share out each file by ranges of rows, and hold one batch at a time.
     A shapefile cannot tell a null from blank text, nor keep trailing spaces.
     """
+    spark = manifest.sparkSession
+    folder = locate(spark, folder)
     wanted = schema.feature_fields().keys() if columns is None else {"dataset", "geom", *columns}
     fields = {name: kind for name, kind in schema.feature_fields().items() if name in wanted}
     layout = schema.ddl({"geom_layer": "string", **fields})
     listed = manifest.where(manifest["path"].rlike(rf"\.({'|'.join(FORMATS)})$"))
+    step = f"if(endswith(path, '.shp'), {_RANGE_ROWS}, {_TO_THE_END})"
+    starts = listed.selectExpr("*", f"explode(sequence(0, greatest(n_features - 1, 0), {step})) AS start")
+    # The last range is open, so that what is read depends on the file and not on the manifest's count.
+    stop = f"if(start + {step} < n_features, start + {step}, {_TO_THE_END}) AS stop"
     return (
-        listed.selectExpr("url_decode(folder) AS dataset", "geom_layer", "path")
-        .repartition(task_count(manifest.sparkSession, listed.count()))
-        .mapInArrow(partial(_read, locate(manifest.sparkSession, folder), arrow_schema(layout)), layout)
+        starts.selectExpr("url_decode(folder) AS dataset", "geom_layer", "path", "start", stop)
+        .repartition(task_count(spark, starts.count()))
+        .mapInArrow(partial(_read, folder, arrow_schema(layout)), layout)
     )
 
 
 def _read(folder: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file in (row for batch in batches for row in batch.to_pylist()):
-        path, layer = files.join(folder, file["path"]), file["geom_layer"]
-        pieces, values = (_read_shapefile if path.endswith(".shp") else _read_spatialite)(path, layer, layout)
-        size = len(pieces)
-        values |= {name: pa.repeat(file[name], size) for name in ("dataset", "geom_layer")}
-        values["geom"] = struct_of(kind=values["geom_layer"], pieces=pieces)
-        columns = [values[field.name] if field.name in values else pa.nulls(size, field.type) for field in layout]
-        yield from pa.table(columns, layout).to_batches(_BATCH_ROWS)
+        path, layer, rows = files.join(folder, file["path"]), file["geom_layer"], range(file["start"], file["stop"])
+        if path.endswith(".shp"):
+            decoded = _read_shapefile(path, layer, layout, rows)
+        else:
+            decoded = [_read_spatialite(path, layer, layout)]
+        for pieces, values in decoded:
+            size = len(pieces)
+            values |= {name: pa.repeat(file[name], size) for name in ("dataset", "geom_layer")}
+            values["geom"] = struct_of(kind=values["geom_layer"], pieces=pieces)
+            columns = [values[field.name] if field.name in values else pa.nulls(size, field.type) for field in layout]
+            yield from pa.table(columns, layout).to_batches(_BATCH_ROWS)
 
 
 def _attribute_columns(layer: str) -> list[str]:
@@ -96,9 +108,23 @@ def _blob_pieces(blob: bytes, layer: str) -> list[list[bytes]]:
     return pieces
 
 
-def _read_shapefile(path: str, layer: str, layout: pa.Schema) -> tuple[pa.Array, dict]:
-    content, at = files.read_bytes(path), shapefile.HEADER_BYTES
-    packed, ring_sizes, rings_per_row = [], [], []
+def _read_shapefile(path: str, layer: str, layout: pa.Schema, rows: range) -> Iterator[tuple[pa.Array, dict]]:
+    stem = path.removesuffix(".shp")
+    with files.open_file(path) as main, files.open_file(f"{stem}.shx") as index, files.open_file(f"{stem}.dbf") as dbf:
+        n_rows, header_bytes, record_bytes = struct.unpack("<I2H", dbf.read_at(8, 4))
+        header, first, stop = dbf.read_at(header_bytes, 0), rows.start, min(rows.stop, n_rows)
+        while first < stop:
+            entries = index.read_at(8 * min(_BATCH_ROWS, stop - first), shapefile.HEADER_BYTES + 8 * first)
+            starts, sizes = 2 * np.frombuffer(entries, ">i4").astype(np.int64).reshape(-1, 2).T
+            count = max(1, int(np.searchsorted(np.cumsum(sizes + record_bytes), _BATCH_BYTES)))
+            shapes = main.read_at(int(sizes[:count].sum()) + 8 * count, int(starts[0]))
+            cells = np.frombuffer(dbf.read_at(count * record_bytes, header_bytes + first * record_bytes), np.uint8)
+            yield _shape_pieces(shapes, layer), _attributes(header, cells.reshape(count, record_bytes), layer, layout)
+            first += count
+
+
+def _shape_pieces(content: bytes, layer: str) -> pa.Array:
+    packed, ring_sizes, rings_per_row, at = [], [], [], 0
     while at < len(content):
         end = at + 8 + 2 * struct.unpack_from(">i", content, at + 4)[0]
         shape_type = struct.unpack_from("<i", content, at + 8)[0]
@@ -115,8 +141,7 @@ def _read_shapefile(path: str, layer: str, layout: pa.Schema) -> tuple[pa.Array,
     if layer == "polygon":
         opens_piece = _are_shells(points, np.array(ring_sizes, np.int64), np.diff(ring_row, prepend=-1) > 0)
     piece_sizes = np.diff(np.flatnonzero(opens_piece), append=len(ring_sizes))
-    pieces = _as_pieces(points, ring_sizes, piece_sizes, np.bincount(ring_row[opens_piece], minlength=len(packed)))
-    return pieces, _read_attributes(files.read_bytes(path.removesuffix(".shp") + ".dbf"), layer, layout)
+    return _as_pieces(points, ring_sizes, piece_sizes, np.bincount(ring_row[opens_piece], minlength=len(packed)))
 
 
 def _are_shells(points: np.ndarray, sizes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
@@ -130,12 +155,10 @@ def _are_shells(points: np.ndarray, sizes: np.ndarray, is_first: np.ndarray) ->
     return shells
 
 
-def _read_attributes(content: bytes, layer: str, layout: pa.Schema) -> dict:
-    n_rows, header_bytes, record_bytes = struct.unpack_from("<I2H", content, 4)
-    records = np.frombuffer(content, np.uint8, n_rows * record_bytes, header_bytes).reshape(n_rows, record_bytes)
+def _attributes(header: bytes, records: np.ndarray, layer: str, layout: pa.Schema) -> dict:
     column_of = dict(zip(shapefile.field_names(_attribute_columns(layer)), _attribute_columns(layer)))
-    values, position = {}, 1
-    for name, width in struct.iter_unpack("<11s5xB15x", content[32 : header_bytes - 1]):
+    values, position, n_rows = {}, 1, len(records)
+    for name, width in struct.iter_unpack("<11s5xB15x", header[32:-1]):
         if (column := column_of.get(name.rstrip(b"\0").decode())) in layout.names:
             cells = pa.py_buffer(records[:, position : position + width].tobytes())
             text = pa.Array.from_buffers(pa.binary(width), n_rows, [None, cells]).cast(pa.binary()).cast(pa.string())
