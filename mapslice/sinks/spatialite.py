@@ -40,7 +40,7 @@ _CATALOG = """
 
 def write(file: LayerFile) -> int:
     """Write a file with the table ``points``, ``lines`` or ``polygons``, and return its number of rows."""
-    with _work_file(file.work_dir) as path, closing(sqlite3.connect(path or ":memory:")) as database:
+    with work_file(file.work_dir) as path, closing(sqlite3.connect(path or ":memory:")) as database:
         n_rows = _fill(database, file)
         if path:
             with open(path, "rb") as built, file.create(file.name, os.path.getsize(path)) as stream:
@@ -52,7 +52,8 @@ def write(file: LayerFile) -> int:
 
 
 @contextmanager
-def _work_file(work_dir: str | None) -> Iterator[str | None]:
+def work_file(work_dir: str | None) -> Iterator[str | None]:
+    """A path in a new folder under ``work_dir`` that goes with the block; ``None`` without a work folder."""
     if not work_dir:
         yield None
         return

@@ -1,10 +1,12 @@
 """Reading back the files of :func:`mapslice.sinks.gis.write_layers`, to check what they really hold."""
 
+import shutil
 import sqlite3
 import struct
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from mapslice import files, schema
 from mapslice.kernels.arrays import nest, offsets, owners, struct_of
 from mapslice.runtime import arrow_schema, locate, task_count
 from mapslice.sinks import shapefile, spatialite
-from mapslice.sinks.gis import FORMATS
+from mapslice.sinks.gis import FORMATS, WORK_SETTING
 from mapslice.sinks.projected import VERTEX_BYTES, signed_areas
 
 _BATCH_ROWS, _BATCH_BYTES = 5_000, 8 << 20
@@ -25,7 +27,8 @@ _RANGE_ROWS, _TO_THE_END = 100_000, 1 << 62
 def read_layers(manifest: DataFrame, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Stacked features in Web Mercator. ``columns`` limits the attributes that are decoded.
 
-    Tasks share out each file by ranges of rows, and hold one batch at a time.
+    Tasks share out each file by ranges of rows, and hold one batch at a time. SQLite cannot read a remote store,
+    so there one task copies the file to ``spark.mapslice.sqliteWorkDir``, or without that holds the file's bytes.
     A shapefile cannot tell a null from blank text, nor keep trailing spaces.
     """
     spark = manifest.sparkSession
@@ -34,24 +37,27 @@ def read_layers(manifest: DataFrame, folder: str, columns: Sequence[str] | None
     fields = {name: kind for name, kind in schema.feature_fields().items() if name in wanted}
     layout = schema.ddl({"geom_layer": "string", **fields})
     listed = manifest.where(manifest["path"].rlike(rf"\.({'|'.join(FORMATS)})$"))
-    step = f"if(endswith(path, '.shp'), {_RANGE_ROWS}, {_TO_THE_END})"
+    is_mounted = files.mounted_path(folder) is not None
+    step = f"if({is_mounted} OR endswith(path, '.shp'), {_RANGE_ROWS}, {_TO_THE_END})"
     starts = listed.selectExpr("*", f"explode(sequence(0, greatest(n_features - 1, 0), {step})) AS start")
     # The last range is open, so that what is read depends on the file and not on the manifest's count.
     stop = f"if(start + {step} < n_features, start + {step}, {_TO_THE_END}) AS stop"
     return (
         starts.selectExpr("url_decode(folder) AS dataset", "geom_layer", "path", "start", stop)
         .repartition(task_count(spark, starts.count()))
-        .mapInArrow(partial(_read, folder, arrow_schema(layout)), layout)
+        .mapInArrow(partial(_read, folder, spark.conf.get(WORK_SETTING, None), arrow_schema(layout)), layout)
     )
 
 
-def _read(folder: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(
+    folder: str, work_dir: str | None, layout: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for file in (row for batch in batches for row in batch.to_pylist()):
         path, layer, rows = files.join(folder, file["path"]), file["geom_layer"], range(file["start"], file["stop"])
         if path.endswith(".shp"):
             decoded = _read_shapefile(path, layer, layout, rows)
         else:
-            decoded = [_read_spatialite(path, layer, layout)]
+            decoded = _read_spatialite(path, layer, layout, rows, work_dir)
         for pieces, values in decoded:
             size = len(pieces)
             values |= {name: pa.repeat(file[name], size) for name in ("dataset", "geom_layer")}
@@ -72,14 +78,42 @@ def _points(packed: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(packed), "<f8").reshape(-1, 2)
 
 
-def _read_spatialite(path: str, layer: str, layout: pa.Schema) -> tuple[pa.Array, dict]:
+@contextmanager
+def _open_database(path: str, work_dir: str | None) -> Iterator[sqlite3.Connection]:
+    mounted = files.mounted_path(path)
+    with spatialite.work_file(None if mounted else work_dir) as copy:
+        if copy:
+            with files.open_file(path) as source, open(copy, "wb") as target:
+                shutil.copyfileobj(source, target, files.COPY_BYTES)
+        local = mounted or copy
+        address = f"file:{quote(local)}?mode=ro&immutable=1" if local else ":memory:"
+        with closing(sqlite3.connect(address, uri=True)) as database:
+            if not local:
+                database.deserialize(files.read_bytes(path))
+            yield database
+
+
+def _read_spatialite(
+    path: str, layer: str, layout: pa.Schema, rows: range, work_dir: str | None
+) -> Iterator[tuple[pa.Array, dict]]:
     names = [name for name in _attribute_columns(layer) if name in layout.names]
-    with closing(sqlite3.connect(":memory:")) as database:
-        database.deserialize(files.read_bytes(path))
+    with _open_database(path, work_dir) as database:
         table, geom = database.execute("SELECT f_table_name, f_geometry_column FROM geometry_columns").fetchone()
         listed = ", ".join(f'"{name}"' for name in (geom, *names))
-        rows = database.execute(f'SELECT {listed} FROM "{table}"').fetchall()
-    blobs, *columns = zip(*rows) if rows else [()] * (1 + len(names))
+        held, n_bytes = [], 0
+        statement = f'SELECT {listed} FROM "{table}" WHERE rowid > ? AND rowid <= ?'
+        for record in database.execute(statement, (rows.start, rows.stop)):
+            held.append(record)
+            n_bytes += len(record[0] or b"")
+            if len(held) == _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+                yield _decode_records(held, names, layer, layout)
+                held, n_bytes = [], 0
+        if held:
+            yield _decode_records(held, names, layer, layout)
+
+
+def _decode_records(records: list[tuple], names: list[str], layer: str, layout: pa.Schema) -> tuple[pa.Array, dict]:
+    blobs, *columns = zip(*records)
     shapes = [_blob_pieces(blob, layer) if blob else [] for blob in blobs]
     pieces = [piece for shape in shapes for piece in shape]
     rings = [ring for piece in pieces for ring in piece]

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 N_LINES = 13_000
 
 
-@pytest.mark.parametrize("file_format", ["shp"])
+@pytest.mark.parametrize("file_format", ["shp", "sqlite"])
 def test_a_large_file_is_read_whole_by_several_tasks(spark, tmp_path, monkeypatch, file_format):
     monkeypatch.setattr(gis, "_RANGE_ROWS", 6_000, raising=False)
     lines = [line(n, [(x, 1) for x in range(2 + n % 3)], name=f"é{n}") for n in range(N_LINES)]
