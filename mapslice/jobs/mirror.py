@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mapslice import schema
 from mapslice.functions import geometry
-from mapslice.functions.text import is_in
 from mapslice.operators import assemble, changes, cleanup, features
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type
 from mapslice.operators.layers import stack_layers
@@ -117,10 +116,10 @@ class Mirror:
         """Create or replace the datasets in ``progress``, leaving out the orphans of those in ``prune``."""
         if not progress:
             return
-        elements, n_ranges = elements.where(is_in("dataset", progress)), {}
+        elements, n_ranges = elements.of_datasets(progress), {}
 
         def element_tables() -> dict[str, DataFrame]:
-            kept = cleanup.prune_orphans(elements, where=is_in("dataset", prune)) if prune else elements
+            kept = cleanup.prune_orphans(elements, among=prune) if prune else elements
             return dict(zip(ELEMENT_TABLES, kept))
 
         def feature_tables() -> dict[str, DataFrame]:
@@ -191,7 +190,7 @@ class Mirror:
 
     def report(self, diffs_applied: Mapping[str, int], cleaned: Collection[str]) -> DataFrame:
         """Per dataset of a run: what the run did, its progress now, and the rows in each of its tables."""
-        now = self.progress()
+        now, cleaned = self.progress(), set(cleaned)
         rows = [
             (dataset, n_diffs, now[dataset].last_seq, dataset in cleaned, now[dataset].since_cleanup)
             for dataset, n_diffs in diffs_applied.items()

@@ -12,7 +12,7 @@ from mapslice.functions.text import is_in, split_list
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror, Progress, state_table
 from mapslice.operators import changes
 from mapslice.operators.elements import Elements
-from mapslice.runtime import collect_settings, literal_table, run_together, stage_keys
+from mapslice.runtime import collect_settings, literal_table, run_together, sized_keys, stage_keys
 from mapslice.sources import downloads, feed
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,9 @@ def sync_mirror(
     landing, known = _of_areas(landing, areas), mirror.progress()
     found = _list_areas(landing, pages)
     start = {row.dataset: Progress(row.last_seq) for row in found} | known
-    cursors = state_table(mirror.spark, start)
-    is_wanted = ((F.col("file_kind") == "snapshot") & ~is_in("dataset", known)) | (F.col("seq") > F.col("last_seq"))
+    positions = [(dataset, value.last_seq, dataset not in known) for dataset, value in start.items()]
+    cursors = literal_table(mirror.spark, positions, "dataset string, last_seq bigint, is_new boolean")
+    is_wanted = F.expr("(file_kind = 'snapshot' AND is_new) OR seq > last_seq")
     decoded = downloads.decode(landing.join(cursors, "dataset").where(is_wanted))
     stock = {row.dataset: row for row in collect_settings(_take_stock(decoded.receipts, cursors), "areas")}
 
@@ -152,7 +153,7 @@ def _decide(
 
 
 def _changes_up_to(rows: DataFrame, progress: dict[str, Progress]) -> DataFrame:
-    ends = state_table(rows.sparkSession, progress)
+    ends = sized_keys(state_table(rows.sparkSession, progress), len(progress))
     return stage_keys(changes.latest_changes(rows.join(ends, "dataset").where("seq <= last_seq")), "changes")
 
 

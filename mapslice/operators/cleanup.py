@@ -4,6 +4,8 @@ Regional diffs also carry ways and relations from beyond the region, whose nodes
 and are pruned from time to time. Nodes are never pruned, and no feature depends on an orphan.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +52,15 @@ def list_orphans(elements: Elements) -> DataFrame:
     )
 
 
-def prune_orphans(elements: Elements, by_type: bool = False, where: Column | str = "true") -> Elements:
-    """The elements without the orphans of the datasets that ``where`` picks. Pruning again deletes nothing more."""
-    orphans = list_orphans(elements.where(where)).where("orphan_by_type" if by_type else "orphan_by_id")
+def prune_orphans(
+    elements: Elements, by_type: bool = False, where: Column | str = "true", among: Collection[str] | None = None
+) -> Elements:
+    """The elements without the orphans of the datasets that ``where`` picks, from all or from those ``among``.
+
+    Pruning again deletes nothing more.
+    """
+    picked = (elements if among is None else elements.of_datasets(among)).where(where)
+    orphans = list_orphans(picked).where("orphan_by_type" if by_type else "orphan_by_id")
     return elements.without(stage_keys(orphans.select(TYPED_KEY), "orphans"))._replace(nodes=elements.nodes)
 
 

@@ -1,13 +1,13 @@
 """The three raw element tables, handled as one value."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice import schema
-from mapslice.runtime import union_all
+from mapslice.runtime import of_datasets, union_all
 
 # Ids are unique within a dataset and type only: datasets overlap, and the three types use the same numbers.
 KEY = ["dataset", "id"]
@@ -39,6 +39,9 @@ class Elements(NamedTuple):
     def where(self, condition: Column | str) -> "Elements":
         return self.each(lambda _, table: table.where(condition))
 
+    def of_datasets(self, datasets: Collection[str]) -> "Elements":
+        return self.each(lambda _, table: of_datasets(table, datasets))
+
     def only(self, keys: DataFrame) -> "Elements":
         """The elements named by ``(dataset, element_type, id)`` rows."""
         return self.each(lambda kind, table: table.join(of_type(keys, kind).select(KEY), KEY, "left_semi"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mapslice import schema
 from mapslice.functions import geometry
 from mapslice.functions.tags import n_tags, ref_text, tag_text
-from mapslice.functions.text import is_in
 from mapslice.jobs import sync
 from mapslice.jobs.mirror import CLEAN_INTERVAL, FEATURE_TABLES, Mirror, Progress, datasets_in
 from mapslice.operators import changes, cleanup, cut, features, hierarchy
@@ -15,7 +14,7 @@ from mapslice.operators.boundaries import select_boundaries, with_boundary_names
 from mapslice.operators.elements import TYPED_KEY, Elements
 from mapslice.operators.layers import stack_layers
 from mapslice.plans import inputs, query
-from mapslice.runtime import new_folder, stage, stage_keys, staging_path, union_all
+from mapslice.runtime import literal_table, new_folder, stage, stage_keys, staging_path, union_all
 from mapslice.sinks.tables import write_tables
 from mapslice.sources.landing import unpack_downloads
 from mapslice.sources.tables import read_elements, read_layer, read_table
@@ -45,8 +44,9 @@ def resume_sync_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
         listings.append(unpack_downloads(downloads.where(arriving), folder))
         result = sync.sync_mirror(Mirror(spark, root), union_all(listings), pages.where(known))
         area, dataset, *progress = result.report.columns
-        imported = is_in("dataset", result.imported).alias("imported")
-        report = result.report.select(F.lit(run_no).alias("run_no"), area, dataset, imported, *progress)
+        imported = literal_table(spark, [(name, True) for name in result.imported], "dataset string, imported boolean")
+        report = result.report.join(imported, dataset, "left").fillna(False, "imported")
+        report = report.select(F.lit(run_no).alias("run_no"), area, dataset, "imported", *progress)
         reports.append(stage(report, "report"))
     return union_all(reports)
 

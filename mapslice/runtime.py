@@ -5,7 +5,7 @@ import math
 import re
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -18,11 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mapslice import files
+from mapslice.functions.text import is_in
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.mapslice.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 _KEY_BYTES = 128
+_MAX_LITERALS = 256
 _FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _STORED_BYTES_PER_PARTITION = 128 << 20
 
@@ -262,6 +264,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(table, fields)
 
 
+def of_datasets(rows: DataFrame, datasets: Collection[str]) -> DataFrame:
+    """The rows of the given datasets. A long list is joined, since as literals it would weigh on every later plan."""
+    if len(datasets) <= _MAX_LITERALS:
+        return rows.where(is_in("dataset", datasets))
+    listed = literal_table(rows.sparkSession, zip(datasets), "listed_dataset string")
+    return rows.join(sized_keys(listed, len(datasets)), F.expr("dataset = listed_dataset"), "left_semi")
+
+
 def run_together(spark: SparkSession, calls: Sequence[Callable]) -> list:
     """Submit independent Spark jobs at the same time, so that one's stragglers leave no executors idle."""
     with ThreadPoolExecutor(max(1, len(calls))) as pool:

@@ -15,7 +15,7 @@ from mapslice.plans import catalog, inputs
 from mapslice.runtime import BROADCAST_SETTING, CHECKPOINT_SETTING, run_together, stage, stage_keys, staging_scope
 from mapslice.sources.tables import read_elements, read_features
 from mapslice.store import Store, Table
-from tests.builders import boundary, box, element_tables, node, point, polygon, write_tables
+from tests.builders import boundary, box, element_tables, node, point, polygon, way, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -163,3 +163,14 @@ def test_compaction_gives_fewer_files_and_splits_rows_that_all_sort_alike(spark,
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert 1 < len(sizes) < n_before
     assert sum(sizes) == 100_000 and max(sizes) < 2 * min(sizes)
+
+
+def test_the_plans_of_a_mirror_do_not_spell_out_its_many_datasets(spark, tmp_path, staged_plans):
+    names = [f"area{n}" for n in range(300)]
+    elements = [e | {"dataset": name} for name in (*names, "unasked") for e in (node(1, 0, 0), way(1, [9]))]
+    mirror = Mirror(spark, str(tmp_path / "mirror"), with_features=False)
+    stored = read_elements(spark, write_tables(tmp_path / "in", **element_tables(*elements)))
+    mirror.load(stored, dict.fromkeys(names, Progress(1)), prune=names[1:])
+    assert not any(re.search(r"area\d+, ?area\d+", plan) for plan in staged_plans)
+    wanted = [(name, "node") for name in names] + [(names[0], "way")]
+    assert_same_rows(mirror.elements().stacked().select("dataset", "element_type"), wanted)
