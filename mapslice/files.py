@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import filterfalse
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,12 +32,6 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *filter(None, names)])
 
 
-def depth(folder: str) -> int:
-    """How many names lead from the root of its disk or bucket to a folder."""
-    path = urlsplit(folder).path if urlsplit(folder).scheme else os.path.abspath(folder)
-    return len([name for name in path.split("/") if name])
-
-
 def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
@@ -75,6 +69,12 @@ def subfolders(folder: str) -> list[str]:
     return sorted(info.base_name for info in _entries(folder) if not info.is_file)
 
 
+def contents(folder: str) -> list[tuple[str, int | None, int | None]]:
+    """The name and :func:`status` of all that a folder holds. A subfolder has no size."""
+    found = (info for info in _entries(folder) if info.type in (fs.FileType.File, fs.FileType.Directory))
+    return [(info.base_name, info.size if info.is_file else None, info.mtime_ns) for info in found]
+
+
 def file_sizes(folder: str) -> list[int]:
     """The sizes of the files anywhere under a folder."""
     return [info.size for info in _entries(folder, recursive=True) if info.is_file]

@@ -7,8 +7,10 @@ A *listing* of the folder has ``path``, ``area``, ``dataset``, ``file_kind``, ``
 the ``location`` to read from.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,19 +19,43 @@ from pyspark.sql import functions as F
 
 from mapslice import files
 from mapslice.functions.text import dataset_of
-from mapslice.runtime import locate, stage
+from mapslice.runtime import arrow_schema, locate, stage, stage_measured, task_count, union_all
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "name string, n_bytes bigint, modified bigint"
+_ENTRIES_PER_WALK, _FOLDERS_PER_TASK = 2_000, 1_000
 
 _SNAPSHOT = r"-latest\.osm\.pbf\z"
 _DIFF = r"-updates/([0-9]{3}/[0-9]{3}/[0-9]{3})\.osc\.gz\z"
 
 
 def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of a folder. A file counts as fetched when it was last modified."""
+    """The listing of a folder, made by the executors. A file counts as fetched when it was last modified."""
     folder = locate(spark, folder)
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return stage(describe_listing(reader.load(folder), folder), "landed")
+    if not files.exists(folder):
+        raise FileNotFoundError(f"there is no landing folder {folder}")
+    walk, found = partial(_walk, folder, arrow_schema(_ENTRY_SCHEMA)), []
+    waiting = spark.range(1, numPartitions=1).selectExpr("'' AS name")
+    while True:
+        entries = waiting.mapInArrow(walk, _ENTRY_SCHEMA)
+        entries, left = stage_measured(entries, "landed", n_folders=F.count_if(F.isnull("n_bytes")))
+        found.append(entries.where("n_bytes IS NOT NULL"))
+        if not left["n_folders"]:
+            return _describe(union_all(found), folder)
+        waiting = entries.where("n_bytes IS NULL").repartition(task_count(spark, left["n_folders"] / _FOLDERS_PER_TASK))
+
+
+def _walk(root: str, layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files under each named folder. Of a large tree, the subfolders not reached are handed back to be shared."""
+    for top in (name for batch in batches for name in batch["name"].to_pylist()):
+        waiting, found = [top], []
+        while waiting and len(found) + len(waiting) < _ENTRIES_PER_WALK:
+            parent = waiting.pop()
+            for name, n_bytes, modified in files.contents(files.join(root, parent)):
+                if n_bytes is None:
+                    waiting.append(posixpath.join(parent, name))
+                else:
+                    found.append({"name": posixpath.join(parent, name), "n_bytes": n_bytes, "modified": modified})
+        yield pa.RecordBatch.from_pylist(found + [{"name": name} for name in waiting], layout)
 
 
 def unpack_downloads(downloads: DataFrame, folder: str) -> DataFrame:
@@ -55,19 +81,16 @@ def file_name(path: str) -> str:
     return re.sub(r"(?<![^/])[._/]", lambda match: f"%{ord(match[0]):02X}", quote(path))
 
 
-def describe_listing(listing: DataFrame, folder: str) -> DataFrame:
-    """The listing for a batch or stream of Spark's ``binaryFile`` source. No content is read."""
-    path = F.col("path")
-    depth = files.depth(folder)
-    relative = F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    decoded = F.coalesce(F.try_url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))), relative)
-    named = listing.select(
-        decoded.alias("path"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("length").alias("n_bytes"),
-        path.alias("location"),
+def _describe(entries: DataFrame, folder: str) -> DataFrame:
+    """The listing for the files found, less those that Hadoop is still copying in."""
+    name = F.col("name")
+    named = entries.where(~name.endswith("._COPYING_")).select(
+        F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("path"),
+        F.expr("timestamp_millis(modified DIV 1000000) AS fetched_at"),
+        "n_bytes",
+        F.concat(F.lit(f"{files.join(folder)}/"), name).alias("location"),
     )
-    return classify(named.withColumn("area", F.regexp_replace(path, f"{_SNAPSHOT}|{_DIFF}", "")))
+    return classify(named.withColumn("area", F.regexp_replace("path", f"{_SNAPSHOT}|{_DIFF}", "")))
 
 
 def classify(downloads: DataFrame) -> DataFrame:

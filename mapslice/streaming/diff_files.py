@@ -1,6 +1,8 @@
 """Following the landing folder: into a table of changes, or straight into a mirror."""
 
+import logging
 import threading
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from mapslice import files
 from mapslice.jobs.mirror import CLEAN_INTERVAL, Mirror
 from mapslice.jobs.sync import sync_mirror
-from mapslice.runtime import locate, stage, stage_counted, staging_scope
+from mapslice.runtime import locate, shuffled, stage, stage_counted, staging_scope, task_count
 from mapslice.sources import downloads, landing, osc
 from mapslice.streaming import feed
 
+log = logging.getLogger(__name__)
+
 RECHECK_SECONDS = 300
 
 _VERSION = "xxhash64(n_bytes, fetched_at)"
+_NOTICE_SCHEMA = (
+    "path string, n_bytes bigint, location string, area string, dataset string, file_kind string, seq bigint,"
+    " file_version bigint"
+)
 
 
 def follow_downloads(
@@ -53,35 +61,63 @@ def ingest_diff_files(
 
     An unreadable file adds only its receipt, and is copied to ``quarantine``. It is read again once its size or time
     has changed, which is looked for at the start and, while the query polls, every ``RECHECK_SECONDS``.
-    """
-    folder, table, notices = (locate(spark, path) for path in (folder, table, files.join(checkpoint, "refetched")))
-    files.make_folder(notices)
 
-    def recheck() -> None:
+    The executors list the folder and leave a notice of each new file beside the checkpoint, and the stream follows
+    those. Spark's own file source would bring the whole listing into one process for every batch.
+    """
+    folder, table = locate(spark, folder), locate(spark, table)
+    arrived, refetched = (locate(spark, files.join(checkpoint, name)) for name in ("arrived", "refetched"))
+    for notices in (arrived, refetched):
+        files.make_folder(notices)
+    next_recheck = time.monotonic()
+
+    def look() -> None:
+        nonlocal next_recheck
         with staging_scope(spark):
-            _give_notice_of_refetched(spark, folder, table, notices)
-
-    def keep_rechecking() -> None:
-        while not query.awaitTermination(RECHECK_SECONDS):
-            recheck()
-
-    recheck()
-    listing = spark.readStream.format("binaryFile").schema(landing.BINARY_FILE_SCHEMA)
-    listing = listing.options(recursiveFileLookup=True, pathGlobFilter="*.osc.gz", **feed.ANY_AGE).load(folder)
-    new = _diffs_of(landing.describe_listing(listing, folder))
-    diffs = new.union(spark.readStream.schema(new.schema).options(**feed.ANY_AGE).parquet(notices))
+            present = _diffs_of(landing.scan_landing(spark, folder))
+            _give_notice_of_new(spark, present, table, arrived)
+            if time.monotonic() >= next_recheck:
+                _give_notice_of_refetched(spark, present, table, refetched)
+                next_recheck = time.monotonic() + RECHECK_SECONDS
+
+    def keep_looking(seconds: int) -> None:
+        while not query.awaitTermination(seconds):
+            try:
+                look()
+            except Exception:
+                log.exception("%s could not be listed; trying again in %d s", folder, seconds)
+
+    look()
+    pause = every and _seconds_between_looks(spark, every)
+    reader = spark.readStream.schema(_NOTICE_SCHEMA).options(**feed.ANY_AGE)
+    diffs = reader.parquet(arrived).union(reader.parquet(refetched)).repartition(task_count(spark, 1))
     writer = downloads.decode_work(diffs, quarantine).writeStream.format("parquet").option("path", table)
     query = feed.start(spark, writer, checkpoint, every)
     if every:
-        threading.Thread(target=keep_rechecking, daemon=True).start()
+        threading.Thread(target=keep_looking, args=(pause,), daemon=True).start()
     return query
 
 
+def _seconds_between_looks(spark: SparkSession, every: str) -> int:
+    seconds = spark.range(1).select(F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.lit(every).cast("interval")))
+    return min(max(seconds.first()[0] or 0, 1), RECHECK_SECONDS)
+
+
 def _diffs_of(listing: DataFrame) -> DataFrame:
     return listing.where("file_kind = 'diff'").withColumn("file_version", F.expr(_VERSION)).drop("fetched_at")
 
 
-def _give_notice_of_refetched(spark: SparkSession, folder: str, table: str, notices: str) -> None:
+def _give_notice_of_new(spark: SparkSession, present: DataFrame, table: str, notices: str) -> None:
+    """List the files that have neither a notice nor a receipt."""
+    known = spark.read.schema(_NOTICE_SCHEMA).parquet(notices).select("path")
+    if files.file_names(table):
+        known = known.union(read_ingested(spark, table).where("element_type IS NULL").select("path"))
+    new, n_new = stage_counted(present.join(shuffled(known), "path", "left_anti"), "arrived")
+    if n_new:
+        new.write.mode("append").parquet(notices)
+
+
+def _give_notice_of_refetched(spark: SparkSession, present: DataFrame, table: str, notices: str) -> None:
     """List the files that have only ever failed and have changed since, unless a notice is still waiting to be read."""
     if not files.file_names(table):
         return
@@ -89,7 +125,6 @@ def _give_notice_of_refetched(spark: SparkSession, folder: str, table: str, noti
     failed = receipts.agg(F.collect_list("file_version").alias("tried"), F.count("n_elements").alias("n_good"))
     failed, n_failed = stage_counted(failed.where("n_good = 0"), "failed")
     if n_failed:
-        present = _diffs_of(landing.scan_landing(spark, folder))
         given = spark.read.schema(present.schema).parquet(notices).groupBy("path").agg(F.count("*").alias("n_notices"))
         changed = present.join(failed, "path").join(given, "path", "left")
         changed = changed.where("coalesce(n_notices, 0) < size(tried) AND NOT array_contains(tried, file_version)")

@@ -1,6 +1,7 @@
 """The store, and mirror runs that are repeated, interrupted and resumed."""
 
 import os
+import threading
 import time
 from datetime import timedelta
 
@@ -279,3 +280,24 @@ def test_many_small_datasets_share_files_and_still_change_one_by_one(spark, tmp_
     assert reopened.progress() == progress
     assert sorted(reopened.read("t", ["large"]).inputFiles()) == own_files
     assert spark.read.parquet(str(tmp_path / "t")).count() == len(wanted) + 100_000
+
+
+def test_a_polling_stream_takes_new_diffs_without_logging_every_file(spark, tmp_path):
+    landing, table, checkpoint = tmp_path / "landing", str(tmp_path / "table"), tmp_path / "at"
+    areas = [f"land/area-{n}" for n in range(2100)]
+    for area in areas[1:]:
+        write_bytes(str(landing / landed(area, 2, b"")["path"]), diff())
+    stream = ingest_diff_files(spark, str(landing), table, str(tmp_path / "bad"), str(checkpoint), "2 seconds")
+    try:
+        write_bytes(str(landing / landed(areas[0], 2, b"")["path"]), diff())
+        stream.processAllAvailable()
+        deadline = time.monotonic() + 60
+        while read_ingested(spark, table).count() < len(areas) and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        stream.stop()
+        for thread in threading.enumerate():
+            if "keep_looking" in thread.name:
+                thread.join()
+    assert_same_rows(read_ingested(spark, table).select("area", "n_elements"), [(area, 0) for area in areas])
+    assert not any(b".osc.gz" in path.read_bytes() for path in checkpoint.glob("sources/*/*"))
