@@ -15,14 +15,26 @@ from mapslice.functions import geometry
 from mapslice.operators import assemble, changes, cleanup, features
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, of_type
 from mapslice.operators.layers import stack_layers
-from mapslice.runtime import collect_settings, literal_table, run_together, stage, stage_keys, stage_measured, union_all
+from mapslice.runtime import (
+    collect_settings,
+    literal_table,
+    run_together,
+    stage,
+    stage_keys,
+    stage_measured,
+    tasks_sized_for,
+    union_all,
+)
 from mapslice.store import Store, Table, patch
 
 log = logging.getLogger(__name__)
 
 CLEAN_INTERVAL = 5
 
-ELEMENT_TABLES = {f"{kind}s": Table(schema.element_fields(kind), tuple(KEY), ("id",)) for kind in schema.ELEMENT_TYPES}
+ELEMENT_TABLES = {
+    f"{kind}s": Table(schema.element_fields(kind), tuple(KEY), ("id",), read_whole=True)
+    for kind in schema.ELEMENT_TYPES
+}
 LAYER_OF_TABLE = {"points": "point", "lines": "line", "polygons": "polygon", "roads": "line"}
 # Features are stored with their bounding box and sorted by its one-degree square, so that Parquet statistics let an
 # export of one area skip the rest of the map.
@@ -127,12 +139,11 @@ class Mirror:
             counts = {f"{layer}s": F.count_if(F.col("geom_layer") == layer) for layer in schema.LAYERS}
             shapes, n_rows = stage_measured(shapes, "shapes", **counts)
             n_ranges.update({table: math.ceil(count / _FEATURES_PER_FILE) for table, count in n_rows.items()})
-            # Elements are ranged by id, so that later diffs can skip files. They grow in step with the features.
-            n_ranges.update(dict.fromkeys(("nodes", "ways"), math.ceil(sum(n_rows.values()) / _FEATURES_PER_FILE)))
             return assemble.feature_tables(shapes)
 
-        raw, built = run_together(self.spark, [element_tables, feature_tables if self.with_features else dict])
-        self.store.replace({**raw, **built}, _recorded(progress), n_ranges)
+        with tasks_sized_for(*elements):
+            raw, built = run_together(self.spark, [element_tables, feature_tables if self.with_features else dict])
+            self.store.replace({**raw, **built}, _recorded(progress), n_ranges)
 
     def apply(self, latest: DataFrame, progress: Mapping[str, Progress]) -> DataFrame:
         """Merge the staged, deciding changes of the datasets in ``progress``, and rebuild the features they reach.
@@ -144,13 +155,17 @@ class Mirror:
             table: patch(rows, of_type(deleted, kind).select(KEY))
             for table, kind, rows in zip(ELEMENT_TABLES, schema.ELEMENT_TYPES, Elements.split(changes.upserts(latest)))
         }
-        if self.with_features:
-            after = changes.apply_changes(self.elements(progress), latest)
+        if not self.with_features:
+            self.store.update(patches, _recorded(progress))
+            return keys
+        before = self.elements(progress)
+        with tasks_sized_for(*before, latest):
+            after = changes.apply_changes(before, latest)
             keys = features.affected_elements(after, keys)
             shapes = stage(features.rebuild_shapes(after, keys, self.repair_polygons), "shapes")
             for table, rows in assemble.feature_tables(shapes).items():
                 patches[table] = patch(rows, features.feature_keys(keys, LAYER_OF_TABLE[table]))
-        self.store.update(patches, _recorded(progress))
+            self.store.update(patches, _recorded(progress))
         return keys
 
     def clean_when_due(self, interval: int = CLEAN_INTERVAL, among: Collection[str] | None = None) -> list[str]:
@@ -161,8 +176,10 @@ class Mirror:
             if value.since_cleanup >= interval and (among is None or dataset in among)
         }
         if due:
-            pruned = cleanup.prune_orphans(self.elements(due))
-            self.store.compact(_recorded(due), instead={"ways": pruned.ways, "relations": pruned.relations})
+            elements = self.elements(due)
+            with tasks_sized_for(*elements):
+                pruned = cleanup.prune_orphans(elements)
+                self.store.compact(_recorded(due), instead={"ways": pruned.ways, "relations": pruned.relations})
             if left := self.store.reclaim():
                 log.warning("%d folders of earlier runs are superseded; Store.reclaim() lists them", len(left))
         return sorted(due)

@@ -110,11 +110,16 @@ def way_shapes(ways: DataFrame, paths: DataFrame) -> DataFrame:
 
     Also gives ``n_missing``, the entries of the node list that were skipped.
     """
+    traced = ways.where(fills_a_column("line")).join(shuffled(paths), KEY)
+    return path_shapes(traced, (length_or_zero("nodes") - F.size("path")).alias("n_missing"))
+
+
+def path_shapes(tagged_paths: DataFrame, *keep: Column) -> DataFrame:
+    """The shapes of :func:`way_paths` that already have the ``tags`` of their ways beside them."""
     is_closed = (F.size("path") >= 4) & (F.col("first_node") == F.col("last_node"))
     layer = F.when(is_closed & is_area(), "polygon").otherwise("line")
     return (
-        ways.where(fills_a_column("line"))
-        .join(shuffled(paths.where("size(path) >= 2")), KEY)
+        tagged_paths.where("size(path) >= 2")
         .withColumn("geom_layer", layer)
         .select(
             "dataset",
@@ -123,7 +128,7 @@ def way_shapes(ways: DataFrame, paths: DataFrame) -> DataFrame:
             "tags",
             geometry.single_ring(F.col("geom_layer"), "path").alias("geom"),
             F.when(F.col("geom_layer") == "polygon", geometry.mercator_area(F.col("path"))).alias("way_area"),
-            (length_or_zero("nodes") - F.size("path")).alias("n_missing"),
+            *keep,
         )
     )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapslice.functions.arrays import length_or_zero
 from mapslice.operators import assemble, repair
-from mapslice.operators.elements import TYPED_KEY, Elements, as_targets, of_type, relation_members, way_nodes
-from mapslice.runtime import stage, stage_keys, union_all
+from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, of_type, relation_members, way_nodes
+from mapslice.runtime import keys_fit_broadcast, shuffled, stage, stage_keys, stage_measured, union_all
 
 
 def build_shapes(elements: Elements, context: Elements | None = None, repair_polygons: bool = False) -> DataFrame:
@@ -15,14 +16,29 @@ def build_shapes(elements: Elements, context: Elements | None = None, repair_pol
     """
     nodes, ways, relations = elements
     context = context or elements
-    paths = stage(assemble.way_paths(context.ways, context.nodes), "way-paths")
-    built = [assemble.point_shapes(nodes), assemble.way_shapes(ways, paths), assemble.relation_shapes(relations, paths)]
+    # Paths meet their uses while they are still grouped by way, so only those of members are shuffled again.
+    used = assemble.way_paths(context.ways, context.nodes).join(shuffled(_uses_of_ways(ways, relations)), KEY, "left")
+    used = stage(used, "way-paths")
+    paths, member_paths = (rows.drop("drawn_with", "is_member") for rows in (used, used.where("is_member")))
+    built = [
+        assemble.point_shapes(nodes),
+        assemble.path_shapes(used.withColumn("tags", F.explode("drawn_with"))),
+        assemble.relation_shapes(relations, member_paths),
+    ]
     shapes = union_all(built).select(assemble.SHAPE_COLUMNS)
     if repair_polygons:
         return repair.with_repairs(shapes, stage(repair.repaired_shapes(ways, relations, paths), "repairs"))
     return shapes
 
 
+def _uses_of_ways(ways: DataFrame, relations: DataFrame) -> DataFrame:
+    """Per way: the tags that it is ``drawn_with``, and whether it ``is_member`` of a relation that is drawn."""
+    tagged = ways.where(assemble.fills_a_column("line")).select(*KEY, "tags")
+    members = relation_members(assemble.drawn_relations(relations), "way").selectExpr("dataset", "ref AS id")
+    uses = union_all([tagged, members]).repartition(*KEY).groupBy(KEY)
+    return uses.agg(F.collect_list("tags").alias("drawn_with"), F.expr("any(tags IS NULL) AS is_member"))
+
+
 def affected_elements(after: Elements, changed: DataFrame) -> DataFrame:
     """Keys of the ``changed`` elements, of the ways that list a changed node, and of those ways' relations."""
 
@@ -44,9 +60,12 @@ def rebuild_shapes(after: Elements, affected: DataFrame, repair_polygons: bool =
     targets = after.only(affected)
     members = relation_members(targets.relations, "way").selectExpr("dataset", "ref_type AS element_type", "ref AS id")
     way_keys = stage_keys(members.unionByName(of_type(affected, "way")).distinct(), "needed-ways")
-    ways = stage(after.only(way_keys).ways, "picked-ways")
-    node_keys = way_nodes(ways).selectExpr("dataset", "'node' AS element_type", "ref AS id")
-    nodes = after.only(stage_keys(node_keys.distinct(), "needed-nodes")).nodes
+    ways, measured = stage_measured(after.only(way_keys).ways, "picked-ways", n_refs=F.sum(length_or_zero("nodes")))
+    nodes = after.nodes
+    # Picking by keys that must be shuffled would cost as much as the join that it is meant to lighten.
+    if keys_fit_broadcast(nodes.sparkSession, measured["n_refs"] or 0):
+        node_keys = way_nodes(ways).selectExpr("dataset", "'node' AS element_type", "ref AS id")
+        nodes = after.only(stage_keys(node_keys.distinct(), "needed-nodes")).nodes
     context = Elements(nodes, ways, targets.relations)
     return build_shapes(targets._replace(ways=context.only(affected).ways), context, repair_polygons)
 

@@ -35,6 +35,16 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Ids and node lists take some thirty times more room in a sort than in a file or a shuffle, so tasks of Spark's usual
+# size would spill. The files are written once and read several times, which pays for the better compression.
+_DENSE_BYTES_PER_PARTITION = 4 << 20
+_DENSE_TUNING = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 # On one machine, listing folders in place is quicker than starting a job for it.
 _LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
 
@@ -131,6 +141,26 @@ def size_shuffles(spark: SparkSession, folder: str) -> None:
             spark.conf.set(_FIRST_PARTITIONS_SETTING, wanted)
 
 
+def stored_bytes(*frames: DataFrame) -> int:
+    """The size of the files that the frames are read from."""
+    spark = frames[0].sparkSession
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    paths = (as_path(as_uri(name)) for name in {name for frame in frames for name in frame.inputFiles()})
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
+@contextmanager
+def tasks_sized_for(*frames: DataFrame) -> Iterator[None]:
+    """Within the block, larger inputs give more tasks instead of larger ones. What the session has set itself stays."""
+    spark, defaults = frames[0].sparkSession, TUNING | _DENSE_TUNING
+    wanted = math.ceil(stored_bytes(*frames) / _DENSE_BYTES_PER_PARTITION)
+    if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        defaults[_FIRST_PARTITIONS_SETTING] = str(wanted)
+    with default_settings(spark, defaults):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -223,6 +253,10 @@ def broadcast_if_small(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame.sparkSession, n_bytes) else shuffled(frame)
 
 
+def keys_fit_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    return fits_broadcast(spark, n_rows * _KEY_BYTES)
+
+
 def sized_keys(keys: DataFrame, n_rows: int) -> DataFrame:
     """Mark a join side of short, counted rows. Keys compress so well that their size on disk says little."""
     return broadcast_if_small(keys, n_rows * _KEY_BYTES)

@@ -30,11 +30,15 @@ from mapslice.runtime import (
     locate,
     run_together,
     sized_keys,
+    stored_bytes,
     union_all,
 )
 
-# Compaction aims at files of the first size, and goes down to the second to give every core some work.
-_TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 256 << 20, 2 << 20
+# Compaction aims at files of the first size, whose rows a task can sort in memory, and goes down to the second to give
+# every core some work.
+_TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 64 << 20, 2 << 20
+# Without a shuffle every task writes to every folder, which gives files of fair size only for few and large datasets.
+_UNSHUFFLED_DATASETS, _UNSHUFFLED_BYTES = 8, 16 << 20
 # The memory that a patch's keys are taken to need, per byte of its files.
 _BYTES_PER_STORED_BYTE = 32
 # In a commit of more than so many datasets, only those with so many rows get a folder of their own.
@@ -46,7 +50,8 @@ _SHARED_FOLDERS = 16
 class Table:
     """A stored table. A patch replaces all rows that share its ``key``; files are sorted by the ``order`` SQL.
 
-    The ``derived`` fields are worked out as rows are written.
+    The ``derived`` fields are worked out as rows are written. A table that is ``read_whole`` gains nothing from files
+    with ranges of their own, so when it is large it is written without a shuffle.
     """
 
     fields: Mapping[str, str]
@@ -54,6 +59,7 @@ class Table:
     order: tuple[str, ...] = ()
     folder_columns: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    read_whole: bool = False
 
 
 def patch(rows: DataFrame, removed_keys: DataFrame) -> DataFrame:
@@ -242,7 +248,9 @@ class Store:
             datasets, folder = [*progress, *(carried or {}).get(table, [])], folders[table]
             owners = self._owners(table, rows[table], datasets, is_patch)
             shares = ~is_in("dataset", owners) if len(owners) < len(datasets) else None
-            _write(rows[table], self.tables[table], folder.path, (n_ranges or {}).get(table, 0), shares)
+            may_stay = self.tables[table].read_whole and not is_patch and len(datasets) <= _UNSHUFFLED_DATASETS
+            stays = may_stay and stored_bytes(rows[table]) >= _UNSHUFFLED_BYTES
+            _write(rows[table], self.tables[table], folder.path, (n_ranges or {}).get(table, 0), shares, not stays)
             return {name: files.join(folder.name, "" if name in owners else _shared_folder(name)) for name in datasets}
 
         written = run_together(self.spark, [partial(write, table) for table in folders])
@@ -277,17 +285,17 @@ def _held_in(folders: Mapping[str, list]) -> set[tuple[str, str]]:
     return {(commit, shared or _folder_of(dataset)) for dataset, (commit, _, shared) in parts}
 
 
-def _write(rows: DataFrame, table: Table, path: str, n_ranges: int, shares: Column | None) -> None:
+def _write(rows: DataFrame, table: Table, path: str, n_ranges: int, shares: Column | None, shuffle: bool) -> None:
     holder, by_folder, by_dataset = F.expr("concat('only-', dataset)"), ["holds", *table.folder_columns], []
     if shares is not None:
         holder = F.when(shares, F.expr(f"concat('shared-', crc32(dataset) % {_SHARED_FOLDERS})")).otherwise(holder)
         by_dataset = ["dataset"]
     order = [F.expr(sql) for sql in (*by_folder, *by_dataset, *table.order)]
     rows = rows.withColumns({"holds": holder, **{name: derive() for name, derive in table.derived.items()}})
-    if n_ranges > 1:
+    if shuffle and n_ranges > 1:
         # The row's old place breaks ties, so that even a mass of equal rows is split among tasks.
         rows = rows.repartitionByRange(n_ranges, *order, *({"_place"} & set(rows.columns)))
-    else:
+    elif shuffle:
         # Rebalancing gathers a small dataset into one file and splits a large one among many tasks.
         rows = rows.hint("rebalance", *by_folder)
     rows.drop("_place").sortWithinPartitions(*order).write.partitionBy(*by_folder).parquet(path)

@@ -174,3 +174,13 @@ def test_the_plans_of_a_mirror_do_not_spell_out_its_many_datasets(spark, tmp_pat
     assert not any(re.search(r"area\d+, ?area\d+", plan) for plan in staged_plans)
     wanted = [(name, "node") for name in names] + [(names[0], "way")]
     assert_same_rows(mirror.elements().stacked().select("dataset", "element_type"), wanted)
+
+
+def test_a_large_node_table_is_stored_without_a_shuffle(spark, tmp_path, monkeypatch, staged_plans):
+    monkeypatch.setattr("mapslice.store._UNSHUFFLED_BYTES", 1, raising=False)
+    folder = write_tables(tmp_path / "in", **element_tables(node(2, 0, 0), node(1, 1, 1)))
+    mirror, before = Mirror(spark, str(tmp_path / "mirror"), with_features=False), spark.conf.getAll
+    mirror.load(read_elements(spark, folder), {"d": Progress(1)})
+    assert "map_nodes" in "".join(staged_plans) and "Exchange" not in "".join(staged_plans)
+    assert [row.id for row in mirror.elements().nodes.collect()] == [1, 2]
+    assert spark.conf.getAll == before
