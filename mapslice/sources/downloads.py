@@ -39,6 +39,7 @@ SPLIT_SETTING = "spark.mapslice.snapshotSplitBytes"
 
 _SMALLEST_SPLIT, _LARGEST_SPLIT = 1 << 20, 128 << 20
 _HELD_BYTES = 128 << 20
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ def check_files(landing: DataFrame, quarantine: str | None = None) -> DataFrame:
 def decode_work(work: DataFrame, quarantine: str | None = None, receipts_only: bool = False) -> DataFrame:
     """Elements and receipts for rows that each name a diff file or a range of a snapshot. ``work`` may be a stream."""
     layout, quarantine = arrow_schema(DECODED_SCHEMA), quarantine and locate(work.sparkSession, quarantine)
-    return work.mapInArrow(partial(_decode, layout, quarantine, receipts_only), DECODED_SCHEMA)
+    decode_files = partial(_decode, layout, quarantine, receipts_only)
+    return work.mapInArrow(lambda batches: _gathered(decode_files(batches)), DECODED_SCHEMA)
 
 
 def _split_up(landing: DataFrame) -> DataFrame:
@@ -127,6 +129,19 @@ def _decode(
         yield pa.RecordBatch.from_pylist(receipts, layout)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches joined in order. Handing one to Spark costs more than the few rows of a small file do."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _whole_diff(layout: pa.Schema, item: dict) -> Iterable[pa.RecordBatch]:
     """A diff's rows, held back until its end has proved readable. One too large to hold is decoded twice."""
     held, n_bytes = [], 0

@@ -301,3 +301,14 @@ def test_a_polling_stream_takes_new_diffs_without_logging_every_file(spark, tmp_
                 thread.join()
     assert_same_rows(read_ingested(spark, table).select("area", "n_elements"), [(area, 0) for area in areas])
     assert not any(b".osc.gz" in path.read_bytes() for path in checkpoint.glob("sources/*/*"))
+
+
+def test_an_import_of_many_small_areas_writes_few_files(spark, tmp_path):
+    sizes = {f"area{n}": 1 + n % 3 for n in range(100)}
+    files = [landed(area, None, snapshot([node(n + 1, 0, 0) for n in range(size)])) for area, size in sizes.items()]
+    folder = write_tables(tmp_path / "in", landed_files=files, feed_pages=[index_page(area, 1) for area in sizes])
+    mirror = Mirror(spark, str(tmp_path / "mirror"), with_features=False)
+    landing = unpack_downloads(read_table(spark, folder, "landed_files"), str(tmp_path / "landing"))
+    report = sync.import_snapshots(mirror, landing, read_table(spark, folder, "feed_pages"))
+    assert_same_rows(report.select("area", "n_nodes"), list(sizes.items()))
+    assert len(list((tmp_path / "mirror").rglob("*.parquet"))) <= 16
