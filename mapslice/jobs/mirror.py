@@ -47,7 +47,8 @@ FEATURE_TABLES = {
     )
     for name, layer in LAYER_OF_TABLE.items()
 }
-_FEATURES_PER_FILE = 1_000_000
+# A feature takes a kilobyte or more while it is sorted, and one task sorts each file.
+_FEATURES_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)

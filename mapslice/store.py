@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from mapslice import files, schema
 from mapslice.functions.text import is_in
 from mapslice.runtime import (
-    broadcast_if_small,
     collect_settings,
+    fits_broadcast,
     literal_table,
     locate,
     run_together,
@@ -39,7 +39,7 @@ from mapslice.runtime import (
 _TARGET_FILE_BYTES, _SMALLEST_FILE_BYTES = 64 << 20, 2 << 20
 # Without a shuffle every task writes to every folder, which gives files of fair size only for few and large datasets.
 _UNSHUFFLED_DATASETS, _UNSHUFFLED_BYTES = 8, 16 << 20
-# The memory that a patch's keys are taken to need, per byte of its files.
+# The memory that a patch's keys are taken to need at most, per byte of its files.
 _BYTES_PER_STORED_BYTE = 32
 # In a commit of more than so many datasets, only those with so many rows get a folder of their own.
 _FEW_DATASETS, _OWN_FOLDER_ROWS = 64, 100_000
@@ -196,7 +196,9 @@ class Store:
         if patches := {dataset: own[1:] for dataset, own in folders.items() if own[1:]}:
             later = self._scan(table, patches).selectExpr(*(f"{name} AS later_{name}" for name in (*key, "commit")))
             supersedes = " AND ".join([*(f"{name} = later_{name}" for name in key), "`commit` < later_commit"])
-            later = broadcast_if_small(later, sum(self._file_sizes(table, patches)) * _BYTES_PER_STORED_BYTE)
+            # The files of a wide table say little about its keys, so those of a larger patch are counted.
+            is_small = fits_broadcast(self.spark, sum(self._file_sizes(table, patches)) * _BYTES_PER_STORED_BYTE)
+            later = F.broadcast(later) if is_small else sized_keys(later, later.count())
             rows = rows.join(later, F.expr(supersedes), "left_anti")
         return rows.drop("_removed", "commit", "holds")
 

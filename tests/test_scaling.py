@@ -184,3 +184,14 @@ def test_a_large_node_table_is_stored_without_a_shuffle(spark, tmp_path, monkeyp
     assert "map_nodes" in "".join(staged_plans) and "Exchange" not in "".join(staged_plans)
     assert [row.id for row in mirror.elements().nodes.collect()] == [1, 2]
     assert spark.conf.getAll == before
+
+
+def test_a_patch_of_few_wide_rows_does_not_make_readers_shuffle_the_table(spark, tmp_path, settings, plan_of):
+    table = Table({"dataset": "string", "id": "bigint", "text": "string"}, ("dataset", "id"))
+    store = Store(spark, tmp_path, {"t": table})
+    text = "array_join(transform(sequence(1, 9000), n -> md5('' || n)), '')"
+    store.replace({"t": spark.range(9).selectExpr("'d' dataset", "id", "'old' text")}, {"d": {}})
+    store.update({"t": spark.range(1).selectExpr("'d' dataset", "id", f"{text} text")}, {"d": {}})
+    settings({BROADCAST_SETTING: 1 << 20})
+    assert "SortMergeJoin" not in plan_of(store.read("t"))
+    assert_same_rows(store.read("t").selectExpr("id", "text = 'old' AS is_old"), [(n, n > 0) for n in range(9)])
