@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapslice.functions.arrays import length_or_zero
 from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, of_type
-from mapslice.runtime import shuffled, stage_keys
+from mapslice.runtime import shuffled, stage, stage_keys, tasks_sized_for
 
 
 def _pointers(elements: Elements) -> DataFrame:
@@ -68,15 +68,18 @@ def audit_references(elements: Elements) -> DataFrame:
     """Ways and relations that point at elements which their dataset lacks, and whether another dataset has them."""
     pointers = _pointers(elements).where("n_refs > 0")
     present = as_targets(elements.stacked(), F.col("element_type").alias("ref_type"))
-    missing = stage_keys(pointers.join(shuffled(present), ["dataset", "ref_type", "ref"], "left_anti"), "missing")
     target = ["ref_type", "ref"]
-    elsewhere = present.select(target).join(missing.select(target).distinct(), target, "left_semi").distinct()
-    return (
-        missing.join(elsewhere.withColumn("elsewhere", F.lit(True)), target, "left")
-        .groupBy(*TYPED_KEY, "n_refs")
-        .agg(
-            F.count("*").cast("int").alias("n_missing"),
-            F.count("elsewhere").cast("int").alias("n_elsewhere"),
-            (F.min("position") + 1).alias("first_missing_pos"),
+    with tasks_sized_for(*elements):
+        missing = stage(pointers.join(shuffled(present), ["dataset", *target], "left_anti"), "missing")
+        sought = stage_keys(missing.select(target).distinct(), "sought")
+        elsewhere = stage_keys(present.select(target).join(sought, target, "left_semi").distinct(), "elsewhere")
+        report = (
+            missing.join(elsewhere.withColumn("elsewhere", F.lit(True)), target, "left")
+            .groupBy(*TYPED_KEY, "n_refs")
+            .agg(
+                F.count("*").cast("int").alias("n_missing"),
+                F.count("elsewhere").cast("int").alias("n_elsewhere"),
+                (F.min("position") + 1).alias("first_missing_pos"),
+            )
         )
-    )
+        return stage(report, "audit")

@@ -195,3 +195,12 @@ def test_a_patch_of_few_wide_rows_does_not_make_readers_shuffle_the_table(spark,
     settings({BROADCAST_SETTING: 1 << 20})
     assert "SortMergeJoin" not in plan_of(store.read("t"))
     assert_same_rows(store.read("t").selectExpr("id", "text = 'old' AS is_old"), [(n, n > 0) for n in range(9)])
+
+
+def test_an_audit_takes_more_tasks_for_more_stored_bytes(spark, tmp_path, monkeypatch, staged_plans):
+    monkeypatch.setattr(runtime, "_DENSE_BYTES_PER_PARTITION", 200, raising=False)
+    elements = element_tables(node(1, 0, 0), node(2, 0, 0) | {"dataset": "other"}, way(1, [1, 2, 3, 2]))
+    audit = catalog()["audit_references"](spark, write_tables(tmp_path, **elements))
+    assert_same_rows(audit, [("d", "way", 1, 4, 3, 2, 2)])
+    counts = re.findall(r"hashpartitioning\(.*, (\d+)\)", "".join(staged_plans))
+    assert min(map(int, counts)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
