@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,13 +53,16 @@ def _candidates(features: DataFrame, options: ExportOptions) -> DataFrame:
     return layers.pack_tags(rows)
 
 
-def _by_extract(features: DataFrame, areas: DataFrame, options: ExportOptions) -> DataFrame:
+def _by_extract(
+    features: DataFrame, areas: DataFrame, options: ExportOptions, identify: Callable | None = None
+) -> DataFrame:
     """The distinct candidates of each ``extract_id`` in ``areas``."""
     index = AreaIndex.build(areas, "extract_id", radius=options.radius, unit=options.unit, cell_size=options.cell_size)
     if index.is_empty:
         log.warning("no boundary with an area matches, so the export is empty")
     rows = _candidates(spatial_join.within_bounds(features, index).drop("bbox"), options)
-    return layers.union_datasets(spatial_join.join_areas_as_drawn(rows, index))
+    rows = spatial_join.join_areas_as_drawn(rows, index)
+    return layers.union_datasets(identify(rows), ["feature", "extract_id"]) if identify else layers.union_datasets(rows)
 
 
 def extract_area(
@@ -134,12 +138,17 @@ class BatchExport:
 
 
 def extract_all_areas(
-    features: DataFrame, boundaries: DataFrame, level: str, options: ExportOptions = ExportOptions()
+    features: DataFrame,
+    boundaries: DataFrame,
+    level: str,
+    options: ExportOptions = ExportOptions(),
+    identify: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The named areas of a level, and the packed features of each ``(folder, stem)``, from a single join.
 
     Boundaries whose names differ only in case form one area. Areas whose file names would collide are reported and
-    marked as ``refused``, and have no features.
+    marked as ``refused``, and have no features. ``identify`` may add a column ``feature`` to the packed rows, which
+    then says which of them are the same.
     """
     areas = naming.select_boundaries(boundaries, level)
     extracts, measured = stage_measured(
@@ -153,8 +162,8 @@ def extract_all_areas(
             log.warning("%s %r is not exported: %r is no name of its own", level, row.area_name, row.stem)
     accepted = sized_keys(extracts.where("NOT refused"), measured["n_extracts"])
     members = naming.with_extract_key(areas).join(accepted, naming.EXTRACT_KEY)
-    rows = _by_extract(features, members, options).join(accepted.select("extract_id", *gis.TARGET), "extract_id")
-    return extracts, rows.drop("extract_id")
+    rows = _by_extract(features, members, options, identify)
+    return extracts, rows.join(accepted.select("extract_id", *gis.TARGET), "extract_id").drop("extract_id")
 
 
 def export_all_areas(

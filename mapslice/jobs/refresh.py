@@ -15,7 +15,7 @@ from mapslice import files, schema
 from mapslice.functions import geometry
 from mapslice.functions.identity import fingerprint
 from mapslice.jobs.export import ExportOptions, extract_all_areas
-from mapslice.runtime import locate, stage, stage_keys, union_all
+from mapslice.runtime import locate, run_together, stage, stage_keys, tasks_sized_for, union_all
 from mapslice.sinks import gis
 from mapslice.store import Store, Table
 
@@ -42,25 +42,34 @@ def refresh_archives(
     """
     spark, extension = features.sparkSession, gis.output_format(options.file_format).extension
     ledger, series = Store(spark, ledger_dir, {"features": _LEDGER}), f"{level}.{extension}"
-    extracts, rows = extract_all_areas(features, boundaries, level, options)
-    rows = stage(_with_fingerprints(rows).dropDuplicates(_ENTRY), "current")
+    with tasks_sized_for(features):
+        extracts, rows = extract_all_areas(features, boundaries, level, options, _with_fingerprints)
+        rows = stage(rows, "current")
+        targets = stage_keys(_archives(rows, extracts, locate(spark, out_dir), extension), "archives")
 
+        def renew() -> None:
+            if not (stale := targets.where("rewritten")).isEmpty():
+                renewed = rows.join(stale, gis.TARGET, "left_semi").drop("feature")
+                gis.write_archives(renewed, stale, out_dir, options.file_format, is_staged=True)
+
+        def compare() -> DataFrame:
+            return stage(_compare(ledger.read("features", [series]), rows, targets), "report")
+
+        _, report = run_together(spark, [renew, compare])
+        ledger.replace({"features": rows.select(F.lit(series).alias("dataset"), *_ENTRY)}, {series: {}})
+    return report
+
+
+def _archives(rows: DataFrame, extracts: DataFrame, out_dir: str, extension: str) -> DataFrame:
+    """Per target: its ``archive``, the ``comment`` that stands for its rows, and whether it must be ``rewritten``."""
     sums = (F.sum(F.col("feature")[half].cast("decimal(38, 0)")) for half in ("high", "low"))
-    targets = (
+    return (
         union_all([rows.select(*gis.TARGET, "feature"), extracts.where("NOT refused").select(gis.TARGET)])
         .groupBy(gis.TARGET)
         .agg(F.md5(F.concat_ws(":", F.count("feature"), *sums)).alias("comment"))
         .withColumn("archive", gis.archive_path(extension))
-        .withColumn("rewritten", ~_published_comment(locate(spark, out_dir)).eqNullSafe(F.col("comment")))
+        .withColumn("rewritten", ~_published_comment(out_dir).eqNullSafe(F.col("comment")))
     )
-    targets = stage_keys(targets, "archives")
-    if not (stale := targets.where("rewritten")).isEmpty():
-        renewed = rows.join(stale, gis.TARGET, "left_semi").drop("feature")
-        gis.write_archives(renewed, stale, out_dir, options.file_format)
-
-    report = stage(_compare(ledger.read("features", [series]), rows, targets), "report")
-    ledger.replace({"features": rows.select(F.lit(series).alias("dataset"), *_ENTRY)}, {series: {}})
-    return report
 
 
 def _with_fingerprints(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from mapslice.functions.arrays import length_or_zero
 from mapslice.functions.tags import has_any_tag, tag
 from mapslice.functions.text import sql_string
 from mapslice.kernels import rings
-from mapslice.operators.elements import KEY, as_targets, relation_members, way_nodes
+from mapslice.operators.elements import BY_ID, BY_REF, KEY, as_targets, relation_members, way_nodes
 from mapslice.runtime import shuffled
 
 # A closed way with one of these keys is an area, unless it says ``area=no``.
@@ -93,8 +93,10 @@ def way_paths(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per way with any node found: its ``path`` in drawing order, and the ``first_node`` and ``last_node`` of that."""
     return (
         way_nodes(ways)
-        .join(shuffled(as_targets(positioned(nodes), "lon", "lat")), ["dataset", "ref"])
-        .groupBy(KEY)
+        .join(shuffled(as_targets(positioned(nodes), "lon", "lat")), BY_REF)
+        # The join scatters a way's nodes over all tasks, so gathering them before the shuffle would only add a sort.
+        .repartition(*BY_ID)
+        .groupBy(BY_ID)
         .agg(F.expr("sort_array(collect_list(struct(position, ref, lon, lat))) AS found"))
         .selectExpr(
             *KEY,

@@ -12,6 +12,8 @@ from mapslice.runtime import of_datasets, union_all
 # Ids are unique within a dataset and type only: datasets overlap, and the three types use the same numbers.
 KEY = ["dataset", "id"]
 TYPED_KEY = ["dataset", "element_type", "id"]
+# Keys for large joins and groups. Spark sorts quickly only by the leading column, and a dataset tells few rows apart.
+BY_ID, BY_REF = ["id", "dataset"], ["ref", "dataset"]
 
 
 def of_type(rows: DataFrame, element_type: str) -> DataFrame:
@@ -44,11 +46,16 @@ class Elements(NamedTuple):
 
     def only(self, keys: DataFrame) -> "Elements":
         """The elements named by ``(dataset, element_type, id)`` rows."""
-        return self.each(lambda kind, table: table.join(of_type(keys, kind).select(KEY), KEY, "left_semi"))
+        return self.each(lambda kind, table: _filtered_by(table, of_type(keys, kind), "left_semi"))
 
     def without(self, keys: DataFrame) -> "Elements":
         """The elements not named by ``(dataset, element_type, id)`` rows."""
-        return self.each(lambda kind, table: table.join(of_type(keys, kind).select(KEY), KEY, "left_anti"))
+        return self.each(lambda kind, table: _filtered_by(table, of_type(keys, kind), "left_anti"))
+
+
+def _filtered_by(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    others = (f"`{name}`" for name in table.columns if name not in KEY)
+    return table.join(keys.select(KEY), BY_ID, how).select(*KEY, *others)
 
 
 def way_nodes(ways: DataFrame, *keep: Column | str) -> DataFrame:

@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from mapslice.functions.arrays import length_or_zero
 from mapslice.operators import assemble, repair
-from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, of_type, relation_members, way_nodes
+from mapslice.operators.elements import (
+    BY_ID,
+    BY_REF,
+    KEY,
+    TYPED_KEY,
+    Elements,
+    as_targets,
+    of_type,
+    relation_members,
+    way_nodes,
+)
 from mapslice.runtime import keys_fit_broadcast, shuffled, stage, stage_keys, stage_measured, union_all
 
 
@@ -17,8 +27,8 @@ def build_shapes(elements: Elements, context: Elements | None = None, repair_pol
     nodes, ways, relations = elements
     context = context or elements
     # Paths meet their uses while they are still grouped by way, so only those of members are shuffled again.
-    used = assemble.way_paths(context.ways, context.nodes).join(shuffled(_uses_of_ways(ways, relations)), KEY, "left")
-    used = stage(used, "way-paths")
+    uses = shuffled(_uses_of_ways(ways, relations))
+    used = stage(assemble.way_paths(context.ways, context.nodes).join(uses, BY_ID, "left"), "way-paths")
     paths, member_paths = (rows.drop("drawn_with", "is_member") for rows in (used, used.where("is_member")))
     built = [
         assemble.point_shapes(nodes),
@@ -35,7 +45,7 @@ def _uses_of_ways(ways: DataFrame, relations: DataFrame) -> DataFrame:
     """Per way: the tags that it is ``drawn_with``, and whether it ``is_member`` of a relation that is drawn."""
     tagged = ways.where(assemble.fills_a_column("line")).select(*KEY, "tags")
     members = relation_members(assemble.drawn_relations(relations), "way").selectExpr("dataset", "ref AS id")
-    uses = union_all([tagged, members]).repartition(*KEY).groupBy(KEY)
+    uses = union_all([tagged, members]).repartition(*BY_ID).groupBy(BY_ID)
     return uses.agg(F.collect_list("tags").alias("drawn_with"), F.expr("any(tags IS NULL) AS is_member"))
 
 
@@ -43,7 +53,7 @@ def affected_elements(after: Elements, changed: DataFrame) -> DataFrame:
     """Keys of the ``changed`` elements, of the ways that list a changed node, and of those ways' relations."""
 
     def with_users(keys: DataFrame, used_type: str, references: DataFrame, user_type: str) -> DataFrame:
-        users = references.join(as_targets(of_type(keys, used_type)), ["dataset", "ref"], "left_semi")
+        users = references.join(as_targets(of_type(keys, used_type)), BY_REF, "left_semi")
         found = users.select("dataset", F.lit(user_type).alias("element_type"), "id")
         return stage_keys(found.unionByName(keys.select(TYPED_KEY)).distinct(), "affected")
 

@@ -1,6 +1,6 @@
 """Stacking, combining and slimming feature layers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +60,13 @@ def keyed_features(features: DataFrame, *columns: Column | str) -> DataFrame:
     return narrow.withColumn("feature_key", fingerprint(["_text", "geom"])).drop("_text")
 
 
-def union_datasets(features: DataFrame) -> DataFrame:
-    """Merge overlapping datasets: rows equal in all but ``dataset`` become one, and differing versions all stay."""
-    return features.drop("dataset").distinct()
+def union_datasets(features: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Merge overlapping datasets: rows equal in all but ``dataset`` become one, and differing versions all stay.
+
+    Rows that carry a ``key`` for their whole content are compared by that alone.
+    """
+    rows = features.drop("dataset")
+    return rows.repartition(*key).dropDuplicates(list(key)) if key else rows.distinct()
 
 
 def distinct_features(features: DataFrame, *columns: Column | str) -> DataFrame:

@@ -85,13 +85,16 @@ def archive_path(extension: str) -> Column:
     return F.expr(f"concat_ws('/', nullif(folder, ''), stem || '.{extension}.zip') AS archive")
 
 
-def write_archives(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format | str) -> Written:
+def write_archives(
+    features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format | str, is_staged: bool = False
+) -> Written:
     """Write ``<folder>/<stem>.<format>.zip``, holding three layers, for each ``(folder, stem)`` in ``targets``.
 
     ``features`` are stacked and name their target in the same two columns. Empty layers and targets are written too.
-    A target's ``comment``, if there is such a column, becomes that of its archive.
+    A target's ``comment``, if there is such a column, becomes that of its archive. With ``is_staged``, the features
+    are taken to be cheap to read again, and no copy of their geometry is kept for the result.
     """
-    return _write(features, targets, out_dir, output_format(file_format), zipped=True)
+    return _write(features, targets, out_dir, output_format(file_format), zipped=True, is_staged=is_staged)
 
 
 def write_layers(features: DataFrame, out_dir: str, file_format: Format | str) -> Written:
@@ -108,16 +111,19 @@ def _with_each_layer(targets: DataFrame) -> DataFrame:
     return targets.withColumn("geom_layer", F.explode(F.lit(list(schema.LAYERS))))
 
 
-def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, zipped: bool) -> Written:
-    spark = features.sparkSession
+def _write(
+    features: DataFrame, targets: DataFrame, out_dir: str, file_format: Format, zipped: bool, is_staged: bool = False
+) -> Written:
+    spark, packed = features.sparkSession, pack_tags(features)
     out_dir = locate(spark, out_dir)
 
     def encode(layers: pa.Array, pieces: pa.Array) -> pa.Array:
         return _encode_shapes(file_format, layers, pieces)
 
     record = F.arrow_udf(encode, "shape binary, xmin double, ymin double, xmax double, ymax double")
+    encoded = packed.withColumn("_record", record("geom_layer", "geom.pieces"))
     staged, measured = stage_measured(
-        pack_tags(features).withColumn("_record", record("geom_layer", "geom.pieces")),
+        encoded.drop("geom") if is_staged else encoded,
         "to-write",
         n_bytes=F.sum(F.octet_length("_record.shape") + F.octet_length("packed_tags")),
     )
@@ -159,7 +165,7 @@ def _write(features: DataFrame, targets: DataFrame, out_dir: str, file_format: F
         manifest = _publish(written, drafts.path, out_dir)
     finally:
         drafts.remove()
-    return Written(manifest, staged.drop("_record"))
+    return Written(manifest, packed if is_staged else staged.drop("_record"))
 
 
 def _encode_shapes(file_format: Format, layers: pa.Array, pieces: pa.Array) -> pa.Array:

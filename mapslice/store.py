@@ -195,7 +195,8 @@ class Store:
         rows = self._scan(table, folders).where("_removed IS NULL")
         if patches := {dataset: own[1:] for dataset, own in folders.items() if own[1:]}:
             later = self._scan(table, patches).selectExpr(*(f"{name} AS later_{name}" for name in (*key, "commit")))
-            supersedes = " AND ".join([*(f"{name} = later_{name}" for name in key), "`commit` < later_commit"])
+            # A key ends with its most telling column, which a shuffled join should sort by first.
+            supersedes = " AND ".join([*(f"{name} = later_{name}" for name in key[::-1]), "`commit` < later_commit"])
             # The files of a wide table say little about its keys, so those of a larger patch are counted.
             is_small = fits_broadcast(self.spark, sum(self._file_sizes(table, patches)) * _BYTES_PER_STORED_BYTE)
             later = F.broadcast(later) if is_small else sized_keys(later, later.count())

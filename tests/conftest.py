@@ -1,6 +1,8 @@
 import os
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mapslice.runtime import CHECKPOINT_SETTING, build_session
 
@@ -32,3 +34,19 @@ def settings(spark):
     yield change
     for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def parquet_writes(monkeypatch, capsys, settings) -> list[tuple[list[str], str]]:
+    """The columns and the plan of each frame that any thread writes as Parquet."""
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    seen, lock, write = [], threading.Lock(), DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *rest) -> None:
+        with lock:
+            writer._df.explain("formatted")
+            seen.append((writer._df.columns, capsys.readouterr().out))
+        write(writer, *rest)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
