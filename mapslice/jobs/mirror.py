@@ -125,11 +125,23 @@ class Mirror:
     def features(self, datasets: Collection[str] | None = None) -> DataFrame:
         return stack_layers(self.layers(datasets))
 
-    def load(self, elements: Elements, progress: Mapping[str, Progress], prune: Collection[str] = ()) -> None:
-        """Create or replace the datasets in ``progress``, leaving out the orphans of those in ``prune``."""
+    def load(
+        self,
+        elements: Elements,
+        progress: Mapping[str, Progress],
+        prune: Collection[str] = (),
+        stage_first: bool = False,
+    ) -> None:
+        """Create or replace the datasets in ``progress``, leaving out the orphans of those in ``prune``.
+
+        The elements are read many times, so set ``stage_first`` if they come from joins and not straight from files.
+        """
         if not progress:
             return
         elements, n_ranges = elements.of_datasets(progress), {}
+        if stage_first:
+            with tasks_sized_for(*elements):
+                elements = Elements(*run_together(self.spark, [partial(stage, rows, "elements") for rows in elements]))
 
         def element_tables() -> dict[str, DataFrame]:
             kept = cleanup.prune_orphans(elements, among=prune) if prune else elements

@@ -161,5 +161,6 @@ def _import_caught_up(mirror: Mirror, rows: DataFrame, progress: dict[str, Progr
     due = [dataset for dataset, value in progress.items() if value.since_cleanup >= clean_interval]
     snapshots = Elements.split(rows.where("seq IS NULL"))
     elements = changes.apply_changes(snapshots, _changes_up_to(rows, progress))
-    mirror.load(elements, progress | {dataset: Progress(progress[dataset].last_seq) for dataset in due}, prune=due)
+    cleaned = {dataset: Progress(progress[dataset].last_seq) for dataset in due}
+    mirror.load(elements, progress | cleaned, prune=due, stage_first=True)
     return due

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapslice.functions.arrays import length_or_zero
-from mapslice.operators.elements import KEY, TYPED_KEY, Elements, as_targets, of_type
+from mapslice.operators.elements import BY_REF, KEY, TYPED_KEY, Elements, as_targets, of_type
 from mapslice.runtime import shuffled, stage, stage_keys, tasks_sized_for
 
 
@@ -36,7 +36,7 @@ def list_orphans(elements: Elements) -> DataFrame:
 
     def unsupported(pointers: DataFrame, kind: str, present: DataFrame, *keep: str) -> DataFrame:
         return (
-            pointers.join(shuffled(as_targets(present, F.lit(kind).alias("found"))), ["dataset", "ref"], "left")
+            pointers.join(shuffled(as_targets(present, F.lit(kind).alias("found"))), BY_REF, "left")
             .groupBy(*TYPED_KEY, "n_refs", *keep)
             .agg(F.expr(f"count(found) = 0 AS no_{kind}"), F.expr("count_if(found = ref_type) = 0 AS orphan_by_type"))
             .where("orphan_by_type")
